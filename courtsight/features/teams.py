@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtsight.functions import basketball
 from courtsight.functions.arithmetic import stable_mean
 from courtsight.operators.lags import Lags, add_lags, lags_as_of, next_rows
-from courtsight.operators.panel import append_by_name, first_filled, latest_period
+from courtsight.operators.panel import append_by_name, drop_copies, first_filled, latest_period
 from courtsight.sources.schemas import TEAM_KEY
 
 # The lagged team measures, each with the value that stands for "no earlier season".
@@ -41,7 +41,7 @@ def team_measures(teams: DataFrame, *kept: str) -> DataFrame:
         "playoff": basketball.flag_to_label("playoff"),
     }
     measured = teams.withColumns(measures).select(*TEAM_IDS, *kept, *measures)
-    return measured.dropDuplicates(list(TEAM_KEY))
+    return drop_copies(measured, TEAM_KEY)
 
 
 def last_coaches(coaches: DataFrame) -> DataFrame:
@@ -107,5 +107,5 @@ def with_next_team_seasons(features: DataFrame, *, active_only: bool) -> DataFra
 
 def roster_team_features(roster_teams: DataFrame, features: DataFrame) -> DataFrame:
     """Each team of an unplayed season once, with the lags of its earlier seasons."""
-    entries = roster_teams.select(*TEAM_IDS, "tmname").dropDuplicates(list(TEAM_KEY))
+    entries = roster_teams.select(*TEAM_IDS, "tmname").distinct()
     return lags_as_of(entries, features, TEAM_LAGS)

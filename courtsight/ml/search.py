@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from courtsight.ml.examples import FOLD_WIDTHS, Examples, Fold, sliding_folds
-from courtsight.ml.families import DEFAULT_GRIDS, FAMILIES, Grids, Setting
+from courtsight.ml.families import DEFAULT_GRIDS, FAMILIES, Family, Grids, Setting
 from courtsight.ml.forecaster import Forecaster
 from courtsight.ml.moments import SeasonMoments
 from courtsight.ml.scaling import SCALERS, fit_scalings

@@ -8,18 +8,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressor,
-    RandomForestRegressor,
-    Regressor,
-)
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +27,9 @@ from courtsight.runtime import cached, ensure_checkpoint_folder, run_concurrentl
 
 # The deepest tree that MLlib grows; it stands in for "no limit".
 MAX_DEPTH = 30
-# A forest is grown on up to this many disjoint shards of the rows, as long as every leaf that a
-# tree could have is left with this many.
-MAX_SHARDS = 8
+# A forest is grown as this many smaller ones, side by side.
+GROVES = 8
+# Rows are dealt into shards only while every leaf that a tree could have is left with this many.
 ROWS_PER_LEAF = 128
 
 _NODE = re.compile(
@@ -139,21 +135,26 @@ def fit_forest(
     row still counts, at a fraction of the work.
     """
     depth = depth or MAX_DEPTH
-    shards = max(1, min(MAX_SHARDS, trees, examples.size // (ROWS_PER_LEAF << depth)))
+    groves = min(GROVES, trees)
+    affordable = examples.size // (ROWS_PER_LEAF << depth)
+    shards = max(n for n in range(1, groves + 1) if groves % n == 0 and n <= max(affordable, 1))
 
-    def grow_shard(shard: int, by_row: bool) -> str:
+    def grow_grove(grove: int, rows: DataFrame) -> str:
         forest = RandomForestRegressor(
-            numTrees=len(range(shard, trees, shards)),
+            numTrees=len(range(grove, trees, groves)),
             maxDepth=depth,
             minInstancesPerNode=leaf,
             featureSubsetStrategy=features_per_split,
-            seed=seed + shard,
+            seed=seed + grove,
         )
-        return _fit(forest, examples.shuffled(seed, shard, shards), by_row).toDebugString
+        return forest.fit(rows).toDebugString
 
     def grow(by_row: bool) -> Trees:
-        jobs = [partial(grow_shard, shard, by_row) for shard in range(shards)]
-        descriptions = run_concurrently(examples.rows.sparkSession, jobs)
+        with ExitStack() as kept:
+            dealt = [_vectors(examples.shuffled(seed, n, shards), by_row) for n in range(shards)]
+            dealt = [kept.enter_context(cached(shard)) for shard in dealt]
+            jobs = [partial(grow_grove, grove, dealt[grove % shards]) for grove in range(groves)]
+            descriptions = run_concurrently(examples.rows.sparkSession, jobs)
         return Trees.from_descriptions(descriptions, [1 / trees] * trees)
 
     return _per_scaling(examples, scalings, grow)
@@ -173,7 +174,8 @@ def fit_boosting(
     def grow(by_row: bool) -> Trees:
         # MLlib fits each tree to the slope of the squared error, which is twice the residual.
         boosting = GBTRegressor(maxIter=trees, stepSize=rate / 2, maxDepth=depth, seed=seed)
-        model = _fit(boosting, examples.shuffled(seed), by_row)
+        with cached(_vectors(examples.shuffled(seed), by_row)) as rows:
+            model = boosting.fit(rows)
         return Trees.from_descriptions([model.toDebugString], model.treeWeights)
 
     return _per_scaling(examples, scalings, grow)
@@ -186,19 +188,19 @@ def fit_tree(
 
     def grow(by_row: bool) -> Trees:
         tree = DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=leaf, seed=seed)
-        model = _fit(tree, examples.shuffled(seed), by_row)
+        with cached(_vectors(examples.shuffled(seed), by_row)) as rows:
+            model = tree.fit(rows)
         return Trees.from_descriptions([model.toDebugString], [1.0])
 
     return _per_scaling(examples, scalings, grow)
 
 
-def _fit(estimator: Regressor, shuffled: DataFrame, by_row: bool):
+def _vectors(shuffled: DataFrame, by_row: bool) -> DataFrame:
     vectors = shuffled.select(array_to_vector(F.col("features")).alias("features"), "label")
-    if by_row:
-        unit = Normalizer(inputCol="features", outputCol="unit").transform(vectors)
-        vectors = unit.selectExpr("unit AS features", "label")
-    with cached(vectors):
-        return estimator.fit(vectors)
+    if not by_row:
+        return vectors
+    unit = Normalizer(inputCol="features", outputCol="unit").transform(vectors)
+    return unit.selectExpr("unit AS features", "label")
 
 
 def _per_scaling(

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtsight.operators.panel import drop_copies
 from courtsight.operators.skew import heavy_group_rows, number_in_order, split_heavy_groups
 
 
@@ -54,11 +55,10 @@ def add_lags(rows: DataFrame, lags: Lags, sized_by: DataFrame | None = None) ->
     """
     identity = [lags.entity, *lags.order]
     light, heavy = split_heavy_groups(rows, [lags.entity], sized_by)
-    light = light.repartition(lags.entity).dropDuplicates(identity)
-    lagged = _lag_within(light, lags, [lags.entity])
+    lagged = _lag_within(drop_copies(light.repartition(lags.entity), identity), lags, [lags.entity])
     if heavy is None:
         return lagged
-    return lagged.unionByName(_lag_in_stretches(heavy.dropDuplicates(identity), lags))
+    return lagged.unionByName(_lag_in_stretches(drop_copies(heavy, identity), lags))
 
 
 def next_rows(lagged: DataFrame, lags: Lags, carried: Sequence[str]) -> DataFrame:

@@ -31,6 +31,16 @@ def append_catalog(
     }
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row once, given that rows which agree on `key` agree on everything.
+
+    Unlike `distinct`, this lets Spark skip numeric columns that nothing reads afterwards. Text
+    columns join the key because carrying them along would force a slower, sort-based aggregate.
+    """
+    text = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.dropDuplicates(list(dict.fromkeys([*key, *text])))
+
+
 def is_complete(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

@@ -25,8 +25,9 @@ QUARTILES = (0.25, 0.5, 0.75)
 Span = tuple[float, float]
 ALL_PERIODS: Span = (-math.inf, math.inf)
 
-# The first pass knows no range yet, so it buckets on a logarithmic scale that covers all doubles.
-_COARSE_BUCKET = "floor(signum(value) * least(log1p(abs(value)), 1000) * 32)"
+# The first pass knows no range yet. Buckets by eighth root cover all whole numbers with few
+# buckets, as a logarithm would, and cost far less to compute.
+_COARSE_BUCKET = "floor(signum(value) * least(sqrt(sqrt(sqrt(abs(value)))), 256D) * 256)"
 # Later passes subdivide as finely as they can without counting more cells than this.
 _MAX_CELLS = 1_000_000
 _MIN_SUBDIVISIONS = 16

@@ -17,7 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtsight.functions.arithmetic import stable_sum
-from courtsight.operators.skew import heavy_group_rows, number_in_order, split_heavy_groups
+from courtsight.operators.skew import (
+    heavy_group_rows,
+    number_in_order,
+    split_heavy_groups,
+    spread_groups,
+)
 from courtsight.operators.summaries import as_matrix, as_vector
 from courtsight.operators.tiles import reduce_in_tiles
 
@@ -88,12 +93,12 @@ def factored_wins(
         return wins(table, sides(table), as_matrix(totals["totals"])[0])
 
     light, heavy = split_heavy_groups(rows, group, sized_by, _ROW_COST)
-    result = light.groupBy(*group).applyInArrow(whole_group, schema)
+    result = spread_groups(light, group).applyInArrow(whole_group, schema)
     if heavy is not None:
         length = heavy_group_rows(rows.sparkSession, _ROW_COST)
         numbered = number_in_order(heavy, group, kept, "_number")
         blocks = numbered.withColumn("_block", F.expr(f"_number div {length}"))
-        blocks = blocks.groupBy(*group, "_block")
+        blocks = spread_groups(blocks, [*group, "_block"])
         partial_schema = rows.select(*group, F.col("point").alias("totals")).schema.toNullable()
         totals = _added_up(blocks.applyInArrow(block_totals, partial_schema), group)
         last_block = f"(bigint(totals[0]) - 1) div {length}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtsight.runtime import materialize
@@ -47,6 +47,17 @@ def split_heavy_groups(
     return rows.join(heavy, is_listed, "left_anti"), rows.join(heavy, is_listed, "left_semi")
 
 
+def spread_groups(rows: DataFrame, group: Sequence[str]) -> GroupedData:
+    """Group for work that costs far more than its bytes suggest.
+
+    Adaptive execution sizes partitions by bytes, and would leave such work to a few tasks.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(configured, spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *group).groupBy(*group)
+
+
 def number_in_order(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from courtsight.operators.skew import heavy_group_rows
+from courtsight.operators.skew import heavy_group_rows, spread_groups
 
 # Every row of a tile meets all rows of its other side, so a side is kept this many times smaller
 # than a group in a window.
@@ -58,6 +58,6 @@ def reduce_in_tiles(
         return reduce_tile(left_side, right_side)
 
     tile = ("_group", "_row", "_column")
-    by_row = placed(left, "_row", "_column").groupBy(*tile)
-    by_column = placed(right, "_column", "_row").groupBy(*tile)
+    by_row = spread_groups(placed(left, "_row", "_column"), tile)
+    by_column = spread_groups(placed(right, "_column", "_row"), tile)
     return by_row.cogroup(by_column).applyInArrow(on_tile, schema)

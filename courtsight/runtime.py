@@ -79,7 +79,8 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     """Compute `rows` once into the shared folder, so a lost executor costs only a re-read."""
     spark = rows.sparkSession
     path = fresh_folder(spark, label)
-    rows.write.parquet(path)
+    # Dictionaries are slow to build for measures, and these files are read only a few times.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -25,6 +25,15 @@ def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def stint(playerid: str, season: int, number: int = 0, tmid: str = "T", **totals) -> dict:
+    """A raw stint with an efficiency of 12.5 and 10 points per game, unless `totals` differ."""
+    usual = {"gp": 10, "points": 100, "rebounds": 50, "drebounds": 30, "assists": 20, "steals": 10}
+    usual |= {"blocks": 5, "turnovers": 15, "pf": 20}
+    usual |= {"fgmade": 40, "fgattempted": 80, "ftmade": 15, "ftattempted": 20}
+    ids = {"playerid": playerid, "season": season, "stint": number, "tmid": tmid, "lgid": "L"}
+    return ids | usual | totals
+
+
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
     """Rows of an input table; a column that a record leaves out is null."""
     return pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[name]))
@@ -94,11 +103,28 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def ridge_by_numpy(features, labels, alpha: float) -> tuple[np.ndarray, float]:
+    """Coefficients and intercept from the rows themselves; `alpha` 0 gives least squares."""
+    features, labels = np.asarray(features, dtype=float), np.asarray(labels, dtype=float)
+    width = features.shape[1]
+    stacked = np.vstack([features - features.mean(axis=0), np.sqrt(alpha) * np.eye(width)])
+    targets = np.append(labels - labels.mean(), np.zeros(width))
+    coefficients = np.linalg.lstsq(stacked, targets, rcond=1e-12)[0]
+    return coefficients, labels.mean() - features.mean(axis=0) @ coefficients
+
+
 @contextmanager
-def heavy_above(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Treat groups of more than `rows` rows as heavy, to reach those routes with small data."""
-    spark.conf.set(HEAVY_GROUP_SETTING, str(rows))
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings, which must be at their defaults, for the length of a block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(HEAVY_GROUP_SETTING)
+        for name in values:
+            spark.conf.unset(name)
+
+
+def heavy_above(spark: SparkSession, rows: int):
+    """Treat groups of more than `rows` rows as heavy, to reach those routes with small data."""
+    return settings(spark, {HEAVY_GROUP_SETTING: str(rows)})
