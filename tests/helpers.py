@@ -113,6 +113,16 @@ def ridge_by_numpy(features, labels, alpha: float) -> tuple[np.ndarray, float]:
     return coefficients, labels.mean() - features.mean(axis=0) @ coefficients
 
 
+def rmse(predicted, actual) -> float:
+    """The root mean squared difference."""
+    return float(np.sqrt(np.mean((np.asarray(predicted) - np.asarray(actual)) ** 2)))
+
+
+def stored_models(output_dir: Path) -> list[Path]:
+    """Every version of every model that has been written to an output folder."""
+    return sorted(output_dir.glob("models/**/model.json"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change settings, which must be at their defaults, for the length of a block."""
