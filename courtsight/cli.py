@@ -30,7 +30,7 @@ from courtsight.plans import (
 )
 from courtsight.plans.forecast_run import ModelChoice
 from courtsight.plans.tasks import TASK_FAMILIES
-from courtsight.runtime import build_session
+from courtsight.runtime import build_session, discarding_scratch
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.tables import InputError
 from courtsight.streaming import results, rosters, stints
@@ -88,13 +88,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["choice"] = ModelChoice(dict(options.pop("model")), compared)
 
     spark = build_session()
-    try:
-        result = job(spark, input_dir, **options)
-    except (InputError, NoTrainingRows) as problem:
-        parser.exit(1, f"{name}: {problem}\n")
-    if output_dir and "output_dir" not in accepted:
-        result = Outputs(spark, output_dir).write(name, result)
-    result.show(show, truncate=30)
+    with discarding_scratch(spark):
+        try:
+            result = job(spark, input_dir, **options)
+        except (InputError, NoTrainingRows) as problem:
+            parser.exit(1, f"{name}: {problem}\n")
+        if output_dir:
+            result = Outputs(spark, output_dir).write(f"returned/{name}", result)
+        result.show(show, truncate=30)
 
 
 def _parser() -> argparse.ArgumentParser:

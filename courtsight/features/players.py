@@ -63,16 +63,15 @@ def rated_stints(stints: DataFrame, *kept: str) -> DataFrame:
     return rated.select(*STINT_IDS, *kept, *PLAYER_METRICS)
 
 
-def usable_stints(bios: DataFrame, stints: DataFrame, *kept: str) -> DataFrame:
-    """The `rated_stints` of the players in `bios`, with their biography. Copies stay."""
-    biography = [name for name in bios.columns if name != "playerid"]
-    joined = rated_stints(stints, *kept).join(bios, "playerid")
-    return joined.select(*STINT_IDS, *biography, *kept, *PLAYER_METRICS)
+def lag_careers(bios: DataFrame, rated: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """The `rated_stints` of the players in `bios`, each once, with biography and lags."""
+    lagged = add_lags(rated, PLAYER_LAGS, entities=bios, sized_by=sized_by)
+    return lagged.selectExpr(*dict.fromkeys([*STINT_IDS, *bios.columns, *lagged.columns]))
 
 
 def player_features(bios: DataFrame, stints: DataFrame, *kept: str) -> DataFrame:
-    """The player training table: each usable stint once, with the lags of its metrics."""
-    return add_lags(usable_stints(bios, stints, *kept), PLAYER_LAGS, sized_by=stints)
+    """The player training table from raw stints, with any `kept` columns of theirs."""
+    return lag_careers(bios, rated_stints(stints, *kept), sized_by=stints)
 
 
 def next_player_seasons(features: DataFrame) -> DataFrame:
@@ -95,8 +94,6 @@ def roster_features(bios: DataFrame, stints: DataFrame, roster: DataFrame) -> Da
     """The lags of an unplayed season's roster rows, from a history filtered as in training."""
     history = rated_stints(stints).withColumn("on_roster", F.lit(False))
     entries = roster.select(*STINT_IDS, F.lit(True).alias("on_roster"))
-    careers = append_by_name([history, entries]).join(bios, "playerid", "left_semi")
     history_first = replace(PLAYER_LAGS, within_period=(*PLAYER_LAGS.within_period, "on_roster"))
-    all_rows = stints.select("playerid").union(roster.select("playerid"))
-    lagged = add_lags(careers, history_first, sized_by=all_rows)
+    lagged = add_lags(append_by_name([history, entries]), history_first, entities=bios)
     return lagged.where("on_roster").select(*STINT_IDS, *PLAYER_LAGS.columns)

@@ -10,12 +10,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtsight.operators.panel import is_complete
 from courtsight.operators.quantiles import Span
-from courtsight.operators.summaries import Keyed, Merge, as_matrix, as_vector, summarize
+from courtsight.operators.summaries import (
+    Keyed,
+    Merge,
+    as_matrix,
+    as_vector,
+    draw_vectors,
+    summarize,
+)
 from courtsight.runtime import cached, materialize, small_frame
 
 # The numbers of seasons that a validation fold trains on.
@@ -166,16 +173,16 @@ class Examples:
         drawn = self.require_rows().rows.select(
             as_vector(self.task.features).alias("features"),
             F.expr(f"double({self.task.label}) AS label"),
-            F.expr(f"xxhash64({seed}, {', '.join(self.task.key)}) AS draw"),
+            self._lot(seed).alias("lot"),
         )
-        dealt = drawn.where(f"pmod(draw, {shards}) = {shard}")
-        dealt = dealt.repartition(math.ceil(self.partitions / shards), "draw")
-        return dealt.sortWithinPartitions("draw", "label").drop("draw")
+        dealt = drawn.where(f"pmod(lot, {shards}) = {shard}")
+        dealt = dealt.repartition(math.ceil(self.partitions / shards), "lot")
+        return dealt.sortWithinPartitions("lot", "label").drop("lot")
 
     def draw(self, count: int, seed: int) -> np.ndarray:
         """The features of up to `count` examples, chosen by their keys and the seed."""
-        drawn = self.require_rows().rows.orderBy(F.xxhash64(F.lit(seed), *self.task.key))
-        return as_matrix(drawn.limit(count).select(as_vector(self.task.features)).toArrow()[0])
+        features = as_vector(self.task.features)
+        return draw_vectors(self.require_rows().rows, self.size, features, self._lot(seed), count)
 
     def label_scale(self) -> tuple[float, float]:
         """The labels' mean and deviation, rounded so that no model depends on their last bits."""
@@ -196,3 +203,6 @@ class Examples:
                 return summarize(rows, of_batches, merge, self.partitions)
 
             yield scan
+
+    def _lot(self, seed: int) -> Column:
+        return F.expr(f"xxhash64({seed}, {', '.join(self.task.key)})")

@@ -56,7 +56,7 @@ PENALTIES = (0.1, 1.0, 10.0)
 # setting and fold, so it gets one sound setting.
 DEFAULT_GRIDS: Grids = {
     "linear": grid(intercept=[True, False]),
-    "forest": grid(trees=[200], depth=[5], leaf=[4]),
+    "forest": grid(trees=[200], depth=[5], leaf=[4], features_per_split=["onethird"]),
     "boosting": grid(trees=[50], rate=[0.1], depth=[3]),
     "kernel": grid(C=[1.0], kernel=["rbf"], gamma=["scale"]),
     "ridge": grid(alpha=PENALTIES),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtsight.ml.scaling import Scaling
-from courtsight.operators.round_robin import Factors, factored_wins, tiled_wins
+from courtsight.operators.round_robin import Factors, wins_by_factors, wins_by_prediction
 from courtsight.operators.summaries import as_matrix, as_vector
 
 
@@ -75,7 +75,7 @@ class Forecaster:
         """Each entrant's `team_wins` against its group, for a model of both sides' `features`."""
         factors = None if self.scaling.by_row else self.model.factors(self.scaling)
         if factors is not None:
-            return factored_wins(entrants, group, features, factors)
-        return tiled_wins(
+            return wins_by_factors(entrants, group, features, factors)
+        return wins_by_prediction(
             entrants, group, features, lambda raw: self.model.predict(self.scaling.transform(raw))
         )

@@ -16,11 +16,13 @@ from courtsight.ml.linear import ridge
 from courtsight.ml.moments import Moments
 from courtsight.operators.skew import heavy_group_rows
 from courtsight.operators.summaries import as_matrix, as_vector
+from courtsight.runtime import materialize
 
 # A group is cut into at most this many slices, whose moments one task then adds up.
 MAX_SLICES = 4096
 
-_ROW_COST = 5
+# Slices are kept well below the heavy limit, so that they spread evenly over the tasks.
+_SLICES_PER_HEAVY_GROUP = 16
 
 
 def fit_ridge_per_group(task: Task, training: DataFrame, alpha: float) -> DataFrame:
@@ -30,13 +32,14 @@ def fit_ridge_per_group(task: Task, training: DataFrame, alpha: float) -> DataFr
     `training` is read twice.
     """
     group = task.group
-    limit = heavy_group_rows(training.sparkSession, _ROW_COST)
+    limit = heavy_group_rows(training.sparkSession, _SLICES_PER_HEAVY_GROUP)
     large = (
         training.groupBy(group)
         .agg(F.expr(f"least(ceil(count(*) / {limit}), {MAX_SLICES}) AS slices"))
         .where("slices > 1")
     )
-    sliced = training.join(large, group, "left").select(
+    # Once it is written Spark knows how small this is, and does not shuffle the rows to join it.
+    sliced = training.join(materialize(large, "slices"), group, "left").select(
         group,
         F.expr(f"pmod(xxhash64({', '.join(task.key)}), coalesce(slices, 1)) AS slice"),
         as_vector([*task.features, task.label]).alias("values"),

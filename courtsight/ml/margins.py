@@ -153,11 +153,15 @@ def fit_kernel_classifier(
 
 
 def fit_kernel_regressor(
-    examples: Examples, scalings: Sequence[Scaling], seed: int, **setting
+    examples: Examples, scalings: Sequence[Scaling], seed: int, C: float = 1.0, **setting
 ) -> list[KernelModel]:
-    """A kernel machine whose loss is the absolute error, rounded off near 0 (Huber's loss)."""
+    """A kernel machine whose loss is the absolute error, rounded off near 0 (Huber's loss).
+
+    `C` applies as if the labels were standardised, so that one value suits any target.
+    """
     _, deviation = examples.label_scale()
-    return _fit_kernel(examples, scalings, partial(_huber, deviation / 2), seed, **setting)
+    loss = partial(_huber, deviation / 2)
+    return _fit_kernel(examples, scalings, loss, seed, C * deviation, **setting)
 
 
 def _fit_kernel(

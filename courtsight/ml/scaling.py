@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtsight.functions.arithmetic import sql_number
-from courtsight.operators.quantiles import ALL_PERIODS, Span, exact_quantiles, stack_values
+from courtsight.operators.quantiles import ALL_PERIODS, Span, find_quantiles, stack_values
 from courtsight.runtime import run_concurrently
 
 SCALERS = ("None", "standard", "minmax", "robust", "maxabs", "unit")
@@ -118,14 +118,13 @@ def fit_scalings(
         measures["statistics"] = lambda: column_statistics(rows, columns, period, spans)
     if "robust" in kinds:
         values = stack_values(rows, columns, period)
-        measures["quartiles"] = lambda: exact_quantiles(values, spans=spans)
+        measures["quartiles"] = lambda: find_quantiles(values, spans=spans)
     measured = dict(zip(measures, run_concurrently(rows.sparkSession, measures.values())))
 
     def learned(kind: str, span: Span) -> Scaling:
         if kind == "robust":
-            unknown = [np.nan] * 3
-            quartiles = [measured["quartiles"].get((n, span), unknown) for n in range(len(columns))]
-            return robust_scaling(columns, quartiles)
+            found = [measured["quartiles"].get((n, span)) for n in range(len(columns))]
+            return robust_scaling(columns, [one.values if one else [None] * 3 for one in found])
         if kind not in _FROM_STATISTICS:
             return Scaling.of(kind, columns)
         _, mean, variance, low, high = measured["statistics"][span]
@@ -145,6 +144,6 @@ def fit_scaling(rows: DataFrame, columns: Sequence[str], kind: str) -> Scaling:
 
 
 def robust_scaling(columns: Sequence[str], quartiles: Sequence[Sequence[float]]) -> Scaling:
-    """Scaling by median and interquartile range, from each column's exact or sketched quartiles."""
+    """Scaling by median and interquartile range, from each column's quartiles."""
     lower, median, upper = np.array(quartiles, dtype=float).T
     return Scaling.of("robust", columns, median, upper - lower)

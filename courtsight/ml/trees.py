@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,7 +148,7 @@ def fit_forest(
             featureSubsetStrategy=features_per_split,
             seed=seed + grove,
         )
-        return forest.fit(rows).toDebugString
+        return _grown(forest, rows)
 
     def grow(by_row: bool) -> Trees:
         with ExitStack() as kept:
@@ -170,13 +171,13 @@ def fit_boosting(
 ) -> list[Trees]:
     """Trees boosted on squared error; each after the first adds `rate` times the residual."""
     ensure_checkpoint_folder(examples.rows.sparkSession)
+    # MLlib fits each tree to the slope of the squared error, which is twice the residual.
+    step = rate / 2
 
     def grow(by_row: bool) -> Trees:
-        # MLlib fits each tree to the slope of the squared error, which is twice the residual.
-        boosting = GBTRegressor(maxIter=trees, stepSize=rate / 2, maxDepth=depth, seed=seed)
+        boosting = GBTRegressor(maxIter=trees, stepSize=step, maxDepth=depth, seed=seed)
         with cached(_vectors(examples.shuffled(seed), by_row)) as rows:
-            model = boosting.fit(rows)
-        return Trees.from_descriptions([model.toDebugString], model.treeWeights)
+            return Trees.from_descriptions([_grown(boosting, rows)], [1.0] + [step] * (trees - 1))
 
     return _per_scaling(examples, scalings, grow)
 
@@ -189,12 +190,19 @@ def fit_tree(
     def grow(by_row: bool) -> Trees:
         tree = DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=leaf, seed=seed)
         with cached(_vectors(examples.shuffled(seed), by_row)) as rows:
-            model = tree.fit(rows)
-        return Trees.from_descriptions([model.toDebugString], [1.0])
+            return Trees.from_descriptions([_grown(tree, rows)], [1.0])
 
     return _per_scaling(examples, scalings, grow)
 
 
+def _grown(estimator: JavaEstimator, rows: DataFrame) -> str:
+    """The description of the fitted trees.
+
+    `fit` would first wrap every tree in a Python model, at some fifty JVM calls each.
+    """
+    return estimator._fit_java(rows).toDebugString()
+
+
 def _vectors(shuffled: DataFrame, by_row: bool) -> DataFrame:
     vectors = shuffled.select(array_to_vector(F.col("features")).alias("features"), "label")
     if not by_row:

@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtsight.operators.panel import drop_copies
-from courtsight.operators.skew import heavy_group_rows, number_in_order, split_heavy_groups
+from courtsight.operators.skew import HeavyGroups, heavy_group_rows, number_in_order
+
+# Stretches are kept well below the heavy limit, so that they spread evenly over the tasks.
+_STRETCHES_PER_HEAVY_GROUP = 16
 
 
 @dataclass(frozen=True)
@@ -47,18 +50,34 @@ def lag_name(measure: str, back: int) -> str:
     return f"{measure}_lag_{back}"
 
 
-def add_lags(rows: DataFrame, lags: Lags, sized_by: DataFrame | None = None) -> DataFrame:
+def add_lags(
+    rows: DataFrame,
+    lags: Lags,
+    *,
+    entities: DataFrame | None = None,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
     """Drop copies and add all lag columns, with one shuffle and one sort.
 
-    An entity with too many rows for one task is cut into stretches instead; `sized_by` is as in
-    `split_heavy_groups`.
+    Given `entities`, a table of one row each, only their rows are kept and gain its columns. That
+    join shares the shuffle. An entity with too many rows for one task is cut into stretches
+    instead; such entities are looked for in `sized_by`, if that is cheaper to sample than `rows`.
     """
     identity = [lags.entity, *lags.order]
-    light, heavy = split_heavy_groups(rows, [lags.entity], sized_by)
-    lagged = _lag_within(drop_copies(light.repartition(lags.entity), identity), lags, [lags.entity])
+
+    def lag_whole(light: DataFrame) -> DataFrame:
+        if entities is not None:
+            light = light.join(entities, lags.entity)
+        return _lag_within(drop_copies(light.repartition(lags.entity), identity), lags)
+
+    heavy = HeavyGroups.find(rows if sized_by is None else sized_by, [lags.entity])
     if heavy is None:
-        return lagged
-    return lagged.unionByName(_lag_in_stretches(drop_copies(heavy, identity), lags))
+        return lag_whole(rows)
+    hot = heavy.only(rows)
+    if entities is not None:
+        hot = hot.join(F.broadcast(heavy.only(entities)), lags.entity)
+    stretched = _lag_in_stretches(drop_copies(hot, identity), lags)
+    return lag_whole(heavy.without(rows)).unionByName(stretched)
 
 
 def next_rows(lagged: DataFrame, lags: Lags, carried: Sequence[str]) -> DataFrame:
@@ -108,8 +127,8 @@ def _filled(value: str, measure: str, lags: Lags) -> str:
     return f"coalesce({value}, {float(lags.fills[measure])!r}D)"
 
 
-def _lag_within(rows: DataFrame, lags: Lags, partition: Sequence[str]) -> DataFrame:
-    window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(lags.order)}"
+def _lag_within(rows: DataFrame, lags: Lags, *parts: str) -> DataFrame:
+    window = f"PARTITION BY {', '.join([lags.entity, *parts])} ORDER BY {', '.join(lags.order)}"
     columns = [
         f"{_filled(f'lag({measure}, {back}) OVER ({window})', measure, lags)}"
         f" AS {lag_name(measure, back)}"
@@ -120,9 +139,9 @@ def _lag_within(rows: DataFrame, lags: Lags, partition: Sequence[str]) -> DataFr
 
 def _lag_in_stretches(rows: DataFrame, lags: Lags) -> DataFrame:
     """Lag stretches of an entity apart, each led by a loan of the last rows of the one before."""
-    length = max(heavy_group_rows(rows.sparkSession), lags.depth)
+    length = max(heavy_group_rows(rows.sparkSession, _STRETCHES_PER_HEAVY_GROUP), lags.depth)
     numbered = number_in_order(rows, [lags.entity], lags.order, "_number")
     own, borrower = (F.expr(f"(_number + {ahead}) div {length}") for ahead in (0, lags.depth))
     spread = numbered.withColumn("_stretch", F.explode(F.sequence(own, borrower)))
-    lagged = _lag_within(spread, lags, [lags.entity, "_stretch"])
+    lagged = _lag_within(spread, lags, "_stretch")
     return lagged.where(F.col("_stretch") == own).drop("_number", "_stretch")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtsight.operators.summaries import as_matrix
-from courtsight.operators.tiles import reduce_in_tiles
-from courtsight.runtime import materialize
+from courtsight.operators.summaries import as_matrix, draw_vectors, row_slices
+from courtsight.operators.tiles import tiles
+from courtsight.runtime import materialize, small_frame
 
 # Each distance as the order of a vector norm.
 METRICS = {"euclidean": 2, "manhattan": 1, "chebyshev": np.inf}
@@ -29,8 +30,6 @@ TIE_DECIMALS = 9
 MAX_CELLS = 16_384
 _ROWS_PER_CENTER = 64
 _CALIBRATION_QUERIES = 512
-# A task holds about this many distances or differences at a time.
-_MATRIX_SIZE = 4_000_000
 
 
 def nearest_neighbors(
@@ -50,24 +49,28 @@ def nearest_neighbors(
     schema = StructType(asking + answering).toNullable()
     schema.add("metric", "string").add("distance", "double").add("rounded_distance", "double")
 
-    def nearest_in_tile(asked: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by([(name, "ascending") for name in tie_order])
-        points, candidates = as_matrix(asked["point"]), as_matrix(known["point"])
-        found = []
+    def nearest_in_tile(asked: pa.StructArray, known: pa.StructArray) -> Iterator[pa.RecordBatch]:
+        points, candidates = as_matrix(asked.field("point")), as_matrix(known.field("point"))
         for metric in metrics:
-            for query, reference, distance in _nearest(points, candidates, k, METRICS[metric]):
-                columns = [
-                    *asked.select(query_key).take(query).columns,
-                    *known.select(tie_order).take(reference).columns,
-                    pa.repeat(metric, len(distance)),
-                    distance,
-                    distance.round(TIE_DECIMALS),
-                ]
-                found.append(pa.table(columns, names=schema.names))
-        return pa.concat_tables(found)
-
+            query, reference, distance = _nearest(points, candidates, k, METRICS[metric])
+            columns = [
+                *[asked.field(name).take(query) for name in query_key],
+                *[known.field(name).take(reference) for name in tie_order],
+                pa.repeat(metric, len(distance)),
+                distance,
+                distance.round(TIE_DECIMALS),
+            ]
+            yield pa.record_batch(columns, names=schema.names)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sides = ((block.values for block in batch[side]) for side in ("left", "right"))
+            yield pa.concat_batches(list(chain.from_iterable(map(nearest_in_tile, *sides))))
+
+    # Tiles are sorted by their columns, so a reference's place in one is its order in a tie.
+    meetings = tiles(queries, references.select(*group, *tie_order, "point"), group)
+    per_tile = meetings.mapInArrow(search, schema)
     closest_first = Window.partitionBy("metric", *query_key).orderBy("rounded_distance", *tie_order)
-    per_tile = reduce_in_tiles(queries, references, group, nearest_in_tile, schema)
     ranked = per_tile.withColumn("neighbor_rank", F.row_number().over(closest_first))
     return ranked.where(F.col("neighbor_rank") <= k)
 
@@ -109,17 +112,14 @@ def _probes_needed(
     queries: DataFrame, filed: DataFrame, centers: np.ndarray, k: int, recall: float, seed: int
 ) -> int:
     """How many of a query's nearest cells hold the share `recall` of its true neighbours."""
-    drawn = queries.select(
-        F.xxhash64(F.lit(seed), *queries.columns).alias("draw"),
-        F.col("point").alias("asked"),
-        "point",
-    )
-    sample = drawn.orderBy("draw").limit(_CALIBRATION_QUERIES).toArrow()
-    if not sample.num_rows:
+    size = queries.count()
+    if not size:
         return 1
-    sample = queries.sparkSession.createDataFrame(sample)
-    truth = _search_everything(sample, filed, k).select("asked", "cell").toArrow()
-    gaps = _squared_distances(as_matrix(truth["asked"]), centers)
+    lot = F.xxhash64(F.lit(seed), *queries.columns)
+    drawn = draw_vectors(queries, size, F.col("point"), lot, _CALIBRATION_QUERIES)
+    sample = small_frame(queries.sparkSession, enumerate(drawn), "_drawn int, point array<double>")
+    truth = _search_everything(sample, filed, k).select("_drawn", "cell").toArrow()
+    gaps = _squared_distances(drawn[truth["_drawn"].to_numpy()], centers)
     own_gap = gaps[np.arange(len(gaps)), truth["cell"].to_numpy()]
     return int(np.quantile((gaps <= own_gap[:, None]).sum(axis=1), recall, method="higher"))
 
@@ -133,7 +133,7 @@ def _nearest_cells(
     def cells(vectors: pa.Array) -> pa.Array:
         found = []
         points = as_matrix(vectors)
-        for rows in _slices(len(points), len(centers)):
+        for rows in row_slices(len(points), len(centers)):
             gaps = _squared_distances(points[rows], centers)
             if sizes is None:
                 found += list(gaps.argpartition(count - 1, axis=1)[:, :count].astype(np.int32))
@@ -146,11 +146,6 @@ def _nearest_cells(
     return cells("point")
 
 
-def _slices(rows: int, cost_per_row: int) -> Iterator[slice]:
-    step = max(1, _MATRIX_SIZE // cost_per_row)
-    return (slice(start, start + step) for start in range(0, rows, step))
-
-
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     lengths = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1)
     return np.maximum(lengths - 2 * points @ others.T, 0.0)
@@ -158,10 +153,10 @@ def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _nearest(
     points: np.ndarray, candidates: np.ndarray, k: int, norm: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+) -> tuple[np.ndarray, ...]:
     """Positions of points and of their `k` nearest candidates, and the distances between them."""
-    k = min(k, len(candidates))
-    for rows in _slices(len(points), candidates.size):
+    k, found = min(k, len(candidates)), []
+    for rows in row_slices(len(points), candidates.size):
         block = points[rows]
         if norm == 2:
             rough = np.sqrt(_squared_distances(block, candidates))
@@ -175,4 +170,5 @@ def _nearest(
 
         order = np.lexsort((reference, distance.round(TIE_DECIMALS), query))
         kept = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        yield query[kept] + rows.start, reference[kept], distance[kept]
+        found.append((query[kept] + rows.start, reference[kept], distance[kept]))
+    return tuple(map(np.concatenate, zip(*found)))

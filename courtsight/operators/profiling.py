@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructField
 
 from courtsight.operators.panel import append_by_name, append_labelled
-from courtsight.operators.quantiles import ALL_PERIODS, QUARTILES, exact_quantiles, stack_values
+from courtsight.operators.quantiles import ALL_PERIODS, QUARTILES, find_quantiles, stack_values
 from courtsight.runtime import small_frame
 
 Tables = Mapping[str, DataFrame]
 
 COLUMN_KEY = ["table_name", "column_name"]
 
-# An estimated quantile is off by at most one part in this many of all rows.
-QUANTILE_ACCURACY = 500
+# The rank of an estimated quantile is off by at most this share of the rows.
+QUANTILE_TOLERANCE = 0.005
 # A distinct-count sketch has 2 ** 14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -67,33 +67,33 @@ def estimated_distinct_counts(tables: Tables) -> DataFrame:
     return estimates.selectExpr(*COLUMN_KEY, "n_filled", estimate)
 
 
-def describe(tables: Tables) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
+def quartiles(tables: Tables, tolerance: float = 0.0) -> DataFrame:
+    """Count, extremes and quartiles of every numeric column; exact unless given a `tolerance`."""
     names, values = _numeric_series(tables)
-    found = exact_quantiles(values)
-    quartiles = [found.get((series, ALL_PERIODS), [None] * 3) for series in range(len(names))]
-    columns = small_frame(
+    found = find_quantiles(values, (0, *QUARTILES, 1), tolerance=tolerance)
+    summaries = [found.get((series, ALL_PERIODS), (0, [None] * 5)) for series in range(len(names))]
+    return small_frame(
         values.sparkSession,
-        [(series, *name, *quartiles[series]) for series, name in enumerate(names)],
-        "series int, table_name string, column_name string, p25 double, p50 double, p75 double",
-    )
-    summary = _per_series(columns, values, "avg(value) AS mean_value", "stddev_samp(value) AS std")
-    return summary.select(
-        *COLUMN_KEY, "n", "mean_value", "std", "min_value", "p25", "p50", "p75", "max_value"
+        [(*name, size, *figures) for name, (size, figures) in zip(names, summaries)],
+        "table_name string, column_name string, n long,"
+        " min_value double, p25 double, p50 double, p75 double, max_value double",
     )
 
 
-def estimated_quartiles(tables: Tables) -> DataFrame:
-    """Count, extremes and sketched quartiles of every numeric column, in one scan."""
+def describe(tables: Tables) -> DataFrame:
+    """The exact `quartiles` with each column's mean and sample deviation."""
     names, values = _numeric_series(tables)
+    moments = values.groupBy("series").agg(
+        F.expr("avg(value) AS mean_value"), F.expr("stddev_samp(value) AS std")
+    )
     columns = small_frame(
         values.sparkSession,
         [(series, *name) for series, name in enumerate(names)],
         "series int, table_name string, column_name string",
     )
-    sketch = f"percentile_approx(value, array{QUARTILES}, {QUANTILE_ACCURACY}) AS q"
-    return _per_series(columns, values, sketch).selectExpr(
-        *COLUMN_KEY, "n", "min_value", "q[0] AS p25", "q[1] AS p50", "q[2] AS p75", "max_value"
+    summary = quartiles(tables).join(columns, COLUMN_KEY).join(moments, "series", "left")
+    return summary.select(
+        *COLUMN_KEY, "n", "mean_value", "std", "min_value", "p25", "p50", "p75", "max_value"
     )
 
 
@@ -180,12 +180,6 @@ def _numeric_series(tables: Tables) -> tuple[list[tuple[str, str]], DataFrame]:
     return names, append_by_name(stacks)
 
 
-def _per_series(columns: DataFrame, values: DataFrame, *aggregates: str) -> DataFrame:
-    basics = ("count(*) AS n", "min(value) AS min_value", "max(value) AS max_value")
-    summary = values.groupBy("series").agg(*map(F.expr, (*basics, *aggregates)))
-    return columns.join(F.broadcast(summary), "series", "left").fillna({"n": 0})
-
-
 def _cells(rows: DataFrame) -> DataFrame:
     """One row per cell, with its value in whichever of three slots holds it without loss."""
     empty = {"text": "string(NULL)", "whole": "bigint(NULL)", "fraction": "double(NULL)"}

@@ -1,8 +1,9 @@
-"""Exact quantiles by narrowing histograms.
+"""Quantiles by narrowing histograms, exactly or to within a share of the rows.
 
-Spark's exact `percentile` gathers every distinct value of a column in one task. Here each pass
-only counts values into buckets, which shrinks to a histogram before the shuffle. The next pass
-subdivides the few buckets that hold a wanted rank, until the rank falls on a known value.
+Spark's exact `percentile` gathers every distinct value of a column in one task, and its sketch
+depends on how the rows are partitioned. Here each pass only counts values into buckets, which
+shrinks to a histogram before the shuffle. A further pass subdivides the few buckets that hold a
+wanted rank, until the rank is close enough to a bucket's least or greatest value.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,21 +26,34 @@ QUARTILES = (0.25, 0.5, 0.75)
 Span = tuple[float, float]
 ALL_PERIODS: Span = (-math.inf, math.inf)
 
-# The first pass knows no range yet. Buckets by eighth root cover all whole numbers with few
-# buckets, as a logarithm would, and cost far less to compute.
-_COARSE_BUCKET = "floor(signum(value) * least(sqrt(sqrt(sqrt(abs(value)))), 256D) * 256)"
+# The first pass knows no range yet. An eighth root covers all whole numbers with few buckets, as
+# a logarithm would, and costs far less to compute.
+_SQUEEZED = "signum(value) * least(sqrt(sqrt(sqrt(abs(value)))), 256D)"
+# Buckets per unit of that scale. An estimate takes more, so that one pass is usually enough.
+_EXACT_FINENESS, _ESTIMATE_FINENESS = 256, 2048
 # Later passes subdivide as finely as they can without counting more cells than this.
 _MAX_CELLS = 1_000_000
 _MIN_SUBDIVISIONS = 16
 
 
+class Quantiles(NamedTuple):
+    """The number of a series' values, and one quantile per share that was asked for."""
+
+    size: int
+    values: list[float]
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The value of one series that has `rank` values of its span and range before it."""
+    """For the value of a series that has `rank` others of its span and range before it.
+
+    One that is off by up to `slack` places will do.
+    """
 
     series: int
     span: Span
     rank: int
+    slack: int
     low: float = -math.inf
     high: float = math.inf
 
@@ -53,86 +67,93 @@ def stack_values(
     return filled.selectExpr(f"pos + {first_series} AS series", "period", "col AS value")
 
 
-def exact_quantiles(
-    values: DataFrame, shares: Sequence[float] = QUARTILES, spans: Sequence[Span] = (ALL_PERIODS,)
-) -> dict[tuple[int, Span], list[float]]:
+def find_quantiles(
+    values: DataFrame,
+    shares: Sequence[float] = QUARTILES,
+    spans: Sequence[Span] = (ALL_PERIODS,),
+    tolerance: float = 0.0,
+) -> dict[tuple[int, Span], Quantiles]:
     """The interpolated quantiles of `stack_values`, for each series and span that has values.
 
-    The spans may overlap, and share every pass over the data.
+    The spans may overlap, and share every pass over the data. A quantile's rank is off by at most
+    the share `tolerance` of the values; the shares 0 and 1 always give the exact extremes.
     """
-    histograms = _histograms(values.withColumn("bucket", F.expr(_COARSE_BUCKET)), "series")
-    periods = len({period for cells in histograms.values() for period in cells["period"].unique()})
-    positions = {}
-    for series, cells in histograms.items():
-        for span in spans:
-            if size := int(cells["n"].to_numpy()[_within(cells, span)].sum()):
-                positions[series, span] = [share * (size - 1) for share in shares]
-
-    wanted = {
-        _Search(series, span, rounded(position))
-        for (series, span), places in positions.items()
-        for position in places
-        for rounded in (math.floor, math.ceil)
+    fineness = _ESTIMATE_FINENESS if tolerance else _EXACT_FINENESS
+    coarse = f"floor({_SQUEEZED} * {fineness}) AS bucket"
+    histograms = _histograms(values.selectExpr("*", coarse), "series")
+    periods = len({period for cells in histograms.values() for period in np.unique(cells.period)})
+    sizes = {
+        (series, span): size
+        for series, cells in histograms.items()
+        for span in spans
+        if (size := int(_within(cells, span).n.sum()))
     }
+
+    def around(key: tuple[int, Span], share: float) -> list[_Search]:
+        position, slack = share * (sizes[key] - 1), int(tolerance * sizes[key])
+        return [_Search(*key, rounded(position), slack) for rounded in (math.floor, math.ceil)]
+
+    wanted = {search for key in sizes for share in shares for search in around(key, share)}
     state = {search: _narrowed(search, histograms[search.series]) for search in wanted}
     while unsettled := {start: now for start, now in state.items() if now.low < now.high}:
         ranges = {(now.series, now.low, now.high) for now in unsettled.values()}
         numbers = {bounds: number for number, bounds in enumerate(sorted(ranges))}
-        histograms = _histograms(_subdivided(values, numbers, periods), "range_number")
+        histograms = _histograms(_subdivided(values, numbers, coarse, periods), "range_number")
         for start, now in unsettled.items():
             state[start] = _narrowed(now, histograms[numbers[now.series, now.low, now.high]])
 
-    def interpolated(series: int, span: Span, position: float) -> float:
-        below = state[_Search(series, span, math.floor(position))].low
-        above = state[_Search(series, span, math.ceil(position))].low
-        return below if below == above else below + (above - below) * (position % 1)
+    def quantile(key: tuple[int, Span], share: float) -> float:
+        below, above = (state[search].low for search in around(key, share))
+        return below if below == above else below + (above - below) * (share * (sizes[key] - 1) % 1)
+
+    return {key: Quantiles(sizes[key], [quantile(key, share) for share in shares]) for key in sizes}
 
-    return {key: [interpolated(*key, at) for at in places] for key, places in positions.items()}
 
+def _subdivided(
+    values: DataFrame, numbers: dict[tuple, int], coarse: str, periods: int
+) -> DataFrame:
+    """The values in the numbered ranges, each with its `bucket` among equal parts of its range.
 
-def _subdivided(values: DataFrame, numbers: dict[tuple, int], periods: int) -> DataFrame:
-    """The values in the numbered ranges, each with its `bucket` among equal parts of its range."""
+    A range lies within one `coarse` bucket, which turns finding it into a hash lookup.
+    """
     ranges = small_frame(
         values.sparkSession,
         [(*bounds, number) for bounds, number in numbers.items()],
         "series int, value double, high double, range_number int",
-    )
-    coarse = F.expr(_COARSE_BUCKET)
-    ranges = ranges.withColumn("coarse", coarse).withColumnRenamed("value", "low")
+    ).selectExpr("series", coarse, "value AS low", "high", "range_number")
     parts = max(_MIN_SUBDIVISIONS, _MAX_CELLS // (len(numbers) * periods))
+    # The ends get buckets of their own, so that even an infinite range shrinks.
+    part = f"""CASE value WHEN low THEN -1 WHEN high THEN {parts + 1}
+               ELSE floor((value - low) / (high - low) * {parts}) END"""
     return (
-        values.withColumn("coarse", coarse)
-        .join(F.broadcast(ranges), ["series", "coarse"])
+        values.selectExpr("*", coarse)
+        .join(F.broadcast(ranges), ["series", "bucket"])
         .where("value BETWEEN low AND high")
-        .withColumn("bucket", F.expr(f"floor((value - low) / (high - low) * {parts})"))
+        .withColumn("bucket", F.expr(part))
     )
 
 
-def _histograms(bucketed: DataFrame, by: str) -> dict[int, pd.DataFrame]:
+def _histograms(bucketed: DataFrame, by: str) -> dict[int, np.recarray]:
     """Per value of `by`, the count and extremes of each bucket and period, ordered by bucket."""
     cells = bucketed.groupBy(by, "bucket", "period").agg(
         F.expr("count(*) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
     )
-    return dict(iter(cells.toArrow().sort_by("bucket").to_pandas().groupby(by)))
+    collected = cells.toArrow().sort_by("bucket").to_pandas()
+    return {key: part.to_records(index=False) for key, part in collected.groupby(by)}
 
 
-def _within(cells: pd.DataFrame, span: Span) -> np.ndarray:
-    periods = cells["period"].to_numpy()
-    return (span[0] <= periods) & (periods < span[1])
+def _within(cells: np.recarray, span: Span) -> np.recarray:
+    return cells.compress((span[0] <= cells.period) & (cells.period < span[1]))
 
 
-def _narrowed(search: _Search, cells: pd.DataFrame) -> _Search:
+def _narrowed(search: _Search, cells: np.recarray) -> _Search:
     """The same search within the bucket that holds its rank, or settled on one of its ends."""
-    counted = _within(cells, search.span)
-    buckets, counts, lows, highs = (
-        cells[name].to_numpy()[counted] for name in ("bucket", "n", "low", "high")
-    )
-    bucket = buckets[np.searchsorted(counts.cumsum(), search.rank, side="right")]
-    inside = buckets == bucket
-    rank = search.rank - int(counts[buckets < bucket].sum())
-    low, high = float(lows[inside].min()), float(highs[inside].max())
-    if rank == 0:
-        high = low
-    elif rank == counts[inside].sum() - 1:
-        low = high
-    return replace(search, rank=rank, low=low, high=high)
+    cells = _within(cells, search.span)
+    bucket = cells.bucket[np.searchsorted(cells.n.cumsum(), search.rank, side="right")]
+    inside = cells.compress(cells.bucket == bucket)
+    before = search.rank - int(cells.n[cells.bucket < bucket].sum())
+    after = int(inside.n.sum()) - 1 - before
+    low, high = float(inside.low.min()), float(inside.high.max())
+    if min(before, after) <= search.slack:
+        low = high = low if before <= after else high
+    return replace(search, rank=before, low=low, high=high)

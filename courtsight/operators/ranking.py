@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtsight.operators.skew import number_in_order, split_heavy_groups
+from courtsight.operators.skew import HeavyGroups, number_in_order
 
 
 def add_standing(
@@ -17,13 +17,17 @@ def add_standing(
     name: str = "standing",
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Number each group's rows 1, 2, 3 and so on by `order`, which should leave no ties."""
-    light, heavy = split_heavy_groups(rows, group, sized_by)
-    ranked = light.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    """Number each group's rows 1, 2, 3 and so on by `order`, which should leave no ties.
+
+    Heavy groups are looked for in `sized_by`: a stored table behind `rows`, cheaper to sample.
+    """
+    standing = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    heavy = HeavyGroups.find(rows if sized_by is None else sized_by, group)
     if heavy is None:
-        return ranked
-    numbered = number_in_order(heavy, group, order, name)
-    return ranked.unionByName(numbered.withColumn(name, (F.col(name) + 1).cast("int")))
+        return rows.withColumn(name, standing)
+    numbered = number_in_order(heavy.only(rows), group, order, name)
+    numbered = numbered.withColumn(name, F.expr(f"int({name} + 1)"))
+    return heavy.without(rows).withColumn(name, standing).unionByName(numbered)
 
 
 def add_rank(
@@ -35,17 +39,20 @@ def add_rank(
 ) -> DataFrame:
     """Give each row 1 plus the number of rows of its group with a greater score.
 
-    Equal scores share a rank and leave a gap after them. Null scores come last.
+    Equal scores share a rank and leave a gap after them. Null scores come last. `sized_by` is as
+    in `add_standing`.
     """
-    light, heavy = split_heavy_groups(rows, group, sized_by)
-    ranked = light.withColumn(name, F.rank().over(Window.partitionBy(*group).orderBy(score.desc())))
+    rank = F.rank().over(Window.partitionBy(*group).orderBy(score.desc()))
+    heavy = HeavyGroups.find(rows if sized_by is None else sized_by, group)
     if heavy is None:
-        return ranked
+        return rows.withColumn(name, rank)
     # The hash spreads a tie over several ranges; the tie's first number is then its rank.
-    numbered = number_in_order(heavy, group, [score.desc(), F.xxhash64(*rows.columns)], "_number")
+    order = [score.desc(), F.xxhash64(*rows.columns)]
+    numbered = number_in_order(heavy.only(rows), group, order, "_number")
     numbered = numbered.withColumn("_tie", F.struct(*group, score.alias("_score")))
-    ranks = numbered.groupBy("_tie").agg((F.min("_number") + 1).cast("int").alias(name))
-    return ranked.unionByName(numbered.join(ranks, "_tie").drop("_tie", "_number"))
+    ranks = numbered.groupBy("_tie").agg(F.expr(f"int(min(_number) + 1) AS {name}"))
+    ranked = numbered.join(ranks, "_tie").drop("_tie", "_number")
+    return heavy.without(rows).withColumn(name, rank).unionByName(ranked)
 
 
 def add_place_by_count(rows: DataFrame, count: str, name: str = "place") -> DataFrame:

@@ -1,34 +1,28 @@
 """Expected wins when every entrant of a group meets every other, once on each side.
 
 With p(t, u) the predicted share of t as first side against u, t expects the sum of
-p(t, u) + 1 - p(u, t) over its opponents u. That is the number of opponents plus the sum of
-p(t, u) - p(u, t) over the whole group, as t's meeting with itself cancels out. No pairing ever
-becomes a row.
+p(t, u) + 1 - p(u, t) over its opponents u. That is the number of opponents plus t's lead: the sum
+of p(t, u) - p(u, t) over the whole group, in which t's meeting with itself cancels out.
+
+No pairing ever becomes a row. Each function here replaces the entrants' features by `n_opponents`
+and `team_wins`, and drops entrants who have no opponent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtsight.functions.arithmetic import stable_sum
-from courtsight.operators.skew import (
-    heavy_group_rows,
-    number_in_order,
-    split_heavy_groups,
-    spread_groups,
-)
-from courtsight.operators.summaries import as_matrix, as_vector
-from courtsight.operators.tiles import reduce_in_tiles
+from courtsight.operators.summaries import as_matrix, as_vector, row_slices
+from courtsight.operators.tiles import blocks, tiles
 
-_ROW_COST = 20
-# A task holds about this many factors or predictions at a time.
-_MATRIX_SIZE = 8_000_000
+_VECTORS = pa.list_(pa.float64())
 
 
 class Factors(NamedTuple):
@@ -41,112 +35,132 @@ class Factors(NamedTuple):
     weights: np.ndarray
     sides: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+    def totals(self, points: np.ndarray) -> np.ndarray:
+        """The sums of some entrants' first factors, followed by those of their second."""
+        parts = (self.sides(points[rows]) for rows in row_slices(len(points), len(self.weights)))
+        return sum(_summed(*part) for part in parts)
+
+    def leads(self, points: np.ndarray, totals: np.ndarray | None) -> np.ndarray:
+        """The entrants' leads in a group with these `totals`; without, they are the whole group."""
+        slices = row_slices(len(points), len(self.weights))
+        if totals is None and len(slices) > 1:
+            totals = self.totals(points)
+        leads = []
+        for first, second in (self.sides(points[rows]) for rows in slices):
+            summed = _summed(first, second) if totals is None else totals
+            all_first, all_second = (summed.reshape(2, -1) * self.weights)[:, :, None]
+            leads.append((first * all_second - second * all_first).sum(axis=0))
+        return np.concatenate(leads)
+
+
+def wins_by_factors(
+    entrants: DataFrame, group: Sequence[str], features: Sequence[str], factors: Factors
+) -> DataFrame:
+    """Takes time linear in a group's size: an entrant needs only its group's factor totals.
+
+    For a group of several blocks, the totals are added up from all and handed back to each.
+    """
+
+    @F.arrow_udf("array<double>")
+    def totals_of(packed: pa.Array) -> pa.Array:
+        return pa.array([factors.totals(as_matrix(block.values)) for block in packed], _VECTORS)
+
+    @F.arrow_udf("array<double>")
+    def leads_of(packed: pa.Array, totals: pa.Array) -> pa.Array:
+        known = (given.values.to_numpy() if given.is_valid else None for given in totals)
+        points = (as_matrix(block.values) for block in packed)
+        return pa.array(map(factors.leads, points, known), _VECTORS)
+
+    packed = blocks(_with_point(entrants, features), group)
+    shared = (
+        packed.where("n_blocks > 1")
+        .select(*group, F.size("members").alias("size"), F.posexplode(totals_of("members.point")))
+        .groupBy(*group, "pos")
+        .agg(F.sum("size").alias("size"), stable_sum("col").alias("total"))
+        .groupBy(*group, "size")
+        .agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS totals"))
+    )
+    led = packed.join(shared, list(group), "left").select(
+        *group,
+        F.expr("coalesce(size, size(members)) - 1 AS n_opponents"),
+        F.inline(F.arrays_zip("members", leads_of("members.point", "totals").alias("lead"))),
+    )
+    return _as_wins(led.select(*group, "members.*", "n_opponents", "lead"))
+
 
-def factored_wins(
+def wins_by_formula(
     entrants: DataFrame,
     group: Sequence[str],
     features: Sequence[str],
-    factors: Factors,
-    sized_by: DataFrame | None = None,
+    share: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Replace the features by `n_opponents` and `team_wins`, in time linear in a group's size.
+    """For a `share` that is an expression of two arrays of features; runs inside the JVM."""
 
-    An entrant needs only its own factors and their totals over its group. For a heavy group the
-    totals are added up from blocks of it and handed back to each block.
-    """
-    kept = [name for name in entrants.columns if name not in features]
-    rows = entrants.select(*kept, as_vector(features).alias("point"))
-    schema = rows.select(*kept).schema.toNullable()
-    schema.add("n_opponents", "long").add("team_wins", "double")
-    step = max(1, _MATRIX_SIZE // len(factors.weights))
-
-    def in_order(table: pa.Table) -> pa.Table:
-        return table.sort_by([(name, "ascending") for name in kept])
-
-    def sides(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        points = as_matrix(table["point"])
-        return (factors.sides(points[at : at + step]) for at in range(0, len(points), step))
-
-    def totals_of(parts) -> np.ndarray:
-        """The number of entrants, followed by the totals of their first and second factors."""
-        return sum(np.r_[one.shape[1], one.sum(axis=1), two.sum(axis=1)] for one, two in parts)
-
-    def wins(table: pa.Table, parts, totals: np.ndarray) -> pa.Table:
-        opponents = round(totals[0]) - 1
-        as_first, as_second = (totals[1:].reshape(2, -1) * factors.weights)[:, :, None]
-        lead = [(one * as_second - two * as_first).sum(axis=0) for one, two in parts]
-        columns = [pa.repeat(opponents, len(table)), opponents + np.concatenate(lead)]
-        return pa.table([*table.select(kept).columns, *columns], names=schema.names)
-
-    def whole_group(table: pa.Table) -> pa.Table:
-        table = in_order(table)
-        if len(table) > step:
-            return wins(table, sides(table), totals_of(sides(table)))
-        parts = list(sides(table))
-        return wins(table, parts, totals_of(parts))
-
-    def block_totals(table: pa.Table) -> pa.Table:
-        totals = totals_of(sides(in_order(table))).astype(float)
-        return table.select(group).slice(0, 1).append_column("totals", pa.array([totals]))
-
-    def block_wins(table: pa.Table, totals: pa.Table) -> pa.Table:
-        return wins(table, sides(table), as_matrix(totals["totals"])[0])
-
-    light, heavy = split_heavy_groups(rows, group, sized_by, _ROW_COST)
-    result = spread_groups(light, group).applyInArrow(whole_group, schema)
-    if heavy is not None:
-        length = heavy_group_rows(rows.sparkSession, _ROW_COST)
-        numbered = number_in_order(heavy, group, kept, "_number")
-        blocks = numbered.withColumn("_block", F.expr(f"_number div {length}"))
-        blocks = spread_groups(blocks, [*group, "_block"])
-        partial_schema = rows.select(*group, F.col("point").alias("totals")).schema.toNullable()
-        totals = _added_up(blocks.applyInArrow(block_totals, partial_schema), group)
-        last_block = f"(bigint(totals[0]) - 1) div {length}"
-        totals = totals.withColumn("_block", F.expr(f"explode(sequence(0L, {last_block}))"))
-        spread = blocks.cogroup(totals.groupBy(*group, "_block")).applyInArrow(block_wins, schema)
-        result = result.unionByName(spread)
-    return result.where("n_opponents > 0")
-
-
-def tiled_wins(
+    def lead(own: Column) -> Column:
+        def add(total: Column, rival: Column) -> Column:
+            margin = share(own.point, rival.point) - share(rival.point, own.point)
+            return total + rival.copies * margin
+
+        return F.aggregate("right", F.lit(0.0), add)
+
+    return _wins_in_tiles(entrants, group, features, F.transform("left", lead))
+
+
+def wins_by_prediction(
     entrants: DataFrame,
     group: Sequence[str],
     features: Sequence[str],
     predict: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
-    """As `factored_wins`, for any `predict` of rows that hold both sides' features.
+    """For any `predict` of a matrix whose rows hold the features of both sides."""
 
-    Entrants with equal features are predicted once. The work is still quadratic in the distinct
-    features of a group, but is spread evenly over tiles. `entrants` is read several times.
-    """
-    rows = entrants.withColumn("point", as_vector(features)).drop(*features)
-    profiles = rows.groupBy(*group, "point").agg(F.count("*").alias("copies"))
-    schema = profiles.drop("copies").schema.toNullable().add("met", "long").add("lead", "double")
-
-    def leads(asked: pa.Table, others: pa.Table) -> pa.Table:
-        points, rivals = as_matrix(asked["point"]), as_matrix(others["point"])
-        order = np.lexsort(rivals.T)
-        rivals, copies = rivals[order], others["copies"].to_numpy()[order]
-        step = max(1, _MATRIX_SIZE // (8 * rivals.size))
-        lead = []
-        for at in range(0, len(points), step):
-            own = np.repeat(points[at : at + step], len(rivals), axis=0)
-            rival = np.tile(rivals, (len(own) // len(rivals), 1))
+    def in_tile(points: np.ndarray, rivals: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        leads = []
+        for rows in row_slices(len(points), 4 * rivals.size):
+            own = np.repeat(points[rows], len(rivals), axis=0)
+            rival = np.tile(rivals, (len(points[rows]), 1))
             margins = predict(np.hstack([own, rival])) - predict(np.hstack([rival, own]))
-            lead.append((margins.reshape(-1, len(rivals)) * copies).sum(axis=1))
-        columns = [pa.repeat(int(copies.sum()), len(asked)), np.concatenate(lead)]
-        return pa.table([*asked.select([*group, "point"]).columns, *columns], names=schema.names)
+            leads.append((margins.reshape(-1, len(rivals)) * copies).sum(axis=1))
+        return np.concatenate(leads)
+
+    @F.arrow_udf("array<double>")
+    def leads_of(left: pa.Array, right: pa.Array, copies: pa.Array) -> pa.Array:
+        sides = ((as_matrix(block.values) for block in side) for side in (left, right))
+        return pa.array(map(in_tile, *sides, (n.values.to_numpy() for n in copies)), _VECTORS)
+
+    leads = leads_of("left.point", "right.point", "right.copies")
+    return _wins_in_tiles(entrants, group, features, leads)
+
 
-    per_tile = reduce_in_tiles(profiles, profiles, group, leads, schema)
+def _wins_in_tiles(
+    entrants: DataFrame, group: Sequence[str], features: Sequence[str], leads: Column
+) -> DataFrame:
+    """Add up `leads`, which holds those of a tile's `left` entrants over its `right` ones.
+
+    Entrants with equal features count as one with several `copies`. The work is quadratic only in
+    the distinct features of a group, and is spread evenly.
+    """
+    rows = _with_point(entrants, features)
+    profiles = rows.groupBy(*group, "point").agg(F.count("*").alias("copies"))
+    per_tile = tiles(profiles, profiles, group).select(
+        *group,
+        F.expr("aggregate(right.copies, 0L, (total, n) -> total + n) AS met"),
+        F.inline(F.arrays_zip(F.col("left.point").alias("point"), leads.alias("lead"))),
+    )
     totals = per_tile.groupBy(*group, "point").agg(
-        (F.sum("met") - 1).alias("n_opponents"),
-        (F.sum("met") - 1 + stable_sum("lead")).alias("team_wins"),
+        F.expr("sum(met) - 1 AS n_opponents"), stable_sum("lead").alias("lead")
     )
-    return rows.join(totals, [*group, "point"]).drop("point").where("n_opponents > 0")
+    return _as_wins(rows.join(totals, [*group, "point"]))
+
+
+def _summed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.append(first.sum(axis=1, dtype=float), second.sum(axis=1, dtype=float))
+
+
+def _with_point(entrants: DataFrame, features: Sequence[str]) -> DataFrame:
+    return entrants.withColumn("point", as_vector(features)).drop(*features)
 
 
-def _added_up(partials: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The element-wise sum of each group's `totals`, whose length the model fixes."""
-    cells = partials.select(*group, F.posexplode("totals")).groupBy(*group, "pos")
-    summed = cells.agg(stable_sum("col").alias("total")).groupBy(*group)
-    return summed.agg(F.expr("array_sort(collect_list(struct(pos, total))).total AS totals"))
+def _as_wins(rows: DataFrame) -> DataFrame:
+    met = rows.where("n_opponents > 0")
+    return met.withColumn("team_wins", F.expr("n_opponents + lead")).drop("point", "lead")

@@ -3,59 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtsight.runtime import materialize
 
 HEAVY_GROUP_SETTING = "spark.courtsight.heavyGroupRows"
-DEFAULT_HEAVY_GROUP_ROWS = 1_000_000
+DEFAULT_HEAVY_GROUP_ROWS = 250_000
+# Only this many groups are split, the largest first. Any other holds too small a share of the
+# rows to hold up its stage, and the list stays small enough to broadcast.
+MAX_HEAVY_GROUPS = 50_000
 
 # A group at the limit shows up this often in the sample that sizes the groups.
 _SAMPLED_ROWS_AT_LIMIT = 100
+# Input smaller than a group at the limit would be at this many bytes a row is not even sampled.
+_BYTES_PER_ROW = 32
 
 
-def heavy_group_rows(spark: SparkSession, row_cost: int = 1) -> int:
-    """The number of rows above which a group is spread over several tasks."""
+def heavy_group_rows(spark: SparkSession, parts: int = 1) -> int:
+    """The number of rows above which a group is spread over tasks, or one of `parts` of that."""
     limit = int(spark.conf.get(HEAVY_GROUP_SETTING, str(DEFAULT_HEAVY_GROUP_ROWS)))
-    return max(1, limit // row_cost)
+    return max(1, limit // parts)
 
 
-def split_heavy_groups(
-    rows: DataFrame, group: Sequence[str], sized_by: DataFrame | None = None, row_cost: int = 1
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of heavy groups if there are any.
+@dataclass(frozen=True)
+class HeavyGroups:
+    """A list of at most `MAX_HEAVY_GROUPS` values of the columns `group`."""
 
-    Group sizes are estimated from a sample of `sized_by`: the stored table behind `rows`, which
-    saves computing them twice. The estimate only picks a row's route; both routes are exact.
-    `row_cost` lowers the limit for work that costs that many times more per row than a window.
-    """
-    limit = heavy_group_rows(rows.sparkSession, row_cost)
-    keys = (rows if sized_by is None else sized_by).select(*group)
-    if _estimated_bytes(keys) <= limit:
-        return rows, None
-
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = keys.sample(fraction, seed=0).groupBy(F.struct(*group).alias("_group")).count()
-    heavy = materialize(sizes.where(F.col("count") > limit * fraction).select("_group"), "heavy")
-    if heavy.isEmpty():
-        return rows, None
-    # There is at most one heavy group per `limit` rows, and Spark knows the size of the written
-    # list, so it broadcasts the list and moves no row for these joins.
-    is_listed = F.struct(*group) == heavy["_group"]
-    return rows.join(heavy, is_listed, "left_anti"), rows.join(heavy, is_listed, "left_semi")
-
-
-def spread_groups(rows: DataFrame, group: Sequence[str]) -> GroupedData:
-    """Group for work that costs far more than its bytes suggest.
-
-    Adaptive execution sizes partitions by bytes, and would leave such work to a few tasks.
-    """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(configured, spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *group).groupBy(*group)
+    group: Sequence[str]
+    listed: DataFrame
+
+    @classmethod
+    def find(cls, rows: DataFrame, group: Sequence[str]) -> HeavyGroups | None:
+        """The heavy groups of `rows`, if there are any.
+
+        Sizes are estimated from a sample. That only picks a row's route; every route is exact.
+        """
+        spark = rows.sparkSession
+        limit = heavy_group_rows(spark)
+        if _input_bytes(rows) <= limit * _BYTES_PER_ROW:
+            return None
+        fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+        sample = rows.select(F.struct(*group).alias("_group")).sample(fraction, seed=0)
+        sizes = sample.groupBy("_group").count().where(F.col("count") > limit * fraction)
+        largest = sizes.orderBy(F.desc("count")).limit(MAX_HEAVY_GROUPS).toArrow()
+        return cls(group, spark.createDataFrame(largest).select("_group")) if len(largest) else None
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows of the heavy groups."""
+        return self._join(rows, "left_semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other groups."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.listed), F.struct(*self.group) == F.col("_group"), how)
 
 
 def number_in_order(
@@ -63,8 +68,9 @@ def number_in_order(
 ) -> DataFrame:
     """Number each group's rows from 0 in `order`, without bringing any group to one task.
 
-    A range sort spreads the rows and numbers them within each range. Only the sizes of the ranges,
-    one row per range and group, are then accumulated into offsets.
+    A range sort spreads the rows and numbers them within each range. Only the sizes of the ranges
+    are then accumulated into offsets. This is for few, large groups: the offsets are broadcast, and
+    there are at most as many as ranges and groups together.
     """
     ranged = rows.orderBy(*group, *order).withColumns(
         {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
@@ -72,16 +78,15 @@ def number_in_order(
     # Range bounds are sampled, so the numbering has to be fixed before it is read twice.
     ranged = materialize(ranged, "sorted").withColumn("_group", F.struct(F.lit(0), *group))
     sizes = ranged.groupBy("_group", "_range").agg(
-        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
+        F.expr("count(*) AS _rows"), F.expr("min(_serial) AS _first")
     )
     through_range = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_range"))
-    offsets = sizes.select(
-        "_group", "_range", (through_range - F.col("_rows") - F.col("_first")).alias("_offset")
-    )
-    number = (F.col("_serial") + F.col("_offset")).alias(name)
-    return ranged.join(F.broadcast(offsets), ["_group", "_range"]).select(*rows.columns, number)
+    offsets = sizes.withColumn("_offset", through_range - F.expr("_rows + _first"))
+    numbered = ranged.join(F.broadcast(offsets), ["_group", "_range"])
+    return numbered.selectExpr(*rows.columns, f"_serial + _offset AS {name}")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that `rows` are computed from, which costs no job to find out."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 Keyed = Iterable[tuple[int, np.ndarray]]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-# The number of partitions whose summaries one task merges before any is collected.
-FAN_IN = 512
+# However many partitions there are, at most this many summaries of a key are collected.
+MAX_COLLECTED = 256
+# A task works on matrices of about this many cells at a time.
+MATRIX_CELLS = 4_000_000
 
 _SCHEMA = "key long, part long, summary array<double>"
 
@@ -35,6 +37,20 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def row_slices(rows: int, cells_per_row: int) -> list[slice]:
+    """Runs of rows that each give a matrix of bounded size."""
+    step = max(1, MATRIX_CELLS // cells_per_row)
+    return [slice(start, start + step) for start in range(0, rows, step)]
+
+
+def draw_vectors(rows: DataFrame, size: int, vector: Column, lot: Column, count: int) -> np.ndarray:
+    """The `vector` of the `count` rows, out of `size`, with the least hash value `lot`."""
+    # Nearly all rows are ruled out where they lie, instead of each task sending its best.
+    share = min(1.0, 4 * count / size)
+    likely = rows.select(lot.alias("lot"), vector).where(F.col("lot") <= (2 * share - 1) * 2.0**63)
+    return as_matrix(likely.orderBy("lot").limit(count).toArrow()[1])
+
+
 def summarize(
     rows: DataFrame,
     of_partition: Callable[[Iterator[pa.RecordBatch]], Keyed],
@@ -51,13 +67,14 @@ def summarize(
         summaries = _merged(of_partition(batch for batch in batches if batch.num_rows), merge)
         yield from _to_table(summaries, TaskContext.get().partitionId()).to_batches()
 
-    def per_run_of_partitions(table: pa.Table) -> pa.Table:
-        return _to_table(_merged(_in_order(table), merge), table["part"][0].as_py() // FAN_IN)
+    def per_set_of_partitions(table: pa.Table) -> pa.Table:
+        part = table["part"][0].as_py() % MAX_COLLECTED
+        return _to_table(_merged(_in_order(table), merge), part)
 
     partials = rows.mapInArrow(per_partition, _SCHEMA)
-    if partitions is None or partitions > FAN_IN:
-        runs = partials.groupBy("key", F.expr(f"part div {FAN_IN}"))
-        partials = runs.applyInArrow(per_run_of_partitions, _SCHEMA)
+    if partitions is None or partitions > MAX_COLLECTED:
+        sets = partials.groupBy("key", F.expr(f"part % {MAX_COLLECTED}"))
+        partials = sets.applyInArrow(per_set_of_partitions, _SCHEMA)
     return _merged(_in_order(partials.toArrow()), merge)
 
 

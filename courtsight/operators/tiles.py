@@ -1,63 +1,73 @@
-"""Comparing the rows of a group with one another without making a row of each pair."""
+"""Comparing the rows of a group with one another without making a row of each pair.
+
+Rows are packed into arrays of bounded length. An ordinary group fits into one. A large one is cut
+into several, so that no task ever holds it whole and its work is spread evenly.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from courtsight.operators.skew import heavy_group_rows, spread_groups
+from courtsight.operators.skew import heavy_group_rows
 
-# Every row of a tile meets all rows of its other side, so a side is kept this many times smaller
-# than a group in a window.
-_ROW_COST = 250
+# A packed row costs far more than a row in a window, so a block is this many times smaller.
+_BLOCKS_PER_HEAVY_GROUP = 100
 
 
-def reduce_in_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    group: Sequence[str],
-    reduce_tile: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
-) -> DataFrame:
-    """Let each left row meet each right row of its group in exactly one call of `reduce_tile`.
+def blocks(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per `block` of a group's `n_blocks`, with the other columns in sorted `members`.
+
+    `rows` are read twice.
+    """
+    counts = _block_counts(rows, group, "n_blocks")
+    return _spread(_packed(rows, group, counts, "n_blocks", "block"), [*group, "block"])
 
-    `reduce_tile` compares the two sides as matrices and returns a few rows per left row. An
-    ordinary group is one tile. A large one is cut into a grid of tiles of bounded size, so its
-    work is spread evenly; the caller merges what the tiles return. Both inputs are read twice.
+
+def tiles(left: DataFrame, right: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Rows of two sorted arrays, `left` and `right`, of the other columns of each side.
+
+    Each left row shares exactly one tile with each right row of its group. Both inputs are read
+    several times.
     """
-    side = heavy_group_rows(left.sparkSession, _ROW_COST)
-    members = left.selectExpr(*group, "true AS _left").union(right.selectExpr(*group, "false"))
-    grids = (
-        members.groupBy(*group)
-        .agg(
-            F.expr(f"ceil(count_if(_left) / {side}) AS _rows"),
-            F.expr(f"ceil(count_if(NOT _left) / {side}) AS _columns"),
-        )
-        .where("_rows > 1 OR _columns > 1")
+    counts = _block_counts(left, group, "_rows").join(
+        _block_counts(right, group, "_columns"), list(group), "full"
     )
+    place = [*group, "_row", "_column"]
+
+    def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        packed = _packed(rows, group, counts, f"{own}s", own)
+        copies = packed.withColumn(other, F.expr(f"explode(sequence(0L, {other}s - 1))"))
+        return _spread(copies.select(*place, F.col("members").alias(name)), place)
+
+    sides = side(left, "left", "_row", "_column"), side(right, "right", "_column", "_row")
+    return sides[0].join(sides[1], place).drop("_row", "_column")
+
+
+def _block_counts(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """The number of blocks of each group that needs more than one."""
+    length = heavy_group_rows(rows.sparkSession, _BLOCKS_PER_HEAVY_GROUP)
+    counts = rows.groupBy(*group).agg(F.expr(f"ceil(count(*) / {length}) AS {name}"))
+    return counts.where(f"{name} > 1")
+
+
+def _packed(
+    rows: DataFrame, group: Sequence[str], counts: DataFrame, count: str, block: str
+) -> DataFrame:
+    member = f"struct({', '.join(name for name in rows.columns if name not in group)})"
+    figures = [name for name in counts.columns if name not in group]
+    return (
+        rows.join(counts, list(group), "left")
+        .fillna(1, figures)
+        .groupBy(*group, *figures, F.expr(f"pmod(xxhash64({member}), {count}) AS {block}"))
+        .agg(F.expr(f"sort_array(collect_list({member})) AS members"))
+    )
+
 
-    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # The aliases tell the two sides apart where both come from one DataFrame.
-        return rows.join(grids, list(group), "left").selectExpr(
-            *[f"{name} AS {name}" for name in rows.columns],
-            f"struct({', '.join(group)}) AS _group",
-            f"pmod(xxhash64({', '.join(rows.columns)}), greatest({own}s, 1)) AS {own}",
-            f"explode(sequence(0L, greatest({other}s, 1) - 1)) AS {other}",
-        )
-
-    arrow_schema = to_arrow_schema(schema)
-
-    def on_tile(left_side: pa.Table, right_side: pa.Table) -> pa.Table:
-        if not (left_side.num_rows and right_side.num_rows):
-            return arrow_schema.empty_table()
-        return reduce_tile(left_side, right_side)
-
-    tile = ("_group", "_row", "_column")
-    by_row = spread_groups(placed(left, "_row", "_column"), tile)
-    by_column = spread_groups(placed(right, "_column", "_row"), tile)
-    return by_row.cogroup(by_column).applyInArrow(on_tile, schema)
+def _spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Adaptive execution sizes partitions by bytes, and would leave this work to a few tasks."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)

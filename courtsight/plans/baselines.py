@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from courtsight.functions.basketball import playoff_pick
 from courtsight.operators import metrics
 from courtsight.operators.panel import append_labelled
 from courtsight.operators.ranking import add_rank, add_standing
-from courtsight.operators.round_robin import tiled_wins
+from courtsight.operators.round_robin import wins_by_formula
 from courtsight.plans.inputs import read_player_features
 from courtsight.sources.schemas import LEAGUE_SEASON, TEAM_KEY
 from courtsight.sources.tables import read_table
@@ -50,7 +49,7 @@ def expected_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     teams = read_table(spark, data_dir, "teams")
     ratios = {"home": share("homew", "homel"), "away": share("awayw", "awayl")}
     entrants = teams.withColumns(ratios).select(*TEAM_IDS, *ratios).dropna().distinct()
-    wins = tiled_wins(entrants, LEAGUE_SEASON, list(ratios), _host_chance)
+    wins = wins_by_formula(entrants, LEAGUE_SEASON, list(ratios), _host_chance)
     order = [F.round("team_wins", SCORE_DECIMALS).desc(), "tmid"]
     ranked = add_standing(wins, LEAGUE_SEASON, order, sized_by=teams)
     return ranked.select(*TEAM_IDS, "n_opponents", "team_wins", "standing")
@@ -93,7 +92,6 @@ def _true_flag() -> Column:
     return F.expr("if(playoff IN ('Y', 'N'), playoff, NULL) AS playoff")
 
 
-def _host_chance(pairings: np.ndarray) -> np.ndarray:
-    host_at_home, _, _, visitor_away = pairings.T
-    total = host_at_home + visitor_away
-    return np.divide(host_at_home, total, out=np.full(len(total), 0.5), where=total != 0)
+def _host_chance(host: Column, visitor: Column) -> Column:
+    at_home, away = host[0], visitor[1]
+    return F.coalesce(F.try_divide(at_home, at_home + away), F.lit(0.5))

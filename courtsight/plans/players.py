@@ -9,7 +9,6 @@ from courtsight.features import players
 from courtsight.features.players import PLAYER_LAGS, PLAYER_METRICS, STINT_IDS
 from courtsight.functions.basketball import rates_defined
 from courtsight.operators.encoding import build_dictionary, encode
-from courtsight.operators.lags import add_lags
 from courtsight.operators.panel import append_labelled, is_complete, split_latest_period
 from courtsight.plans.inputs import read_biographies, read_player_features
 from courtsight.runtime import materialize, run_concurrently
@@ -71,13 +70,13 @@ def merge_delivery(outputs: Outputs, bios: DataFrame, delivery: DataFrame) -> Da
     """
     key = list(STINT_KEY)
     stored = outputs.read(PLAYER_FEATURES, key)
-    delivered = materialize(players.usable_stints(bios, delivery), "delivery")
+    delivered = materialize(players.rated_stints(delivery).distinct(), "delivery")
     touched = stored.join(delivered.select("playerid").distinct(), "playerid", "left_semi")
     touched = materialize(touched, "careers")
 
     earlier = touched.select(*delivered.columns)
     careers = earlier.join(delivered, key, "left_anti").unionByName(delivered)
-    after = add_lags(careers, PLAYER_LAGS, sized_by=earlier.union(delivered))
+    after = players.lag_careers(bios, careers, sized_by=earlier.union(delivered))
     figures = f"array({', '.join([*PLAYER_METRICS, *PLAYER_LAGS.columns])})"
     action = f"""CASE WHEN _before IS NULL THEN 'inserted'
                       WHEN _before <> {figures} THEN 'updated' END"""

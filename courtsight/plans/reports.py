@@ -34,8 +34,9 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched quartiles of the main tables' numeric columns, in a single scan."""
-    return profiling.estimated_quartiles(read_tables(spark, data_dir, *MEASURED_TABLES))
+    """Estimated quartiles of the main tables' numeric columns, usually from a single scan."""
+    tables = read_tables(spark, data_dir, *MEASURED_TABLES)
+    return profiling.quartiles(tables, profiling.QUANTILE_TOLERANCE)
 
 
 def profile_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtsight.features.players import PLAYER_LAGS
-from courtsight.functions.arithmetic import nan_to_null
 from courtsight.ml.scaling import Scaling, fit_scaling, robust_scaling, row_norm
 from courtsight.ml.store import ModelStore
 from courtsight.operators.panel import latest_period
-from courtsight.operators.profiling import estimated_quartiles
-from courtsight.operators.quantiles import stack_values
+from courtsight.operators.profiling import QUANTILE_TOLERANCE, quartiles
 from courtsight.plans.inputs import read_player_features
-from courtsight.runtime import materialize, small_frame
+from courtsight.runtime import materialize
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.schemas import STINT_KEY
 
@@ -50,31 +48,29 @@ def normalize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_scale_robust(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the player features scaled by sketched quartiles, and report the figures per feature.
+    """Store the player features scaled by estimated quartiles, and report the figures per feature.
 
     `holdout_mean` shows how far the latest season has drifted from the training median.
     """
     outputs, rows = Outputs(spark, output_dir), _features(spark, data_dir)
     training = rows.where("NOT is_holdout").selectExpr(*FEATURES)
-    sketches = {row.column_name: row for row in estimated_quartiles({"train": training}).collect()}
-    quartiles = [(sketches[name].p25, sketches[name].p50, sketches[name].p75) for name in FEATURES]
-    scaling = robust_scaling(FEATURES, quartiles)
+    estimates = quartiles({"training": training}, QUANTILE_TOLERANCE)
+    learned = {row.column_name: (row.p25, row.p50, row.p75) for row in estimates.collect()}
+    scaling = robust_scaling(FEATURES, [learned[name] for name in FEATURES])
     ModelStore(outputs).save_scaling("players/approx_robust", scaling)
     scaled = outputs.write("scaled_player_features", scaling.apply(rows))
 
-    figures = [
-        (series, name, sketches[name].n, *quartiles[series], scaling.spread[series])
-        for series, name in enumerate(FEATURES)
-    ]
-    learned = small_frame(
-        spark,
-        figures,
-        "series int, feature string, n_train long, p25 double, p50 double, p75 double,"
-        " divisor double",
-    ).withColumn("divisor", nan_to_null("divisor"))
-    held_out = stack_values(scaled.where("is_holdout"), FEATURES)
-    drift = held_out.groupBy("series").agg(F.avg("value").alias("holdout_mean"))
-    return learned.join(F.broadcast(drift), "series", "left").drop("series")
+    means = scaled.where("is_holdout").selectExpr(*[f"avg({name}) AS {name}" for name in FEATURES])
+    drift = means.unpivot([], None, "column_name", "holdout_mean")
+    return estimates.join(drift, "column_name").selectExpr(
+        "column_name AS feature",
+        "n AS n_train",
+        "p25",
+        "p50",
+        "p75",
+        "if(p75 = p25, 1D, p75 - p25) AS divisor",
+        "holdout_mean",
+    )
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from courtsight.sources.folders import Folder
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -39,6 +41,8 @@ SESSION_DEFAULTS = {
     ),
 }
 
+_scratch_tables: list[str] = []
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the defaults that the jobs are tuned for; `settings` override them."""
@@ -79,11 +83,26 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     """Compute `rows` once into the shared folder, so a lost executor costs only a re-read."""
     spark = rows.sparkSession
     path = fresh_folder(spark, label)
+    _scratch_tables.append(path)
     # Dictionaries are slow to build for measures, and these files are read only a few times.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def discarding_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that `materialize` has made since entering.
+
+    A job's result may still read them, so it has to be stored or collected inside the block.
+    """
+    earlier = len(_scratch_tables)
+    try:
+        yield
+    finally:
+        while len(_scratch_tables) > earlier:
+            Folder(spark, _scratch_tables.pop()).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block that scans them repeatedly."""

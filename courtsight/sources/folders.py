@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,15 +12,15 @@ from pyspark.sql import SparkSession
 # Spark leaves this marker in a folder once all of a write has been committed.
 SUCCESS_MARKER = "_SUCCESS"
 
-_VERSION = re.compile(r"v(\d{8})(-\w+)?")
+_VERSION = re.compile(r"v\d{8}")
 
 
 @dataclass(frozen=True)
 class Folder:
     """A path, with the few file operations that Spark's readers and writers do not offer.
 
-    Output is replaced by writing a further numbered version beside the old one. Nothing is ever
-    deleted, so a job that stops half way leaves the previous version readable.
+    Output is replaced by writing a further numbered version beside the old one, which is never
+    deleted. A job that stops half way thus leaves the previous version readable.
     """
 
     spark: SparkSession
@@ -65,19 +66,22 @@ class Folder:
         finally:
             stream.close()
 
-    def versions(self) -> list[Folder]:
-        """The numbered subfolders, finished or not, newest first."""
-        return [self / name for name in self._version_names()]
+    def remove(self) -> None:
+        """Delete a scratch folder that this run has made."""
+        self._file_system.delete(self._location, True)
+
+    def versions(self) -> Iterator[Folder]:
+        """The numbered subfolders whose write has finished, newest first."""
+        return filter(Folder.is_complete, (self / name for name in self._version_names()))
 
     def latest_version(self) -> Folder | None:
-        """The newest version whose write has finished."""
-        return next((version for version in self.versions() if version.is_complete()), None)
-
-    def next_version(self, suffix: str = "") -> Folder:
-        """An unused subfolder that is newer than all others."""
-        names = self._version_names()
-        number = int(_VERSION.fullmatch(names[0])[1]) + 1 if names else 1
-        return self / f"v{number:08d}{suffix}"
+        """The newest finished version."""
+        return next(self.versions(), None)
+
+    def next_version(self) -> Folder:
+        """An unused subfolder that is newer than all others, finished or not."""
+        newest = max(self._version_names(), default="v0")
+        return self / f"v{int(newest[1:]) + 1:08d}"
 
     def _version_names(self) -> list[str]:
         entries = self._file_system.listStatus(self._location) if self.exists() else []

@@ -17,7 +17,7 @@ from courtsight.sources.folders import Folder
 # An upserted table is rewritten whole once this many sets of changes lie on top of it.
 MAX_CHANGE_SETS = 16
 
-_CHANGES = "-changes"
+_CHANGES = "_changes"
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -51,36 +51,33 @@ class Outputs:
         Only the changes are written. Applying the same ones twice does no harm, which makes a
         replayed micro-batch or a restarted merge safe.
         """
-        layers = self._layers(name)
-        self._write((self.folder / name).next_version(_CHANGES if layers else ""), changes)
-        if len(layers) >= MAX_CHANGE_SETS:
+        current = (self.folder / name).latest_version()
+        if current is None:
+            self.write(name, changes)
+            return
+        self._write((current / _CHANGES).next_version(), changes)
+        if len(list((current / _CHANGES).versions())) >= MAX_CHANGE_SETS:
             self.write(name, self.read(name, key))
 
     def read(self, name: str, key: Sequence[str] = ()) -> DataFrame:
         """The current rows of a table; one that is upserted needs its `key`."""
-        layers = [self._read(version) for version in self._layers(name)]
-        if not layers:
+        current = (self.folder / name).latest_version()
+        if current is None:
             raise FileNotFoundError(f"no table '{name}' has been written to {self.folder.path}")
-        base, *change_sets = layers
+        base = self._read(current)
+        change_sets = [
+            self._read(version).withColumn("_recency", F.lit(-age))
+            for age, version in enumerate((current / _CHANGES).versions())
+        ]
         if not change_sets:
             return base
         if not key:
             raise ValueError(f"table '{name}' has upserted rows, so reading it needs its key")
-        numbered = [rows.withColumn("_set", F.lit(n)) for n, rows in enumerate(change_sets)]
-        changes = numbered[0]
-        if len(numbered) > 1:
-            changes = latest_rows(append_by_name(numbered), key, ["_set"])
+        changes = append_by_name(change_sets)
         kept = base.join(changes.select(*key), list(key), "left_anti")
-        return kept.unionByName(changes.drop("_set")).select(*base.columns)
-
-    def _layers(self, name: str) -> list[Folder]:
-        """The newest whole version and the sets of changes after it, oldest first."""
-        layers = []
-        for version in filter(Folder.is_complete, (self.folder / name).versions()):
-            layers.insert(0, version)
-            if not version.path.endswith(_CHANGES):
-                break
-        return layers
+        if len(change_sets) > 1:
+            changes = latest_rows(changes, key, ["_recency"])
+        return kept.unionByName(changes.drop("_recency")).selectExpr(*base.columns)
 
     def _write(
         self, version: Folder, rows: DataFrame, partition_by: Sequence[str] = ()

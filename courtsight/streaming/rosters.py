@@ -46,8 +46,7 @@ def stream_roster_merge(
         origin = ("timestamp(NULL) received_at", "bigint(NULL) file_id", "int(NULL) line_no")
         outputs.write(ROSTER, signed.selectExpr("*", *origin, "false is_new"))
 
-    def winning_lines(files: DataFrame) -> DataFrame:
-        lines = materialize(roster_lines(files), "lines")
+    def winning_lines(lines: DataFrame) -> DataFrame:
         outputs.upsert(QUARANTINE, bad_lines(lines), LINE_KEY)
         precedence = F.struct(*_PRECEDENCE)
         stored = outputs.read(ROSTER, key).select(*key, "is_new", precedence.alias("to_beat"))
@@ -58,8 +57,8 @@ def stream_roster_merge(
             .selectExpr(*STINT_IDS, *_PRECEDENCE, "coalesce(is_new, true) AS is_new")
         )
 
-    files = stream_table(spark, data_dir, "roster_files", pace.files_per_batch)
-    return keep_current(files, outputs, ROSTER, key, pace, winning_lines).drop("received_at")
+    arriving = roster_lines(stream_table(spark, data_dir, "roster_files", pace.files_per_batch))
+    return keep_current(arriving, outputs, ROSTER, key, pace, winning_lines).drop("received_at")
 
 
 def stream_roster_scoring(

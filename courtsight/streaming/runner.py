@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from courtsight.runtime import cached
 from courtsight.sources.outputs import Outputs
 
 
@@ -38,15 +39,20 @@ def keep_current(
     table: str,
     key: Sequence[str],
     pace: Pace,
-    changes_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    changes_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Upsert the `changes_of` every micro-batch into `table`, and return it when the stream ends.
+    """Upsert every micro-batch, or the `changes_of` it, into `table`; return that at the end.
 
-    A batch may be replayed after a failure, so `changes_of` must give the same outcome twice.
+    A batch may be replayed after a failure, so `changes_of` must lead to the same table twice. It
+    may read its batch several times.
     """
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        outputs.upsert(table, changes_of(batch), key)
+        if changes_of is None:
+            outputs.upsert(table, batch, key)
+        else:
+            with cached(batch):
+                outputs.upsert(table, changes_of(batch), key)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(upsert)
     start(writer, outputs, table, pace).awaitTermination()

@@ -12,7 +12,7 @@ from tests.helpers import stored_models
 def test_a_report_is_shown_and_stored_with_its_options(spark, one_league, tmp_path, capsys):
     main(["top_awarded", one_league, str(tmp_path), "--limit", "3"])
     assert "n_awards" in capsys.readouterr().out
-    assert Outputs(spark, tmp_path).read("top_awarded").count() == 3
+    assert Outputs(spark, tmp_path).read("returned/top_awarded").count() == 3
 
 
 def test_training_uses_the_models_that_are_named(spark, one_league, tmp_path):

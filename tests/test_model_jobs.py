@@ -142,7 +142,7 @@ def test_reloaded_models_predict_the_same(spark, messy, stints):
         assert found.rmse_loaded[scaler] == pytest.approx(rmse(predicted, holdout.eff))
 
 
-def test_sketched_robust_scaling_is_close_stored_and_applied(spark, messy, tmp_path):
+def test_estimated_robust_scaling_is_close_stored_and_applied(spark, messy, tmp_path):
     training, holdout = split(expected(messy, "player_feature_table").to_pandas())
     found = as_pandas(scaling.approx_scale_robust(spark, messy, tmp_path)).set_index("feature")
     found, values = found.loc[LAGS], training[LAGS]

@@ -11,9 +11,9 @@ from courtsight.operators import panel
 from courtsight.operators.encoding import build_dictionary, decode, encode
 from courtsight.operators.lags import Lags, add_lags, lags_as_of
 from courtsight.operators.ranking import add_place_by_count, add_rank, add_standing, top_rows
-from courtsight.operators.skew import number_in_order, split_heavy_groups
+from courtsight.operators.skew import HeavyGroups, number_in_order
 from courtsight.runtime import small_frame
-from tests.helpers import heavy_above, rows_of, settings
+from tests.helpers import heavy_above, plan_of, rows_of, settings
 
 LAGS = Lags("who", {"x": 0.0}, depth=2, within_period=("stint",))
 CAREER = "who string, season int, stint int, x double"
@@ -44,21 +44,22 @@ def test_lags_as_of_a_period_see_only_earlier_ones(spark):
     ]
 
 
-@pytest.mark.parametrize("limit", [1, 7])
+@pytest.mark.parametrize("limit", [10, 112])
 def test_a_heavy_career_is_lagged_across_its_stretches(spark, many_ranges, limit):
     careers = [("hot", n // 9, n % 9, float(n + 1)) for n in range(200)] + [("cold", 1, 0, 1.0)]
     with heavy_above(spark, limit):
-        lagged = rows_of(add_lags(small_frame(spark, careers * 2, CAREER), LAGS))
-    assert lagged == sorted((*row, max(row[3] - 1, 0), max(row[3] - 2, 0)) for row in careers)
+        lagged = add_lags(small_frame(spark, careers * 2, CAREER), LAGS)
+    assert "_stretch" in plan_of(lagged)
+    assert rows_of(lagged) == sorted((*r, max(r[3] - 1, 0), max(r[3] - 2, 0)) for r in careers)
 
 
 def test_only_large_groups_count_as_heavy(spark):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, NULL, id % 1000) AS key")
     with heavy_above(spark, 5000):
-        light, heavy = split_heavy_groups(rows, ["key"])
-        assert rows_of(heavy.groupBy("key").count()) == [(None, 20_000)]
-        assert light.count() == 40_000
-        assert split_heavy_groups(light, ["key"])[1] is None
+        heavy = HeavyGroups.find(rows, ["key"])
+        assert rows_of(heavy.only(rows).groupBy("key").count()) == [(None, 20_000)]
+        assert heavy.without(rows).count() == 40_000
+        assert HeavyGroups.find(heavy.without(rows), ["key"]) is None
 
 
 def test_numbering_runs_through_all_ranges(spark, many_ranges):
@@ -75,6 +76,7 @@ def test_ranks_share_ties_and_standings_break_them(spark, many_ranges, limit):
     with heavy_above(spark, limit):
         ranks = add_rank(rows, ["league"], F.col("score"))
         standings = add_standing(rows, ["league"], [F.desc("score"), "team"])
+    assert ("_range" in plan_of(ranks)) == ("_range" in plan_of(standings)) == (limit == 10)
 
     def place(row, order):
         return 1 + sum(other[0] == row[0] and order(other) < order(row) for other in scores)

@@ -54,7 +54,7 @@ def points_frame(spark, points: np.ndarray, name: str, leagues=None):
     )
 
 
-@pytest.mark.parametrize("limit", [2000, 1_000_000])
+@pytest.mark.parametrize("limit", [800, 1_000_000])
 def test_exact_neighbours_with_many_ties(spark, limit):
     random = np.random.default_rng(0)
     asked, known = (random.integers(0, 3, (size, 3)) / 3 for size in (25, 70))
@@ -108,7 +108,7 @@ def test_similar_teams_are_nearly_always_the_true_ones(spark, messy):
 
 @pytest.mark.parametrize(
     ("model", "limit"),
-    [("trees", 1_000_000), ("trees", 140), ("linear", 140), ("unit", 1_000_000), ("unit", 2000)],
+    [("trees", 1_000_000), ("trees", 700), ("linear", 700), ("unit", 1_000_000), ("unit", 800)],
 )
 def test_a_round_robin_equals_playing_every_pairing(spark, model, limit):
     forecaster, random = MATCHUP_MODELS[model], np.random.default_rng(2)

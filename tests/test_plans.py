@@ -12,7 +12,7 @@ from courtsight.plans.inputs import read_player_features
 from courtsight.sources.schemas import STINT_KEY
 from courtsight.sources.tables import read_table
 from courtsight.streaming.stints import latest_form
-from tests.helpers import plan_of, settings
+from tests.helpers import heavy_above, plan_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -52,3 +52,10 @@ def test_a_career_is_cut_to_its_latest_stints_before_the_shuffle(spark, one_leag
 
 def test_top_lists_do_not_sort_the_table(spark, one_league):
     assert "TakeOrderedAndProject" in plan_of(jobs()["top_coach_stints"](spark, one_league))
+
+
+def test_a_hot_player_is_never_shuffled_by_player_alone(spark, messy):
+    with heavy_above(spark, 500):
+        light, hot = plan_of(read_player_features(spark, messy)).split("\n   +- ", 1)
+    assert "LeftAnti" in light.split("Exchange hashpartitioning(playerid")[1]
+    assert not re.search(r"hashpartitioning\(playerid#\d+, \d+\)", hot)

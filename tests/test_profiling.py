@@ -38,7 +38,7 @@ def test_quantiles_are_exact_for_overlapping_spans(spark, awkward):
     columns, shares = list(awkward.columns[1:]), [0, 0.25, 0.5, 0.9, 1]
     spans = [(1, 3), (2, 6), (7, 9)]
     rows = spark.createDataFrame(pa.table(awkward.to_dict("list"))).repartition(3)
-    found = quantiles.exact_quantiles(quantiles.stack_values(rows, columns, "season"), shares, spans)
+    found = quantiles.find_quantiles(quantiles.stack_values(rows, columns, "season"), shares, spans)
 
     wanted = {}
     for series, column in enumerate(columns):
@@ -46,11 +46,18 @@ def test_quantiles_are_exact_for_overlapping_spans(spark, awkward):
             values = awkward[column][awkward.season.between(*span, "left")].dropna()
             if len(values):
                 wanted[series, span] = pytest.approx(np.quantile(values, shares), rel=1e-14, abs=0)
-    assert found == wanted
+    assert {key: one.values for key, one in found.items()} == wanted
+
+
+def test_quantiles_end_beside_infinite_values(spark):
+    cells = [-math.inf, 1e300, 2e300, 3e300, 4e300, math.inf, math.inf]
+    values = quantiles.stack_values(small_frame(spark, zip(cells), "x double"), ["x"])
+    (found,) = quantiles.find_quantiles(values, [0, 0.5, 1]).values()
+    assert found == (7, [-math.inf, 3e300, math.inf])
 
 
 def test_correlations_use_the_rows_that_each_pair_has(spark, awkward, monkeypatch):
-    monkeypatch.setattr(summaries, "FAN_IN", 2)
+    monkeypatch.setattr(summaries, "MAX_COLLECTED", 2)
     values = awkward.drop(columns="vast").assign(
         follows=awkward.normal * 2 + awkward.gappy,
         constant_beside_gappy=np.where(awkward.gappy.isna(), awkward.normal, 0.1),
@@ -83,7 +90,7 @@ def test_a_profile_treats_nan_as_null_and_breaks_ties_by_value(spark):
     [
         (profiling.profile, "n_rows"),
         (profiling.describe, "n"),
-        (profiling.estimated_quartiles, "n"),
+        (profiling.quartiles, "n"),
         (profiling.estimated_distinct_counts, "approx_distinct"),
         (profiling.column_overview, "n_filled"),
     ],
@@ -93,7 +100,7 @@ def test_an_empty_table_still_reports_its_columns(spark, summary, count):
     assert rows_of(result, "table_name", "column_name", count) == [("t", "x", 0)]
 
 
-def test_sketched_quartiles_are_within_one_percent_in_rank(spark, messy):
+def test_estimated_quartiles_are_within_one_percent_in_rank(spark, messy):
     estimates = as_pandas(reports.approx_quartiles(spark, messy))
     assert len(estimates) == expected(messy, "describe_numeric").num_rows
     for name, columns in estimates.groupby("table_name"):

@@ -30,5 +30,5 @@ def test_splitting_heavy_groups_changes_no_result(spark, messy, name):
 
 @pytest.mark.parametrize("name", ["expected_wins", "knn_classify"])
 def test_cutting_leagues_into_tiles_changes_no_result(spark, messy, name):
-    with heavy_above(spark, 2500):
+    with heavy_above(spark, 1000):
         assert_same_rows(jobs()[name](spark, messy), expected(messy, name))

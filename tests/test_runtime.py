@@ -7,7 +7,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from courtsight.runtime import SHARED_FOLDER_SETTING, run_concurrently, shared_folder, stage
+from courtsight.runtime import (
+    SHARED_FOLDER_SETTING,
+    discarding_scratch,
+    materialize,
+    run_concurrently,
+    shared_folder,
+    stage,
+)
+from courtsight.sources.folders import Folder
 
 
 def session(master: str, **conf: str):
@@ -48,3 +56,13 @@ def test_a_stage_runs_once_for_all_threads(spark):
 def test_a_failure_in_one_job_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_concurrently(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_only_the_scratch_tables_of_a_block_are_discarded(spark):
+    def folder_of(rows) -> Folder:
+        return Folder(spark, rows.inputFiles()[0].rpartition("/")[0])
+
+    before = folder_of(materialize(spark.range(3)))
+    with discarding_scratch(spark):
+        inside = folder_of(materialize(spark.range(3)))
+    assert before.exists() and not inside.exists()
