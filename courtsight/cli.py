@@ -71,33 +71,42 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, show the head of its result and, given an output folder, store all of it."""
+    """Run one job and show the head of what it returns."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
-    name, input_dir, output_dir, show = map(options.pop, ("job", "input_dir", "output_dir", "show"))
-    job = jobs()[name]
-    accepted = inspect.signature(job).parameters
-    if "output_dir" in accepted:
-        options["output_dir"] = output_dir
-    if "pace" in accepted:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
-    if "grids" in accepted and (tuned := options.pop("tune")):
-        options["grids"] = {family: FULL_GRIDS[family] for family in tuned}
-    if "choice" in accepted:
-        compared = {task: pairs_of(TASK_FAMILIES[task]) for task in options.pop("compare")}
-        options["choice"] = ModelChoice(dict(options.pop("model")), compared)
+    name, input_dir, save, show = map(options.pop, ("job", "input_dir", "save", "show"))
+    job, output_dir = jobs()[name], options["output_dir"]
+    if save and not output_dir:
+        parser.error("--save needs an output folder")
+    keywords = _keywords(job, options)
+    if output_dir and "output_dir" not in keywords:
+        save = save or name
 
     spark = build_session()
     with discarding_scratch(spark):
         try:
-            result = job(spark, input_dir, **options)
+            result = job(spark, input_dir, **keywords)
         except (InputError, NoTrainingRows) as problem:
             parser.exit(1, f"{name}: {problem}\n")
-        if output_dir:
-            result = Outputs(spark, output_dir).write(f"returned/{name}", result)
+        if save:
+            result = Outputs(spark, output_dir).write(save, result)
         result.show(show, truncate=30)
 
 
+def _keywords(job: Callable[..., DataFrame], options: dict) -> dict:
+    """The job's own keyword arguments, put together from the parsed options."""
+    accepted = inspect.signature(job).parameters
+    keywords = {name: value for name, value in options.items() if name in accepted}
+    if "pace" in accepted:
+        keywords["pace"] = Pace(options["files_per_batch"], options["every"])
+    if "grids" in accepted and options["tune"]:
+        keywords["grids"] = {family: FULL_GRIDS[family] for family in options["tune"]}
+    if "choice" in accepted:
+        compared = {task: pairs_of(TASK_FAMILIES[task]) for task in options["compare"]}
+        keywords["choice"] = ModelChoice(dict(options["model"]), compared)
+    return keywords
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("courtsight", description="League forecasts on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -106,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("input_dir")
         command.add_argument("output_dir", nargs="?")
+        command.add_argument("--save", metavar="TABLE", help="store the result under this name")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         for parameter in inspect.signature(job).parameters.values():
             _add_options(command, parameter)

@@ -10,11 +10,13 @@ import numpy as np
 from courtsight.functions.arithmetic import sql_number
 from courtsight.ml.examples import Examples
 from courtsight.ml.forecaster import FormulaModel
-from courtsight.ml.scaling import ColumnStatistics, Scaling, column_statistics
+from courtsight.ml.scaling import Scaling
+from courtsight.operators.statistics import Statistics, find_statistics, stack_values
 
 # Every variance is raised by this share of the largest, so that none is 0.
 VARIANCE_SMOOTHING = 1e-9
 
+# Half-open ranges of labels.
 _CLASS_0, _CLASS_1, _BOTH = (0, 1), (1, 2), (0, 2)
 
 
@@ -48,13 +50,14 @@ def fit_bayes(examples: Examples, scalings: Sequence[Scaling], seed: int) -> lis
     statistics = {}
     for by_row in {scaling.by_row for scaling in scalings}:
         rows = Scaling.of("unit", task.features).apply(examples.rows) if by_row else examples.rows
-        by_class = column_statistics(rows, task.features, task.label, [_CLASS_0, _CLASS_1, _BOTH])
+        values = stack_values(rows, task.features, period=task.label)
+        by_class = find_statistics(values, len(task.features), [_CLASS_0, _CLASS_1, _BOTH])
         statistics[by_row] = by_class.values()
     return [_from_statistics(scaling, *statistics[scaling.by_row]) for scaling in scalings]
 
 
 def _from_statistics(
-    scaling: Scaling, zero: ColumnStatistics, one: ColumnStatistics, both: ColumnStatistics
+    scaling: Scaling, zero: Statistics, one: Statistics, both: Statistics
 ) -> NaiveBayes:
     smoothing = VARIANCE_SMOOTHING * (both.variance / scaling.spread**2).max()
     if not (zero.count.all() and one.count.all() and smoothing > 0):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtsight.operators.panel import is_complete
-from courtsight.operators.quantiles import Span
+from courtsight.operators.statistics import Span
 from courtsight.operators.summaries import (
     Keyed,
     Merge,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from courtsight.ml.examples import NoTrainingRows, Task
 from courtsight.ml.scaling import Scaling
-from courtsight.operators.quantiles import Span
+from courtsight.operators.statistics import Span
 from courtsight.operators.summaries import Keyed, as_matrix, as_vector, summarize
 
 # A deviation below this share of a column's mean is rounding noise.

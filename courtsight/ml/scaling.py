@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from courtsight.functions.arithmetic import sql_number
-from courtsight.operators.quantiles import ALL_PERIODS, Span, find_quantiles, stack_values
+from courtsight.operators.quantiles import find_quantiles
+from courtsight.operators.statistics import ALL_PERIODS, Span, find_statistics, stack_values
 from courtsight.runtime import run_concurrently
 
 SCALERS = ("None", "standard", "minmax", "robust", "maxabs", "unit")
@@ -70,64 +69,35 @@ class Scaling:
         return (features - self.center) / self.spread
 
 
-class ColumnStatistics(NamedTuple):
-    """One figure per column for a set of rows; the variance is that of the population."""
-
-    count: np.ndarray
-    mean: np.ndarray
-    variance: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-
-def column_statistics(
-    rows: DataFrame, columns: Sequence[str], period: str | None, spans: Sequence[Span]
-) -> dict[Span, ColumnStatistics]:
-    """The statistics of each span of the column `period`, all from one aggregate."""
-    figures = ("count(*)", "avg(value)", "var_pop(value)", "min(value)", "max(value)")
-    cells = stack_values(rows, columns, period).groupBy("period", "series")
-    cells = np.array(sorted(cells.agg(*map(F.expr, figures)).collect())).reshape(-1, 7)
-
-    def pooled(span: Span, series: int) -> tuple[float, ...]:
-        chosen = (span[0] <= cells[:, 0]) & (cells[:, 0] < span[1]) & (cells[:, 1] == series)
-        if not chosen.any():
-            return (0, np.nan, np.nan, np.nan, np.nan)
-        counts, means, variances, lows, highs = cells[chosen, 2:].T
-        low, high = lows.min(), highs.max()
-        if low == high:
-            return (counts.sum(), low, 0.0, low, high)
-        mean = np.average(means, weights=counts)
-        variance = np.average(variances + (means - mean) ** 2, weights=counts)
-        return (counts.sum(), mean, variance, low, high)
-
-    return {
-        span: ColumnStatistics(*np.array([pooled(span, n) for n in range(len(columns))]).T)
-        for span in spans
-    }
-
-
 def fit_scalings(
     rows: DataFrame, columns: Sequence[str], kinds: Sequence[str], spans: Sequence[Span]
 ) -> dict[tuple[str, Span], Scaling]:
     """Learn each kind of scaling from each span of seasons. The spans share their passes."""
     if unknown := set(kinds) - set(SCALERS):
         raise ValueError(f"unknown scalers {sorted(unknown)}; choose from {SCALERS}")
-    period = None if list(spans) == [ALL_PERIODS] else "season"
-    measures = {}
-    if any(kind in _FROM_STATISTICS for kind in kinds):
-        measures["statistics"] = lambda: column_statistics(rows, columns, period, spans)
-    if "robust" in kinds:
-        values = stack_values(rows, columns, period)
-        measures["quartiles"] = lambda: find_quantiles(values, spans=spans)
-    measured = dict(zip(measures, run_concurrently(rows.sparkSession, measures.values())))
+    if len(spans) == 1 and ALL_PERIODS not in spans:
+        # A lone span needs no figures by season, which makes every aggregate smaller.
+        inside = rows.where(f"season >= {spans[0][0]} AND season < {spans[0][1]}")
+        alone = fit_scalings(inside, columns, kinds, [ALL_PERIODS])
+        return {(kind, spans[0]): alone[kind, ALL_PERIODS] for kind in kinds}
+
+    values = stack_values(rows, columns, "season" if len(spans) > 1 else None)
+    needs_statistics = any(kind in _FROM_STATISTICS for kind in kinds)
+    statistics, quartiles = run_concurrently(
+        rows.sparkSession,
+        [
+            lambda: find_statistics(values, len(columns), spans) if needs_statistics else {},
+            lambda: find_quantiles(values, spans=spans) if "robust" in kinds else {},
+        ],
+    )
 
     def learned(kind: str, span: Span) -> Scaling:
         if kind == "robust":
-            found = [measured["quartiles"].get((n, span)) for n in range(len(columns))]
+            found = [quartiles.get((n, span)) for n in range(len(columns))]
             return robust_scaling(columns, [one.values if one else [None] * 3 for one in found])
         if kind not in _FROM_STATISTICS:
             return Scaling.of(kind, columns)
-        _, mean, variance, low, high = measured["statistics"][span]
+        _, mean, variance, low, high = statistics[span]
         center, spread = {
             "standard": (mean, np.sqrt(variance)),
             "minmax": (low, high - low),

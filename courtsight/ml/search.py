@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -26,8 +27,8 @@ from courtsight.operators.metrics import (
     pick_measures,
 )
 from courtsight.operators.panel import append_labelled
-from courtsight.operators.quantiles import Span
-from courtsight.runtime import materialize, run_concurrently, small_frame
+from courtsight.operators.statistics import Span
+from courtsight.runtime import cached, materialize, run_concurrently, small_frame
 
 DEFAULT_SEED = 42
 
@@ -193,7 +194,8 @@ def train_missing(
         return models
 
     sitting = 1 + max((stored.result["sitting"] for stored in models.values()), default=0)
-    tuner = Tuner(examples.training.require_rows(), missing, space)
+    training, holdout = examples.training.require_rows(), examples.holdout
+    tuner = Tuner(training, missing, space)
 
     def train(model_name: str) -> None:
         scalers = [scaler for name, scaler in missing if name == model_name]
@@ -203,12 +205,12 @@ def train_missing(
             if won := [scaler for scaler in scalers if winners[scaler].setting is setting]:
                 fitted.update(tuner.fit(model_name, won, setting))
 
-        figures = _holdout_figures(examples.holdout, model_name, fitted, pick)
+        figures = _holdout_figures(holdout, model_name, fitted, pick)
         for scaler, forecaster in fitted.items():
             result = {
                 "model_name": model_name,
-                "n_train": examples.training.size,
-                "n_test": examples.holdout.size,
+                "n_train": training.size,
+                "n_test": holdout.size,
                 "best_params": json.dumps(winners[scaler].setting, sort_keys=True),
                 "best_score": winners[scaler].mean,
                 "sitting": sitting,
@@ -219,7 +221,8 @@ def train_missing(
             models[Pair(model_name, scaler)] = stored
 
     names = dict.fromkeys(pair.model_name for pair in missing)
-    run_concurrently(examples.rows.sparkSession, [partial(train, name) for name in names])
+    with cached(holdout.rows) if len(missing) > 1 else nullcontext():
+        run_concurrently(examples.rows.sparkSession, [partial(train, name) for name in names])
     return {pair: models[pair] for pair in pairs}
 
 

@@ -33,6 +33,8 @@ GROVES = 8
 # Rows are dealt into shards only while every leaf that a tree could have is left with this many.
 ROWS_PER_LEAF = 128
 
+# This many rows walk all trees together, which keeps their positions in the processor's cache.
+_WALKED_ROWS = 64
 _NODE = re.compile(
     r"^( +)(?:If \(feature (\d+) <= (\S+)\)|(Else) \(.*\)|Predict: (\S+))$", re.MULTILINE
 )
@@ -80,16 +82,18 @@ class Trees(MatrixModel):
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         children = np.column_stack([np.arange(len(self.right)) + ~self.is_leaf, self.right]).ravel()
-        cells, starts = features.ravel(), np.arange(len(features)) * features.shape[1]
-        depths = np.maximum.reduceat(self.level, self.roots)
-        total = np.zeros(len(features))
-        for root, weight, depth in zip(self.roots, self.weights, depths):
-            node = root
+        depth, predictions = self.level.max(), np.empty(len(features))
+        for at in range(0, len(features), _WALKED_ROWS):
+            rows = features[at : at + _WALKED_ROWS]
+            cells, starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+            node = self.roots[:, None]
             for _ in range(depth):
                 above = cells.take(starts + self.feature.take(node)) > self.value.take(node)
                 node = children.take(2 * node + above)
-            total += weight * self.value.take(node)
-        return total
+            # A running sum adds the trees in the same order for any number of rows.
+            votes = self.weights[:, None] * self.value.take(node)
+            predictions[at : at + _WALKED_ROWS] = votes.cumsum(axis=0)[-1]
+        return predictions
 
     def factors(self, scaling: Scaling) -> Factors:
         half = len(scaling.columns) // 2

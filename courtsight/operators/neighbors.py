@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from courtsight.operators.summaries import as_matrix, draw_vectors, row_slices
 from courtsight.operators.tiles import tiles
-from courtsight.runtime import materialize, small_frame
+from courtsight.runtime import cached, materialize, small_frame
 
 # Each distance as the order of a vector norm.
 METRICS = {"euclidean": 2, "manhattan": 1, "chebyshev": np.inf}
@@ -29,6 +29,7 @@ TIE_DECIMALS = 9
 
 MAX_CELLS = 16_384
 _ROWS_PER_CENTER = 64
+_SAMPLE_PARTITION_ROWS = 5_000
 _CALIBRATION_QUERIES = 512
 
 
@@ -88,10 +89,7 @@ def approximate_neighbors(
     if cells < 2:
         return _search_everything(queries, references, k)
 
-    sample = references.sample(min(1.0, cells * _ROWS_PER_CENTER / size), seed=seed)
-    clustering = KMeans(k=cells, initMode="random", maxIter=5, seed=seed)
-    fitted = clustering.fit(sample.select(array_to_vector(F.col("point")).alias("features")))
-    centers = np.array(fitted.clusterCenters())
+    centers = _cell_centers(references, size, cells, seed)
     filed = materialize(references.withColumn("cell", _nearest_cells(centers, 1)[0]), "cells")
 
     sizes = np.zeros(len(centers), dtype=np.int64)
@@ -102,6 +100,21 @@ def approximate_neighbors(
     return nearest_neighbors(materialize(asked, "probes"), filed, ["cell"], k)
 
 
+def _cell_centers(references: DataFrame, size: int, cells: int, seed: int) -> np.ndarray:
+    """Cluster a sample that is drawn and ordered by hash, so that row order plays no part."""
+    wanted = cells * _ROWS_PER_CENTER
+    drawn = references.select(F.xxhash64(F.lit(seed), *references.columns).alias("lot"), "point")
+    sample = (
+        drawn.where(f"pmod(lot, {size}) < {wanted}")
+        .repartition(math.ceil(wanted / _SAMPLE_PARTITION_ROWS), "lot")
+        .sortWithinPartitions("lot")
+        .select(array_to_vector(F.col("point")).alias("features"))
+    )
+    with cached(sample):
+        fitted = KMeans(k=cells, initMode="random", maxIter=5, seed=seed).fit(sample)
+    return np.array(fitted.clusterCenters())
+
+
 def _search_everything(queries: DataFrame, references: DataFrame, k: int) -> DataFrame:
     """Exact neighbours across the table; one of the two sides must be of bounded size."""
     sides = (rows.withColumn("_all", F.lit(0)) for rows in (queries, references))

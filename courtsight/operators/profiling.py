@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructField
 
 from courtsight.operators.panel import append_by_name, append_labelled
-from courtsight.operators.quantiles import ALL_PERIODS, QUARTILES, find_quantiles, stack_values
-from courtsight.runtime import small_frame
+from courtsight.operators.quantiles import QUARTILES, find_quantiles
+from courtsight.operators.statistics import ALL_PERIODS, find_statistics, stack_values
+from courtsight.runtime import run_concurrently, small_frame
 
 Tables = Mapping[str, DataFrame]
 
@@ -83,17 +84,21 @@ def quartiles(tables: Tables, tolerance: float = 0.0) -> DataFrame:
 def describe(tables: Tables) -> DataFrame:
     """The exact `quartiles` with each column's mean and sample deviation."""
     names, values = _numeric_series(tables)
-    moments = values.groupBy("series").agg(
-        F.expr("avg(value) AS mean_value"), F.expr("stddev_samp(value) AS std")
+    spark = values.sparkSession
+    ordered, statistics = run_concurrently(
+        spark, [lambda: quartiles(tables), lambda: find_statistics(values, len(names))[ALL_PERIODS]]
     )
-    columns = small_frame(
-        values.sparkSession,
-        [(series, *name) for series, name in enumerate(names)],
-        "series int, table_name string, column_name string",
+    moments = small_frame(
+        spark,
+        [(*name, *figures) for name, *figures in zip(names, statistics.mean, statistics.variance)],
+        "table_name string, column_name string, mean double, variance double",
     )
-    summary = quartiles(tables).join(columns, COLUMN_KEY).join(moments, "series", "left")
-    return summary.select(
-        *COLUMN_KEY, "n", "mean_value", "std", "min_value", "p25", "p50", "p75", "max_value"
+    return ordered.join(moments, COLUMN_KEY).selectExpr(
+        *COLUMN_KEY,
+        "n",
+        "if(n > 0, mean, NULL) AS mean_value",
+        "if(n > 1, sqrt(variance * n / (n - 1)), NULL) AS std",
+        *("min_value", "p25", "p50", "p75", "max_value"),
     )
 
 

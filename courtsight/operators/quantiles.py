@@ -17,15 +17,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtsight.operators.summaries import as_vector
+from courtsight.operators.statistics import ALL_PERIODS, Span
 from courtsight.runtime import small_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# A half-open range of periods.
-Span = tuple[float, float]
-ALL_PERIODS: Span = (-math.inf, math.inf)
-
 # The first pass knows no range yet. An eighth root covers all whole numbers with few buckets, as
 # a logarithm would, and costs far less to compute.
 _SQUEEZED = "signum(value) * least(sqrt(sqrt(sqrt(abs(value)))), 256D)"
@@ -58,15 +54,6 @@ class _Search:
     high: float = math.inf
 
 
-def stack_values(
-    rows: DataFrame, columns: Sequence[str], period: str | None = None, first_series: int = 0
-) -> DataFrame:
-    """The filled cells of numeric columns as `series`, the column's number, `period`, `value`."""
-    cells = rows.select(F.expr(f"{period or 0} AS period"), F.posexplode(as_vector(columns)))
-    filled = cells.where("col IS NOT NULL AND NOT isnan(col)")
-    return filled.selectExpr(f"pos + {first_series} AS series", "period", "col AS value")
-
-
 def find_quantiles(
     values: DataFrame,
     shares: Sequence[float] = QUARTILES,

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtsight.runtime import materialize
+from courtsight.runtime import input_bytes, materialize
 
 HEAVY_GROUP_SETTING = "spark.courtsight.heavyGroupRows"
 DEFAULT_HEAVY_GROUP_ROWS = 250_000
@@ -43,7 +43,7 @@ class HeavyGroups:
         """
         spark = rows.sparkSession
         limit = heavy_group_rows(spark)
-        if _input_bytes(rows) <= limit * _BYTES_PER_ROW:
+        if input_bytes(rows) <= limit * _BYTES_PER_ROW:
             return None
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
         sample = rows.select(F.struct(*group).alias("_group")).sample(fraction, seed=0)
@@ -84,9 +84,3 @@ def number_in_order(
     offsets = sizes.withColumn("_offset", through_range - F.expr("_rows + _first"))
     numbered = ranged.join(F.broadcast(offsets), ["_group", "_range"])
     return numbered.selectExpr(*rows.columns, f"_serial + _offset AS {name}")
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of everything that `rows` are computed from, which costs no job to find out."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))

@@ -63,7 +63,9 @@ class ModelChoice:
 class ForecastRun:
     """One pass from an input folder to an output folder. Asking for a stage runs what it needs.
 
-    `annotate` adds award counts and coach scores to the stored tables; no model reads them.
+    The defense stages need `stacked`, which reads every column of the stints to find those without
+    gaps and stores the efficiency forecast with its features. `annotate` adds award counts and
+    coach scores to the stored tables; no model reads them.
     """
 
     def __init__(
@@ -73,10 +75,12 @@ class ForecastRun:
         output_dir: str | None = None,
         seed: int = DEFAULT_SEED,
         choice: ModelChoice = ModelChoice(),
+        *,
+        stacked: bool = False,
         annotate: bool = False,
     ):
-        self.spark, self.data_dir = spark, data_dir
-        self.seed, self.choice, self.annotate = seed, choice, annotate
+        self.spark, self.data_dir, self.seed, self.choice = spark, data_dir, seed, choice
+        self.stacked, self.annotate = stacked, annotate
         self.outputs = Outputs(spark, output_dir)
         self.store = ModelStore(self.outputs)
 
@@ -104,6 +108,8 @@ class ForecastRun:
         stints = stints.withColumn("is_complete", is_complete(stints.columns))
         bios = read_biographies(self.spark, self.data_dir, awards=self.annotate)
         features = players.player_features(bios, stints, "is_complete")
+        if not self.stacked:
+            features = features.drop("is_complete")
         return self.outputs.write("features/players", features)
 
     @stage
@@ -121,14 +127,18 @@ class ForecastRun:
 
     @stage
     def efficiency_forecast(self) -> DataFrame:
-        """Every stint and each active player's next season, with features and `predicted_eff`."""
+        """Every stint and each active player's next season, with `predicted_eff`."""
         rows = players.with_next_player_seasons(self.player_table, active_only=True)
         scored = self.train(self.efficiency_examples).score(rows, "predicted_eff")
+        if not self.stacked:
+            scored = scored.select(*players.STINT_IDS, "is_future", "eff", "predicted_eff")
         return self.outputs.write("forecasts/efficiency", scored)
 
     @stage
     def defense_examples(self) -> Examples:
         """The stints without any gap, with their predicted efficiency as a further feature."""
+        if not self.stacked:
+            raise ValueError("the defense model needs a run with stacked=True")
         gapless = F.col("is_complete") & is_complete(["birthyear", *players.PLAYER_METRICS])
         return Examples.of(tasks.DEFENSE, self.efficiency_forecast.where(gapless), stored=True)
 

@@ -7,6 +7,7 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -42,6 +43,8 @@ SESSION_DEFAULTS = {
 }
 
 _scratch_tables: list[str] = []
+_cache_users: Counter[int] = Counter()
+_cache_lock = Lock()
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -105,12 +108,29 @@ def discarding_scratch(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block that scans them repeatedly."""
-    rows.persist()
+    """Keep `rows` on the executors for the length of a block that scans them repeatedly.
+
+    Spark holds one copy for equal plans, so it is released only when the last such block ends.
+    """
+    plan = rows.semanticHash()
+    with _cache_lock:
+        _cache_users[plan] += 1
+        if not rows.storageLevel.useMemory:
+            rows.persist()
     try:
         yield rows
     finally:
-        rows.unpersist()
+        with _cache_lock:
+            _cache_users[plan] -= 1
+            if not _cache_users[plan]:
+                del _cache_users[plan]
+                rows.unpersist()
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that `rows` are computed from, which costs no job to find out."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

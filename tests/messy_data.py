@@ -20,7 +20,7 @@ NEVER_NULL = {
     *("result_id", "run_id", "task", "model_name", "finished_at"),
 }
 UNIQUE_ROWS = ("players", "roster_files")
-ODD_TEXT = ("", " ", 'say "when", then', "é", "￮", "\U0001f3c0", "back\\slash", "#1")
+ODD_TEXT = ("", " ", 'say "when", then', "e\u0301", "\uffee", "\U0001f3c0", "back\\slash", "#1")
 
 
 def write_messy_copy(source: str, folder: Path) -> str:

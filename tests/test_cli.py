@@ -12,13 +12,14 @@ from tests.helpers import stored_models
 def test_a_report_is_shown_and_stored_with_its_options(spark, one_league, tmp_path, capsys):
     main(["top_awarded", one_league, str(tmp_path), "--limit", "3"])
     assert "n_awards" in capsys.readouterr().out
-    assert Outputs(spark, tmp_path).read("returned/top_awarded").count() == 3
+    assert Outputs(spark, tmp_path).read("top_awarded").count() == 3
 
 
 def test_training_uses_the_models_that_are_named(spark, one_league, tmp_path):
     models = ["eff=ridge:standard", "dpr=linear:None", "matchup=lasso:unit", "playoff=bayes:None"]
     main(["train_and_forecast", one_league, str(tmp_path), "--model", *models])
-    assert {path.parts[-4] for path in stored_models(tmp_path)} == {"ridge", "linear", "lasso", "bayes"}
+    families = {path.parts[-4] for path in stored_models(tmp_path)}
+    assert families == {"ridge", "linear", "lasso", "bayes"}
     wins = Outputs(spark, tmp_path).read("forecasts/teams").toArrow()["team_wins"].drop_null()
     assert sum(wins.to_pylist()) == pytest.approx(len(wins) * (len(wins) - 1))
 

@@ -127,7 +127,8 @@ def test_the_coin_is_fair_and_ignores_the_other_series(spark):
     played = {"season": 1, "series": "A", "tmidwinner": "won", "tmidloser": "lost", "w": 3, "l": 1}
     records = [{**played, "lgidwinner": f"L{n}"} for n in range(1600)]
     oriented = rows_of(series.oriented_series(table(spark, "series_post", records * 2), 1))
-    assert {row[4:] for row in oriented} == {("won", "lost", 0.75, 0.25), ("lost", "won", 0.25, 0.75)}
+    sides = {row[4:] for row in oriented}
+    assert sides == {("won", "lost", 0.75, 0.25), ("lost", "won", 0.25, 0.75)}
     assert abs(sum(row[4] == "won" for row in oriented) - 800) <= 100
 
     few = table(spark, "series_post", records[::-40])

@@ -44,7 +44,8 @@ def test_least_squares_is_the_shortest_solution(problem):
     features, labels = problem
     moments = Moments.of(features, labels)
     through_origin = np.linalg.lstsq(features, labels, rcond=1e-12)[0]
-    np.testing.assert_allclose(least_squares(moments, False).coefficients, through_origin, atol=1e-5)
+    model = least_squares(moments, intercept=False)
+    np.testing.assert_allclose(model.coefficients, through_origin, atol=1e-5)
 
     model = least_squares(moments)
     coefficients, intercept = ridge_by_numpy(features[:, 2:], labels, 0)

@@ -49,9 +49,9 @@ def area_under_roc(scores, labels) -> float:
 def test_least_squares(spark, messy, stints):
     training, holdout = split(stints)
     found = as_pandas(regressors.fit_linear(spark, messy), *STINT_KEY)
-    through_origin = np.linalg.lstsq(training[LAGS], training.eff)[0]
+    through_origin = holdout[LAGS] @ np.linalg.lstsq(training[LAGS], training.eff)[0]
     np.testing.assert_allclose(found.predicted, by_ridge(training, holdout, 0), atol=1e-7)
-    np.testing.assert_allclose(found.predicted_no_intercept, holdout[LAGS] @ through_origin, atol=1e-7)
+    np.testing.assert_allclose(found.predicted_no_intercept, through_origin, atol=1e-7)
 
 
 def test_ridge(spark, messy, stints):
@@ -86,9 +86,9 @@ def test_ridge_per_league_with_a_sliced_league(spark, messy, stints, tmp_path):
         wanted, intercept = ridge_by_numpy(training[LAGS], training.eff, 10)
         errors = by_ridge(training, holdout, 10) - holdout.eff
         np.testing.assert_allclose(coefficients, wanted, atol=1e-8)
-        assert league[2:] == pytest.approx(
-            (len(training), len(holdout), intercept, wanted[21], errors.abs().mean(), rmse(errors, 0))
-        )
+        assert (league.n_train, league.n_test) == (len(training), len(holdout))
+        figures = (intercept, wanted[LAGS.index("eff_lag_1")], errors.abs().mean(), rmse(errors, 0))
+        assert league[-4:] == pytest.approx(figures)
 
 
 def test_the_ridge_penalty_is_tuned_on_all_folds(spark, messy, stints, tmp_path):
@@ -127,9 +127,9 @@ def test_walking_forward(spark, messy, teams):
         tested = tested.assign(score=by_ridge(past, tested, 1, TEAM_FEATURES, "playoff"))
         places = tested.score.round(6).groupby(tested.lgid).rank(method="first", ascending=False)
         correct = (places <= 8) == (tested.playoff == 1)
-        assert row[2:] == pytest.approx(
-            (len(past), len(tested), rmse(tested.score, tested.playoff), correct.sum(), correct.mean())
-        )
+        assert (row.n_train, row.n_test, row.n_correct) == (len(past), len(tested), correct.sum())
+        assert row.rmse == pytest.approx(rmse(tested.score, tested.playoff))
+        assert row.accuracy == pytest.approx(correct.mean())
 
 
 def test_reloaded_models_predict_the_same(spark, messy, stints):
@@ -150,7 +150,8 @@ def test_estimated_robust_scaling_is_close_stored_and_applied(spark, messy, tmp_
         assert (values < estimate - 1e-9).mean().max() <= share + 0.01
         assert (values <= estimate + 1e-9).mean().min() >= share - 0.01
     np.testing.assert_allclose(found.divisor, (found.p75 - found.p25).replace(0, 1))
-    np.testing.assert_allclose(found.holdout_mean, ((holdout[LAGS] - found.p50) / found.divisor).mean())
+    scaled = (holdout[LAGS] - found.p50) / found.divisor
+    np.testing.assert_allclose(found.holdout_mean, scaled.mean())
 
     outputs = Outputs(spark, tmp_path)
     kept = ModelStore(outputs).load_scaling("players/approx_robust")
@@ -195,10 +196,13 @@ def test_a_regressor_keeps_up_with_least_squares(spark, ten_leagues, job):
         (classifiers.fit_voting, "p_mean", "soft_vote", 0.5),
     ],
 )
-def test_a_classifier_keeps_up_with_least_squares(spark, ten_leagues, job, score, verdict, threshold):
+def test_a_classifier_keeps_up_with_least_squares(
+    spark, ten_leagues, job, score, verdict, threshold
+):
     training, holdout = split(expected(ten_leagues, "team_feature_table").to_pandas().dropna())
     baseline = by_ridge(training, holdout, 0, TEAM_FEATURES, "playoff")
     found = as_pandas(job(spark, ten_leagues))
     assert sorted(found.tmid) == sorted(holdout.tmid)
     assert ((found[score] > threshold) == found[verdict]).all()
-    assert area_under_roc(found[score], found.playoff) >= area_under_roc(baseline, holdout.playoff) - 0.1
+    to_match = area_under_roc(baseline, holdout.playoff)
+    assert area_under_roc(found[score], found.playoff) >= to_match - 0.1

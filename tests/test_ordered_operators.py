@@ -93,7 +93,7 @@ def test_places_and_top_lists(spark):
 
 
 def test_codes_follow_code_points_and_decode_again(spark, many_ranges):
-    ordered = [None, "", " a", "Z", "a", "é", "é", "￮", "\U0001f3c0"]
+    ordered = [None, "", " a", "Z", "a", "e\u0301", "\u00e9", "\uffee", "\U0001f3c0"]
     rows = small_frame(spark, zip(ordered[4:], ordered[4::-1]), "first string, second string")
     dictionary = build_dictionary(rows, "first", "second")
     assert rows_of(dictionary, "code", "value") == list(enumerate(ordered))
@@ -114,7 +114,9 @@ def test_catalogs_append_by_name_and_pass_lone_tables_through(spark):
     }
 
 
-@pytest.mark.parametrize(("seasons", "sizes"), [([1, 2, 3, 3], [2, 2]), ([4], [0, 1]), ([], [0, 0])])
+@pytest.mark.parametrize(
+    ("seasons", "sizes"), [([1, 2, 3, 3], [2, 2]), ([4], [0, 1]), ([], [0, 0])]
+)
 def test_the_latest_period_is_split_off(spark, seasons, sizes):
     rows = small_frame(spark, zip(seasons), "season int")
     assert [side.count() for side in panel.split_latest_period(rows)] == sizes

@@ -13,7 +13,6 @@ from courtsight.ml.scaling import Scaling
 from courtsight.ml.trees import Trees
 from courtsight.operators.neighbors import METRICS, approximate_neighbors, nearest_neighbors
 from courtsight.plans.classifiers import approx_nearest_teams
-from courtsight.runtime import small_frame
 from tests.helpers import as_pandas, expected, heavy_above, rows_of
 
 # Two trees over the features x and y of two sides; the third is a lone leaf.
@@ -72,7 +71,8 @@ def test_exact_neighbours_with_many_ties(spark, limit):
     for metric, norm in METRICS.items():
         for query, point in enumerate(asked):
             distances = np.linalg.norm(known - point, norm, axis=1).round(9)
-            near = [n for n in np.argsort(distances, kind="stable") if known_in[n] == asked_in[query]]
+            ordered = np.argsort(distances, kind="stable")
+            near = [n for n in ordered if known_in[n] == asked_in[query]]
             wanted += [(metric, query, rank, other) for rank, other in enumerate(near[:4], 1)]
     assert rows_of(found, "metric", "query", "neighbor_rank", "other") == sorted(wanted)
 
@@ -102,7 +102,8 @@ def test_similar_teams_are_nearly_always_the_true_ones(spark, messy):
     found = as_pandas(approx_nearest_teams(spark, messy))
     others = known.loc[list(zip(found.neighbor_tmid, found.neighbor_season))].to_numpy()
     assert len(found) == 5 * len(asked)
-    np.testing.assert_allclose(found.distance, np.linalg.norm(asked.loc[found.tmid] - others, axis=1))
+    true_distances = np.linalg.norm(asked.loc[found.tmid] - others, axis=1)
+    np.testing.assert_allclose(found.distance, true_distances)
     assert (found.distance.to_numpy() <= fifth[found.tmid] + 1e-9).mean() >= 0.9
 
 

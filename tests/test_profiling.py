@@ -11,6 +11,7 @@ import pytest
 
 from courtsight.operators import metrics, profiling, quantiles, summaries
 from courtsight.operators.correlation import correlations
+from courtsight.operators.statistics import stack_values
 from courtsight.plans import reports
 from courtsight.runtime import small_frame
 from courtsight.sources.outputs import Outputs
@@ -38,7 +39,7 @@ def test_quantiles_are_exact_for_overlapping_spans(spark, awkward):
     columns, shares = list(awkward.columns[1:]), [0, 0.25, 0.5, 0.9, 1]
     spans = [(1, 3), (2, 6), (7, 9)]
     rows = spark.createDataFrame(pa.table(awkward.to_dict("list"))).repartition(3)
-    found = quantiles.find_quantiles(quantiles.stack_values(rows, columns, "season"), shares, spans)
+    found = quantiles.find_quantiles(stack_values(rows, columns, "season"), shares, spans)
 
     wanted = {}
     for series, column in enumerate(columns):
@@ -51,7 +52,7 @@ def test_quantiles_are_exact_for_overlapping_spans(spark, awkward):
 
 def test_quantiles_end_beside_infinite_values(spark):
     cells = [-math.inf, 1e300, 2e300, 3e300, 4e300, math.inf, math.inf]
-    values = quantiles.stack_values(small_frame(spark, zip(cells), "x double"), ["x"])
+    values = stack_values(small_frame(spark, zip(cells), "x double"), ["x"])
     (found,) = quantiles.find_quantiles(values, [0, 0.5, 1]).values()
     assert found == (7, [-math.inf, 3e300, math.inf])
 
@@ -63,10 +64,8 @@ def test_correlations_use_the_rows_that_each_pair_has(spark, awkward, monkeypatc
         constant_beside_gappy=np.where(awkward.gappy.isna(), awkward.normal, 0.1),
     )
     found = as_pandas(correlations(spark.createDataFrame(pa.table(values)).repartition(5)))
-    pearson, sizes = (
-        found.pivot(index="column_a", columns="column_b", values=name).loc[values.columns, values.columns]
-        for name in ("pearson", "n")
-    )
+    square = found.pivot(index="column_a", columns="column_b")
+    pearson, sizes = (square[name].loc[values.columns, values.columns] for name in ("pearson", "n"))
     filled = values.notna().astype(int)
     np.testing.assert_array_equal(sizes, filled.T @ filled)
     np.testing.assert_allclose(pearson, (values - values.median()).corr(), atol=1e-5)
@@ -109,7 +108,8 @@ def test_estimated_quartiles_are_within_one_percent_in_rank(spark, messy):
             values = source[column.column_name].dropna()
             assert (column.n, column.min_value) == (len(values), values.min())
             for share, estimate in {0.25: column.p25, 0.5: column.p50, 0.75: column.p75}.items():
-                assert (values < estimate).mean() - 0.01 <= share <= (values <= estimate).mean() + 0.01
+                assert (values < estimate).mean() <= share + 0.01
+                assert (values <= estimate).mean() >= share - 0.01
 
 
 def test_sketched_distinct_counts_are_within_three_percent(spark, messy):

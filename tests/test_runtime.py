@@ -9,6 +9,7 @@ import pytest
 
 from courtsight.runtime import (
     SHARED_FOLDER_SETTING,
+    cached,
     discarding_scratch,
     materialize,
     run_concurrently,
@@ -66,3 +67,11 @@ def test_only_the_scratch_tables_of_a_block_are_discarded(spark):
     with discarding_scratch(spark):
         inside = folder_of(materialize(spark.range(3)))
     assert before.exists() and not inside.exists()
+
+
+def test_a_shared_cache_outlives_its_first_user(spark):
+    with cached(spark.range(11)) as outer:
+        with cached(spark.range(11)):
+            pass
+        assert outer.storageLevel.useMemory
+    assert not outer.storageLevel.useMemory

@@ -76,8 +76,8 @@ def test_a_resumed_leaderboard_equals_an_uninterrupted_one(spark, one_league, tm
     assert alone.first().holdout_rmse == pytest.approx(unscaled.rmse)
 
 
-def test_the_playoff_leaderboard_measures_all_families_alike(spark, one_league, tmp_path):
-    board = as_pandas(leaderboards.leaderboard_playoffs(spark, one_league, tmp_path, grids=FEW_TREES))
+def test_the_playoff_leaderboard_measures_all_families_alike(spark, one_league):
+    board = as_pandas(leaderboards.leaderboard_playoffs(spark, one_league, grids=FEW_TREES))
     assert len(board) == len(board.groupby(["model_name", "scaler"])) == 72
     assert (board.rmse.isna() == board.model_name.isin(CLASSIFIERS)).all()
     np.testing.assert_allclose(board.rmse**2, board.mse)

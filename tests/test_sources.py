@@ -12,16 +12,22 @@ from pyspark.sql.types import StructType
 
 from courtsight.plans import ingest, reports, result_log
 from courtsight.runtime import small_frame
+from courtsight.sources import csv_files
 from courtsight.sources import outputs as output_tables
 from courtsight.sources.csv_files import read_csv, write_csv
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.roster_files import roster_lines
 from courtsight.sources.schemas import HISTORY_TABLES
 from courtsight.sources.tables import InputError, check_tables, read_table
-from tests.helpers import assert_same_rows, expected, rows_of, table, write_inputs
+from tests.helpers import assert_same_rows, expected, rows_of, settings, table, write_inputs
 
 # Made up for the test: text that CSV readers tend to damage.
-AWKWARD_TEXT = [" padded ", "a,b", 'say "hi"', "two\nlines", "back\\", "#1", "é", "null", "None"]
+AWKWARD_TEXT = [
+    *(" padded ", "\t", "a,b", "#1", "null", "None"),
+    *('say "hi"', '"', '""', "back\\", '\\"'),
+    *("two\nlines", "a\r\nb", "a\rb", "end\r"),
+    *("é", "﻿marked", "a\0b"),
+]
 TEAM = "tmname string, season int"
 
 
@@ -39,8 +45,20 @@ def test_text_survives_a_round_trip(spark, tmp_path, dialect):
     assert set(rows_of(loaded)) == {*records, (None, None, None)}
 
 
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_a_large_file_is_split_unless_values_span_lines(spark, tmp_path, monkeypatch, line_breaks):
+    monkeypatch.setattr(csv_files, "SMALL_INPUT_BYTES", 0)
+    texts = [text for text in AWKWARD_TEXT if line_breaks or not set(text) & set("\r\n")]
+    rows = small_frame(spark, enumerate(texts * 20), "n int, text string")
+    write_csv(rows.coalesce(1), str(tmp_path / "t.csv"), line_end="\r\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        loaded = read_csv(spark, str(tmp_path / "t.csv"), rows.schema)
+        assert (loaded.rdd.getNumPartitions() == 1) == line_breaks
+        assert rows_of(loaded) == rows_of(rows)
+
+
 def test_columns_are_found_by_name_alias_and_any_case(spark, tmp_path):
-    path = csv_file(tmp_path, '﻿"YEAR",extra,Name\r\n11,x,Comets \r\n')
+    path = csv_file(tmp_path, '\ufeff"YEAR",extra,Name\r\n11,x,Comets \r\n')
     assert rows_of(read_csv(spark, path, StructType.fromDDL(TEAM))) == [("Comets ", 11)]
 
 
@@ -97,9 +115,9 @@ def test_roster_lines_are_judged_by_their_own_header(spark):
     # Made up for the test: deliveries with every kind of damage.
     header = "playerID,year,stint,tmID,lgID"
     broken = ['a"b,11,0,T,L', '"a,11,0,T,L', '"a"b,11,0,T,L', "a,11,0,T", "a,11,0,T,L,x", " "]
-    broken += ['"",11,0,T,L', "a,XI,0,T,L", "a,11,-1,T,L", "a,1234567890,0,T,L", "a,١,0,T,L"]
+    broken += ['"",11,0,T,L', "a,XI,0,T,L", "a,11,-1,T,L", "a,1234567890,0,T,L", "a,\u0661,0,T,L"]
     texts = [
-        '﻿LGID,"tmid",note,Stint,year,playerID,year\r\n\r\nL, T,"x,""y""",007,"11","a""b",12',
+        '\ufeffLGID,"tmid",note,Stint,year,playerID,year\r\n\r\nL, T,"x,""y""",007,"11","a""b",12',
         "\n".join([header, *broken, header]),
         "playerID,year,stint,tmID\na,11,0,T\n",
         f'{header}\n"{"x," * 200_000}",11,0,T,L\n',
@@ -107,7 +125,8 @@ def test_roster_lines_are_judged_by_their_own_header(spark):
         "",
         None,
     ]
-    files = table(spark, "roster_files", [{"file_id": n, "csv_text": t} for n, t in enumerate(texts)])
+    deliveries = [{"file_id": n, "csv_text": text} for n, text in enumerate(texts)]
+    files = table(spark, "roster_files", deliveries)
     lines = rows_of(roster_lines(files).drop("received_at", "raw_line"))
     rejected = (False, None, None, None, None, None)
     assert lines == [

@@ -57,7 +57,9 @@ def run_with_a_crash(spark, name: str, source: str, folder: Path, monkeypatch):
     return run()
 
 
-@pytest.mark.parametrize("name", ["stream_team_scores", "stream_player_form", "stream_results_board"])
+@pytest.mark.parametrize(
+    "name", ["stream_team_scores", "stream_player_form", "stream_results_board"]
+)
 def test_a_stream_survives_a_crash(spark, messy, tmp_path, monkeypatch, name):
     result = run_with_a_crash(spark, name, messy, tmp_path, monkeypatch)
     assert_same_rows(result, expected(messy, name))
@@ -87,4 +89,5 @@ def test_each_roster_entry_is_scored_once(spark, messy, tmp_path, monkeypatch):
 
     found = as_pandas(scores, "season", "tmid")
     np.testing.assert_allclose(found[["n_players", "predicted_team_score"]], wanted, rtol=1e-8)
-    assert spark.read.parquet(str(tmp_path / "out" / rosters.SCORED_ENTRIES)).count() == len(entries)
+    logged = spark.read.parquet(str(tmp_path / "out" / rosters.SCORED_ENTRIES))
+    assert logged.count() == len(entries)
