@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructField
 
-from courtsight.operators.panel import append_by_name, append_labelled
+from courtsight.operators.panel import append_labelled
 from courtsight.operators.quantiles import QUARTILES, find_quantiles
-from courtsight.operators.statistics import ALL_PERIODS, find_statistics, stack_values
+from courtsight.operators.statistics import ALL_PERIODS, find_statistics, stack_tables
 from courtsight.runtime import run_concurrently, small_frame
 
 Tables = Mapping[str, DataFrame]
@@ -104,13 +104,8 @@ def describe(tables: Tables) -> DataFrame:
 
 def profile(tables: Tables) -> DataFrame:
     """Gaps, distinct and zero values, the commonest value, the range and repeated rows."""
-    frequencies = (
-        append_labelled({name: _cells(rows) for name, rows in tables.items()}, "table_name")
-        .groupBy("table_name", "ordinal", "text", "whole", "fraction")
-        .agg(F.expr("count(*) AS n"))
-        .withColumn("number", F.expr("coalesce(double(whole), fraction)"))
-        .where("text IS NOT NULL OR number IS NOT NULL")
-    )
+    counted = {name: _frequencies(rows) for name, rows in tables.items()}
+    frequencies = append_labelled(counted, "table_name")
     filled = frequencies.groupBy("table_name", "ordinal").agg(
         F.expr("sum(n) AS n_filled"),
         F.expr("count(*) AS n_distinct"),
@@ -153,10 +148,10 @@ def _struct(fields: Mapping[str, str]) -> str:
     return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"
 
 
-def _one_row_each(records: Sequence[Mapping[str, str]]) -> str:
-    """SQL that turns one row into one per record, numbered by `ordinal` from 1."""
+def _numbered(records: Sequence[Mapping[str, str]]) -> str:
+    """SQL for an array of the records, each with its `ordinal` from 1."""
     structs = [_struct({"ordinal": str(n), **fields}) for n, fields in enumerate(records, 1)]
-    return f"inline(array({', '.join(structs)}))"
+    return f"array({', '.join(structs)})"
 
 
 def _per_column(
@@ -169,7 +164,7 @@ def _per_column(
             {"column_name": f"'{field.name}'", **aggregates(field, _value(field))}
             for field in rows.schema
         ]
-        return rows.selectExpr(_one_row_each(records))
+        return rows.selectExpr(f"inline({_numbered(records)})")
 
     stacked = append_labelled({name: of_table(rows) for name, rows in tables.items()}, "table_name")
     return stacked.select(*COLUMN_KEY, *[c for c in stacked.columns if c not in COLUMN_KEY])
@@ -177,16 +172,13 @@ def _per_column(
 
 def _numeric_series(tables: Tables) -> tuple[list[tuple[str, str]], DataFrame]:
     """The numeric columns of all tables, and their values stacked under their place in the list."""
-    names, stacks = [], []
-    for table, rows in tables.items():
-        columns = numeric_columns(rows)
-        stacks.append(stack_values(rows, columns, first_series=len(names)))
-        names += [(table, column) for column in columns]
-    return names, append_by_name(stacks)
+    numeric = {table: (rows, numeric_columns(rows)) for table, rows in tables.items()}
+    names = [(table, column) for table, (_, columns) in numeric.items() for column in columns]
+    return names, stack_tables(numeric.values())
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    """One row per cell, with its value in whichever of three slots holds it without loss."""
+def _frequencies(rows: DataFrame) -> DataFrame:
+    """How often each value of each column occurs. It lies in a slot that holds it exactly."""
     empty = {"text": "string(NULL)", "whole": "bigint(NULL)", "fraction": "double(NULL)"}
 
     def slots(field: StructField) -> dict[str, str]:
@@ -196,7 +188,13 @@ def _cells(rows: DataFrame) -> DataFrame:
             return {**empty, "fraction": f"double({_value(field)})"}
         return {**empty, "text": f"string({_value(field)})"}
 
-    return rows.selectExpr(_one_row_each([slots(field) for field in rows.schema]))
+    return (
+        rows.selectExpr(f"inline({_numbered([slots(field) for field in rows.schema])})")
+        .groupBy("ordinal", *empty)
+        .agg(F.expr("count(*) AS n"))
+        .withColumn("number", F.expr("coalesce(double(whole), fraction)"))
+        .where("text IS NOT NULL OR number IS NOT NULL")
+    )
 
 
 def _columns_with_row_counts(rows: DataFrame) -> DataFrame:
@@ -208,4 +206,4 @@ def _columns_with_row_counts(rows: DataFrame) -> DataFrame:
         {"column_name": f"'{field.name}'", "is_numeric": str(_is_numeric(field))}
         for field in rows.schema
     ]
-    return counts.selectExpr("*", _one_row_each(columns))
+    return counts.selectExpr("*", f"inline({_numbered(columns)})")

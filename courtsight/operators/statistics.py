@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtsight.operators.panel import append_by_name
 from courtsight.operators.summaries import as_vector
 
 # A half-open range of periods.
@@ -27,16 +28,27 @@ class Statistics(NamedTuple):
     high: np.ndarray
 
 
-def stack_values(
-    rows: DataFrame, columns: Sequence[str], period: str | None = None, first_series: int = 0
-) -> DataFrame:
+def stack_values(rows: DataFrame, columns: Sequence[str], period: str | None = None) -> DataFrame:
     """The filled cells of numeric columns as `series`, the column's number, `period`, `value`.
 
     One narrow aggregate over these stays in generated code, where hundreds side by side do not.
     """
-    cells = rows.select(F.expr(f"{period or 0} AS period"), F.posexplode(as_vector(columns)))
+    return stack_tables([(rows, columns)], period)
+
+
+def stack_tables(
+    tables: Iterable[tuple[DataFrame, Sequence[str]]], period: str | None = None
+) -> DataFrame:
+    """`stack_values` for the columns of several tables, which are numbered consecutively."""
+    parts, first = [], 0
+    for rows, columns in tables:
+        place = (F.expr(f"{first} AS first"), F.expr(f"{period or 0} AS period"))
+        parts.append(rows.select(*place, as_vector(columns).alias("vector")))
+        first += len(columns)
+    # A union ends a stretch of generated code, so it comes before the rows are multiplied.
+    cells = append_by_name(parts).selectExpr("first", "period", "posexplode(vector)")
     filled = cells.where("col IS NOT NULL AND NOT isnan(col)")
-    return filled.selectExpr(f"pos + {first_series} AS series", "period", "col AS value")
+    return filled.selectExpr("first + pos AS series", "period", "col AS value")
 
 
 def find_statistics(
