@@ -7,5 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few NumPy helpers that run inside tasks travel with the task, so executors need no
-# installed copy of this package.
+# installed copy of this package. A class travels whole, with everything that its methods name.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

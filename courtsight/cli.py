@@ -18,6 +18,7 @@ from courtsight.plans import (
     forecasts,
     ingest,
     leaderboards,
+    new_season,
     players,
     quality,
     regressors,
@@ -38,6 +39,7 @@ from courtsight.streaming.runner import Pace
 
 JOB_MODULES = (
     forecasts,
+    new_season,
     reports,
     ingest,
     quality,

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 from typing import Any
 
-from courtsight.ml import bayes, linear, margins, neural, trees, votes
+from pyspark.ml import Estimator
+
+from courtsight.ml import bayes, estimators, linear, margins, neural, trees, votes
 from courtsight.ml.forecaster import Model
 
 Setting = Mapping[str, Any]
@@ -54,7 +57,7 @@ PENALTIES = (0.1, 1.0, 10.0)
 
 # The linear families are tuned in full, which costs one pass. Any other family costs a fit per
 # setting and fold, so it gets one sound setting.
-DEFAULT_GRIDS: Grids = {
+DEFAULT_GRIDS = {
     "linear": grid(intercept=[True, False]),
     "forest": grid(trees=[200], depth=[5], leaf=[4], features_per_split=["onethird"]),
     "boosting": grid(trees=[50], rate=[0.1], depth=[3]),
@@ -77,7 +80,7 @@ _KERNEL_GRID = [
     *grid(C=_COSTS, kernel=["rbf"], gamma=_GAMMAS),
     *grid(C=_COSTS, kernel=["sigmoid"], gamma=_GAMMAS, coef0=_OFFSETS),
 ]
-FULL_GRIDS: Grids = {
+FULL_GRIDS = {
     **DEFAULT_GRIDS,
     "forest": grid(
         trees=[50, 100, 200], depth=[10, 20, 30], leaf=[1, 2, 4], features_per_split=["all"]
@@ -100,3 +103,10 @@ FULL_GRIDS: Grids = {
     "kernel_svc": _KERNEL_GRID,
     "voting": grid(voting=["hard", "soft"]),
 }
+
+
+def add_family(name: str, estimator: Estimator, settings: Sequence[Setting] = ({},)) -> None:
+    """Make an MLlib estimator available under `name`, with the settings to tune it over."""
+    threshold = 0.5 if estimator.hasParam("probabilityCol") else None
+    FAMILIES[name] = Family(partial(estimators.fit_estimator, estimator), threshold=threshold)
+    DEFAULT_GRIDS[name] = list(settings)

@@ -76,6 +76,8 @@ class Forecaster:
         factors = None if self.scaling.by_row else self.model.factors(self.scaling)
         if factors is not None:
             return wins_by_factors(entrants, group, features, factors)
+        if not isinstance(self.model, MatrixModel):
+            raise TypeError("a round robin needs a model that can predict inside a task")
         return wins_by_prediction(
             entrants, group, features, lambda raw: self.model.predict(self.scaling.transform(raw))
         )

@@ -8,9 +8,11 @@ from dataclasses import dataclass, field, fields, is_dataclass
 from typing import Any, NamedTuple
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from courtsight.ml.bayes import NaiveBayes
+from courtsight.ml.estimators import MllibModel
 from courtsight.ml.examples import Task
 from courtsight.ml.forecaster import Forecaster
 from courtsight.ml.linear import LinearModel
@@ -68,6 +70,7 @@ STORABLE = {
         NaiveBayes,
         Neighbors,
         Committee,
+        MllibModel,
     )
 }
 
@@ -129,6 +132,10 @@ class ModelStore:
                 self._outputs.write(name, value)
                 self._written_tables[value] = name
             return {"$table": self._written_tables[value]}
+        if isinstance(value, PipelineModel):
+            name = f"models/pipelines/{uuid.uuid4().hex}"
+            value.save(self._folder(name).path)
+            return {"$pipeline": name}
         if is_dataclass(value) and type(value).__name__ in STORABLE:
             parts = {part.name: getattr(value, part.name) for part in fields(value)}
             return {"$class": type(value).__name__, **parts}
@@ -139,6 +146,8 @@ class ModelStore:
             return np.array(document["$array"])
         if "$table" in document:
             return self._outputs.read(document["$table"])
+        if "$pipeline" in document:
+            return PipelineModel.load(self._folder(document["$pipeline"]).path)
         if "$class" in document:
             return STORABLE[document.pop("$class")](**document)
         return document

@@ -1,4 +1,4 @@
-"""Nearest neighbours: exactly within groups, or approximately across a whole table.
+"""Exact nearest neighbours within groups.
 
 Both sides hold their coordinates in the array column `point`. The other columns of `queries`
 identify a query. Those of `references` are handed back, and break ties in the order they come.
@@ -6,32 +6,23 @@ identify a query. Those of `references` are handed back, and break ties in the o
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtsight.operators.summaries import as_matrix, draw_vectors, row_slices
+from courtsight.operators.summaries import as_matrix, row_slices
 from courtsight.operators.tiles import tiles
-from courtsight.runtime import cached, materialize, small_frame
 
 # Each distance as the order of a vector norm.
 METRICS = {"euclidean": 2, "manhattan": 1, "chebyshev": np.inf}
 # Distances that agree to this many decimals are tied.
 TIE_DECIMALS = 9
 
-MAX_CELLS = 16_384
-_ROWS_PER_CENTER = 64
-_SAMPLE_PARTITION_ROWS = 5_000
-_CALIBRATION_QUERIES = 512
-
 
 def nearest_neighbors(
     queries: DataFrame,
@@ -53,7 +44,7 @@ def nearest_neighbors(
     def nearest_in_tile(asked: pa.StructArray, known: pa.StructArray) -> Iterator[pa.RecordBatch]:
         points, candidates = as_matrix(asked.field("point")), as_matrix(known.field("point"))
         for metric in metrics:
-            query, reference, distance = _nearest(points, candidates, k, METRICS[metric])
+            query, reference, distance = nearest_in_matrix(points, candidates, k, METRICS[metric])
             columns = [
                 *[asked.field(name).take(query) for name in query_key],
                 *[known.field(name).take(reference) for name in tie_order],
@@ -76,103 +67,21 @@ def nearest_neighbors(
     return ranked.where(F.col("neighbor_rank") <= k)
 
 
-def approximate_neighbors(
-    queries: DataFrame, references: DataFrame, k: int, *, recall: float = 0.97, seed: int = 0
-) -> DataFrame:
-    """Per query, `k` near references of the whole table, with their true Euclidean distances.
-
-    The references are clustered into cells, and a query searches only the cells nearest to it.
-    How many that takes to reach `recall` is measured on a sample of queries with exact answers.
-    """
-    size = references.count()
-    cells = min(MAX_CELLS, math.isqrt(size) // 2)
-    if cells < 2:
-        return _search_everything(queries, references, k)
-
-    centers = _cell_centers(references, size, cells, seed)
-    filed = materialize(references.withColumn("cell", _nearest_cells(centers, 1)[0]), "cells")
-
-    sizes = np.zeros(len(centers), dtype=np.int64)
-    for cell, count in filed.groupBy("cell").count().collect():
-        sizes[cell] = count
-    probes = _probes_needed(queries, filed, centers, k, recall, seed)
-    asked = queries.withColumn("cell", F.explode(_nearest_cells(centers, probes, sizes, k)))
-    return nearest_neighbors(materialize(asked, "probes"), filed, ["cell"], k)
-
-
-def _cell_centers(references: DataFrame, size: int, cells: int, seed: int) -> np.ndarray:
-    """Cluster a sample that is drawn and ordered by hash, so that row order plays no part."""
-    wanted = cells * _ROWS_PER_CENTER
-    drawn = references.select(F.xxhash64(F.lit(seed), *references.columns).alias("lot"), "point")
-    sample = (
-        drawn.where(f"pmod(lot, {size}) < {wanted}")
-        .repartition(math.ceil(wanted / _SAMPLE_PARTITION_ROWS), "lot")
-        .sortWithinPartitions("lot")
-        .select(array_to_vector(F.col("point")).alias("features"))
-    )
-    with cached(sample):
-        fitted = KMeans(k=cells, initMode="random", maxIter=5, seed=seed).fit(sample)
-    return np.array(fitted.clusterCenters())
-
-
-def _search_everything(queries: DataFrame, references: DataFrame, k: int) -> DataFrame:
-    """Exact neighbours across the table; one of the two sides must be of bounded size."""
-    sides = (rows.withColumn("_all", F.lit(0)) for rows in (queries, references))
-    return nearest_neighbors(*sides, ["_all"], k)
-
-
-def _probes_needed(
-    queries: DataFrame, filed: DataFrame, centers: np.ndarray, k: int, recall: float, seed: int
-) -> int:
-    """How many of a query's nearest cells hold the share `recall` of its true neighbours."""
-    size = queries.count()
-    if not size:
-        return 1
-    lot = F.xxhash64(F.lit(seed), *queries.columns)
-    drawn = draw_vectors(queries, size, F.col("point"), lot, _CALIBRATION_QUERIES)
-    sample = small_frame(queries.sparkSession, enumerate(drawn), "_drawn int, point array<double>")
-    truth = _search_everything(sample, filed, k).select("_drawn", "cell").toArrow()
-    gaps = _squared_distances(drawn[truth["_drawn"].to_numpy()], centers)
-    own_gap = gaps[np.arange(len(gaps)), truth["cell"].to_numpy()]
-    return int(np.quantile((gaps <= own_gap[:, None]).sum(axis=1), recall, method="higher"))
-
-
-def _nearest_cells(
-    centers: np.ndarray, count: int, sizes: np.ndarray | None = None, min_rows: int = 0
-) -> Column:
-    """The `count` cells nearest to `point`, and further ones until they hold `min_rows` rows."""
-
-    @F.arrow_udf("array<int>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        found = []
-        points = as_matrix(vectors)
-        for rows in row_slices(len(points), len(centers)):
-            gaps = _squared_distances(points[rows], centers)
-            if sizes is None:
-                found += list(gaps.argpartition(count - 1, axis=1)[:, :count].astype(np.int32))
-                continue
-            order = gaps.argsort(axis=1).astype(np.int32)
-            needed = (sizes[order].cumsum(axis=1) < min_rows).sum(axis=1) + 1
-            found += [near[: max(count, n)].copy() for near, n in zip(order, needed)]
-        return pa.array(found, pa.list_(pa.int32()))
-
-    return cells("point")
-
-
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """From each point to each other one, by a matrix product: fast, but short of a few digits."""
     lengths = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1)
     return np.maximum(lengths - 2 * points @ others.T, 0.0)
 
 
-def _nearest(
+def nearest_in_matrix(
     points: np.ndarray, candidates: np.ndarray, k: int, norm: float
 ) -> tuple[np.ndarray, ...]:
     """Positions of points and of their `k` nearest candidates, and the distances between them."""
     k, found = min(k, len(candidates)), []
-    for rows in row_slices(len(points), candidates.size):
+    for rows in row_slices(len(points), 4 * len(candidates) if norm == 2 else candidates.size):
         block = points[rows]
         if norm == 2:
-            rough = np.sqrt(_squared_distances(block, candidates))
+            rough = np.sqrt(squared_distances(block, candidates))
         else:
             rough = np.linalg.norm(block[:, None] - candidates, norm, axis=2)
         # The matrix product loses digits, so a slightly wider shortlist is measured exactly.

@@ -56,14 +56,14 @@ def control_totals(tables: Tables) -> DataFrame:
 
 def estimated_distinct_counts(tables: Tables) -> DataFrame:
     """The exact number of filled cells and a sketched number of distinct values, in one scan."""
-    # The sketch skips empty text and takes no doubles, so it is fed the values' hashes.
-    estimates = _per_column(
-        tables,
-        lambda field, value: {
-            "n_filled": f"count({value})",
-            "sketch": f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS})",
-        },
-    )
+
+    def sketched(field: StructField, value: str) -> dict[str, str]:
+        # The sketch skips empty text and takes no doubles, so those are fed as hashes.
+        is_whole = isinstance(field.dataType, IntegralType)
+        fed = f"bigint({value})" if is_whole else f"nvl2({value}, xxhash64({value}), NULL)"
+        return {"n_filled": f"count({value})", "sketch": f"hll_sketch_agg({fed}, {SKETCH_BITS})"}
+
+    estimates = _per_column(tables, sketched)
     estimate = "least(hll_sketch_estimate(sketch), n_filled) AS approx_distinct"
     return estimates.selectExpr(*COLUMN_KEY, "n_filled", estimate)
 

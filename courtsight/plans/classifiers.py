@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from courtsight.ml.examples import Examples
 from courtsight.ml.scaling import fit_scaling
 from courtsight.ml.search import DEFAULT_SEED, fit_one
-from courtsight.operators.neighbors import METRICS, approximate_neighbors
+from courtsight.operators.cell_search import approximate_neighbors
+from courtsight.operators.neighbors import METRICS
 from courtsight.operators.summaries import as_vector
 from courtsight.plans.inputs import read_team_features
 from courtsight.plans.tasks import PLAYOFF_BY_FORM

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtsight.features import players, series, teams
-from courtsight.functions.basketball import PLAYOFF_PLACES, playoff_pick, to_flag
+from courtsight.functions.basketball import PLAYOFF_PLACES, to_flag
 from courtsight.ml.examples import Examples, Task
 from courtsight.ml.families import Grids, grid
 from courtsight.ml.forecaster import Forecaster
@@ -26,10 +27,11 @@ from courtsight.ml.search import DEFAULT_SEED, Pair, SearchSpace, results_table,
 from courtsight.ml.store import ModelKey, ModelStore
 from courtsight.operators.metrics import outcome_counts, pick_measures
 from courtsight.operators.panel import is_complete, latest_period
-from courtsight.operators.ranking import add_rank, add_standing
+from courtsight.operators.ranking import add_rank
 from courtsight.plans import tasks
 from courtsight.plans.inputs import read_biographies
-from courtsight.runtime import materialize, run_concurrently, stage
+from courtsight.plans.standings import pick_playoff_teams, playoff_standings, wins_standings
+from courtsight.runtime import materialize, once, run_concurrently, stage
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.schemas import LEAGUE_SEASON
 from courtsight.sources.tables import read_table
@@ -84,22 +86,36 @@ class ForecastRun:
         self.outputs = Outputs(spark, output_dir)
         self.store = ModelStore(self.outputs)
 
-    def compare(self, examples: Examples, pairs: Sequence[Pair], grids: Grids | None) -> DataFrame:
+    def compare(self, task: Task, pairs: Sequence[Pair], grids: Grids | None) -> DataFrame:
         """Train those of the pairs that are not stored yet, and give the results of all."""
-        pick = tasks.pick_playoff_teams if examples.task == tasks.PLAYOFF else None
+        pick = pick_playoff_teams if task == tasks.PLAYOFF else None
         space = SearchSpace(grids, seed=self.seed)
-        return results_table(self.spark, train_missing(examples, pairs, self.store, space, pick))
-
-    def model_key(self, task: Task) -> ModelKey:
-        """Where the model that forecasts `task` is stored."""
-        return ModelKey.of(task, *self.choice.used(task))
-
-    def train(self, examples: Examples) -> Forecaster:
+        models = train_missing(self.examples(task), pairs, self.store, space, pick)
+        return results_table(self.spark, models)
+
+    def examples(self, task: Task) -> Examples:
+        """The labelled rows of one of the four tasks."""
+        stages = {
+            tasks.EFFICIENCY: lambda: self.efficiency_examples,
+            tasks.DEFENSE: lambda: self.defense_examples,
+            tasks.PLAYOFF: lambda: self.playoff_examples,
+            tasks.MATCHUP: lambda: self.matchup_examples,
+        }
+        return stages[task]()
+
+    @once
+    def model(self, task: Task) -> Forecaster:
         """Train a task's configured models, write their results and return the one to use."""
-        task = examples.task
-        results = self.compare(examples, self.choice.trained(task), self.choice.grids)
+        results = self.compare(task, self.choice.trained(task), self.choice.grids)
         self.outputs.write(f"results/{task.name}", results)
-        return self.store.load(self.model_key(task))
+        return self.store.load(self._model_key(task))
+
+    def stored_models(self, *wanted: Task) -> list[Forecaster]:
+        """The tasks' models as they are stored. If one is missing, all are brought up to date."""
+        found = [self.store.find(self._model_key(task)) for task in wanted]
+        if all(found):
+            return [stored.forecaster for stored in found]
+        return run_concurrently(self.spark, [partial(self.model, task) for task in wanted])
 
     @stage
     def player_table(self) -> DataFrame:
@@ -129,7 +145,7 @@ class ForecastRun:
     def efficiency_forecast(self) -> DataFrame:
         """Every stint and each active player's next season, with `predicted_eff`."""
         rows = players.with_next_player_seasons(self.player_table, active_only=True)
-        scored = self.train(self.efficiency_examples).score(rows, "predicted_eff")
+        scored = self.model(tasks.EFFICIENCY).score(rows, "predicted_eff")
         if not self.stacked:
             scored = scored.select(*players.STINT_IDS, "is_future", "eff", "predicted_eff")
         return self.outputs.write("forecasts/efficiency", scored)
@@ -145,7 +161,7 @@ class ForecastRun:
     @stage
     def defense_forecast(self) -> DataFrame:
         """The rows of the efficiency forecast with `predicted_dpr`."""
-        scored = self.train(self.defense_examples).score(self.efficiency_forecast, "predicted_dpr")
+        scored = self.model(tasks.DEFENSE).score(self.efficiency_forecast, "predicted_dpr")
         columns = (*players.STINT_IDS, "is_future", "dpr", "predicted_eff", "predicted_dpr")
         return self.outputs.write("forecasts/defense", scored.select(*columns))
 
@@ -166,7 +182,7 @@ class ForecastRun:
     @stage
     def playoff_forecast(self) -> DataFrame:
         """Each league's teams ranked for the next season; stored below all played seasons."""
-        model = self.train(self.playoff_examples)
+        model = self.model(tasks.PLAYOFF)
         ranked = playoff_standings(self.team_seasons.where("is_future"), model)
         played = self.team_seasons.where("NOT is_future")
         attached = played.unionByName(ranked, allowMissingColumns=True)
@@ -184,15 +200,8 @@ class ForecastRun:
     @stage
     def wins_forecast(self) -> DataFrame:
         """Every team's expected wins against its league, latest season and most wins first."""
-        features = tasks.PLAYOFF.features
-        entrants = self.team_seasons.where("predicted_team_score IS NOT NULL")
-        entrants = entrants.withColumn("playoff", to_flag(F.col("playoff") == 1))
-        entrants = entrants.selectExpr(*teams.TEAM_IDS, "playoff", *features)
-        wins = self.train(self.matchup_examples).round_robin(entrants, LEAGUE_SEASON, features)
-        ranked = add_rank(wins, LEAGUE_SEASON, F.col("team_wins"), "wins_rank", sized_by=entrants)
-        standings = ranked.select(
-            *teams.TEAM_IDS, "team_wins", "wins_rank", playoff_pick("wins_rank"), "playoff"
-        )
+        flagged = self.team_seasons.withColumn("playoff", to_flag(F.col("playoff") == 1))
+        standings = wins_standings(flagged, self.model(tasks.MATCHUP), "playoff")
         ordered = standings.orderBy(F.desc("season"), F.desc("team_wins"), "tmid")
         return self.outputs.write("forecasts/wins", ordered)
 
@@ -211,12 +220,8 @@ class ForecastRun:
         )
         return self.outputs.write("backtest", figures)
 
+    def _model_key(self, task: Task) -> ModelKey:
+        return ModelKey.of(task, *self.choice.used(task))
+
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
-
-
-def playoff_standings(entrants: DataFrame, model: Forecaster) -> DataFrame:
-    """Add `playoff_score`, which is no probability, and the `standing` by it within each league."""
-    scored = model.score(entrants, "playoff_score")
-    order = [F.desc("playoff_score"), "tmid"]
-    return add_standing(scored, LEAGUE_SEASON, order, sized_by=entrants)

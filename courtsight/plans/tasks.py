@@ -4,23 +4,19 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from courtsight.features.players import PLAYER_LAGS
 from courtsight.features.series import side_columns
 from courtsight.features.teams import TEAM_LAGS
-from courtsight.functions.basketball import PLAYOFF_PLACES
 from courtsight.ml.examples import Task
 from courtsight.ml.families import FAMILIES, REGRESSORS
 from courtsight.ml.search import Pair
-from courtsight.operators.ranking import add_standing
-from courtsight.sources.schemas import LEAGUE_SEASON, SERIES_KEY, STINT_KEY, TEAM_KEY
+from courtsight.sources.schemas import SERIES_KEY, STINT_KEY, TEAM_KEY
 
 EFFICIENCY = Task("eff", "eff", PLAYER_LAGS.columns, STINT_KEY)
 DEFENSE = Task("dpr", "dpr", (*PLAYER_LAGS.columns, "predicted_eff"), STINT_KEY)
 PLAYOFF = Task("playoff", "playoff", (*TEAM_LAGS.columns, "predicted_team_score"), TEAM_KEY)
 MATCHUP = Task("matchup", "team1_share", side_columns(PLAYOFF.features), SERIES_KEY)
+TASKS = (EFFICIENCY, DEFENSE, MATCHUP, PLAYOFF)
 
 # The playoff task without a player model: the roster's previous form stands in for its forecast.
 PLAYOFF_BY_FORM = replace(PLAYOFF, name="playoff_form", features=(*TEAM_LAGS.columns, "form_score"))
@@ -40,9 +36,3 @@ TASK_FAMILIES = {
     MATCHUP.name: tuple(REGRESSORS),
     PLAYOFF.name: tuple(FAMILIES),
 }
-
-
-def pick_playoff_teams(outputs: DataFrame) -> DataFrame:
-    """Mark as `picked` the teams of each league that a model, per `scaler`, scores highest."""
-    ranked = add_standing(outputs, ["scaler", *LEAGUE_SEASON], [F.desc("output"), "tmid"])
-    return ranked.withColumn("picked", F.col("standing") <= PLAYOFF_PLACES)

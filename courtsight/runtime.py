@@ -140,18 +140,24 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def stage(compute: Callable[[Any], T]) -> property:
-    """A property that is computed once, even if several threads ask for it at the same time."""
+def once(method: Callable[..., T]) -> Callable[..., T]:
+    """Run a method once per object and arguments, even if several threads ask at the same time."""
 
-    @wraps(compute)
-    def get(self) -> T:
-        lock, result = vars(self).setdefault(f"_{compute.__name__}", (Lock(), []))
+    @wraps(method)
+    def remembered(self, *arguments) -> T:
+        calls = vars(self).setdefault("_calls", {})
+        lock, result = calls.setdefault((method, arguments), (Lock(), []))
         with lock:
             if not result:
-                result.append(compute(self))
+                result.append(method(self, *arguments))
         return result[0]
 
-    return property(get)
+    return remembered
+
+
+def stage(compute: Callable[[Any], T]) -> property:
+    """A property that is computed `once`."""
+    return property(once(compute))
 
 
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -33,12 +33,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the files that `<table>.parquet` has now and that arrive there later."""
+    """A stream of the files that a table has now and that arrive in its folder later."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    parent, _, last = table_path(spark, data_dir, name).rpartition("/")
+    return reader.parquet(f"{parent}/{{{last}}}")
 
 
 def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:

@@ -72,11 +72,12 @@ def stream_roster_scoring(
     entries = stream_table(spark, data_dir, "roster_players", pace.files_per_batch)
     scored = entries.dropDuplicates(list(STINT_KEY)).join(outputs.read(OUTLOOKS), "playerid")
     log = (outputs.folder / SCORED_ENTRIES).path
-    start(scored.writeStream.format("parquet").option("path", log), outputs, SCORED_ENTRIES, pace)
+    writer = scored.writeStream.format("parquet").option("path", log)
+    scoring = start(writer, outputs, SCORED_ENTRIES, pace)
 
     logged = spark.readStream.schema(scored.schema).parquet(log)
     scores = roll_up(logged, "n_players", predicted_team_score="predicted_eff")
-    return keep_current(scores, outputs, PREDICTED_SCORES, TEAM_KEY, pace)
+    return keep_current(scores, outputs, PREDICTED_SCORES, TEAM_KEY, pace, fed_by=scoring)
 
 
 def _player_outlooks(spark: SparkSession, data_dir: str, store: ModelStore) -> DataFrame:

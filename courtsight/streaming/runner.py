@@ -40,11 +40,12 @@ def keep_current(
     key: Sequence[str],
     pace: Pace,
     changes_of: Callable[[DataFrame], DataFrame] | None = None,
+    fed_by: StreamingQuery | None = None,
 ) -> DataFrame:
     """Upsert every micro-batch, or the `changes_of` it, into `table`; return that at the end.
 
     A batch may be replayed after a failure, so `changes_of` must lead to the same table twice. It
-    may read its batch several times.
+    may read its batch several times. The stream ends with the one that it is `fed_by`.
     """
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
@@ -55,7 +56,19 @@ def keep_current(
                 outputs.upsert(table, changes_of(batch), key)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(upsert)
-    start(writer, outputs, table, pace).awaitTermination()
+    query = start(writer, outputs, table, pace)
+    if pace.every:
+        _run_together([query, fed_by] if fed_by else [query])
     if not outputs.exists(table):
         upsert(outputs.spark.createDataFrame([], updates.schema), 0)
     return outputs.read(table, key)
+
+
+def _run_together(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until one of the streams ends or fails, and stop the others."""
+    try:
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
+    finally:
+        for query in queries:
+            query.stop()

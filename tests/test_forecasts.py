@@ -9,7 +9,7 @@ import pytest
 
 from courtsight.ml.search import Pair
 from courtsight.ml.store import ModelKey, ModelStore
-from courtsight.plans import forecasts
+from courtsight.plans import forecasts, new_season
 from courtsight.plans.forecast_run import ModelChoice
 from courtsight.plans.tasks import DEFAULT_MODELS, DEFENSE, EFFICIENCY, MATCHUP, PLAYOFF
 from courtsight.sources.outputs import Outputs
@@ -91,16 +91,20 @@ def test_playoff_scores_rest_on_the_mean_player_forecast(trained, ten_leagues):
     assert_ranked_within_leagues(future)
 
 
-def test_expected_wins_equal_scoring_every_pairing(trained):
-    entrants = trained.table("forecasts/playoffs").dropna(subset="predicted_team_score")
+def wins_over_all_pairings(trained: Trained, teams: pd.DataFrame) -> np.ndarray:
+    entrants = teams.dropna(subset="predicted_team_score")
     pairs = entrants.merge(entrants, on=["lgid", "season"], suffixes=("_team1", "_team2"))
     pairs = pairs.query("tmid_team1 != tmid_team2")
     shares = pd.Series(trained.predict(MATCHUP, pairs), pairs.index)
     as_first = shares.groupby([pairs.season, pairs.tmid_team1]).sum()
     as_second = (1 - shares).groupby([pairs.season, pairs.tmid_team2]).sum()
+    return as_first.to_numpy() + as_second.to_numpy()
+
 
+def test_expected_wins_equal_scoring_every_pairing(trained):
     wins = trained.table("forecasts/wins", *TEAM)
-    np.testing.assert_allclose(wins.team_wins, as_first.to_numpy() + as_second.to_numpy())
+    wanted = wins_over_all_pairings(trained, trained.table("forecasts/playoffs"))
+    np.testing.assert_allclose(wins.team_wins, wanted)
     ranks = wins.groupby(["lgid", "season"]).team_wins.rank(method="min", ascending=False)
     assert (wins.wins_rank == ranks).all()
     assert ((wins.predicted_playoff == "Y") == (ranks <= 8)).all()
@@ -135,8 +139,9 @@ def test_row_order_and_copies_change_no_forecast(spark, trained, ten_leagues, tm
 
 def test_scoring_applies_the_stored_models_to_the_real_rosters(spark, trained, ten_leagues):
     before = stored_models(trained.folder)
-    first = forecasts.score_new_season(spark, ten_leagues, trained.folder)
+    first = new_season.score_new_season(spark, ten_leagues, trained.folder)
     standings = as_pandas(first, *TEAM)
+    wins = as_pandas(new_season.new_season_wins(spark, ten_leagues, trained.folder), *TEAM)
     assert stored_models(trained.folder) == before
 
     roster = as_pandas(expected(ten_leagues, "new_season_player_features"), *STINT)
@@ -149,12 +154,13 @@ def test_scoring_applies_the_stored_models_to_the_real_rosters(spark, trained, t
     np.testing.assert_array_equal(standings.n_players, teams.n_players)
     np.testing.assert_allclose(standings.playoff_score, trained.predict(PLAYOFF, teams))
     assert_ranked_within_leagues(standings)
+    np.testing.assert_allclose(wins.team_wins, wins_over_all_pairings(trained, teams))
 
-    stored = trained.outputs.read(forecasts.STANDINGS)
+    stored = trained.outputs.read(new_season.STANDINGS)
     earlier = stored.limit(1).withColumn("season", stored.season - 1)
-    trained.outputs.write(forecasts.STANDINGS, stored.union(earlier))
-    assert_same_rows(forecasts.score_new_season(spark, ten_leagues, trained.folder), first, rtol=0)
-    assert trained.outputs.read(forecasts.STANDINGS).count() == len(standings) + 1
+    trained.outputs.write(new_season.STANDINGS, stored.union(earlier))
+    assert_same_rows(new_season.score_new_season(spark, ten_leagues, trained.folder), first, rtol=0)
+    assert trained.outputs.read(new_season.STANDINGS).count() == len(standings) + 1
 
 
 def test_training_stops_at_once_on_a_missing_table(spark, tmp_path):

@@ -11,11 +11,13 @@ from courtsight.ml.forecaster import Forecaster
 from courtsight.ml.linear import LinearModel
 from courtsight.ml.scaling import Scaling
 from courtsight.ml.trees import Trees
-from courtsight.operators.neighbors import METRICS, approximate_neighbors, nearest_neighbors
+from courtsight.operators import cell_search
+from courtsight.operators.cell_search import approximate_neighbors
+from courtsight.operators.neighbors import METRICS, nearest_neighbors
 from courtsight.plans.classifiers import approx_nearest_teams
 from tests.helpers import as_pandas, expected, heavy_above, rows_of
 
-# Two trees over the features x and y of two sides; the third is a lone leaf.
+# Trees over the features x and y of two sides, as MLlib describes them.
 DESCRIPTION = """
   Tree 0 (weight 1.0):
     If (feature 0 <= 0.1)
@@ -92,6 +94,15 @@ def test_approximate_neighbours_reach_their_recall(spark, size, distinct):
     assert (found.distance <= last[found["query"]] + 1e-9).mean() >= 0.95
 
 
+def test_a_query_whose_cells_are_too_sparse_still_gets_all_its_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(cell_search, "ROWS_PER_CELL", 3)
+    asked, known = np.random.default_rng(1).normal(size=(2, 60, 4))
+    queries, references = points_frame(spark, asked, "query"), points_frame(spark, known, "other")
+    found = approximate_neighbors(queries.drop("league"), references.drop("league"), 5, recall=0.1)
+    found = as_pandas(found)
+    assert len(found) == 300 and (found.groupby("query").other.nunique() == 5).all()
+
+
 def test_similar_teams_are_nearly_always_the_true_ones(spark, messy):
     cells = expected(messy, "standardized_team_cells").to_pandas()
     points = cells.pivot(index=["is_holdout", "tmid", "season"], columns="feature", values="x")

@@ -4,14 +4,24 @@ from __future__ import annotations
 
 import inspect
 import json
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from courtsight.ml.examples import Examples, Task
-from courtsight.ml.families import CLASSIFIERS, FAMILIES, FULL_GRIDS, grid
-from courtsight.ml.search import SearchSpace, pairs_of, train_missing
-from courtsight.ml.store import ModelStore
+from courtsight.ml.families import (
+    CLASSIFIERS,
+    DEFAULT_GRIDS,
+    FAMILIES,
+    FULL_GRIDS,
+    add_family,
+    grid,
+)
+from courtsight.ml.search import Pair, SearchSpace, pairs_of, train_missing
+from courtsight.ml.store import ModelKey, ModelStore
 from courtsight.plans import leaderboards, regressors
 from courtsight.sources.outputs import Outputs
 from tests.helpers import as_pandas, assert_same_rows, stored_models
@@ -41,6 +51,21 @@ def test_families_that_need_refitting_are_tuned_on_the_folds(spark, tmp_path):
     assert min(neighbors["best_score"], neighbors["accuracy"]) > 0.95
 
 
+@pytest.mark.parametrize("estimator", [DecisionTreeRegressor, DecisionTreeClassifier])
+def test_an_mllib_estimator_is_tuned_and_stored_like_any_family(spark, tmp_path, estimator):
+    store, examples = ModelStore(Outputs(spark, tmp_path)), stripes(spark)
+    with patch.dict(FAMILIES), patch.dict(DEFAULT_GRIDS):
+        add_family("own", estimator(), grid(maxDepth=[1, 6]))
+        train_missing(examples, [Pair("own", "standard")], store, SearchSpace(fold_widths=[4]))
+    stored = store.find(ModelKey.of(STRIPES, "own", "standard"))
+    assert json.loads(stored.result["best_params"]) == {"maxDepth": 6}
+
+    with_gap = examples.holdout.rows.replace(4 / 1500, None, "x")
+    scored = as_pandas(stored.forecaster.score(with_gap, "output"), "id")
+    assert list(scored.output.isna()) == [True] + [False] * 299
+    assert (scored.output.round() == scored.label).mean() > 0.9
+
+
 def test_stored_models_are_reused_until_data_or_grid_change(spark, tmp_path):
     store, pairs = ModelStore(Outputs(spark, tmp_path)), pairs_of(["ridge"], ["standard"])
 

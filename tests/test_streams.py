@@ -91,3 +91,13 @@ def test_each_roster_entry_is_scored_once(spark, messy, tmp_path, monkeypatch):
     np.testing.assert_allclose(found[["n_players", "predicted_team_score"]], wanted, rtol=1e-8)
     logged = spark.read.parquet(str(tmp_path / "out" / rosters.SCORED_ENTRIES))
     assert logged.count() == len(entries)
+
+
+def test_a_running_stream_fails_with_the_one_that_feeds_it(spark, one_league, tmp_path):
+    for name in ("players", "players_teams"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{one_league}/{name}.parquet")
+    # Made up for the test: a delivery that is no Parquet file.
+    (tmp_path / "roster_players.parquet").write_text("damaged in transit")
+    with pytest.raises(StreamingQueryException):
+        rosters.stream_roster_scoring(spark, str(tmp_path), pace=Pace(every="1 second"))
+    assert not spark.streams.active
