@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtsight.ml.examples import Task
 from courtsight.ml.linear import ridge
 from courtsight.ml.moments import Moments
-from courtsight.operators.skew import heavy_group_rows
+from courtsight.operators.skew import HeavyGroups, heavy_group_rows, join_lookup, salted_key
 from courtsight.operators.summaries import as_matrix, as_vector
 from courtsight.runtime import materialize
 
@@ -25,16 +25,18 @@ MAX_SLICES = 4096
 _SLICES_PER_HEAVY_GROUP = 16
 
 
-def fit_ridge_per_group(task: Task, training: DataFrame, alpha: float) -> DataFrame:
+def fit_ridge_per_group(
+    task: Task, training: DataFrame, alpha: float, sized_by: DataFrame
+) -> DataFrame:
     """Per `task.group`: `n_train`, `intercept` and an array of `coefficients`.
 
-    A large group is salted into slices, each reduced to its moments before they meet.
-    `training` is read twice.
+    A large group is salted into slices, each reduced to its moments before they meet. Group sizes
+    are counted in `sized_by`, a stored table behind `training`.
     """
     group = task.group
     limit = heavy_group_rows(training.sparkSession, _SLICES_PER_HEAVY_GROUP)
     large = (
-        training.groupBy(group)
+        sized_by.groupBy(group)
         .agg(F.expr(f"least(ceil(count(*) / {limit}), {MAX_SLICES}) AS slices"))
         .where("slices > 1")
     )
@@ -66,15 +68,17 @@ def fit_ridge_per_group(task: Task, training: DataFrame, alpha: float) -> DataFr
 
     key = f"{group} {training.schema[group].dataType.simpleString()}"
     return (
-        sliced.groupBy(group, "slice")
+        sliced.groupBy(salted_key([group], F.col("slice")))
         .applyInArrow(reduce_slice, f"{key}, slice long, moments array<double>")
         .groupBy(group)
         .applyInArrow(solve, f"{key}, n_train long, intercept double, coefficients array<double>")
     )
 
 
-def score_per_group(task: Task, rows: DataFrame, models: DataFrame, output: str) -> DataFrame:
+def score_per_group(
+    task: Task, rows: DataFrame, models: DataFrame, output: str, heavy: HeavyGroups | None = None
+) -> DataFrame:
     """Join each row to its group's model and add the prediction; groups without one drop out."""
     terms = [f"coefficients[{number}] * {name}" for number, name in enumerate(task.features)]
     prediction = F.expr(" + ".join(["intercept", *terms]))
-    return rows.join(models, task.group).withColumn(output, prediction)
+    return join_lookup(rows, models, [task.group], heavy).withColumn(output, prediction)

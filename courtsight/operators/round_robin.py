@@ -74,13 +74,15 @@ def wins_by_factors(
     packed = blocks(_with_point(entrants, features), group)
     shared = (
         packed.where("n_blocks > 1")
-        .select(*group, F.size("members").alias("size"), F.posexplode(totals_of("members.point")))
-        .groupBy(*group, "pos")
+        .withColumn("size", F.size("members"))
+        .select(*group, "n_blocks", "size", F.posexplode(totals_of("members.point")))
+        .groupBy(*group, "n_blocks", "pos")
         .agg(F.sum("size").alias("size"), stable_sum("col").alias("total"))
-        .groupBy(*group, "size")
+        .groupBy(*group, "n_blocks", "size")
         .agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS totals"))
+        .selectExpr(*group, "explode(sequence(0L, n_blocks - 1)) AS block", "size", "totals")
     )
-    led = packed.join(shared, list(group), "left").select(
+    led = packed.join(shared, [*group, "block"], "left").select(
         *group,
         F.expr("coalesce(size, size(members)) - 1 AS n_opponents"),
         F.inline(F.arrays_zip("members", leads_of("members.point", "totals").alias("lead"))),

@@ -1,4 +1,4 @@
-"""Ordered work on groups that are too large for the one task that a window would give them."""
+"""Work on groups that are too large for the one task that a window or a join would give them."""
 
 from __future__ import annotations
 
@@ -59,10 +59,40 @@ class HeavyGroups:
         """The rows of all other groups."""
         return self._join(rows, "left_anti")
 
+    def salted(self, rows: DataFrame, salts: int) -> DataFrame:
+        """Add `_salt`: 0, but for a heavy group one of `salts` values, by the row's partition."""
+        salt = F.expr(f"if(_group IS NULL, 0, spark_partition_id() % {salts})")
+        return self._join(rows, "left").withColumn("_salt", salt).drop("_group")
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.listed), F.struct(*self.group) == F.col("_group"), how)
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, group: Sequence[str], heavy: HeavyGroups | None
+) -> DataFrame:
+    """An inner join to a table of one row per group, which spreads the `heavy` groups.
+
+    Adaptive execution would split a hot key by itself, but not in a stream, and not where the next
+    step reuses the join's partitioning.
+    """
+    if heavy is None:
+        return rows.join(lookup, list(group))
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    copies = heavy.only(lookup).withColumn("_salt", F.expr(f"explode(sequence(1, {salts - 1}))"))
+    spread = lookup.withColumn("_salt", F.lit(0)).unionByName(copies)
+    return heavy.salted(rows, salts).join(spread, [*group, "_salt"]).drop("_salt")
+
+
+def salted_key(group: Sequence[str], salt: Column) -> Column:
+    """A group and its salt as one column, `_salted`, to group by.
+
+    As separate columns they would not be shuffled again after a join on the group alone, and the
+    salt would spread nothing.
+    """
+    return F.struct(*group, salt).alias("_salted")
+
+
 def number_in_order(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtsight.operators.skew import heavy_group_rows
+from courtsight.operators.skew import heavy_group_rows, salted_key
 
 # A packed row costs far more than a row in a window, so a block is this many times smaller.
 _BLOCKS_PER_HEAVY_GROUP = 100
@@ -58,11 +58,13 @@ def _packed(
 ) -> DataFrame:
     member = f"struct({', '.join(name for name in rows.columns if name not in group)})"
     figures = [name for name in counts.columns if name not in group]
+    salt = F.expr(f"pmod(xxhash64({member}), {count}) AS {block}")
     return (
         rows.join(counts, list(group), "left")
         .fillna(1, figures)
-        .groupBy(*group, *figures, F.expr(f"pmod(xxhash64({member}), {count}) AS {block}"))
+        .groupBy(salted_key([*group, *figures], salt))
         .agg(F.expr(f"sort_array(collect_list({member})) AS members"))
+        .select("_salted.*", "members")
     )
 
 

@@ -13,6 +13,7 @@ from courtsight.ml.moments import SeasonMoments
 from courtsight.ml.scaling import Scaling
 from courtsight.ml.store import ModelKey, ModelStore, StoredModel
 from courtsight.operators.panel import latest_rows
+from courtsight.operators.skew import HeavyGroups, join_lookup
 from courtsight.plans.inputs import read_biographies, read_player_features
 from courtsight.plans.tasks import EFFICIENCY
 from courtsight.runtime import materialize
@@ -70,7 +71,9 @@ def stream_roster_scoring(
         outputs.write(OUTLOOKS, _player_outlooks(spark, data_dir, ModelStore(outputs)))
 
     entries = stream_table(spark, data_dir, "roster_players", pace.files_per_batch)
-    scored = entries.dropDuplicates(list(STINT_KEY)).join(outputs.read(OUTLOOKS), "playerid")
+    heavy = HeavyGroups.find(read_table(spark, data_dir, "roster_players"), ["playerid"])
+    scored = join_lookup(entries, outputs.read(OUTLOOKS), ["playerid"], heavy)
+    scored = scored.dropDuplicates(list(STINT_KEY))
     log = (outputs.folder / SCORED_ENTRIES).path
     writer = scored.writeStream.format("parquet").option("path", log)
     scoring = start(writer, outputs, SCORED_ENTRIES, pace)

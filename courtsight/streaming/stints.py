@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from courtsight.features.players import PLAYER_LAGS, rated_stints
 from courtsight.features.teams import roll_up
 from courtsight.operators.lags import lag_name
+from courtsight.operators.skew import HeavyGroups, join_lookup
 from courtsight.plans.inputs import read_biographies
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.schemas import STINT_KEY, TEAM_KEY
-from courtsight.sources.tables import stream_table
+from courtsight.sources.tables import read_table, stream_table
 from courtsight.streaming.runner import Pace, keep_current
 
 TEAM_SCORES = "live/team_scores"
@@ -23,7 +24,8 @@ def stream_team_scores(
 ) -> DataFrame:
     """Keep each team-season's mean player efficiency current; a stint counts once."""
     stints = rated_stints(stream_table(spark, data_dir, "players_teams", pace.files_per_batch))
-    known = stints.join(read_biographies(spark, data_dir), "playerid", "left_semi")
+    heavy = HeavyGroups.find(read_table(spark, data_dir, "players_teams"), ["playerid"])
+    known = join_lookup(stints, read_biographies(spark, data_dir), ["playerid"], heavy)
     counted = known.select(*STINT_KEY, "eff").dropDuplicates(list(STINT_KEY))
     scores = roll_up(counted, "n_stints", team_score="eff")
     return keep_current(scores, Outputs(spark, output_dir), TEAM_SCORES, TEAM_KEY, pace)

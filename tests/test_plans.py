@@ -8,6 +8,9 @@ import pytest
 
 from courtsight.cli import jobs
 from courtsight.features.players import rated_stints
+from courtsight.ml.examples import Task
+from courtsight.ml.grouped import fit_ridge_per_group
+from courtsight.operators.tiles import blocks
 from courtsight.plans.inputs import read_player_features
 from courtsight.sources.schemas import STINT_KEY
 from courtsight.sources.tables import read_table
@@ -59,3 +62,11 @@ def test_a_hot_player_is_never_shuffled_by_player_alone(spark, messy):
         light, hot = plan_of(read_player_features(spark, messy)).split("\n   +- ", 1)
     assert "LeftAnti" in light.split("Exchange hashpartitioning(playerid")[1]
     assert not re.search(r"hashpartitioning\(playerid#\d+, \d+\)", hot)
+
+
+def test_salted_groups_are_shuffled_again_after_the_join_that_sizes_them(spark):
+    rows = spark.range(9).selectExpr("id", "1 AS season", "'L' || id AS lgid", "1D AS x", "2D AS y")
+    task = Task("t", "y", ("x",), ("season", "id"))
+    for salted in (blocks(rows, ["lgid"]), fit_ridge_per_group(task, rows, 1.0, sized_by=rows)):
+        after_join = plan_of(salted).split("SortMergeJoin")[0]
+        assert re.search(r"Exchange hashpartitioning\((_salted|_groupingexpression)", after_join)

@@ -15,7 +15,15 @@ from courtsight.sources.outputs import Outputs
 from courtsight.sources.schemas import SCHEMAS
 from courtsight.streaming import rosters
 from courtsight.streaming.runner import Pace
-from tests.helpers import as_pandas, assert_same_rows, expected, ridge_by_numpy, rows_of, run_sql
+from tests.helpers import (
+    as_pandas,
+    assert_same_rows,
+    expected,
+    heavy_above,
+    ridge_by_numpy,
+    rows_of,
+    run_sql,
+)
 
 STREAMED_TABLES = {
     "stream_team_scores": "players_teams",
@@ -54,7 +62,9 @@ def run_with_a_crash(spark, name: str, source: str, folder: Path, monkeypatch):
     with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
         crashing.setattr(Outputs, "upsert", upsert_and_crash)
         run()
-    return run()
+    # Hot keys have shown up by the time of the restart, which changes the plan but not its state.
+    with heavy_above(spark, 100):
+        return run()
 
 
 @pytest.mark.parametrize(
