@@ -75,7 +75,7 @@ def best_of(validations: Sequence[Validation]) -> Validation:
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The settings to choose from, the folds to judge them on, and the seed of every fit."""
+    """The settings to choose from, the folds to score them on, and the seed of every fit."""
 
     grids: Grids | None = None
     fold_widths: Sequence[int] = FOLD_WIDTHS
@@ -104,7 +104,7 @@ class Tuner:
 
     def __init__(self, training: Examples, pairs: Sequence[Pair], space: SearchSpace):
         self._training, self._space = training, space
-        names, scalers = ({pair[side] for pair in pairs} for side in (0, 1))
+        names, scalers = {pair.model_name for pair in pairs}, {pair.scaler for pair in pairs}
         has_choice = any(len(space.settings(name)) > 1 for name in names)
         self._folds = sliding_folds(list(training.seasons), space.fold_widths) if has_choice else []
 

@@ -97,6 +97,16 @@ class ModelStore:
             raise ModelNotFound(f"no model {'/'.join(key)} in {self._outputs.folder.path}")
         return stored.forecaster
 
+    def hand_on(self, key: ModelKey) -> None:
+        """Record that this is the model to forecast its task with."""
+        if self.handed_on(key.task) != key:
+            self._put(self._folder("models_in_use", key.task), key)
+
+    def handed_on(self, task: str) -> ModelKey | None:
+        """The key that was last handed on for a task."""
+        key = self._get(self._folder("models_in_use", task))
+        return key and ModelKey(*key)
+
     def save_scaling(self, name: str, scaling: Scaling) -> None:
         """Keep a scaling that belongs to no model, to apply it to later rows."""
         self._put(self._folder("scalings", name), scaling)

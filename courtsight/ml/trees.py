@@ -116,7 +116,9 @@ class Trees(MatrixModel):
 
     def first(self, count: int) -> Trees:
         """The mean of the first `count` trees of a forest, which is a random forest in itself."""
-        return replace(self, roots=self.roots[:count], weights=np.full(count, 1 / count))
+        end = np.append(self.roots, len(self.right))[count]
+        nodes = (part[:end] for part in (self.feature, self.value, self.right, self.level))
+        return Trees(np.full(count, 1 / count), self.roots[:count], *nodes)
 
     def rescaled(self, scaling: Scaling) -> Trees:
         """The same trees for features that went through a column-wise scaling."""

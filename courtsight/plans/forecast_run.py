@@ -12,7 +12,7 @@ Every stage that is read again is a written table, so a lost executor never repe
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,10 @@ class ModelChoice:
     candidates: Mapping[str, Sequence[Pair]] = field(default_factory=dict)
     grids: Grids = field(default_factory=lambda: {"lasso": grid(alpha=[0.1])})
 
+    def covers(self, task: Task) -> bool:
+        """Whether anything is chosen for a task, or its default applies."""
+        return task.name in self.preferred or task.name in self.candidates
+
     def trained(self, task: Task) -> Sequence[Pair]:
         """The pairs to train."""
         return self.candidates.get(task.name) or [self._named(task)]
@@ -108,11 +112,22 @@ class ForecastRun:
         """Train a task's configured models, write their results and return the one to use."""
         results = self.compare(task, self.choice.trained(task), self.choice.grids)
         self.outputs.write(f"results/{task.name}", results)
-        return self.store.load(self._model_key(task))
+        key = ModelKey.of(task, *self.choice.used(task))
+        self.store.hand_on(key)
+        return self.store.load(key)
 
     def stored_models(self, *wanted: Task) -> list[Forecaster]:
-        """The tasks' models as they are stored. If one is missing, all are brought up to date."""
-        found = [self.store.find(self._model_key(task)) for task in wanted]
+        """The models that training handed on, unless others are chosen for this run.
+
+        If one is missing, all are brought up to date.
+        """
+        handed_on = {
+            task.name: Pair(key.model_name, key.scaler)
+            for task in wanted
+            if not self.choice.covers(task) and (key := self.store.handed_on(task.name))
+        }
+        self.choice = replace(self.choice, preferred={**self.choice.preferred, **handed_on})
+        found = [self.store.find(ModelKey.of(task, *self.choice.used(task))) for task in wanted]
         if all(found):
             return [stored.forecaster for stored in found]
         return run_concurrently(self.spark, [partial(self.model, task) for task in wanted])
@@ -209,8 +224,8 @@ class ForecastRun:
     def backtest(self) -> DataFrame:
         """Per league, the picks by expected wins in the latest played season against the truth."""
         latest = F.col("season") == latest_period(self.team_table)
-        judged = self.wins_forecast.where(latest & F.col("playoff").isNotNull())
-        ranked = add_rank(judged, LEAGUE_SEASON, F.col("team_wins"), "place")
+        played = self.wins_forecast.where(latest & F.col("playoff").isNotNull())
+        ranked = add_rank(played, LEAGUE_SEASON, F.col("team_wins"), "place")
         outcome = ("playoff = 'Y'", f"place <= {PLAYOFF_PLACES}")
         figures = ranked.groupBy(*LEAGUE_SEASON).agg(
             F.expr("count(*) AS n_teams"),
@@ -220,8 +235,5 @@ class ForecastRun:
         )
         return self.outputs.write("backtest", figures)
 
-    def _model_key(self, task: Task) -> ModelKey:
-        return ModelKey.of(task, *self.choice.used(task))
-
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

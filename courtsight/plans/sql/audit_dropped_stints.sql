@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH explained AS (
     SELECT playerid, season, stint, tmid, m.lgid, count(*) AS copies,
            CASE WHEN NOT rates_defined THEN 'undefined_rate'
                 WHEN bioid IS NULL THEN 'unknown_player'
@@ -11,4 +11,4 @@ WITH judged AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (copies), copies - (reason = 'repeated')::INTEGER AS n_dropped
-FROM judged WHERE n_dropped > 0
+FROM explained WHERE n_dropped > 0

@@ -1,4 +1,4 @@
-"""Jobs that judge models only on seasons later than those they learned from."""
+"""Jobs that test models only on seasons later than those they learned from."""
 
 from __future__ import annotations
 

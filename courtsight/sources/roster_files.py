@@ -1,7 +1,7 @@
 """Roster CSV files as leagues deliver them: each with its own header, some with broken lines.
 
 Spark's CSV reader takes one header for all files and repairs stray quotes silently, so the lines
-are split and judged with native string functions instead.
+are split and checked with native string functions instead.
 """
 
 from __future__ import annotations
@@ -50,9 +50,9 @@ def roster_lines(files: DataFrame) -> DataFrame:
         .withColumns({column: _value(column) for column in ROSTER_HEADERS})
     )
     filled = reduce(and_, (F.col(column).isNotNull() for column in ROSTER_HEADERS))
-    judged = body.withColumn("is_good", filled & F.array_size("fields").eqNullSafe(F.col("width")))
+    checked = body.withColumn("is_good", filled & F.array_size("fields").eqNullSafe(F.col("width")))
     values = [F.when(F.col("is_good"), F.col(column)).alias(column) for column in ROSTER_HEADERS]
-    return judged.select("file_id", "line_no", "is_good", *values, "received_at", "raw_line")
+    return checked.select("file_id", "line_no", "is_good", *values, "received_at", "raw_line")
 
 
 def good_lines(lines: DataFrame) -> DataFrame:

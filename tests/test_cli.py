@@ -15,9 +15,10 @@ def test_a_report_is_shown_and_stored_with_its_options(spark, one_league, tmp_pa
     assert Outputs(spark, tmp_path).read("top_awarded").count() == 3
 
 
-def test_training_uses_the_models_that_are_named(spark, one_league, tmp_path):
+def test_named_models_are_trained_and_then_used_for_scoring(spark, one_league, tmp_path):
     models = ["eff=ridge:standard", "dpr=linear:None", "matchup=lasso:unit", "playoff=bayes:None"]
     main(["train_and_forecast", one_league, str(tmp_path), "--model", *models])
+    main(["score_new_season", one_league, str(tmp_path)])
     families = {path.parts[-4] for path in stored_models(tmp_path)}
     assert families == {"ridge", "linear", "lasso", "bayes"}
     wins = Outputs(spark, tmp_path).read("forecasts/teams").toArrow()["team_wins"].drop_null()

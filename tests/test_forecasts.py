@@ -111,12 +111,12 @@ def test_expected_wins_equal_scoring_every_pairing(trained):
 
 
 def test_the_backtest_counts_the_latest_played_season(trained):
-    judged = trained.table("forecasts/wins").query("season == 10").dropna(subset="playoff")
-    picked = judged.groupby("lgid").team_wins.rank(method="min", ascending=False) <= 8
-    qualified = judged.playoff == "Y"
+    played = trained.table("forecasts/wins").query("season == 10").dropna(subset="playoff")
+    picked = played.groupby("lgid").team_wins.rank(method="min", ascending=False) <= 8
+    qualified = played.playoff == "Y"
     backtest = trained.table("backtest", "lgid")
-    assert list(backtest.tp) == list((picked & qualified).groupby(judged.lgid).sum())
-    assert list(backtest.accuracy) == list((picked == qualified).groupby(judged.lgid).mean())
+    assert list(backtest.tp) == list((picked & qualified).groupby(played.lgid).sum())
+    assert list(backtest.accuracy) == list((picked == qualified).groupby(played.lgid).mean())
     assert qualified[picked].mean() > qualified[~picked].mean() + 0.15
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import replace
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
+from courtsight.ml import examples as examples_module
 from courtsight.ml import margins
 from courtsight.ml.examples import Examples, Fold, NoTrainingRows, Task, sliding_folds
 from courtsight.ml.families import FAMILIES
@@ -92,6 +94,16 @@ def test_a_single_season_leaves_nothing_to_learn_from(rows, model_name):
         fit_one(examples.training, model_name, "None")
 
 
+def test_partitions_that_are_computed_again_give_the_same_network(rows, monkeypatch):
+    monkeypatch.setattr(examples_module, "MAX_PARTITION_ROWS", 1000)
+    examples = Examples.of(BOWL, rows.repartition(5), stored=True)
+    kept = fit_one(examples, "neural", "None", passes=2)
+    # Without the cache every pass starts from the source, as it does after losing an executor.
+    monkeypatch.setattr(examples_module, "cached", nullcontext)
+    recomputed = fit_one(examples, "neural", "None", passes=2)
+    np.testing.assert_array_equal(recomputed.model.weights, kept.model.weights)
+
+
 def test_naive_bayes_abstains_without_both_classes(rows):
     examples = Examples.of(SLOPE, rows.where("slope = 1"), stored=True)
     scored = fit_one(examples.training, "bayes", "None").score(examples.holdout.rows, "output")

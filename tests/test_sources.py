@@ -111,7 +111,7 @@ def test_a_new_season_loads_from_export_headers(spark, tmp_path):
     ]
 
 
-def test_roster_lines_are_judged_by_their_own_header(spark):
+def test_roster_lines_are_read_by_their_own_header(spark):
     # Made up for the test: deliveries with every kind of damage.
     header = "playerID,year,stint,tmID,lgID"
     broken = ['a"b,11,0,T,L', '"a,11,0,T,L', '"a"b,11,0,T,L', "a,11,0,T", "a,11,0,T,L,x", " "]
