@@ -2,30 +2,27 @@
 
 Each pass replaces the loss by a parabola around the current model, gathers the weighted `Moments`
 of all rows and solves for the next model. That takes about ten passes where a gradient method
-takes hundreds, and all scalers share them. Kernels are approximated by similarities to a fixed
-number of landmark rows (Williams and Seeger, 2001), so every row counts at a constant cost.
+takes hundreds, and all scalers share them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from courtsight.ml.examples import Blocks, Examples
-from courtsight.ml.forecaster import MatrixModel
+from courtsight.ml.kernels import LANDMARKS, KernelModel, Landmarks
 from courtsight.ml.linear import LinearModel, lasso, ridge
 from courtsight.ml.moments import Moments, merge_packed
 from courtsight.ml.scaling import Scaling
 from courtsight.operators.summaries import Keyed
 
-LANDMARKS = 128
 MAX_PASSES = 25
-KERNELS = ("linear", "poly", "rbf", "sigmoid")
 
 
 class _Parabolas(NamedTuple):
@@ -71,64 +68,6 @@ def _huber(bend: float, labels: np.ndarray, outputs: np.ndarray) -> _Parabolas:
     return _Parabolas(loss, 1 / np.maximum(error, bend), labels)
 
 
-@dataclass(frozen=True)
-class Landmarks:
-    """Features whose dot products approximate a kernel."""
-
-    points: np.ndarray
-    kernel: str
-    gamma: float
-    degree: int
-    coef0: float
-    whitening: np.ndarray | None = None
-
-    @classmethod
-    def among(
-        cls,
-        points: np.ndarray,
-        kernel: str = "rbf",
-        gamma: str | float = "scale",
-        degree: int = 3,
-        coef0: float = 0.0,
-    ) -> Landmarks:
-        """`gamma` is a number, 'auto' for 1 / features, or 'scale' for that over their variance."""
-        if kernel not in KERNELS:
-            raise ValueError(f"unknown kernel '{kernel}'; choose from {KERNELS}")
-        if isinstance(gamma, str):
-            gamma = 1 / (points.shape[1] * {"auto": 1.0, "scale": points.var() or 1.0}[gamma])
-        landmarks = cls(np.unique(points, axis=0), kernel, float(gamma), degree, coef0)
-        strengths, directions = np.linalg.eigh(landmarks.similarities(landmarks.points))
-        kept = abs(strengths) > 1e-10 * abs(strengths).max()
-        return replace(landmarks, whitening=directions[:, kept] / np.sqrt(abs(strengths[kept])))
-
-    def similarities(self, features: np.ndarray) -> np.ndarray:
-        """The kernel between each row and each landmark."""
-        dots = features @ self.points.T
-        if self.kernel == "rbf":
-            lengths = (features**2).sum(axis=1)[:, None] + (self.points**2).sum(axis=1)
-            return np.exp(self.gamma * np.minimum(2 * dots - lengths, 0.0))
-        if self.kernel == "poly":
-            return (self.gamma * dots + self.coef0) ** self.degree
-        if self.kernel == "sigmoid":
-            return np.tanh(self.gamma * dots + self.coef0)
-        return dots
-
-    def transform(self, features: np.ndarray) -> np.ndarray:
-        """The features on which a linear model is a kernel model."""
-        return self.similarities(features) @ self.whitening
-
-
-@dataclass(frozen=True)
-class KernelModel(MatrixModel):
-    """A linear model of the similarities to some landmarks."""
-
-    landmarks: Landmarks
-    linear: LinearModel
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        return self.linear.predict(self.landmarks.similarities(features))
-
-
 def fit_linear_svc(
     examples: Examples, scalings: Sequence[Scaling], seed: int, C: float = 1.0, penalty: str = "l2"
 ) -> list[LinearModel]:

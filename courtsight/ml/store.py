@@ -15,8 +15,8 @@ from courtsight.ml.bayes import NaiveBayes
 from courtsight.ml.estimators import MllibModel
 from courtsight.ml.examples import Task
 from courtsight.ml.forecaster import Forecaster
+from courtsight.ml.kernels import KernelModel, Landmarks
 from courtsight.ml.linear import LinearModel
-from courtsight.ml.margins import KernelModel, Landmarks
 from courtsight.ml.neural import Network
 from courtsight.ml.scaling import Scaling
 from courtsight.ml.trees import Trees

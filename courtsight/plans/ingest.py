@@ -15,7 +15,7 @@ from courtsight.sources.csv_files import read_csv
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.roster_files import bad_lines, good_lines, roster_lines
 from courtsight.sources.schemas import HISTORY_TABLES, ROSTER_TABLES, SCHEMAS
-from courtsight.sources.tables import read_table, read_tables
+from courtsight.sources.tables import has_table, read_table, read_tables
 
 # The column by which each extended table is reconciled; it is null on every roster row.
 _CONTROL_MEASURES = {"players_teams": "points", "coaches": "won", "teams": "won"}
@@ -54,9 +54,11 @@ def append_new_season(
 ) -> DataFrame:
     """Store the history tables with the new season's rosters appended, and reconcile them.
 
-    The result is always built from the two inputs, so no rerun can append a season twice.
+    Tables without a roster pass through, so `extended` in the output folder is a whole history. It
+    is always built from the two inputs, so no rerun can append a season twice.
     """
-    history = read_tables(spark, data_dir, *ROSTER_TABLES.values())
+    present = [name for name in HISTORY_TABLES if has_table(spark, data_dir, name)]
+    history = read_tables(spark, data_dir, *present, *ROSTER_TABLES.values())
     rosters = {name: read_table(spark, data_dir, roster) for roster, name in ROSTER_TABLES.items()}
     extended = append_catalog(history, rosters)
     stored = Outputs(spark, output_dir).write_all(extended, prefix="extended/")

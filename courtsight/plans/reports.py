@@ -17,7 +17,7 @@ from courtsight.plans.result_log import metrics_by_scaler
 from courtsight.runtime import run_concurrently, small_frame
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.schemas import HISTORY_TABLES
-from courtsight.sources.tables import read_table, read_tables
+from courtsight.sources.tables import check_tables, read_table, read_tables
 
 MEASURED_TABLES = ("coaches", "players_teams", "players", "teams")
 
@@ -139,6 +139,7 @@ def explore_league_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The analysis entry point: store every exploratory report, and list their sizes."""
+    check_tables(spark, data_dir, HISTORY_TABLES)
     outputs = Outputs(spark, output_dir)
 
     def store(report) -> tuple[str, int]:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtsight.runtime import run_concurrently
 from courtsight.sources.folders import Folder
 from courtsight.sources.schemas import SCHEMAS
 
@@ -20,6 +23,11 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return loaded.path if loaded else f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the input folder holds a table."""
+    return Folder(spark, table_path(spark, data_dir, name)).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
@@ -47,18 +55,21 @@ def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
 
     A declared schema reads an absent column as nulls, which would silently empty a training set.
     """
-    problems = []
-    for name in names:
-        path = table_path(spark, data_dir, name)
-        if not Folder(spark, path).exists():
-            problems.append(f"{name}: nothing at {path}")
-            continue
-        found = {column.lower(): kind for column, kind in spark.read.parquet(path).dtypes}
-        for field in SCHEMAS[name]:
-            declared = field.dataType.simpleString()
-            if field.name not in found:
-                problems.append(f"{name}.{field.name} is missing")
-            elif found[field.name] != declared:
-                problems.append(f"{name}.{field.name} is {found[field.name]}, not {declared}")
-    if problems:
+    checks = [partial(_problems, spark, data_dir, name) for name in names]
+    if problems := list(chain.from_iterable(run_concurrently(spark, checks))):
         raise InputError("; ".join(problems))
+
+
+def _problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    path = table_path(spark, data_dir, name)
+    if not has_table(spark, data_dir, name):
+        return [f"{name}: nothing at {path}"]
+    found = {column.lower(): kind for column, kind in spark.read.parquet(path).dtypes}
+    problems = []
+    for field in SCHEMAS[name]:
+        declared = field.dataType.simpleString()
+        if field.name not in found:
+            problems.append(f"{name}.{field.name} is missing")
+        elif found[field.name] != declared:
+            problems.append(f"{name}.{field.name} is {found[field.name]}, not {declared}")
+    return problems

@@ -17,6 +17,7 @@ from courtsight.ml import margins
 from courtsight.ml.examples import Examples, Fold, NoTrainingRows, Task, sliding_folds
 from courtsight.ml.families import FAMILIES
 from courtsight.ml.forecaster import Forecaster
+from courtsight.ml.kernels import Landmarks
 from courtsight.ml.neural import ACTIVATIONS, Network
 from courtsight.ml.scaling import SCALERS, Scaling, fit_scalings
 from courtsight.ml.search import fit_one
@@ -160,7 +161,7 @@ def test_logistic_regression_reaches_its_optimum(rows, planted):
 @pytest.mark.parametrize("kernel", ["linear", "poly", "rbf"])
 def test_landmark_features_reproduce_their_kernel(kernel):
     points = np.random.default_rng(0).normal(size=(20, 4))
-    landmarks = margins.Landmarks.among(np.vstack([points, points]), kernel, "auto", 2, 1.0)
+    landmarks = Landmarks.among(np.vstack([points, points]), kernel, "auto", 2, 1.0)
     wanted = {
         "linear": points @ points.T,
         "poly": (points @ points.T / 4 + 1) ** 2,

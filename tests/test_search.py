@@ -22,9 +22,9 @@ from courtsight.ml.families import (
 )
 from courtsight.ml.search import Pair, SearchSpace, pairs_of, train_missing
 from courtsight.ml.store import ModelKey, ModelStore
-from courtsight.plans import leaderboards, regressors
+from courtsight.plans import leaderboards, regressors, result_log
 from courtsight.sources.outputs import Outputs
-from tests.helpers import as_pandas, assert_same_rows, stored_models
+from tests.helpers import as_pandas, assert_same_rows, rows_of, stored_models
 
 STRIPES = Task("stripes", "label", ("x", "y"), ("season", "id"))
 FEW_TREES = {"forest": grid(trees=[8]), "boosting": grid(trees=[3])}
@@ -101,6 +101,15 @@ def test_a_resumed_leaderboard_equals_an_uninterrupted_one(spark, one_league, tm
     assert alone.first().holdout_rmse == pytest.approx(unscaled.rmse)
 
 
+def test_logged_leaderboards_show_what_is_still_to_train(spark, one_league, tmp_path):
+    search, league = tmp_path / "search", str(tmp_path / "league")
+    leaderboards.resume_leaderboard(spark, one_league, search, ["ridge"], [["None", "unit"]])
+    for _ in range(2):
+        log = result_log.log_leaderboards(spark, search, league)
+    assert rows_of(log, "result_id", "run_id") == [(1, 1), (2, 1), (3, 2), (4, 2)]
+    assert result_log.pending_model_pairs(spark, league).count() == 2 * 196
+
+
 def test_the_playoff_leaderboard_measures_all_families_alike(spark, one_league):
     board = as_pandas(leaderboards.leaderboard_playoffs(spark, one_league, grids=FEW_TREES))
     assert len(board) == len(board.groupby(["model_name", "scaler"])) == 72

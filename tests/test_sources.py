@@ -98,6 +98,17 @@ def test_loaded_history_serves_as_input_for_other_jobs(spark, one_league, tmp_pa
     assert rows_of(coaches_won, "n_rows", "total") == rows_of(won)
     check_tables(spark, loaded, HISTORY_TABLES)
     assert_same_rows(reports.titles(spark, loaded), expected(one_league, "titles"))
+    assert reports.metrics_by_scaler(spark, loaded).isEmpty()
+
+
+def test_appending_twice_gives_the_same_whole_history(spark, one_league, tmp_path):
+    for _ in range(2):
+        ingest.append_new_season(spark, one_league, tmp_path)
+    extended = str(tmp_path / "extended")
+    check_tables(spark, extended, HISTORY_TABLES)
+    for name, sources in {"teams": ["teams", "roster_teams"], "players": ["players"]}.items():
+        sizes = [read_table(spark, one_league, source).count() for source in sources]
+        assert read_table(spark, extended, name).count() == sum(sizes)
 
 
 def test_a_new_season_loads_from_export_headers(spark, tmp_path):
