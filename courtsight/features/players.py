@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtsight.functions import basketball
 from courtsight.operators.lags import Lags, add_lags, next_rows
-from courtsight.operators.panel import append_by_name, latest_period
+from courtsight.operators.panel import append_by_name, append_future
 from courtsight.sources.schemas import STINT_KEY
 
 PLAYER_METRICS = ("fg_pct", "ft_pct", "ppg", "eff", "dpr")
@@ -75,19 +75,14 @@ def player_features(bios: DataFrame, stints: DataFrame, *kept: str) -> DataFrame
 
 
 def next_player_seasons(features: DataFrame) -> DataFrame:
-    """A row per player for the season after their last; `active` if that was the latest one."""
+    """A row per player for the season after their last, with the team that they began it with."""
     ahead = next_rows(features, PLAYER_LAGS, carried=["tmid", "lgid"])
-    active = (F.col("season") > latest_period(features)).alias("active")
-    return ahead.select("playerid", "season", "tmid", "lgid", active, *PLAYER_LAGS.columns)
+    return ahead.withColumn("stint", F.lit(0))
 
 
 def with_next_player_seasons(features: DataFrame, *, active_only: bool) -> DataFrame:
-    """The history followed by `next_player_seasons`, marked `is_future`, with null statistics."""
-    ahead = next_player_seasons(features)
-    if active_only:
-        ahead = ahead.where("active").drop("active")
-    future = ahead.withColumns({"stint": F.lit(0), "is_future": F.lit(True)})
-    return append_by_name([features.withColumn("is_future", F.lit(False)), future])
+    """The history followed by its `next_player_seasons`, as in `append_future`."""
+    return append_future(features, next_player_seasons, active_only=active_only)
 
 
 def roster_features(bios: DataFrame, stints: DataFrame, roster: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtsight.functions import basketball
 from courtsight.functions.arithmetic import stable_mean
 from courtsight.operators.lags import Lags, add_lags, lags_as_of, next_rows
-from courtsight.operators.panel import append_by_name, drop_copies, first_filled, latest_period
+from courtsight.operators.panel import append_future, drop_copies, first_filled
 from courtsight.sources.schemas import TEAM_KEY
 
 # The lagged team measures, each with the value that stands for "no earlier season".
@@ -88,21 +88,14 @@ def team_features(teams: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def next_team_seasons(features: DataFrame) -> DataFrame:
-    """A row per team for the season after its last; `active` if that was the latest one."""
+    """A row per team for the season after its last, named as then and as its own franchise."""
     ahead = next_rows(features, TEAM_LAGS, carried=["lgid", "confid", "tmname"])
-    ahead = ahead.withColumns(
-        {"franchid": F.col("tmid"), "active": F.col("season") > latest_period(features)}
-    )
-    return ahead.select("tmid", "season", "lgid", *TEAM_DETAILS, "active", *TEAM_LAGS.columns)
+    return ahead.withColumn("franchid", F.col("tmid"))
 
 
 def with_next_team_seasons(features: DataFrame, *, active_only: bool) -> DataFrame:
-    """The history followed by `next_team_seasons`, marked `is_future`, with null statistics."""
-    ahead = next_team_seasons(features)
-    if active_only:
-        ahead = ahead.where("active").drop("active")
-    future = ahead.withColumn("is_future", F.lit(True))
-    return append_by_name([features.withColumn("is_future", F.lit(False)), future])
+    """The history followed by its `next_team_seasons`, as in `append_future`."""
+    return append_future(features, next_team_seasons, active_only=active_only)
 
 
 def roster_team_features(roster_teams: DataFrame, features: DataFrame) -> DataFrame:

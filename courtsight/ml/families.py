@@ -21,18 +21,20 @@ Grids = Mapping[str, Sequence[Setting]]
 class Family:
     """How a kind of model is fitted: by passes over the examples, or solved from their moments.
 
-    A classifier has a `threshold`, above which its output means class 1.
+    A classifier has a `threshold`, above which its output means class 1. A `rescalable` model can
+    be moved to another scaling after it is fitted, and so need not wait for that to be learned.
     """
 
     fit: Callable[..., Sequence[Model]] | None = None
     solve: Callable[..., linear.LinearModel] | None = None
     threshold: float | None = None
+    rescalable: bool = False
 
 
 REGRESSORS = {
     "linear": Family(solve=linear.least_squares),
-    "forest": Family(trees.fit_forest),
-    "boosting": Family(trees.fit_boosting),
+    "forest": Family(trees.fit_forest, rescalable=True),
+    "boosting": Family(trees.fit_boosting, rescalable=True),
     "kernel": Family(margins.fit_kernel_regressor),
     "ridge": Family(solve=linear.ridge),
     "lasso": Family(solve=linear.lasso),

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from courtsight.ml.examples import FOLD_WIDTHS, Examples, Fold, sliding_folds
 from courtsight.ml.families import DEFAULT_GRIDS, FAMILIES, Family, Grids, Setting
-from courtsight.ml.forecaster import Forecaster
+from courtsight.ml.forecaster import Forecaster, Model
 from courtsight.ml.moments import SeasonMoments
-from courtsight.ml.scaling import SCALERS, fit_scalings
+from courtsight.ml.scaling import SCALERS, Scaling, fit_scalings
 from courtsight.ml.store import ModelKey, ModelStore, StoredModel
 from courtsight.operators.metrics import (
     ERROR_MEASURES,
@@ -28,7 +28,7 @@ from courtsight.operators.metrics import (
 )
 from courtsight.operators.panel import append_labelled
 from courtsight.operators.statistics import Span
-from courtsight.runtime import cached, materialize, run_concurrently, small_frame
+from courtsight.runtime import cached, materialize, run_concurrently, small_frame, stage
 
 DEFAULT_SEED = 42
 
@@ -95,30 +95,24 @@ def fit_one(
     return tuner.fit(model_name, [scaler], setting)[scaler]
 
 
+class _Shared(NamedTuple):
+    scalings: dict[tuple[str, Span], Scaling]
+    moments: SeasonMoments | None
+
+
 class Tuner:
     """Chooses settings on past-only folds of the training examples, and fits them.
 
-    What the pairs can share is learned once, up front: every scaler on every fold, and the moments
-    from which all linear fits and their fold scores follow without another pass.
+    What the pairs can share is learned once: every scaler on every fold, and the moments from which
+    all linear fits and their fold scores follow without another pass.
     """
 
     def __init__(self, training: Examples, pairs: Sequence[Pair], space: SearchSpace):
-        self._training, self._space = training, space
-        names, scalers = {pair.model_name for pair in pairs}, {pair.scaler for pair in pairs}
-        has_choice = any(len(space.settings(name)) > 1 for name in names)
+        self._training, self._pairs, self._space = training, pairs, space
+        self._spark = training.rows.sparkSession
+        has_choice = any(len(space.settings(pair.model_name)) > 1 for pair in pairs)
         self._folds = sliding_folds(list(training.seasons), space.fold_widths) if has_choice else []
 
-        task, rows = training.task, training.rows
-        spans = sorted({training.span, *(fold.training_span for fold in self._folds)})
-        is_linear = any(FAMILIES[name].solve for name in names)
-        self._scalings, self._moments = run_concurrently(
-            rows.sparkSession,
-            [
-                lambda: fit_scalings(rows, task.features, sorted(scalers), spans),
-                lambda: SeasonMoments(task, rows, by_row="unit" in scalers) if is_linear else None,
-            ],
-        )
-
     def validate(self, model_name: str, scalers: Sequence[str]) -> dict[str, list[Validation]]:
         """Per scaler, each setting's R-squared, or accuracy for a classifier, on every fold.
 
@@ -131,7 +125,7 @@ class Tuner:
         if FAMILIES[model_name].solve:
             outcomes = [job() for job in jobs]
         else:
-            outcomes = run_concurrently(self._training.rows.sparkSession, jobs)
+            outcomes = run_concurrently(self._spark, jobs)
 
         validations = {scaler: [Validation(s, []) for s in settings] for scaler in scalers}
         for (number, _), scores in zip(trials, outcomes):
@@ -145,12 +139,35 @@ class Tuner:
     ) -> dict[str, Forecaster]:
         """Per scaler, one setting fitted on a fold's `span` or on all training examples."""
         family, span = FAMILIES[model_name], span or self._training.span
-        scalings = [self._scalings[scaler, span] for scaler in scalers]
+
+        def fitted(under: Sequence[Scaling]) -> Sequence[Model]:
+            return family.fit(self._training.within(span), under, self._space.seed, **setting)
+
+        def scalings() -> list[Scaling]:
+            return [self._shared.scalings[scaler, span] for scaler in scalers]
+
         if family.solve:
-            models = [family.solve(self._moments.within(span, s), **setting) for s in scalings]
+            moments = [self._shared.moments.within(span, scaling) for scaling in scalings()]
+            models = [family.solve(scaled, **setting) for scaled in moments]
+        elif family.rescalable:
+            unlearned = [Scaling.of(scaler, self._training.task.features) for scaler in scalers]
+            grown, learned = run_concurrently(self._spark, [partial(fitted, unlearned), scalings])
+            models = [model.rescaled(scaling) for model, scaling in zip(grown, learned)]
         else:
-            models = family.fit(self._training.within(span), scalings, self._space.seed, **setting)
-        return dict(zip(scalers, map(Forecaster, scalings, models)))
+            models = fitted(scalings())
+        return dict(zip(scalers, map(Forecaster, scalings(), models)))
+
+    @stage
+    def _shared(self) -> _Shared:
+        task, rows = self._training.task, self._training.rows
+        scalers = sorted({pair.scaler for pair in self._pairs})
+        spans = sorted({self._training.span, *(fold.training_span for fold in self._folds)})
+        is_linear = any(FAMILIES[pair.model_name].solve for pair in self._pairs)
+        jobs = [
+            lambda: fit_scalings(rows, task.features, scalers, spans),
+            lambda: SeasonMoments(task, rows, by_row="unit" in scalers) if is_linear else None,
+        ]
+        return _Shared(*run_concurrently(self._spark, jobs))
 
     def _score(
         self, model_name: str, scalers: Sequence[str], setting: Setting, fold: Fold
@@ -159,7 +176,7 @@ class Tuner:
         fitted = self.fit(model_name, scalers, setting, fold.training_span)
         if family.solve:
             return {
-                scaler: one.model.r2(self._moments.within(fold.test_span, one.scaling))
+                scaler: one.model.r2(self._shared.moments.within(fold.test_span, one.scaling))
                 for scaler, one in fitted.items()
             }
         outputs = _outputs(self._training.within(fold.test_span), fitted)

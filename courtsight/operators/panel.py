@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +60,27 @@ def split_latest_period(rows: DataFrame, period: str = "season") -> tuple[DataFr
     return rows.where(F.col(period) < F.lit(latest)), rows.where(F.col(period) == F.lit(latest))
 
 
+def append_future(
+    history: DataFrame,
+    next_rows: Callable[[DataFrame], DataFrame],
+    *,
+    active_only: bool,
+    period: str = "season",
+) -> DataFrame:
+    """The history and, marked `is_future`, the `next_rows` that follow each entity's last period.
+
+    An entity is active if it appears in the table's greatest period. With `active_only`, no other
+    period is even looked at; without, the future rows tell whether they are `active`.
+    """
+    latest = latest_period(history, period)
+    if active_only:
+        future = next_rows(history.where(F.col(period) == latest))
+    else:
+        future = next_rows(history).withColumn("active", F.col(period) > latest)
+    parts = {False: history, True: future}
+    return append_by_name(rows.withColumn("is_future", F.lit(flag)) for flag, rows in parts.items())
+
+
 def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in `order`.
 

@@ -94,7 +94,7 @@ def test_next_season_keeps_the_first_team_and_tells_retired_players(spark):
     bios = players.biographies(table(spark, "players", [person("a"), person("b")]))
     stints = [stint("a", 2), stint("b", 5, 1, "Z"), stint("b", 5, 2, "A", points=200)]
     features = players.player_features(bios, table(spark, "players_teams", stints))
-    ahead = players.next_player_seasons(features)
+    ahead = players.with_next_player_seasons(features, active_only=False).where("is_future")
     assert rows_of(ahead, "playerid", "season", "tmid", "active", "ppg_lag_1", "ppg_lag_2") == [
         ("a", 3, "T", False, 10, 0),
         ("b", 6, "Z", True, 20, 10),
