@@ -85,6 +85,7 @@ def approximate_neighbors(
     reach `recall` is measured on a sample of queries with exact answers. A query whose cells hold
     fewer than `k` rows is answered exactly.
     """
+    references = materialize(_first_at_each_point(references, k), "references")
     size, asked = references.count(), queries.count()
     if size <= ROWS_PER_CELL or not asked:
         return _search_everything(queries, references, k)
@@ -107,6 +108,13 @@ def approximate_neighbors(
     return found.join(answered, key, "left_semi").unionByName(rest)
 
 
+def _first_at_each_point(references: DataFrame, k: int) -> DataFrame:
+    """No cell can split rows that lie at one point, but only the first `k` can win their tie."""
+    tie_order = [name for name in references.columns if name != "point"]
+    place = F.row_number().over(Window.partitionBy("point").orderBy(*tie_order))
+    return references.withColumn("_place", place).where(f"_place <= {k}").drop("_place")
+
+
 def _search_everything(queries: DataFrame, references: DataFrame, k: int) -> DataFrame:
     """Exact neighbours across the table, for when one of the two sides is small."""
     sides = (rows.withColumn("_all", F.lit(0)) for rows in (queries, references))

@@ -79,7 +79,7 @@ def test_exact_neighbours_with_many_ties(spark, limit):
     assert rows_of(found, "metric", "query", "neighbor_rank", "other") == sorted(wanted)
 
 
-@pytest.mark.parametrize(("size", "distinct"), [(3, 3), (400, 2), (3000, 3000)])
+@pytest.mark.parametrize(("size", "distinct"), [(3, 3), (400, 2), (3000, 100), (3000, 3000)])
 def test_approximate_neighbours_reach_their_recall(spark, size, distinct):
     random = np.random.default_rng(1)
     asked = random.normal(size=(150, 12))
