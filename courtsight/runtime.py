@@ -82,13 +82,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "stage", compression: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder, so a lost executor costs only a re-read."""
     spark = rows.sparkSession
     path = fresh_folder(spark, label)
     _scratch_tables.append(path)
     # Dictionaries are slow to build for measures, and these files are read only a few times.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -37,6 +37,10 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> Folder:
+        """The same folder by its full path, file system included."""
+        return Folder(self.spark, self._file_system.makeQualified(self._location).toString())
+
     def exists(self) -> bool:
         """Whether a file or folder lies at this path."""
         return self._file_system.exists(self._location)
