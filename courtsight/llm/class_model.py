@@ -162,7 +162,8 @@ class ClassModel:
 
         ends = self.transitions[:, _BOUNDARY].sum()
         n_tokens = F.col("n_words") + 1
-        log_counts = F.col("log_count") + math.log10(ends + self.smoothing)
+        of_unknown = (F.col("n_words") - F.col("known")) * math.log10(self.smoothing)
+        log_counts = F.col("log_count") + of_unknown + math.log10(ends + self.smoothing)
         log_total = math.log10(self.tokens + self.smoothing * (self.types.sum() + 1))
         score = log_counts + F.col("by_class")
         return sums.select(
