@@ -33,9 +33,10 @@ _MANIFEST = "manifest.json"
 
 @dataclass(frozen=True)
 class Level:
-    """One suffix array: the name of its table, and its number of entries."""
+    """One suffix array: the name and the columns of its table, and its number of entries."""
 
     name: str
+    columns: str
     entries: int
 
     @property
@@ -128,8 +129,9 @@ class SuffixIndex:
 
         Where the levels held a prefix just once, its `place` is given, as that is now matched too.
         """
-        scanned = self._read(newest).selectExpr("prefix", "occurrences", "0L AS earlier")
-        scanned = scanned.withColumn("place", F.lit(None))
+        scanned = self._read(newest)
+        no_place = F.lit(None).cast(scanned.schema["place"].dataType)
+        scanned = scanned.withColumns({"earlier": F.lit(0), "place": no_place})
         for level in self.manifest.levels:
             older = self._read(level).toDF("prefix", "in_level", "place_in_level")
             scanned = scanned.join(older.hint("merge"), "prefix", "left").selectExpr(
@@ -138,9 +140,8 @@ class SuffixIndex:
                 "earlier + coalesce(in_level, 0) AS earlier",
                 "coalesce(place_in_level, place) AS place",
             )
-        place_type = self._files(newest).schema["place"].dataType
-        alone = F.expr("if(earlier = 1, place, NULL)").cast(place_type)
-        return scanned.where("occurrences + earlier > 1").select("prefix", alone.alias("place"))
+        repeated = scanned.where("occurrences + earlier > 1")
+        return repeated.selectExpr("prefix", "if(earlier = 1, place, NULL) AS place")
 
     def _merge(self, newer: Level, older: Level) -> Level:
         other = self._read(older).toDF("prefix", "further", "other_place")
@@ -160,19 +161,16 @@ class SuffixIndex:
         writer = writer.option("parquet.enable.dictionary", False)
         with self._passing_table() as table:
             writer.saveAsTable(table, "parquet", path=folder.path, compression=COMPRESSION)
-            level = Level(name, self._spark.table(table).count())
+            written = self._spark.table(table)
+            level = Level(name, written.schema.toDDL(), written.count())
         self._own_levels[level] = folder
         return level
 
-    def _files(self, level: Level) -> DataFrame:
-        return self._spark.read.parquet((self._folder / level.name).path)
-
     def _read(self, level: Level) -> DataFrame:
-        columns = self._files(level).schema.toDDL()
         layout = f"CLUSTERED BY (prefix) SORTED BY (prefix) INTO {self.manifest.buckets} BUCKETS"
         with self._passing_table() as table:
-            statement = f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {{path}}"
-            self._spark.sql(statement, path=(self._folder / level.name).path)
+            statement = f"CREATE TABLE {table} ({level.columns}) USING parquet {layout}"
+            self._spark.sql(statement + " LOCATION {path}", path=(self._folder / level.name).path)
             return self._spark.table(table)
 
     @contextmanager
