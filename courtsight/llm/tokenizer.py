@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
+import struct
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +25,13 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 200
+# A run of Latin, Greek or Cyrillic letters, with or without a space before it.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+")
+# The byte-level alphabet: a visible Latin-1 byte stands for itself, and the others follow from 256.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 
 class Encoder:
@@ -39,6 +47,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._by_word = _never_merges_words(self._tokenizer)
         self._remembered: dict[str, bytes] = {}
 
@@ -57,14 +66,16 @@ class Encoder:
         known = self._remembered
         if len(known) > _MAX_REMEMBERED_WORDS or not self._by_word:
             known.clear()
-        missing = [word for word in words if word not in known]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            some = missing[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            known.update(zip(some, (ids[a:b] for a, b in pairwise(bounds.tolist()))))
-        return [known[word] for word in words]
+        return [known.get(word) or known.setdefault(word, self._new_ids(word)) for word in words]
+
+    def _new_ids(self, word: str) -> bytes:
+        if self._by_word and _PLAIN_WORD.fullmatch(word):
+            # The pattern would leave it whole, and asking the model directly is far cheaper.
+            spelled = codecs.charmap_decode(word.encode(), "strict", _BYTE_ALPHABET)[0]
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def encoder_factory(spark: SparkSession, vocabulary: str | None = None) -> Callable[[], Encoder]:
@@ -101,15 +112,18 @@ def _never_merges_words(tokenizer: Tokenizer) -> bool:
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Positions that no token crosses, among them the `bounds` of the texts.
 
-    The byte-level pattern always starts anew where an ASCII letter meets an ASCII non-letter, and
-    at a space beside a visible character. It may split further, which is left to the tokenizer.
+    The byte-level pattern always starts anew where an ASCII letter meets an ASCII non-letter, at a
+    space beside a visible character, and after a single line break between two visible ones. It may
+    split further, which is left to the tokenizer.
     """
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    visible = (data > 0x20) & (data < 0x7F)
+    # The second range holds the first bytes of U+00C0 to U+0FFF, none of which is white space.
+    visible = (data > 0x20) & (data < 0x7F) | (data >= 0xC3) & (data <= 0xE0)
     space = data == 0x20
     is_cut = np.zeros(len(data) + 1, dtype=bool)
     is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80) | visible[:-1] & space[1:]
     is_cut[:-2] |= space[:-1] & visible[1:]
+    is_cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 

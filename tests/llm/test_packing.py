@@ -72,6 +72,13 @@ def test_encoding_by_words_gives_the_ids_of_the_tokenizer(name, texts):
     assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_early_code_point_is_encoded_as_by_the_tokenizer():
+    plain, encoder = tokenizers_of(DEFAULT_VOCABULARY)
+    text = "".join(f" a{chr(point)}{chr(point)}s {chr(point)}" for point in range(0x600))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)))
 def test_the_plan_over_counts_is_best_fit_decreasing(histogram):
     loads, ranks = defaultdict(int), defaultdict(list)
