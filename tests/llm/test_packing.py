@@ -111,8 +111,10 @@ def test_odd_rows_are_cut_packed_and_assembled_without_loss(spark):
 
 
 def test_slots_ignore_partitioning_and_keep_further_columns(spark):
-    columns = ("id doc_id", "0 piece", "if(id % 3 = 0, 7, id % 19 + 1) length", "-id rank", "1 offset")
-    first, second = (pack_pieces(spark.range(0, 1500, 1, n).selectExpr(*columns), 20) for n in (1, 7))
+    pieces = spark.range(1500).selectExpr(
+        "id doc_id", "0 piece", "if(id % 3 = 0, 7, id % 19 + 1) length", "-id rank", "1 offset"
+    )
+    first, second = (pack_pieces(pieces.repartition(n), 20) for n in (1, 7))
     assert rows_of(first) == rows_of(second)
     assert first.where("rank = -doc_id").count() == 1500
     assert_best_fit(first, 20)

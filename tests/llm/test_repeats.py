@@ -30,7 +30,7 @@ from tests.llm.helpers import (
 def by_brute_force(docs: list[Doc], length: int) -> list[tuple]:
     """Per document: its id, the bytes that stay and the removed runs."""
     texts = [(doc.text or "").encode() for doc in docs]
-    windows = [[hash(text[n : n + length]) for n in range(len(text) - length + 1)] for text in texts]
+    windows = [[hash(t[n : n + length]) for n in range(len(t) - length + 1)] for t in texts]
     counts = Counter(window for own in windows for window in own)
     results = []
     for doc, text, own in zip(docs, texts, windows):
