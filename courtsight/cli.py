@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from courtsight.ml.examples import NoTrainingRows
-from courtsight.ml.families import FAMILIES, FULL_GRIDS
+from courtsight.ml.families import FAMILIES, FULL_GRIDS, Setting
 from courtsight.ml.scaling import SCALERS
 from courtsight.ml.search import Pair, pairs_of
 from courtsight.plans import (
     baselines,
     classifiers,
+    fixtures,
     forecasts,
     ingest,
     leaderboards,
@@ -40,6 +42,7 @@ from courtsight.streaming.runner import Pace
 JOB_MODULES = (
     forecasts,
     new_season,
+    fixtures,
     reports,
     ingest,
     quality,
@@ -100,12 +103,14 @@ def _keywords(job: Callable[..., DataFrame], options: dict) -> dict:
     accepted = inspect.signature(job).parameters
     keywords = {name: value for name, value in options.items() if name in accepted}
     if "pace" in accepted:
-        keywords["pace"] = Pace(options["files_per_batch"], options["every"])
-    if "grids" in accepted and options["tune"]:
-        keywords["grids"] = {family: FULL_GRIDS[family] for family in options["tune"]}
+        keywords["pace"] = Pace(*map(options.get, ("files_per_batch", "every", "kept_versions")))
+    tuned = {family: FULL_GRIDS[family] for family in options.get("tune", ())}
+    if "grids" in accepted and tuned:
+        keywords["grids"] = tuned
     if "choice" in accepted:
         compared = {task: pairs_of(TASK_FAMILIES[task]) for task in options["compare"]}
-        keywords["choice"] = ModelChoice(dict(options["model"]), compared)
+        preferred, forests = dict(options["model"]), dict(options["forest"])
+        keywords["choice"] = ModelChoice(preferred, compared, tuned, forests)
     return keywords
 
 
@@ -127,17 +132,22 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer one of a job's parameters on the command line."""
     add, kind = command.add_argument, {"int": int, "float": float, "str": str}
+    if parameter.name in ("grids", "choice"):
+        about = "families to tune over their complete grids"
+        add("--tune", nargs="+", default=[], choices=FAMILIES, metavar="FAMILY", help=about)
     if parameter.name == "pace":
         add("--every", help="keep running, and look for files at an interval such as '1 minute'")
         add("--files-per-batch", type=int, default=Pace.files_per_batch)
-    elif parameter.name == "grids":
-        about = "families to tune over their complete grids"
-        add("--tune", nargs="+", choices=FAMILIES, metavar="FAMILY", help=about)
+        add("--kept-versions", type=int, default=Pace.kept_versions)
     elif parameter.name == "choice":
         about = "the model to forecast a task with, such as playoff=boosting:unit"
         add("--model", nargs="+", default=[], type=_named_model, help=about)
         about = "tasks for which every family is trained under every scaler"
         add("--compare", nargs="+", default=[], choices=TASK_FAMILIES, help=about)
+        about = "a task's forest as TASK=TREES:DEPTH:LEAF, such as eff=200:20:2 or dpr=100:none:1"
+        add("--forest", nargs="+", default=[], type=_named_forest, help=about)
+    elif parameter.annotation == "bool":
+        add(f"--{parameter.name.replace('_', '-')}", action="store_true")
     elif parameter.default is not parameter.empty:
         item = parameter.annotation.removeprefix("Sequence[").removesuffix("]")
         if item in kind:
@@ -156,3 +166,11 @@ def _named_model(text: str) -> tuple[str, Pair]:
     if model_name not in TASK_FAMILIES.get(task, ()) or scaler not in SCALERS:
         raise argparse.ArgumentTypeError(f"'{text}' is no known TASK=FAMILY:SCALER")
     return task, Pair(model_name, scaler)
+
+
+def _named_forest(text: str) -> tuple[str, Setting]:
+    named = re.fullmatch(r"(\w+)=([1-9]\d*):(?:none|([1-9]\d*)):([1-9]\d*)", text)
+    if not named or named[1] not in TASK_FAMILIES:
+        raise argparse.ArgumentTypeError(f"'{text}' is no known TASK=TREES:DEPTH:LEAF")
+    task, *sizes = named.groups()
+    return task, dict(zip(("trees", "depth", "leaf"), (size and int(size) for size in sizes)))

@@ -85,10 +85,15 @@ def with_next_player_seasons(features: DataFrame, *, active_only: bool) -> DataF
     return append_future(features, next_player_seasons, active_only=active_only)
 
 
-def roster_features(bios: DataFrame, stints: DataFrame, roster: DataFrame) -> DataFrame:
-    """The lags of an unplayed season's roster rows, from a history filtered as in training."""
+def roster_careers(bios: DataFrame, stints: DataFrame, roster: DataFrame) -> DataFrame:
+    """The history as in training and, marked `on_roster`, an unplayed season; all with lags."""
     history = rated_stints(stints).withColumn("on_roster", F.lit(False))
     entries = roster.select(*STINT_IDS, F.lit(True).alias("on_roster"))
     history_first = replace(PLAYER_LAGS, within_period=(*PLAYER_LAGS.within_period, "on_roster"))
-    lagged = add_lags(append_by_name([history, entries]), history_first, entities=bios)
+    return add_lags(append_by_name([history, entries]), history_first, entities=bios)
+
+
+def roster_features(bios: DataFrame, stints: DataFrame, roster: DataFrame) -> DataFrame:
+    """The lags of an unplayed season's roster rows."""
+    lagged = roster_careers(bios, stints, roster)
     return lagged.where("on_roster").select(*STINT_IDS, *PLAYER_LAGS.columns)

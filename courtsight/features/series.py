@@ -49,15 +49,17 @@ def side_columns(features: Sequence[str]) -> tuple[str, ...]:
     return tuple(f"{name}_{side}" for side in SIDES for name in features)
 
 
-def attach_sides(fixtures: DataFrame, teams: DataFrame, features: Sequence[str]) -> DataFrame:
+def attach_sides(
+    fixtures: DataFrame, teams: DataFrame, features: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Add both sides' features to any list of `season`, `team1` and `team2`.
 
-    A fixture with a side that `teams` lacks in that season is dropped.
+    A fixture with a side that `teams` lacks in that season is dropped, unless `how` is 'left'.
     """
     joined = fixtures
     for side in SIDES:
         renamed = [f"{name} AS {name}_{side}" for name in features]
         joined = joined.join(
-            teams.selectExpr("season", f"tmid AS {side}", *renamed), ["season", side]
+            teams.selectExpr("season", f"tmid AS {side}", *renamed), ["season", side], how
         )
     return joined.select(*fixtures.columns, *side_columns(features))

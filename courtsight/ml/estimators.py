@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,7 +14,6 @@ from courtsight.ml.examples import Examples
 from courtsight.ml.forecaster import Model
 from courtsight.ml.scaling import Scaling
 from courtsight.operators.panel import is_complete
-from courtsight.operators.summaries import as_vector
 
 
 @dataclass(frozen=True)
@@ -27,8 +26,8 @@ class MllibModel(Model):
         scored = self.pipeline.transform(_with_vector(rows, scaling))
         is_classifier = "probability" in scored.columns
         value = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-        known = F.when(is_complete(scaling.columns), value)
-        return scored.select(*rows.columns, known.alias(output))
+        scored = scored.withColumn(output, F.when(is_complete(scaling.columns), value))
+        return scored.selectExpr(*[f"`{name}`" for name in dict.fromkeys([*rows.columns, output])])
 
 
 def fit_estimator(
@@ -38,14 +37,18 @@ def fit_estimator(
     if estimator.hasParam("seed"):
         setting = {"seed": seed, **setting}
     configured = estimator.copy({estimator.getParam(name): setting[name] for name in setting})
-    features = [f"features[{n}] AS {name}" for n, name in enumerate(examples.task.features)]
-    rows = examples.shuffled(seed).selectExpr("label", *features)
     pipeline = Pipeline(stages=[configured])
-    return [MllibModel(pipeline.fit(_with_vector(rows, scaling))) for scaling in scalings]
+    return [MllibModel(pipeline.fit(training_vectors(examples, one, seed))) for one in scalings]
+
+
+def training_vectors(examples: Examples, scaling: Scaling, seed: int) -> DataFrame:
+    """The scaled `features` and the `label` of all examples, in their repeatable random order."""
+    scaled = replace(examples, rows=scaling.apply(examples.rows))
+    return scaled.shuffled(seed).withColumn("features", array_to_vector(F.col("features")))
 
 
 def _with_vector(rows: DataFrame, scaling: Scaling) -> DataFrame:
     """Add the scaled `features`. MLlib fails on a null, so 0 stands in for one."""
     scaled = [f"_x{number}" for number in range(len(scaling.columns))]
-    filled = scaling.apply(rows, scaled).fillna(0.0, scaled)
-    return filled.withColumn("features", array_to_vector(as_vector(scaled)))
+    filled = F.expr(f"array({', '.join(f'coalesce({name}, 0D)' for name in scaled)})")
+    return scaling.apply(rows, scaled).withColumn("features", array_to_vector(filled))

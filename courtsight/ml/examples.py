@@ -164,19 +164,18 @@ class Examples:
             raise NoTrainingRows(f"task '{self.task.name}' needs examples of two seasons or more")
         return self
 
-    def shuffled(self, seed: int, shard: int = 0, shards: int = 1) -> DataFrame:
+    def shuffled(self, seed: int, partitions: int | None = None) -> DataFrame:
         """`features` and `label` in a random order that only the keys and the seed decide.
 
         Random models depend on which row lies where, so this is what makes them repeatable, also
-        when a lost partition is computed again. The rows can be dealt into disjoint `shards`.
+        when a lost partition is computed again.
         """
         drawn = self.require_rows().rows.select(
             as_vector(self.task.features).alias("features"),
             F.expr(f"double({self.task.label}) AS label"),
             self._lot(seed).alias("lot"),
         )
-        dealt = drawn.where(f"pmod(lot, {shards}) = {shard}")
-        dealt = dealt.repartition(math.ceil(self.partitions / shards), "lot")
+        dealt = drawn.repartition(partitions or self.partitions, "lot")
         return dealt.sortWithinPartitions("lot", "label").drop("lot")
 
     def draw(self, count: int, seed: int) -> np.ndarray:
@@ -192,15 +191,16 @@ class Examples:
         return mean, deviation or 1.0
 
     @contextmanager
-    def scans(self, seed: int) -> Iterator[Scan]:
+    def scans(self, seed: int, partitions: int | None = None) -> Iterator[Scan]:
         """Cache the `shuffled` examples, and give a function that summarizes them in one pass."""
-        with cached(self.shuffled(seed)) as rows:
+        partitions = partitions or self.partitions
+        with cached(self.shuffled(seed, partitions)) as rows:
 
             def scan(of_partition: Callable[[Blocks], Keyed], merge: Merge):
                 def of_batches(batches: Iterator[pa.RecordBatch]) -> Keyed:
                     return of_partition((as_matrix(b[0]), b[1].to_numpy()) for b in batches)
 
-                return summarize(rows, of_batches, merge, self.partitions)
+                return summarize(rows, of_batches, merge, partitions)
 
             yield scan
 

@@ -21,20 +21,22 @@ Grids = Mapping[str, Sequence[Setting]]
 class Family:
     """How a kind of model is fitted: by passes over the examples, or solved from their moments.
 
-    A classifier has a `threshold`, above which its output means class 1. A `rescalable` model can
-    be moved to another scaling after it is fitted, and so need not wait for that to be learned.
+    A classifier has a `threshold`, above which its output means class 1. A `scale_free` model is
+    the same under any column-wise scaling, and so need not wait for one to be learned. Settings
+    that differ only in the fields `applied_later` share one fit.
     """
 
     fit: Callable[..., Sequence[Model]] | None = None
     solve: Callable[..., linear.LinearModel] | None = None
     threshold: float | None = None
-    rescalable: bool = False
+    scale_free: bool = False
+    applied_later: tuple[str, ...] = ()
 
 
 REGRESSORS = {
     "linear": Family(solve=linear.least_squares),
-    "forest": Family(trees.fit_forest, rescalable=True),
-    "boosting": Family(trees.fit_boosting, rescalable=True),
+    "forest": Family(trees.fit_forest, scale_free=True),
+    "boosting": Family(trees.fit_boosting, scale_free=True),
     "kernel": Family(margins.fit_kernel_regressor),
     "ridge": Family(solve=linear.ridge),
     "lasso": Family(solve=linear.lasso),
@@ -45,7 +47,7 @@ CLASSIFIERS = {
     "bayes": Family(bayes.fit_bayes, threshold=0.0),
     "neighbors": Family(votes.fit_neighbors, threshold=0.5),
     "kernel_svc": Family(margins.fit_kernel_classifier, threshold=0.0),
-    "voting": Family(votes.fit_voting, threshold=0.5),
+    "voting": Family(votes.fit_voting, threshold=0.5, applied_later=("voting",)),
 }
 FAMILIES = {**REGRESSORS, **CLASSIFIERS}
 
@@ -57,8 +59,8 @@ def grid(**choices: Sequence) -> list[Setting]:
 
 PENALTIES = (0.1, 1.0, 10.0)
 
-# The linear families are tuned in full, which costs one pass. Any other family costs a fit per
-# setting and fold, so it gets one sound setting.
+# What a forecast uses unless it is asked to tune. The linear families are tuned even so, because
+# that costs one pass.
 DEFAULT_GRIDS = {
     "linear": grid(intercept=[True, False]),
     "forest": grid(trees=[200], depth=[5], leaf=[4], features_per_split=["onethird"]),
@@ -74,6 +76,20 @@ DEFAULT_GRIDS = {
     "voting": grid(voting=["soft"]),
 }
 
+# What a comparison tunes by default. Each setting costs a fit on every fold, so a family gets two
+# small models that differ in what matters most to it.
+COMPACT_GRIDS = {
+    **DEFAULT_GRIDS,
+    "forest": grid(trees=[10], depth=[4, 7], leaf=[4], features_per_split=["onethird"]),
+    "boosting": grid(trees=[5], rate=[0.5], depth=[2, 3]),
+    "kernel": grid(C=[1.0, 10.0], kernel=["rbf"], landmarks=[48], tol=[0.01]),
+    "neural": grid(hidden=[[100]], activation=["relu"], rate=[0.002, 0.01], steps=[32], tol=[0.02]),
+    "linear_svc": grid(C=[0.1, 1.0], penalty=["l2"], tol=[0.01]),
+    "neighbors": grid(k=[5, 9], weights=["uniform"], metric=["euclidean"]),
+    "kernel_svc": grid(C=[1.0, 10.0], kernel=["rbf"], landmarks=[48], tol=[0.01]),
+    "voting": grid(voting=["soft", "hard"], trees=[10]),
+}
+
 # The complete search spaces. A kernel is combined only with the settings that it reads.
 _COSTS, _GAMMAS, _OFFSETS = (0.1, 1.0, 10.0, 100.0, 1000.0), ("scale", "auto"), (0, 1, 2, 3)
 _KERNEL_GRID = [

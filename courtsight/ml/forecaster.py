@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtsight.ml.scaling import Scaling
+from courtsight.operators.panel import append_labelled
 from courtsight.operators.round_robin import Factors, wins_by_factors, wins_by_prediction
 from courtsight.operators.summaries import as_matrix, as_vector
 
@@ -23,9 +24,17 @@ class Model(ABC):
     def score(self, rows: DataFrame, scaling: Scaling, output: str) -> DataFrame:
         """Add the model's output for each row; it is null where a feature is."""
 
-    def factors(self, scaling: Scaling) -> Factors | None:
-        """The model as products of a term for each half of its raw features, if it is that."""
-        return None
+    def outputs(self, rows: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
+        """The rows without features, with the `output` under each `scaler` of this model."""
+        scored = {
+            scaler: self.score(rows, scaling, "output").drop(*scaling.columns)
+            for scaler, scaling in scalings.items()
+        }
+        return append_labelled(scored, "scaler")
+
+    def for_tasks(self, spark: SparkSession, scaling: Scaling) -> MatrixModel:
+        """The model in a form that predicts from a matrix of scaled features."""
+        raise TypeError("a round robin needs a model that can predict inside a task")
 
 
 class MatrixModel(Model):
@@ -35,6 +44,13 @@ class MatrixModel(Model):
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The output for each row of scaled features."""
 
+    def factors(self, scaling: Scaling) -> Factors | None:
+        """The model as products of a term for each half of its raw features, if it is that."""
+        return None
+
+    def for_tasks(self, spark: SparkSession, scaling: Scaling) -> MatrixModel:
+        return self
+
     def score(self, rows: DataFrame, scaling: Scaling, output: str) -> DataFrame:
         @F.arrow_udf("double")
         def predict(vectors: pa.Array) -> pa.Array:
@@ -73,11 +89,10 @@ class Forecaster:
         self, entrants: DataFrame, group: Sequence[str], features: Sequence[str]
     ) -> DataFrame:
         """Each entrant's `team_wins` against its group, for a model of both sides' `features`."""
-        factors = None if self.scaling.by_row else self.model.factors(self.scaling)
+        scaling, model = self.scaling, self.model.for_tasks(entrants.sparkSession, self.scaling)
+        factors = None if scaling.by_row else model.factors(scaling)
         if factors is not None:
             return wins_by_factors(entrants, group, features, factors)
-        if not isinstance(self.model, MatrixModel):
-            raise TypeError("a round robin needs a model that can predict inside a task")
         return wins_by_prediction(
-            entrants, group, features, lambda raw: self.model.predict(self.scaling.transform(raw))
+            entrants, group, features, lambda raw: model.predict(scaling.transform(raw))
         )

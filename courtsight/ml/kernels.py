@@ -39,12 +39,13 @@ class Landmarks:
         gamma: str | float = "scale",
         degree: int = 3,
         coef0: float = 0.0,
+        variance: float = 1.0,
     ) -> Landmarks:
-        """`gamma` is a number, 'auto' for 1 / features, or 'scale' for that over their variance."""
+        """`gamma` is a number, 'auto' for 1 / features, or 'scale' for that over `variance`."""
         if kernel not in KERNELS:
             raise ValueError(f"unknown kernel '{kernel}'; choose from {KERNELS}")
         if isinstance(gamma, str):
-            gamma = 1 / (points.shape[1] * {"auto": 1.0, "scale": points.var() or 1.0}[gamma])
+            gamma = 1 / (points.shape[1] * {"auto": 1.0, "scale": variance or 1.0}[gamma])
         landmarks = cls(np.unique(points, axis=0), kernel, float(gamma), degree, coef0)
         strengths, directions = np.linalg.eigh(landmarks.similarities(landmarks.points))
         kept = abs(strengths) > _WEAKEST_DIRECTION * abs(strengths).max()

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from courtsight.functions.arithmetic import sql_number
+from courtsight.ml.convergence import report_unconverged
 from courtsight.ml.forecaster import FormulaModel
 from courtsight.ml.moments import Moments
 from courtsight.ml.scaling import Scaling
@@ -75,11 +76,11 @@ def ridge(rows: Moments, alpha: float = 1.0) -> LinearModel:
     return _through_means(rows, _scattered(solution / lengths, used))
 
 
-def lasso(rows: Moments, alpha: float = 0.1) -> LinearModel:
+def lasso(rows: Moments, alpha: float = 0.1, max_steps: int = 2_000) -> LinearModel:
     """Minimise half the mean squared error plus `alpha` times the absolute coefficients.
 
-    An active-set method (Lee et al., 2006) reaches the exact optimum, so there is no tolerance or
-    iteration limit to tune, and dropped features are exactly 0.
+    An active-set method (Lee et al., 2006) reaches the exact optimum, at which dropped features are
+    exactly 0. Each step admits one feature; if `max_steps` are not enough, it warns `NotConverged`.
     """
     used = rows.varies[:-1]
     gram, target, lengths = _normalized(rows.scatter, used)
@@ -87,7 +88,7 @@ def lasso(rows: Moments, alpha: float = 0.1) -> LinearModel:
     penalty = alpha * rows.weight / lengths
     solution, signs = np.zeros(len(gram)), np.zeros(len(gram))
 
-    for _ in range(20 * len(gram)):
+    for _ in range(max_steps):
         pull = target - gram @ solution
         excess = np.where(signs == 0, abs(pull) - penalty, 0.0)
         if excess.max() <= _RANK_TOLERANCE * abs(target).max():
@@ -105,6 +106,8 @@ def lasso(rows: Moments, alpha: float = 0.1) -> LinearModel:
             solution[active] = now + shares.min() * (goal - now)
             dropped = active[crossing[shares.argmin()]]
             solution[dropped] = signs[dropped] = 0.0
+    else:
+        report_unconverged("the lasso", max_steps, "max_steps")
     return _through_means(rows, _scattered(solution / lengths, used))
 
 

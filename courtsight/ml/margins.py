@@ -2,7 +2,8 @@
 
 Each pass replaces the loss by a parabola around the current model, gathers the weighted `Moments`
 of all rows and solves for the next model. That takes about ten passes where a gradient method
-takes hundreds, and all scalers share them.
+takes hundreds, and all scalers share them. A fit ends when a pass gains less than `tol` of the
+objective, or with the warning `NotConverged` after `max_passes`.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from courtsight.ml.examples import Blocks, Examples
+from courtsight.ml.convergence import report_unconverged
+from courtsight.ml.examples import Blocks, Examples, Scan
 from courtsight.ml.kernels import LANDMARKS, KernelModel, Landmarks
 from courtsight.ml.linear import LinearModel, lasso, ridge
 from courtsight.ml.moments import Moments, merge_packed
 from courtsight.ml.scaling import Scaling
 from courtsight.operators.summaries import Keyed
 
-MAX_PASSES = 25
+MAX_PASSES = 100
 
 
 class _Parabolas(NamedTuple):
@@ -69,25 +71,43 @@ def _huber(bend: float, labels: np.ndarray, outputs: np.ndarray) -> _Parabolas:
 
 
 def fit_linear_svc(
-    examples: Examples, scalings: Sequence[Scaling], seed: int, C: float = 1.0, penalty: str = "l2"
+    examples: Examples,
+    scalings: Sequence[Scaling],
+    seed: int,
+    C: float = 1.0,
+    penalty: str = "l2",
+    tol: float = 1e-8,
+    max_passes: int = MAX_PASSES,
 ) -> list[LinearModel]:
     """Minimise an 'l1' or half an 'l2' penalty plus `C` times the summed squared hinge loss."""
-    transforms = [scaling.transform for scaling in scalings]
-    return _minimize(examples, transforms, _squared_hinge, seed, C, penalty, tolerance=1e-8)
+    width, transforms = len(examples.task.features), [scaling.transform for scaling in scalings]
+    descents = [_Descent(width, C, penalty, tol) for _ in scalings]
+    with examples.scans(seed) as scan:
+        return _minimize(scan, descents, transforms, _squared_hinge, max_passes)
 
 
 def fit_logistic(
-    examples: Examples, scalings: Sequence[Scaling], seed: int, C: float = 1.0
+    examples: Examples,
+    scalings: Sequence[Scaling],
+    seed: int,
+    C: float = 1.0,
+    tol: float = 1e-6,
+    max_passes: int = MAX_PASSES,
 ) -> list[LinearModel]:
     """Minimise half the squared coefficients plus `C` times the log loss; outputs are log-odds."""
-    transforms = [scaling.transform for scaling in scalings]
-    return _minimize(examples, transforms, _log_loss, seed, C, "l2", tolerance=1e-6)
+    width, transforms = len(examples.task.features), [scaling.transform for scaling in scalings]
+    descents = [_Descent(width, C, "l2", tol) for _ in scalings]
+    with examples.scans(seed) as scan:
+        return _minimize(scan, descents, transforms, _log_loss, max_passes)
 
 
 def fit_kernel_classifier(
     examples: Examples, scalings: Sequence[Scaling], seed: int, **setting
 ) -> list[KernelModel]:
-    """A kernel machine with hinge loss. The setting is `C`, `tol` and that of `Landmarks.among`."""
+    """A kernel machine with hinge loss.
+
+    The setting is `C`, `tol`, `max_passes`, `landmarks` (how many) and that of `Landmarks.among`.
+    """
     return _fit_kernel(examples, scalings, _hinge, seed, **setting)
 
 
@@ -110,12 +130,21 @@ def _fit_kernel(
     seed: int,
     C: float = 1.0,
     tol: float = 1e-3,
+    max_passes: int = MAX_PASSES,
+    landmarks: int = LANDMARKS,
+    gamma: str | float = "scale",
     **kernel,
 ) -> list[KernelModel]:
-    drawn = examples.draw(LANDMARKS, seed)
-    maps = [Landmarks.among(scaling.transform(drawn), **kernel) for scaling in scalings]
-    transforms = [partial(_lifted, scaling, marks) for scaling, marks in zip(scalings, maps)]
-    fitted = _minimize(examples, transforms, loss, seed, C, "l2", tol)
+    drawn = examples.draw(landmarks, seed)
+    with examples.scans(seed) as scan:
+        variances = _variances(scan, scalings) if gamma == "scale" else [1.0] * len(scalings)
+        maps = [
+            Landmarks.among(scaling.transform(drawn), gamma=gamma, variance=variance, **kernel)
+            for scaling, variance in zip(scalings, variances)
+        ]
+        transforms = [partial(_lifted, scaling, marks) for scaling, marks in zip(scalings, maps)]
+        descents = [_Descent(marks.whitening.shape[1], C, "l2", tol) for marks in maps]
+        fitted = _minimize(scan, descents, transforms, loss, max_passes)
     return [
         KernelModel(
             replace(marks, whitening=None),
@@ -125,6 +154,19 @@ def _fit_kernel(
     ]
 
 
+def _variances(scan: Scan, scalings: Sequence[Scaling]) -> list[float]:
+    """Under each scaling, the variance of all feature values of all examples."""
+
+    def moments(blocks: Blocks) -> Keyed:
+        for raw, _ in blocks:
+            for number, scaling in enumerate(scalings):
+                values = scaling.transform(raw).ravel()
+                yield number, Moments.of(np.empty((len(values), 0)), values).pack()
+
+    found = map(Moments.unpack, map(scan(moments, merge_packed).get, range(len(scalings))))
+    return [float(one.scatter[-1, -1] / one.weight) if one.varies[-1] else 0.0 for one in found]
+
+
 def _lifted(scaling: Scaling, landmarks: Landmarks, features: np.ndarray) -> np.ndarray:
     return landmarks.transform(scaling.transform(features))
 
@@ -161,23 +203,20 @@ class _Descent:
 
 
 def _minimize(
-    examples: Examples,
+    scan: Scan,
+    descents: Sequence[_Descent],
     transforms: Sequence[Transform],
     loss: Loss,
-    seed: int,
-    C: float,
-    penalty: str,
-    tolerance: float,
+    max_passes: int,
 ) -> list[LinearModel]:
-    blank = np.zeros((1, len(examples.task.features)))
-    descents = [_Descent(shape(blank).shape[1], C, penalty, tolerance) for shape in transforms]
-    with examples.scans(seed) as scan:
-        for _ in range(MAX_PASSES):
-            trials = {n: (transforms[n], d.trial) for n, d in enumerate(descents) if d.trial}
-            if not trials:
-                break
-            for number, summary in scan(partial(_measure, trials, loss), _merge).items():
-                descents[number].advance(summary[0], Moments.unpack(summary[1:]))
+    for _ in range(max_passes):
+        trials = {n: (transforms[n], d.trial) for n, d in enumerate(descents) if d.trial}
+        for number, summary in scan(partial(_measure, trials, loss), _merge).items():
+            descents[number].advance(summary[0], Moments.unpack(summary[1:]))
+        if not any(descent.trial for descent in descents):
+            break
+    else:
+        report_unconverged("reweighted least squares", max_passes, "max_passes")
     return [descent.best for descent in descents]
 
 

@@ -1,27 +1,26 @@
 """A feed-forward regressor, trained on all partitions at once. MLlib has only a classifier.
 
-In each pass every task improves a copy of the network on its own rows, and the copies are averaged
-(McMahan et al., 2017). A pass is one Spark job, and only weights ever leave a task.
+An epoch uses every example exactly once: each task improves a copy of the network on its own rows,
+and the copies are averaged (McMahan et al., 2017). It is one Spark job, which also measures the
+loss, and only weights and that sum ever leave a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 
+from courtsight.ml.convergence import report_unconverged
 from courtsight.ml.examples import Blocks, Examples
 from courtsight.ml.forecaster import MatrixModel
 from courtsight.ml.margins import sigmoid
 from courtsight.ml.scaling import Scaling
 from courtsight.operators.summaries import Keyed
 
-BATCH_ROWS = 200
-# A partition with fewer batches than this is gone through more than once per pass.
-MIN_STEPS_PER_PASS = 25
 SOLVERS = ("sgd", "adam")
 
 # Each activation, and its slope in terms of its own output.
@@ -89,9 +88,17 @@ def fit_neural(
     alpha: float = 1e-4,
     rate: float = 0.005,
     schedule: str = "decaying",
-    passes: int = 8,
+    steps: int = 64,
+    tol: float = 0.005,
+    max_epochs: int = 100,
+    replicas: int | None = None,
 ) -> list[Network]:
-    """Train on squared error. The `schedule` of the learning `rate` is 'constant' or 'decaying'."""
+    """Train on squared error until an epoch lowers it by less than `tol` of the labels' variance.
+
+    Each of the `replicas`, by default one per partition, takes its rows in `steps` batches. The
+    `schedule` of the learning `rate` is 'constant' or 'decaying'. The result is the network with
+    the least measured loss; after `max_epochs` it comes with the warning `NotConverged`.
+    """
     if activation not in ACTIVATIONS or solver not in SOLVERS:
         raise ValueError(f"choose an activation of {list(ACTIVATIONS)} and a solver of {SOLVERS}")
     label_scale = examples.label_scale()
@@ -100,43 +107,58 @@ def fit_neural(
     weights = np.concatenate(
         [random.uniform(-1, 1, (a + 1) * b) * np.sqrt(6 / (a + b)) for a, b in pairwise(sizes)]
     )
-    drawn = examples.draw(BATCH_ROWS, seed)
-    input_sizes = [float(np.sqrt(np.mean(s.transform(drawn) ** 2))) or 1.0 for s in scalings]
-    networks = [Network(sizes, activation, weights, size, *label_scale) for size in input_sizes]
-
-    with examples.scans(seed) as scan:
-        for done in range(passes):
-            step = rate * {"constant": 1.0, "decaying": 1 - done / passes}[schedule]
-            sums = scan(partial(_improve, networks, scalings, solver, alpha, step), np.add)
-            networks = [
-                replace(network, weights=sums[number][1:] / sums[number][0])
-                for number, network in enumerate(networks)
-            ]
-    return networks
-
-
-def _improve(
-    networks: Sequence[Network],
+
+    with examples.scans(seed, replicas) as scan:
+        squares = scan(partial(_squared_inputs, scalings), np.add)
+        cells = examples.size * sizes[0]
+        input_sizes = [float(np.sqrt(squares[n][0] / cells)) or 1.0 for n in range(len(scalings))]
+        best = [Network(sizes, activation, weights, size, *label_scale) for size in input_sizes]
+        learning, least_loss = dict(enumerate(best)), [np.inf] * len(best)
+        for epoch in range(max_epochs):
+            step = rate / {"constant": 1.0, "decaying": np.sqrt(1 + epoch)}[schedule]
+            sums = scan(partial(_epoch, learning, scalings, solver, alpha, step, steps), np.add)
+            for number, summary in sums.items():
+                loss, improved = summary[0] / examples.size, summary[1:] / examples.size
+                measured, gain = learning.pop(number), least_loss[number] - loss
+                if gain > 0:
+                    best[number], least_loss[number] = measured, loss
+                if gain > tol:
+                    learning[number] = replace(measured, weights=improved)
+            if not learning:
+                return best
+    report_unconverged("the network", max_epochs, "max_epochs")
+    return best
+
+
+def _squared_inputs(scalings: Sequence[Scaling], blocks: Blocks) -> Keyed:
+    for features, _ in blocks:
+        for number, scaling in enumerate(scalings):
+            yield number, np.array([np.square(scaling.transform(features)).sum()])
+
+
+def _epoch(
+    networks: Mapping[int, Network],
     scalings: Sequence[Scaling],
     solver: str,
     alpha: float,
     rate: float,
+    steps: int,
     blocks: Blocks,
 ) -> Keyed:
-    """Per network, a partition's row count followed by its improved weights times that count."""
-    batches = [
-        (features[at : at + BATCH_ROWS], labels[at : at + BATCH_ROWS])
-        for features, labels in blocks
-        for at in range(0, len(labels), BATCH_ROWS)
-    ]
-    rows = sum(len(labels) for _, labels in batches)
-    for number, (network, scaling) in enumerate(zip(networks, scalings) if rows else ()):
-        weights = network.weights.copy()
+    """Per network, its summed loss on a partition, then its improved weights times the rows."""
+    held = [np.concatenate(parts) for parts in zip(*blocks)]
+    if not held:
+        return
+    rows = len(held[0])
+    batches = list(zip(*(np.array_split(part, min(steps, rows)) for part in held)))
+    for number, network in networks.items():
+        weights, loss = network.weights.copy(), 0.0
         local = replace(network, weights=weights)
         momentum, magnitude = np.zeros_like(weights), np.zeros_like(weights)
-        for step in range(1, max(len(batches), MIN_STEPS_PER_PASS) + 1):
-            features, labels = batches[step % len(batches)]
-            gradient = local.gradient(scaling.transform(features), labels, alpha)
+        for step, (raw, labels) in enumerate(batches, 1):
+            features = scalings[number].transform(raw)
+            loss += np.square((network.predict(features) - labels) / network.label_spread).sum()
+            gradient = local.gradient(features, labels, alpha)
             gradient /= max(1.0, np.linalg.norm(gradient))
             momentum = 0.9 * momentum + gradient
             if solver == "sgd":
@@ -145,4 +167,4 @@ def _improve(
                 magnitude = 0.999 * magnitude + 0.001 * gradient**2
                 typical = np.sqrt(magnitude / (1 - 0.999**step)) + 1e-8
                 weights -= rate * 0.1 / (1 - 0.9**step) * momentum / typical
-        yield number, rows * np.append(1.0, weights)
+        yield number, np.append(loss, rows * weights)

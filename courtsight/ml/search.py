@@ -6,9 +6,9 @@ import hashlib
 import json
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import chain, product
 from statistics import fmean
 from typing import NamedTuple
 
@@ -26,9 +26,9 @@ from courtsight.operators.metrics import (
     error_measures,
     pick_measures,
 )
-from courtsight.operators.panel import append_labelled
+from courtsight.operators.panel import append_by_name
 from courtsight.operators.statistics import Span
-from courtsight.runtime import cached, materialize, run_concurrently, small_frame, stage
+from courtsight.runtime import cached, materialize, once, run_concurrently, small_frame, stage
 
 DEFAULT_SEED = 42
 
@@ -75,11 +75,21 @@ def best_of(validations: Sequence[Validation]) -> Validation:
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The settings to choose from, the folds to score them on, and the seed of every fit."""
+    """The settings to choose from, the folds to score them on, and the seed of every fit.
+
+    Folds cost a linear family nothing, and any other a fit each. `refit_widths` names those of the
+    `fold_widths` on which the others are scored, by default all.
+    """
 
     grids: Grids | None = None
     fold_widths: Sequence[int] = FOLD_WIDTHS
     seed: int = DEFAULT_SEED
+    refit_widths: Sequence[int] | None = None
+
+    def widths(self, model_name: str) -> list[int]:
+        """The widths of the folds that a family is scored on."""
+        on_all = self.refit_widths is None or FAMILIES[model_name].solve
+        return [width for width in self.fold_widths if on_all or width in self.refit_widths]
 
     def settings(self, model_name: str) -> Sequence[Setting]:
         """A family's grid; the default one unless another is given."""
@@ -104,14 +114,24 @@ class Tuner:
     """Chooses settings on past-only folds of the training examples, and fits them.
 
     What the pairs can share is learned once: every scaler on every fold, and the moments from which
-    all linear fits and their fold scores follow without another pass.
+    all linear fits and their fold scores follow without another pass. Any other score costs a fit,
+    and is kept in the `store` as soon as it is known, so that a stopped search goes on from there.
     """
 
-    def __init__(self, training: Examples, pairs: Sequence[Pair], space: SearchSpace):
-        self._training, self._pairs, self._space = training, pairs, space
+    def __init__(
+        self,
+        training: Examples,
+        pairs: Sequence[Pair],
+        space: SearchSpace,
+        store: ModelStore | None = None,
+    ):
+        self._training, self._pairs, self._space, self._store = training, pairs, space, store
         self._spark = training.rows.sparkSession
-        has_choice = any(len(space.settings(pair.model_name)) > 1 for pair in pairs)
-        self._folds = sliding_folds(list(training.seasons), space.fold_widths) if has_choice else []
+        self._folds = {
+            name: sliding_folds(list(training.seasons), space.widths(name))
+            for name, _ in pairs
+            if len(space.settings(name)) > 1
+        }
 
     def validate(self, model_name: str, scalers: Sequence[str]) -> dict[str, list[Validation]]:
         """Per scaler, each setting's R-squared, or accuracy for a classifier, on every fold.
@@ -119,13 +139,14 @@ class Tuner:
         A grid of one setting leaves nothing to choose, and is not validated.
         """
         settings = self._space.settings(model_name)
-        folds = self._folds if len(settings) > 1 else []
-        trials = list(product(range(len(settings)), folds))
-        jobs = [partial(self._score, model_name, scalers, settings[n], fold) for n, fold in trials]
+        folds = self._folds.get(model_name, [])
+        trials = [(number, fold) for fold in folds for number in range(len(settings))]
+        cases = [(model_name, scalers, settings[number], fold) for number, fold in trials]
         if FAMILIES[model_name].solve:
-            outcomes = [job() for job in jobs]
+            outcomes = [self._score(*case) for case in cases]
         else:
-            outcomes = run_concurrently(self._spark, jobs)
+            score = self._score if self._store is None else self._stored_score
+            outcomes = run_concurrently(self._spark, [partial(score, *case) for case in cases])
 
         validations = {scaler: [Validation(s, []) for s in settings] for scaler in scalers}
         for (number, _), scores in zip(trials, outcomes):
@@ -139,9 +160,9 @@ class Tuner:
     ) -> dict[str, Forecaster]:
         """Per scaler, one setting fitted on a fold's `span` or on all training examples."""
         family, span = FAMILIES[model_name], span or self._training.span
-
-        def fitted(under: Sequence[Scaling]) -> Sequence[Model]:
-            return family.fit(self._training.within(span), under, self._space.seed, **setting)
+        later = {name: value for name, value in setting.items() if name in family.applied_later}
+        needed = json.dumps({name: setting[name] for name in sorted(setting) if name not in later})
+        fitted = partial(self._fitted, model_name, tuple(scalers), needed, span)
 
         def scalings() -> list[Scaling]:
             return [self._shared.scalings[scaler, span] for scaler in scalers]
@@ -149,19 +170,30 @@ class Tuner:
         if family.solve:
             moments = [self._shared.moments.within(span, scaling) for scaling in scalings()]
             models = [family.solve(scaled, **setting) for scaled in moments]
-        elif family.rescalable:
-            unlearned = [Scaling.of(scaler, self._training.task.features) for scaler in scalers]
-            grown, learned = run_concurrently(self._spark, [partial(fitted, unlearned), scalings])
-            models = [model.rescaled(scaling) for model, scaling in zip(grown, learned)]
+        elif later:
+            models = [replace(model, **later) for model in self._fitted_once(*fitted.args)]
         else:
-            models = fitted(scalings())
+            models, _ = run_concurrently(self._spark, [fitted, scalings])
         return dict(zip(scalers, map(Forecaster, scalings(), models)))
 
+    def _fitted(
+        self, model_name: str, scalers: tuple[str, ...], setting: str, span: Span
+    ) -> Sequence[Model]:
+        family, examples = FAMILIES[model_name], self._training.within(span)
+        if family.scale_free:
+            scalings = [Scaling.of(scaler, examples.task.features) for scaler in scalers]
+        else:
+            scalings = [self._shared.scalings[scaler, span] for scaler in scalers]
+        return family.fit(examples, scalings, self._space.seed, **json.loads(setting))
+
+    _fitted_once = once(_fitted)
+
     @stage
     def _shared(self) -> _Shared:
         task, rows = self._training.task, self._training.rows
         scalers = sorted({pair.scaler for pair in self._pairs})
-        spans = sorted({self._training.span, *(fold.training_span for fold in self._folds)})
+        folds = chain.from_iterable(self._folds.values())
+        spans = sorted({self._training.span, *(fold.training_span for fold in folds)})
         is_linear = any(FAMILIES[pair.model_name].solve for pair in self._pairs)
         jobs = [
             lambda: fit_scalings(rows, task.features, scalers, spans),
@@ -169,6 +201,18 @@ class Tuner:
         ]
         return _Shared(*run_concurrently(self._spark, jobs))
 
+    def _stored_score(
+        self, model_name: str, scalers: Sequence[str], setting: Setting, fold: Fold
+    ) -> dict[str, float | None]:
+        examples = self._training.within((fold.start_season, fold.test_season + 1))
+        inputs = _digest(examples, setting, fold, self._space.seed)
+        trial = f"{examples.task.name}/{model_name}/{inputs}"
+        scores = self._store.find_scores(trial)
+        if missing := [scaler for scaler in scalers if scaler not in scores]:
+            scores |= self._score(model_name, missing, setting, fold)
+            self._store.save_scores(trial, scores)
+        return {scaler: scores[scaler] for scaler in scalers}
+
     def _score(
         self, model_name: str, scalers: Sequence[str], setting: Setting, fold: Fold
     ) -> dict[str, float | None]:
@@ -179,7 +223,7 @@ class Tuner:
                 scaler: one.model.r2(self._shared.moments.within(fold.test_span, one.scaling))
                 for scaler, one in fitted.items()
             }
-        outputs = _outputs(self._training.within(fold.test_span), fitted)
+        outputs = model_outputs(self._training.within(fold.test_span), fitted)
         measured = _measured(outputs, _own_measures(family, label))
         name = "r2" if family.threshold is None else "accuracy"
         return {scaler: row[name] for scaler, row in measured.items()}
@@ -191,20 +235,23 @@ def train_missing(
     store: ModelStore,
     space: SearchSpace = SearchSpace(),
     pick: Callable[[DataFrame], DataFrame] | None = None,
+    built_on: str = "",
 ) -> dict[Pair, StoredModel]:
     """Tune, refit, measure on the hold-out and store each pair that the store lacks.
 
     A stored model counts only if it came from the same examples and search space, so a restart
     reuses it and new data replaces it. Each result tells the `sitting` that trained it. `pick`
     adds a column `picked` to the hold-out's `output` under each `scaler`, to be measured as well.
+    `built_on` is the fingerprint of the model whose predictions are among the features.
     """
     task = examples.task
-    fingerprints = {name: _fingerprint(examples, name, space) for name, _ in pairs}
+    searched = {name: (space.settings(name), space.widths(name), space.seed) for name, _ in pairs}
+    fingerprints = {p: _digest(examples, p, searched[p.model_name], built_on) for p in pairs}
     found = {pair: store.find(ModelKey.of(task, *pair)) for pair in pairs}
     models = {
         pair: stored
         for pair, stored in found.items()
-        if stored and stored.fingerprint == fingerprints[pair.model_name]
+        if stored and stored.fingerprint == fingerprints[pair]
     }
     missing = [pair for pair in pairs if pair not in models]
     if not missing:
@@ -212,7 +259,7 @@ def train_missing(
 
     sitting = 1 + max((stored.result["sitting"] for stored in models.values()), default=0)
     training, holdout = examples.training.require_rows(), examples.holdout
-    tuner = Tuner(training, missing, space)
+    tuner = Tuner(training, missing, space, store)
 
     def train(model_name: str) -> None:
         scalers = [scaler for name, scaler in missing if name == model_name]
@@ -233,9 +280,9 @@ def train_missing(
                 "sitting": sitting,
                 **figures[scaler].asDict(),
             }
-            stored = StoredModel(forecaster, result, fingerprints[model_name])
-            store.save(ModelKey.of(task, model_name, scaler), stored)
-            models[Pair(model_name, scaler)] = stored
+            pair = Pair(model_name, scaler)
+            models[pair] = StoredModel(forecaster, result, fingerprints[pair], built_on)
+            store.save(ModelKey.of(task, *pair), models[pair])
 
     names = dict.fromkeys(pair.model_name for pair in missing)
     with cached(holdout.rows) if len(missing) > 1 else nullcontext():
@@ -249,6 +296,14 @@ def results_table(spark: SparkSession, models: Mapping[Pair, StoredModel]) -> Da
     return small_frame(spark, rows, ", ".join(map(" ".join, _RESULT_COLUMNS.items())))
 
 
+def model_outputs(examples: Examples, fitted: Mapping[str, Forecaster]) -> DataFrame:
+    """The examples without their features, once per `scaler` with that forecaster's `output`."""
+    sharing: dict[int, tuple[Model, dict[str, Scaling]]] = {}
+    for scaler, one in fitted.items():
+        sharing.setdefault(id(one.model), (one.model, {}))[1][scaler] = one.scaling
+    return append_by_name(model.outputs(examples.rows, under) for model, under in sharing.values())
+
+
 def _holdout_figures(
     holdout: Examples,
     model_name: str,
@@ -257,7 +312,7 @@ def _holdout_figures(
 ) -> dict[str, Row]:
     """A regressor's errors, and the quality of the picks or else of a classifier's own labels."""
     family, label = FAMILIES[model_name], holdout.task.label
-    outputs, measures = _outputs(holdout, fitted), _own_measures(family, label)
+    outputs, measures = model_outputs(holdout, fitted), _own_measures(family, label)
     if pick is not None:
         outputs = pick(materialize(outputs, "outputs"))
         errors = measures if family.threshold is None else []
@@ -271,23 +326,11 @@ def _own_measures(family: Family, label: str) -> list[Column]:
     return pick_measures(f"{label} = 1", f"output > {family.threshold}")
 
 
-def _outputs(examples: Examples, fitted: dict[str, Forecaster]) -> DataFrame:
-    """The examples without their features, once per `scaler` with that model's `output`."""
-    features = examples.task.features
-    scored = {s: one.score(examples.rows, "output").drop(*features) for s, one in fitted.items()}
-    return append_labelled(scored, "scaler")
-
-
 def _measured(outputs: DataFrame, measures: Sequence[Column]) -> dict[str, Row]:
     return {row["scaler"]: row for row in outputs.groupBy("scaler").agg(*measures).collect()}
 
 
-def _fingerprint(examples: Examples, model_name: str, space: SearchSpace) -> str:
-    inputs = [
-        examples.task.features,
-        sorted(examples.seasons.items()),
-        space.settings(model_name),
-        list(space.fold_widths),
-        space.seed,
-    ]
+def _digest(examples: Examples, *further: object) -> str:
+    """A name that changes with any of the examples, and with anything `further`."""
+    inputs = [examples.task.features, sorted(examples.seasons.items()), *further]
     return hashlib.sha256(json.dumps(inputs, sort_keys=True).encode()).hexdigest()

@@ -1,9 +1,10 @@
-"""Fitted models and scalings on shared storage, as JSON that runs no code when it is loaded."""
+"""Fitted models and scalings on shared storage: JSON, and MLlib's own format for its models."""
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field, fields, is_dataclass
 from typing import Any, NamedTuple
 
@@ -47,11 +48,15 @@ class ModelKey(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredModel:
-    """A forecaster, its `result` figures, and a `fingerprint` of what it was trained from."""
+    """A forecaster, its `result` figures, and a `fingerprint` of what it was trained from.
+
+    A model that learned from another's predictions is `built_on` the fingerprint of that one.
+    """
 
     forecaster: Forecaster
     result: dict[str, Any] = field(default_factory=dict)
     fingerprint: str = ""
+    built_on: str = ""
 
 
 # The only classes that a stored document can name.
@@ -80,7 +85,8 @@ class ModelStore:
 
     def __init__(self, outputs: Outputs):
         self._outputs = outputs
-        self._written_tables: dict[DataFrame, str] = {}
+        self._places: dict[DataFrame | PipelineModel, str] = {}
+        self._parts: dict[str, DataFrame | PipelineModel] = {}
 
     def save(self, key: ModelKey, model: StoredModel) -> None:
         """Store a model, replacing any under the same key. A half-written one stays invisible."""
@@ -97,15 +103,23 @@ class ModelStore:
             raise ModelNotFound(f"no model {'/'.join(key)} in {self._outputs.folder.path}")
         return stored.forecaster
 
-    def hand_on(self, key: ModelKey) -> None:
-        """Record that this is the model to forecast its task with."""
-        if self.handed_on(key.task) != key:
-            self._put(self._folder("models_in_use", key.task), key)
+    def hand_on(self, task: str, model: StoredModel) -> None:
+        """Make this the model to forecast a task with, whatever later replaces it under its key."""
+        in_use = self.handed_on(task)
+        if in_use is None or in_use.fingerprint != model.fingerprint:
+            self._put(self._folder("models_in_use", task), model)
+
+    def handed_on(self, task: str) -> StoredModel | None:
+        """The model that was last handed on for a task."""
+        return self._get(self._folder("models_in_use", task))
 
-    def handed_on(self, task: str) -> ModelKey | None:
-        """The key that was last handed on for a task."""
-        key = self._get(self._folder("models_in_use", task))
-        return key and ModelKey(*key)
+    def save_scores(self, trial: str, scores: dict[str, float | None]) -> None:
+        """Keep what one setting scored on one fold under each scaler."""
+        self._put(self._folder("fold_scores", trial), scores)
+
+    def find_scores(self, trial: str) -> dict[str, float | None]:
+        """The scores that have been kept for a trial."""
+        return self._get(self._folder("fold_scores", trial)) or {}
 
     def save_scaling(self, name: str, scaling: Scaling) -> None:
         """Keep a scaling that belongs to no model, to apply it to later rows."""
@@ -137,15 +151,9 @@ class ModelStore:
         if isinstance(value, np.ndarray):
             return {"$array": value.tolist()}
         if isinstance(value, DataFrame):
-            if value not in self._written_tables:
-                name = f"models/training_rows/{uuid.uuid4().hex}"
-                self._outputs.write(name, value)
-                self._written_tables[value] = name
-            return {"$table": self._written_tables[value]}
+            return {"$table": self._place(value, lambda name: self._outputs.write(name, value))}
         if isinstance(value, PipelineModel):
-            name = f"models/pipelines/{uuid.uuid4().hex}"
-            value.save(self._folder(name).path)
-            return {"$pipeline": name}
+            return {"$pipeline": self._place(value, lambda name: value.save(self._path(name)))}
         if is_dataclass(value) and type(value).__name__ in STORABLE:
             parts = {part.name: getattr(value, part.name) for part in fields(value)}
             return {"$class": type(value).__name__, **parts}
@@ -155,9 +163,28 @@ class ModelStore:
         if "$array" in document:
             return np.array(document["$array"])
         if "$table" in document:
-            return self._outputs.read(document["$table"])
+            return self._part(document["$table"], self._outputs.read)
         if "$pipeline" in document:
-            return PipelineModel.load(self._folder(document["$pipeline"]).path)
+            name = document["$pipeline"]
+            return self._part(name, lambda name: PipelineModel.load(self._path(name)))
         if "$class" in document:
             return STORABLE[document.pop("$class")](**document)
         return document
+
+    def _path(self, name: str) -> str:
+        return self._folder(name).path
+
+    def _place(self, part: DataFrame | PipelineModel, write: Callable[[str], object]) -> str:
+        """Where a large part of a model lies. It is written once, however many models share it."""
+        if part not in self._places:
+            name = f"models/parts/{uuid.uuid4().hex}"
+            write(name)
+            self._places[part], self._parts[name] = name, part
+        return self._places[part]
+
+    def _part(self, name: str, load: Callable[[str], Any]) -> DataFrame | PipelineModel:
+        """A part never changes under its name, so it is loaded at most once."""
+        if name not in self._parts:
+            self._parts[name] = load(name)
+            self._places[self._parts[name]] = name
+        return self._parts[name]

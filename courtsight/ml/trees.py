@@ -1,129 +1,48 @@
-"""Random forests, boosted trees and single trees, grown by MLlib.
+"""Random forests, boosted trees and single trees, which MLlib grows, stores and applies.
 
-The grown trees are kept as flat arrays. In that form forests can be joined and cut, moved from one
-scaler to another, stored as plain data, and taken apart by side for a round robin.
+Every fit gets all training examples. A tree only compares values within a column, so a column-wise
+scaler changes none of its decisions: all those scalers share one model of the raw features.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.ml.wrapper import JavaEstimator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtsight.ml.estimators import MllibModel, training_vectors
 from courtsight.ml.examples import Examples
-from courtsight.ml.forecaster import MatrixModel
 from courtsight.ml.scaling import Scaling
-from courtsight.operators.round_robin import Factors
+from courtsight.ml.tree_nodes import TreeNodes, read_nodes
 from courtsight.runtime import cached, ensure_checkpoint_folder, run_concurrently
 
 # The deepest tree that MLlib grows; it stands in for "no limit".
 MAX_DEPTH = 30
-# A forest is grown as this many smaller ones, side by side.
-GROVES = 8
-# Rows are dealt into shards only while every leaf that a tree could have is left with this many.
-ROWS_PER_LEAF = 128
-
-# This many rows walk all trees together, which keeps their positions in the processor's cache.
-_WALKED_ROWS = 64
-_NODE = re.compile(
-    r"^( +)(?:If \(feature (\d+) <= (\S+)\)|(Else) \(.*\)|Predict: (\S+))$", re.MULTILINE
-)
 
 
 @dataclass(frozen=True)
-class Trees(MatrixModel):
-    """A weighted sum of regression trees, whose nodes are numbered in depth-first order.
-
-    A row goes from a node to the next one if its `feature` is at most `value`, else to `right`.
-    A leaf is its own `right`, and its `value` is its prediction.
-    """
-
-    weights: np.ndarray
-    roots: np.ndarray
-    feature: np.ndarray
-    value: np.ndarray
-    right: np.ndarray
-    level: np.ndarray
-
-    @classmethod
-    def from_descriptions(cls, descriptions: Sequence[str], weights: Sequence[float]) -> Trees:
-        """Read the `toDebugString` of MLlib models, PySpark's only view of their nodes."""
-        roots, nodes, waiting = [], [], []
-        for description in descriptions:
-            lines = _NODE.findall(description)
-            for indent, feature, threshold, otherwise, prediction in lines:
-                level = len(indent) - len(lines[0][0])
-                if otherwise:
-                    nodes[waiting.pop()][2] = len(nodes)
-                    continue
-                if level == 0:
-                    roots.append(len(nodes))
-                if feature:
-                    waiting.append(len(nodes))
-                nodes.append([int(feature or 0), float(threshold or prediction), len(nodes), level])
-        if waiting or len(roots) != len(weights):
-            raise ValueError("this version of Spark describes its trees in an unknown way")
-        return cls(np.array(weights, dtype=float), np.array(roots), *map(np.array, zip(*nodes)))
-
-    @property
-    def is_leaf(self) -> np.ndarray:
-        """For each node, whether it predicts rather than splits."""
-        return self.right == np.arange(len(self.right))
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        children = np.column_stack([np.arange(len(self.right)) + ~self.is_leaf, self.right]).ravel()
-        depth, predictions = self.level.max(), np.empty(len(features))
-        for at in range(0, len(features), _WALKED_ROWS):
-            rows = features[at : at + _WALKED_ROWS]
-            cells, starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-            node = self.roots[:, None]
-            for _ in range(depth):
-                above = cells.take(starts + self.feature.take(node)) > self.value.take(node)
-                node = children.take(2 * node + above)
-            # A running sum adds the trees in the same order for any number of rows.
-            votes = self.weights[:, None] * self.value.take(node)
-            predictions[at : at + _WALKED_ROWS] = votes.cumsum(axis=0)[-1]
-        return predictions
-
-    def factors(self, scaling: Scaling) -> Factors:
-        half = len(scaling.columns) // 2
-        leaves, splits = np.flatnonzero(self.is_leaf), np.flatnonzero(~self.is_leaf)
-        levels = [splits[self.level[splits] == level] for level in range(self.level.max())]
-        tree = np.searchsorted(self.roots, leaves, side="right") - 1
-
-        def sides(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            columns = np.ascontiguousarray(scaling.transform(np.hstack([features, features])).T)
-            reaches = np.ones((len(self.right), 2, len(features)), dtype=bool)
-            for nodes in levels:
-                above = (columns[self.feature[nodes]] > self.value[nodes, None])[:, None]
-                not_asked = (self.feature[nodes, None] // half != np.arange(2))[:, :, None]
-                arrived = reaches[nodes]
-                reaches[nodes + 1] = arrived & (not_asked | ~above)
-                reaches[self.right[nodes]] = arrived & (not_asked | above)
-            return reaches[leaves, 0], reaches[leaves, 1]
-
-        return Factors(self.weights[tree] * self.value[leaves], sides)
-
-    def first(self, count: int) -> Trees:
-        """The mean of the first `count` trees of a forest, which is a random forest in itself."""
-        end = np.append(self.roots, len(self.right))[count]
-        nodes = (part[:end] for part in (self.feature, self.value, self.right, self.level))
-        return Trees(np.full(count, 1 / count), self.roots[:count], *nodes)
-
-    def rescaled(self, scaling: Scaling) -> Trees:
-        """The same trees for features that went through a column-wise scaling."""
-        moved = (self.value - scaling.center[self.feature]) / scaling.spread[self.feature]
-        return replace(self, value=np.where(self.is_leaf, self.value, moved))
+class Trees(MllibModel):
+    """A fitted MLlib tree model, which scores without leaving the JVM."""
+
+    def score(self, rows: DataFrame, scaling: Scaling, output: str) -> DataFrame:
+        return MllibModel.score(self, rows, _view(scaling), output)
+
+    def outputs(self, rows: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
+        scaling, *_ = scalings.values()
+        scored = self.score(rows, scaling, "output").drop(*scaling.columns)
+        return scored.select(F.explode(F.lit(list(scalings))).alias("scaler"), "*")
+
+    def for_tasks(self, spark: SparkSession, scaling: Scaling) -> TreeNodes:
+        return read_nodes(spark, self.pipeline.stages[0]).rescaled(scaling)
+
+    def depths(self) -> list[int]:
+        """For each tree of a forest, the number of splits on its longest path."""
+        return [tree.depth for tree in self.pipeline.stages[0].trees]
 
 
 def fit_forest(
@@ -135,36 +54,15 @@ def fit_forest(
     leaf: int = 4,
     features_per_split: str = "onethird",
 ) -> list[Trees]:
-    """The mean of `trees` trees on bootstrap samples.
-
-    MLlib walks every row through every tree even if it is not in that tree's sample. So where
-    rows are plentiful, they are dealt into shards that each grow their share of the trees: every
-    row still counts, at a fraction of the work.
-    """
-    depth = depth or MAX_DEPTH
-    groves = min(GROVES, trees)
-    affordable = examples.size // (ROWS_PER_LEAF << depth)
-    shards = max(n for n in range(1, groves + 1) if groves % n == 0 and n <= max(affordable, 1))
-
-    def grow_grove(grove: int, rows: DataFrame) -> str:
-        forest = RandomForestRegressor(
-            numTrees=len(range(grove, trees, groves)),
-            maxDepth=depth,
-            minInstancesPerNode=leaf,
-            featureSubsetStrategy=features_per_split,
-            seed=seed + grove,
-        )
-        return _grown(forest, rows)
-
-    def grow(by_row: bool) -> Trees:
-        with ExitStack() as kept:
-            dealt = [_vectors(examples.shuffled(seed, n, shards), by_row) for n in range(shards)]
-            dealt = [kept.enter_context(cached(shard)) for shard in dealt]
-            jobs = [partial(grow_grove, grove, dealt[grove % shards]) for grove in range(groves)]
-            descriptions = run_concurrently(examples.rows.sparkSession, jobs)
-        return Trees.from_descriptions(descriptions, [1 / trees] * trees)
-
-    return _per_scaling(examples, scalings, grow)
+    """The mean of `trees` trees, each on a bootstrap sample of all examples."""
+    forest = RandomForestRegressor(
+        numTrees=trees,
+        maxDepth=min(depth or MAX_DEPTH, MAX_DEPTH),
+        minInstancesPerNode=leaf,
+        featureSubsetStrategy=features_per_split,
+        seed=seed,
+    )
+    return _grow(forest, examples, scalings, seed)
 
 
 def fit_boosting(
@@ -178,50 +76,31 @@ def fit_boosting(
     """Trees boosted on squared error; each after the first adds `rate` times the residual."""
     ensure_checkpoint_folder(examples.rows.sparkSession)
     # MLlib fits each tree to the slope of the squared error, which is twice the residual.
-    step = rate / 2
-
-    def grow(by_row: bool) -> Trees:
-        boosting = GBTRegressor(maxIter=trees, stepSize=step, maxDepth=depth, seed=seed)
-        with cached(_vectors(examples.shuffled(seed), by_row)) as rows:
-            return Trees.from_descriptions([_grown(boosting, rows)], [1.0] + [step] * (trees - 1))
-
-    return _per_scaling(examples, scalings, grow)
+    boosting = GBTRegressor(maxIter=trees, stepSize=rate / 2, maxDepth=depth, seed=seed)
+    return _grow(boosting, examples, scalings, seed)
 
 
 def fit_tree(
     examples: Examples, scalings: Sequence[Scaling], seed: int, depth: int, leaf: int
 ) -> list[Trees]:
     """One tree. On labels of 0 and 1 it is the Gini tree, and predicts the share of ones."""
-
-    def grow(by_row: bool) -> Trees:
-        tree = DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=leaf, seed=seed)
-        with cached(_vectors(examples.shuffled(seed), by_row)) as rows:
-            return Trees.from_descriptions([_grown(tree, rows)], [1.0])
-
-    return _per_scaling(examples, scalings, grow)
-
-
-def _grown(estimator: JavaEstimator, rows: DataFrame) -> str:
-    """The description of the fitted trees.
-
-    `fit` would first wrap every tree in a Python model, at some fifty JVM calls each.
-    """
-    return estimator._fit_java(rows).toDebugString()
+    tree = DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=leaf, seed=seed)
+    return _grow(tree, examples, scalings, seed)
 
 
-def _vectors(shuffled: DataFrame, by_row: bool) -> DataFrame:
-    vectors = shuffled.select(array_to_vector(F.col("features")).alias("features"), "label")
-    if not by_row:
-        return vectors
-    unit = Normalizer(inputCol="features", outputCol="unit").transform(vectors)
-    return unit.selectExpr("unit AS features", "label")
+def _view(scaling: Scaling) -> Scaling:
+    """As much of a scaling as a tree can notice."""
+    return Scaling.of("unit" if scaling.by_row else "None", scaling.columns)
 
 
-def _per_scaling(
-    examples: Examples, scalings: Sequence[Scaling], grow: Callable[[bool], Trees]
+def _grow(
+    estimator: Estimator, examples: Examples, scalings: Sequence[Scaling], seed: int
 ) -> list[Trees]:
-    """A tree only compares values within a column, so all column-wise scalers share one fit."""
-    views = sorted({scaling.by_row for scaling in scalings})
-    jobs = [partial(grow, by_row) for by_row in views]
-    grown = dict(zip(views, run_concurrently(examples.rows.sparkSession, jobs)))
-    return [grown[scaling.by_row].rescaled(scaling) for scaling in scalings]
+    def grown(view: Scaling) -> Trees:
+        with cached(training_vectors(examples, view, seed)) as rows:
+            return Trees(Pipeline(stages=[estimator]).fit(rows))
+
+    views = {scaling.by_row: _view(scaling) for scaling in scalings}
+    jobs = [partial(grown, view) for view in views.values()]
+    models = dict(zip(views, run_concurrently(examples.rows.sparkSession, jobs)))
+    return [models[scaling.by_row] for scaling in scalings]

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtsight.ml.examples import Examples, Task
-from courtsight.ml.forecaster import MatrixModel, Model
+from courtsight.ml.forecaster import Model
 from courtsight.ml.linear import LinearModel
-from courtsight.ml.margins import fit_logistic, sigmoid
+from courtsight.ml.margins import fit_logistic
 from courtsight.ml.scaling import Scaling
 from courtsight.ml.trees import Trees, fit_forest, fit_tree
 from courtsight.operators.neighbors import nearest_neighbors
-from courtsight.operators.panel import is_complete
+from courtsight.operators.panel import append_labelled, is_complete
 from courtsight.operators.summaries import as_vector
 from courtsight.runtime import run_concurrently
 
+PROBABILITIES = ("p_logistic", "p_forest", "p_tree")
+
 
 @dataclass(frozen=True)
-class Committee(MatrixModel):
+class Committee(Model):
     """A logistic regression, a random forest and a decision tree.
 
     The output exceeds 0.5 where the vote is for class 1. For 'soft' voting it is the members' mean
@@ -35,27 +36,34 @@ class Committee(MatrixModel):
     tree: Trees
     voting: str
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """Each member's probability of class 1, as three columns."""
-        members = [
-            sigmoid(self.logistic.predict(features)),
-            self.forest.predict(features),
-            self.tree.predict(features),
-        ]
-        return np.column_stack(members).clip(0.0, 1.0)
+    def probabilities(self, rows: DataFrame, scaling: Scaling) -> DataFrame:
+        """Add the `PROBABILITIES`: each member's for class 1."""
+        for name, member in zip(PROBABILITIES, (self.logistic, self.forest, self.tree)):
+            rows = member.score(rows, scaling, name)
+        return rows.withColumn("p_logistic", F.expr("1 / (1 + exp(-p_logistic))"))
+
+    def score(self, rows: DataFrame, scaling: Scaling, output: str) -> DataFrame:
+        voted = self.probabilities(rows, scaling).withColumn(output, vote_share(self.voting))
+        return voted.drop(*PROBABILITIES)
+
 
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        chances = self.probabilities(features)
-        return {"soft": chances, "hard": chances > 0.5}[self.voting].mean(axis=1)
+def vote_share(voting: str) -> Column:
+    """The 'soft' or 'hard' vote from the members' `PROBABILITIES`."""
+    ballot = {"soft": "{}", "hard": "double({} > 0.5)"}[voting]
+    return F.expr(f"({' + '.join(map(ballot.format, PROBABILITIES))}) / {len(PROBABILITIES)}")
 
 
 def fit_voting(
-    examples: Examples, scalings: Sequence[Scaling], seed: int, voting: str = "soft"
+    examples: Examples,
+    scalings: Sequence[Scaling],
+    seed: int,
+    voting: str = "soft",
+    trees: int = 100,
 ) -> list[Committee]:
     """Fit the three members side by side."""
     members = [
         fit_logistic,
-        partial(fit_forest, trees=100, features_per_split="sqrt"),
+        partial(fit_forest, trees=trees, features_per_split="sqrt"),
         partial(fit_tree, depth=5, leaf=5),
     ]
     jobs = [partial(member, examples, scalings, seed) for member in members]
@@ -77,34 +85,46 @@ class Neighbors(Model):
     metric: str
     weights: str
 
-    def votes(self, rows: DataFrame, scaling: Scaling, metrics: Sequence[str]) -> DataFrame:
-        """Per row with neighbours and `metric`: `n_neighbors`, `vote_share` and `weighted_share`.
+    def votes(
+        self, rows: DataFrame, scalings: Mapping[str, Scaling], metrics: Sequence[str]
+    ) -> DataFrame:
+        """Per row with neighbours, `scaler` and `metric`: `n_neighbors` and two shares of class 1.
 
-        The weights are the inverse distances, but neighbours at distance 0 outvote all others.
-        Equally distant rows are taken in the order of their keys.
+        For `weighted_share` the weights are the inverse distances, but neighbours at distance 0
+        outvote all others. Equally distant rows are taken in the order of their keys.
         """
-        task = self.task
-        point = as_vector(task.features).alias("point")
-        queries = scaling.apply(rows.where(is_complete(task.features)))
-        identity = [F.col(name).alias(f"neighbor_{name}") for name in task.key]
-        references = scaling.apply(self.training).select(
-            *identity, F.col(task.label).alias("vote"), F.col(task.group).alias("_league"), point
-        )
-        queries = queries.select(*task.key, F.col(task.group).alias("_league"), point)
-        nearest = nearest_neighbors(queries, references, ["_league"], self.k, metrics)
+        task, point = self.task, as_vector(self.task.features)
+
+        def points(source: DataFrame, *columns: str) -> DataFrame:
+            scaled = {name: scaling.apply(source) for name, scaling in scalings.items()}
+            stacked = append_labelled(scaled, "_scaler").withColumn("point", point)
+            return stacked.selectExpr(*columns, "_scaler", f"{task.group} AS _league", "point")
+
+        queries = points(rows.where(is_complete(task.features)), "_scaler AS scaler", *task.key)
+        identity = [f"{name} AS neighbor_{name}" for name in task.key]
+        references = points(self.training, *identity, f"{task.label} AS vote")
+        nearest = nearest_neighbors(queries, references, ["_scaler", "_league"], self.k, metrics)
         exact_matches = "avg(if(rounded_distance = 0, vote, NULL))"
         by_closeness = "sum(try_divide(vote, distance)) / sum(try_divide(1, distance))"
-        return nearest.groupBy("metric", *task.key).agg(
+        return nearest.groupBy("scaler", "metric", *task.key).agg(
             F.expr("int(count(*)) AS n_neighbors"),
             F.expr("avg(vote) AS vote_share"),
             F.expr(f"coalesce({exact_matches}, {by_closeness}) AS weighted_share"),
         )
 
     def score(self, rows: DataFrame, scaling: Scaling, output: str) -> DataFrame:
+        shares = self._shares(rows, {scaling.kind: scaling}, output)
+        return rows.join(shares.drop("scaler"), list(self.task.key), "left")
+
+    def outputs(self, rows: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
+        asked = rows.withColumn("scaler", F.explode(F.lit(list(scalings))))
+        shares = self._shares(rows, scalings, "output")
+        return asked.drop(*self.task.features).join(shares, ["scaler", *self.task.key], "left")
+
+    def _shares(self, rows: DataFrame, scalings: Mapping[str, Scaling], output: str) -> DataFrame:
         share = {"uniform": "vote_share", "distance": "weighted_share"}[self.weights]
-        votes = self.votes(rows, scaling, [self.metric])
-        key = list(self.task.key)
-        return rows.join(votes.select(*key, F.col(share).alias(output)), key, "left")
+        votes = self.votes(rows, scalings, [self.metric])
+        return votes.select("scaler", *self.task.key, F.col(share).alias(output))
 
 
 def fit_neighbors(
@@ -116,4 +136,4 @@ def fit_neighbors(
     weights: str = "uniform",
 ) -> list[Neighbors]:
     """Remember the training rows. They are scaled when they are searched."""
-    return [Neighbors(examples.task, examples.rows, k, metric, weights) for _ in scalings]
+    return [Neighbors(examples.task, examples.rows, k, metric, weights)] * len(scalings)

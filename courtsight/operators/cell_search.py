@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from courtsight.operators.neighbors import nearest_in_matrix, nearest_neighbors, squared_distances
+from courtsight.operators.panel import append_by_name
 from courtsight.operators.summaries import as_matrix, draw_vectors, row_slices
 from courtsight.runtime import cached, materialize
 
 # Searching this many rows costs about as much as sending a query to their cell.
 ROWS_PER_CELL = 250
+# Both lists of centres are sent to every task. Cells only grow if they would need longer ones.
 MAX_CENTERS = 16_384
 
 _SAMPLE_ROWS_PER_CENTER = 128
@@ -52,9 +54,8 @@ class Cells:
         return _per_point(lambda points: self.nearest(points, reach, count), "long", cost)
 
 
-def fit_cells(references: DataFrame, size: int, seed: int) -> Cells:
+def fit_cells(references: DataFrame, size: int, centers: int, seed: int) -> Cells:
     """Cluster a sample that is drawn and ordered by hash, so that row order plays no part."""
-    centers = min(MAX_CENTERS, math.ceil(math.sqrt(size / ROWS_PER_CELL)))
     wanted = centers * _SAMPLE_ROWS_PER_CENTER
     sample = (
         references.select(F.xxhash64(F.lit(seed), *references.columns).alias("lot"), "point")
@@ -63,10 +64,12 @@ def fit_cells(references: DataFrame, size: int, seed: int) -> Cells:
         .sortWithinPartitions("lot")
     )
 
+    # MLlib's other solver fails where it finds fewer distinct centres than it was asked for.
+    means = KMeans(k=centers, initMode="random", maxIter=5, seed=seed, solver="row")
+
     def cluster(vector: Column) -> np.ndarray:
         with cached(sample.select(array_to_vector(vector).alias("features"))) as vectors:
-            fitted = KMeans(k=centers, initMode="random", maxIter=5, seed=seed).fit(vectors)
-        return np.array(fitted.clusterCenters())
+            return np.array(means.fit(vectors).clusterCenters())
 
     regions = cluster(F.col("point"))
 
@@ -77,35 +80,45 @@ def fit_cells(references: DataFrame, size: int, seed: int) -> Cells:
 
 
 def approximate_neighbors(
-    queries: DataFrame, references: DataFrame, k: int, *, recall: float = 0.97, seed: int = 0
+    queries: DataFrame,
+    references: DataFrame,
+    k: int,
+    *,
+    recall: float = 0.97,
+    rows_per_cell: int = ROWS_PER_CELL,
+    max_centers: int = MAX_CENTERS,
+    seed: int = 0,
 ) -> DataFrame:
     """Per query, `k` near references of the whole table, with their true Euclidean distances.
 
     The inputs and the result are as in `nearest_neighbors`. How many cells a query must search to
     reach `recall` is measured on a sample of queries with exact answers. A query whose cells hold
-    fewer than `k` rows is answered exactly.
+    fewer than `k` rows searches twice as many, until it has its neighbours.
     """
     references = materialize(_first_at_each_point(references, k), "references")
     size, asked = references.count(), queries.count()
-    if size <= ROWS_PER_CELL or not asked:
-        return _search_everything(queries, references, k)
+    if not (size and asked):
+        nothing = (rows.limit(0).withColumn("cell", F.lit(0)) for rows in (queries, references))
+        return nearest_neighbors(*nothing, ["cell"], k)
 
-    cells = fit_cells(references, size, seed)
+    centers = max(2, min(max_centers, math.ceil(math.sqrt(size / rows_per_cell))))
+    cells = fit_cells(references, size, centers, seed)
     filed = materialize(references.withColumn("cell", cells.around(1, 1)[0]), "cells")
     lot = F.xxhash64(F.lit(seed), *queries.columns)
     drawn = draw_vectors(queries, asked, F.col("point"), lot, _CALIBRATION_QUERIES)
     reach, count = _effort_needed(drawn, filed, cells, k, recall)
 
-    probes = materialize(queries.withColumn("cells", cells.around(reach, count)), "probes")
-    probes = probes.withColumn("cell", F.explode("cells")).drop("cells")
-    found = materialize(nearest_neighbors(probes, filed, ["cell"], k), "neighbors")
-
-    key = [name for name in queries.columns if name != "point"]
-    answered = found.where(F.col("neighbor_rank") == k).select(*key)
-    if answered.count() == asked:
-        return found
-    rest = _search_everything(queries.join(answered, key, "left_anti"), references, k)
-    return found.join(answered, key, "left_semi").unionByName(rest)
+    key, answers = F.struct(*queries.drop("point").columns), []
+    while not queries.isEmpty():
+        probes = materialize(queries.withColumn("cells", cells.around(reach, count)), "probes")
+        probes = probes.withColumn("cell", F.explode("cells")).drop("cells")
+        found = materialize(nearest_neighbors(probes, filed, ["cell"], k), "neighbors")
+        answered = found.where(F.col("neighbor_rank") == min(k, size)).select(key.alias("_done"))
+        is_done = key == F.col("_done")
+        answers.append(found.join(answered, is_done, "left_semi"))
+        queries = materialize(queries.join(answered, is_done, "left_anti"), "unanswered")
+        reach, count = 2 * reach, 2 * count
+    return append_by_name(answers)
 
 
 def _first_at_each_point(references: DataFrame, k: int) -> DataFrame:
@@ -115,12 +128,6 @@ def _first_at_each_point(references: DataFrame, k: int) -> DataFrame:
     return references.withColumn("_place", place).where(f"_place <= {k}").drop("_place")
 
 
-def _search_everything(queries: DataFrame, references: DataFrame, k: int) -> DataFrame:
-    """Exact neighbours across the table, for when one of the two sides is small."""
-    sides = (rows.withColumn("_all", F.lit(0)) for rows in (queries, references))
-    return nearest_neighbors(*sides, ["_all"], k)
-
-
 def _cells_of_true_neighbors(drawn: np.ndarray, filed: DataFrame, k: int) -> list[Row]:
     """For each of a few queries, by its number, the cells of its `k` nearest rows: one scan."""
 

@@ -13,12 +13,10 @@ from courtsight.operators.panel import append_labelled
 from courtsight.operators.ranking import add_rank, add_standing
 from courtsight.operators.round_robin import wins_by_formula
 from courtsight.plans.inputs import read_player_features
+from courtsight.plans.standings import SCORE_DECIMALS
 from courtsight.sources.schemas import LEAGUE_SEASON, TEAM_KEY
 from courtsight.sources.tables import read_table
 
-# Scores that agree to this many decimals are tied.
-SCORE_DECIMALS = 6
-
 
 def form_playoff_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight teams of each league that their players' previous form points to, and any ties."""
@@ -44,7 +42,8 @@ def top_eight_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings by the wins expected from hosting and visiting every other team of the league.
 
-    A host's chance is its home win ratio set against the visitor's away win ratio.
+    A host's chance is its home win ratio set against the visitor's away win ratio. For games
+    that have been scored one by one, see `fixture_wins`.
     """
     teams = read_table(spark, data_dir, "teams")
     ratios = {"home": share("homew", "homel"), "away": share("awayw", "awayl")}

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtsight.ml.examples import Examples
+from courtsight.ml.kernels import LANDMARKS
+from courtsight.ml.margins import MAX_PASSES
 from courtsight.ml.scaling import fit_scaling
 from courtsight.ml.search import DEFAULT_SEED, fit_one
+from courtsight.ml.votes import PROBABILITIES, vote_share
 from courtsight.operators.cell_search import approximate_neighbors
 from courtsight.operators.neighbors import METRICS
 from courtsight.operators.summaries import as_vector
@@ -26,10 +29,17 @@ def fit_linear_svc(
 
 
 def fit_kernel_classifier(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, kernel: str = "rbf", C: float = 1
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    kernel: str = "rbf",
+    C: float = 1,
+    landmarks: int = LANDMARKS,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Hold-out margins of a kernel support vector machine on standardised features."""
-    return _margins(spark, data_dir, "kernel_svc", seed, kernel=kernel, gamma="auto", C=C)
+    limits = {"landmarks": landmarks, "max_passes": max_passes}
+    return _margins(spark, data_dir, "kernel_svc", seed, kernel=kernel, gamma="auto", C=C, **limits)
 
 
 def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,20 +53,9 @@ def fit_voting(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) ->
     """Hold-out probabilities of a logistic regression, a forest and a tree, and their votes."""
     examples = _examples(spark, data_dir)
     fitted = fit_one(examples.training, "voting", "standard", seed)
-    scored = examples.holdout.rows
-    for member in ("logistic", "forest", "tree"):
-        scored = getattr(fitted.model, member).score(scored, fitted.scaling, member)
-    chances = scored.selectExpr(
-        *_TEAM,
-        "1 / (1 + exp(-logistic)) AS p_logistic",
-        "least(forest, 1D) AS p_forest",
-        "tree AS p_tree",
-    )
-    return chances.withColumn("p_mean", F.expr("(p_logistic + p_forest + p_tree) / 3")).selectExpr(
-        "*",
-        "int(p_mean > 0.5) AS soft_vote",
-        "int(int(p_logistic > 0.5) + int(p_forest > 0.5) + int(p_tree > 0.5) >= 2) AS hard_vote",
-    )
+    chances = fitted.model.probabilities(examples.holdout.rows, fitted.scaling)
+    votes = [(vote_share(way) > 0.5).cast("int").alias(f"{way}_vote") for way in ("soft", "hard")]
+    return chances.select(*_TEAM, *PROBABILITIES, vote_share("soft").alias("p_mean"), *votes)
 
 
 def knn_classify(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -64,7 +63,7 @@ def knn_classify(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     examples = _examples(spark, data_dir)
     holdout = examples.holdout.rows
     fitted = fit_one(examples.training, "neighbors", "standard", k=k)
-    votes = fitted.model.votes(holdout, fitted.scaling, list(METRICS))
+    votes = fitted.model.votes(holdout, {"standard": fitted.scaling}, list(METRICS))
     asked = holdout.withColumn("metric", F.explode(F.lit(list(METRICS))))
     return asked.join(votes, ["metric", *TEAM_KEY], "left").selectExpr(
         "metric",

@@ -12,8 +12,7 @@ Every stage that is read again is a written table, so a lost executor never repe
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from functools import partial
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +20,10 @@ from pyspark.sql import functions as F
 from courtsight.features import players, series, teams
 from courtsight.functions.basketball import PLAYOFF_PLACES, to_flag
 from courtsight.ml.examples import Examples, Task
-from courtsight.ml.families import Grids, grid
+from courtsight.ml.families import Grids, Setting, grid
 from courtsight.ml.forecaster import Forecaster
 from courtsight.ml.search import DEFAULT_SEED, Pair, SearchSpace, results_table, train_missing
-from courtsight.ml.store import ModelKey, ModelStore
+from courtsight.ml.store import ModelKey, ModelStore, StoredModel
 from courtsight.operators.metrics import outcome_counts, pick_measures
 from courtsight.operators.panel import is_complete, latest_period
 from courtsight.operators.ranking import add_rank
@@ -34,7 +33,11 @@ from courtsight.plans.standings import pick_playoff_teams, playoff_standings, wi
 from courtsight.runtime import materialize, once, run_concurrently, stage
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.schemas import LEAGUE_SEASON
-from courtsight.sources.tables import read_table
+from courtsight.sources.tables import InputError, read_table
+
+
+class ModelMismatch(InputError):
+    """A stored model was stacked on another efficiency model than the one that is in use."""
 
 
 @dataclass(frozen=True)
@@ -42,12 +45,19 @@ class ModelChoice:
     """Which models to train for each task, by its name, and which of them to forecast with.
 
     A task without `candidates` trains only its `preferred` pair. `grids` replace a family's
-    default grid; unless tuning is asked for, the lasso keeps its usual penalty.
+    default grid; unless tuning is asked for, the lasso keeps its usual penalty. `forests` gives a
+    task's forest its `trees`, `depth` (None for no limit) and `leaf`.
     """
 
     preferred: Mapping[str, Pair] = field(default_factory=dict)
     candidates: Mapping[str, Sequence[Pair]] = field(default_factory=dict)
-    grids: Grids = field(default_factory=lambda: {"lasso": grid(alpha=[0.1])})
+    grids: Grids = field(default_factory=dict)
+    forests: Mapping[str, Setting] = field(default_factory=dict)
+
+    def grids_of(self, task: Task) -> Grids:
+        """The grids that replace the default ones for a task."""
+        forest = {"forest": [self.forests[task.name]]} if task.name in self.forests else {}
+        return {"lasso": grid(alpha=[0.1]), **self.grids, **forest}
 
     def covers(self, task: Task) -> bool:
         """Whether anything is chosen for a task, or its default applies."""
@@ -72,6 +82,9 @@ class ForecastRun:
     The defense stages need `stacked`, which reads every column of the stints to find those without
     gaps and stores the efficiency forecast with its features. `annotate` adds award counts and
     coach scores to the stored tables; no model reads them.
+
+    A `scoring` run takes the stored models as they are, trains only the missing ones, and replaces
+    none of the tables that training has left.
     """
 
     def __init__(
@@ -84,18 +97,25 @@ class ForecastRun:
         *,
         stacked: bool = False,
         annotate: bool = False,
+        scoring: bool = False,
     ):
         self.spark, self.data_dir, self.seed, self.choice = spark, data_dir, seed, choice
-        self.stacked, self.annotate = stacked, annotate
+        self.stacked, self.annotate, self.scoring = stacked, annotate, scoring
         self.outputs = Outputs(spark, output_dir)
         self.store = ModelStore(self.outputs)
 
-    def compare(self, task: Task, pairs: Sequence[Pair], grids: Grids | None) -> DataFrame:
-        """Train those of the pairs that are not stored yet, and give the results of all."""
+    def compare(
+        self,
+        task: Task,
+        pairs: Sequence[Pair],
+        grids: Grids | None,
+        refit_widths: Sequence[int] | None = None,
+    ) -> dict[Pair, StoredModel]:
+        """Train those of the pairs that are not stored yet, and give all."""
         pick = pick_playoff_teams if task == tasks.PLAYOFF else None
-        space = SearchSpace(grids, seed=self.seed)
-        models = train_missing(self.examples(task), pairs, self.store, space, pick)
-        return results_table(self.spark, models)
+        space = SearchSpace(grids, seed=self.seed, refit_widths=refit_widths)
+        examples = self.examples(task)
+        return train_missing(examples, pairs, self.store, space, pick, self._foundation(task))
 
     def examples(self, task: Task) -> Examples:
         """The labelled rows of one of the four tasks."""
@@ -107,30 +127,22 @@ class ForecastRun:
         }
         return stages[task]()
 
-    @once
     def model(self, task: Task) -> Forecaster:
-        """Train a task's configured models, write their results and return the one to use."""
-        results = self.compare(task, self.choice.trained(task), self.choice.grids)
-        self.outputs.write(f"results/{task.name}", results)
-        key = ModelKey.of(task, *self.choice.used(task))
-        self.store.hand_on(key)
-        return self.store.load(key)
-
-    def stored_models(self, *wanted: Task) -> list[Forecaster]:
-        """The models that training handed on, unless others are chosen for this run.
-
-        If one is missing, all are brought up to date.
-        """
-        handed_on = {
-            task.name: Pair(key.model_name, key.scaler)
-            for task in wanted
-            if not self.choice.covers(task) and (key := self.store.handed_on(task.name))
-        }
-        self.choice = replace(self.choice, preferred={**self.choice.preferred, **handed_on})
-        found = [self.store.find(ModelKey.of(task, *self.choice.used(task))) for task in wanted]
-        if all(found):
-            return [stored.forecaster for stored in found]
-        return run_concurrently(self.spark, [partial(self.model, task) for task in wanted])
+        """The model to forecast a task with."""
+        return self.trained(task).forecaster
+
+    @once
+    def trained(self, task: Task) -> StoredModel:
+        """Train a task's configured models, write their results and hand on the one to use."""
+        if self.scoring and (stored := self._stored(task)):
+            return stored
+        models = self.compare(task, self.choice.trained(task), self.choice.grids_of(task))
+        self.outputs.write(f"results/{task.name}", results_table(self.spark, models))
+        used = models[self.choice.used(task)]
+        for_this_run_only = self.scoring and any(map(self.choice.covers, (task, tasks.EFFICIENCY)))
+        if not for_this_run_only:
+            self.store.hand_on(task.name, used)
+        return used
 
     @stage
     def player_table(self) -> DataFrame:
@@ -141,7 +153,7 @@ class ForecastRun:
         features = players.player_features(bios, stints, "is_complete")
         if not self.stacked:
             features = features.drop("is_complete")
-        return self.outputs.write("features/players", features)
+        return self._keep("features/players", features)
 
     @stage
     def team_table(self) -> DataFrame:
@@ -149,7 +161,7 @@ class ForecastRun:
         features = teams.team_features(self._read("teams"), self.player_table)
         if self.annotate:
             features = teams.add_coach_score(features, self._read("coaches"))
-        return self.outputs.write("features/teams", features)
+        return self._keep("features/teams", features)
 
     @stage
     def efficiency_examples(self) -> Examples:
@@ -163,7 +175,7 @@ class ForecastRun:
         scored = self.model(tasks.EFFICIENCY).score(rows, "predicted_eff")
         if not self.stacked:
             scored = scored.select(*players.STINT_IDS, "is_future", "eff", "predicted_eff")
-        return self.outputs.write("forecasts/efficiency", scored)
+        return self._keep("forecasts/efficiency", scored)
 
     @stage
     def defense_examples(self) -> Examples:
@@ -209,7 +221,7 @@ class ForecastRun:
         fixtures = series.oriented_series(self._read("series_post"), self.seed)
         played = self.team_seasons.where("NOT is_future")
         table = series.attach_sides(fixtures, played, tasks.PLAYOFF.features)
-        stored = self.outputs.write("features/matchups", table)
+        stored = self._keep("features/matchups", table)
         return Examples.of(tasks.MATCHUP, stored, stored=True)
 
     @stage
@@ -235,5 +247,25 @@ class ForecastRun:
         )
         return self.outputs.write("backtest", figures)
 
+    def _stored(self, task: Task) -> StoredModel | None:
+        """The model that training handed on, unless another is chosen for this run."""
+        if self.choice.covers(task):
+            stored = self.store.find(ModelKey.of(task, *self.choice.used(task)))
+        else:
+            stored = self.store.handed_on(task.name)
+        if stored and stored.built_on != self._foundation(task):
+            raise ModelMismatch(
+                f"the stored '{task.name}' model learned from another efficiency model than the "
+                "one in use; run train_and_forecast to train them together"
+            )
+        return stored
+
+    def _foundation(self, task: Task) -> str:
+        """The fingerprint of the efficiency model, if the task learns from its predictions."""
+        return "" if task == tasks.EFFICIENCY else self.trained(tasks.EFFICIENCY).fingerprint
+
+    def _keep(self, name: str, rows: DataFrame) -> DataFrame:
+        return materialize(rows) if self.scoring else self.outputs.write(name, rows)
+
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

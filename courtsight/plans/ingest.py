@@ -21,18 +21,23 @@ from courtsight.sources.tables import has_table, read_table, read_tables
 _CONTROL_MEASURES = {"players_teams": "points", "coaches": "won", "teams": "won"}
 
 
-def load_history(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_history(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Load the seven history tables from `<table>.csv`, and return control totals per column.
 
-    The output folder then serves as the input folder of all other jobs.
+    The output folder then serves as the input folder of all other jobs. `multi_line` allows line
+    breaks in quoted values, as in `read_csv`.
     """
     files = {name: name for name in HISTORY_TABLES}
-    return control_totals(_load(spark, csv_dir, files, Outputs(spark, output_dir)))
+    return control_totals(_load(spark, csv_dir, files, Outputs(spark, output_dir), multi_line))
 
 
-def load_new_season(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_new_season(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Load an unplayed season's `players_teams.csv`, `coaches.csv` and `teams.csv` as rosters."""
-    loaded = _load(spark, csv_dir, ROSTER_TABLES, Outputs(spark, output_dir))
+    loaded = _load(spark, csv_dir, ROSTER_TABLES, Outputs(spark, output_dir), multi_line)
     ids = ("coalesce(playerid, coachid) AS person_id", "season", "stint", "tmid", "lgid")
     details = ("franchid", "confid", "tmname", "arena")
     return append_labelled(loaded, "table_name").selectExpr("table_name", *ids, *details)
@@ -76,11 +81,11 @@ def append_new_season(
 
 
 def _load(
-    spark: SparkSession, csv_dir: str, files: Mapping[str, str], outputs: Outputs
+    spark: SparkSession, csv_dir: str, files: Mapping[str, str], outputs: Outputs, multi_line: bool
 ) -> dict[str, DataFrame]:
     """Check the headers of all files before any table is replaced."""
     reads = [
-        partial(read_csv, spark, f"{csv_dir}/{file}.csv", SCHEMAS[name])
+        partial(read_csv, spark, f"{csv_dir}/{file}.csv", SCHEMAS[name], multi_line=multi_line)
         for name, file in files.items()
     ]
     return outputs.write_all(dict(zip(files, run_concurrently(spark, reads))))

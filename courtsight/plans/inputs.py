@@ -1,4 +1,4 @@
-"""The feature tables of an input folder, as unevaluated plans for the jobs to build on."""
+"""The feature tables and the log of an input folder, as unevaluated plans to build on."""
 
 from __future__ import annotations
 
@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtsight.features.players import biographies, player_features
 from courtsight.features.teams import team_features
-from courtsight.sources.tables import read_table
+from courtsight.runtime import small_frame
+from courtsight.sources.schemas import SCHEMAS
+from courtsight.sources.tables import has_table, read_table
+
+LOG = "model_results"
 
 
 def read_biographies(spark: SparkSession, data_dir: str, *, awards: bool = False) -> DataFrame:
@@ -25,3 +29,10 @@ def read_team_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team training table."""
     players = read_player_features(spark, data_dir)
     return team_features(read_table(spark, data_dir, "teams"), players)
+
+
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of model searches, which is empty if the folder has none."""
+    if not has_table(spark, data_dir, LOG):
+        return small_frame(spark, [], SCHEMAS[LOG].simpleString())
+    return read_table(spark, data_dir, LOG)

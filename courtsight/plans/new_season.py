@@ -1,26 +1,27 @@
 """Jobs that apply stored models to the real rosters of an unplayed season.
 
 The roster rows continue the history of players, teams and coaches, and get their lags from it.
-Nothing is fitted, unless the output folder lacks a model; then the job trains its models first.
+No stored model is ever replaced. One that the output folder lacks is trained first, on the stored
+model that it builds on.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from courtsight.features import teams
-from courtsight.features.players import STINT_IDS
+from courtsight.features import players, teams
+from courtsight.features.players import PLAYER_LAGS, STINT_IDS
 from courtsight.ml.search import DEFAULT_SEED
 from courtsight.operators.panel import append_by_name
 from courtsight.plans.forecast_run import ForecastRun, ModelChoice
-from courtsight.plans.inputs import read_team_features
-from courtsight.plans.players import new_season_player_features
+from courtsight.plans.inputs import read_biographies
 from courtsight.plans.standings import playoff_standings, wins_standings
 from courtsight.plans.tasks import DEFENSE, EFFICIENCY, MATCHUP, PLAYOFF
-from courtsight.runtime import materialize
-from courtsight.sources.outputs import Outputs
+from courtsight.runtime import materialize, run_concurrently, stage
 from courtsight.sources.schemas import ROSTER_TABLES, TEAM_KEY
-from courtsight.sources.tables import check_tables, read_table, read_tables
+from courtsight.sources.tables import check_tables, read_table
 
 SCORING_TABLES = ("players", *ROSTER_TABLES, *ROSTER_TABLES.values())
 PLAYERS = "new_season/players"
@@ -28,6 +29,45 @@ STANDINGS = "new_season/standings"
 WINS = "new_season/wins"
 
 
+class NewSeason:
+    """The features of an unplayed season, from a single shuffle of the players' history."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir = spark, data_dir
+
+    @stage
+    def careers(self) -> DataFrame:
+        """The roster rows with their `lags`, and of the history only what teams roll up."""
+        bios = read_biographies(self._spark, self._data_dir)
+        lagged = players.roster_careers(bios, *map(self._read, ("players_teams", "roster_players")))
+        lags = f"if(on_roster, struct({', '.join(PLAYER_LAGS.columns)}), NULL) AS lags"
+        kept = lagged.selectExpr(*STINT_IDS, "on_roster", "eff", "eff_lag_1", lags)
+        return materialize(kept, "careers")
+
+    @property
+    def roster(self) -> DataFrame:
+        """The real players' roster rows with their lags."""
+        return self.careers.where("on_roster").select(*STINT_IDS, "lags.*")
+
+    def entrants(self, scored_roster: DataFrame) -> DataFrame:
+        """The season's teams with their lags and their roster's mean `predicted_eff`."""
+        entries = self._read("roster_teams")
+        played = self._read("teams").join(entries.select("tmid").distinct(), "tmid", "left_semi")
+        history = teams.team_features(played, self.careers.where("NOT on_roster"))
+        lagged = teams.roster_team_features(entries, history)
+        return materialize(teams.add_predicted_score(lagged, scored_roster), "entrants")
+
+    def with_coaches(self, entrants: DataFrame) -> DataFrame:
+        """Add each team's last coach of the season as `coachid`."""
+        key = list(TEAM_KEY)
+        staff = append_by_name(map(self._read, ("coaches", "roster_coaches")))
+        last = teams.last_coaches(staff.join(entrants.select(*key), key, "left_semi"))
+        return entrants.join(last.select(*key, "coachid"), key, "left")
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._data_dir, name)
+
+
 def score_new_season(
     spark: SparkSession,
     data_dir: str,
@@ -37,20 +77,23 @@ def score_new_season(
 ) -> DataFrame:
     """The scoring entry point: rank an unplayed season's teams by their real rosters.
 
-    It also stores each roster row's predicted efficiency and defense rating.
+    It also stores each roster row's predicted efficiency and defense rating. Both tables keep their
+    other seasons.
     """
     check_tables(spark, data_dir, SCORING_TABLES)
-    run = ForecastRun(spark, data_dir, output_dir, seed, choice, stacked=True)
-    efficiency, defense, playoff = run.stored_models(EFFICIENCY, DEFENSE, PLAYOFF)
+    run = ForecastRun(spark, data_dir, output_dir, seed, choice, stacked=True, scoring=True)
+    season = NewSeason(spark, data_dir)
+    models = [partial(run.model, task) for task in (EFFICIENCY, DEFENSE, PLAYOFF)]
+    roster, efficiency, defense, playoff = run_concurrently(spark, [lambda: season.roster, *models])
 
-    roster = efficiency.score(new_season_player_features(spark, data_dir), "predicted_eff")
-    roster = defense.score(roster, "predicted_dpr")
-    roster = run.outputs.write(PLAYERS, roster.select(*STINT_IDS, "predicted_eff", "predicted_dpr"))
+    roster = defense.score(efficiency.score(roster, "predicted_eff"), "predicted_dpr")
+    roster = roster.select(*STINT_IDS, "predicted_eff", "predicted_dpr")
+    roster = run.outputs.replace_periods(PLAYERS, roster)
 
-    ranked = playoff_standings(_entrants(spark, data_dir, roster), playoff)
+    ranked = playoff_standings(season.with_coaches(season.entrants(roster)), playoff)
     figures = ("n_players", "predicted_team_score", "playoff_score", "standing")
     standings = ranked.select(*teams.TEAM_IDS, "tmname", *figures, "coachid")
-    return _replace_seasons(run.outputs, STANDINGS, standings).drop("coachid")
+    return run.outputs.replace_periods(STANDINGS, standings).drop("coachid")
 
 
 def new_season_wins(
@@ -62,30 +105,9 @@ def new_season_wins(
 ) -> DataFrame:
     """A second opinion on an unplayed season: playoff picks by the real rosters' expected wins."""
     check_tables(spark, data_dir, SCORING_TABLES)
-    run = ForecastRun(spark, data_dir, output_dir, seed, choice)
-    efficiency, matchup = run.stored_models(EFFICIENCY, MATCHUP)
-    roster = efficiency.score(new_season_player_features(spark, data_dir), "predicted_eff")
-    standings = wins_standings(_entrants(spark, data_dir, roster), matchup, "tmname")
-    return _replace_seasons(run.outputs, WINS, standings)
-
-
-def _entrants(spark: SparkSession, data_dir: str, roster: DataFrame) -> DataFrame:
-    """The new season's teams with their lags, their coach and their scored `roster` rolled up."""
-    roster_teams = read_table(spark, data_dir, "roster_teams")
-    staff = append_by_name(read_tables(spark, data_dir, "coaches", "roster_coaches").values())
-    entrants = (
-        teams.roster_team_features(roster_teams, read_team_features(spark, data_dir))
-        .transform(teams.add_predicted_score, roster)
-        .join(teams.last_coaches(staff).select(*TEAM_KEY, "coachid"), list(TEAM_KEY), "left")
-    )
-    return materialize(entrants, "entrants")
-
-
-def _replace_seasons(outputs: Outputs, name: str, rows: DataFrame) -> DataFrame:
-    """Store `rows` in place of the table's rows of the same seasons, and return them."""
-    if not outputs.exists(name):
-        return outputs.write(name, rows)
-    rows = materialize(rows, "standings")
-    others = outputs.read(name).join(rows.select("season").distinct(), "season", "left_anti")
-    outputs.write(name, rows.unionByName(others))
-    return rows
+    run = ForecastRun(spark, data_dir, output_dir, seed, choice, scoring=True)
+    season = NewSeason(spark, data_dir)
+    models = [partial(run.model, task) for task in (EFFICIENCY, MATCHUP)]
+    roster, efficiency, matchup = run_concurrently(spark, [lambda: season.roster, *models])
+    entrants = season.entrants(efficiency.score(roster, "predicted_eff"))
+    return run.outputs.replace_periods(WINS, wins_standings(entrants, matchup, "tmname"))

@@ -69,7 +69,7 @@ def merge_delivery(outputs: Outputs, bios: DataFrame, delivery: DataFrame) -> Da
     written. Returns the whole table, with what happened to each row as `merge_action`.
     """
     key = list(STINT_KEY)
-    stored = outputs.read(PLAYER_FEATURES, key)
+    stored = outputs.read(PLAYER_FEATURES)
     delivered = materialize(players.rated_stints(delivery).distinct(), "delivery")
     touched = stored.join(delivered.select("playerid").distinct(), "playerid", "left_semi")
     touched = materialize(touched, "careers")
@@ -88,7 +88,7 @@ def merge_delivery(outputs: Outputs, bios: DataFrame, delivery: DataFrame) -> Da
     changes = materialize(changes, "changes")
     outputs.upsert(PLAYER_FEATURES, changes.drop("merge_action"), key)
 
-    merged = outputs.read(PLAYER_FEATURES, key)
+    merged = outputs.read(PLAYER_FEATURES)
     labelled = merged.join(changes.select(*key, "merge_action"), key, "left")
     return labelled.fillna({"merge_action": "unchanged"})
 

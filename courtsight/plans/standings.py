@@ -10,8 +10,12 @@ from courtsight.functions.basketball import PLAYOFF_PLACES, playoff_pick
 from courtsight.ml.forecaster import Forecaster
 from courtsight.operators.ranking import add_rank, add_standing
 from courtsight.plans.tasks import PLAYOFF
+from courtsight.runtime import materialize
 from courtsight.sources.schemas import LEAGUE_SEASON
 
+# Scores that agree to this many decimals are tied.
+SCORE_DECIMALS = 6
+
 
 def playoff_standings(teams: DataFrame, model: Forecaster) -> DataFrame:
     """Add `playoff_score`, which is no probability, and the `standing` by it within each league."""
@@ -31,7 +35,33 @@ def wins_standings(teams: DataFrame, matchup_model: Forecaster, *kept: str) -> D
     return ranked.select(*TEAM_IDS, "team_wins", "wins_rank", playoff_pick("wins_rank"), *kept)
 
 
-def pick_playoff_teams(outputs: DataFrame) -> DataFrame:
-    """Mark as `picked` the teams of each league that a model, per `scaler`, scores highest."""
-    ranked = add_standing(outputs, ["scaler", *LEAGUE_SEASON], [F.desc("output"), "tmid"])
+def fixture_standings(games: DataFrame, share: str) -> DataFrame:
+    """Expected wins and playoff picks over any list of `games`, one row each.
+
+    A game credits its `share` to `team1` and the rest of 1 to `team2`, unclipped. One without a
+    finite share is counted but credits nothing, and one of a team against itself is ignored. A team
+    without credits has no rank; ties can admit more teams than there are playoff places.
+    """
+    finite = f"if(abs({share}) < double('inf'), {share}, NULL)"
+    credits = games.where("team1 <> team2").selectExpr(
+        "season", "lgid", f"stack(2, team1, {finite}, team2, 1 - {finite}) AS (tmid, credit)"
+    )
+    wins = credits.groupBy("season", "lgid", "tmid").agg(
+        F.count("*").alias("n_games"),
+        F.count("credit").alias("n_scored"),
+        F.sum("credit").alias("team_wins"),
+    )
+    score = F.round("team_wins", SCORE_DECIMALS)
+    ranked = add_rank(materialize(wins, "wins"), LEAGUE_SEASON, score, "wins_rank")
+    has_wins = F.col("team_wins").isNotNull()
+    return ranked.select(
+        *wins.columns,
+        F.when(has_wins, F.col("wins_rank")).alias("wins_rank"),
+        F.when(has_wins, playoff_pick("wins_rank")).alias("predicted_playoff"),
+    )
+
+
+def pick_playoff_teams(outputs: DataFrame, *model: str) -> DataFrame:
+    """Mark as `picked` the teams of each league that score highest, per `model` and `scaler`."""
+    ranked = add_standing(outputs, [*model, "scaler", *LEAGUE_SEASON], [F.desc("output"), "tmid"])
     return ranked.withColumn("picked", F.col("standing") <= PLAYOFF_PLACES)

@@ -20,8 +20,8 @@ from courtsight.ml.store import ModelKey, ModelStore, StoredModel
 from courtsight.operators.metrics import error_measures
 from courtsight.operators.panel import append_labelled
 from courtsight.operators.ranking import add_standing
-from courtsight.plans.baselines import SCORE_DECIMALS
 from courtsight.plans.inputs import read_player_features, read_team_features
+from courtsight.plans.standings import SCORE_DECIMALS
 from courtsight.plans.tasks import EFFICIENCY, PLAYOFF_BY_FORM
 from courtsight.runtime import materialize, small_frame
 from courtsight.sources.outputs import Outputs

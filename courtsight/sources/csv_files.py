@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from courtsight.runtime import input_bytes
 from courtsight.sources.tables import InputError
 
 # Headers of league exports, in lower case, whose column has another name in the tables.
@@ -33,9 +32,6 @@ _DIALECT = {
     "recursiveFileLookup": True,
 }
 
-# Files that are no larger than this together gain nothing from being split.
-SMALL_INPUT_BYTES = 64 << 20
-
 
 def write_csv(
     rows: DataFrame,
@@ -51,24 +47,36 @@ def write_csv(
 
 
 def read_own_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what `write_csv` wrote from rows of `schema`; empty text stays apart from null."""
+    """Read back what `write_csv` wrote from rows of `schema`; empty text stays apart from null.
+
+    Values may span lines. Each file is read by one task, just as one task wrote it.
+    """
     # By default a quoted empty field is null too. Naming another null marker turns that off.
-    options = {**_DIALECT, "multiLine": _read_files_whole(spark, path), "nullValue": "\0"}
+    options = {**_DIALECT, "multiLine": True, "nullValue": "\0"}
     reader = spark.read.options(**options, enforceSchema=False, mode="FAILFAST")
     return reader.schema(schema).csv(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, aliases: Mapping[str, str] = HEADER_ALIASES
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    aliases: Mapping[str, str] = HEADER_ALIASES,
+    *,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a file, or a folder of files with one header, into the columns and types of `schema`.
 
     Columns are found by header name, whatever their order or case, and others are ignored. Empty
     fields become null. A missing file or column raises `InputError` at once. A value of the wrong
     type, a line of the wrong length or a file with another header fails the job that reads it.
+
+    By default every LF, CRLF or CR ends a row, in any mixture, and blank lines are skipped; a large
+    file is then split over tasks. `multi_line` allows line breaks in quoted values instead. It
+    takes one task per file, and all rows of a file must end as its header does.
     """
+    options = {**_DIALECT, "multiLine": multi_line}
     try:
-        options = {**_DIALECT, "multiLine": _read_files_whole(spark, path)}
         header = spark.read.options(**options).csv(path).schema
     except AnalysisException as error:
         raise InputError(f"no CSV file to read at {path}") from error
@@ -82,16 +90,6 @@ def read_csv(
     return reader.csv(path).toDF(*names).select(*[_typed(field, path) for field in schema])
 
 
-def _read_files_whole(spark: SparkSession, path: str) -> bool:
-    """Whether to allow for line breaks in quoted values, which keeps Spark from splitting a file.
-
-    Large input is searched for one first: it leaves a line with an odd number of quotes.
-    """
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return input_bytes(lines) <= SMALL_INPUT_BYTES or not lines.where(quotes % 2 == 1).isEmpty()
-
-
 def _typed(field: StructField, path: str) -> Column:
     text = F.col(field.name)
     if isinstance(field.dataType, StringType):

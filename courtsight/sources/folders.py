@@ -19,8 +19,8 @@ _VERSION = re.compile(r"v\d{8}")
 class Folder:
     """A path, with the few file operations that Spark's readers and writers do not offer.
 
-    Output is replaced by writing a further numbered version beside the old one, which is never
-    deleted. A job that stops half way thus leaves the previous version readable.
+    Output is replaced by writing a further numbered version beside the old one. A job that stops
+    half way thus leaves the previous version readable.
     """
 
     spark: SparkSession
@@ -71,7 +71,7 @@ class Folder:
             stream.close()
 
     def remove(self) -> None:
-        """Delete a scratch folder that this run has made."""
+        """Delete a folder that this run has made."""
         self._file_system.delete(self._location, True)
 
     def versions(self) -> Iterator[Folder]:
@@ -87,7 +87,20 @@ class Folder:
         newest = max(self._version_names(), default="v0")
         return self / f"v{int(newest[1:]) + 1:08d}"
 
-    def _version_names(self) -> list[str]:
+    def names(self) -> list[str]:
+        """What lies directly in the folder."""
         entries = self._file_system.listStatus(self._location) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(filter(_VERSION.fullmatch, names), reverse=True)
+        return [entry.getPath().getName() for entry in entries]
+
+    def _version_names(self) -> list[str]:
+        return sorted(filter(_VERSION.fullmatch, self.names()), reverse=True)
+
+
+def versions_from(name: str) -> list[str]:
+    """File name patterns that together match a version and all later ones."""
+    later = (
+        f"{name[:place]}[{int(digit) + 1}-9]*"
+        for place, digit in enumerate(name)
+        if digit in "012345678"
+    )
+    return [name, *later]

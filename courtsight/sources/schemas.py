@@ -90,6 +90,9 @@ SCHEMAS = {
         (_TEXT, "best_params"),
         (_REAL, "best_score mae mse rmse r2 accuracy recall prec f1"),
     ),
+    "fixtures": _schema(
+        (_COUNT, "fixture_id"), (_INT, "season"), (_TEXT, "lgid team1 team2"), (_REAL, "p_team1")
+    ),
 }
 
 HISTORY_TABLES = (

@@ -1,0 +1,126 @@
+"""Tables that are changed a slice at a time, so that a change costs what it touches.
+
+A slice is a hash bucket of the key, or one period. Each write adds a layer: a Parquet folder that
+is partitioned by slice. A small listing, written last, says which slices of which layers count.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from courtsight.operators.panel import append_labelled, latest_rows
+from courtsight.sources.folders import Folder
+
+LISTING_FILE = "_layers.json"
+# A bucket is rewritten as one layer once it lies in this many.
+MAX_LAYERS = 8
+
+_SLICE = "_slice"
+
+
+@dataclass(frozen=True)
+class Listing:
+    """The columns, how rows are bucketed, and the slices in use of each layer, oldest first."""
+
+    schema: str
+    key: Sequence[str] = ()
+    buckets: int = 0
+    layers: dict[str, list[int]] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class SlicedTable:
+    """One state of a table. A change gives a further state, which counts once it is saved."""
+
+    folder: Folder
+    listing: Listing
+
+    @classmethod
+    def load(cls, folder: Folder, version: Folder) -> SlicedTable:
+        """The state that was saved as `version`."""
+        return cls(folder, Listing(**json.loads((version / LISTING_FILE).read_text())))
+
+    def save(self, version: Folder) -> None:
+        """Make this the state that readers see."""
+        (version / LISTING_FILE).write_text(json.dumps(asdict(self.listing)))
+        version.mark_complete()
+
+    def paths(self, slices: Collection[int] | None = None) -> list[list[str]]:
+        """The folders of some slices or of all: each one's oldest, then its second, and so on."""
+        depths, paths = Counter(), [[]]
+        for layer, held in self.listing.layers.items():
+            for number in held if slices is None else sorted(set(held) & set(slices)):
+                if depths[number] == len(paths):
+                    paths.append([])
+                paths[depths[number]].append(f"{self.layer(layer).path}/{_SLICE}={number}")
+                depths[number] += 1
+        return paths
+
+    def layer(self, name: str) -> Folder:
+        """The folder of a layer."""
+        return self.folder / "layers" / name
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets in which the keys of `rows` belong."""
+        return [number for (number,) in rows.select(self._bucket()).distinct().collect()]
+
+    def read(self, slices: Collection[int] | None = None) -> DataFrame:
+        """The current rows of some slices or of all. No file of another slice is opened."""
+        oldest, *later = map(self._read, self.paths(slices))
+        if not later:
+            return oldest
+        key = list(self.listing.key)
+        changes = append_labelled(dict(enumerate(later)), "_depth")
+        kept = oldest.join(changes.select(*key), key, "left_anti")
+        if len(later) > 1:
+            changes = latest_rows(changes, key, ["_depth"])
+        return kept.unionByName(changes.drop("_depth")).select(*oldest.columns)
+
+    def upserted(self, changes: DataFrame) -> SlicedTable:
+        """With `changes` laid on top."""
+        return self._with_layers(self.listing.layers | self._write(changes, self._bucket()))
+
+    def merged(self) -> SlicedTable:
+        """With the buckets that lie in too many layers rewritten as one."""
+        depths = Counter(number for held in self.listing.layers.values() for number in held)
+        deep = [number for number, depth in depths.items() if depth >= MAX_LAYERS]
+        return self.replaced(self.read(deep), self._bucket()) if deep else self
+
+    def replaced(self, rows: DataFrame, slice_of: Column) -> SlicedTable:
+        """With `rows` in place of the slices that they fall into."""
+        added = self._write(rows, slice_of)
+        covered = {number for held in added.values() for number in held}
+        left = {name: sorted(set(held) - covered) for name, held in self.listing.layers.items()}
+        return self._with_layers({name: held for name, held in left.items() if held} | added)
+
+    def _with_layers(self, layers: dict[str, list[int]]) -> SlicedTable:
+        return replace(self, listing=replace(self.listing, layers=layers))
+
+    def _bucket(self) -> Column:
+        # Spark partitions by another hash, so a bucket's keys still spread over all tasks.
+        return F.pmod(F.xxhash64(*self.listing.key), F.lit(self.listing.buckets))
+
+    def _write(self, rows: DataFrame, slice_of: Column) -> dict[str, list[int]]:
+        """Write a layer, and give its entry for the listing; there is none without rows."""
+        name = uuid.uuid4().hex
+        layer, prefix = self.layer(name), f"{_SLICE}="
+        sliced = rows.withColumn(_SLICE, slice_of).hint("rebalance", _SLICE)
+        sliced.write.partitionBy(_SLICE).parquet(layer.path)
+        held = sorted(int(part[len(prefix) :]) for part in layer.names() if part.startswith(prefix))
+        if not held:
+            layer.remove()
+        return {name: held} if held else {}
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        spark, schema = self.folder.spark, StructType.fromJson(json.loads(self.listing.schema))
+        if not paths:
+            return spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(schema).parquet(*paths)

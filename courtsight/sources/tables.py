@@ -9,7 +9,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from courtsight.runtime import run_concurrently
-from courtsight.sources.folders import Folder
+from courtsight.sources.folders import Folder, versions_from
 from courtsight.sources.schemas import SCHEMAS
 
 
@@ -41,13 +41,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the files that a table has now and that arrive in its folder later."""
+    """A stream of the files that a table has now, and of all that arrive later.
+
+    They may arrive in its folder, or as a further version from a load job. Such a version repeats
+    rows of the one before, so the consumer has to count a row once.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    parent, _, last = table_path(spark, data_dir, name).rpartition("/")
-    return reader.parquet(f"{parent}/{{{last}}}")
+    if loaded := Folder(spark, f"{data_dir}/{name}").latest_version():
+        watched = [f"{name}/{version}" for version in versions_from(loaded.path.rpartition("/")[2])]
+    else:
+        watched = [f"{name}.parquet", f"{name}/v*"]
+    return reader.parquet(f"{data_dir}/{{{','.join(watched)}}}")
 
 
 def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:

@@ -27,4 +27,5 @@ def stream_results_board(
         F.max("r2").alias("best_r2"),
         F.max("accuracy").alias("best_accuracy"),
     )
-    return keep_current(board, Outputs(spark, output_dir), BOARD, BOARD_KEY, pace)
+    outputs = Outputs(spark, output_dir, pace.kept_versions)
+    return keep_current(board, outputs, BOARD, BOARD_KEY, pace)

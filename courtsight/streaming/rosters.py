@@ -41,16 +41,17 @@ def stream_roster_merge(
 
     Bad lines go to a quarantine table, each once.
     """
-    outputs, key = Outputs(spark, output_dir), list(STINT_KEY)
+    outputs, key = Outputs(spark, output_dir, pace.kept_versions), list(STINT_KEY)
     if not outputs.exists(ROSTER):
         signed = read_table(spark, data_dir, "roster_players").distinct()
         origin = ("timestamp(NULL) received_at", "bigint(NULL) file_id", "int(NULL) line_no")
-        outputs.write(ROSTER, signed.selectExpr("*", *origin, "false is_new"))
+        outputs.upsert(ROSTER, signed.selectExpr("*", *origin, "false is_new"), key)
 
     def winning_lines(lines: DataFrame) -> DataFrame:
         outputs.upsert(QUARANTINE, bad_lines(lines), LINE_KEY)
         precedence = F.struct(*_PRECEDENCE)
-        stored = outputs.read(ROSTER, key).select(*key, "is_new", precedence.alias("to_beat"))
+        stored = outputs.read(ROSTER, near=good_lines(lines))
+        stored = stored.select(*key, "is_new", precedence.alias("to_beat"))
         return (
             latest_rows(good_lines(lines), key, _PRECEDENCE)
             .join(stored, key, "left")
@@ -66,7 +67,7 @@ def stream_roster_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Score each arriving roster entry once, and keep every team's predicted score current."""
-    outputs = Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir, pace.kept_versions)
     if not outputs.exists(OUTLOOKS):
         outputs.write(OUTLOOKS, _player_outlooks(spark, data_dir, ModelStore(outputs)))
 

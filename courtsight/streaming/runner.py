@@ -16,11 +16,13 @@ from courtsight.sources.outputs import Outputs
 class Pace:
     """By default a stream works off what has arrived and returns.
 
-    With `every`, such as '1 minute', it keeps looking for new files until it is stopped.
+    With `every`, such as '1 minute', it keeps looking for new files until it is stopped. Of the
+    versions that it writes of a table, the last `kept_versions` stay for unfinished readers.
     """
 
     files_per_batch: int | None = 1000
     every: str | None = None
+    kept_versions: int = 10
 
 
 def start(writer: DataStreamWriter, outputs: Outputs, name: str, pace: Pace) -> StreamingQuery:
@@ -61,7 +63,7 @@ def keep_current(
         _run_together([query, fed_by] if fed_by else [query])
     if not outputs.exists(table):
         upsert(outputs.spark.createDataFrame([], updates.schema), 0)
-    return outputs.read(table, key)
+    return outputs.read(table)
 
 
 def _run_together(queries: Sequence[StreamingQuery]) -> None:

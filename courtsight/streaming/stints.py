@@ -28,7 +28,8 @@ def stream_team_scores(
     known = join_lookup(stints, read_biographies(spark, data_dir), ["playerid"], heavy)
     counted = known.select(*STINT_KEY, "eff").dropDuplicates(list(STINT_KEY))
     scores = roll_up(counted, "n_stints", team_score="eff")
-    return keep_current(scores, Outputs(spark, output_dir), TEAM_SCORES, TEAM_KEY, pace)
+    outputs = Outputs(spark, output_dir, pace.kept_versions)
+    return keep_current(scores, outputs, TEAM_SCORES, TEAM_KEY, pace)
 
 
 def stream_player_form(
@@ -39,11 +40,11 @@ def stream_player_form(
     The table is its own state: the latest seven of the stored and the arriving stints are the same
     in whatever order and however often these come.
     """
-    outputs = Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir, pace.kept_versions)
 
     def with_stored_form(batch: DataFrame) -> DataFrame:
         if outputs.exists(PLAYER_FORM):
-            stored = outputs.read(PLAYER_FORM, ["playerid"])
+            stored = outputs.read(PLAYER_FORM, near=batch)
             touched = stored.join(batch.select("playerid").distinct(), "playerid", "left_semi")
             batch = batch.unionByName(touched.selectExpr("playerid", "inline(recent)"))
         return latest_form(batch)

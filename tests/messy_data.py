@@ -17,7 +17,7 @@ from tests.helpers import write_inputs
 NEVER_NULL = {
     *("bioid", "playerid", "coachid", "season", "stint", "tmid", "lgid", "series"),
     *("tmidwinner", "tmidloser", "lgidwinner", "lgidloser", "file_id", "received_at"),
-    *("result_id", "run_id", "task", "model_name", "finished_at"),
+    *("result_id", "run_id", "task", "model_name", "finished_at", "fixture_id", "team1", "team2"),
 }
 UNIQUE_ROWS = ("players", "roster_files")
 ODD_TEXT = ("", " ", 'say "when", then', "e\u0301", "\uffee", "\U0001f3c0", "back\\slash", "#1")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from courtsight.cli import main
+from courtsight.ml.store import ModelStore
 from courtsight.sources.outputs import Outputs
 from tests.helpers import stored_models
 
@@ -25,6 +26,12 @@ def test_named_models_are_trained_and_then_used_for_scoring(spark, one_league, t
     assert sum(wins.to_pylist()) == pytest.approx(len(wins) * (len(wins) - 1))
 
 
+def test_a_forest_is_grown_as_the_options_say(spark, one_league, tmp_path):
+    main(["forecast_efficiency", one_league, str(tmp_path), "--forest", "eff=2:7:3"])
+    in_use = ModelStore(Outputs(spark, tmp_path)).handed_on("eff")
+    assert in_use.forecaster.model.depths() == [7, 7]
+
+
 def test_bad_input_ends_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["score_new_season", str(tmp_path)])

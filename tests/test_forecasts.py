@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
+import shutil
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from courtsight.ml.search import Pair
 from courtsight.ml.store import ModelKey, ModelStore
-from courtsight.plans import forecasts, new_season
-from courtsight.plans.forecast_run import ModelChoice
+from courtsight.plans import fixtures, forecasts, new_season
+from courtsight.plans.forecast_run import ModelChoice, ModelMismatch
+from courtsight.plans.result_log import UNTUNED_FORESTS, logged_forests
 from courtsight.plans.tasks import DEFAULT_MODELS, DEFENSE, EFFICIENCY, MATCHUP, PLAYOFF
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.schemas import SCHEMAS, STINT_KEY, TEAM_KEY
 from courtsight.sources.tables import InputError
-from tests.helpers import as_pandas, assert_same_rows, expected, ridge_by_numpy, rmse, stored_models
+from tests.helpers import (
+    arrow_table,
+    as_pandas,
+    assert_same_rows,
+    expected,
+    ridge_by_numpy,
+    rmse,
+    rows_of,
+    stored_models,
+    table,
+    write_inputs,
+)
 
 TEAM, STINT = list(TEAM_KEY), list(STINT_KEY)
 
@@ -25,14 +41,17 @@ class Trained:
 
     def __init__(self, spark, data_dir, folder):
         self.folder, self.outputs = folder, Outputs(spark, folder)
+        self.store = ModelStore(self.outputs)
         self.result = forecasts.train_and_forecast(spark, data_dir, folder).toArrow()
 
     def table(self, name: str, *order: str) -> pd.DataFrame:
         return as_pandas(self.outputs.read(name), *order)
 
     def predict(self, task, rows: pd.DataFrame) -> np.ndarray:
-        stored = ModelStore(self.outputs).load(ModelKey.of(task, *DEFAULT_MODELS[task.name]))
-        return stored.model.predict(stored.scaling.transform(rows[list(task.features)].to_numpy()))
+        stored = self.store.load(ModelKey.of(task, *DEFAULT_MODELS[task.name]))
+        features = rows[list(task.features)].reset_index(drop=True).reset_index()
+        scored = stored.score(self.outputs.spark.createDataFrame(pa.table(features)), "output")
+        return as_pandas(scored.select("index", "output"), "index").output.to_numpy()
 
 
 @pytest.fixture(scope="module")
@@ -158,11 +177,120 @@ def test_scoring_applies_the_stored_models_to_the_real_rosters(spark, trained, t
 
     stored = trained.outputs.read(new_season.STANDINGS)
     earlier = stored.limit(1).withColumn("season", stored.season - 1)
-    trained.outputs.write(new_season.STANDINGS, stored.union(earlier))
+    trained.outputs.replace_periods(new_season.STANDINGS, earlier)
     assert_same_rows(new_season.score_new_season(spark, ten_leagues, trained.folder), first, rtol=0)
     assert trained.outputs.read(new_season.STANDINGS).count() == len(standings) + 1
 
 
+def with_other_table(source: str, folder, name: str, rows: pa.Table) -> str:
+    """An input folder like `source`, but for one table."""
+    folder.mkdir()
+    for other in set(SCHEMAS) - {name}:
+        (folder / f"{other}.parquet").symlink_to(f"{source}/{other}.parquet")
+    pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_scoring_trains_only_what_is_missing_and_notices_a_mismatch(
+    spark, trained, ten_leagues, tmp_path
+):
+    out = tmp_path / "out"
+    shutil.copytree(trained.folder, out, ignore=shutil.ignore_patterns("matchup"))
+    before = stored_models(out)
+    standings = new_season.score_new_season(spark, ten_leagues, out).toArrow()
+    fewer_stints = pq.read_table(f"{ten_leagues}/players_teams.parquet")[20:]
+    changed = with_other_table(ten_leagues, tmp_path / "in", "players_teams", fewer_stints)
+    small_forests = ModelChoice(forests=dict.fromkeys(["eff", "matchup"], {"trees": 3}))
+
+    assert new_season.new_season_wins(spark, changed, out, choice=small_forests).count()
+    assert [path.parts[-6] for path in stored_models(out) if path not in before] == ["matchup"]
+    assert_same_rows(new_season.score_new_season(spark, ten_leagues, out), standings, rtol=0)
+
+    forecasts.forecast_efficiency(spark, changed, out, choice=small_forests)
+    with pytest.raises(ModelMismatch, match="another efficiency model"):
+        new_season.score_new_season(spark, ten_leagues, out)
+
+
+def test_every_scheduled_game_is_scored_by_the_stored_models(spark, trained, ten_leagues):
+    before = stored_models(trained.folder)
+    found = as_pandas(fixtures.forecast_fixtures(spark, ten_leagues, trained.folder), "fixture_id")
+    assert stored_models(trained.folder) == before
+
+    roster = as_pandas(expected(ten_leagues, "new_season_player_features"))
+    roster["predicted_team_score"] = trained.predict(EFFICIENCY, roster)
+    unplayed = as_pandas(expected(ten_leagues, "new_season_team_features"))
+    unplayed = unplayed.join(roster.groupby(TEAM).predicted_team_score.mean(), on=TEAM)
+    parts = (trained.table("forecasts/playoffs").query("not is_future"), unplayed)
+    sides = pd.concat([part.set_index(TEAM)[list(PLAYOFF.features)] for part in parts])
+    games = pd.read_parquet(f"{ten_leagues}/fixtures.parquet").drop_duplicates("fixture_id")
+    games = games.sort_values("fixture_id", ignore_index=True)
+    for side in ("team1", "team2"):
+        games = games.join(sides.add_suffix(f"_{side}"), on=["season", side])
+        np.testing.assert_allclose(found[f"{side}_score"], games[f"predicted_team_score_{side}"])
+    shares = np.where(games.team1 != games.team2, trained.predict(MATCHUP, games), np.nan)
+    np.testing.assert_allclose(found.predicted_share, shares)
+    assert (found.is_scored == found.predicted_share.notna()).all()
+    assert found.query("season == 11").is_scored.mean() > 0.8
+    wins = trained.table(fixtures.FIXTURE_WINS)
+    assert wins.team_wins.sum() == pytest.approx(found.is_scored.sum())
+
+
+def test_scored_games_credit_both_of_their_teams(spark, tmp_path):
+    games = [("A", "B", 0.75), ("B", "A", 1.25), ("A", "C", float("nan")), ("C", "B", None)]
+    games += [("A", "A", 0.5), ("C", "D", float("-inf")), ("E", "D", 0.5000000001)]
+    records = [
+        {"fixture_id": n, "season": 1, "lgid": "L", "team1": a, "team2": b, "p_team1": p}
+        for n, (a, b, p) in enumerate(games)
+    ]
+    wins = fixtures.fixture_wins(spark, write_inputs(tmp_path, fixtures=records + records[:1]))
+    assert rows_of(wins.drop("season", "lgid")) == [
+        ("A", 3, 2, 0.5, 2, "Y"),
+        ("B", 3, 2, 1.5, 1, "Y"),
+        ("C", 3, 0, None, None, None),
+        ("D", 2, 1, pytest.approx(0.5), 2, "Y"),
+        ("E", 1, 1, pytest.approx(0.5), 2, "Y"),
+    ]
+
+
+def forest_log(*fits: tuple[str, int, str | None]) -> list[dict]:
+    """Logged forests from a task, a day and the settings as text."""
+    return [
+        {"result_id": n, "task": task, "finished_at": datetime(2021, 1, day), "best_params": text}
+        | {"run_id": 1, "model_name": "forest", "scaler": "robust"}
+        for n, (task, day, text) in enumerate(fits)
+    ]
+
+
+def test_only_a_well_formed_latest_forest_gives_settings(spark):
+    log = forest_log(
+        ("eff", 1, "{'depth': 9, 'leaf': 2, 'trees': 5}"),
+        ("eff", 1, "{'depth': 0, 'leaf': 2, 'trees': 5}"),
+        ("dpr", 1, None),
+    )
+    wanted = {task: (n, UNTUNED_FORESTS[task]) for task, n in zip(UNTUNED_FORESTS, [1, 2, None])}
+    assert logged_forests(table(spark, "model_results", log)) == wanted
+
+
+def test_the_logged_forest_settings_are_put_to_work(spark, one_league, tmp_path):
+    log = forest_log(
+        ("eff", 2, "{'depth': 8, 'leaf': 2, 'trees': 4}"),
+        ("eff", 1, "{'depth': 3, 'leaf': 2, 'trees': 9}"),
+        ("dpr", 1, "{'depth': None, 'leaf': 5, 'trees': 2}"),
+        ("matchup", 1, "{'depth': 2, 'leaf': 1, 'trees': 3}"),
+    )
+    log = arrow_table("model_results", log)
+    inputs = with_other_table(one_league, tmp_path / "in", "model_results", log)
+    report = forecasts.retrain_best_forests(spark, inputs, tmp_path / "out")
+    dpr, eff, matchup = rows_of(report.drop("n_train", "n_test"))
+    assert (eff[:6], matchup[:6]) == (("eff", 0, 4, 8, 2, 8), ("matchup", 3, 3, 2, 1, 2))
+    assert dpr[:5] == ("dpr", 2, 2, None, 5) and dpr[5] > 10
+
+    scored = as_pandas(Outputs(spark, tmp_path / "out").read("forecasts/efficiency"))
+    scored = scored.dropna(subset="eff")
+    errors = [rmse(rows.predicted_eff, rows.eff) for _, rows in scored.groupby(scored.season == 10)]
+    assert eff[6:] == pytest.approx(errors)
+
+
 def test_training_stops_at_once_on_a_missing_table(spark, tmp_path):
     with pytest.raises(InputError, match="series_post"):
         forecasts.train_and_forecast(spark, str(tmp_path))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
-from courtsight.ml.examples import Fold, sliding_folds
+from courtsight.ml.examples import Examples, Fold, sliding_folds
 from courtsight.ml.store import ModelKey, ModelStore
 from courtsight.plans import classifiers, regressors, scaling, series, validation
 from courtsight.plans.tasks import EFFICIENCY, PLAYOFF_BY_FORM
@@ -206,3 +207,25 @@ def test_a_classifier_keeps_up_with_least_squares(
     assert ((found[score] > threshold) == found[verdict]).all()
     to_match = area_under_roc(baseline, holdout.playoff)
     assert area_under_roc(found[score], found.playoff) >= to_match - 0.1
+    if job is classifiers.fit_voting:
+        members = found[["p_logistic", "p_forest", "p_tree"]]
+        np.testing.assert_allclose(found.p_mean, members.mean(axis=1))
+        assert (found.hard_vote == ((members > 0.5).sum(axis=1) >= 2)).all()
+        assert (found.hard_vote != found.soft_vote).any()
+
+
+def test_every_forest_is_fitted_on_all_training_examples(spark, monkeypatch):
+    ids = ("string(id) playerid", "if(id < 40000, 1, 2) season", "0 stint", "'T' tmid", "'L' lgid")
+    lags = [f"double(id % {n + 2}) AS {name}" for n, name in enumerate(LAGS)]
+    rows = spark.range(40_010).selectExpr(*ids, "double(id % 2) eff", *lags)
+    monkeypatch.setattr(regressors, "_examples", lambda *_: Examples.of(EFFICIENCY, rows))
+    fit, received = RandomForestRegressor.fit, []
+
+    def count_and_fit(forest, examples):
+        received.append((forest.getNumTrees(), examples.count(), forest.getSubsamplingRate()))
+        return fit(forest, examples)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", count_and_fit)
+    found = as_pandas(regressors.fit_forest(spark, "", sizes=[2, 5, 16], depth=1))
+    assert sorted(received) == [(2, 40_000, 1), (5, 40_000, 1), (16, 40_000, 1)]
+    assert len(found) == 30 and (found.predicted == found.eff).all()

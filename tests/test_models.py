@@ -9,11 +9,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from courtsight.ml import examples as examples_module
-from courtsight.ml import margins
+from courtsight.ml import margins, neural, tree_nodes
+from courtsight.ml.convergence import NotConverged
 from courtsight.ml.examples import Examples, Fold, NoTrainingRows, Task, sliding_folds
 from courtsight.ml.families import FAMILIES
 from courtsight.ml.forecaster import Forecaster
@@ -22,10 +21,9 @@ from courtsight.ml.neural import ACTIVATIONS, Network
 from courtsight.ml.scaling import SCALERS, Scaling, fit_scalings
 from courtsight.ml.search import fit_one
 from courtsight.ml.store import ModelKey, ModelNotFound, ModelStore, StoredModel
-from courtsight.ml.trees import Trees, fit_forest
 from courtsight.runtime import small_frame
 from courtsight.sources.outputs import Outputs
-from tests.helpers import as_pandas, rows_of
+from tests.helpers import as_pandas, plan_of, rows_of
 
 FEATURES = ["x", "y", "noise", "constant"]
 BOWL = Task("bowl", "bowl", tuple(FEATURES), ("season", "id"))
@@ -98,10 +96,10 @@ def test_a_single_season_leaves_nothing_to_learn_from(rows, model_name):
 def test_partitions_that_are_computed_again_give_the_same_network(rows, monkeypatch):
     monkeypatch.setattr(examples_module, "MAX_PARTITION_ROWS", 1000)
     examples = Examples.of(BOWL, rows.repartition(5), stored=True)
-    kept = fit_one(examples, "neural", "None", passes=2)
+    kept = fit_one(examples, "neural", "standard", tol=0.1)
     # Without the cache every pass starts from the source, as it does after losing an executor.
     monkeypatch.setattr(examples_module, "cached", nullcontext)
-    recomputed = fit_one(examples, "neural", "None", passes=2)
+    recomputed = fit_one(examples, "neural", "standard", tol=0.1)
     np.testing.assert_array_equal(recomputed.model.weights, kept.model.weights)
 
 
@@ -111,29 +109,59 @@ def test_naive_bayes_abstains_without_both_classes(rows):
     assert rows_of(scored.select("output").distinct()) == [(None,)]
 
 
-@pytest.mark.parametrize("grower", [RandomForestRegressor, GBTRegressor])
-def test_tree_arrays_predict_exactly_as_mllib_does(rows, grower):
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    size = {"numTrees": 4} if grower is RandomForestRegressor else {"maxIter": 4}
-    model = grower(labelCol="bowl", **size).fit(vectors)
-    weights = [0.25] * 4 if grower is RandomForestRegressor else model.treeWeights
-    trees = Trees.from_descriptions([model.toDebugString], weights)
+@pytest.mark.parametrize(("model_name", "scaler"), [("forest", "unit"), ("boosting", "robust")])
+def test_saved_nodes_predict_exactly_as_mllib_does(spark, rows, monkeypatch, model_name, scaler):
+    fitted = fit_one(Examples.of(BOWL, rows, stored=True), model_name, scaler, trees=4)
+    wanted = as_pandas(fitted.score(rows, "output"))
+    nodes = fitted.model.for_tasks(spark, fitted.scaling)
+    found = nodes.predict(fitted.scaling.transform(wanted[FEATURES].to_numpy()))
+    np.testing.assert_allclose(found, wanted.output, rtol=1e-12)
 
-    wanted = as_pandas(model.transform(vectors).drop("features"))
-    scaling = Scaling.of("robust", FEATURES, [500, 0.1, 0, 3.7], [130, 1.4, 2, 0])
-    found = trees.rescaled(scaling).predict(scaling.transform(wanted[FEATURES].to_numpy()))
-    np.testing.assert_allclose(found, wanted.prediction, rtol=1e-12)
+    monkeypatch.setattr(tree_nodes, "MAX_NODES", len(nodes.right) - 1)
+    with pytest.raises(ValueError, match="smaller trees"):
+        fitted.model.for_tasks(spark, fitted.scaling)
 
 
-def test_shards_hold_every_example_once_and_grow_every_tree(rows, planted):
-    examples = Examples.of(BOWL, rows, stored=True)
-    dealt = [label for n in range(4) for (label,) in rows_of(examples.shuffled(1, n, 4), "label")]
-    assert sorted(dealt) == sorted(planted.bowl)
+def test_a_deep_forest_survives_a_reload_and_scores_in_the_jvm(spark, rows, tmp_path):
+    examples, key = Examples.of(BOWL, rows, stored=True), ModelKey.of(BOWL, "forest", "robust")
+    fitted = fit_one(examples, "forest", "robust", trees=3, depth=20, leaf=1)
+    ModelStore(Outputs(spark, tmp_path)).save(key, StoredModel(fitted))
+    loaded = ModelStore(Outputs(spark, tmp_path)).load(key)
+    assert max(loaded.model.depths()) == 20
+    scored = loaded.score(rows, "output")
+    assert rows_of(scored, "id", "output") == rows_of(fitted.score(rows, "output"), "id", "output")
+    assert "Python" not in plan_of(scored)
 
-    (forest,) = fit_forest(examples, [Scaling.of("None", FEATURES)], seed=1, trees=11, depth=2)
-    assert len(forest.roots) == 11
-    for part in (forest, forest.first(3)):
-        assert part.predict(planted[FEATURES].to_numpy()).mean() == pytest.approx(2, abs=0.2)
+
+@pytest.mark.parametrize(
+    ("model_name", "limit"),
+    [("kernel_svc", "max_passes"), ("neural", "max_epochs"), ("lasso", "max_steps")],
+)
+def test_a_fit_that_runs_out_of_passes_says_so(rows, model_name, limit):
+    with pytest.warns(NotConverged, match=limit):
+        fit_one(Examples.of(SLOPE, rows, stored=True), model_name, "standard", **{limit: 1})
+
+
+def test_a_kernel_takes_its_landmarks_as_told_and_its_width_from_all_rows(rows, planted):
+    fitted = fit_one(Examples.of(BOWL, rows, stored=True), "kernel", "None", landmarks=7)
+    assert len(fitted.model.landmarks.points) == 7
+    assert 1 / fitted.model.landmarks.gamma == pytest.approx(4 * planted[FEATURES].to_numpy().var())
+
+
+@pytest.mark.parametrize("size", [3, 100, 20_000])
+def test_an_epoch_uses_every_example_once_at_any_size(monkeypatch, size):
+    seen = []
+
+    def note_labels(network, features, labels, alpha):
+        seen.extend(labels)
+        return np.zeros_like(network.weights)
+
+    monkeypatch.setattr(Network, "gradient", note_labels)
+    network = Network([1, 1, 1], "relu", np.zeros(4), 1.0, 0.0, 1.0)
+    blocks = ((part[:, None], part) for part in np.array_split(np.arange(float(size)), 2))
+    unscaled = Scaling.of("None", ["x"])
+    ((_, summary),) = neural._epoch({0: network}, [unscaled], "sgd", 0, 1, 64, blocks)
+    assert seen == list(range(size)) and summary[0] == sum(n * n for n in range(size))
 
 
 @pytest.mark.parametrize("penalty", ["l1", "l2"])

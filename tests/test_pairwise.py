@@ -10,37 +10,23 @@ import pytest
 from courtsight.ml.forecaster import Forecaster
 from courtsight.ml.linear import LinearModel
 from courtsight.ml.scaling import Scaling
-from courtsight.ml.trees import Trees
+from courtsight.ml.tree_nodes import TreeNodes
 from courtsight.operators import cell_search
 from courtsight.operators.cell_search import approximate_neighbors
 from courtsight.operators.neighbors import METRICS, nearest_neighbors
 from courtsight.plans.classifiers import approx_nearest_teams
 from tests.helpers import as_pandas, expected, heavy_above, rows_of
 
-# Trees over the features x and y of two sides, as MLlib describes them.
-DESCRIPTION = """
-  Tree 0 (weight 1.0):
-    If (feature 0 <= 0.1)
-     If (feature 3 <= -0.2)
-      Predict: 0.9
-     Else (feature 3 > -0.2)
-      Predict: 0.2
-    Else (feature 0 > 0.1)
-     Predict: 0.7
-  Tree 1 (weight 1.0):
-    If (feature 2 <= 1.0E-4)
-     Predict: 0.6
-    Else (feature 2 > 1.0E-4)
-     If (feature 1 <= 0.3)
-      Predict: 0.1
-     Else (feature 1 > 0.3)
-      Predict: 0.5
-  Tree 2 (weight 1.0):
-    Predict: 0.4
-"""
 SIDES = ["x_1", "y_1", "x_2", "y_2"]
 SHIFTED = Scaling.of("robust", SIDES, [0.1, 0.2, -0.3, 0.0], [1.0, 2.0, 0.5, 3.0])
-FOREST = Trees.from_descriptions([DESCRIPTION], [0.5, 0.3, 0.2])
+# Two trees that ask about both sides, and one that is a single leaf.
+FOREST = TreeNodes(
+    weights=np.array([0.5, 0.3, 0.2]),
+    roots=np.array([0, 5, 10]),
+    feature=np.array([0, 3, 0, 0, 0, 2, 0, 1, 0, 0, 0]),
+    value=np.array([0.1, -0.2, 0.9, 0.2, 0.7, 1e-4, 0.6, 0.3, 0.1, 0.5, 0.4]),
+    right=np.array([4, 3, 2, 3, 4, 7, 6, 9, 8, 9, 10]),
+)
 MATCHUP_MODELS = {
     "trees": Forecaster(SHIFTED, FOREST),
     "linear": Forecaster(SHIFTED, LinearModel(np.array([0.3, -0.1, -0.2, 0.05]), 0.5)),
@@ -79,7 +65,9 @@ def test_exact_neighbours_with_many_ties(spark, limit):
     assert rows_of(found, "metric", "query", "neighbor_rank", "other") == sorted(wanted)
 
 
-@pytest.mark.parametrize(("size", "distinct"), [(3, 3), (400, 2), (3000, 100), (3000, 3000)])
+@pytest.mark.parametrize(
+    ("size", "distinct"), [(1, 1), (3, 3), (400, 2), (3000, 100), (3000, 3000)]
+)
 def test_approximate_neighbours_reach_their_recall(spark, size, distinct):
     random = np.random.default_rng(1)
     asked = random.normal(size=(150, 12))
@@ -95,12 +83,19 @@ def test_approximate_neighbours_reach_their_recall(spark, size, distinct):
 
 
 def test_a_query_whose_cells_are_too_sparse_still_gets_all_its_neighbours(spark, monkeypatch):
-    monkeypatch.setattr(cell_search, "ROWS_PER_CELL", 3)
-    asked, known = np.random.default_rng(1).normal(size=(2, 60, 4))
+    met = []
+
+    def count_meetings(probes, filed, group, k):
+        met.append(probes.join(filed, group).count())
+        return nearest_neighbors(probes, filed, group, k)
+
+    monkeypatch.setattr(cell_search, "nearest_neighbors", count_meetings)
+    asked, known = np.split(np.random.default_rng(1).normal(size=(660, 4)), [60])
     queries, references = points_frame(spark, asked, "query"), points_frame(spark, known, "other")
-    found = approximate_neighbors(queries.drop("league"), references.drop("league"), 5, recall=0.1)
-    found = as_pandas(found)
+    queries, references = queries.drop("league"), references.drop("league")
+    found = as_pandas(approximate_neighbors(queries, references, 5, recall=0.1, rows_per_cell=3))
     assert len(found) == 300 and (found.groupby("query").other.nunique() == 5).all()
+    assert len(met) > 1 and sum(met) < 0.05 * len(asked) * len(known)
 
 
 def test_similar_teams_are_nearly_always_the_true_ones(spark, messy):

@@ -10,8 +10,11 @@ from courtsight.cli import jobs
 from courtsight.features.players import rated_stints
 from courtsight.ml.examples import Task
 from courtsight.ml.grouped import fit_ridge_per_group
+from courtsight.operators.encoding import build_dictionary, encode
 from courtsight.operators.tiles import blocks
+from courtsight.plans import new_season
 from courtsight.plans.inputs import read_player_features
+from courtsight.runtime import materialize
 from courtsight.sources.schemas import STINT_KEY
 from courtsight.sources.tables import read_table
 from courtsight.streaming.stints import latest_form
@@ -70,3 +73,34 @@ def test_salted_groups_are_shuffled_again_after_the_join_that_sizes_them(spark):
     for salted in (blocks(rows, ["lgid"]), fit_ridge_per_group(task, rows, 1.0, sized_by=rows)):
         after_join = plan_of(salted).split("SortMergeJoin")[0]
         assert re.search(r"Exchange hashpartitioning\((_salted|_groupingexpression)", after_join)
+
+
+@pytest.mark.parametrize("hot", ["'academy'", "NULL"])
+def test_coding_splits_a_hot_value_over_tasks(spark, hot):
+    team = f"if(id % 3 = 0, {hot}, string(id % 99)) AS tmid"
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("id", team)
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, small_partitions):
+        coded = encode(rows, build_dictionary(rows, "tmid"), "tmid", "code")
+        assert len({row.code for row in coded.collect()}) == 67
+    assert re.search(r"skew=true.*\btmid#", plan_of(coded))
+
+
+def test_a_new_season_reads_and_shuffles_the_stints_once(spark, one_league, monkeypatch):
+    plans = []
+
+    def note_plan(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(new_season, "materialize", note_plan)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        season = new_season.NewSeason(spark, one_league)
+        entrants = season.entrants(season.roster.withColumnRenamed("eff_lag_1", "predicted_eff"))
+        plans.append(plan_of(season.with_coaches(entrants)))
+    assert "".join(plans).count("players_teams.parquet") == 1
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plans[0]) == ["playerid", "playerid"]

@@ -10,24 +10,37 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from courtsight.ml.examples import Examples, Task
 from courtsight.ml.families import (
     CLASSIFIERS,
+    COMPACT_GRIDS,
     DEFAULT_GRIDS,
     FAMILIES,
     FULL_GRIDS,
     add_family,
     grid,
 )
-from courtsight.ml.search import Pair, SearchSpace, pairs_of, train_missing
+from courtsight.ml.search import Pair, SearchSpace, Tuner, pairs_of, train_missing
 from courtsight.ml.store import ModelKey, ModelStore
 from courtsight.plans import leaderboards, regressors, result_log
+from courtsight.plans.forecast_run import ForecastRun, ModelChoice
+from courtsight.plans.tasks import DEFENSE, EFFICIENCY, MATCHUP
 from courtsight.sources.outputs import Outputs
-from tests.helpers import as_pandas, assert_same_rows, rows_of, stored_models
+from tests.helpers import as_pandas, assert_same_rows, ridge_by_numpy, rmse, rows_of, stored_models
 
 STRIPES = Task("stripes", "label", ("x", "y"), ("season", "id"))
-FEW_TREES = {"forest": grid(trees=[8]), "boosting": grid(trees=[3])}
+# One small setting for each family that would cost a fit per fold.
+UNTUNED = {name: COMPACT_GRIDS[name][:1] for name, family in FAMILIES.items() if family.fit}
+
+
+@pytest.fixture(scope="module")
+def search_dir(spark, one_league, tmp_path_factory):
+    """An output folder with a small efficiency model in use, for the comparisons to build on."""
+    folder, choice = tmp_path_factory.mktemp("search"), ModelChoice(forests={"eff": {"trees": 5}})
+    ForecastRun(spark, one_league, folder, choice=choice).model(EFFICIENCY)
+    return folder
 
 
 def stripes(spark, holdout_label: str = "label") -> Examples:
@@ -82,6 +95,30 @@ def test_stored_models_are_reused_until_data_or_grid_change(spark, tmp_path):
     assert result(stripes(spark), SearchSpace({"ridge": grid(alpha=[5])}))["best_score"] is None
 
 
+def test_a_search_resumes_in_the_middle_of_a_family(spark, tmp_path, monkeypatch):
+    space = SearchSpace({"forest": grid(trees=[1], depth=[1, 6])}, fold_widths=[3])
+    score, scored, failing = Tuner._score, [], {(6, 4)}
+
+    def score_or_stop(tuner, model_name, scalers, setting, fold):
+        trial = (setting["depth"], fold.test_season)
+        if trial in failing:
+            raise OSError("stopped")
+        scored.append(trial)
+        return score(tuner, model_name, scalers, setting, fold)
+
+    def search(folder):
+        store, pair = ModelStore(Outputs(spark, tmp_path / folder)), Pair("forest", "None")
+        return train_missing(stripes(spark), [pair], store, space)[pair].result
+
+    uninterrupted = search("at once")
+    monkeypatch.setattr(Tuner, "_score", score_or_stop)
+    with pytest.raises(OSError, match="stopped"):
+        search("in two sittings")
+    failing.clear()
+    assert search("in two sittings") == uninterrupted
+    assert sorted(scored) == [(1, 3), (1, 4), (6, 3), (6, 4)]
+
+
 def test_a_resumed_leaderboard_equals_an_uninterrupted_one(spark, one_league, tmp_path):
     resumed = leaderboards.resume_leaderboard(spark, one_league, tmp_path)
     board = as_pandas(resumed).set_index(["model_name", "scaler"])
@@ -110,8 +147,48 @@ def test_logged_leaderboards_show_what_is_still_to_train(spark, one_league, tmp_
     assert result_log.pending_model_pairs(spark, league).count() == 2 * 196
 
 
-def test_the_playoff_leaderboard_measures_all_families_alike(spark, one_league):
-    board = as_pandas(leaderboards.leaderboard_playoffs(spark, one_league, grids=FEW_TREES))
+@pytest.mark.parametrize(
+    ("job", "task"),
+    [
+        (leaderboards.leaderboard_efficiency, EFFICIENCY),
+        (leaderboards.leaderboard_defense, DEFENSE),
+        (leaderboards.leaderboard_matchups, MATCHUP),
+    ],
+)
+def test_a_regression_leaderboard_measures_every_pair(spark, one_league, search_dir, job, task):
+    board = as_pandas(job(spark, one_league, search_dir, grids=UNTUNED))
+    run = ForecastRun(spark, one_league, search_dir, stacked=True, scoring=True)
+    examples = run.examples(task)
+    rows = as_pandas(examples.rows)
+    training, holdout = (side for _, side in rows.groupby(rows.season == rows.season.max()))
+    assert len(board) == len(board.groupby(["model_name", "scaler"])) == 42
+    assert set(zip(board.n_train, board.n_test)) == {(len(training), len(holdout))}
+    np.testing.assert_allclose(board.r2, 1 - board.mse / holdout[task.label].var(ddof=0))
+
+    (ridge,) = board.query("model_name == 'ridge' and scaler == 'None'").itertuples()
+    features, alpha = list(task.features), json.loads(ridge.best_params)["alpha"]
+    weights, intercept = ridge_by_numpy(training[features], training[task.label], alpha)
+    error = rmse(holdout[features] @ weights + intercept, holdout[task.label])
+    assert ridge.rmse == pytest.approx(error)
+
+    other_labels = F.expr(f"if(season = {rows.season.max()}, -{task.label}, {task.label})")
+    relabelled = Examples.of(task, examples.rows.withColumn(task.label, other_labels))
+    empty_store = ModelStore(Outputs(spark))
+    (again,) = train_missing(relabelled, [Pair("ridge", "None")], empty_store).values()
+    assert again.result["best_params"] == ridge.best_params and again.result["rmse"] != ridge.rmse
+    assert again.result["best_score"] == pytest.approx(ridge.best_score)
+
+
+def test_only_bayes_has_nothing_to_tune(spark, tmp_path):
+    store, space = ModelStore(Outputs(spark, tmp_path)), SearchSpace(COMPACT_GRIDS, fold_widths=[4])
+    trained = train_missing(stripes(spark), pairs_of(list(FAMILIES), ["standard"]), store, space)
+    untuned = [pair.model_name for pair, one in trained.items() if one.result["best_score"] is None]
+    assert len(trained) == 12 and untuned == ["bayes"]
+
+
+def test_the_playoff_leaderboard_measures_all_families_alike(spark, one_league, search_dir):
+    board = leaderboards.leaderboard_playoffs(spark, one_league, search_dir, grids=UNTUNED)
+    board = as_pandas(board, *Pair._fields)
     assert len(board) == len(board.groupby(["model_name", "scaler"])) == 72
     assert (board.rmse.isna() == board.model_name.isin(CLASSIFIERS)).all()
     np.testing.assert_allclose(board.rmse**2, board.mse)
@@ -120,10 +197,19 @@ def test_the_playoff_leaderboard_measures_all_families_alike(spark, one_league):
     np.testing.assert_allclose(board.prec * 8, (board.prec * 8).round())
     assert (board.groupby("prec")[["accuracy", "recall", "f1"]].nunique() == 1).all(axis=None)
 
+    before = stored_models(search_dir)
+    counts = leaderboards.leaderboard_confusion(spark, one_league, search_dir, grids=UNTUNED)
+    counts = as_pandas(counts, *Pair._fields)
+    assert stored_models(search_dir) == before and set(counts.n_picked) == {8}
+    assert (counts.tp + counts.fp + counts.fn + counts.tn == board.n_test).all()
+    np.testing.assert_allclose((counts.tp + counts.tn) / counts.n_test, board.accuracy)
+    np.testing.assert_allclose(counts.tp / counts.n_qualified, board.recall)
+    assert Outputs(spark, search_dir).read(leaderboards.PICKS).count() == counts.n_test.sum()
+
 
-def test_a_grid_search_covers_all_four_tasks(spark, one_league):
+def test_a_grid_search_covers_all_four_tasks(spark, one_league, search_dir):
     grids = {name: FULL_GRIDS[name] for name in ("ridge", "bayes")}
-    board = as_pandas(leaderboards.full_grid_search(spark, one_league, grids=grids))
+    board = as_pandas(leaderboards.full_grid_search(spark, one_league, search_dir, grids=grids))
     assert dict(board.task.value_counts()) == {"eff": 6, "dpr": 6, "matchup": 6, "playoff": 12}
     assert board.query("model_name == 'ridge'").best_score.notna().all()
 

@@ -12,8 +12,7 @@ from pyspark.sql.types import StructType
 
 from courtsight.plans import ingest, reports, result_log
 from courtsight.runtime import small_frame
-from courtsight.sources import csv_files
-from courtsight.sources import outputs as output_tables
+from courtsight.sources import sliced_tables
 from courtsight.sources.csv_files import read_csv, write_csv
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.roster_files import roster_lines
@@ -41,22 +40,37 @@ def test_text_survives_a_round_trip(spark, tmp_path, dialect):
     records = [(text, n, text) for n, text in enumerate([*AWKWARD_TEXT, None])]
     rows = small_frame(spark, [*records, ("", None, "")], "first string, n int, last string")
     write_csv(rows, str(tmp_path / "t.csv"), **dialect)
-    loaded = read_csv(spark, str(tmp_path / "t.csv"), rows.schema)
+    loaded = read_csv(spark, str(tmp_path / "t.csv"), rows.schema, multi_line=True)
     assert set(rows_of(loaded)) == {*records, (None, None, None)}
 
 
-@pytest.mark.parametrize("line_breaks", [False, True])
-def test_a_large_file_is_split_unless_values_span_lines(spark, tmp_path, monkeypatch, line_breaks):
-    monkeypatch.setattr(csv_files, "SMALL_INPUT_BYTES", 0)
-    texts = [text for text in AWKWARD_TEXT if line_breaks or not set(text) & set("\r\n")]
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_file_is_split_unless_values_may_span_lines(spark, tmp_path, multi_line):
+    texts = [text for text in AWKWARD_TEXT if multi_line or not set(text) & set("\r\n")]
     rows = small_frame(spark, enumerate(texts * 20), "n int, text string")
     write_csv(rows.coalesce(1), str(tmp_path / "t.csv"), line_end="\r\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        loaded = read_csv(spark, str(tmp_path / "t.csv"), rows.schema)
-        assert (loaded.rdd.getNumPartitions() == 1) == line_breaks
+        loaded = read_csv(spark, str(tmp_path / "t.csv"), rows.schema, multi_line=multi_line)
+        assert (loaded.rdd.getNumPartitions() == 1) == multi_line
         assert rows_of(loaded) == rows_of(rows)
 
 
+@pytest.mark.parametrize(
+    ("header", "body"),
+    [
+        ("year,name\n", "1,x\r\n"),
+        ("year,name\r\n", "1,x\n"),
+        ("year,name\n", "1,x\n   \n\r\n"),
+        ("year,name\r\n", '1,"x"\r'),
+    ],
+)
+def test_mixed_line_ends_and_blank_lines_read_alike_at_any_size(spark, tmp_path, header, body):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        for size in (1, 1_000):
+            path = csv_file(tmp_path, header + body * size, f"{size}.csv")
+            assert rows_of(read_csv(spark, path, StructType.fromDDL(TEAM))) == [("x", 1)] * size
+
+
 def test_columns_are_found_by_name_alias_and_any_case(spark, tmp_path):
     path = csv_file(tmp_path, '\ufeff"YEAR",extra,Name\r\n11,x,Comets \r\n')
     assert rows_of(read_csv(spark, path, StructType.fromDDL(TEAM))) == [("Comets ", 11)]
@@ -75,6 +89,7 @@ def test_a_missing_file_or_column_is_named(spark, tmp_path):
         ("name,year\nComets,XI\n", "column season needs int values, not XI"),
         ("name,year\nComets,1.5\n", "not 1.5"),
         ("name,year\nComets,1,surplus\n", "MALFORMED"),
+        ('name,year\n"two\nlines",1\n', "MALFORMED"),
         ("year,name\n1,2\n", "header does not conform"),
     ],
 )
@@ -198,11 +213,33 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     assert (stored.dtypes, stored.count()) == (empty.dtypes, 0)
 
 
-def test_upserts_apply_in_order_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(output_tables, "MAX_CHANGE_SETS", 3)
-    outputs, wanted = Outputs(spark, tmp_path), {}
-    for changes in ({1: "a", 2: "a"}, {2: "b", 3: "b"}, {3: None}, {1: "c"}):
+def test_upserts_apply_in_order_and_old_versions_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sliced_tables, "MAX_LAYERS", 3)
+    wanted = {1: "a", 2: "a"}
+    Outputs(spark, tmp_path).write("t", small_frame(spark, wanted.items(), "k int, v string"))
+    outputs = Outputs(spark, tmp_path, kept_versions=2)
+    for changes in ({2: "b", 3: "b"}, {3: None}, {}, *({1: text} for text in "cdefgh")):
         outputs.upsert("t", small_frame(spark, changes.items(), "k int, v string"), ["k"])
         wanted |= changes
-        assert rows_of(outputs.read("t", ["k"])) == sorted(wanted.items())
-    assert rows_of(outputs.read("t")) == sorted(wanted.items())
+        assert rows_of(outputs.read("t")) == sorted(wanted.items())
+    # The first version is another writer's, so it stays beside the last two.
+    versions = sorted(path.name for path in tmp_path.glob("t/v*"))
+    assert len(versions) == 3 and versions[0] == "v00000001"
+    assert len(list(tmp_path.glob("t/layers/*/_slice=*"))) <= 8
+
+
+def test_a_few_keys_open_only_their_buckets(spark, tmp_path):
+    outputs = Outputs(spark, tmp_path)
+    outputs.upsert("t", spark.range(1_000).selectExpr("id", "-id AS v"), ["id"])
+    near = outputs.read("t", near=spark.range(7, 8))
+    assert (len(near.inputFiles()), len(outputs.read("t").inputFiles())) == (1, 16)
+    assert (7, -7) in rows_of(near)
+
+
+def test_replacing_a_season_rewrites_no_other(spark, tmp_path):
+    outputs, schema = Outputs(spark, tmp_path), "season int, v string"
+    outputs.replace_periods("t", small_frame(spark, [(1, "a"), (2, "a"), (2, "b")], schema))
+    before = set(outputs.read("t").inputFiles())
+    replaced = outputs.replace_periods("t", small_frame(spark, [(2, "c")], schema))
+    assert (rows_of(replaced), rows_of(outputs.read("t"))) == ([(2, "c")], [(1, "a"), (2, "c")])
+    assert len(before & set(outputs.read("t").inputFiles())) == 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +15,8 @@ from courtsight.cli import jobs
 from courtsight.features.players import PLAYER_LAGS
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.schemas import SCHEMAS
-from courtsight.streaming import rosters
+from courtsight.sources.tables import read_table
+from courtsight.streaming import results, rosters
 from courtsight.streaming.runner import Pace
 from tests.helpers import (
     as_pandas,
@@ -80,7 +83,7 @@ def test_the_roster_takes_the_latest_delivery_and_rejects_once(spark, messy, tmp
     assert_same_rows(roster, expected(messy, "stream_roster_merge"))
 
     lines = as_pandas(expected(messy, "parse_roster_files"), *rosters.LINE_KEY).query("not is_good")
-    rejected = Outputs(spark, tmp_path / "out").read(rosters.QUARANTINE, rosters.LINE_KEY)
+    rejected = Outputs(spark, tmp_path / "out").read(rosters.QUARANTINE)
     assert rows_of(rejected, *rosters.LINE_KEY) == list(zip(lines.file_id, lines.line_no))
 
 
@@ -111,3 +114,31 @@ def test_a_running_stream_fails_with_the_one_that_feeds_it(spark, one_league, tm
     with pytest.raises(StreamingQueryException):
         rosters.stream_roster_scoring(spark, str(tmp_path), pace=Pace(every="1 second"))
     assert not spark.streams.active
+
+
+def test_a_running_stream_sees_each_new_version_of_its_input(spark, ten_leagues, tmp_path):
+    log = read_table(spark, ten_leagues, "model_results")
+    inputs, outputs = Outputs(spark, tmp_path / "in"), Outputs(spark, tmp_path / "out")
+    # A version that was replaced before the stream began must not count.
+    inputs.write("model_results", log.withColumn("result_id", -1 - log.result_id))
+    first = inputs.write("model_results", log.where("task = 'eff'"))
+
+    def wait_for(delivered) -> None:
+        wanted, deadline = delivered.distinct().count(), time.monotonic() + 120
+        while not (
+            outputs.exists(results.BOARD)
+            and outputs.read(results.BOARD).groupBy().sum("n_results").first()[0] == wanted
+        ):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.3)
+
+    with ThreadPoolExecutor(1) as pool:
+        folders = (inputs.folder.path, outputs.folder.path)
+        running = pool.submit(results.stream_results_board, spark, *folders, Pace(every="1 second"))
+        try:
+            wait_for(first)
+            wait_for(inputs.write("model_results", log))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), expected(ten_leagues, "stream_results_board"))
