@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,13 +42,19 @@ class Words(NamedTuple):
         owners = pc.list_parent_indices(lists).filter(real)
         return cls(coded.dictionary, coded.indices.to_numpy(), owners.to_numpy(), len(texts))
 
+    def places(self, listed: pa.Array) -> np.ndarray:
+        """Where each word stands in a long list of distinct ones, or -1."""
+        places = np.full(len(self.distinct) + 1, -1)
+        places[positions_in(listed, self.distinct)] = np.arange(len(listed))
+        return places[self.codes]
+
     def per_text(self, figures: np.ndarray) -> np.ndarray:
         """Each text's sum of one figure per word."""
         return np.bincount(self.owners, figures, self.texts).astype(float)
 
 
 def positions_in(words: pa.Array, listed: pa.Array) -> np.ndarray:
-    """Where each word stands in `listed`, or -1."""
+    """Where each word stands in `listed`, or -1. Each call builds a hash table of `listed`."""
     return pc.index_in(words, listed).fill_null(-1).to_numpy()
 
 
@@ -81,7 +87,9 @@ def sum_over_words(
     """
     figures = {name: kind for name, kind in lexicon.dtypes if name not in ("word", "count")}
     also = dict(also or {})
-    common = docs.sparkSession.sparkContext.broadcast(_common_words(lexicon, max_common_words))
+    is_common = _is_common(lexicon, max_common_words)
+    common = lexicon.where(is_common).drop("count").toArrow().combine_chunks()
+    common = docs.sparkSession.sparkContext.broadcast(common)
 
     def common_word_sums(batches: Batches) -> Batches:
         listed = common.value["word"].combine_chunks()
@@ -89,7 +97,7 @@ def sum_over_words(
         values = {name: np.append(common.value[name].to_numpy(), 0.0) for name in figures}
         for batch in text_slices(batches):
             words = Words.of(batch["text"], fold_case)
-            found = positions_in(words.distinct, listed)[words.codes]
+            found = words.places(listed)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -106,7 +114,8 @@ def sum_over_words(
     partial = texts.mapInArrow(common_word_sums, StructType([texts.schema["doc_id"], *added]))
     partial = store(partial.withColumn("row", F.monotonically_increasing_id()), "word-sums")
 
-    rare = partial.select("row", F.explode("rare_words").alias("word")).join(lexicon, "word")
+    rare = partial.select("row", F.explode("rare_words").alias("word"))
+    rare = rare.join(lexicon.where(~is_common), "word")
     rest = rare.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in figures))
     totals = [
         (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))).cast(kind).alias(name)
@@ -115,11 +124,16 @@ def sum_over_words(
     return partial.join(rest, "row", "left").select("doc_id", "n_words", *totals, *also)
 
 
-def _common_words(lexicon: DataFrame, limit: int) -> pa.Table:
-    """The words that each make up 1 / `limit` of the corpus, of which there cannot be more."""
-    total = lexicon.agg(F.sum("count")).first()[0] or 0
+def _is_common(lexicon: DataFrame, limit: int) -> Column:
+    """True for the commonest short words, as many as a cut between two counts fits into `limit`.
+
+    Only the distinct counts are collected, and n words have fewer than sqrt(2n) of them.
+    """
     is_short = F.octet_length("word") <= MAX_COMMON_WORD_BYTES
-    return lexicon.where((F.col("count") >= total / limit) & is_short).drop("count").toArrow()
+    tally = lexicon.where(is_short).groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    tally = tally.sort_by([("count", "descending")])
+    left_out = tally["count"].to_numpy()[np.cumsum(tally["words"].to_numpy()) > limit]
+    return is_short & (F.col("count") > int(left_out.max(initial=0)))
 
 
 def _lists_of(words: Words, chosen: np.ndarray) -> pa.Array:
