@@ -25,6 +25,7 @@ from tests.helpers import (
     as_pandas,
     assert_same_rows,
     expected,
+    plan_of,
     ridge_by_numpy,
     rmse,
     rows_of,
@@ -83,6 +84,12 @@ def test_efficiency_is_forecast_for_every_stint_and_active_player(trained, ten_l
     assert (result.n_train, result.rmse) == pytest.approx((len(training), error))
 
 
+def test_efficiency_is_scored_without_a_python_step(trained):
+    in_use = trained.store.handed_on(EFFICIENCY.name).forecaster
+    plan = plan_of(in_use.score(trained.outputs.read("features/players"), "predicted_eff"))
+    assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
+
+
 def test_defense_is_a_second_model_on_gapless_stints(trained):
     stacked = trained.table("forecasts/efficiency", *STINT)
     forecast = trained.table("forecasts/defense", *STINT)
