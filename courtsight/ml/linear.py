@@ -91,7 +91,7 @@ def lasso(rows: Moments, alpha: float = 0.1, max_steps: int = 2_000) -> LinearMo
     for _ in range(max_steps):
         pull = target - gram @ solution
         excess = np.where(signs == 0, abs(pull) - penalty, 0.0)
-        if excess.max() <= _RANK_TOLERANCE * abs(target).max():
+        if excess.max(initial=0) <= _RANK_TOLERANCE * abs(target).max(initial=0):
             break
         signs[excess.argmax()] = np.sign(pull[excess.argmax()])
         while (active := np.flatnonzero(signs)).size:
