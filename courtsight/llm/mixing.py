@@ -41,17 +41,18 @@ class TargetsNotMet(UserWarning):
 
 def balance_corpus(
     docs: DataFrame,
+    targets: Targets | None = None,
     token_share: float = 0.5,
     exponent: float = 0.5,
     topic: Column | None = None,
     vocabulary: str | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """`mix_to_targets` with `tempered_targets` for a corpus's sources, languages and topics.
+    """Count a corpus's tokens, and `mix_to_targets` for its sources, languages and topics.
 
-    Returns per row `doc_id`, `document`, the three dimensions, `n_tokens`, `probability` and
-    `sampled`. Without a `topic`, `keyword_topic` stands in. A null or empty text has no tokens.
-    Further columns are ignored.
+    A dimension that `targets` leave out gets `tempered_targets`. Without a `topic`, `keyword_topic`
+    stands in. Returns per row `doc_id`, `document`, the three dimensions, `n_tokens`, `probability`
+    and `sampled`. A null or empty text has no tokens. Further columns are ignored.
     """
     profile = docs.select(
         "doc_id",
@@ -62,7 +63,8 @@ def balance_corpus(
         encoded_length(docs.sparkSession, vocabulary).alias("n_tokens"),
     )
     profile = store(profile, "token-profile")
-    targets = tempered_targets(profile, DIMENSIONS, exponent)
+    targets = dict(targets or {})
+    targets |= tempered_targets(profile, [d for d in DIMENSIONS if d not in targets], exponent)
     return mix_to_targets(profile, targets, token_share, seed)
 
 

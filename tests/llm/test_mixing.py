@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from courtsight.llm.corpus import read_documents
 from courtsight.llm.mixing import (
     DIMENSIONS,
     TargetsNotMet,
@@ -91,6 +92,13 @@ def test_the_job_flattens_every_dimension_of_the_corpus(spark, ten_leagues):
         np.testing.assert_allclose(found / drawn.sum(), roots / roots.sum(), atol=2e-3)
 
 
+def test_a_stated_share_overrides_the_tempered_one(spark, ten_leagues):
+    docs = read_documents(spark, ten_leagues)
+    mixed = as_pandas(balance_corpus(docs, {"source": {"src1": 0.2}}, token_share=0.1))
+    drawn = mixed.n_tokens * mixed.probability
+    assert drawn[mixed.source == "src1"].sum() == pytest.approx(0.2 * drawn.sum(), rel=1e-3)
+
+
 @pytest.mark.filterwarnings("ignore::courtsight.llm.mixing.TargetsNotMet")
 def test_odd_rows_each_get_a_probability(spark):
     mixed = balance_corpus(documents(spark, ODD_DOCS))
