@@ -81,7 +81,9 @@ def drop_near_duplicates(
     nulls_last = F.struct(F.isnull("document.doc_id"), "document")
     members = _members(docs, shingle_words, max_distance, max_list)
     kept = members.groupBy("group").agg(F.min_by("document", nulls_last).alias(name))
-    distinct = docs.withColumn(name, document_key()).dropDuplicates([name])
+    # With exactly the same key type, the join reuses the shuffle that drops the repeated rows.
+    key = document_key().cast(kept.schema[name].dataType)
+    distinct = docs.withColumn(name, key).dropDuplicates([name])
     return distinct.join(kept.select(name), name, "left_semi").drop(name)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +12,7 @@ import xxhash
 
 from courtsight.llm import simhash
 from courtsight.llm.components import connected_components
+from courtsight.llm.corpus import read_documents
 from courtsight.llm.queries import near_duplicates
 from courtsight.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from courtsight.runtime import small_frame
@@ -72,6 +74,12 @@ def test_odd_rows_and_edited_copies_are_grouped_and_one_of_each_stays(spark):
     assert rows_of(kept, "doc_id") == in_order((leader,) for leader in [*leaders, None, 911])
 
 
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, one_league, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(read_documents(spark, one_league)).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*(text|first)#", capsys.readouterr().out)) == 1
+
+
 def test_splitting_crowded_lists_loses_no_link(spark):
     chance = random.Random(0)
     center, unstable = chance.getrandbits(64) | 1 << 63, range(0, 64, 2)
