@@ -66,8 +66,7 @@ def repeated_spans(
     texts = docs.select(document_key().alias("document"), text_bytes().alias("text"))
     with workspace(docs.sparkSession, "contexts") as scratch:
         check = _ExactCheck(index.manifest.min_length, max_compared, scratch)
-        spans = check.spans(texts, index.matches(since_batch), index.manifest.depth)
-        return store(spans, "repeated-spans")
+        return check.spans(texts, index.matches(since_batch), index.manifest.depth)
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -93,7 +92,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 class _ExactCheck:
-    """Turns matching suffixes into the exact byte ranges that are repeated."""
+    """Turns matching suffixes into the exact repeated ranges, which outlive its workspace."""
 
     def __init__(self, min_length: int, max_compared: int, scratch: Folder):
         self._min_length = min_length
@@ -109,6 +108,7 @@ class _ExactCheck:
         contexts = store(contexts, "distinct", self._scratch)
         copied = contexts.where("copies > 1").select("digest")
         spans = look_up(matches, copied, ["digest"], "left_semi").select("document", "start", "end")
+        spans = store(spans, "copied-spans")
         if depth == self._min_length:
             return spans
 
@@ -120,7 +120,8 @@ class _ExactCheck:
         )
         wanted = look_up(contexts, undecided, ["match"]).select("place.*", "match", "crowded")
         fetched = store(_with_text(wanted, texts), "undecided", self._scratch)
-        spans = spans.unionByName(_compare(fetched.where("NOT crowded"), self._min_length, depth))
+        compared = _compare(fetched.where("NOT crowded"), self._min_length, depth)
+        spans = spans.unionByName(store(compared, "compared-spans"))
         crowded = fetched.where("crowded")
         return spans if crowded.isEmpty() else spans.unionByName(self._split(crowded, depth))
 
@@ -185,7 +186,8 @@ def _compare(contexts: DataFrame, min_length: int, depth: int) -> DataFrame:
             yield from pa.table({"document": table["document"].take(found), **ranges}).to_batches()
 
     schema = StructType([contexts.schema["document"], *StructType.fromDDL("start long, end long")])
-    grouped = contexts.drop("crowded").repartition("match").sortWithinPartitions("match")
+    # Ranges are cut by row counts, so that several large matches do not meet in one task.
+    grouped = contexts.drop("crowded").repartitionByRange("match").sortWithinPartitions("match")
     return grouped.mapInArrow(compare_contexts, schema)
 
 
