@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtsight.llm.batches import sum_arrays, text_slices
@@ -30,11 +30,21 @@ from courtsight.llm.lexicon import (
     positions_in,
     sum_over_words,
 )
-from courtsight.llm.scratch import store
+from courtsight.llm.parameters import read_parameters, write_parameters
+from courtsight.llm.scratch import COMPRESSION, store
 
 _ENDING_CHARS = 3
 _BOUNDARY, _OTHER, _FIRST_WORD = range(3)
 
+_PARAMETERS = {
+    "words": "array<string>",
+    "endings": "array<string>",
+    "classes": "array<long>",
+    "transitions": "array<array<double>>",
+    "types": "array<double>",
+    "smoothing": "double",
+}
+
 
 @dataclass(frozen=True)
 class Units:
@@ -120,6 +130,20 @@ class ClassModel:
         types = np.bincount(assigned, unit_types, classes)
         return cls(vocabulary, units, assigned, transitions, types, smoothing)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ClassModel:
+        """The model that was saved in `folder`. Its word counts stay there, as a table."""
+        saved = read_parameters(spark, folder, _PARAMETERS)
+        units = Units(*(pa.array(saved[name], pa.string()) for name in ("words", "endings")))
+        arrays = (np.array(saved[name]) for name in ("classes", "transitions", "types"))
+        return cls(spark.read.parquet(f"{folder}/vocabulary"), units, *arrays, saved["smoothing"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new `folder`. One that was cut short cannot be loaded."""
+        self.vocabulary.write.parquet(f"{folder}/vocabulary", compression=COMPRESSION)
+        units = {name: listed.to_pylist() for name, listed in vars(self.units).items()}
+        write_parameters(spark, folder, _PARAMETERS, units | vars(self))
+
     @property
     def tokens(self) -> int:
         """The number of training tokens."""

@@ -12,11 +12,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtsight.llm.batches import per_row, sum_arrays
 from courtsight.llm.corpus import lot, unused_name
+from courtsight.llm.parameters import read_parameters, write_parameters
 from courtsight.operators.summaries import as_matrix
 from courtsight.runtime import small_frame
 
@@ -33,6 +34,14 @@ _DISTANCE_BINS = 1_000
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _LETTERS_ONLY = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
+_PARAMETERS = {
+    "languages": "array<string>",
+    "idf": "array<float>",
+    "centroids": "array<array<float>>",
+    "owners": "array<long>",
+    "radius": "array<double>",
+}
+
 
 @dataclass(frozen=True)
 class LanguageCentroids:
@@ -72,6 +81,22 @@ class LanguageCentroids:
         model = cls([size.lang for size in sizes], idf, *found, np.ones(len(sizes)))
         return replace(model, radius=_radii(examples, model, accepted_share))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageCentroids:
+        """The model that was saved in `folder`."""
+        saved = read_parameters(spark, folder, _PARAMETERS)
+        return cls(
+            saved["languages"],
+            np.array(saved["idf"], np.float32),
+            np.array(saved["centroids"], np.float32).reshape(-1, _BUCKETS),
+            np.array(saved["owners"], int),
+            np.array(saved["radius"]),
+        )
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new `folder`."""
+        write_parameters(spark, folder, _PARAMETERS, vars(self))
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add the `nearest_language` of each whole text, its `cosine`, and the accepted `language`.
 

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtsight.llm.batches import sum_arrays
 from courtsight.llm.corpus import document_key, look_up
+from courtsight.llm.parameters import read_parameters, write_parameters
 from courtsight.llm.scratch import store
 from courtsight.llm.text_statistics import STATISTICS, text_statistics
 from courtsight.operators.summaries import as_matrix
@@ -25,6 +26,16 @@ KEEP_THRESHOLD = 0.3
 # Ridge scores are calibrated in bins with these edges; the outer two bins are open.
 _BIN_EDGES = np.linspace(-0.5, 1.5, 1025)
 
+_PARAMETERS = {
+    "statistics": "array<string>",
+    "center": "array<double>",
+    "spread": "array<double>",
+    "frequencies": "array<array<double>>",
+    "weights": "array<double>",
+    "ridge_scores": "array<double>",
+    "probabilities": "array<double>",
+}
+
 
 def classify_quality(
     docs: DataFrame, labels: DataFrame, threshold: float = KEEP_THRESHOLD, seed: int = 0
@@ -40,12 +51,17 @@ def classify_quality(
         "doc_id", document_key().alias("document"), text_statistics().alias("statistics")
     )
     described = store(described, "text-statistics")
-    known = labels.dropna(subset=["doc_id", "quality"])
-    known = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    examples = look_up(described, known, ["doc_id"]).select("statistics", "label")
+    examples = _labelled(described, labels).select("statistics", "label")
     model = QualityModel.fit(store(examples, "quality-examples"), seed=seed)
     scored = described.select("doc_id", "document", model.score(F.col("statistics")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return _with_verdict(scored, threshold)
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> QualityModel:
+    """The model of `classify_quality` on its own. Only the labelled texts are measured."""
+    examples = _labelled(docs.select("doc_id", "text"), labels)
+    examples = examples.select(text_statistics().alias("statistics"), "label")
+    return QualityModel.fit(store(examples, "quality-examples"), seed=seed)
 
 
 @dataclass(frozen=True)
@@ -103,6 +119,27 @@ class QualityModel:
         weights = inverse @ equations[:, -1]
         return cls(features, weights, *_calibrate(examples, features, weights, inverse))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that was saved in `folder`, unless it learned from other `STATISTICS`."""
+        saved = read_parameters(spark, folder, _PARAMETERS)
+        if tuple(saved.pop("statistics")) != STATISTICS:
+            raise ValueError(f"the model in {folder} learned from other text statistics")
+        center, spread, frequencies, *rest = map(np.array, saved.values())
+        return cls(FourierFeatures(center, spread, frequencies), *rest)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new `folder`."""
+        values = {"statistics": STATISTICS, **vars(self.features), **vars(self)}
+        write_parameters(spark, folder, _PARAMETERS, values)
+
+    def classify(self, docs: DataFrame, threshold: float = KEEP_THRESHOLD) -> DataFrame:
+        """Add `score` and `predicted` as in `classify_quality`, without a shuffle.
+
+        A null text is scored as empty, repeated rows agree, and other columns are kept.
+        """
+        return _with_verdict(docs.withColumn("score", self.score(text_statistics())), threshold)
+
     def score(self, statistics: Column) -> Column:
         """The probability that a text with these `text_statistics` is good."""
 
@@ -125,6 +162,15 @@ def isotonic(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(pooled_sums / pooled_counts, widths.astype(int))
 
 
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    known = labels.dropna(subset=["doc_id", "quality"])
+    return look_up(docs, known.groupBy("doc_id").agg(F.avg("quality").alias("label")), ["doc_id"])
+
+
+def _with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def _center_and_spread(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     columns = [F.col("statistics")[number] for number in range(len(STATISTICS))]
     summaries = (F.array(*map(summary, columns)) for summary in (F.avg, F.stddev_pop))
