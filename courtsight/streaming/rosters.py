@@ -6,29 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtsight.features.players import PLAYER_LAGS, STINT_IDS, next_player_seasons
-from courtsight.features.teams import roll_up
 from courtsight.ml.forecaster import Forecaster
 from courtsight.ml.linear import ridge
 from courtsight.ml.moments import SeasonMoments
 from courtsight.ml.scaling import Scaling
 from courtsight.ml.store import ModelKey, ModelStore, StoredModel
 from courtsight.operators.panel import latest_rows
-from courtsight.operators.skew import HeavyGroups, join_lookup
 from courtsight.plans.inputs import read_biographies, read_player_features
 from courtsight.plans.tasks import EFFICIENCY
 from courtsight.runtime import materialize
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.roster_files import bad_lines, good_lines, roster_lines
-from courtsight.sources.schemas import STINT_KEY, TEAM_KEY
+from courtsight.sources.schemas import STINT_KEY
 from courtsight.sources.tables import read_table, stream_table
-from courtsight.streaming.runner import Pace, keep_current, start
+from courtsight.streaming.runner import Pace, keep_current
+from courtsight.streaming.team_means import TeamMean, join_players, keep_team_means
 
 ROSTER = "live/roster"
 QUARANTINE = "live/rejected_roster_lines"
 LINE_KEY = ("file_id", "line_no")
 OUTLOOKS = "live/player_outlooks"
 SCORED_ENTRIES = "live/scored_entries"
-PREDICTED_SCORES = "live/predicted_team_scores"
+PREDICTED_SCORES = TeamMean(
+    "live/predicted_team_scores", "n_players", "predicted_team_score", "predicted_eff"
+)
 SCORING_MODEL = ModelKey("live_eff", EFFICIENCY.label, "ridge", "None")
 
 _PRECEDENCE = ("received_at", *LINE_KEY)
@@ -47,7 +48,7 @@ def stream_roster_merge(
         origin = ("timestamp(NULL) received_at", "bigint(NULL) file_id", "int(NULL) line_no")
         outputs.upsert(ROSTER, signed.selectExpr("*", *origin, "false is_new"), key)
 
-    def winning_lines(lines: DataFrame) -> DataFrame:
+    def winning_lines(lines: DataFrame, _batch_id: int) -> DataFrame:
         outputs.upsert(QUARANTINE, bad_lines(lines), LINE_KEY)
         precedence = F.struct(*_PRECEDENCE)
         stored = outputs.read(ROSTER, near=good_lines(lines))
@@ -69,19 +70,16 @@ def stream_roster_scoring(
     """Score each arriving roster entry once, and keep every team's predicted score current."""
     outputs = Outputs(spark, output_dir, pace.kept_versions)
     if not outputs.exists(OUTLOOKS):
-        outputs.write(OUTLOOKS, _player_outlooks(spark, data_dir, ModelStore(outputs)))
-
-    entries = stream_table(spark, data_dir, "roster_players", pace.files_per_batch)
-    heavy = HeavyGroups.find(read_table(spark, data_dir, "roster_players"), ["playerid"])
-    scored = join_lookup(entries, outputs.read(OUTLOOKS), ["playerid"], heavy)
-    scored = scored.dropDuplicates(list(STINT_KEY))
-    log = (outputs.folder / SCORED_ENTRIES).path
-    writer = scored.writeStream.format("parquet").option("path", log)
-    scoring = start(writer, outputs, SCORED_ENTRIES, pace)
-
-    logged = spark.readStream.schema(scored.schema).parquet(log)
-    scores = roll_up(logged, "n_players", predicted_team_score="predicted_eff")
-    return keep_current(scores, outputs, PREDICTED_SCORES, TEAM_KEY, pace, fed_by=scoring)
+        outlooks = _player_outlooks(spark, data_dir, ModelStore(outputs))
+        outputs.upsert(OUTLOOKS, outlooks, ["playerid"])
+
+    def scored_and_stored(entries: DataFrame) -> DataFrame:
+        scored = join_players(entries, outputs, OUTLOOKS)
+        outputs.upsert(SCORED_ENTRIES, scored, STINT_KEY)
+        return scored
+
+    arriving = stream_table(spark, data_dir, "roster_players", pace.files_per_batch)
+    return keep_team_means(arriving, scored_and_stored, PREDICTED_SCORES, outputs, pace)
 
 
 def _player_outlooks(spark: SparkSession, data_dir: str, store: ModelStore) -> DataFrame:

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from courtsight.runtime import cached
 from courtsight.sources.outputs import Outputs
@@ -25,52 +24,35 @@ class Pace:
     kept_versions: int = 10
 
 
-def start(writer: DataStreamWriter, outputs: Outputs, name: str, pace: Pace) -> StreamingQuery:
-    """Start a stream from its checkpoint; one that only catches up has finished on return."""
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    checkpoint = (outputs.folder / "checkpoints" / name).path
-    query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-    if not pace.every:
-        query.awaitTermination()
-    return query
-
-
 def keep_current(
     updates: DataFrame,
     outputs: Outputs,
     table: str,
     key: Sequence[str],
     pace: Pace,
-    changes_of: Callable[[DataFrame], DataFrame] | None = None,
-    fed_by: StreamingQuery | None = None,
+    changes_of: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
-    """Upsert every micro-batch, or the `changes_of` it, into `table`; return that at the end.
+    """Upsert every micro-batch, or the `changes_of` it and its id, into `table`, and return that.
 
-    A batch may be replayed after a failure, so `changes_of` must lead to the same table twice. It
-    may read its batch several times. The stream ends with the one that it is `fed_by`.
+    The stream resumes from its checkpoint. A batch may be replayed after a failure, so `changes_of`
+    must lead to the same table twice. It may read its batch several times.
     """
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         if changes_of is None:
             outputs.upsert(table, batch, key)
         else:
             with cached(batch):
-                outputs.upsert(table, changes_of(batch), key)
+                outputs.upsert(table, changes_of(batch, batch_id), key)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(upsert)
-    query = start(writer, outputs, table, pace)
-    if pace.every:
-        _run_together([query, fed_by] if fed_by else [query])
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    checkpoint = (outputs.folder / "checkpoints" / table).path
+    writer = updates.writeStream.outputMode("update").foreachBatch(upsert).trigger(**trigger)
+    query = writer.option("checkpointLocation", checkpoint).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if not outputs.exists(table):
         upsert(outputs.spark.createDataFrame([], updates.schema), 0)
     return outputs.read(table)
-
-
-def _run_together(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until one of the streams ends or fails, and stop the others."""
-    try:
-        while not any(query.awaitTermination(1) for query in queries):
-            continue
-    finally:
-        for query in queries:
-            query.stop()

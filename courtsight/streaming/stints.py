@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtsight.features.players import PLAYER_LAGS, rated_stints
-from courtsight.features.teams import roll_up
 from courtsight.operators.lags import lag_name
-from courtsight.operators.skew import HeavyGroups, join_lookup
 from courtsight.plans.inputs import read_biographies
 from courtsight.sources.outputs import Outputs
-from courtsight.sources.schemas import STINT_KEY, TEAM_KEY
-from courtsight.sources.tables import read_table, stream_table
+from courtsight.sources.schemas import STINT_KEY
+from courtsight.sources.tables import stream_table
 from courtsight.streaming.runner import Pace, keep_current
+from courtsight.streaming.team_means import TeamMean, join_players, keep_team_means
 
-TEAM_SCORES = "live/team_scores"
+REGISTER = "live/real_players"
+TEAM_SCORES = TeamMean("live/team_scores", "n_stints", "team_score", "eff")
 PLAYER_FORM = "live/player_form"
 
 
 def stream_team_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each team-season's mean player efficiency current; a stint counts once."""
-    stints = rated_stints(stream_table(spark, data_dir, "players_teams", pace.files_per_batch))
-    heavy = HeavyGroups.find(read_table(spark, data_dir, "players_teams"), ["playerid"])
-    known = join_lookup(stints, read_biographies(spark, data_dir), ["playerid"], heavy)
-    counted = known.select(*STINT_KEY, "eff").dropDuplicates(list(STINT_KEY))
-    scores = roll_up(counted, "n_stints", team_score="eff")
+    """Keep each team-season's mean player efficiency current; a stint counts once.
+
+    Only real players count, by the register as it was when the stream first started.
+    """
     outputs = Outputs(spark, output_dir, pace.kept_versions)
-    return keep_current(scores, outputs, TEAM_SCORES, TEAM_KEY, pace)
+    if not outputs.exists(REGISTER):
+        outputs.upsert(REGISTER, read_biographies(spark, data_dir).select("playerid"), ["playerid"])
+    stints = rated_stints(stream_table(spark, data_dir, "players_teams", pace.files_per_batch))
+    registered = partial(join_players, outputs=outputs, table=REGISTER)
+    return keep_team_means(stints.select(*STINT_KEY, "eff"), registered, TEAM_SCORES, outputs, pace)
 
 
 def stream_player_form(
@@ -42,7 +46,7 @@ def stream_player_form(
     """
     outputs = Outputs(spark, output_dir, pace.kept_versions)
 
-    def with_stored_form(batch: DataFrame) -> DataFrame:
+    def with_stored_form(batch: DataFrame, _batch_id: int) -> DataFrame:
         if outputs.exists(PLAYER_FORM):
             stored = outputs.read(PLAYER_FORM, near=batch)
             touched = stored.join(batch.select("playerid").distinct(), "playerid", "left_semi")

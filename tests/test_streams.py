@@ -16,16 +16,20 @@ from courtsight.features.players import PLAYER_LAGS
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.schemas import SCHEMAS
 from courtsight.sources.tables import read_table
-from courtsight.streaming import results, rosters
+from courtsight.streaming import results, rosters, stints
 from courtsight.streaming.runner import Pace
+from courtsight.streaming.team_means import join_players
 from tests.helpers import (
+    arrow_table,
     as_pandas,
     assert_same_rows,
     expected,
     heavy_above,
+    plan_of,
     ridge_by_numpy,
     rows_of,
     run_sql,
+    stint,
 )
 
 STREAMED_TABLES = {
@@ -59,7 +63,7 @@ def run_with_a_crash(spark, name: str, source: str, folder: Path, monkeypatch):
 
     def upsert_and_crash(self, table, changes, key):
         upsert(self, table, changes, key)
-        if table != rosters.QUARANTINE:
+        if table not in (rosters.QUARANTINE, rosters.SCORED_ENTRIES):
             raise OSError("lost before the batch was committed")
 
     with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
@@ -102,11 +106,36 @@ def test_each_roster_entry_is_scored_once(spark, messy, tmp_path, monkeypatch):
 
     found = as_pandas(scores, "season", "tmid")
     np.testing.assert_allclose(found[["n_players", "predicted_team_score"]], wanted, rtol=1e-8)
-    logged = spark.read.parquet(str(tmp_path / "out" / rosters.SCORED_ENTRIES))
+    logged = Outputs(spark, tmp_path / "out").read(rosters.SCORED_ENTRIES)
     assert logged.count() == len(entries)
 
 
-def test_a_running_stream_fails_with_the_one_that_feeds_it(spark, one_league, tmp_path):
+def test_each_batch_reads_its_own_buckets_and_splits_its_hot_players(spark, tmp_path, monkeypatch):
+    register = [{"bioid": f"p{number}", "pos": "G"} for number in range(200)]
+    pq.write_table(arrow_table("players", register), tmp_path / "players.parquet")
+    arrivals = tmp_path / "players_teams.parquet"
+    arrivals.mkdir()
+    deliveries = [[stint("p1", 1)], [stint("p2", 1, number) for number in range(500)]]
+    for number, rows in enumerate(deliveries):
+        pq.write_table(arrow_table("players_teams", rows), arrivals / f"{number}.parquet")
+        time.sleep(0.05)
+
+    routes = []
+
+    def observed_join(batch, outputs, table):
+        joined = join_players(batch, outputs, table)
+        buckets = {Path(file).parent for file in joined.inputFiles()}
+        routes.append((len(buckets), "_salt" in plan_of(joined)))
+        return joined
+
+    monkeypatch.setattr(stints, "join_players", observed_join)
+    with heavy_above(spark, 10):
+        scores = stints.stream_team_scores(spark, str(tmp_path), pace=Pace(files_per_batch=1))
+    assert routes == [(1, False), (1, True)]
+    assert rows_of(scores) == [(1, "T", 501, 12.5)]
+
+
+def test_a_running_stream_fails_on_a_damaged_delivery(spark, one_league, tmp_path):
     for name in ("players", "players_teams"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{one_league}/{name}.parquet")
     # Made up for the test: a delivery that is no Parquet file.
