@@ -59,13 +59,11 @@ def tokenize_pieces(
     All pieces of a document but the first are full. A null or empty text is the end id alone; a
     repeated row or a null id gives pieces like any other row. Other columns are ignored.
     """
-    make_encoder = encoder_factory(docs.sparkSession, vocabulary)
+    encoder = encoder_factory(docs.sparkSession, vocabulary)
 
     def cut_into_pieces(batches: Batches) -> Batches:
-        encoder = None
         for batch in text_slices(batches):
-            encoder = encoder or make_encoder()
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             ids = np.insert(ids, bounds[1:], end_id)
             yield _pieces(batch["doc_id"], ids, np.diff(bounds) + 1, sequence_length)
 

@@ -7,7 +7,8 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtsight.llm.batches import text_slices
-from courtsight.llm.corpus import text_or_empty, tokenizer_file
+from courtsight.llm.corpus import text_bytes, tokenizer_file
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Ids are kept as little-endian unsigned 32-bit numbers.
@@ -79,24 +80,30 @@ class Encoder:
 
 
 def encoder_factory(spark: SparkSession, vocabulary: str | None = None) -> Callable[[], Encoder]:
-    """A function with which a task makes its `Encoder`. Executors need no copy of the file."""
+    """A function with which a task gets its `Encoder`. Executors need no copy of the file."""
     path = Path(vocabulary or tokenizer_file(DEFAULT_VOCABULARY))
     definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    return lambda: Encoder(definition.value)
+    return lambda: _worker_encoder(definition.value)
 
 
 def encoded_length(spark: SparkSession, vocabulary: str | None = None) -> Column:
     """The number of ids of the column `text`; 0 for a null or empty one."""
-    make_encoder = encoder_factory(spark, vocabulary)
+    encoder = encoder_factory(spark, vocabulary)
 
+    # Unlike a function of an iterator, this shares its worker and its input with those beside it.
     @F.arrow_udf("long")
-    def count_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for batch in text_slices(pa.record_batch({"text": texts}) for texts in batches):
-            encoder = encoder or make_encoder()
-            yield pa.array(np.diff(encoder.encode(batch["text"])[1]))
+    def count_ids(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        counts = (np.diff(encoder().encode(part["text"])[1]) for part in slices)
+        return pa.chunked_array(counts, pa.int64()).combine_chunks()
 
-    return count_ids(text_or_empty())
+    return count_ids(text_bytes())
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> Encoder:
+    """One encoder for all the tasks of a Python worker, so that they share its remembered words."""
+    return Encoder(definition)
 
 
 def _never_merges_words(tokenizer: Tokenizer) -> bool:
