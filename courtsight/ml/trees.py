@@ -23,6 +23,9 @@ from courtsight.runtime import cached, ensure_checkpoint_folder, run_concurrentl
 
 # The deepest tree that MLlib grows; it stands in for "no limit".
 MAX_DEPTH = 30
+# In a deeper forest each row remembers the nodes it has reached, which is cheaper than sending the
+# trees to every pass and walking them from their roots. The forest is the same either way.
+MAX_WALKED_DEPTH = 12
 
 
 @dataclass(frozen=True)
@@ -55,9 +58,12 @@ def fit_forest(
     features_per_split: str = "onethird",
 ) -> list[Trees]:
     """The mean of `trees` trees, each on a bootstrap sample of all examples."""
+    ensure_checkpoint_folder(examples.rows.sparkSession)
+    depth = min(depth or MAX_DEPTH, MAX_DEPTH)
     forest = RandomForestRegressor(
         numTrees=trees,
-        maxDepth=min(depth or MAX_DEPTH, MAX_DEPTH),
+        maxDepth=depth,
+        cacheNodeIds=depth > MAX_WALKED_DEPTH,
         minInstancesPerNode=leaf,
         featureSubsetStrategy=features_per_split,
         seed=seed,

@@ -12,6 +12,7 @@ import pytest
 
 from courtsight.ml import examples as examples_module
 from courtsight.ml import margins, neural, tree_nodes
+from courtsight.ml import trees as trees_module
 from courtsight.ml.convergence import NotConverged
 from courtsight.ml.examples import Examples, Fold, NoTrainingRows, Task, sliding_folds
 from courtsight.ml.families import FAMILIES
@@ -133,6 +134,16 @@ def test_a_deep_forest_survives_a_reload_and_scores_in_the_jvm(spark, rows, tmp_
     assert "Python" not in plan_of(scored)
 
 
+def test_a_deep_forest_is_the_same_whether_rows_remember_their_nodes(rows, monkeypatch):
+    examples, outputs = Examples.of(BOWL, rows, stored=True), {}
+    for walked_depth in (14, 15):
+        monkeypatch.setattr(trees_module, "MAX_WALKED_DEPTH", walked_depth)
+        fitted = fit_one(examples, "forest", "None", trees=3, depth=15, leaf=1)
+        remembered = fitted.model.pipeline.stages[0].getCacheNodeIds()
+        outputs[remembered] = rows_of(fitted.score(rows, "output"), "id", "output")
+    assert outputs[True] == outputs[False]
+
+
 @pytest.mark.parametrize(
     ("model_name", "limit"),
     [("kernel_svc", "max_passes"), ("neural", "max_epochs"), ("lasso", "max_steps")],
