@@ -4,13 +4,14 @@
 
 Tokens are the words of a text with A to Z in lower case, and one end token. The model keeps the
 count of every training word in a table, however many there are. Classes come from exchange
-clustering of the bigrams of all training texts. A frequent word moves between classes on its own;
-the others, which have too few neighbours to go by, move together with all that end alike.
+clustering of the bigrams of all training texts. Every word that occurs twice or more moves between
+classes on its own. Words that were seen once or never go together with those that end alike.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,28 +19,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from courtsight.llm.batches import sum_arrays, text_slices
+from courtsight.llm.batches import Batches, sum_arrays, text_slices
+from courtsight.llm.bigrams import UNIT_BITS, count_pairs, neighbourhoods
 from courtsight.llm.corpus import text_or_empty
-from courtsight.llm.exchange import class_bigrams, exchange_classes
+from courtsight.llm.exchange import exchange_classes, exchange_in_tasks, grouped_bigrams
 from courtsight.llm.lexicon import (
-    MAX_COMMON_WORD_BYTES,
     MAX_COMMON_WORDS,
     Words,
     count_words,
+    is_common_word,
+    lists_of,
     positions_in,
-    sum_over_words,
 )
 from courtsight.llm.parameters import read_parameters, write_parameters
-from courtsight.llm.scratch import COMPRESSION, store
+from courtsight.llm.scratch import COMPRESSION, store, workspace
+from courtsight.sources.folders import Folder
 
 _ENDING_CHARS = 3
-_BOUNDARY, _OTHER, _FIRST_WORD = range(3)
+_BOUNDARY, _OTHER, _FIRST_ENDING = range(3)
+# The low bits of `monotonically_increasing_id`, which count the rows of one partition.
+_ROW_BITS = 33
 
 _PARAMETERS = {
-    "words": "array<string>",
     "endings": "array<string>",
-    "classes": "array<long>",
+    "unit_classes": "binary",
     "transitions": "array<array<double>>",
     "types": "array<double>",
     "smoothing": "double",
@@ -48,51 +53,130 @@ _PARAMETERS = {
 
 @dataclass(frozen=True)
 class Units:
-    """What is clustered: the boundary, a catch-all, the frequent `words` and the `endings`."""
+    """What is clustered: the boundary, a catch-all, the `endings`, and all repeated words.
 
-    words: pa.Array
+    `vocabulary` has the `word`, `count` and `unit` of every training word.
+    """
+
+    vocabulary: DataFrame
     endings: pa.Array
+    size: int
 
     @classmethod
-    def commonest(cls, vocabulary: DataFrame, words: int, endings: int) -> Units:
-        """So many of the commonest words, and of the commonest endings of the others."""
+    def number(cls, counted: DataFrame, endings: int, scratch: Folder) -> Units:
+        """So many of the commonest endings of single words, then the others, commonest first."""
+        single = counted.where("count = 1")
+        by_ending = single.groupBy(F.right("word", F.lit(_ENDING_CHARS)).alias("word")).count()
+        listed = by_ending.orderBy(F.desc("count"), "word").limit(endings).toArrow()
+        listed = listed["word"].combine_chunks()
+
+        repeated = counted.where("count > 1").orderBy(F.desc("count"), "word")
+        repeated = store(repeated.withColumn("id", F.monotonically_increasing_id()), "ids", scratch)
+        part = F.shiftright("id", _ROW_BITS).cast("int")
+        sizes = dict(repeated.groupBy(part).count().collect())
+        sizes = [sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]
+        offsets = np.cumsum([_FIRST_ENDING + len(listed), *sizes]).tolist()
+        if offsets[-1] >> UNIT_BITS:
+            raise ValueError(f"{offsets[-1]} units cannot be numbered in {UNIT_BITS} bits")
+
+        @F.arrow_udf("long")
+        def by_spelling(words: pa.Array) -> pa.Array:
+            return pa.array(_ending_units(words, listed), pa.int64())
+
+        own = F.lit(offsets)[part] + F.col("id") % (1 << _ROW_BITS)
+        vocabulary = repeated.withColumn("unit", own).drop("id")
+        vocabulary = vocabulary.unionByName(single.withColumn("unit", by_spelling("word")))
+        vocabulary = vocabulary.withColumn("unit", F.col("unit").cast("int"))
+        return cls(store(vocabulary, "vocabulary"), listed, offsets[-1])
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        """The unit of each of a few words, which follows from its spelling if it was never seen."""
+        asked = self.vocabulary.sparkSession.createDataFrame(pa.table({"word": words}))
+        known = self.vocabulary.join(F.broadcast(asked), "word", "left_semi").toArrow()
+        found = positions_in(words, known["word"].combine_chunks())
+        own = np.append(known["unit"].to_numpy(), 0)[found]
+        return np.where(found >= 0, own, _ending_units(words, self.endings))
+
+    def encode(
+        self, docs: DataFrame, smoothing: float, max_common_words: int, within: Folder | None = None
+    ) -> DataFrame:
+        """Per row: `doc_id`, the sums `known` and `log_count`, and what `_steps` reads.
+
+        `text` has a 32-bit unit for each word. Common words are looked up inside the tasks. Rare
+        ones stand there as the negated unit of their ending, and are joined: `rare` says which of
+        them the vocabulary holds, and their units.
+        """
+        is_common, endings = is_common_word(self.vocabulary, max_common_words), self.endings
+        common = self.vocabulary.where(is_common).toArrow().combine_chunks()
+        common = docs.sparkSession.sparkContext.broadcast(common)
+
+        def common_units(batches: Batches) -> Batches:
+            listed = common.value["word"].combine_chunks()
+            # The appended 0 is what position -1, that of an unlisted word, reads.
+            own = np.append(common.value["unit"].to_numpy(), 0).astype(np.int32)
+            log_counts = np.append(np.log10(common.value["count"].to_numpy() + smoothing), 0)
+            for batch in text_slices(batches):
+                words = Words.of(batch["text"], fold_case=True)
+                found = words.places(listed)
+                units, rare = own[found], lists_of(words, found < 0)
+                units[found < 0] = -_ending_units(rare.flatten(), endings)
+                cuts = np.searchsorted(words.owners, np.arange(1, words.texts))
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"],
+                        "text": [text.tobytes() for text in np.split(units, cuts)],
+                        "rare_words": rare,
+                        "known": np.bincount(words.owners[found >= 0], minlength=words.texts),
+                        "log_count": words.per_text(log_counts[found]),
+                    }
+                )
+
+        texts = docs.select("doc_id", text_or_empty().alias("text"))
+        added = "text binary, rare_words array<string>, known long, log_count double"
+        schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(added)])
+        partial = texts.mapInArrow(common_units, schema)
+        partial = store(partial.withColumn("row", F.monotonically_increasing_id()), "units", within)
+
+        rare = partial.select("row", F.posexplode("rare_words").alias("place", "word"))
+        rare = rare.join(self.vocabulary.where(~is_common), "word")
+        rest = rare.groupBy("row").agg(
+            F.collect_list(F.struct("place", "unit")).alias("rare"),
+            F.count("*").alias("rare_known"),
+            F.sum(F.log10(F.col("count") + smoothing)).alias("rare_log_count"),
+        )
+        sums = (f"{name} + coalesce(rare_{name}, 0) AS {name}" for name in ("known", "log_count"))
+        joined = partial.join(rest.hint("shuffle_hash"), "row", "left")
+        return joined.selectExpr("doc_id", *sums, "text", "rare")
 
-        def top(rows: DataFrame, limit: int) -> pa.Array:
-            chosen = rows.orderBy(F.desc("count"), "word").limit(limit).toArrow()
-            return chosen["word"].combine_chunks()
 
-        frequent = top(vocabulary.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES), words)
-        listed = vocabulary.sparkSession.createDataFrame(pa.table({"word": frequent}))
-        others = vocabulary.join(F.broadcast(listed), "word", "left_anti")
-        by_ending = others.groupBy(F.right("word", F.lit(_ENDING_CHARS)).alias("word"))
-        return cls(frequent, top(by_ending.agg(F.sum("count").alias("count")), endings))
+def _ending_units(words: pa.Array, endings: pa.Array) -> np.ndarray:
+    ending = positions_in(pc.utf8_slice_codeunits(words, -_ENDING_CHARS), endings)
+    return np.where(ending >= 0, _FIRST_ENDING + ending, _OTHER)
 
-    def __len__(self) -> int:
-        return _FIRST_WORD + len(self.words) + len(self.endings)
 
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The unit of each word, which follows from its spelling even if it was never seen."""
-        own = positions_in(words, self.words)
-        ending = positions_in(pc.utf8_slice_codeunits(words, -_ENDING_CHARS), self.endings)
-        units = [_FIRST_WORD + own, _FIRST_WORD + len(self.words) + ending]
-        return np.select([own >= 0, ending >= 0], units, _OTHER)
+def _steps(encoded: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every token, ends included: its text, the unit before it, and its own unit."""
+    boundary, texts = np.int32(_BOUNDARY).tobytes(), encoded["text"].to_pylist()
+    chain = np.frombuffer(boundary.join([b"", *texts, b""]), np.int32)
+    owners = np.repeat(np.arange(len(texts)), [len(text) // chain.itemsize + 1 for text in texts])
+    unlisted, chain = np.flatnonzero(chain < 0), np.abs(chain)
+    joined = encoded["rare"].flatten()
+    firsts = np.searchsorted(owners[unlisted - 1], encoded["rare"].value_parent_indices())
+    chain[unlisted[firsts + joined.field("place").to_numpy()]] = joined.field("unit").to_numpy()
+    return owners, chain[:-1], chain[1:]
 
-    def steps(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every token, ends included: its text, the unit before it, and its own unit."""
-        lengths = np.bincount(words.owners, minlength=words.texts)
-        chain = np.full(len(words.codes) + words.texts + 1, _BOUNDARY)
-        chain[np.arange(len(words.codes)) + words.owners + 1] = self.of(words.distinct)[words.codes]
-        return np.repeat(np.arange(words.texts), lengths + 1), chain[:-1], chain[1:]
+
+def _pairs(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (_steps(batch)[1:] for batch in text_slices(batches))
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The table of word counts, each unit's class, and the counts by class.
+    """The units with their word counts, each unit's class, and the counts by class.
 
     `transitions[a, b]` counts class b after class a, and `types` each class's distinct tokens.
     """
 
-    vocabulary: DataFrame
     units: Units
     classes: np.ndarray
     transitions: np.ndarray
@@ -107,41 +191,54 @@ class ClassModel:
         frequent_words: int = 1024,
         endings: int = 512,
         smoothing: float = 0.1,
+        tolerance: float = 1e-3,
     ) -> ClassModel:
-        """Learn from every whole text, in two passes. An empty table gives a uniform model."""
-        vocabulary = store(count_words(docs, fold_case=True), "vocabulary")
-        units = Units.commonest(vocabulary, frequent_words, endings)
+        """Learn from every whole text. An empty table gives a uniform model.
 
-        def add_bigrams(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            for part in text_slices([batch]):
-                _, previous, current = units.steps(Words.of(part["text"], fold_case=True))
-                np.add.at(total.ravel(), previous * len(units) + current, 1.0)
+        The `frequent_words` are clustered first, only to give the exchange of all units a start.
+        That goes on until the moves that are left promise, in sum, to lower the training perplexity
+        by no more than the share `tolerance`; with 0, until no single move helps.
+        """
+        spark = docs.sparkSession
+        with workspace(spark, "bigrams") as scratch:
+            with workspace(spark, "words") as early:
+                counted = store(count_words(docs, fold_case=True), "counts", early)
+                tokens = counted.agg(F.sum("count")).first()[0] or 0
+                units = Units.number(counted, endings, early)
+                texts = docs.select(F.lit(0).alias("doc_id"), "text")
+                encoded = units.encode(texts, smoothing, MAX_COMMON_WORDS, early)
+                pairs = count_pairs(encoded.select("text", "rare"), _pairs, tokens)
+                pairs = store(pairs, "pairs", scratch)
+            neighbours = store(neighbourhoods(pairs, tokens), "neighbours", scratch)
+
+            groups = min(units.size, _FIRST_ENDING + len(units.endings) + frequent_words + 1)
+            group = np.full(units.size, groups - 1, np.min_scalar_type(groups))
+            group[:groups] = np.arange(groups)
+            start = exchange_classes(grouped_bigrams(pairs, group, groups), classes)
+            start = start.astype(np.min_scalar_type(classes))[group]
+            assigned, transitions = exchange_in_tasks(pairs, neighbours, start, classes, tolerance)
 
         def add_types(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            total += np.bincount(units.of(batch["word"]), minlength=len(units))
-
-        texts = docs.select(text_or_empty().alias("text"))
-        bigrams = sum_arrays(texts, add_bigrams, (len(units), len(units)))
-        unit_types = sum_arrays(vocabulary.select("word"), add_types, (len(units),))
-        unit_types[_BOUNDARY] = bigrams.any()
+            total += np.bincount(assigned[batch["unit"].to_numpy()], minlength=classes)
 
-        assigned = exchange_classes(bigrams, classes)
-        transitions = class_bigrams(bigrams, assigned, classes)
-        types = np.bincount(assigned, unit_types, classes)
-        return cls(vocabulary, units, assigned, transitions, types, smoothing)
+        types = sum_arrays(units.vocabulary.select("unit"), add_types, (classes,))
+        types[_BOUNDARY] = transitions.any()
+        return cls(units, assigned, transitions, types, smoothing)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ClassModel:
         """The model that was saved in `folder`. Its word counts stay there, as a table."""
         saved = read_parameters(spark, folder, _PARAMETERS)
-        units = Units(*(pa.array(saved[name], pa.string()) for name in ("words", "endings")))
-        arrays = (np.array(saved[name]) for name in ("classes", "transitions", "types"))
-        return cls(spark.read.parquet(f"{folder}/vocabulary"), units, *arrays, saved["smoothing"])
+        transitions, types = np.array(saved["transitions"]), np.array(saved["types"])
+        classes = np.frombuffer(saved["unit_classes"], np.min_scalar_type(len(types)))
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        units = Units(vocabulary, pa.array(saved["endings"], pa.string()), len(classes))
+        return cls(units, classes, transitions, types, saved["smoothing"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new `folder`. One that was cut short cannot be loaded."""
-        self.vocabulary.write.parquet(f"{folder}/vocabulary", compression=COMPRESSION)
-        units = {name: listed.to_pylist() for name, listed in vars(self.units).items()}
+        self.units.vocabulary.write.parquet(f"{folder}/vocabulary", compression=COMPRESSION)
+        units = {"endings": self.units.endings.to_pylist(), "unit_classes": self.classes.tobytes()}
         write_parameters(spark, folder, _PARAMETERS, units | vars(self))
 
     @property
@@ -173,16 +270,20 @@ class ClassModel:
         rows and null ids each get their own row, and further columns are ignored.
         """
         step_scores = np.log10(self.transition_probabilities() / self.emission_totals())
-        units, classes = self.units, self.classes
-
-        def class_scores(words: Words) -> np.ndarray:
-            owners, previous, current = units.steps(words)
-            return np.bincount(owners, step_scores[classes[previous], classes[current]])
-
-        lexicon = self.vocabulary.withColumns(
-            {"known": F.lit(1).cast("long"), "log_count": F.log10(F.col("count") + self.smoothing)}
-        )
-        sums = sum_over_words(docs, lexicon, True, {"by_class": class_scores}, max_common_words)
+        classes = self.classes
+
+        def class_scores(batches: Batches) -> Batches:
+            for batch in text_slices(batches):
+                owners, previous, current = _steps(batch)
+                by_class = np.bincount(owners, step_scores[classes[previous], classes[current]])
+                sums = batch.drop_columns(["text", "rare"])
+                sums = sums.append_column("n_words", pa.array(np.bincount(owners) - 1))
+                yield sums.append_column("by_class", pa.array(by_class))
+
+        encoded = self.units.encode(docs, self.smoothing, max_common_words)
+        added = StructType.fromDDL("n_words long, by_class double")
+        schema = StructType([*encoded.drop("text", "rare").schema, *added])
+        sums = encoded.mapInArrow(class_scores, schema)
 
         ends = self.transitions[:, _BOUNDARY].sum()
         n_tokens = F.col("n_words") + 1

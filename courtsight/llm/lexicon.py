@@ -87,7 +87,7 @@ def sum_over_words(
     """
     figures = {name: kind for name, kind in lexicon.dtypes if name not in ("word", "count")}
     also = dict(also or {})
-    is_common = _is_common(lexicon, max_common_words)
+    is_common = is_common_word(lexicon, max_common_words)
     common = lexicon.where(is_common).drop("count").toArrow().combine_chunks()
     common = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -102,7 +102,7 @@ def sum_over_words(
                 {
                     "doc_id": batch["doc_id"],
                     "n_words": np.bincount(words.owners, minlength=words.texts),
-                    "rare_words": _lists_of(words, found < 0),
+                    "rare_words": lists_of(words, found < 0),
                     **{name: words.per_text(values[name][found]) for name in figures},
                     **{name: figure(words) for name, figure in also.items()},
                 }
@@ -124,7 +124,7 @@ def sum_over_words(
     return partial.join(rest, "row", "left").select("doc_id", "n_words", *totals, *also)
 
 
-def _is_common(lexicon: DataFrame, limit: int) -> Column:
+def is_common_word(lexicon: DataFrame, limit: int) -> Column:
     """True for the commonest short words, as many as a cut between two counts fits into `limit`.
 
     Only the distinct counts are collected, and n words have fewer than sqrt(2n) of them.
@@ -136,7 +136,7 @@ def _is_common(lexicon: DataFrame, limit: int) -> Column:
     return is_short & (F.col("count") > int(left_out.max(initial=0)))
 
 
-def _lists_of(words: Words, chosen: np.ndarray) -> pa.Array:
+def lists_of(words: Words, chosen: np.ndarray) -> pa.Array:
     """For each text, the list of its `chosen` words."""
     offsets = np.searchsorted(words.owners[chosen], np.arange(words.texts + 1))
     return pa.ListArray.from_arrays(offsets, words.distinct.take(words.codes[chosen]))

@@ -61,6 +61,32 @@ def test_exchange_finds_planted_classes_and_word_order_counts(spark):
     assert fluent < 4 and jumbled > 100
 
 
+def test_thousands_of_words_that_end_alike_are_classed_by_their_neighbours(spark):
+    # Made up for the test: two kinds of words that only the words around them tell apart.
+    kinds = [[f"{kind}{number}ing" for number in range(800)] for kind in "xy"]
+    kinds[0].append("long" * 10 + "ing")
+    texts = [f"{word} helps" for word in kinds[0]] + [f"we like {word}" for word in kinds[1]]
+    model = ClassModel.fit(documents(spark, numbered(texts * 2)), classes=7)
+    first, second = (set(model.classes[model.units.of(pa.array(kind))]) for kind in kinds)
+    assert not first & second
+
+
+def test_no_move_of_any_repeated_word_improves_a_fitted_model(spark):
+    chains = np.random.default_rng(0).zipf(1.3, (20, 40)) % 30
+    texts = [" ".join(f"w{number}" for number in chain) for chain in chains]
+    model = ClassModel.fit(documents(spark, numbered(texts)), 4, frequent_words=3, tolerance=0)
+    words = sorted({word for text in texts for word in text.split()})
+    unit_of = dict(zip(words, model.units.of(pa.array(words)))) | {END: 0}
+    bigrams = np.zeros((model.units.size,) * 2)
+    for text in texts:
+        for previous, token in pairwise([END, *tokens_of(text)]):
+            bigrams[unit_of[previous], unit_of[token]] += 1
+    for word in words:
+        for other in range(1, 4):
+            moved = np.where(np.arange(len(bigrams)) == unit_of[word], other, model.classes)
+            assert likelihood(bigrams, moved, 4) <= likelihood(bigrams, model.classes, 4) + 1e-6
+
+
 def test_odd_rows_score_as_the_sum_over_their_tokens_by_either_route(spark):
     model = ClassModel.fit(documents(spark, ODD_DOCS[:-2]), 5, frequent_words=20, endings=10)
     counts = Counter(token for doc in ODD_DOCS[:-2] for token in tokens_of(doc.text))
