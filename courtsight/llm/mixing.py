@@ -7,7 +7,6 @@ Documents are then drawn with those weights as probabilities.
 
 from __future__ import annotations
 
-import math
 import warnings
 import zlib
 from collections import Counter
@@ -15,24 +14,28 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtsight.llm.batches import per_row
-from courtsight.llm.corpus import document_key, lot, text_bytes, unused_name
-from courtsight.llm.scratch import store
+from courtsight.llm.corpus import document_key, look_up, lot, text_bytes, unused_name
+from courtsight.llm.scratch import store, workspace
 from courtsight.llm.tokenizer import encoded_length
 from courtsight.runtime import small_frame
+from courtsight.sources.folders import Folder
 
 # Per dimension, the share of the tokens that each value should have. None names the null value.
 Targets = Mapping[str, Mapping[str | None, float]]
 
 DIMENSIONS = ("source", "lang", "topic")
-# The table of weights is broadcast, so the targets may name no more combinations than this.
-MAX_CELLS = 2_000_000
+# So many occupied combinations are raked in memory, and more as a table, to the same weights.
+MAX_COLLECTED_CELLS = 200_000
 
 _KEYWORD_BYTES = 6
 _MAX_WEIGHT = 1e9
+_TOLERANCE = 1e-4
+_MAX_SWEEPS = 2_000
 
 
 class TargetsNotMet(UserWarning):
@@ -64,57 +67,67 @@ def balance_corpus(
     )
     profile = store(profile, "token-profile")
     targets = dict(targets or {})
-    targets |= tempered_targets(profile, [d for d in DIMENSIONS if d not in targets], exponent)
-    return mix_to_targets(profile, targets, token_share, seed)
+    tempered = [dimension for dimension in DIMENSIONS if dimension not in targets]
+    return mix_to_targets(profile, targets, token_share, seed, tempered, exponent)
 
 
 def mix_to_targets(
-    docs: DataFrame, targets: Targets, token_share: float = 0.5, seed: int = 0
+    docs: DataFrame,
+    targets: Targets,
+    token_share: float = 0.5,
+    seed: int = 0,
+    tempered: Sequence[str] = (),
+    exponent: float = 0.5,
 ) -> DataFrame:
     """Add `probability` and `sampled` to rows of `doc_id`, `n_tokens` and the targets' dimensions.
 
     The sample is expected to hold `token_share` of the tokens. What a dimension's shares leave of 1
     goes to all its unnamed values together. No document is drawn twice: a value with too few tokens
-    gives all it has, and the others make up for it in proportion.
+    gives all it has, and the others make up for it in proportion. The further dimensions in
+    `tempered` get `tempered_targets`, which stay in Spark however many values there are.
 
     A null is a value of its own, and a null `n_tokens` is 0. A combination without any tokens gets
     the weights of its values. The draw depends on the id and the seed alone, so it survives a
     retry, and repeated rows are drawn together. Other columns are kept.
     """
-    shares = [_with_rest(dimension, named) for dimension, named in targets.items()]
+    rests = {dimension: _rest(dimension, named) for dimension, named in targets.items()}
     if not 0 < token_share <= 1:
         raise ValueError("the share of the tokens must lie in (0, 1]")
-    if not shares or math.prod(map(len, shares)) > MAX_CELLS:
-        raise ValueError(f"the targets must name 1 to {MAX_CELLS} combinations")
-    cell = F.array(*(_code(dimension, list(named)) for dimension, named in targets.items()))
-    cells = sorted(docs.groupBy(cell).agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).collect())
-    codes = np.array([row[0] for row in cells], dtype=int).reshape(-1, len(shares))
-    tokens = np.array([row[1] for row in cells], dtype=float)
-    probabilities = rake(codes, tokens, shares, token_share * tokens.sum())
+    dimensions = [*targets, *tempered]
+    if not dimensions:
+        raise ValueError("the targets must name a dimension")
+    cell = F.array(*(F.col(dimension).cast("string") for dimension in dimensions))
+    tokens = F.coalesce(F.sum("n_tokens"), F.lit(0)).cast("double").alias("n_tokens")
+    cells = occupied = store(docs.groupBy(cell.alias("cell")).agg(tokens), "cells")
+    for d, dimension in enumerate(dimensions):
+        value = F.col("cell")[d]
+        if dimension in targets:
+            named = targets[dimension].items()
+            shares = small_frame(docs.sparkSession, named, "value string, share double")
+        else:
+            shares = _tempered_shares(occupied, value, exponent)
+        cells = look_up(cells.withColumn("value", value), shares, ["value"], "left")
+        group = F.when(F.col("share").isNotNull(), F.to_json(F.array("value"))).otherwise("rest")
+        share = F.coalesce("share", F.lit(rests.get(dimension, 0.0)))
+        cells = cells.withColumns({f"group{d}": group, f"share{d}": share}).drop("value", "share")
+    raked = _rake_in_memory if occupied.count() <= MAX_COLLECTED_CELLS else _rake_as_table
 
     name = unused_name(docs)
-    weights = zip(codes.tolist(), probabilities.tolist())
-    weights = small_frame(docs.sparkSession, weights, f"{name} array<int>, probability double")
-    weighted = docs.drop("probability").join(F.broadcast(weights), cell == F.col(name)).drop(name)
+    weights = raked(cells, range(len(dimensions)), token_share).toDF(name, "probability")
+    weighted = docs.drop("probability").join(weights, cell.eqNullSafe(F.col(name))).drop(name)
     return weighted.withColumn("sampled", lot("mix", seed, "doc_id") < F.col("probability"))
 
 
-def tempered_targets(
-    docs: DataFrame, dimensions: Sequence[str], exponent: float = 0.5, named_values: int = 100
-) -> Targets:
+def tempered_targets(docs: DataFrame, dimensions: Sequence[str], exponent: float = 0.5) -> Targets:
     """Shares in proportion to `n_tokens ** exponent`: 1 keeps the present mix, 0 evens it out.
 
-    The `named_values` largest values of a dimension get a share each, and the others one together.
+    Every value that has tokens gets a share of its own.
     """
-    total = docs.agg(F.sum("n_tokens")).first()[0] or 0
     targets = {}
     for dimension in dimensions:
-        sizes = docs.groupBy(F.col(dimension).cast("string").alias("value"))
-        sizes = sizes.agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
-        named = dict(sizes.orderBy(F.desc("tokens"), "value").limit(named_values).collect())
-        parts = [*named.values(), total - sum(named.values())]
-        scale = sum(tokens**exponent for tokens in parts if tokens > 0)
-        targets[dimension] = {value: tokens**exponent / scale for value, tokens in named.items()}
+        parts = dict(_tempered_shares(docs, F.col(dimension).cast("string"), exponent).collect())
+        scale = sum(parts.values())
+        targets[dimension] = {value: part / scale for value, part in parts.items()}
     return targets
 
 
@@ -123,12 +136,13 @@ def rake(
     tokens: np.ndarray,
     shares: Sequence[np.ndarray],
     budget: float,
-    tolerance: float = 1e-4,
-    max_sweeps: int = 2_000,
+    tolerance: float = _TOLERANCE,
+    max_sweeps: int = _MAX_SWEEPS,
 ) -> np.ndarray:
     """The probability for each cell, which has a row of `codes` (one per dimension) and `tokens`.
 
-    Warns with `TargetsNotMet` if a marginal stays off by more than `tolerance` of the budget.
+    Warns with `TargetsNotMet` if the values of a dimension, all together, stay off by more than
+    `tolerance` of the budget.
     """
 
     def marginal(dimension: int, weights: np.ndarray) -> np.ndarray:
@@ -146,11 +160,11 @@ def rake(
             reached = marginal(d, weights)
             factors = np.divide(goals[d], reached, out=np.ones_like(reached), where=reached > 0)
             weights = np.minimum(weights * factors[codes[:, d]], _MAX_WEIGHT)
-        miss = max(np.abs(marginal(d, weights) - goals[d]).max() for d in dimensions) / budget
+        miss = max(np.abs(marginal(d, weights) - goals[d]).sum() for d in dimensions) / budget
         if miss <= tolerance:
             break
     else:
-        warnings.warn(f"a marginal is off by {miss:.2%} of the tokens", TargetsNotMet, stacklevel=2)
+        _report(miss)
     return np.minimum(weights, 1)
 
 
@@ -167,21 +181,90 @@ def _keyword_topic(text: bytes, topics: int) -> str | None:
     return f"topic{zlib.crc32(max(counts, key=counts.get)) % topics}" if counts else None
 
 
-def _with_rest(dimension: str, named: Mapping[str | None, float]) -> np.ndarray:
-    """The shares by code: first that of the unnamed values, then the named ones."""
+def _rest(dimension: str, named: Mapping[str | None, float]) -> float:
+    """The share that is left for the unnamed values."""
     rest = round(1 - sum(named.values()), 9)
-    shares = np.array([rest, *named.values()], dtype=float)
-    if not (shares >= 0).all():
+    if not all(share >= 0 for share in [rest, *named.values()]):
         raise ValueError(f"the shares of '{dimension}' must not be negative or sum to more than 1")
-    return shares
-
-
-def _code(dimension: str, values: Sequence[str | None]) -> Column:
-    """A value's place in `values` from 1, or 0 if it is not among them."""
-    listed = F.array(*map(F.lit, values)).cast("array<string>")
-    of_null = values.index(None) + 1 if None in values else 0
-    place = F.array_position(listed, F.col(dimension).cast("string"))
-    return F.coalesce(place, F.lit(of_null)).cast("int")
+    return float(rest)
+
+
+def _tempered_shares(rows: DataFrame, value: Column, exponent: float) -> DataFrame:
+    """Each `value` that has tokens, and its `share` up to a common factor."""
+    sizes = rows.groupBy(value.alias("value")).agg(F.sum("n_tokens").alias("tokens"))
+    return sizes.where("tokens > 0").select("value", F.pow("tokens", exponent).alias("share"))
+
+
+def _rake_in_memory(cells: DataFrame, dimensions: range, token_share: float) -> DataFrame:
+    """Each `cell` and its probability, from `n_tokens` and a group and share per dimension."""
+    table = cells.toArrow().sort_by([(f"group{d}", "ascending") for d in dimensions])
+    codes, shares = [], []
+    for d in dimensions:
+        groups = table[f"group{d}"].to_numpy()
+        _, firsts, code = np.unique(groups, return_index=True, return_inverse=True)
+        codes.append(code)
+        shares.append(table[f"share{d}"].to_numpy()[firsts])
+    tokens = table["n_tokens"].to_numpy()
+    weights = rake(np.column_stack(codes), tokens, shares, token_share * tokens.sum())
+    weights = pa.table({"cell": table["cell"], "probability": weights})
+    return F.broadcast(cells.sparkSession.createDataFrame(weights))
+
+
+def _rake_as_table(cells: DataFrame, dimensions: range, token_share: float) -> DataFrame:
+    """As `_rake_in_memory`, with each step's marginals grouped and joined back by Spark."""
+    drawn = F.sum(F.expr("n_tokens * least(weight, 1)"))
+
+    def marginal(d: int, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(f"group{d}").agg(
+            drawn.alias("reached"),
+            F.sum(F.expr("n_tokens * wanted")).alias("available"),
+            F.first(f"share{d}").alias("share"),
+        )
+
+    with workspace(cells.sparkSession, "raking") as scratch:
+        wanted = F.expr(" AND ".join(f"share{d} > 0" for d in dimensions)).cast("double")
+        cells = cells.withColumns({"wanted": wanted, "weight": wanted})
+        cells = store(cells, "cells", scratch / "0")
+        total, available = cells.agg(F.sum("n_tokens"), drawn).first()
+        if budget := min(token_share * total, available):
+            goals = [_reachable_goal(marginal(d, cells), budget, scratch) for d in dimensions]
+            for sweep in range(_MAX_SWEEPS):
+                for d in dimensions:
+                    factor = F.coalesce(F.try_divide(goals[d], "reached"), F.lit(1.0))
+                    factors = marginal(d, cells).select(f"group{d}", factor.alias("factor"))
+                    weight = F.least(F.expr("weight * factor"), F.lit(_MAX_WEIGHT))
+                    cells = look_up(cells, factors, [f"group{d}"]).withColumn("weight", weight)
+                    cells = store(cells.drop("factor"), "cells", scratch / str(sweep + 1))
+                (scratch / str(sweep)).remove()
+                gaps = [F.sum(F.abs(goal - F.col("reached"))) for goal in goals]
+                miss = max(marginal(d, cells).agg(gaps[d]).first()[0] for d in dimensions) / budget
+                if miss <= _TOLERANCE:
+                    break
+            else:
+                _report(miss)
+        return store(cells.selectExpr("cell", "least(weight, 1) AS probability"), "weights")
+
+
+def _report(miss: float) -> None:
+    warnings.warn(f"a marginal is off by {miss:.2%} of the tokens", TargetsNotMet, stacklevel=3)
+
+
+def _reachable_goal(values: DataFrame, budget: float, scratch: Folder) -> Column:
+    """As `_reachable`, for rows of `share` and `available`.
+
+    The tokens per share rise until no further value runs out.
+    """
+    values, level, n_spent = store(values, "values", scratch), 0.0, -1
+    while True:
+        spent = F.col("available") <= level * F.col("share")
+        found, given, open_share = values.agg(
+            F.count_if(spent),
+            F.sum(F.when(spent, F.col("available")).otherwise(0)),
+            F.sum(F.when(~spent, F.col("share"))),
+        ).first()
+        if found == n_spent or not open_share:
+            return F.least("available", level * F.col("share"))
+        level, n_spent = max(level, (budget - given) / open_share), found
 
 
 def _reachable(shares: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:

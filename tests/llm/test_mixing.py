@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from courtsight.llm import mixing
 from courtsight.llm.corpus import read_documents
 from courtsight.llm.mixing import (
     DIMENSIONS,
@@ -16,7 +17,7 @@ from courtsight.llm.mixing import (
 )
 from courtsight.llm.queries import source_mixture
 from tests.helpers import as_pandas, rows_of
-from tests.llm.helpers import ODD_DOCS, documents
+from tests.llm.helpers import ODD_DOCS, Doc, documents
 
 TWO_BY_TWO = np.array([[0, 0], [0, 1], [1, 0], [1, 1]])
 HALVES = np.array([0.5, 0.5])
@@ -54,9 +55,30 @@ def test_the_sample_meets_all_three_marginals(corpus):
     assert (again.sampled == mixed.sampled).all()
 
 
-def test_tempered_targets_pool_the_smallest_values(corpus):
-    (shares,) = tempered_targets(corpus, ["source"], exponent=0, named_values=3).values()
-    assert "hot" in shares and list(shares.values()) == [0.25] * 3
+def test_tempered_targets_name_every_value(spark):
+    docs = spark.range(250).selectExpr("id AS source", "id + 1 AS n_tokens")
+    (shares,) = tempered_targets(docs, ["source"], exponent=0).values()
+    assert shares == {str(source): 1 / 250 for source in range(250)}
+
+
+def test_each_of_a_thousand_sources_meets_its_own_target(spark):
+    sources = ["hot"] * 500 + [f"s{number}" for number in range(999)]
+    docs = [Doc(number, "one text", source=source) for number, source in enumerate(sources)]
+    mixed = as_pandas(balance_corpus(documents(spark, docs)).drop("document"), "doc_id")
+    small = len(docs) / 2 / (500**0.5 + 999)
+    np.testing.assert_allclose(mixed.probability, [small / 500**0.5] * 500 + [small] * 999, 1e-3)
+
+
+def test_raking_as_a_table_gives_the_same_probabilities(corpus, monkeypatch):
+    def probabilities():
+        targets = {"source": {"hot": 0.3, "s1": 0.4, "s2": 0.0}}
+        mixed = mix_to_targets(corpus, targets, 0.2, tempered=["lang"], exponent=0.9)
+        return as_pandas(mixed, "doc_id").probability
+
+    wanted = probabilities()
+    monkeypatch.setattr(mixing, "MAX_COLLECTED_CELLS", 0)
+    np.testing.assert_allclose(probabilities(), wanted, rtol=1e-9)
+    assert (wanted.min(), wanted.max()) == (0, 1)
 
 
 def test_raking_keeps_the_association_between_dimensions():
