@@ -23,7 +23,8 @@ from courtsight.llm.repeats import remove_repeats
 from courtsight.llm.scratch import store
 from courtsight.llm.simhash import drop_near_duplicates
 
-# Passages of over fifty words are to go, also where a word and its space take only five bytes.
+# A repeated passage goes if it has this many words, or this many bytes.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 250
 
 
@@ -51,7 +52,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document without such a passage, as any with a null or empty text, passes unchanged.
     """
-    cut = remove_repeats(docs.select(*DOCUMENT_TYPES), PASSAGE_BYTES)
+    cut = remove_repeats(docs.select(*DOCUMENT_TYPES), PASSAGE_BYTES, min_words=PASSAGE_WORDS)
     untouched = F.size("spans") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("kept_text"))
     left = cut.where(untouched | F.col("kept_text").rlike(r"\S"))

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from courtsight.llm.batches import Batches, per_row, text_slices, whole_groups
 from courtsight.llm.corpus import add_facts, document_key, look_up, lot, text_bytes
 from courtsight.llm.scratch import store, workspace
+from courtsight.llm.short_passages import repeated_short_passages
 from courtsight.llm.suffix_index import MIN_LENGTH, SuffixIndex
 from courtsight.llm.suffixes import sample_suffixes
 from courtsight.sources.folders import Folder
@@ -35,12 +36,14 @@ def remove_repeats(
     min_length: int = MIN_LENGTH,
     batches: int = 3,
     max_compared: int = MAX_COMPARED,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte that lies in a string of `min_length` bytes that also starts elsewhere.
 
     All occurrences go, within a document or across documents, and overlapping ones count. The
     corpus is dealt into `batches` that enter a temporary index in turn; their number bounds the
     size of one shuffle and does not change the result. Adds the columns of `cut_spans`.
+    With `min_words`, a repeated passage of so many words goes too, however few bytes it has.
 
     Null, empty and short texts lose nothing. Repeated rows are copies, and so lose everything if
     they are long enough. Null ids and other columns are kept.
@@ -52,6 +55,8 @@ def remove_repeats(
         for batch in range(batches):
             index.add(docs.where(batch_of_row == batch))
         spans = repeated_spans(index, docs, max_compared=max_compared)
+    if min_words is not None:
+        spans = spans.unionByName(repeated_short_passages(docs, min_words, min_length))
     return cut_spans(docs, spans)
 
 

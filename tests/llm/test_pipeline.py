@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_letters
+
 import pandas as pd
 import pytest
 
@@ -9,8 +11,8 @@ import corpus_pipeline
 from courtsight.llm import queries
 from courtsight.llm.__main__ import main
 from courtsight.llm.corpus import DOCUMENT_TYPES, look_up
-from tests.helpers import plan_of, settings
-from tests.llm.helpers import ODD_DOCS, Doc, documents, given_documents, write_corpus
+from tests.helpers import plan_of, rows_of, settings
+from tests.llm.helpers import ODD_DOCS, Doc, documents, given_documents, numbered, write_corpus
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +63,15 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents(spark, ten_leag
     assert (packed.ids.str.len() == 4 * packed.length).all()
 
 
+def test_a_passage_of_over_fifty_words_goes_however_short_they_are(spark):
+    # Made up for the test: 51 words in 101 bytes, 50 words, and 60 that occur only once.
+    over, fifty = " ".join(ascii_letters[:51]), " ".join(map(str, range(50)))
+    kept = [f"one {fifty} two", f"six {fifty} ten", " ".join(map(str, range(100, 160))), None]
+    docs = documents(spark, numbered([f"école {over}", f"{over}\nend", over, *kept]))
+    left = rows_of(corpus_pipeline.cut_repeated_passages(spark, docs, ""), "doc_id", "text")
+    assert left == [(0, "école "), (1, "\nend"), *enumerate(kept, 3)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
