@@ -40,6 +40,14 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
             yield batch.slice(start, end - start)
 
 
+def content_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of n Arrow strings end to end, and the n + 1 positions that bound them."""
+    strings = pc.cast(strings, pa.large_binary())
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def whole_groups(batches: Batches, key: str, rows: int) -> Iterator[pa.Table]:
     """Rows that are sorted by an integer `key`, about `rows` at a time and cut between keys."""
     waiting = None

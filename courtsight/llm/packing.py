@@ -52,14 +52,17 @@ def tokenize_pieces(
     sequence_length: int = SEQUENCE_LENGTH,
     end_id: int = 0,
     vocabulary: str | None = None,
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """Each document's ids followed by `end_id`, cut only if they exceed a sequence.
 
     Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids` (little-endian 32-bit numbers).
     All pieces of a document but the first are full. A null or empty text is the end id alone; a
-    repeated row or a null id gives pieces like any other row. Other columns are ignored.
+    repeated row or a null id gives pieces like any other row, and a very long text many of them.
+    The name of a special token in a text is that token, unless `specials_as_text`. Other columns
+    are ignored.
     """
-    encoder = encoder_factory(docs.sparkSession, vocabulary)
+    encoder = encoder_factory(docs.sparkSession, vocabulary, specials_as_text)
 
     def cut_into_pieces(batches: Batches) -> Batches:
         for batch in text_slices(batches):

@@ -13,21 +13,25 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from courtsight.llm.batches import text_slices
+from courtsight.llm.batches import content_of, text_slices
 from courtsight.llm.corpus import text_bytes, tokenizer_file
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Ids are kept as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 500_000
-# A run of Latin, Greek or Cyrillic letters, with or without a space before it.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+")
+# An encoder forgets its words once they take this much memory, at so much each besides their text.
+_MAX_REMEMBERED_BYTES = 64 << 20
+_BYTES_PER_ENTRY = 140
+# A pattern that drops white space, and splits between letters, single digits and other characters.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# A run of Latin, Greek or Cyrillic letters, with or without a space before it. The dotted capital I
+# is left out, because its lower case is a letter and a mark.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ωЀ-џ]+")
 # The byte-level alphabet: a visible Latin-1 byte stands for itself, and the others follow from 256.
 _INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _BYTE_ALPHABET = "".join(
@@ -36,54 +40,63 @@ _BYTE_ALPHABET = "".join(
 
 
 class Encoder:
-    """Encodes texts exactly as the tokenizer would, without special tokens.
+    """Encodes texts exactly as the tokenizer would, without adding special tokens.
 
-    The name of a special token inside a text is ordinary text.
+    The name of a special token inside a text becomes that token, unless `specials_as_text`.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, specials_as_text: bool = False):
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = specials_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
+        self._model, self._normalizer = self._tokenizer.model, self._tokenizer.normalizer
         self._by_word = _never_merges_words(self._tokenizer)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._specials = [re.compile(re.escape(token.content.encode())) for token in added]
         self._remembered: dict[str, bytes] = {}
+        self._remembered_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of n non-null `texts` end to end, and the n + 1 positions that bound them."""
-        data, bounds = _content(texts)
-        cuts = _word_cuts(data, bounds) if self._by_word else bounds
+        data, bounds = content_of(texts)
+        cuts = _word_cuts(data, bounds, self._specials) if self._by_word else bounds
         words = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
         distinct_ids = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_bounds = _content(distinct_ids.take(words.indices))
+        ids, word_bounds = content_of(distinct_ids.take(words.indices))
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
         known = self._remembered
-        if len(known) > _MAX_REMEMBERED_WORDS or not self._by_word:
-            known.clear()
-        return [known.get(word) or known.setdefault(word, self._new_ids(word)) for word in words]
+        ids = [known.get(word) or known.setdefault(word, self._new_ids(word)) for word in words]
+        if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
+            self._remembered, self._remembered_bytes = {}, 0
+        return ids
 
     def _new_ids(self, word: str) -> bytes:
         if self._by_word and _PLAIN_WORD.fullmatch(word):
             # The pattern would leave it whole, and asking the model directly is far cheaper.
+            if self._normalizer is not None:
+                word = (word if word.islower() else self._normalizer.normalize_str(word)).lstrip()
             spelled = codecs.charmap_decode(word.encode(), "strict", _BYTE_ALPHABET)[0]
             ids = [token.id for token in self._model.tokenize(spelled)]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        self._remembered_bytes += _BYTES_PER_ENTRY + len(word) + ID_TYPE.itemsize * len(ids)
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def encoder_factory(spark: SparkSession, vocabulary: str | None = None) -> Callable[[], Encoder]:
+def encoder_factory(
+    spark: SparkSession, vocabulary: str | None = None, specials_as_text: bool = False
+) -> Callable[[], Encoder]:
     """A function with which a task gets its `Encoder`. Executors need no copy of the file."""
     path = Path(vocabulary or tokenizer_file(DEFAULT_VOCABULARY))
     definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    return lambda: _worker_encoder(definition.value)
+    return lambda: _worker_encoder(definition.value, specials_as_text)
 
 
 def encoded_length(spark: SparkSession, vocabulary: str | None = None) -> Column:
@@ -101,27 +114,45 @@ def encoded_length(spark: SparkSession, vocabulary: str | None = None) -> Column
 
 
 @lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> Encoder:
+def _worker_encoder(definition: str, specials_as_text: bool) -> Encoder:
     """One encoder for all the tasks of a Python worker, so that they share its remembered words."""
-    return Encoder(definition)
+    return Encoder(definition, specials_as_text)
 
 
 def _never_merges_words(tokenizer: Tokenizer) -> bool:
-    """Whether texts are only split by the byte-level pattern, for which `_word_cuts` is safe."""
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
-        return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    wanted = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    added = tokenizer.get_added_tokens_decoder().values()
-    return all(splitter.get(k) == v for k, v in wanted.items()) and all(t.special for t in added)
+    """Whether texts are split in one of the two ways for which `_word_cuts` is safe.
 
-
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    One is the byte-level pattern alone, and the other `_WORD_PATTERN` on composed, lower-case text.
+    """
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added):
+        return False
+    steps = [*_steps(tokenizer.normalizer), *_steps(tokenizer.pre_tokenizer)]
+    to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+    by_word_pattern = [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+        {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": 1},
+        to_bytes | {"use_regex": False},
+    ]
+    return steps in ([to_bytes | {"use_regex": True}], by_word_pattern)
+
+
+def _steps(component: object | None) -> list[dict]:
+    """The settings of a normalizer or pre-tokenizer, or of each one in a sequence of them."""
+    if component is None:
+        return []
+    settings = json.loads(component.__getstate__())
+    return settings.get("normalizers") or settings.get("pretokenizers") or [settings]
+
+
+def _word_cuts(data: np.ndarray, bounds: np.ndarray, specials: list[re.Pattern]) -> np.ndarray:
     """Positions that no token crosses, among them the `bounds` of the texts.
 
-    The byte-level pattern always starts anew where an ASCII letter meets an ASCII non-letter, at a
-    space beside a visible character, and after a single line break between two visible ones. It may
-    split further, which is left to the tokenizer.
+    Both patterns always start anew where an ASCII letter meets an ASCII non-letter, at a space
+    beside a visible character, and after a single line break between two visible ones. They may
+    split further, which is left to the tokenizer, and so are the names of the `specials`.
     """
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     # The second range holds the first bytes of U+00C0 to U+0FFF, none of which is white space.
@@ -131,13 +162,7 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80) | visible[:-1] & space[1:]
     is_cut[:-2] |= space[:-1] & visible[1:]
     is_cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
+    for found in (found for special in specials for found in special.finditer(data.data)):
+        is_cut[max(found.start() - 1, 0) : found.end()] = False
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
-
-
-def _content(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of n Arrow strings end to end, and the n + 1 positions that bound them."""
-    strings = pc.cast(strings, pa.large_binary())
-    _, offsets, data = strings.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

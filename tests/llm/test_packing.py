@@ -14,23 +14,24 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from courtsight.llm import tokenizer
 from courtsight.llm.corpus import tokenizer_file
 from courtsight.llm.packing import assemble_sequences, pack_pieces, plan_best_fit, tokenize_pieces
 from courtsight.llm.queries import packing_plan
 from courtsight.llm.tokenizer import DEFAULT_VOCABULARY, ID_TYPE, Encoder
 from courtsight.runtime import small_frame
 from tests.helpers import as_pandas, rows_of
-from tests.llm.helpers import ODD_DOCS, documents, given_documents, in_order
+from tests.llm.helpers import ODD_DOCS, documents, given_documents, in_order, numbered
 
 # What decides where the byte-level pattern splits a text.
 FRAGMENTS = [*" \n\t\r\x1c\x85  　", "  ", "'s", "'ll", "'", "a", "The", "é", "中", "7"]
 FRAGMENTS += [".", "!?", "@", "[", "`", "{", "\0", "\x7f", "\U0001f3c0", "<|endoftext|>"]
+FRAGMENTS += ["\u0301", "İ", "Σ", "ǅ", "É", "ß", "<|", "|>"]
 
 
 @cache
 def tokenizers_of(name: str) -> tuple[Tokenizer, Encoder]:
     plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
     return plain, Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
 
 
@@ -134,3 +135,18 @@ def test_the_job_packs_the_whole_corpus(spark, one_league):
         for *place, ids in pieces_of(doc.text, 2048)
     ]
     assert_best_fit(plan, 2048)
+
+
+def test_the_name_of_a_special_token_can_be_read_as_text(spark):
+    docs = documents(spark, numbered(["a <|endoftext|> b"]))
+    lengths = [tokenize_pieces(docs, specials_as_text=way).first().length for way in (False, True)]
+    assert lengths == [5, 10]
+
+
+def test_an_encoder_forgets_words_by_their_size(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_MAX_REMEMBERED_BYTES", 10_000)
+    encoder = Encoder(Path(tokenizer_file(DEFAULT_VOCABULARY)).read_text(encoding="utf-8"))
+    encoder.encode(pa.array(["a few words"]))
+    assert len(encoder._remembered) == 3
+    encoder.encode(pa.array(["x" * 10_000]))
+    assert not encoder._remembered
