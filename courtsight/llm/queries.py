@@ -8,19 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtsight.llm.class_model import ClassModel
-from courtsight.llm.corpus import in_fold, read_documents, read_labels, text_bytes
+from courtsight.llm.collocations import mine_collocations
+from courtsight.llm.corpus import in_fold, read_documents, read_labels, text_bytes, tokenizer_file
 from courtsight.llm.language_id import LanguageCentroids
 from courtsight.llm.mixing import balance_corpus
 from courtsight.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
+from courtsight.llm.periodic_runs import add_periodic_runs
 from courtsight.llm.phrase_fingerprints import add_fingerprints
 from courtsight.llm.quality_classifier import classify_quality
 from courtsight.llm.quality_rules import FIGURES, apply_quality_rules
 from courtsight.llm.repeats import remove_repeats
 from courtsight.llm.simhash import near_duplicate_groups
 from courtsight.llm.token_counts import count_tokens
+from courtsight.llm.token_shards import write_token_shards
+from courtsight.runtime import fresh_folder
 
-# What `quality_verdicts` returns, stated a second time in DuckDB SQL.
+# What two of the jobs return, stated a second time in DuckDB SQL.
 QUALITY_VERDICTS_SQL = (Path(__file__).parent / "sql" / "quality_verdicts.sql").read_text()
+PHRASE_COLLOCATIONS_SQL = (Path(__file__).parent / "sql" / "phrase_collocations.sql").read_text()
+
+SHARD_VOCABULARY = "word_bpe_49k.json"
+SHARD_END_ID = 2
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +120,21 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("cosine").alias("score"),
         (F.col("language") != F.col("nearest_language")).alias("rejected"),
     )
+
+
+def sharded_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the token ids as binary shards, and list the documents that those files hold."""
+    docs, folder = read_documents(spark, data_dir), folder or fresh_folder(spark, "token-shards")
+    shards = write_token_shards(docs, folder, SHARD_END_ID, tokenizer_file(SHARD_VOCABULARY))
+    return shards.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent phrases of each language whose words stick together most."""
+    return mine_collocations(read_documents(spark, data_dir))
+
+
+def collapsed_repetitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's periodic runs of words, and its text with one period left of each."""
+    described = add_periodic_runs(read_documents(spark, data_dir))
+    return described.select("doc_id", "n_words", "runs", "collapsed")

@@ -83,6 +83,9 @@ def test_a_passage_of_over_fifty_words_goes_however_short_they_are(spark):
         queries.language_model_scores,
         queries.unigram_token_counts,
         queries.predicted_languages,
+        queries.sharded_tokens,
+        queries.phrase_collocations,
+        queries.collapsed_repetitions,
     ],
 )
 def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus, job):
