@@ -31,11 +31,6 @@ def ratio_or_zero(dividend: str, divisor: str) -> Column:
     return F.expr(f"coalesce(try_divide({dividend}, {divisor}), 0D)")
 
 
-def exact(name: str) -> Column:
-    """A column as decimals, whose sums can be summed again without any rounding."""
-    return F.col(name).cast(_EXACT)
-
-
 def stable_sum(name: str) -> Column:
     """A sum that is the same to the last bit however the rows are partitioned."""
     return F.expr(f"double(sum(cast({name} AS {_EXACT})))")

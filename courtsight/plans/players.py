@@ -65,8 +65,9 @@ def player_feature_table(
 def merge_delivery(outputs: Outputs, bios: DataFrame, delivery: DataFrame) -> DataFrame:
     """Merge new, late or corrected raw stints into the stored player feature table.
 
-    Only the careers of players in the delivery are lagged again, and only rows that differ are
-    written. Returns the whole table, with what happened to each row as `merge_action`.
+    Only the careers of players in the delivery are lagged again, and only the rows that differ are
+    replaced. The merged table is a new version, so a stop leaves the old one. Returns the whole
+    table, with what happened to each row as `merge_action`.
     """
     key = list(STINT_KEY)
     stored = outputs.read(PLAYER_FEATURES)
@@ -86,9 +87,8 @@ def merge_delivery(outputs: Outputs, bios: DataFrame, delivery: DataFrame) -> Da
         .where("merge_action IS NOT NULL")
     )
     changes = materialize(changes, "changes")
-    outputs.upsert(PLAYER_FEATURES, changes.drop("merge_action"), key)
-
-    merged = outputs.read(PLAYER_FEATURES)
+    kept = stored.join(changes.select(*key), key, "left_anti").select(*stored.columns)
+    merged = outputs.write(PLAYER_FEATURES, kept.unionByName(changes.drop("merge_action")))
     labelled = merged.join(changes.select(*key, "merge_action"), key, "left")
     return labelled.fillna({"merge_action": "unchanged"})
 

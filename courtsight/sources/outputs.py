@@ -3,22 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtsight.runtime import fresh_folder, run_concurrently
+from courtsight.runtime import fresh_folder, materialize, run_concurrently
 from courtsight.sources.folders import Folder
-from courtsight.sources.sliced_tables import LISTING_FILE, Listing, SlicedTable
-
-# The number of buckets that an upserted table is created with.
-BUCKETS_SETTING = "spark.courtsight.tableBuckets"
-DEFAULT_BUCKETS = 16
 
 _SCHEMA_FILE = "_schema.json"
 
@@ -28,21 +21,11 @@ class Outputs:
 
     Every write is a new version, `<folder>/<table>/v00000001`, which replaces the earlier one at
     the moment it is complete. Without a `folder`, a new one in the shared folder is used.
-
-    With `kept_versions`, the versions that this object has written are removed once so many newer
-    ones exist. What it has not written itself always stays.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str | None = None, kept_versions: int | None = None
-    ):
-        if kept_versions is not None and kept_versions < 1:
-            raise ValueError("the current version has to be kept")
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, str(folder or fresh_folder(spark, "output")))
-        self._kept_versions = kept_versions
-        self._own_paths: set[str] = set()
-        self._paths_by_version: dict[str, list[set[str]]] = defaultdict(list)
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written."""
@@ -55,80 +38,34 @@ class Outputs:
         (version / _SCHEMA_FILE).write_text(rows.schema.json())
         rows.write.partitionBy(*partition_by).mode("append").parquet(version.path)
         version.mark_complete()
-        self._expire(name, written=[version.path], used=[])
-        return self._read_whole(version)
+        return self._read_version(version)
 
     def write_all(self, tables: Mapping[str, DataFrame], prefix: str = "") -> dict[str, DataFrame]:
         """Replace several independent tables at the same time."""
         writes = [partial(self.write, prefix + name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_concurrently(self.spark, writes)))
 
-    def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by a non-null `key`, of which `changes` has at most one each.
-
-        Only the changes are written, and only their buckets are ever merged. Applying the same ones
-        twice does no harm, which makes a replayed micro-batch or a restarted merge safe. A table
-        that was written whole is dealt into buckets first.
-        """
-        table = self._sliced(name)
-        if table is None:
-            buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-            table = SlicedTable(self.folder / name, Listing(changes.schema.json(), key, buckets))
-            if self.exists(name):
-                table = self._commit(name, table, table.upserted(self.read(name)))
-        table = self._commit(name, table, table.upserted(changes))
-        if (merged := table.merged()) is not table:
-            self._commit(name, table, merged)
-
     def replace_periods(self, name: str, rows: DataFrame, period: str = "season") -> DataFrame:
-        """Store `rows` in place of the same periods, touching no other, and return them."""
-        before = self._sliced(name) or SlicedTable(self.folder / name, Listing(rows.schema.json()))
-        after = self._commit(name, before, before.replaced(rows, F.col(period)))
-        added = after.listing.layers.keys() - before.listing.layers.keys()
-        return after.read([number for layer in added for number in after.listing.layers[layer]])
+        """Store `rows` in place of the same periods of a table that is partitioned by them.
 
-    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table.
-
-        Of one that is upserted, `near` picks the buckets that can hold the keys of those rows.
+        The other periods are carried over into the new version. Returns `rows` as stored.
         """
-        if table := self._sliced(name):
-            return table.read(None if near is None else table.buckets_of(near))
+        if not self.exists(name):
+            return self.write(name, rows, [period])
+        staged = materialize(rows, "periods")
+        periods = [one for (one,) in staged.select(period).distinct().collect()]
+        replaced = F.col(period).isin(periods)
+        merged = self.read(name).where(~replaced).unionByName(staged)
+        return self.write(name, merged, [period]).where(replaced)
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
         current = (self.folder / name).latest_version()
         if current is None:
             raise FileNotFoundError(f"no table '{name}' has been written to {self.folder.path}")
-        return self._read_whole(current)
-
-    def _sliced(self, name: str) -> SlicedTable | None:
-        current = (self.folder / name).latest_version()
-        if current is None or not (current / LISTING_FILE).exists():
-            return None
-        return SlicedTable.load(self.folder / name, current)
+        return self._read_version(current)
 
-    def _commit(self, name: str, before: SlicedTable, after: SlicedTable) -> SlicedTable:
-        def folders(table: SlicedTable) -> set[str]:
-            layers = (table.layer(layer).path for layer in table.listing.layers)
-            return {*layers, *chain.from_iterable(table.paths())}
-
-        version = (self.folder / name).next_version()
-        after.save(version)
-        self._expire(name, [version.path, *folders(after) - folders(before)], folders(after))
-        return after
-
-    def _expire(self, name: str, written: Sequence[str], used: Iterable[str]) -> None:
-        """Note a new version's folders, and remove the own ones that no kept version needs."""
-        if self._kept_versions is None:
-            return
-        self._own_paths.update(written)
-        versions = self._paths_by_version[name]
-        versions.append({*written, *used})
-        if len(versions) > self._kept_versions:
-            expired = versions.pop(0).difference(*versions) & self._own_paths
-            self._own_paths -= expired
-            for path in expired:
-                Folder(self.spark, path).remove()
-
-    def _read_whole(self, version: Folder) -> DataFrame:
+    def _read_version(self, version: Folder) -> DataFrame:
         schema = StructType.fromJson(json.loads((version / _SCHEMA_FILE).read_text()))
         rows = self.spark.read.schema(schema).parquet(version.path)
         return rows if rows.columns == schema.names else rows.select(*schema.names)

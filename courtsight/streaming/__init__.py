@@ -1,5 +1,5 @@
 """Jobs that keep a table current while files arrive in the input folder.
 
-Each remembers its progress in its output folder, so it resumes after a stop without losing a row or
-counting one twice. None uses a watermark: a record counts however late it comes.
+Each keeps its progress and its state in its output folder, so it resumes after a stop without
+losing a row or counting one twice. None uses a watermark: a record counts however late it comes.
 """

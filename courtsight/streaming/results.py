@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from courtsight.plans.result_log import LOG_ORDER, tidy_results
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.tables import stream_table
-from courtsight.streaming.runner import Pace, keep_current
+from courtsight.streaming.runner import Feed, LiveTable, Pace, keep_current
 
-BOARD = "live/results_board"
-BOARD_KEY = ("task", "model_name", "scaler")
+BOARD = LiveTable("live/results_board", ("task", "model_name", "scaler"))
 
 
 def stream_results_board(
@@ -19,13 +18,12 @@ def stream_results_board(
 ) -> DataFrame:
     """Keep the best and the latest result of each task, model and scaler current."""
     log = tidy_results(stream_table(spark, data_dir, "model_results", pace.files_per_batch))
-    counted = log.select(*BOARD_KEY, *LOG_ORDER, "r2", "accuracy").dropDuplicates(["result_id"])
-    board = counted.groupBy(*BOARD_KEY).agg(
+    counted = log.select(*BOARD.key, *LOG_ORDER, "r2", "accuracy").dropDuplicates(["result_id"])
+    board = counted.groupBy(*BOARD.key).agg(
         F.count("*").alias("n_results"),
         F.max_by("result_id", F.struct(*LOG_ORDER)).alias("latest_result_id"),
         F.max("finished_at").alias("latest_finished_at"),
         F.max("r2").alias("best_r2"),
         F.max("accuracy").alias("best_accuracy"),
     )
-    outputs = Outputs(spark, output_dir, pace.kept_versions)
-    return keep_current(board, outputs, BOARD, BOARD_KEY, pace)
+    return keep_current(Outputs(spark, output_dir), pace, Feed(BOARD, board))

@@ -11,25 +11,22 @@ from courtsight.ml.linear import ridge
 from courtsight.ml.moments import SeasonMoments
 from courtsight.ml.scaling import Scaling
 from courtsight.ml.store import ModelKey, ModelStore, StoredModel
-from courtsight.operators.panel import latest_rows
 from courtsight.plans.inputs import read_biographies, read_player_features
 from courtsight.plans.tasks import EFFICIENCY
 from courtsight.runtime import materialize
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.roster_files import bad_lines, good_lines, roster_lines
-from courtsight.sources.schemas import STINT_KEY
-from courtsight.sources.tables import read_table, stream_table
-from courtsight.streaming.runner import Pace, keep_current
-from courtsight.streaming.team_means import TeamMean, join_players, keep_team_means
+from courtsight.sources.schemas import STINT_KEY, TEAM_KEY
+from courtsight.sources.tables import stream_table
+from courtsight.streaming.runner import Feed, LiveTable, Pace, keep_current
+from courtsight.streaming.team_means import TeamMean, keep_team_means
 
-ROSTER = "live/roster"
-QUARANTINE = "live/rejected_roster_lines"
 LINE_KEY = ("file_id", "line_no")
+ROSTER = LiveTable("live/roster", STINT_KEY)
+QUARANTINE = LiveTable("live/rejected_roster_lines", LINE_KEY)
 OUTLOOKS = "live/player_outlooks"
-SCORED_ENTRIES = "live/scored_entries"
-PREDICTED_SCORES = TeamMean(
-    "live/predicted_team_scores", "n_players", "predicted_team_score", "predicted_eff"
-)
+SCORED_ENTRIES = LiveTable("live/scored_entries", STINT_KEY)
+PREDICTED_SCORES = LiveTable("live/predicted_team_scores", TEAM_KEY)
 SCORING_MODEL = ModelKey("live_eff", EFFICIENCY.label, "ridge", "None")
 
 _PRECEDENCE = ("received_at", *LINE_KEY)
@@ -40,46 +37,33 @@ def stream_roster_merge(
 ) -> DataFrame:
     """Merge roster files into the roster as they arrive; the latest delivery wins, not arrival.
 
-    Bad lines go to a quarantine table, each once.
+    The roster starts with the signed players, whom any delivered line beats. Each entry's winner is
+    kept in the state store. Bad lines go to a quarantine table, each once.
     """
-    outputs, key = Outputs(spark, output_dir, pace.kept_versions), list(STINT_KEY)
-    if not outputs.exists(ROSTER):
-        signed = read_table(spark, data_dir, "roster_players").distinct()
-        origin = ("timestamp(NULL) received_at", "bigint(NULL) file_id", "int(NULL) line_no")
-        outputs.upsert(ROSTER, signed.selectExpr("*", *origin, "false is_new"), key)
-
-    def winning_lines(lines: DataFrame, _batch_id: int) -> DataFrame:
-        outputs.upsert(QUARANTINE, bad_lines(lines), LINE_KEY)
-        precedence = F.struct(*_PRECEDENCE)
-        stored = outputs.read(ROSTER, near=good_lines(lines))
-        stored = stored.select(*key, "is_new", precedence.alias("to_beat"))
-        return (
-            latest_rows(good_lines(lines), key, _PRECEDENCE)
-            .join(stored, key, "left")
-            .where(F.isnull("to_beat.file_id") | (precedence > F.col("to_beat")))
-            .selectExpr(*STINT_IDS, *_PRECEDENCE, "coalesce(is_new, true) AS is_new")
-        )
-
-    arriving = roster_lines(stream_table(spark, data_dir, "roster_files", pace.files_per_batch))
-    return keep_current(arriving, outputs, ROSTER, key, pace, winning_lines).drop("received_at")
+    lines = roster_lines(stream_table(spark, data_dir, "roster_files", pace.files_per_batch))
+    signed = stream_table(spark, data_dir, "roster_players")
+    entries = good_lines(lines).unionByName(signed, allowMissingColumns=True)
+    winners = entries.groupBy(*STINT_KEY).agg(
+        F.max(F.struct(*_PRECEDENCE, "lgid")).alias("winner"),
+        F.every(F.col("file_id").isNotNull()).alias("is_new"),
+    )
+    roster = winners.select("*", "winner.*").select(*STINT_IDS, *LINE_KEY, "is_new")
+    feeds = Feed(QUARANTINE, bad_lines(lines)), Feed(ROSTER, roster)
+    return keep_current(Outputs(spark, output_dir), pace, *feeds)
 
 
 def stream_roster_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Score each arriving roster entry once, and keep every team's predicted score current."""
-    outputs = Outputs(spark, output_dir, pace.kept_versions)
+    outputs = Outputs(spark, output_dir)
     if not outputs.exists(OUTLOOKS):
-        outlooks = _player_outlooks(spark, data_dir, ModelStore(outputs))
-        outputs.upsert(OUTLOOKS, outlooks, ["playerid"])
-
-    def scored_and_stored(entries: DataFrame) -> DataFrame:
-        scored = join_players(entries, outputs, OUTLOOKS)
-        outputs.upsert(SCORED_ENTRIES, scored, STINT_KEY)
-        return scored
-
+        outputs.write(OUTLOOKS, _player_outlooks(spark, data_dir, ModelStore(outputs)))
     arriving = stream_table(spark, data_dir, "roster_players", pace.files_per_batch)
-    return keep_team_means(arriving, scored_and_stored, PREDICTED_SCORES, outputs, pace)
+    entries = arriving.dropDuplicates(list(STINT_KEY))
+    figures = ("n_players", "predicted_team_score", "predicted_eff")
+    live = TeamMean(SCORED_ENTRIES, PREDICTED_SCORES, *figures)
+    return keep_team_means(entries, outputs.read(OUTLOOKS), live, outputs, pace)
 
 
 def _player_outlooks(spark: SparkSession, data_dir: str, store: ModelStore) -> DataFrame:

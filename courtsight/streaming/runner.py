@@ -1,58 +1,119 @@
-"""Starting a stream, and upserting its micro-batches into an output table."""
+"""Running streams, and the live tables that they keep current."""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from courtsight.operators.panel import latest_rows
 from courtsight.runtime import cached
+from courtsight.sources.folders import Folder
 from courtsight.sources.outputs import Outputs
 
+# An empty batch before all others, which gives a table its columns.
+_OPENING_BATCH = -1
+_POLL_SECONDS = 0.2
+
 
 @dataclass(frozen=True)
 class Pace:
     """By default a stream works off what has arrived and returns.
 
-    With `every`, such as '1 minute', it keeps looking for new files until it is stopped. Of the
-    versions that it writes of a table, the last `kept_versions` stay for unfinished readers.
+    With `every`, such as '1 minute', it keeps looking for new files until it is stopped.
     """
 
     files_per_batch: int | None = 1000
     every: str | None = None
-    kept_versions: int = 10
 
 
-def keep_current(
-    updates: DataFrame,
-    outputs: Outputs,
-    table: str,
-    key: Sequence[str],
-    pace: Pace,
-    changes_of: Callable[[DataFrame, int], DataFrame] | None = None,
-) -> DataFrame:
-    """Upsert every micro-batch, or the `changes_of` it and its id, into `table`, and return that.
+class LiveTable(NamedTuple):
+    """One current row per `key`, kept as plain Parquet that is partitioned by `batch_id`.
 
-    The stream resumes from its checkpoint. A batch may be replayed after a failure, so `changes_of`
-    must lead to the same table twice. It may read its batch several times.
+    Whatever a stream has to remember is in Spark's state store. A micro-batch therefore reads
+    nothing here, and adds only the rows that it changes; a key's row of the latest batch counts. A
+    replayed batch adds equal rows once more, which changes nothing. A reader may see some keys of a
+    batch before the others.
     """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if changes_of is None:
-            outputs.upsert(table, batch, key)
-        else:
-            with cached(batch):
-                outputs.upsert(table, changes_of(batch, batch_id), key)
-
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    checkpoint = (outputs.folder / "checkpoints" / table).path
-    writer = updates.writeStream.outputMode("update").foreachBatch(upsert).trigger(**trigger)
-    query = writer.option("checkpointLocation", checkpoint).start()
+    name: str
+    key: Sequence[str]
+
+    def exists(self, outputs: Outputs) -> bool:
+        """Whether a stream has begun the table."""
+        return self._batch(outputs, _OPENING_BATCH).is_complete()
+
+    def upsert(self, outputs: Outputs, changes: DataFrame, batch_id: int) -> None:
+        """Insert or replace the rows of one micro-batch."""
+        changes.write.mode("append").parquet(self._batch(outputs, batch_id).path)
+
+    def read(self, outputs: Outputs) -> DataFrame:
+        """The current rows."""
+        changes = outputs.spark.read.parquet((outputs.folder / self.name).path)
+        return latest_rows(changes, self.key, ["batch_id"]).select(changes.drop("batch_id").columns)
+
+    def follow(self, outputs: Outputs) -> DataFrame:
+        """A stream of all rows that are ever upserted, each at least once."""
+        spark, path = outputs.spark, (outputs.folder / self.name).path
+        schema = spark.read.parquet(self._batch(outputs, _OPENING_BATCH).path).schema
+        return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+    def _batch(self, outputs: Outputs, batch_id: int) -> Folder:
+        return outputs.folder / self.name / f"batch_id={batch_id}"
+
+
+class Feed(NamedTuple):
+    """A stream of `updates` for a `table`. `finish` may turn each micro-batch into other rows."""
+
+    table: LiveTable
+    updates: DataFrame
+    finish: Callable[[DataFrame], DataFrame] | None = None
+
+    def begin(self, outputs: Outputs) -> LiveTable:
+        """Make sure that the table can be read, even before anything has arrived."""
+        if not self.table.exists(outputs):
+            nothing = outputs.spark.createDataFrame([], self.updates.schema).limit(0)
+            nothing = nothing if self.finish is None else self.finish(nothing)
+            self.table.upsert(outputs, nothing, _OPENING_BATCH)
+        return self.table
+
+    def start(self, outputs: Outputs, pace: Pace) -> StreamingQuery:
+        """Start the stream, or resume it from its checkpoint in the output folder."""
+
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            if self.finish is None:
+                self.table.upsert(outputs, batch, batch_id)
+            else:
+                with cached(batch):
+                    self.table.upsert(outputs, self.finish(batch), batch_id)
+
+        trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+        checkpoint = (outputs.folder / "checkpoints" / self.begin(outputs).name).path
+        writer = self.updates.writeStream.outputMode("update").foreachBatch(upsert)
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+
+
+def keep_current(outputs: Outputs, pace: Pace, *feeds: Feed) -> DataFrame:
+    """Run some feeds, and return the table of the last one.
+
+    What has arrived passes through them in turn. At an interval they run side by side, and when one
+    stops or fails, so do all.
+    """
+    queries = []
     try:
-        query.awaitTermination()
+        for feed in feeds:
+            queries.append(feed.start(outputs, pace))
+            if not pace.every:
+                queries[-1].awaitTermination()
+        while all(query.isActive for query in queries):
+            time.sleep(_POLL_SECONDS)
     finally:
-        query.stop()
-    if not outputs.exists(table):
-        upsert(outputs.spark.createDataFrame([], updates.schema), 0)
-    return outputs.read(table)
+        for query in queries:
+            query.stop()
+    for query in queries:
+        query.awaitTermination()
+    return feeds[-1].table.read(outputs)

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from functools import partial
+import heapq
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from courtsight.features.players import PLAYER_LAGS, rated_stints
 from courtsight.operators.lags import lag_name
 from courtsight.plans.inputs import read_biographies
 from courtsight.sources.outputs import Outputs
-from courtsight.sources.schemas import STINT_KEY
+from courtsight.sources.schemas import STINT_KEY, TEAM_KEY
 from courtsight.sources.tables import stream_table
-from courtsight.streaming.runner import Pace, keep_current
-from courtsight.streaming.team_means import TeamMean, join_players, keep_team_means
+from courtsight.streaming.runner import Feed, LiveTable, Pace, keep_current
+from courtsight.streaming.team_means import TeamMean, keep_team_means
 
 REGISTER = "live/real_players"
-TEAM_SCORES = TeamMean("live/team_scores", "n_stints", "team_score", "eff")
-PLAYER_FORM = "live/player_form"
+COUNTED_STINTS = LiveTable("live/counted_stints", STINT_KEY)
+TEAM_SCORES = LiveTable("live/team_scores", TEAM_KEY)
+PLAYER_FORM = LiveTable("live/player_form", ["playerid"])
+
+_DEPTH, _CAREER_ORDER = PLAYER_LAGS.depth, list(PLAYER_LAGS.order)
+# A player's latest stints, newest first.
+_RECENT = "season array<int>, stint array<int>, tmid array<string>, eff array<double>"
 
 
 def stream_team_scores(
@@ -28,48 +35,58 @@ def stream_team_scores(
 
     Only real players count, by the register as it was when the stream first started.
     """
-    outputs = Outputs(spark, output_dir, pace.kept_versions)
+    outputs = Outputs(spark, output_dir)
     if not outputs.exists(REGISTER):
-        outputs.upsert(REGISTER, read_biographies(spark, data_dir).select("playerid"), ["playerid"])
-    stints = rated_stints(stream_table(spark, data_dir, "players_teams", pace.files_per_batch))
-    registered = partial(join_players, outputs=outputs, table=REGISTER)
-    return keep_team_means(stints.select(*STINT_KEY, "eff"), registered, TEAM_SCORES, outputs, pace)
+        outputs.write(REGISTER, read_biographies(spark, data_dir).select("playerid"))
+    live = TeamMean(COUNTED_STINTS, TEAM_SCORES, "n_stints", "team_score", "eff")
+    stints = _arriving_stints(spark, data_dir, pace)
+    return keep_team_means(stints, outputs.read(REGISTER), live, outputs, pace)
 
 
 def stream_player_form(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each player's latest team and last seven efficiency values current.
+    """Keep each player's latest team and last seven efficiency values current."""
+    form = latest_form(_arriving_stints(spark, data_dir, pace))
+    return keep_current(Outputs(spark, output_dir), pace, Feed(PLAYER_FORM, form))
 
-    The table is its own state: the latest seven of the stored and the arriving stints are the same
-    in whatever order and however often these come.
+
+def latest_form(stints: DataFrame) -> DataFrame:
+    """From a stream of stints, a player's row whenever their latest ones change.
+
+    The state of a player is those few stints. They are the same in whatever order and however often
+    stints come. Every task passes on only its own latest, so a hot player stays small.
     """
-    outputs = Outputs(spark, output_dir, pace.kept_versions)
+    latest = stints.fillna(0.0, "eff").mapInPandas(_latest_in_batches, stints.schema)
+    changed = latest.groupBy("playerid").applyInPandasWithState(
+        _remember, f"playerid string, {_RECENT}", _RECENT, "update", GroupStateTimeout.NoTimeout
+    )
+    return changed.selectExpr(
+        "playerid",
+        *[f"{name}[0] AS last_{name}" for name in _CAREER_ORDER],
+        *[f"coalesce(get(eff, {n}), 0D) AS {lag_name('eff', n + 1)}" for n in range(_DEPTH)],
+    )
 
-    def with_stored_form(batch: DataFrame, _batch_id: int) -> DataFrame:
-        if outputs.exists(PLAYER_FORM):
-            stored = outputs.read(PLAYER_FORM, near=batch)
-            touched = stored.join(batch.select("playerid").distinct(), "playerid", "left_semi")
-            batch = batch.unionByName(touched.selectExpr("playerid", "inline(recent)"))
-        return latest_form(batch)
 
+def _arriving_stints(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     stints = rated_stints(stream_table(spark, data_dir, "players_teams", pace.files_per_batch))
-    arriving = stints.select(*STINT_KEY, "eff")
-    form = keep_current(arriving, outputs, PLAYER_FORM, ["playerid"], pace, with_stored_form)
-    return form.drop("recent")
+    return stints.select(*STINT_KEY, "eff")
 
 
-def latest_form(stints: DataFrame) -> DataFrame:
-    """One row per player from their latest stints, which it keeps in `recent`, newest first."""
-    depth, order = PLAYER_LAGS.depth, PLAYER_LAGS.order
-    newest_first = Window.partitionBy("playerid").orderBy(*map(F.desc, order))
-    # Spark applies this limit in every task before the shuffle, so no player is ever large.
-    latest = stints.distinct().withColumn("age", F.row_number().over(newest_first))
-    recent = F.sort_array(F.collect_list(F.struct(*order, "eff")), asc=False)
-    careers = latest.where(F.col("age") <= depth).groupBy("playerid").agg(recent.alias("recent"))
-    return careers.selectExpr(
-        "playerid",
-        *[f"recent[0].{name} AS last_{name}" for name in order],
-        *[f"coalesce(get(recent, {n}).eff, 0D) AS {lag_name('eff', n + 1)}" for n in range(depth)],
-        "recent",
-    )
+def _latest_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for stints in batches:
+        yield stints.drop_duplicates().sort_values(_CAREER_ORDER).groupby("playerid").tail(_DEPTH)
+
+
+def _remember(
+    player: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    columns = [*_CAREER_ORDER, "eff"]
+    recent = before = list(zip(*state.get)) if state.exists else []
+    for stints in batches:
+        arrived = zip(*(stints[name].tolist() for name in columns))
+        recent = heapq.nlargest(_DEPTH, {*recent, *arrived})
+    if recent != before:
+        arrays = tuple(map(list, zip(*recent)))
+        state.update(arrays)
+        yield pd.DataFrame([player + arrays], columns=["playerid", *columns])

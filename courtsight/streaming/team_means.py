@@ -1,70 +1,49 @@
-"""Team means that take in one micro-batch at a time, at a cost that follows the batch."""
+"""Team means whose running totals lie in Spark's state store."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtsight.functions.arithmetic import exact
+from courtsight.functions.arithmetic import stable_mean
 from courtsight.operators.skew import HeavyGroups, join_lookup
 from courtsight.sources.outputs import Outputs
-from courtsight.sources.schemas import STINT_KEY, TEAM_KEY
-from courtsight.streaming.runner import Pace, keep_current
+from courtsight.sources.schemas import STINT_KEY
+from courtsight.streaming.runner import Feed, LiveTable, Pace, keep_current
 
 
 class TeamMean(NamedTuple):
-    """A live `table` with each team-season's `size` in rows and the `mean` of their `value`."""
+    """The `counted` stints, and for the `teams` their `size` and the `mean` of their `value`."""
 
-    table: str
+    counted: LiveTable
+    teams: LiveTable
     size: str
     mean: str
     value: str
 
 
-def join_players(batch: DataFrame, outputs: Outputs, table: str) -> DataFrame:
-    """An inner join to an upserted `table` of players, of which only the batch's buckets are read.
+def join_players(batch: DataFrame, players: DataFrame) -> DataFrame:
+    """An inner join to a table of players.
 
     Hot players are looked for in the batch itself, so it does not matter when they turn hot.
     """
-    heavy = HeavyGroups.find(batch, ["playerid"])
-    return join_lookup(batch, outputs.read(table, near=batch), ["playerid"], heavy)
+    return join_lookup(batch, players, ["playerid"], HeavyGroups.find(batch, ["playerid"]))
 
 
 def keep_team_means(
-    arriving: DataFrame,
-    counted_of: Callable[[DataFrame], DataFrame],
-    live: TeamMean,
-    outputs: Outputs,
-    pace: Pace,
+    arriving: DataFrame, players: DataFrame, live: TeamMean, outputs: Outputs, pace: Pace
 ) -> DataFrame:
-    """Keep a `live` mean current over the rows that are `counted_of` each batch, and return it.
+    """Keep a `live` mean current over the arriving stints of known `players`, and return it.
 
-    A stint reaches `counted_of` once, however often it arrives. Each team's stored totals name the
-    last batch that they include, so a replayed batch is not added again; the table is thus only
-    valid together with its checkpoint. The totals are exact, and so the same for any batches.
+    A first stream joins the players batch by batch, which lets it split the hot ones. A second
+    follows its output, counts each stint once and keeps the totals. Those are exact, and so the
+    same for any batches. A hot team is summed in every task before it reaches its state.
     """
-    key, (table, size, mean, value) = list(TEAM_KEY), live
-
-    def new_totals(batch: DataFrame, batch_id: int) -> DataFrame:
-        parts = counted_of(batch).select(
-            *key,
-            F.lit(1).cast("long").alias(size),
-            F.col(value).isNotNull().cast("long").alias("n_values"),
-            exact(value).alias("total"),
-            F.expr("bigint(NULL) AS batch_id"),
-        )
-        if outputs.exists(table):
-            stored = outputs.read(table, near=batch).drop(mean)
-            parts = parts.unionByName(stored.join(batch.select(*key).distinct(), key, "left_semi"))
-        sums = [F.sum(name).alias(name) for name in (size, "n_values", "total")]
-        totals = parts.groupBy(*key).agg(*sums, F.max("batch_id").alias("batch_id"))
-        pending = totals.where(~F.col("batch_id").eqNullSafe(batch_id))
-        quotient = F.expr("try_divide(double(total), n_values)")
-        return pending.withColumns({"batch_id": F.lit(batch_id).cast("long"), mean: quotient})
-
-    first_arrivals = arriving.dropDuplicates(list(STINT_KEY))
-    current = keep_current(first_arrivals, outputs, table, key, pace, new_totals)
-    return current.select(*key, size, mean)
+    joining = Feed(live.counted, arriving, partial(join_players, players=players))
+    first_arrivals = joining.begin(outputs).follow(outputs).dropDuplicates(list(STINT_KEY))
+    figures = (F.count("*").alias(live.size), stable_mean(live.value).alias(live.mean))
+    means = first_arrivals.groupBy(*live.teams.key).agg(*figures)
+    return keep_current(outputs, pace, joining, Feed(live.teams, means))

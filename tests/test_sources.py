@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from courtsight.plans import ingest, reports, result_log
 from courtsight.runtime import small_frame
-from courtsight.sources import sliced_tables
 from courtsight.sources.csv_files import read_csv, write_csv
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.roster_files import roster_lines
@@ -213,33 +212,9 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     assert (stored.dtypes, stored.count()) == (empty.dtypes, 0)
 
 
-def test_upserts_apply_in_order_and_old_versions_expire(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sliced_tables, "MAX_LAYERS", 3)
-    wanted = {1: "a", 2: "a"}
-    Outputs(spark, tmp_path).write("t", small_frame(spark, wanted.items(), "k int, v string"))
-    outputs = Outputs(spark, tmp_path, kept_versions=2)
-    for changes in ({2: "b", 3: "b"}, {3: None}, {}, *({1: text} for text in "cdefgh")):
-        outputs.upsert("t", small_frame(spark, changes.items(), "k int, v string"), ["k"])
-        wanted |= changes
-        assert rows_of(outputs.read("t")) == sorted(wanted.items())
-    # The first version is another writer's, so it stays beside the last two.
-    versions = sorted(path.name for path in tmp_path.glob("t/v*"))
-    assert len(versions) == 3 and versions[0] == "v00000001"
-    assert len(list(tmp_path.glob("t/layers/*/_slice=*"))) <= 8
-
-
-def test_a_few_keys_open_only_their_buckets(spark, tmp_path):
-    outputs = Outputs(spark, tmp_path)
-    outputs.upsert("t", spark.range(1_000).selectExpr("id", "-id AS v"), ["id"])
-    near = outputs.read("t", near=spark.range(7, 8))
-    assert (len(near.inputFiles()), len(outputs.read("t").inputFiles())) == (1, 16)
-    assert (7, -7) in rows_of(near)
-
-
-def test_replacing_a_season_rewrites_no_other(spark, tmp_path):
+def test_replacing_a_season_keeps_the_others_as_plain_parquet(spark, tmp_path):
     outputs, schema = Outputs(spark, tmp_path), "season int, v string"
     outputs.replace_periods("t", small_frame(spark, [(1, "a"), (2, "a"), (2, "b")], schema))
-    before = set(outputs.read("t").inputFiles())
     replaced = outputs.replace_periods("t", small_frame(spark, [(2, "c")], schema))
     assert (rows_of(replaced), rows_of(outputs.read("t"))) == ([(2, "c")], [(1, "a"), (2, "c")])
-    assert len(before & set(outputs.read("t").inputFiles())) == 1
+    assert rows_of(spark.read.parquet(f"{tmp_path}/t/v00000002/season=1")) == [("a",)]

@@ -16,8 +16,8 @@ from courtsight.features.players import PLAYER_LAGS
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.schemas import SCHEMAS
 from courtsight.sources.tables import read_table
-from courtsight.streaming import results, rosters, stints
-from courtsight.streaming.runner import Pace
+from courtsight.streaming import results, rosters, stints, team_means
+from courtsight.streaming.runner import LiveTable, Pace
 from courtsight.streaming.team_means import join_players
 from tests.helpers import (
     arrow_table,
@@ -42,7 +42,7 @@ STREAMED_TABLES = {
 
 
 def run_with_a_crash(spark, name: str, source: str, folder: Path, monkeypatch):
-    """Deliver a table in three shuffled, overlapping files, and crash once after a write."""
+    """Deliver a table in three shuffled, overlapping files, and crash once after each writer."""
     streamed, inputs = STREAMED_TABLES[name], folder / "in"
     arrivals = inputs / f"{streamed}.parquet"
     arrivals.mkdir(parents=True)
@@ -59,16 +59,19 @@ def run_with_a_crash(spark, name: str, source: str, folder: Path, monkeypatch):
     pq.write_table(rows[third // 2 : 2 * third], arrivals / "2.parquet")
     pq.write_table(rows[2 * third :], arrivals / "3.parquet")
 
-    upsert = Outputs.upsert
+    upsert = LiveTable.upsert
 
-    def upsert_and_crash(self, table, changes, key):
-        upsert(self, table, changes, key)
-        if table not in (rosters.QUARANTINE, rosters.SCORED_ENTRIES):
+    def upsert_and_crash(table, *batch):
+        upsert(table, *batch)
+        if table.name not in crashed:
+            crashed.add(table.name)
             raise OSError("lost before the batch was committed")
 
-    with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
-        crashing.setattr(Outputs, "upsert", upsert_and_crash)
-        run()
+    crashed = set()
+    monkeypatch.setattr(LiveTable, "upsert", upsert_and_crash)
+    for _ in (folder / "out/checkpoints/live").iterdir():
+        with pytest.raises(StreamingQueryException):
+            run()
     # Hot keys have shown up by the time of the restart, which changes the plan but not its state.
     with heavy_above(spark, 100):
         return run()
@@ -87,7 +90,7 @@ def test_the_roster_takes_the_latest_delivery_and_rejects_once(spark, messy, tmp
     assert_same_rows(roster, expected(messy, "stream_roster_merge"))
 
     lines = as_pandas(expected(messy, "parse_roster_files"), *rosters.LINE_KEY).query("not is_good")
-    rejected = Outputs(spark, tmp_path / "out").read(rosters.QUARANTINE)
+    rejected = rosters.QUARANTINE.read(Outputs(spark, tmp_path / "out"))
     assert rows_of(rejected, *rosters.LINE_KEY) == list(zip(lines.file_id, lines.line_no))
 
 
@@ -106,33 +109,48 @@ def test_each_roster_entry_is_scored_once(spark, messy, tmp_path, monkeypatch):
 
     found = as_pandas(scores, "season", "tmid")
     np.testing.assert_allclose(found[["n_players", "predicted_team_score"]], wanted, rtol=1e-8)
-    logged = Outputs(spark, tmp_path / "out").read(rosters.SCORED_ENTRIES)
+    logged = rosters.SCORED_ENTRIES.read(Outputs(spark, tmp_path / "out"))
     assert logged.count() == len(entries)
 
 
-def test_each_batch_reads_its_own_buckets_and_splits_its_hot_players(spark, tmp_path, monkeypatch):
+def test_each_batch_splits_its_hot_players_and_writes_only_changes(spark, tmp_path, monkeypatch):
     register = [{"bioid": f"p{number}", "pos": "G"} for number in range(200)]
     pq.write_table(arrow_table("players", register), tmp_path / "players.parquet")
     arrivals = tmp_path / "players_teams.parquet"
     arrivals.mkdir()
-    deliveries = [[stint("p1", 1)], [stint("p2", 1, number) for number in range(500)]]
+    deliveries = [[stint("p1", 1), stint("p1", 2)], [stint("p2", 1, n) for n in range(500)]]
     for number, rows in enumerate(deliveries):
         pq.write_table(arrow_table("players_teams", rows), arrivals / f"{number}.parquet")
         time.sleep(0.05)
 
     routes = []
 
-    def observed_join(batch, outputs, table):
-        joined = join_players(batch, outputs, table)
-        buckets = {Path(file).parent for file in joined.inputFiles()}
-        routes.append((len(buckets), "_salt" in plan_of(joined)))
+    def observed_join(batch, players):
+        joined = join_players(batch, players)
+        routes.append("_salt" in plan_of(joined))
         return joined
 
-    monkeypatch.setattr(stints, "join_players", observed_join)
+    monkeypatch.setattr(team_means, "join_players", observed_join)
     with heavy_above(spark, 10):
-        scores = stints.stream_team_scores(spark, str(tmp_path), pace=Pace(files_per_batch=1))
-    assert routes == [(1, False), (1, True)]
-    assert rows_of(scores) == [(1, "T", 501, 12.5)]
+        scores = stints.stream_team_scores(spark, str(tmp_path), tmp_path / "out", Pace(1))
+    assert routes[-2:] == [False, True]
+    assert rows_of(scores) == [(1, "T", 501, 12.5), (2, "T", 1, 12.5)]
+
+    changes = spark.read.parquet(f"{tmp_path}/out/{stints.TEAM_SCORES.name}")
+    assert rows_of(changes.where("n_stints = 501"), "season") == [(1,)]
+    assert changes.where("season = 2").count() == 1
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoints/live/team_scores")
+    assert rows_of(state, "key.*") == [(1, "T"), (2, "T")]
+
+
+def test_a_live_table_shows_the_latest_row_of_each_key_despite_replays(spark, tmp_path):
+    table, outputs, wanted = LiveTable("t", ["k"]), Outputs(spark, tmp_path), {}
+    batches = {0: {1: "a", 2: "a"}, 2: {2: "b", 3: "b"}, 9: {}, 10: {3: None}}
+    for batch_id in (0, 2, 2, 9, 10, 10):
+        changes = spark.createDataFrame(list(batches[batch_id].items()), "k int, v string")
+        table.upsert(outputs, changes, batch_id)
+        wanted |= batches[batch_id]
+        assert rows_of(table.read(outputs)) == sorted(wanted.items())
 
 
 def test_a_running_stream_fails_on_a_damaged_delivery(spark, one_league, tmp_path):
@@ -155,8 +173,8 @@ def test_a_running_stream_sees_each_new_version_of_its_input(spark, ten_leagues,
     def wait_for(delivered) -> None:
         wanted, deadline = delivered.distinct().count(), time.monotonic() + 120
         while not (
-            outputs.exists(results.BOARD)
-            and outputs.read(results.BOARD).groupBy().sum("n_results").first()[0] == wanted
+            results.BOARD.exists(outputs)
+            and results.BOARD.read(outputs).groupBy().sum("n_results").first()[0] == wanted
         ):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.3)
