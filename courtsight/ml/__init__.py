@@ -1,6 +1,6 @@
 """Scalers, twelve model families, past-only tuning and a store for fitted models.
 
 The linear families are solved from moments. Every other one has a function
-`fit_<family>(examples, scalings, seed, **setting)` that returns one model per scaling, so that
-comparing scalers costs no further passes over the data.
+`fit(examples, scalings, seed, **setting)` that returns one model per scaling. Most also have
+`validate(examples, splits, settings, seed)`, which scores many models from shared work.
 """

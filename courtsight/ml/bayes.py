@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, groupby
 
 import numpy as np
 
 from courtsight.functions.arithmetic import sql_number
-from courtsight.ml.examples import Examples
+from courtsight.ml.examples import Examples, Scores, Split
 from courtsight.ml.forecaster import FormulaModel
 from courtsight.ml.scaling import Scaling
+from courtsight.ml.shared_scans import score_on_folds, shared_scans
 from courtsight.operators.statistics import Statistics, find_statistics, stack_values
+from courtsight.runtime import run_concurrently
 
 # Every variance is raised by this share of the largest, so that none is 0.
 VARIANCE_SMOOTHING = 1e-9
@@ -56,6 +60,19 @@ def fit_bayes(examples: Examples, scalings: Sequence[Scaling], seed: int) -> lis
     return [_from_statistics(scaling, *statistics[scaling.by_row]) for scaling in scalings]
 
 
+def validate_bayes(
+    examples: Examples, splits: Sequence[Split], settings: Sequence[Mapping], seed: int
+) -> Scores:
+    """The accuracy on every split. The scalers of a fold share its aggregate."""
+    fits = [
+        partial(fit_bayes, examples.within(fold.training_span), [one.scaling for one in own], seed)
+        for fold, own in groupby(splits, lambda split: split.fold)
+    ]
+    models = chain.from_iterable(run_concurrently(examples.rows.sparkSession, fits))
+    with shared_scans(examples, len(splits)) as scans:
+        return score_on_folds(scans, splits, [[one] * len(settings) for one in models], 0.0)
+
+
 def _from_statistics(
     scaling: Scaling, zero: Statistics, one: Statistics, both: Statistics
 ) -> NaiveBayes:

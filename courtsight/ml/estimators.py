@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtsight.ml.examples import Examples
@@ -18,15 +19,31 @@ from courtsight.operators.panel import is_complete
 
 @dataclass(frozen=True)
 class MllibModel(Model):
-    """The output is the prediction, or for a classifier the probability of class 1."""
+    """The output is the prediction, or a classifier's `class_values` weighted by their chances."""
 
     pipeline: PipelineModel
+    class_values: Sequence[float] = (0.0, 1.0)
+
+    @property
+    def working_columns(self) -> list[str]:
+        """What the pipeline reads from a row and adds to it."""
+        kinds = ("predictionCol", "rawPredictionCol", "probabilityCol")
+        pairs = product(self.pipeline.stages, kinds)
+        added = {stage.getOrDefault(kind) for stage, kind in pairs if stage.hasParam(kind)}
+        return sorted({"features", "prediction", *added})
+
+    def view(self, scaling: Scaling) -> Scaling:
+        """As much of a scaling as the model was trained under."""
+        return scaling
+
+    def score_vectors(self, vectors: DataFrame, output: str) -> DataFrame:
+        """Add the output for rows whose `features` are scaled already."""
+        scored = self.pipeline.transform(vectors)
+        return scored.withColumn(output, model_output(scored, self.class_values))
 
     def score(self, rows: DataFrame, scaling: Scaling, output: str) -> DataFrame:
-        scored = self.pipeline.transform(_with_vector(rows, scaling))
-        is_classifier = "probability" in scored.columns
-        value = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-        scored = scored.withColumn(output, F.when(is_complete(scaling.columns), value))
+        scored = self.score_vectors(with_vector(rows, self.view(scaling)), "_output")
+        scored = scored.withColumn(output, F.when(is_complete(scaling.columns), F.col("_output")))
         return scored.selectExpr(*[f"`{name}`" for name in dict.fromkeys([*rows.columns, output])])
 
 
@@ -41,14 +58,26 @@ def fit_estimator(
     return [MllibModel(pipeline.fit(training_vectors(examples, one, seed))) for one in scalings]
 
 
-def training_vectors(examples: Examples, scaling: Scaling, seed: int) -> DataFrame:
+def training_vectors(
+    examples: Examples, scaling: Scaling, seed: int, partitions: int | None = None
+) -> DataFrame:
     """The scaled `features` and the `label` of all examples, in their repeatable random order."""
-    scaled = replace(examples, rows=scaling.apply(examples.rows))
-    return scaled.shuffled(seed).withColumn("features", array_to_vector(F.col("features")))
+    scaled = replace(examples, rows=scaling.apply(examples.rows)).shuffled(seed, partitions)
+    return scaled.withColumn("features", array_to_vector(F.col("features")))
+
+
+def with_vector(rows: DataFrame, scaling: Scaling, name: str = "features") -> DataFrame:
+    """Add the scaled features as a vector. MLlib fails on a null, so 0 stands in for one."""
+    scaled = scaling.working_columns
+    filled = F.expr(f"array({', '.join(f'coalesce({column}, 0D)' for column in scaled)})")
+    extended = scaling.apply(rows, scaled).withColumn(name, array_to_vector(filled))
+    return extended.selectExpr(f"* EXCEPT ({', '.join(scaled)})")
 
 
-def _with_vector(rows: DataFrame, scaling: Scaling) -> DataFrame:
-    """Add the scaled `features`. MLlib fails on a null, so 0 stands in for one."""
-    scaled = [f"_x{number}" for number in range(len(scaling.columns))]
-    filled = F.expr(f"array({', '.join(f'coalesce({name}, 0D)' for name in scaled)})")
-    return scaling.apply(rows, scaled).withColumn("features", array_to_vector(filled))
+def model_output(scored: DataFrame, class_values: Sequence[float]) -> Column:
+    """The output of an `MllibModel`, from the columns that its pipeline has added."""
+    if "probability" not in scored.columns:
+        return F.col("prediction")
+    chances = vector_to_array(F.col("probability"))
+    terms = F.zip_with(chances, F.lit(list(class_values)), lambda chance, value: chance * value)
+    return F.aggregate(F.array_compact(terms), F.lit(0.0), lambda total, term: total + term)

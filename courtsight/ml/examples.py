@@ -3,27 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtsight.ml.scaling import Scaling
 from courtsight.operators.panel import is_complete
 from courtsight.operators.statistics import Span
-from courtsight.operators.summaries import (
-    Keyed,
-    Merge,
-    as_matrix,
-    as_vector,
-    draw_vectors,
-    summarize,
-)
-from courtsight.runtime import cached, materialize, small_frame
+from courtsight.operators.summaries import as_matrix, as_vector
+from courtsight.runtime import materialize, small_frame
 
 # The numbers of seasons that a validation fold trains on.
 FOLD_WIDTHS = range(3, 8)
@@ -33,9 +25,8 @@ MAX_PARTITION_ROWS = 200_000
 _MIN_PARTITION_ROWS = 4_000
 _SMALL_SET_PARTITIONS = 8
 
-# The features and labels of one partition, a batch at a time.
-Blocks = Iterator[tuple[np.ndarray, np.ndarray]]
-Scan = Callable[[Callable[[Blocks], Keyed], Merge], dict[int, np.ndarray]]
+# Per split and setting, a score; None where it is undefined.
+Scores = list[list[float | None]]
 
 
 class NoTrainingRows(ValueError):
@@ -76,6 +67,18 @@ class Fold(NamedTuple):
         """The season that the fold tests on."""
         return (self.test_season, self.test_season + 1)
 
+    @property
+    def span(self) -> Span:
+        """All seasons that the fold uses."""
+        return (self.start_season, self.test_season + 1)
+
+
+class Split(NamedTuple):
+    """A fold under a scaling that was learned from its training rows."""
+
+    fold: Fold
+    scaling: Scaling
+
 
 def sliding_folds(seasons: Sequence[int], widths: Sequence[int] = FOLD_WIDTHS) -> list[Fold]:
     """Every fold that starts at season 0 or later and has rows on both sides."""
@@ -151,6 +154,10 @@ class Examples:
         spread = min(_SMALL_SET_PARTITIONS, self.size // _MIN_PARTITION_ROWS)
         return max(1, spread, math.ceil(self.size / MAX_PARTITION_ROWS))
 
+    def count(self, span: Span) -> int:
+        """The number of examples in a half-open range of seasons."""
+        return sum(one.size for season, one in self.seasons.items() if span[0] <= season < span[1])
+
     def within(self, span: Span) -> Examples:
         """The examples of a half-open range of seasons."""
         first, end = span
@@ -173,36 +180,34 @@ class Examples:
         drawn = self.require_rows().rows.select(
             as_vector(self.task.features).alias("features"),
             F.expr(f"double({self.task.label}) AS label"),
-            self._lot(seed).alias("lot"),
+            self.lot(seed).alias("lot"),
         )
         dealt = drawn.repartition(partitions or self.partitions, "lot")
         return dealt.sortWithinPartitions("lot", "label").drop("lot")
 
-    def draw(self, count: int, seed: int) -> np.ndarray:
-        """The features of up to `count` examples, chosen by their keys and the seed."""
-        features = as_vector(self.task.features)
-        return draw_vectors(self.require_rows().rows, self.size, features, self._lot(seed), count)
+    def draw(self, count: int, seed: int, spans: Iterable[Span]) -> dict[Span, np.ndarray]:
+        """Per span, the features of up to `count` examples, chosen by their keys and the seed."""
+        vector = as_vector(self.task.features)
+        lots = self.rows.select("season", self.lot(seed).alias("lot"), vector.alias("features"))
+        # Spark applies this limit in every task before the shuffle.
+        place = F.row_number().over(Window.partitionBy("season").orderBy("lot"))
+        drawn = lots.withColumn("place", place).where(F.col("place") <= count).toArrow()
+        seasons, _, features, _ = drawn.sort_by("lot")
+        seasons, features = seasons.to_numpy(), as_matrix(features)
+        return {(a, b): features[(seasons >= a) & (seasons < b)][:count] for a, b in spans}
 
     def label_scale(self) -> tuple[float, float]:
-        """The labels' mean and deviation, rounded so that no model depends on their last bits."""
+        """The labels' mean and deviation, both `rounded`; a deviation of 0 counts as 1."""
         label = self.task.label
         figures = self.require_rows().rows.agg(F.avg(label), F.stddev_pop(label)).first()
-        mean, deviation = (float(f"{figure:.4g}") for figure in figures)
+        mean, deviation = map(rounded, figures)
         return mean, deviation or 1.0
 
-    @contextmanager
-    def scans(self, seed: int, partitions: int | None = None) -> Iterator[Scan]:
-        """Cache the `shuffled` examples, and give a function that summarizes them in one pass."""
-        partitions = partitions or self.partitions
-        with cached(self.shuffled(seed, partitions)) as rows:
-
-            def scan(of_partition: Callable[[Blocks], Keyed], merge: Merge):
-                def of_batches(batches: Iterator[pa.RecordBatch]) -> Keyed:
-                    return of_partition((as_matrix(b[0]), b[1].to_numpy()) for b in batches)
-
-                return summarize(rows, of_batches, merge, partitions)
+    def lot(self, seed: int) -> Column:
+        """A random 64-bit number that only a row's key and the seed decide."""
+        return F.expr(f"xxhash64({seed}, {', '.join(self.task.key)})")
 
-            yield scan
 
-    def _lot(self, seed: int) -> Column:
-        return F.expr(f"xxhash64({seed}, {', '.join(self.task.key)})")
+def rounded(figure: float) -> float:
+    """A learned figure to four digits, so that no model depends on its last bits."""
+    return float(f"{figure:.4g}")

@@ -10,7 +10,8 @@ from typing import Any
 
 from pyspark.ml import Estimator
 
-from courtsight.ml import bayes, estimators, linear, margins, neural, trees, votes
+from courtsight.ml import bayes, estimators, linear, margins, neighbor_votes, neural, trees, votes
+from courtsight.ml.examples import Scores
 from courtsight.ml.forecaster import Model
 
 Setting = Mapping[str, Any]
@@ -22,32 +23,54 @@ class Family:
     """How a kind of model is fitted: by passes over the examples, or solved from their moments.
 
     A classifier has a `threshold`, above which its output means class 1. A `scale_free` model is
-    the same under any column-wise scaling, and so need not wait for one to be learned. Settings
-    that differ only in the fields `applied_later` share one fit.
+    the same under any column-wise scaling, and so need not wait for one to be learned.
+
+    A family that can `validate` scores many models for the price of one: all scalers, the settings
+    that differ only in its `shared_fields`, and, if it `shares_folds`, all folds as well.
     """
 
     fit: Callable[..., Sequence[Model]] | None = None
-    solve: Callable[..., linear.LinearModel] | None = None
+    validate: Callable[..., Scores] | None = None
+    shared_fields: Sequence[str] = ()
+    shares_folds: bool = False
     threshold: float | None = None
+    solve: Callable[..., linear.LinearModel] | None = None
     scale_free: bool = False
-    applied_later: tuple[str, ...] = ()
+
+    @classmethod
+    def of(cls, machine: margins.Machine) -> Family:
+        """The family of a support vector machine."""
+        return cls(machine.fit, machine.validate, margins.SHARED_FIELDS, True, machine.threshold)
+
+    @property
+    def measure(self) -> str:
+        """What settings are compared by."""
+        return "r2" if self.threshold is None else "accuracy"
 
 
 REGRESSORS = {
     "linear": Family(solve=linear.least_squares),
     "forest": Family(trees.fit_forest, scale_free=True),
-    "boosting": Family(trees.fit_boosting, scale_free=True),
-    "kernel": Family(margins.fit_kernel_regressor),
+    "boosting": Family(trees.fit_boosting, trees.validate_boosting, ["trees"], scale_free=True),
+    "kernel": Family.of(margins.KERNEL_REGRESSOR),
     "ridge": Family(solve=linear.ridge),
     "lasso": Family(solve=linear.lasso),
     "neural": Family(neural.fit_neural),
 }
 CLASSIFIERS = {
-    "linear_svc": Family(margins.fit_linear_svc, threshold=0.0),
-    "bayes": Family(bayes.fit_bayes, threshold=0.0),
-    "neighbors": Family(votes.fit_neighbors, threshold=0.5),
-    "kernel_svc": Family(margins.fit_kernel_classifier, threshold=0.0),
-    "voting": Family(votes.fit_voting, threshold=0.5, applied_later=("voting",)),
+    "linear_svc": Family.of(margins.LINEAR_SVC),
+    "bayes": Family(bayes.fit_bayes, bayes.validate_bayes, shares_folds=True, threshold=0.0),
+    "neighbors": Family(
+        neighbor_votes.fit_neighbors,
+        neighbor_votes.validate_neighbors,
+        neighbor_votes.SHARED_FIELDS,
+        shares_folds=True,
+        threshold=0.5,
+    ),
+    "kernel_svc": Family.of(margins.KERNEL_SVC),
+    "voting": Family(
+        votes.fit_voting, votes.validate_voting, ["voting"], shares_folds=True, threshold=0.5
+    ),
 }
 FAMILIES = {**REGRESSORS, **CLASSIFIERS}
 
@@ -68,7 +91,7 @@ DEFAULT_GRIDS = {
     "kernel": grid(C=[1.0], kernel=["rbf"], gamma=["scale"]),
     "ridge": grid(alpha=PENALTIES),
     "lasso": grid(alpha=PENALTIES),
-    "neural": grid(hidden=[[100]], activation=["relu"], solver=["adam"]),
+    "neural": grid(hidden=[[100]], epochs=[40]),
     "linear_svc": grid(C=[1.0], penalty=["l2"]),
     "bayes": grid(),
     "neighbors": grid(k=[5], weights=["uniform"], metric=["euclidean"]),
@@ -76,50 +99,48 @@ DEFAULT_GRIDS = {
     "voting": grid(voting=["soft"]),
 }
 
-# What a comparison tunes by default. Each setting costs a fit on every fold, so a family gets two
-# small models that differ in what matters most to it.
-COMPACT_GRIDS = {
-    **DEFAULT_GRIDS,
-    "forest": grid(trees=[10], depth=[4, 7], leaf=[4], features_per_split=["onethird"]),
-    "boosting": grid(trees=[5], rate=[0.5], depth=[2, 3]),
-    "kernel": grid(C=[1.0, 10.0], kernel=["rbf"], landmarks=[48], tol=[0.01]),
-    "neural": grid(hidden=[[100]], activation=["relu"], rate=[0.002, 0.01], steps=[32], tol=[0.02]),
-    "linear_svc": grid(C=[0.1, 1.0], penalty=["l2"], tol=[0.01]),
-    "neighbors": grid(k=[5, 9], weights=["uniform"], metric=["euclidean"]),
-    "kernel_svc": grid(C=[1.0, 10.0], kernel=["rbf"], landmarks=[48], tol=[0.01]),
-    "voting": grid(voting=["soft", "hard"], trees=[10]),
-}
-
 # The complete search spaces. A kernel is combined only with the settings that it reads.
 _COSTS, _GAMMAS, _OFFSETS = (0.1, 1.0, 10.0, 100.0, 1000.0), ("scale", "auto"), (0, 1, 2, 3)
-_KERNEL_GRID = [
+KERNEL_GRID = [
     *grid(C=_COSTS, kernel=["linear"]),
     *grid(C=_COSTS, kernel=["poly"], degree=[2, 3, 4, 5], gamma=_GAMMAS, coef0=_OFFSETS),
     *grid(C=_COSTS, kernel=["rbf"], gamma=_GAMMAS),
     *grid(C=_COSTS, kernel=["sigmoid"], gamma=_GAMMAS, coef0=_OFFSETS),
 ]
+_LAYERS = ([100], [50, 100], [50, 50, 100], [100, 100])
 FULL_GRIDS = {
     **DEFAULT_GRIDS,
     "forest": grid(
         trees=[50, 100, 200], depth=[10, 20, 30], leaf=[1, 2, 4], features_per_split=["all"]
     ),
     "boosting": grid(trees=[50, 100, 200], rate=[0.01, 0.1, 0.2], depth=[3, 4, 5]),
-    "kernel": _KERNEL_GRID,
-    "neural": grid(
-        hidden=[[100], [50, 100], [50, 50, 100], [100, 100]],
-        activation=["relu", "tanh", "logistic"],
-        solver=["sgd", "adam"],
-        alpha=[0.0001, 0.001, 0.01],
-        schedule=["constant", "decaying"],
-    ),
+    "kernel": KERNEL_GRID,
+    "neural": [
+        *grid(hidden=_LAYERS, epochs=[20, 40, 100, 200]),
+        *grid(hidden=_LAYERS, schedule=neural.SCHEDULES),
+    ],
     "linear_svc": grid(C=PENALTIES, penalty=["l1", "l2"]),
     "neighbors": grid(
         k=[1, 3, 5, 7, 9],
         weights=["uniform", "distance"],
         metric=["euclidean", "manhattan", "chebyshev"],
+        everywhere=[True],
     ),
-    "kernel_svc": _KERNEL_GRID,
-    "voting": grid(voting=["hard", "soft"]),
+    "kernel_svc": KERNEL_GRID,
+    "voting": grid(voting=["hard", "soft"], depth=[None]),
+}
+
+# What a comparison scores by default, on all folds. The families that share their passes get many
+# settings. Those that need an MLlib fit for each fold and setting get the smallest usual models.
+COMPACT_GRIDS = {
+    **FULL_GRIDS,
+    "forest": grid(trees=[50], depth=[3, 5], leaf=[4], features_per_split=["all"]),
+    "boosting": DEFAULT_GRIDS["boosting"],
+    "kernel": grid(C=PENALTIES, kernel=["rbf", "linear"], landmarks=[64]),
+    "neural": grid(hidden=[[100]], epochs=[20]),
+    "neighbors": [{**setting, "everywhere": False} for setting in FULL_GRIDS["neighbors"]],
+    "kernel_svc": grid(C=PENALTIES, kernel=["rbf", "linear"], landmarks=[64]),
+    "voting": grid(voting=["soft", "hard"], trees=[50]),
 }
 
 

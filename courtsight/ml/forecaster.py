@@ -7,14 +7,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtsight.ml.scaling import Scaling
 from courtsight.operators.panel import append_labelled
-from courtsight.operators.round_robin import Factors, wins_by_factors, wins_by_prediction
-from courtsight.operators.summaries import as_matrix, as_vector
+from courtsight.operators.round_robin import Factors, wins_by_factors, wins_by_scoring
 
 
 class Model(ABC):
@@ -32,45 +29,24 @@ class Model(ABC):
         }
         return append_labelled(scored, "scaler")
 
-    def for_tasks(self, spark: SparkSession, scaling: Scaling) -> MatrixModel:
-        """The model in a form that predicts from a matrix of scaled features."""
-        raise TypeError("a round robin needs a model that can predict inside a task")
-
-
-class MatrixModel(Model):
-    """A model that scores Arrow batches with a few matrix operations."""
-
-    @abstractmethod
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        """The output for each row of scaled features."""
-
-    def factors(self, scaling: Scaling) -> Factors | None:
+    def factors(self, spark: SparkSession, scaling: Scaling) -> Factors | None:
         """The model as products of a term for each half of its raw features, if it is that."""
         return None
 
-    def for_tasks(self, spark: SparkSession, scaling: Scaling) -> MatrixModel:
-        return self
 
-    def score(self, rows: DataFrame, scaling: Scaling, output: str) -> DataFrame:
-        @F.arrow_udf("double")
-        def predict(vectors: pa.Array) -> pa.Array:
-            features = as_matrix(vectors)
-            unknown = np.isnan(features).any(axis=1)
-            return pa.array(self.predict(scaling.transform(np.nan_to_num(features))), mask=unknown)
-
-        return rows.withColumn(output, predict(as_vector(scaling.columns)))
-
-
-class FormulaModel(MatrixModel):
+class FormulaModel(Model):
     """A model that is one SQL expression, and so scores without leaving the JVM."""
 
     @abstractmethod
     def formula(self, features: Sequence[str]) -> str:
         """The output as SQL over the columns of the scaled features."""
 
+    @abstractmethod
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """The same for rows that a task already holds, as it does while it tunes many models."""
+
     def score(self, rows: DataFrame, scaling: Scaling, output: str) -> DataFrame:
-        scaled = [f"_x{number}" for number in range(len(scaling.columns))]
-        kept = [f"`{name}`" for name in rows.columns]
+        scaled, kept = scaling.working_columns, [f"`{name}`" for name in rows.columns]
         return scaling.apply(rows, scaled).selectExpr(*kept, f"{self.formula(scaled)} AS {output}")
 
 
@@ -89,10 +65,8 @@ class Forecaster:
         self, entrants: DataFrame, group: Sequence[str], features: Sequence[str]
     ) -> DataFrame:
         """Each entrant's `team_wins` against its group, for a model of both sides' `features`."""
-        scaling, model = self.scaling, self.model.for_tasks(entrants.sparkSession, self.scaling)
-        factors = None if scaling.by_row else model.factors(scaling)
+        spark, scaling = entrants.sparkSession, self.scaling
+        factors = None if scaling.by_row else self.model.factors(spark, scaling)
         if factors is not None:
             return wins_by_factors(entrants, group, features, factors)
-        return wins_by_prediction(
-            entrants, group, features, lambda raw: model.predict(scaling.transform(raw))
-        )
+        return wins_by_scoring(entrants, group, features, scaling.columns, self.score)

@@ -6,11 +6,14 @@ in the loss, at a constant cost.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-from courtsight.ml.forecaster import MatrixModel
+from courtsight.functions.arithmetic import sql_number
+from courtsight.ml.forecaster import FormulaModel
 from courtsight.ml.linear import LinearModel
 
 LANDMARKS = 128
@@ -46,7 +49,7 @@ class Landmarks:
             raise ValueError(f"unknown kernel '{kernel}'; choose from {KERNELS}")
         if isinstance(gamma, str):
             gamma = 1 / (points.shape[1] * {"auto": 1.0, "scale": variance or 1.0}[gamma])
-        landmarks = cls(np.unique(points, axis=0), kernel, float(gamma), degree, coef0)
+        landmarks = cls(points, kernel, float(gamma), degree, coef0)
         strengths, directions = np.linalg.eigh(landmarks.similarities(landmarks.points))
         kept = abs(strengths) > _WEAKEST_DIRECTION * abs(strengths).max()
         return replace(landmarks, whitening=directions[:, kept] / np.sqrt(abs(strengths[kept])))
@@ -63,13 +66,24 @@ class Landmarks:
             return np.tanh(self.gamma * dots + self.coef0)
         return dots
 
+    def formula(self, row: str, landmark: str) -> str:
+        """SQL for the kernel between two arrays that begin with their features."""
+        pairs = [(f"{row}[{n}]", f"{landmark}[{n}]") for n in range(self.points.shape[1])]
+        gamma = sql_number(self.gamma)
+        if self.kernel == "rbf":
+            return f"exp(-{gamma} * ({' + '.join(f'pow({x} - {y}, 2)' for x, y in pairs)}))"
+        dot = f"({' + '.join(f'{x} * {y}' for x, y in pairs)})"
+        shifted = f"{gamma} * {dot} + {sql_number(self.coef0)}"
+        curved = {"poly": f"pow({shifted}, {self.degree})", "sigmoid": f"tanh({shifted})"}
+        return curved.get(self.kernel, dot)
+
     def transform(self, features: np.ndarray) -> np.ndarray:
         """The features on which a linear model is a kernel model."""
         return self.similarities(features) @ self.whitening
 
 
 @dataclass(frozen=True)
-class KernelModel(MatrixModel):
+class KernelModel(FormulaModel):
     """A linear model of the similarities to some landmarks."""
 
     landmarks: Landmarks
@@ -77,3 +91,12 @@ class KernelModel(MatrixModel):
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         return self.linear.predict(self.landmarks.similarities(features))
+
+    def formula(self, features: Sequence[str]) -> str:
+        # The landmarks and their weights are one constant, so the plan does not grow with them.
+        table = np.column_stack([self.landmarks.points, self.linear.coefficients]).tolist()
+        marks = f"from_json('{json.dumps(table)}', 'array<array<double>>')"
+        term = f"_mark[{len(features)}] * {self.landmarks.formula('_row', '_mark')}"
+        start = sql_number(self.linear.intercept)
+        total = f"aggregate({marks}, {start}, (_sum, _mark) -> _sum + {term})"
+        return f"transform(array(array({', '.join(features)})), _row -> {total})[0]"

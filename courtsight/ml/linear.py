@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from courtsight.functions.arithmetic import sql_number
 from courtsight.ml.convergence import report_unconverged
@@ -36,7 +37,7 @@ class LinearModel(FormulaModel):
         terms = [f"{sql_number(weight)} * {x}" for weight, x in zip(self.coefficients, features)]
         return " + ".join([sql_number(self.intercept), *terms])
 
-    def factors(self, scaling: Scaling) -> Factors:
+    def factors(self, spark: SparkSession, scaling: Scaling) -> Factors:
         first, second = (self.coefficients / scaling.spread).reshape(2, -1)
         offset = self.intercept - self.coefficients @ (scaling.center / scaling.spread)
 

@@ -1,42 +1,43 @@
-"""Support vector machines and logistic regression, by iteratively reweighted least squares.
+"""Support vector machines, with and without a kernel, and logistic regression.
 
-Each pass replaces the loss by a parabola around the current model, gathers the weighted `Moments`
-of all rows and solves for the next model. That takes about ten passes where a gradient method
-takes hundreds, and all scalers share them. A fit ends when a pass gains less than `tol` of the
-objective, or with the warning `NotConverged` after `max_passes`.
+All of them are penalised linear models, of the scaled features or of a row's similarities to some
+landmarks. So a whole grid is fitted on all folds under all scalers in the passes of a single fit.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
-from courtsight.ml.convergence import report_unconverged
-from courtsight.ml.examples import Blocks, Examples, Scan
+from courtsight.ml.examples import Examples, Scores, Split, rounded
+from courtsight.ml.forecaster import FormulaModel
 from courtsight.ml.kernels import LANDMARKS, KernelModel, Landmarks
-from courtsight.ml.linear import LinearModel, lasso, ridge
+from courtsight.ml.linear import LinearModel
 from courtsight.ml.moments import Moments, merge_packed
+from courtsight.ml.newton import MAX_PASSES, TOLERANCE, Loss, Parabolas, Path, minimize
 from courtsight.ml.scaling import Scaling
-from courtsight.operators.summaries import Keyed
+from courtsight.ml.shared_scans import (
+    SeasonRows,
+    SharedScans,
+    score_on_folds,
+    shared_scans,
+    spread_of,
+)
+from courtsight.operators.statistics import Span
 
-MAX_PASSES = 100
+# The hinge is rounded off within this distance of its corner (Chapelle, 2007).
+HINGE_BEND = 0.25
+# The kernels of one set of passes are broadcast. A grid with more bytes of them takes several sets.
+MAX_KERNEL_BYTES = 64 << 20
 
-
-class _Parabolas(NamedTuple):
-    """Per row, its loss and a stand-in for it nearby: `weight / 2 * (target - output) ** 2`."""
-
-    loss: np.ndarray
-    weight: np.ndarray
-    target: np.ndarray
-
-
-Loss = Callable[[np.ndarray, np.ndarray], _Parabolas]
-Transform = Callable[[np.ndarray], np.ndarray]
+# Some seasons to learn from, and the scaling that was learned from them.
+View = tuple[Span, Scaling]
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -44,191 +45,185 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _hinge(labels: np.ndarray, outputs: np.ndarray) -> _Parabolas:
+def hinge_loss(labels: np.ndarray, outputs: np.ndarray) -> Parabolas:
+    """By how much a row's margin falls short of 1."""
     signs = 2 * labels - 1
     shortfall = 1 - signs * outputs
-    reach = np.maximum(abs(shortfall), 0.05)
-    return _Parabolas(np.maximum(shortfall, 0.0), 0.5 / reach, signs * (1 + reach))
+    reach = np.maximum(abs(shortfall), HINGE_BEND)
+    pull = (shortfall + reach) / (2 * reach)
+    return Parabolas(pull**2 * reach, -signs * pull, (reach == HINGE_BEND) / 2 / reach, 0.5 / reach)
 
 
-def _squared_hinge(labels: np.ndarray, outputs: np.ndarray) -> _Parabolas:
+def squared_hinge_loss(labels: np.ndarray, outputs: np.ndarray) -> Parabolas:
+    """The square of that shortfall."""
     signs = 2 * labels - 1
     shortfall = np.maximum(1 - signs * outputs, 0.0)
-    return _Parabolas(shortfall**2, 2.0 * (shortfall > 0), signs)
+    return Parabolas(shortfall**2, -2 * signs * shortfall, 2.0 * (shortfall > 0), 1e-9)
 
 
-def _log_loss(labels: np.ndarray, outputs: np.ndarray) -> _Parabolas:
+def log_loss(labels: np.ndarray, outputs: np.ndarray) -> Parabolas:
+    """The surprise at a row's label, if its output is the log-odds of 1."""
     chance = sigmoid(outputs)
-    weight = np.maximum(chance * (1 - chance), 1e-6)
-    loss = np.logaddexp(0.0, outputs) - labels * outputs
-    return _Parabolas(loss, weight, outputs + (labels - chance) / weight)
-
-
-def _huber(bend: float, labels: np.ndarray, outputs: np.ndarray) -> _Parabolas:
-    error = abs(labels - outputs)
-    loss = np.where(error < bend, error**2 / (2 * bend), error - bend / 2)
-    return _Parabolas(loss, 1 / np.maximum(error, bend), labels)
-
-
-def fit_linear_svc(
-    examples: Examples,
-    scalings: Sequence[Scaling],
-    seed: int,
-    C: float = 1.0,
-    penalty: str = "l2",
-    tol: float = 1e-8,
-    max_passes: int = MAX_PASSES,
-) -> list[LinearModel]:
-    """Minimise an 'l1' or half an 'l2' penalty plus `C` times the summed squared hinge loss."""
-    width, transforms = len(examples.task.features), [scaling.transform for scaling in scalings]
-    descents = [_Descent(width, C, penalty, tol) for _ in scalings]
-    with examples.scans(seed) as scan:
-        return _minimize(scan, descents, transforms, _squared_hinge, max_passes)
-
-
-def fit_logistic(
-    examples: Examples,
-    scalings: Sequence[Scaling],
-    seed: int,
-    C: float = 1.0,
-    tol: float = 1e-6,
-    max_passes: int = MAX_PASSES,
-) -> list[LinearModel]:
-    """Minimise half the squared coefficients plus `C` times the log loss; outputs are log-odds."""
-    width, transforms = len(examples.task.features), [scaling.transform for scaling in scalings]
-    descents = [_Descent(width, C, "l2", tol) for _ in scalings]
-    with examples.scans(seed) as scan:
-        return _minimize(scan, descents, transforms, _log_loss, max_passes)
-
-
-def fit_kernel_classifier(
-    examples: Examples, scalings: Sequence[Scaling], seed: int, **setting
-) -> list[KernelModel]:
-    """A kernel machine with hinge loss.
-
-    The setting is `C`, `tol`, `max_passes`, `landmarks` (how many) and that of `Landmarks.among`.
+    curvature = np.maximum(chance * (1 - chance), 1e-6)
+    return Parabolas(np.logaddexp(0.0, outputs) - labels * outputs, chance - labels, curvature, 0.0)
+
+
+def huber_loss(deviation: float, labels: np.ndarray, outputs: np.ndarray) -> Parabolas:
+    """The absolute error, rounded off within half the labels' `deviation`.
+
+    It is weighted by that deviation, so that `C` applies as if the labels were standardised.
     """
-    return _fit_kernel(examples, scalings, _hinge, seed, **setting)
+    errors, bend = outputs - labels, deviation / 2
+    reach = np.maximum(abs(errors), bend)
+    weights = deviation / reach
+    loss = (weights * errors**2 + deviation * (reach - bend)) / 2
+    return Parabolas(loss, weights * errors, weights * (reach == bend), weights)
+
+
+class _Setting(NamedTuple):
+    C: float = 1.0
+    penalty: str = "l2"
+    kernel: str = "rbf"
+    gamma: str | float = "scale"
+    degree: int = 3
+    coef0: float = 0.0
+    landmarks: int = LANDMARKS
+    tol: float = TOLERANCE
+    max_passes: int = MAX_PASSES
 
 
-def fit_kernel_regressor(
-    examples: Examples, scalings: Sequence[Scaling], seed: int, C: float = 1.0, **setting
-) -> list[KernelModel]:
-    """A kernel machine whose loss is the absolute error, rounded off near 0 (Huber's loss).
+# The fields in which settings may differ and still be fitted together.
+SHARED_FIELDS = ("C", "penalty", "kernel", "gamma", "degree", "coef0")
 
-    `C` applies as if the labels were standardised, so that one value suits any target.
+
+class _Profile(NamedTuple):
+    """Of one view: its scaled landmark rows, all its values' variance, its labels' deviation."""
+
+    points: np.ndarray | None = None
+    variance: float = 1.0
+    deviation: float = 1.0
+
+
+@dataclass(frozen=True)
+class Machine:
+    """A family that minimises a penalty plus `C` times a loss, which `loss_for` a deviation gives.
+
+    A setting has `C`, `tol` and `max_passes`. A linear machine also takes the `penalty`: 'l1' for
+    the absolute coefficients, or 'l2' for half their squares. One that `has_kernel` takes a number
+    of `landmarks` and the arguments of `Landmarks.among`.
     """
-    _, deviation = examples.label_scale()
-    loss = partial(_huber, deviation / 2)
-    return _fit_kernel(examples, scalings, loss, seed, C * deviation, **setting)
-
-
-def _fit_kernel(
-    examples: Examples,
-    scalings: Sequence[Scaling],
-    loss: Loss,
-    seed: int,
-    C: float = 1.0,
-    tol: float = 1e-3,
-    max_passes: int = MAX_PASSES,
-    landmarks: int = LANDMARKS,
-    gamma: str | float = "scale",
-    **kernel,
-) -> list[KernelModel]:
-    drawn = examples.draw(landmarks, seed)
-    with examples.scans(seed) as scan:
-        variances = _variances(scan, scalings) if gamma == "scale" else [1.0] * len(scalings)
-        maps = [
-            Landmarks.among(scaling.transform(drawn), gamma=gamma, variance=variance, **kernel)
-            for scaling, variance in zip(scalings, variances)
-        ]
-        transforms = [partial(_lifted, scaling, marks) for scaling, marks in zip(scalings, maps)]
-        descents = [_Descent(marks.whitening.shape[1], C, "l2", tol) for marks in maps]
-        fitted = _minimize(scan, descents, transforms, loss, max_passes)
+
+    loss_for: Callable[[float], Loss]
+    has_kernel: bool = False
+    threshold: float | None = 0.0
+
+    def fit(
+        self, examples: Examples, scalings: Sequence[Scaling], seed: int, **setting
+    ) -> list[FormulaModel]:
+        """One setting on all examples, under each scaling."""
+        views = [(examples.span, scaling) for scaling in scalings]
+        with shared_scans(examples, len(views)) as scans:
+            return [model for (model,) in self.fit_grid(scans, examples, views, [setting], seed)]
+
+    def validate(
+        self, examples: Examples, splits: Sequence[Split], settings: Sequence[Mapping], seed: int
+    ) -> Scores:
+        """Every setting's score on every split."""
+        views = [(fold.training_span, scaling) for fold, scaling in splits]
+        with shared_scans(examples, len(views) * len(settings)) as scans:
+            models = self.fit_grid(scans, examples, views, settings, seed)
+            return score_on_folds(scans, splits, models, self.threshold)
+
+    def fit_grid(
+        self,
+        scans: SharedScans,
+        examples: Examples,
+        views: Sequence[View],
+        settings: Sequence[Mapping],
+        seed: int,
+    ) -> list[list[FormulaModel]]:
+        """Per view, a model for each of some settings that differ only in the `SHARED_FIELDS`."""
+        parsed = [_Setting(**setting) for setting in settings]
+        costs, limits = defaultdict(list), parsed[0]
+        for setting in parsed:
+            costs[setting._replace(C=None)].append(setting.C)
+        profiles = [_Profile()] * len(views)
+        if self.has_kernel:
+            profiles = _profiles(scans, examples, views, limits.landmarks, seed)
+
+        def path_of(shape: _Setting, view: int) -> Path:
+            (span, scaling), profile = views[view], profiles[view]
+            features = _Features.of(scaling, profile, shape)
+            loss = self.loss_for(profile.deviation)
+            return Path(span, features, features.width, loss, shape.penalty, costs[shape])
+
+        cases, models = list(product(costs, range(len(views)))), {}
+        size = 8 * limits.landmarks * (limits.landmarks + len(examples.task.features))
+        at_once = max(1, MAX_KERNEL_BYTES // size) if self.has_kernel else len(cases)
+        for some in (cases[start : start + at_once] for start in range(0, len(cases), at_once)):
+            paths = [path_of(*case) for case in some]
+            fitted = minimize(scans, paths, limits.tol, limits.max_passes)
+            for (shape, view), path, found in zip(some, paths, fitted):
+                keys = ((shape._replace(C=C), view) for C in path.costs)
+                models.update(zip(keys, path.transform.as_models(found)))
+        return [[models[setting, view] for setting in parsed] for view in range(len(views))]
+
+
+LINEAR_SVC = Machine(lambda _: squared_hinge_loss)
+LOGISTIC = Machine(lambda _: log_loss)
+KERNEL_SVC = Machine(lambda _: hinge_loss, has_kernel=True)
+KERNEL_REGRESSOR = Machine(lambda scale: partial(huber_loss, scale), True, threshold=None)
+
+
+@dataclass(frozen=True)
+class _Features:
+    """What a machine is linear in: the scaled features, or their similarities to `landmarks`."""
+
+    scaling: Scaling
+    landmarks: Landmarks | None
+
+    @classmethod
+    def of(cls, scaling: Scaling, profile: _Profile, setting: _Setting) -> _Features:
+        if profile.points is None:
+            return cls(scaling, None)
+        kernel = (setting.kernel, setting.gamma, setting.degree, setting.coef0)
+        return cls(scaling, Landmarks.among(profile.points, *kernel, profile.variance))
+
+    @property
+    def width(self) -> int:
+        return self.landmarks.whitening.shape[1] if self.landmarks else len(self.scaling.columns)
+
+    def __call__(self, raw: np.ndarray) -> np.ndarray:
+        scaled = self.scaling.transform(raw)
+        return self.landmarks.transform(scaled) if self.landmarks else scaled
+
+    def as_models(self, fitted: Sequence[LinearModel]) -> Sequence[FormulaModel]:
+        """Linear models of these features as models of the scaled ones."""
+        if self.landmarks is None:
+            return fitted
+        plain, whitening = replace(self.landmarks, whitening=None), self.landmarks.whitening
+        direct = (LinearModel(whitening @ one.coefficients, one.intercept) for one in fitted)
+        return [KernelModel(plain, linear) for linear in direct]
+
+
+def _profiles(
+    scans: SharedScans, examples: Examples, views: Sequence[View], landmarks: int, seed: int
+) -> list[_Profile]:
+    def measure(key: int, rows: SeasonRows) -> Iterator[np.ndarray]:
+        span, scaling = views[key]
+        for raw, labels in rows.within(span):
+            yield np.array([spread_of(scaling.transform(raw)).pack(), spread_of(labels).pack()])
+
+    def variances(_key: int, total: np.ndarray) -> np.ndarray:
+        spreads = map(Moments.unpack, total)
+        return np.array([one.varies[0] * one.scatter[0, 0] / one.weight for one in spreads])
+
+    def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.array(list(map(merge_packed, first, second)))
+
+    found = scans.run(range(len(views)), measure, merge, variances)
+    drawn = examples.draw(landmarks, seed, {span for span, _ in views})
     return [
-        KernelModel(
-            replace(marks, whitening=None),
-            LinearModel(marks.whitening @ model.coefficients, model.intercept),
-        )
-        for marks, model in zip(maps, fitted)
+        _Profile(scaling.transform(drawn[span]), found[n][0], rounded(found[n][1] ** 0.5) or 1.0)
+        for n, (span, scaling) in enumerate(views)
     ]
-
-
-def _variances(scan: Scan, scalings: Sequence[Scaling]) -> list[float]:
-    """Under each scaling, the variance of all feature values of all examples."""
-
-    def moments(blocks: Blocks) -> Keyed:
-        for raw, _ in blocks:
-            for number, scaling in enumerate(scalings):
-                values = scaling.transform(raw).ravel()
-                yield number, Moments.of(np.empty((len(values), 0)), values).pack()
-
-    found = map(Moments.unpack, map(scan(moments, merge_packed).get, range(len(scalings))))
-    return [float(one.scatter[-1, -1] / one.weight) if one.varies[-1] else 0.0 for one in found]
-
-
-def _lifted(scaling: Scaling, landmarks: Landmarks, features: np.ndarray) -> np.ndarray:
-    return landmarks.transform(scaling.transform(features))
-
-
-class _Descent:
-    """One model on its way down: the best so far, and the `trial` that the next pass measures."""
-
-    def __init__(self, width: int, C: float, penalty: str, tolerance: float):
-        if penalty not in ("l1", "l2"):
-            raise ValueError(f"unknown penalty '{penalty}'; choose 'l1' or 'l2'")
-        self.C, self.sparse, self.tolerance = C, penalty == "l1", tolerance
-        self.best = LinearModel(np.zeros(width), 0.0)
-        self.trial: LinearModel | None = self.best
-        self.objective = math.inf
-
-    def advance(self, loss: float, parabolas: Moments) -> None:
-        """Take in the measurements of the trial, and choose the next one or finish."""
-        weights = self.trial.coefficients
-        objective = self.C * loss + (abs(weights).sum() if self.sparse else weights @ weights / 2)
-        gain = self.objective - objective
-        if gain >= 0:
-            self.best, self.objective = self.trial, objective
-        if abs(gain) <= self.tolerance * objective or (gain >= 0 and not parabolas.weight):
-            self.trial = None
-        elif gain < 0:
-            self.trial = LinearModel(
-                (weights + self.best.coefficients) / 2,
-                (self.trial.intercept + self.best.intercept) / 2,
-            )
-        elif self.sparse:
-            self.trial = lasso(parabolas, 1 / (self.C * parabolas.weight))
-        else:
-            self.trial = ridge(parabolas, 1 / self.C)
-
-
-def _minimize(
-    scan: Scan,
-    descents: Sequence[_Descent],
-    transforms: Sequence[Transform],
-    loss: Loss,
-    max_passes: int,
-) -> list[LinearModel]:
-    for _ in range(max_passes):
-        trials = {n: (transforms[n], d.trial) for n, d in enumerate(descents) if d.trial}
-        for number, summary in scan(partial(_measure, trials, loss), _merge).items():
-            descents[number].advance(summary[0], Moments.unpack(summary[1:]))
-        if not any(descent.trial for descent in descents):
-            break
-    else:
-        report_unconverged("reweighted least squares", max_passes, "max_passes")
-    return [descent.best for descent in descents]
-
-
-def _measure(trials: dict[int, tuple[Transform, LinearModel]], loss: Loss, blocks: Blocks) -> Keyed:
-    """Per trial, the summed loss followed by the packed moments of its parabolas."""
-    for raw, labels in blocks:
-        for number, (transform, model) in trials.items():
-            features = transform(raw)
-            rows = loss(labels, features @ model.coefficients + model.intercept)
-            moments = Moments.of(features, rows.target, rows.weight)
-            yield number, np.append(rows.loss.sum(), moments.pack())
-
-
-def _merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return np.append(first[0] + second[0], merge_packed(first[1:], second[1:]))

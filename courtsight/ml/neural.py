@@ -1,81 +1,95 @@
-"""A feed-forward regressor, trained on all partitions at once. MLlib has only a classifier.
+"""A feed-forward regressor built on MLlib's perceptron, which can only classify.
 
-An epoch uses every example exactly once: each task improves a copy of the network on its own rows,
-and the copies are averaged (McMahan et al., 2017). It is one Spark job, which also measures the
-loss, and only weights and that sum ever leave a task.
+The label is cut into bins, the network learns each row's chances of falling into them, and the
+prediction is the mean label of every bin weighted by its chance (Torgo and Gama, 1996). Every step
+follows the gradient over all training rows, however many there are and wherever they lie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from statistics import NormalDist
+from typing import NamedTuple
 
-import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from courtsight.functions.arithmetic import sql_number, stable_mean
 from courtsight.ml.convergence import report_unconverged
-from courtsight.ml.examples import Blocks, Examples
-from courtsight.ml.forecaster import MatrixModel
-from courtsight.ml.margins import sigmoid
+from courtsight.ml.estimators import MllibModel, training_vectors
+from courtsight.ml.examples import Examples
 from courtsight.ml.scaling import Scaling
-from courtsight.operators.summaries import Keyed
+from courtsight.operators.metrics import error_measures
+from courtsight.runtime import cached, run_concurrently
 
-SOLVERS = ("sgd", "adam")
+BINS = 10
+SCHEDULES = ("constant", "adaptive")
 
-# Each activation, and its slope in terms of its own output.
-ACTIVATIONS = {
-    "relu": (lambda x: np.maximum(x, 0.0), lambda y: y > 0),
-    "tanh": (np.tanh, lambda y: 1 - y * y),
-    "logistic": (sigmoid, lambda y: y * (1 - y)),
-}
+# From the last network, if there is one, and a rate: the next network and its R-squared.
+Step = Callable[[MllibModel | None, float], tuple[MllibModel, float | None]]
 
 
 @dataclass(frozen=True)
-class Network(MatrixModel):
-    """Dense layers of the given `sizes`, whose `weights` lie in one vector.
+class LabelBins:
+    """The `edges` between the bins that hold any label, and the `means` of their labels."""
 
-    The layers work on inputs and labels of about unit size; the last three fields convert them.
+    edges: Sequence[float]
+    means: Sequence[float] = ()
+
+    @classmethod
+    def of(cls, examples: Examples, bins: int) -> LabelBins:
+        """Up to so many `bins`, which would be equally full if the labels were normal."""
+        bell, label = NormalDist(*examples.label_scale()), examples.task.label
+        wanted = cls([bell.inv_cdf(number / bins) for number in range(1, bins)])
+        found = examples.rows.groupBy(wanted.number(label)).agg(stable_mean(label)).collect()
+        numbers, means = zip(*sorted(found))
+        edges = [wanted.edges[number - 1] for number in numbers[1:]]
+        # A classifier needs two classes, even where all labels are equal.
+        return cls(edges, means if edges else means * 2)
+
+    def number(self, label: str) -> Column:
+        """The bin of a label."""
+        passed = [f"int({label} >= {sql_number(edge)})" for edge in self.edges]
+        return F.expr(" + ".join(passed) or "int(0)")
+
+
+@dataclass(frozen=True)
+class Stopping:
+    """When training by gradient descent ends, judged on a `share` of examples that is set aside.
+
+    An epoch is stale unless its R-squared there beats all earlier ones by `min_gain`. After
+    `patience` stale epochs in a row, the schedule 'constant' stops. 'adaptive' divides its `rate`
+    by `slowdown` instead, until it is down to `min_rate`.
     """
 
-    sizes: Sequence[int]
-    activation: str
-    weights: np.ndarray
-    input_size: float
-    label_mean: float
-    label_spread: float
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        matrix, bias = list(self._layers(self.weights))[-1]
-        output = (self._activations(features)[-1] * matrix[:, 0]).sum(axis=1) + bias
-        return self.label_mean + self.label_spread * output
-
-    def gradient(self, features: np.ndarray, labels: np.ndarray, alpha: float) -> np.ndarray:
-        """The slope of a batch's mean of half the squared error and `alpha` times the penalty."""
-        layers, activations = list(self._layers(self.weights)), self._activations(features)
-        targets = (labels[:, None] - self.label_mean) / self.label_spread
-        error = activations[-1] @ layers[-1][0] + layers[-1][1] - targets
-        gradient = np.empty_like(self.weights)
-        steps = list(zip(layers, self._layers(gradient), activations))
-        for (matrix, _), (matrix_slope, bias_slope), inputs in reversed(steps):
-            matrix_slope[:] = inputs.T @ error + alpha * matrix
-            bias_slope[:] = error.sum(axis=0)
-            if inputs is not activations[0]:
-                error = error @ matrix.T * ACTIVATIONS[self.activation][1](inputs)
-        return gradient / len(labels)
-
-    def _layers(self, vector: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Views of each layer's matrix and bias in a vector that is laid out like the weights."""
-        for inputs, outputs in pairwise(self.sizes):
-            layer, vector = vector[: (inputs + 1) * outputs], vector[(inputs + 1) * outputs :]
-            yield layer[:-outputs].reshape(inputs, outputs), layer[-outputs:]
-
-    def _activations(self, features: np.ndarray) -> list[np.ndarray]:
-        """What goes into each layer."""
-        activations = [features / self.input_size]
-        for matrix, bias in list(self._layers(self.weights))[:-1]:
-            activations.append(ACTIVATIONS[self.activation][0](activations[-1] @ matrix + bias))
-        return activations
+    rate: float = 0.5
+    max_epochs: int = 200
+    share: float = 0.1
+    patience: int = 11
+    min_gain: float = 1e-4
+    slowdown: float = 5.0
+    min_rate: float = 1e-6
+
+
+class Epoch(NamedTuple):
+    """One step over all learning rows: its number from 1, its size, and the R-squared after it."""
+
+    number: int
+    rate: float
+    r2: float | None
+
+
+class Course(NamedTuple):
+    """The `epochs` of one schedule, the best of them, which is `kept`, and its `network`."""
+
+    epochs: list[Epoch]
+    kept: Epoch
+    network: MllibModel
 
 
 def fit_neural(
@@ -83,88 +97,110 @@ def fit_neural(
     scalings: Sequence[Scaling],
     seed: int,
     hidden: Sequence[int] = (100,),
-    activation: str = "relu",
-    solver: str = "adam",
-    alpha: float = 1e-4,
-    rate: float = 0.005,
-    schedule: str = "decaying",
-    steps: int = 64,
-    tol: float = 0.005,
-    max_epochs: int = 100,
-    replicas: int | None = None,
-) -> list[Network]:
-    """Train on squared error until an epoch lowers it by less than `tol` of the labels' variance.
-
-    Each of the `replicas`, by default one per partition, takes its rows in `steps` batches. The
-    `schedule` of the learning `rate` is 'constant' or 'decaying'. The result is the network with
-    the least measured loss; after `max_epochs` it comes with the warning `NotConverged`.
+    epochs: int = 40,
+    bins: int = BINS,
+    block_rows: int = 128,
+    schedule: str | None = None,
+    **stopping,
+) -> list[MllibModel]:
+    """A network of logistic units in the `hidden` layers, after so many `epochs` of L-BFGS.
+
+    Their number is what keeps it from overfitting. With one of the `SCHEDULES`, validation rows
+    decide when to stop instead, by the further fields of `Stopping`.
+
+    MLlib averages the loss over blocks of `block_rows`, and the last block of a partition counts
+    as a full one. With 1, which is slower, all rows weigh exactly the same.
     """
-    if activation not in ACTIVATIONS or solver not in SOLVERS:
-        raise ValueError(f"choose an activation of {list(ACTIVATIONS)} and a solver of {SOLVERS}")
-    label_scale = examples.label_scale()
-    sizes = [len(examples.task.features), *hidden, 1]
-    random = np.random.default_rng(seed)
-    weights = np.concatenate(
-        [random.uniform(-1, 1, (a + 1) * b) * np.sqrt(6 / (a + b)) for a, b in pairwise(sizes)]
-    )
-
-    with examples.scans(seed, replicas) as scan:
-        squares = scan(partial(_squared_inputs, scalings), np.add)
-        cells = examples.size * sizes[0]
-        input_sizes = [float(np.sqrt(squares[n][0] / cells)) or 1.0 for n in range(len(scalings))]
-        best = [Network(sizes, activation, weights, size, *label_scale) for size in input_sizes]
-        learning, least_loss = dict(enumerate(best)), [np.inf] * len(best)
-        for epoch in range(max_epochs):
-            step = rate / {"constant": 1.0, "decaying": np.sqrt(1 + epoch)}[schedule]
-            sums = scan(partial(_epoch, learning, scalings, solver, alpha, step, steps), np.add)
-            for number, summary in sums.items():
-                loss, improved = summary[0] / examples.size, summary[1:] / examples.size
-                measured, gain = learning.pop(number), least_loss[number] - loss
-                if gain > 0:
-                    best[number], least_loss[number] = measured, loss
-                if gain > tol:
-                    learning[number] = replace(measured, weights=improved)
-            if not learning:
-                return best
-    report_unconverged("the network", max_epochs, "max_epochs")
-    return best
-
-
-def _squared_inputs(scalings: Sequence[Scaling], blocks: Blocks) -> Keyed:
-    for features, _ in blocks:
-        for number, scaling in enumerate(scalings):
-            yield number, np.array([np.square(scaling.transform(features)).sum()])
-
-
-def _epoch(
-    networks: Mapping[int, Network],
-    scalings: Sequence[Scaling],
-    solver: str,
-    alpha: float,
-    rate: float,
-    steps: int,
-    blocks: Blocks,
-) -> Keyed:
-    """Per network, its summed loss on a partition, then its improved weights times the rows."""
-    held = [np.concatenate(parts) for parts in zip(*blocks)]
-    if not held:
-        return
-    rows = len(held[0])
-    batches = list(zip(*(np.array_split(part, min(steps, rows)) for part in held)))
-    for number, network in networks.items():
-        weights, loss = network.weights.copy(), 0.0
-        local = replace(network, weights=weights)
-        momentum, magnitude = np.zeros_like(weights), np.zeros_like(weights)
-        for step, (raw, labels) in enumerate(batches, 1):
-            features = scalings[number].transform(raw)
-            loss += np.square((network.predict(features) - labels) / network.label_spread).sum()
-            gradient = local.gradient(features, labels, alpha)
-            gradient /= max(1.0, np.linalg.norm(gradient))
-            momentum = 0.9 * momentum + gradient
-            if solver == "sgd":
-                weights -= rate * momentum
-            else:
-                magnitude = 0.999 * magnitude + 0.001 * gradient**2
-                typical = np.sqrt(magnitude / (1 - 0.999**step)) + 1e-8
-                weights -= rate * 0.1 / (1 - 0.9**step) * momentum / typical
-        yield number, np.append(loss, rows * weights)
+    if schedule not in (None, *SCHEDULES) or (stopping and not schedule):
+        raise ValueError(f"early stopping needs one of the schedules {SCHEDULES}")
+    label_bins = None if schedule else LabelBins.of(examples, bins)
+
+    def trained(scaling: Scaling) -> MllibModel:
+        if schedule:
+            trainer = EarlyStopping(examples, scaling, seed, hidden, bins, Stopping(**stopping))
+            return trainer.train([schedule])[schedule].network
+        rows = _binned(examples, scaling, seed, label_bins)
+        layers = [len(scaling.columns), *hidden]
+        return _fit(rows, layers, label_bins, maxIter=epochs, blockSize=block_rows, seed=seed)
+
+    return run_concurrently(examples.rows.sparkSession, [partial(trained, s) for s in scalings])
+
+
+class EarlyStopping:
+    """Trains on most examples, and validates on the others, which their keys and the seed choose.
+
+    If that would leave nothing to learn from, none is set aside.
+    """
+
+    def __init__(
+        self,
+        examples: Examples,
+        scaling: Scaling,
+        seed: int,
+        hidden: Sequence[int] = (100,),
+        bins: int = BINS,
+        rule: Stopping = Stopping(),
+    ):
+        aside = examples.lot(seed + 1) < F.lit((2 * rule.share - 1) * 2.0**63)
+        self.n_valid = examples.require_rows().rows.where(aside).count()
+        if self.n_valid == examples.size:
+            aside, self.n_valid = F.lit(False), 0
+        learning = replace(examples, rows=examples.rows.where(~aside))
+        validating = replace(examples, rows=examples.rows.where(aside))
+        self._bins = LabelBins.of(learning, bins)
+        self._learning = _binned(learning, scaling, seed, self._bins)
+        self._validating = training_vectors(validating, scaling, seed)
+        self._layers, self._seed, self._rule = [len(scaling.columns), *hidden], seed, rule
+
+    def train(self, schedules: Sequence[str] = SCHEDULES) -> dict[str, Course]:
+        """The course of each schedule. They agree until the first stops, and so train as one."""
+        with cached(self._learning), cached(self._validating):
+            return follow_schedules(self._epoch, self._rule, schedules)
+
+    def _epoch(self, before: MllibModel | None, rate: float) -> tuple[MllibModel, float | None]:
+        start = {"initialWeights": before.pipeline.stages[0].weights} if before else {}
+        step = {"solver": "gd", "maxIter": 1, "stepSize": rate, "seed": self._seed}
+        network = _fit(self._learning, self._layers, self._bins, **step, **start)
+        scored = network.score_vectors(self._validating, "output")
+        return network, scored.agg(*error_measures("label", "output")).collect()[0]["r2"]
+
+
+def follow_schedules(step: Step, rule: Stopping, schedules: Iterable[str]) -> dict[str, Course]:
+    """Take one `step` after the other, until all the `schedules` have ended.
+
+    An epoch without an R-squared counts as the worst. A schedule that is still running after
+    `max_epochs` ends with the warning `NotConverged`.
+    """
+    running, courses = list(schedules), {}
+    for course, ended in _progress(step, rule):
+        courses |= dict.fromkeys(running, course)
+        if not (running := [schedule for schedule in running if schedule not in ended]):
+            return courses
+    report_unconverged("the network", rule.max_epochs, "max_epochs")
+    return courses
+
+
+def _progress(step: Step, rule: Stopping) -> Iterator[tuple[Course, Sequence[str]]]:
+    """After each epoch of the adaptive schedule: its course, and the schedules that end there."""
+    network, rate, epochs, stale, best = None, rule.rate, [], 0, -math.inf
+    for number in range(1, rule.max_epochs + 1):
+        network, r2 = step(network, rate)
+        epochs = [*epochs, Epoch(number, rate, r2)]
+        score = -math.inf if r2 is None else r2
+        stale = 0 if number == 1 or score - best >= rule.min_gain else stale + 1
+        if number == 1 or score > best:
+            best, kept = score, (epochs[-1], network)
+        ended = ()
+        if stale == rule.patience:
+            ended = SCHEDULES if rate <= rule.min_rate else ("constant",)
+            rate, stale = rate / rule.slowdown, 0
+        yield Course(epochs, *kept), ended
+
+
+def _binned(examples: Examples, scaling: Scaling, seed: int, bins: LabelBins) -> DataFrame:
+    return training_vectors(examples, scaling, seed).withColumn("label", bins.number("label"))
+
+
+def _fit(rows: DataFrame, layers: Sequence[int], bins: LabelBins, **parameters) -> MllibModel:
+    perceptron = MultilayerPerceptronClassifier(layers=[*layers, len(bins.means)], **parameters)
+    return MllibModel(Pipeline(stages=[perceptron]).fit(rows), bins.means)

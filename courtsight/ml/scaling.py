@@ -46,6 +46,11 @@ class Scaling:
         """Whether a value's scale depends on the rest of its row."""
         return self.kind == "unit"
 
+    @property
+    def working_columns(self) -> list[str]:
+        """Names under which the scaled columns can stand beside the raw ones."""
+        return [f"_x{number}" for number in range(len(self.columns))]
+
     def apply(self, rows: DataFrame, into: Sequence[str] | None = None) -> DataFrame:
         """Scale the columns with native expressions, in place or `into` further columns."""
         if self.by_row:

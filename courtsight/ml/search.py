@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain, product
 from statistics import fmean
@@ -14,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from courtsight.ml.examples import FOLD_WIDTHS, Examples, Fold, sliding_folds
+from courtsight.ml.examples import FOLD_WIDTHS, Examples, Fold, Scores, Split, sliding_folds
 from courtsight.ml.families import DEFAULT_GRIDS, FAMILIES, Family, Grids, Setting
 from courtsight.ml.forecaster import Forecaster, Model
 from courtsight.ml.moments import SeasonMoments
@@ -28,7 +29,7 @@ from courtsight.operators.metrics import (
 )
 from courtsight.operators.panel import append_by_name
 from courtsight.operators.statistics import Span
-from courtsight.runtime import cached, materialize, once, run_concurrently, small_frame, stage
+from courtsight.runtime import cached, materialize, run_concurrently, small_frame, stage
 
 DEFAULT_SEED = 42
 
@@ -51,16 +52,31 @@ class Pair(NamedTuple):
 
 
 class Validation(NamedTuple):
-    """A setting and its score on each fold that could be scored."""
+    """A setting and its score on each fold, which is None where it is undefined."""
 
     setting: Setting
-    scores: list[float]
+    by_fold: dict[Fold, float | None]
+
+    @property
+    def scores(self) -> list[float]:
+        """The scores that are defined."""
+        return [score for score in self.by_fold.values() if score is not None]
 
     @property
     def mean(self) -> float | None:
         """The unweighted mean score, if there is any."""
         return fmean(self.scores) if self.scores else None
 
+    def as_result(self, model_name: str, examples: Examples) -> dict:
+        """What is stored about the search with the model that won it."""
+        return {
+            "model_name": model_name,
+            "n_train": examples.training.size,
+            "n_test": examples.holdout.size,
+            "best_params": json.dumps(self.setting, sort_keys=True),
+            "best_score": self.mean,
+        }
+
 
 def pairs_of(model_names: Sequence[str], scalers: Sequence[str] = SCALERS) -> list[Pair]:
     """Every family under every scaler."""
@@ -77,19 +93,18 @@ def best_of(validations: Sequence[Validation]) -> Validation:
 class SearchSpace:
     """The settings to choose from, the folds to score them on, and the seed of every fit.
 
-    Folds cost a linear family nothing, and any other a fit each. `refit_widths` names those of the
-    `fold_widths` on which the others are scored, by default all.
+    A grid of one setting leaves nothing to choose, and is scored only `for_comparison`.
     """
 
     grids: Grids | None = None
     fold_widths: Sequence[int] = FOLD_WIDTHS
     seed: int = DEFAULT_SEED
-    refit_widths: Sequence[int] | None = None
+    for_comparison: bool = False
 
     def widths(self, model_name: str) -> list[int]:
-        """The widths of the folds that a family is scored on."""
-        on_all = self.refit_widths is None or FAMILIES[model_name].solve
-        return [width for width in self.fold_widths if on_all or width in self.refit_widths]
+        """The widths of the folds that a family is scored on: all of them, or none."""
+        is_scored = self.for_comparison or len(self.settings(model_name)) > 1
+        return list(self.fold_widths) if is_scored else []
 
     def settings(self, model_name: str) -> Sequence[Setting]:
         """A family's grid; the default one unless another is given."""
@@ -114,8 +129,9 @@ class Tuner:
     """Chooses settings on past-only folds of the training examples, and fits them.
 
     What the pairs can share is learned once: every scaler on every fold, and the moments from which
-    all linear fits and their fold scores follow without another pass. Any other score costs a fit,
-    and is kept in the `store` as soon as it is known, so that a stopped search goes on from there.
+    all linear fits and their fold scores follow without another pass. Other families are scored in
+    trials of as many settings and folds as can share their fits. A trial's scores are kept in the
+    `store` as soon as they are known, so that a stopped search goes on from there.
     """
 
     def __init__(
@@ -127,32 +143,21 @@ class Tuner:
     ):
         self._training, self._pairs, self._space, self._store = training, pairs, space, store
         self._spark = training.rows.sparkSession
-        self._folds = {
-            name: sliding_folds(list(training.seasons), space.widths(name))
-            for name, _ in pairs
-            if len(space.settings(name)) > 1
-        }
+        seasons = list(training.seasons)
+        self._folds = {name: sliding_folds(seasons, space.widths(name)) for name, _ in pairs}
 
     def validate(self, model_name: str, scalers: Sequence[str]) -> dict[str, list[Validation]]:
-        """Per scaler, each setting's R-squared, or accuracy for a classifier, on every fold.
-
-        A grid of one setting leaves nothing to choose, and is not validated.
-        """
-        settings = self._space.settings(model_name)
-        folds = self._folds.get(model_name, [])
-        trials = [(number, fold) for fold in folds for number in range(len(settings))]
-        cases = [(model_name, scalers, settings[number], fold) for number, fold in trials]
-        if FAMILIES[model_name].solve:
-            outcomes = [self._score(*case) for case in cases]
-        else:
-            score = self._score if self._store is None else self._stored_score
-            outcomes = run_concurrently(self._spark, [partial(score, *case) for case in cases])
-
-        validations = {scaler: [Validation(s, []) for s in settings] for scaler in scalers}
-        for (number, _), scores in zip(trials, outcomes):
-            for scaler, score in scores.items():
-                if score is not None:
-                    validations[scaler][number].scores.append(score)
+        """Per scaler, each setting's R-squared, or accuracy for a classifier, on every fold."""
+        settings, trials = self._space.settings(model_name), self._trials(model_name)
+        is_kept = self._store is not None and not FAMILIES[model_name].solve
+        score = partial(self._stored_score if is_kept else self._score, model_name, scalers)
+        jobs = [partial(score, [settings[n] for n in numbers], folds) for folds, numbers in trials]
+
+        validations = {scaler: [Validation(s, {}) for s in settings] for scaler in scalers}
+        for (folds, numbers), outcome in zip(trials, run_concurrently(self._spark, jobs)):
+            for scaler, scores in outcome.items():
+                for (fold, number), one in zip(product(folds, numbers), chain(*scores)):
+                    validations[scaler][number].by_fold[fold] = one
         return validations
 
     def fit(
@@ -160,33 +165,31 @@ class Tuner:
     ) -> dict[str, Forecaster]:
         """Per scaler, one setting fitted on a fold's `span` or on all training examples."""
         family, span = FAMILIES[model_name], span or self._training.span
-        later = {name: value for name, value in setting.items() if name in family.applied_later}
-        needed = json.dumps({name: setting[name] for name in sorted(setting) if name not in later})
-        fitted = partial(self._fitted, model_name, tuple(scalers), needed, span)
 
         def scalings() -> list[Scaling]:
             return [self._shared.scalings[scaler, span] for scaler in scalers]
 
+        def fitted() -> Sequence[Model]:
+            examples = self._training.within(span)
+            unlearned = [Scaling.of(scaler, examples.task.features) for scaler in scalers]
+            under = unlearned if family.scale_free else scalings()
+            return family.fit(examples, under, self._space.seed, **setting)
+
         if family.solve:
             moments = [self._shared.moments.within(span, scaling) for scaling in scalings()]
             models = [family.solve(scaled, **setting) for scaled in moments]
-        elif later:
-            models = [replace(model, **later) for model in self._fitted_once(*fitted.args)]
         else:
             models, _ = run_concurrently(self._spark, [fitted, scalings])
         return dict(zip(scalers, map(Forecaster, scalings(), models)))
 
-    def _fitted(
-        self, model_name: str, scalers: tuple[str, ...], setting: str, span: Span
-    ) -> Sequence[Model]:
-        family, examples = FAMILIES[model_name], self._training.within(span)
-        if family.scale_free:
-            scalings = [Scaling.of(scaler, examples.task.features) for scaler in scalers]
-        else:
-            scalings = [self._shared.scalings[scaler, span] for scaler in scalers]
-        return family.fit(examples, scalings, self._space.seed, **json.loads(setting))
-
-    _fitted_once = once(_fitted)
+    def _trials(self, model_name: str) -> list[tuple[list[Fold], list[int]]]:
+        """The folds and the numbers of the settings that are scored together."""
+        family, folds, alike = FAMILIES[model_name], self._folds[model_name], defaultdict(list)
+        for number, setting in enumerate(self._space.settings(model_name)):
+            own = {name: setting[name] for name in setting if name not in family.shared_fields}
+            alike[json.dumps(own, sort_keys=True)].append(number)
+        at_once = folds and (family.shares_folds or family.solve)
+        return list(product([folds] if at_once else ([fold] for fold in folds), alike.values()))
 
     @stage
     def _shared(self) -> _Shared:
@@ -202,31 +205,40 @@ class Tuner:
         return _Shared(*run_concurrently(self._spark, jobs))
 
     def _stored_score(
-        self, model_name: str, scalers: Sequence[str], setting: Setting, fold: Fold
-    ) -> dict[str, float | None]:
-        examples = self._training.within((fold.start_season, fold.test_season + 1))
-        inputs = _digest(examples, setting, fold, self._space.seed)
-        trial = f"{examples.task.name}/{model_name}/{inputs}"
+        self, name: str, scalers: Sequence[str], settings: list[Setting], folds: list[Fold]
+    ) -> dict[str, Scores]:
+        starts, ends = zip(*(fold.span for fold in folds))
+        examples = self._training.within((min(starts), max(ends)))
+        trial = f"{examples.task.name}/{name}/{digest(examples, settings, folds, self._space.seed)}"
         scores = self._store.find_scores(trial)
         if missing := [scaler for scaler in scalers if scaler not in scores]:
-            scores |= self._score(model_name, missing, setting, fold)
+            scores |= self._score(name, missing, settings, folds)
             self._store.save_scores(trial, scores)
         return {scaler: scores[scaler] for scaler in scalers}
 
     def _score(
+        self, name: str, scalers: Sequence[str], settings: list[Setting], folds: list[Fold]
+    ) -> dict[str, Scores]:
+        """Per scaler, fold and setting, its score."""
+        if (validate := FAMILIES[name].validate) is None:
+            found = [[self._score_fit(name, scalers, one, f) for one in settings] for f in folds]
+            return {s: [[scores[s] for scores in of_fold] for of_fold in found] for s in scalers}
+        scalings = self._shared.scalings
+        splits = [Split(fold, scalings[s, fold.training_span]) for fold in folds for s in scalers]
+        found = validate(self._training, splits, settings, self._space.seed)
+        return {scaler: found[number :: len(scalers)] for number, scaler in enumerate(scalers)}
+
+    def _score_fit(
         self, model_name: str, scalers: Sequence[str], setting: Setting, fold: Fold
     ) -> dict[str, float | None]:
-        family, label = FAMILIES[model_name], self._training.task.label
         fitted = self.fit(model_name, scalers, setting, fold.training_span)
-        if family.solve:
+        if FAMILIES[model_name].solve:
             return {
                 scaler: one.model.r2(self._shared.moments.within(fold.test_span, one.scaling))
                 for scaler, one in fitted.items()
             }
-        outputs = model_outputs(self._training.within(fold.test_span), fitted)
-        measured = _measured(outputs, _own_measures(family, label))
-        name = "r2" if family.threshold is None else "accuracy"
-        return {scaler: row[name] for scaler, row in measured.items()}
+        measured = holdout_figures(self._training.within(fold.test_span), model_name, fitted)
+        return {scaler: row[FAMILIES[model_name].measure] for scaler, row in measured.items()}
 
 
 def train_missing(
@@ -246,7 +258,7 @@ def train_missing(
     """
     task = examples.task
     searched = {name: (space.settings(name), space.widths(name), space.seed) for name, _ in pairs}
-    fingerprints = {p: _digest(examples, p, searched[p.model_name], built_on) for p in pairs}
+    fingerprints = {p: digest(examples, p, searched[p.model_name], built_on) for p in pairs}
     found = {pair: store.find(ModelKey.of(task, *pair)) for pair in pairs}
     models = {
         pair: stored
@@ -269,14 +281,10 @@ def train_missing(
             if won := [scaler for scaler in scalers if winners[scaler].setting is setting]:
                 fitted.update(tuner.fit(model_name, won, setting))
 
-        figures = _holdout_figures(holdout, model_name, fitted, pick)
+        figures = holdout_figures(holdout, model_name, fitted, pick)
         for scaler, forecaster in fitted.items():
             result = {
-                "model_name": model_name,
-                "n_train": training.size,
-                "n_test": holdout.size,
-                "best_params": json.dumps(winners[scaler].setting, sort_keys=True),
-                "best_score": winners[scaler].mean,
+                **winners[scaler].as_result(model_name, examples),
                 "sitting": sitting,
                 **figures[scaler].asDict(),
             }
@@ -304,11 +312,11 @@ def model_outputs(examples: Examples, fitted: Mapping[str, Forecaster]) -> DataF
     return append_by_name(model.outputs(examples.rows, under) for model, under in sharing.values())
 
 
-def _holdout_figures(
+def holdout_figures(
     holdout: Examples,
     model_name: str,
     fitted: dict[str, Forecaster],
-    pick: Callable[[DataFrame], DataFrame] | None,
+    pick: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, Row]:
     """A regressor's errors, and the quality of the picks or else of a classifier's own labels."""
     family, label = FAMILIES[model_name], holdout.task.label
@@ -317,7 +325,7 @@ def _holdout_figures(
         outputs = pick(materialize(outputs, "outputs"))
         errors = measures if family.threshold is None else []
         measures = errors + pick_measures(f"{label} = 1", "picked")
-    return _measured(outputs, measures)
+    return {row["scaler"]: row for row in outputs.groupBy("scaler").agg(*measures).collect()}
 
 
 def _own_measures(family: Family, label: str) -> list[Column]:
@@ -326,11 +334,7 @@ def _own_measures(family: Family, label: str) -> list[Column]:
     return pick_measures(f"{label} = 1", f"output > {family.threshold}")
 
 
-def _measured(outputs: DataFrame, measures: Sequence[Column]) -> dict[str, Row]:
-    return {row["scaler"]: row for row in outputs.groupBy("scaler").agg(*measures).collect()}
-
-
-def _digest(examples: Examples, *further: object) -> str:
+def digest(examples: Examples, *further: object) -> str:
     """A name that changes with any of the examples, and with anything `further`."""
     inputs = [examples.task.features, sorted(examples.seasons.items()), *further]
     return hashlib.sha256(json.dumps(inputs, sort_keys=True).encode()).hexdigest()

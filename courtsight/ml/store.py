@@ -18,10 +18,10 @@ from courtsight.ml.examples import Task
 from courtsight.ml.forecaster import Forecaster
 from courtsight.ml.kernels import KernelModel, Landmarks
 from courtsight.ml.linear import LinearModel
-from courtsight.ml.neural import Network
+from courtsight.ml.neighbor_votes import Neighbors
 from courtsight.ml.scaling import Scaling
 from courtsight.ml.trees import Trees
-from courtsight.ml.votes import Committee, Neighbors
+from courtsight.ml.votes import Committee
 from courtsight.sources.folders import Folder
 from courtsight.sources.outputs import Outputs
 
@@ -71,7 +71,6 @@ STORABLE = {
         Trees,
         KernelModel,
         Landmarks,
-        Network,
         NaiveBayes,
         Neighbors,
         Committee,
@@ -113,11 +112,11 @@ class ModelStore:
         """The model that was last handed on for a task."""
         return self._get(self._folder("models_in_use", task))
 
-    def save_scores(self, trial: str, scores: dict[str, float | None]) -> None:
-        """Keep what one setting scored on one fold under each scaler."""
+    def save_scores(self, trial: str, scores: dict[str, list]) -> None:
+        """Keep the figures of one trial of a search."""
         self._put(self._folder("fold_scores", trial), scores)
 
-    def find_scores(self, trial: str) -> dict[str, float | None]:
+    def find_scores(self, trial: str) -> dict[str, list]:
         """The scores that have been kept for a trial."""
         return self._get(self._folder("fold_scores", trial)) or {}
 

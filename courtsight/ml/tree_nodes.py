@@ -6,24 +6,27 @@ either side, and that takes the splits themselves.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
-from courtsight.ml.forecaster import MatrixModel
-from courtsight.ml.scaling import Scaling
 from courtsight.operators.round_robin import Factors
-from courtsight.runtime import fresh_folder
+from courtsight.runtime import fresh_folder, run_concurrently
 from courtsight.sources.folders import Folder
 
 # The nodes are sent to every task, at 20 bytes each.
 MAX_NODES = 4_000_000
 
+Ensemble = RandomForestRegressionModel | GBTRegressionModel
+
 
 @dataclass(frozen=True)
-class TreeNodes(MatrixModel):
+class TreeNodes:
     """A weighted sum of trees, whose nodes are numbered in depth-first order.
 
     A row goes from a node to the next one if its `feature` is at most `value`, else to `right`.
@@ -41,25 +44,9 @@ class TreeNodes(MatrixModel):
         """For each node, whether it predicts rather than splits."""
         return self.right == np.arange(len(self.right))
 
-    def rescaled(self, scaling: Scaling) -> TreeNodes:
-        """The same trees for features that went through a column-wise scaling."""
-        moved = (self.value - scaling.center[self.feature]) / scaling.spread[self.feature]
-        return replace(self, value=np.where(self.is_leaf, self.value, moved))
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        """For pairings that were scaled as whole rows, and so cannot be taken apart by side."""
-        is_leaf, total = self.is_leaf, np.zeros(len(features))
-        for weight, root in zip(self.weights, self.roots):
-            node = np.full(len(features), root)
-            while (rows := np.flatnonzero(~is_leaf[node])).size:
-                at = node[rows]
-                above = features[rows, self.feature[at]] > self.value[at]
-                node[rows] = np.where(above, self.right[at], at + 1)
-            total += weight * self.value[node]
-        return total
-
-    def factors(self, scaling: Scaling) -> Factors:
-        half, is_leaf = len(scaling.columns) // 2, self.is_leaf
+    def factors(self, half: int) -> Factors:
+        """The leaves that each side can reach, where a side has `half` of the raw features."""
+        is_leaf = self.is_leaf
         leaves = np.flatnonzero(is_leaf)
         levels, arrived = [], self.roots
         while (splits := arrived[~is_leaf[arrived]]).size:
@@ -67,7 +54,7 @@ class TreeNodes(MatrixModel):
             arrived = np.append(splits + 1, self.right[splits])
 
         def sides(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            columns = np.ascontiguousarray(scaling.transform(np.hstack([features, features])).T)
+            columns = np.ascontiguousarray(np.hstack([features, features]).T)
             reaches = np.ones((len(self.right), 2, len(features)), dtype=bool)
             for nodes in levels:
                 above = (columns[self.feature[nodes]] > self.value[nodes, None])[:, None]
@@ -81,15 +68,24 @@ class TreeNodes(MatrixModel):
         return Factors(self.weights[tree] * self.value[leaves], sides)
 
 
-def read_nodes(
-    spark: SparkSession, model: RandomForestRegressionModel | GBTRegressionModel
-) -> TreeNodes:
-    """Read the nodes from the table in which MLlib saves them."""
-    if model.totalNumNodes > MAX_NODES:
+def read_nodes(spark: SparkSession, ensembles: Sequence[Ensemble]) -> TreeNodes:
+    """The nodes of some boosted trees, or of the groves of one forest."""
+    if (size := sum(model.totalNumNodes for model in ensembles)) > MAX_NODES:
         raise ValueError(
-            f"a round robin takes at most {MAX_NODES} nodes, not {model.totalNumNodes}; "
+            f"a round robin takes at most {MAX_NODES} nodes, not {size}; "
             "grow smaller trees, or score a list of fixtures instead"
         )
+    tables = run_concurrently(spark, [partial(_saved_nodes, spark, model) for model in ensembles])
+    _, number, feature, value, to_right = (column.to_numpy() for column in pa.concat_tables(tables))
+    weights = np.concatenate([model.treeWeights for model in ensembles])
+    if isinstance(ensembles[0], RandomForestRegressionModel):
+        weights /= len(weights)
+    right = np.arange(size) + to_right
+    return TreeNodes(weights, np.flatnonzero(number == 0), feature, value, right)
+
+
+def _saved_nodes(spark: SparkSession, model: Ensemble) -> pa.Table:
+    """Read the nodes from the table in which MLlib saves them."""
     saved = Folder(spark, fresh_folder(spark, "trees"))
     try:
         model.save(saved.path)
@@ -103,10 +99,4 @@ def read_nodes(
         ).toArrow()
     finally:
         saved.remove()
-    nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
-    _, number, feature, value, to_right = (column.to_numpy() for column in nodes)
-    weights = np.array(model.treeWeights)
-    if isinstance(model, RandomForestRegressionModel):
-        weights /= len(weights)
-    right = np.arange(len(nodes)) + to_right
-    return TreeNodes(weights, np.flatnonzero(number == 0), feature, value, right)
+    return nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])

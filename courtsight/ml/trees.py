@@ -6,19 +6,23 @@ scaler changes none of its decisions: all those scalers share one model of the r
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtsight.ml.estimators import MllibModel, training_vectors
-from courtsight.ml.examples import Examples
+from courtsight.ml.estimators import MllibModel, training_vectors, with_vector
+from courtsight.ml.examples import MAX_PARTITION_ROWS, Examples, Scores, Split
 from courtsight.ml.scaling import Scaling
-from courtsight.ml.tree_nodes import TreeNodes, read_nodes
+from courtsight.ml.tree_nodes import Ensemble, read_nodes
+from courtsight.operators.round_robin import Factors
 from courtsight.runtime import cached, ensure_checkpoint_folder, run_concurrently
 
 # The deepest tree that MLlib grows; it stands in for "no limit".
@@ -26,26 +30,43 @@ MAX_DEPTH = 30
 # In a deeper forest each row remembers the nodes it has reached, which is cheaper than sending the
 # trees to every pass and walking them from their roots. The forest is the same either way.
 MAX_WALKED_DEPTH = 12
+# Beyond this depth the nodes cost more than the rows do. Such a forest is grown in so many groves
+# side by side, and on as few partitions as hold the rows, since each one reports on every node.
+MAX_SHALLOW_DEPTH = 8
+GROVES = 8
+BOOSTED_TREES = 50
+
+
+class Stage(NamedTuple):
+    """How well the first trees of a boosted model do on its training and test rows."""
+
+    train_rmse: float
+    r2: float | None
 
 
 @dataclass(frozen=True)
 class Trees(MllibModel):
-    """A fitted MLlib tree model, which scores without leaving the JVM."""
+    """Fitted MLlib trees, which score without leaving the JVM."""
+
+    @property
+    def ensembles(self) -> list[Ensemble]:
+        """The one model of the pipeline, or the groves that its last stage averages."""
+        return [stage for stage in self.pipeline.stages if not isinstance(stage, SQLTransformer)]
 
-    def score(self, rows: DataFrame, scaling: Scaling, output: str) -> DataFrame:
-        return MllibModel.score(self, rows, _view(scaling), output)
+    def view(self, scaling: Scaling) -> Scaling:
+        return _view(scaling)
 
     def outputs(self, rows: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
         scaling, *_ = scalings.values()
         scored = self.score(rows, scaling, "output").drop(*scaling.columns)
         return scored.select(F.explode(F.lit(list(scalings))).alias("scaler"), "*")
 
-    def for_tasks(self, spark: SparkSession, scaling: Scaling) -> TreeNodes:
-        return read_nodes(spark, self.pipeline.stages[0]).rescaled(scaling)
+    def factors(self, spark: SparkSession, scaling: Scaling) -> Factors:
+        return read_nodes(spark, self.ensembles).factors(len(scaling.columns) // 2)
 
     def depths(self) -> list[int]:
         """For each tree of a forest, the number of splits on its longest path."""
-        return [tree.depth for tree in self.pipeline.stages[0].trees]
+        return [tree.depth for grove in self.ensembles for tree in grove.trees]
 
 
 def fit_forest(
@@ -56,26 +77,41 @@ def fit_forest(
     depth: int | None = 5,
     leaf: int = 4,
     features_per_split: str = "onethird",
+    batch_mb: int = 256,
+    checkpoint_every: int = 10,
 ) -> list[Trees]:
-    """The mean of `trees` trees, each on a bootstrap sample of all examples."""
+    """The mean of `trees` trees, each on a bootstrap sample of all examples.
+
+    A pass splits as many nodes as a task can keep statistics for in `batch_mb` megabytes. A deep
+    forest takes many passes, so the rows' nodes are written to the shared folder once in
+    `checkpoint_every` of them; a lost executor then costs no more than those.
+    """
     ensure_checkpoint_folder(examples.rows.sparkSession)
     depth = min(depth or MAX_DEPTH, MAX_DEPTH)
-    forest = RandomForestRegressor(
-        numTrees=trees,
+    forest = partial(
+        RandomForestRegressor,
         maxDepth=depth,
-        cacheNodeIds=depth > MAX_WALKED_DEPTH,
         minInstancesPerNode=leaf,
         featureSubsetStrategy=features_per_split,
-        seed=seed,
+        maxMemoryInMB=batch_mb,
+        cacheNodeIds=depth > MAX_WALKED_DEPTH,
+        checkpointInterval=checkpoint_every,
     )
-    return _grow(forest, examples, scalings, seed)
+    if depth <= MAX_SHALLOW_DEPTH or trees == 1:
+        return _grow([forest(numTrees=trees, seed=seed)], examples, scalings, seed)
+    # MLlib adds a partition's number to the seed, so the groves' seeds have to lie far apart.
+    groves = [
+        forest(numTrees=len(range(n, trees, GROVES)), seed=seed + (n << 32), predictionCol=f"_p{n}")
+        for n in range(min(trees, GROVES))
+    ]
+    return _grow(groves, examples, scalings, seed, math.ceil(examples.size / MAX_PARTITION_ROWS))
 
 
 def fit_boosting(
     examples: Examples,
     scalings: Sequence[Scaling],
     seed: int,
-    trees: int = 50,
+    trees: int = BOOSTED_TREES,
     rate: float = 0.1,
     depth: int = 3,
 ) -> list[Trees]:
@@ -83,15 +119,49 @@ def fit_boosting(
     ensure_checkpoint_folder(examples.rows.sparkSession)
     # MLlib fits each tree to the slope of the squared error, which is twice the residual.
     boosting = GBTRegressor(maxIter=trees, stepSize=rate / 2, maxDepth=depth, seed=seed)
-    return _grow(boosting, examples, scalings, seed)
+    return _grow([boosting], examples, scalings, seed)
+
+
+def boosting_stages(
+    examples: Examples, split: Split, seed: int, sizes: Sequence[int], **setting
+) -> list[Stage]:
+    """A fold's figures for each of `sizes` trees, which are the first of one `fit_boosting`."""
+    (fold, scaling), label = split, examples.task.label
+    training, tested = examples.within(fold.training_span), examples.within(fold.test_span)
+    (boosted,) = fit_boosting(training, [scaling], seed, max(sizes), **setting)
+
+    def squared_errors(side: Examples) -> list[float]:
+        rows = with_vector(side.rows, _view(scaling)).selectExpr("features", f"{label} AS label")
+        return boosted.ensembles[0].evaluateEachIteration(rows, "squared")
+
+    on_training, on_test = squared_errors(training), squared_errors(tested)
+    varies, variance = tested.rows.agg(F.min(label) < F.max(label), F.var_pop(label)).first()
+    return [
+        Stage(math.sqrt(on_training[n - 1]), 1 - on_test[n - 1] / variance if varies else None)
+        for n in sizes
+    ]
+
+
+def validate_boosting(
+    examples: Examples, splits: Sequence[Split], settings: Sequence[Mapping], seed: int
+) -> Scores:
+    """The R-squared on every split of settings that differ only in their number of trees."""
+    sizes = [setting.get("trees", BOOSTED_TREES) for setting in settings]
+    shape = {name: value for name, value in settings[0].items() if name != "trees"}
+    distinct = {(split.fold, split.scaling.by_row): split for split in splits}
+    stages = {
+        case: boosting_stages(examples, split, seed, sizes, **shape)
+        for case, split in distinct.items()
+    }
+    return [[stage.r2 for stage in stages[fold, scaling.by_row]] for fold, scaling in splits]
 
 
 def fit_tree(
-    examples: Examples, scalings: Sequence[Scaling], seed: int, depth: int, leaf: int
+    examples: Examples, scalings: Sequence[Scaling], seed: int, depth: int | None, leaf: int
 ) -> list[Trees]:
     """One tree. On labels of 0 and 1 it is the Gini tree, and predicts the share of ones."""
-    tree = DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=leaf, seed=seed)
-    return _grow(tree, examples, scalings, seed)
+    tree = DecisionTreeRegressor(maxDepth=depth or MAX_DEPTH, minInstancesPerNode=leaf, seed=seed)
+    return _grow([tree], examples, scalings, seed)
 
 
 def _view(scaling: Scaling) -> Scaling:
@@ -100,13 +170,27 @@ def _view(scaling: Scaling) -> Scaling:
 
 
 def _grow(
-    estimator: Estimator, examples: Examples, scalings: Sequence[Scaling], seed: int
+    estimators: Sequence[Estimator],
+    examples: Examples,
+    scalings: Sequence[Scaling],
+    seed: int,
+    partitions: int | None = None,
 ) -> list[Trees]:
+    """Fit one estimator, or the groves of a forest, under each scaling."""
+    spark = examples.rows.sparkSession
+
     def grown(view: Scaling) -> Trees:
-        with cached(training_vectors(examples, view, seed)) as rows:
-            return Trees(Pipeline(stages=[estimator]).fit(rows))
+        with cached(training_vectors(examples, view, seed, partitions)) as rows:
+            stages = run_concurrently(spark, [partial(one.fit, rows) for one in estimators])
+        return Trees(PipelineModel([*stages, _mean_of(stages)] if len(stages) > 1 else stages))
 
     views = {scaling.by_row: _view(scaling) for scaling in scalings}
     jobs = [partial(grown, view) for view in views.values()]
-    models = dict(zip(views, run_concurrently(examples.rows.sparkSession, jobs)))
+    models = dict(zip(views, run_concurrently(spark, jobs)))
     return [models[scaling.by_row] for scaling in scalings]
+
+
+def _mean_of(groves: Sequence[Ensemble]) -> SQLTransformer:
+    total = " + ".join(f"{grove.getNumTrees} * {grove.getPredictionCol()}" for grove in groves)
+    trees = sum(grove.getNumTrees for grove in groves)
+    return SQLTransformer(statement=f"SELECT *, ({total}) / {trees} AS prediction FROM __THIS__")

@@ -1,7 +1,8 @@
-"""Classifiers that take a vote: among three models, or among a row's nearest neighbours."""
+"""A classifier that takes a vote among three models."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,15 +10,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtsight.ml.examples import Examples, Task
+from courtsight.ml.examples import Examples, Fold, Scores, Split
 from courtsight.ml.forecaster import Model
 from courtsight.ml.linear import LinearModel
-from courtsight.ml.margins import fit_logistic
+from courtsight.ml.margins import LOGISTIC
 from courtsight.ml.scaling import Scaling
+from courtsight.ml.shared_scans import shared_scans
 from courtsight.ml.trees import Trees, fit_forest, fit_tree
-from courtsight.operators.neighbors import nearest_neighbors
-from courtsight.operators.panel import append_labelled, is_complete
-from courtsight.operators.summaries import as_vector
 from courtsight.runtime import run_concurrently
 
 PROBABILITIES = ("p_logistic", "p_forest", "p_tree")
@@ -36,9 +35,14 @@ class Committee(Model):
     tree: Trees
     voting: str
 
+    @property
+    def members(self) -> tuple[Model, ...]:
+        """The three models, in the order of their `PROBABILITIES`."""
+        return self.logistic, self.forest, self.tree
+
     def probabilities(self, rows: DataFrame, scaling: Scaling) -> DataFrame:
         """Add the `PROBABILITIES`: each member's for class 1."""
-        for name, member in zip(PROBABILITIES, (self.logistic, self.forest, self.tree)):
+        for name, member in zip(PROBABILITIES, self.members):
             rows = member.score(rows, scaling, name)
         return rows.withColumn("p_logistic", F.expr("1 / (1 + exp(-p_logistic))"))
 
@@ -47,93 +51,65 @@ class Committee(Model):
         return voted.drop(*PROBABILITIES)
 
 
-def vote_share(voting: str) -> Column:
-    """The 'soft' or 'hard' vote from the members' `PROBABILITIES`."""
+def vote_formula(voting: str, chances: Sequence[str] = PROBABILITIES) -> str:
+    """SQL for the 'soft' or 'hard' vote from the members' `chances` of class 1."""
     ballot = {"soft": "{}", "hard": "double({} > 0.5)"}[voting]
-    return F.expr(f"({' + '.join(map(ballot.format, PROBABILITIES))}) / {len(PROBABILITIES)}")
+    return f"({' + '.join(map(ballot.format, chances))}) / {len(chances)}"
+
+
+def vote_share(voting: str) -> Column:
+    """The `vote_formula` as a column."""
+    return F.expr(vote_formula(voting))
 
 
 def fit_voting(
-    examples: Examples,
-    scalings: Sequence[Scaling],
-    seed: int,
-    voting: str = "soft",
-    trees: int = 100,
+    examples: Examples, scalings: Sequence[Scaling], seed: int, voting: str = "soft", **shape
 ) -> list[Committee]:
-    """Fit the three members side by side."""
-    members = [
-        fit_logistic,
-        partial(fit_forest, trees=trees, features_per_split="sqrt"),
-        partial(fit_tree, depth=5, leaf=5),
-    ]
+    """Fit the three members side by side.
+
+    The `shape` gives the forest's number of `trees`, and the `depth` of all; None is no limit.
+    """
+    members = [LOGISTIC.fit, *_tree_members(**shape)]
     jobs = [partial(member, examples, scalings, seed) for member in members]
     fitted = run_concurrently(examples.rows.sparkSession, jobs)
     return [Committee(*models, voting) for models in zip(*fitted)]
 
 
-@dataclass(frozen=True)
-class Neighbors(Model):
-    """The share of class 1 among the `k` nearest training rows of a row's own group.
+def validate_voting(
+    examples: Examples, splits: Sequence[Split], settings: Sequence[Mapping], seed: int
+) -> Scores:
+    """The accuracy on every split of settings that differ only in their way of voting.
 
-    The training rows are the model, so they stay a distributed table. `weights` is 'uniform' or
-    'distance'.
+    All logistic regressions share their passes, and all splits of a fold their trees.
     """
-
-    task: Task
-    training: DataFrame
-    k: int
-    metric: str
-    weights: str
-
-    def votes(
-        self, rows: DataFrame, scalings: Mapping[str, Scaling], metrics: Sequence[str]
-    ) -> DataFrame:
-        """Per row with neighbours, `scaler` and `metric`: `n_neighbors` and two shares of class 1.
-
-        For `weighted_share` the weights are the inverse distances, but neighbours at distance 0
-        outvote all others. Equally distant rows are taken in the order of their keys.
-        """
-        task, point = self.task, as_vector(self.task.features)
-
-        def points(source: DataFrame, *columns: str) -> DataFrame:
-            scaled = {name: scaling.apply(source) for name, scaling in scalings.items()}
-            stacked = append_labelled(scaled, "_scaler").withColumn("point", point)
-            return stacked.selectExpr(*columns, "_scaler", f"{task.group} AS _league", "point")
-
-        queries = points(rows.where(is_complete(task.features)), "_scaler AS scaler", *task.key)
-        identity = [f"{name} AS neighbor_{name}" for name in task.key]
-        references = points(self.training, *identity, f"{task.label} AS vote")
-        nearest = nearest_neighbors(queries, references, ["_scaler", "_league"], self.k, metrics)
-        exact_matches = "avg(if(rounded_distance = 0, vote, NULL))"
-        by_closeness = "sum(try_divide(vote, distance)) / sum(try_divide(1, distance))"
-        return nearest.groupBy("scaler", "metric", *task.key).agg(
-            F.expr("int(count(*)) AS n_neighbors"),
-            F.expr("avg(vote) AS vote_share"),
-            F.expr(f"coalesce({exact_matches}, {by_closeness}) AS weighted_share"),
-        )
-
-    def score(self, rows: DataFrame, scaling: Scaling, output: str) -> DataFrame:
-        shares = self._shares(rows, {scaling.kind: scaling}, output)
-        return rows.join(shares.drop("scaler"), list(self.task.key), "left")
-
-    def outputs(self, rows: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
-        asked = rows.withColumn("scaler", F.explode(F.lit(list(scalings))))
-        shares = self._shares(rows, scalings, "output")
-        return asked.drop(*self.task.features).join(shares, ["scaler", *self.task.key], "left")
-
-    def _shares(self, rows: DataFrame, scalings: Mapping[str, Scaling], output: str) -> DataFrame:
-        share = {"uniform": "vote_share", "distance": "weighted_share"}[self.weights]
-        votes = self.votes(rows, scalings, [self.metric])
-        return votes.select("scaler", *self.task.key, F.col(share).alias(output))
-
-
-def fit_neighbors(
-    examples: Examples,
-    scalings: Sequence[Scaling],
-    seed: int,
-    k: int = 5,
-    metric: str = "euclidean",
-    weights: str = "uniform",
-) -> list[Neighbors]:
-    """Remember the training rows. They are scaled when they are searched."""
-    return [Neighbors(examples.task, examples.rows, k, metric, weights)] * len(scalings)
+    ways = [setting.get("voting", "soft") for setting in settings]
+    shape = {name: value for name, value in settings[0].items() if name != "voting"}
+    views = [(fold.training_span, scaling) for fold, scaling in splits]
+    with shared_scans(examples, len(views)) as scans:
+        logistic = LOGISTIC.fit_grid(scans, examples, views, [{}], seed)
+
+    def on_fold(fold: Fold, numbers: list[int]) -> dict[int, list[float]]:
+        training, rows = examples.within(fold.training_span), examples.within(fold.test_span).rows
+        view = splits[numbers[0]].scaling
+        for name, member in zip(PROBABILITIES[1:], _tree_members(**shape)):
+            rows = member(training, [view], seed)[0].score(rows, view, name)
+        accuracies = []
+        for number in numbers:
+            rows = logistic[number][0].score(rows, splits[number].scaling, f"margin{number}")
+            chances = (f"1 / (1 + exp(-margin{number}))", *PROBABILITIES[1:])
+            picks = (F.expr(vote_formula(way, chances)) > 0.5 for way in ways)
+            hits = (pick == (F.col(examples.task.label) == 1) for pick in picks)
+            accuracies.append(F.array(*(F.avg(hit.cast("double")) for hit in hits)))
+        return dict(zip(numbers, rows.agg(*accuracies).first()))
+
+    alike = defaultdict(list)
+    for number, (fold, scaling) in enumerate(splits):
+        alike[fold, scaling.by_row].append(number)
+    jobs = [partial(on_fold, fold, numbers) for (fold, _), numbers in alike.items()]
+    found = run_concurrently(examples.rows.sparkSession, jobs)
+    return [scores for _, scores in sorted(pair for some in found for pair in some.items())]
+
+
+def _tree_members(trees: int = 100, depth: int | None = 5) -> list[partial[list[Trees]]]:
+    forest = partial(fit_forest, trees=trees, depth=depth, features_per_split="sqrt")
+    return [forest, partial(fit_tree, depth=depth, leaf=5)]

@@ -4,13 +4,14 @@ With p(t, u) the predicted share of t as first side against u, t expects the sum
 p(t, u) + 1 - p(u, t) over its opponents u. That is the number of opponents plus t's lead: the sum
 of p(t, u) - p(u, t) over the whole group, in which t's meeting with itself cancels out.
 
-No pairing ever becomes a row. Each function here replaces the entrants' features by `n_opponents`
-and `team_wins`, and drops entrants who have no opponent.
+No pairing is ever stored or shuffled. Each function here replaces the entrants' features by
+`n_opponents` and `team_wins`, and drops entrants who have no opponent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -105,50 +106,55 @@ def wins_by_formula(
 
         return F.aggregate("right", F.lit(0.0), add)
 
-    return _wins_in_tiles(entrants, group, features, F.transform("left", lead))
+    def leads(meetings: DataFrame) -> DataFrame:
+        each = (F.col("left.point").alias("point"), F.transform("left", lead).alias("lead"))
+        met = F.expr("aggregate(right.copies, 0L, (total, n) -> total + n) AS met")
+        return meetings.select(*group, met, F.inline(F.arrays_zip(*each)))
+
+    return _wins_in_tiles(entrants, group, features, leads)
 
 
-def wins_by_prediction(
+def wins_by_scoring(
     entrants: DataFrame,
     group: Sequence[str],
     features: Sequence[str],
-    predict: Callable[[np.ndarray], np.ndarray],
+    columns: Sequence[str],
+    score: Callable[[DataFrame, str], DataFrame],
 ) -> DataFrame:
-    """For any `predict` of a matrix whose rows hold the features of both sides."""
-
-    def in_tile(points: np.ndarray, rivals: np.ndarray, copies: np.ndarray) -> np.ndarray:
-        leads = []
-        for rows in row_slices(len(points), 4 * rivals.size):
-            own = np.repeat(points[rows], len(rivals), axis=0)
-            rival = np.tile(rivals, (len(points[rows]), 1))
-            margins = predict(np.hstack([own, rival])) - predict(np.hstack([rival, own]))
-            leads.append((margins.reshape(-1, len(rivals)) * copies).sum(axis=1))
-        return np.concatenate(leads)
+    """For any model that can `score` rows whose `columns` hold the features of both sides.
 
-    @F.arrow_udf("array<double>")
-    def leads_of(left: pa.Array, right: pa.Array, copies: pa.Array) -> pa.Array:
-        sides = ((as_matrix(block.values) for block in side) for side in (left, right))
-        return pa.array(map(in_tile, *sides, (n.values.to_numpy() for n in copies)), _VECTORS)
+    The task that holds a tile spells out its pairings, scores them and sums them up at once.
+    """
+    cells = product(("if(hosts, point, rival)", "if(hosts, rival, point)"), range(len(features)))
+    sides = [f"{side}[{number}] AS `{name}`" for (side, number), name in zip(cells, columns)]
+
+    def leads(meetings: DataFrame) -> DataFrame:
+        pairings = (
+            meetings.selectExpr(*group, "explode(left.point) AS point", "right")
+            .selectExpr(*group, "point", "inline(right) AS (rival, copies)")
+            .selectExpr("*", "explode(array(true, false)) AS hosts")
+            .selectExpr(*group, "point", "copies", "hosts", *sides)
+        )
+        credits = ("if(hosts, copies, 0) AS met", "if(hosts, copies, -copies) * share AS lead")
+        return score(pairings, "share").selectExpr(*group, "point", *credits)
 
-    leads = leads_of("left.point", "right.point", "right.copies")
     return _wins_in_tiles(entrants, group, features, leads)
 
 
 def _wins_in_tiles(
-    entrants: DataFrame, group: Sequence[str], features: Sequence[str], leads: Column
+    entrants: DataFrame,
+    group: Sequence[str],
+    features: Sequence[str],
+    leads: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Add up `leads`, which holds those of a tile's `left` entrants over its `right` ones.
+    """Add up the `leads` of tiles: rows of a left `point`, its `lead`, and the entrants it `met`.
 
     Entrants with equal features count as one with several `copies`. The work is quadratic only in
     the distinct features of a group, and is spread evenly.
     """
     rows = _with_point(entrants, features)
     profiles = rows.groupBy(*group, "point").agg(F.count("*").alias("copies"))
-    per_tile = tiles(profiles, profiles, group).select(
-        *group,
-        F.expr("aggregate(right.copies, 0L, (total, n) -> total + n) AS met"),
-        F.inline(F.arrays_zip(F.col("left.point").alias("point"), leads.alias("lead"))),
-    )
+    per_tile = leads(tiles(profiles, profiles, group))
     totals = per_tile.groupBy(*group, "point").agg(
         F.expr("sum(met) - 1 AS n_opponents"), stable_sum("lead").alias("lead")
     )

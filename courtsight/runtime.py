@@ -16,7 +16,7 @@ from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -140,6 +140,19 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+class _Shipment:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self._pickled,)
+
+
+def broadcast(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Send a `value` of bounded size to every worker once, along with the classes that it needs."""
+    return spark.sparkContext.broadcast(_Shipment(value))
+
+
 def once(method: Callable[..., T]) -> Callable[..., T]:
     """Run a method once per object and arguments, even if several threads ask at the same time."""
 

@@ -9,16 +9,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression
 
 from courtsight.ml import examples as examples_module
-from courtsight.ml import margins, neural, tree_nodes
+from courtsight.ml import margins, shared_scans
 from courtsight.ml import trees as trees_module
 from courtsight.ml.convergence import NotConverged
 from courtsight.ml.examples import Examples, Fold, NoTrainingRows, Task, sliding_folds
 from courtsight.ml.families import FAMILIES
 from courtsight.ml.forecaster import Forecaster
-from courtsight.ml.kernels import Landmarks
-from courtsight.ml.neural import ACTIVATIONS, Network
+from courtsight.ml.kernels import KERNELS, Landmarks
+from courtsight.ml.pipelines import Scaler, as_pipeline
 from courtsight.ml.scaling import SCALERS, Scaling, fit_scalings
 from courtsight.ml.search import fit_one
 from courtsight.ml.store import ModelKey, ModelNotFound, ModelStore, StoredModel
@@ -36,7 +39,7 @@ LEARNABLE = {
     "forest": (BOWL, {"trees": 8, "features_per_split": "all"}),
     "boosting": (BOWL, {"trees": 6, "rate": 0.5}),
     "kernel": (BOWL, {}),
-    "neural": (BOWL, {"hidden": [30, 30]}),
+    "neural": (BOWL, {"hidden": [30, 30], "epochs": 100}),
     "linear_svc": (SLOPE, {}),
     "bayes": (SLOPE, {}),
     "neighbors": (RING, {"weights": "distance"}),
@@ -86,6 +89,12 @@ def test_a_family_learns_ignores_the_holdout_and_survives_storage(
     assert np.isnan(rescored.output[0])
     np.testing.assert_allclose(rescored.output[1:], scored.output[1:], atol=1e-7)
 
+    if model_name != "neighbors":
+        as_pipeline(store.load(key), "output").save(str(tmp_path / "pipeline"))
+        exported = PipelineModel.load(str(tmp_path / "pipeline")).transform(with_gap)
+        assert "Python" not in plan_of(exported)
+        pd.testing.assert_frame_equal(as_pandas(exported, "id"), rescored, rtol=1e-12)
+
 
 @pytest.mark.parametrize("model_name", ["forest", "kernel", "neural", "ridge", "linear_svc"])
 def test_a_single_season_leaves_nothing_to_learn_from(rows, model_name):
@@ -94,14 +103,20 @@ def test_a_single_season_leaves_nothing_to_learn_from(rows, model_name):
         fit_one(examples.training, model_name, "None")
 
 
-def test_partitions_that_are_computed_again_give_the_same_network(rows, monkeypatch):
-    monkeypatch.setattr(examples_module, "MAX_PARTITION_ROWS", 1000)
+def test_partitions_that_are_computed_again_give_the_same_machine(rows, monkeypatch):
     examples = Examples.of(BOWL, rows.repartition(5), stored=True)
-    kept = fit_one(examples, "neural", "standard", tol=0.1)
+
+    def weights() -> np.ndarray:
+        return fit_one(examples, "kernel", "standard", landmarks=9).model.linear.coefficients
+
+    in_one_part = weights()
+    monkeypatch.setattr(examples_module, "MAX_PARTITION_ROWS", 1000)
+    monkeypatch.setattr(shared_scans, "FAN_IN", 2)
+    kept = weights()
+    np.testing.assert_allclose(kept, in_one_part, rtol=1e-9)
     # Without the cache every pass starts from the source, as it does after losing an executor.
-    monkeypatch.setattr(examples_module, "cached", nullcontext)
-    recomputed = fit_one(examples, "neural", "standard", tol=0.1)
-    np.testing.assert_array_equal(recomputed.model.weights, kept.model.weights)
+    monkeypatch.setattr(shared_scans, "cached", nullcontext)
+    np.testing.assert_array_equal(weights(), kept)
 
 
 def test_naive_bayes_abstains_without_both_classes(rows):
@@ -110,17 +125,25 @@ def test_naive_bayes_abstains_without_both_classes(rows):
     assert rows_of(scored.select("output").distinct()) == [(None,)]
 
 
-@pytest.mark.parametrize(("model_name", "scaler"), [("forest", "unit"), ("boosting", "robust")])
-def test_saved_nodes_predict_exactly_as_mllib_does(spark, rows, monkeypatch, model_name, scaler):
-    fitted = fit_one(Examples.of(BOWL, rows, stored=True), model_name, scaler, trees=4)
-    wanted = as_pandas(fitted.score(rows, "output"))
-    nodes = fitted.model.for_tasks(spark, fitted.scaling)
-    found = nodes.predict(fitted.scaling.transform(wanted[FEATURES].to_numpy()))
-    np.testing.assert_allclose(found, wanted.output, rtol=1e-12)
+@pytest.mark.parametrize("kernel", KERNELS)
+def test_a_kernel_model_scores_in_the_jvm_as_numpy_does(rows, kernel):
+    examples = Examples.of(BOWL, rows, stored=True)
+    fitted = fit_one(examples, "kernel", "minmax", kernel=kernel, coef0=1, landmarks=20, tol=0.01)
+    scored = fitted.score(rows.repartition(2), "output")
+    assert "Python" not in plan_of(scored) and "from_json" not in plan_of(scored)
+    found = as_pandas(scored)
+    wanted = fitted.model.predict(fitted.scaling.transform(found[FEATURES].to_numpy()))
+    np.testing.assert_allclose(found.output, wanted, rtol=1e-9, atol=1e-9)
+
 
-    monkeypatch.setattr(tree_nodes, "MAX_NODES", len(nodes.right) - 1)
-    with pytest.raises(ValueError, match="smaller trees"):
-        fitted.model.for_tasks(spark, fitted.scaling)
+def test_a_deep_forest_is_the_mean_of_the_trees_of_its_groves(rows):
+    setting = {"trees": 11, "depth": 9, "batch_mb": 1, "checkpoint_every": 2}
+    fitted = fit_one(Examples.of(BOWL, rows, stored=True), "forest", "None", **setting)
+    groves, row = fitted.model.ensembles, fitted.score(rows, "output").first()
+    assert {(one.getMaxMemoryInMB(), one.getCheckpointInterval()) for one in groves} == {(1, 2)}
+    point = Vectors.dense([row[name] for name in FEATURES])
+    votes = [tree.predict(point) for grove in groves for tree in grove.trees]
+    assert len(set(votes)) == 11 and row.output == pytest.approx(np.mean(votes))
 
 
 def test_a_deep_forest_survives_a_reload_and_scores_in_the_jvm(spark, rows, tmp_path):
@@ -145,12 +168,17 @@ def test_a_deep_forest_is_the_same_whether_rows_remember_their_nodes(rows, monke
 
 
 @pytest.mark.parametrize(
-    ("model_name", "limit"),
-    [("kernel_svc", "max_passes"), ("neural", "max_epochs"), ("lasso", "max_steps")],
+    ("model_name", "limit", "setting"),
+    [
+        ("kernel_svc", "max_passes", {}),
+        ("neural", "max_epochs", {"schedule": "constant"}),
+        ("lasso", "max_steps", {}),
+    ],
 )
-def test_a_fit_that_runs_out_of_passes_says_so(rows, model_name, limit):
+def test_a_fit_that_runs_out_of_passes_says_so(rows, model_name, limit, setting):
+    examples = Examples.of(SLOPE, rows, stored=True)
     with pytest.warns(NotConverged, match=limit):
-        fit_one(Examples.of(SLOPE, rows, stored=True), model_name, "standard", **{limit: 1})
+        fit_one(examples, model_name, "standard", **setting, **{limit: 1})
 
 
 def test_a_kernel_takes_its_landmarks_as_told_and_its_width_from_all_rows(rows, planted):
@@ -159,26 +187,10 @@ def test_a_kernel_takes_its_landmarks_as_told_and_its_width_from_all_rows(rows,
     assert 1 / fitted.model.landmarks.gamma == pytest.approx(4 * planted[FEATURES].to_numpy().var())
 
 
-@pytest.mark.parametrize("size", [3, 100, 20_000])
-def test_an_epoch_uses_every_example_once_at_any_size(monkeypatch, size):
-    seen = []
-
-    def note_labels(network, features, labels, alpha):
-        seen.extend(labels)
-        return np.zeros_like(network.weights)
-
-    monkeypatch.setattr(Network, "gradient", note_labels)
-    network = Network([1, 1, 1], "relu", np.zeros(4), 1.0, 0.0, 1.0)
-    blocks = ((part[:, None], part) for part in np.array_split(np.arange(float(size)), 2))
-    unscaled = Scaling.of("None", ["x"])
-    ((_, summary),) = neural._epoch({0: network}, [unscaled], "sgd", 0, 1, 64, blocks)
-    assert seen == list(range(size)) and summary[0] == sum(n * n for n in range(size))
-
-
 @pytest.mark.parametrize("penalty", ["l1", "l2"])
 def test_the_linear_machine_reaches_its_optimum(rows, planted, penalty):
     examples, scaling = Examples.of(SLOPE, rows, stored=True), Scaling.of("None", FEATURES)
-    (model,) = margins.fit_linear_svc(examples, [scaling], 0, C=0.01, penalty=penalty)
+    (model,) = margins.LINEAR_SVC.fit(examples, [scaling], 0, C=0.01, penalty=penalty)
     features, signs = planted[FEATURES].to_numpy(), 2 * planted.slope.to_numpy() - 1
     forces = 2 * 0.01 * signs * np.maximum(1 - signs * model.predict(features), 0)
     assert forces.sum() == pytest.approx(0, abs=1e-6)
@@ -191,7 +203,7 @@ def test_the_linear_machine_reaches_its_optimum(rows, planted, penalty):
 
 def test_logistic_regression_reaches_its_optimum(rows, planted):
     scaling = Scaling.of("standard", FEATURES, [500, 0, 0, 3.7], [100, 1, 1, 1])
-    (model,) = margins.fit_logistic(Examples.of(SLOPE, rows, stored=True), [scaling], 0)
+    (model,) = margins.LOGISTIC.fit(Examples.of(SLOPE, rows, stored=True), [scaling], 0)
     features = scaling.transform(planted[FEATURES].to_numpy())
     surprise = planted.slope.to_numpy() - margins.sigmoid(model.predict(features))
     np.testing.assert_allclose(surprise @ features, model.coefficients, atol=1e-3)
@@ -210,18 +222,26 @@ def test_landmark_features_reproduce_their_kernel(kernel):
     np.testing.assert_allclose(lifted @ lifted.T, wanted, atol=1e-7)
 
 
-@pytest.mark.parametrize("activation", ACTIVATIONS)
-def test_the_network_gradient_matches_finite_differences(activation):
-    random = np.random.default_rng(0)
-    features, labels = random.normal(size=(7, 2)), random.normal(size=7)
-    network = Network([2, 3, 2, 1], activation, random.normal(size=20), 2.0, 1.0, 3.0)
-
-    def loss(shift: np.ndarray) -> float:
-        predicted = replace(network, weights=network.weights + shift).predict(features)
-        return np.mean(((predicted - labels) / 3.0) ** 2) / 2
-
-    slopes = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(20) * 1e-6]
-    np.testing.assert_allclose(network.gradient(features, labels, 0.0), slopes, atol=1e-7)
+@pytest.mark.parametrize("machine", ["LINEAR_SVC", "LOGISTIC", "KERNEL_SVC", "KERNEL_REGRESSOR"])
+def test_the_slope_and_curvature_of_a_loss_match_finite_differences(machine):
+    loss, random = getattr(margins, machine).loss_for(0.7), np.random.default_rng(0)
+    labels, outputs = random.integers(2, size=200), random.normal(size=200) * 2
+    below, here, above = (loss(labels, outputs + shift) for shift in (-1e-6, 0, 1e-6))
+    np.testing.assert_allclose(here.slope, (above.loss - below.loss) / 2e-6, atol=1e-7)
+    np.testing.assert_allclose(here.curvature, (above.slope - below.slope) / 2e-6, atol=1e-7)
+
+
+@pytest.mark.parametrize("kind", SCALERS)
+def test_a_scaler_is_fitted_saved_and_loaded_as_a_pipeline_stage(rows, planted, tmp_path, kind):
+    stages = [Scaler(kind=kind, inputCols=FEATURES), LinearRegression(labelCol="bowl", regParam=1)]
+    fitted = Pipeline(stages=stages).fit(rows.where("season < 5"))
+    fitted.save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    found = rows_of(loaded.transform(rows), "id", "prediction", "features")
+    assert found == rows_of(fitted.transform(rows), "id", "prediction", "features")
+    scaling = fit_scalings(rows, FEATURES, [kind], [(1, 5)])[kind, (1, 5)]
+    scaled = scaling.transform(planted[FEATURES].to_numpy())
+    np.testing.assert_allclose([row[2].toArray() for row in found], scaled, atol=1e-12)
 
 
 def test_scalers_learn_from_their_span_alone(spark):

@@ -7,33 +7,39 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from courtsight.ml import tree_nodes
+from courtsight.ml.examples import Examples, Task
 from courtsight.ml.forecaster import Forecaster
-from courtsight.ml.linear import LinearModel
-from courtsight.ml.scaling import Scaling
-from courtsight.ml.tree_nodes import TreeNodes
+from courtsight.ml.search import fit_one
 from courtsight.operators import cell_search
 from courtsight.operators.cell_search import approximate_neighbors
 from courtsight.operators.neighbors import METRICS, nearest_neighbors
+from courtsight.operators.pruned_search import exact_neighbors
 from courtsight.plans.classifiers import approx_nearest_teams
-from tests.helpers import as_pandas, expected, heavy_above, rows_of
+from tests.helpers import as_pandas, expected, heavy_above, plan_of, rows_of
 
 SIDES = ["x_1", "y_1", "x_2", "y_2"]
-SHIFTED = Scaling.of("robust", SIDES, [0.1, 0.2, -0.3, 0.0], [1.0, 2.0, 0.5, 3.0])
-# Two trees that ask about both sides, and one that is a single leaf.
-FOREST = TreeNodes(
-    weights=np.array([0.5, 0.3, 0.2]),
-    roots=np.array([0, 5, 10]),
-    feature=np.array([0, 3, 0, 0, 0, 2, 0, 1, 0, 0, 0]),
-    value=np.array([0.1, -0.2, 0.9, 0.2, 0.7, 1e-4, 0.6, 0.3, 0.1, 0.5, 0.4]),
-    right=np.array([4, 3, 2, 3, 4, 7, 6, 9, 8, 9, 10]),
-)
 MATCHUP_MODELS = {
-    "trees": Forecaster(SHIFTED, FOREST),
-    "linear": Forecaster(SHIFTED, LinearModel(np.array([0.3, -0.1, -0.2, 0.05]), 0.5)),
-    "unit": Forecaster(Scaling.of("unit", SIDES), FOREST),
+    "forest": ("forest", "robust", {"trees": 3}),
+    "groves": ("forest", "None", {"trees": 9, "depth": 9}),
+    "boosting": ("boosting", "minmax", {"trees": 3}),
+    "linear": ("ridge", "robust", {}),
+    "unit": ("forest", "unit", {"trees": 3}),
+    "kernel": ("kernel", "standard", {"landmarks": 8}),
+    "neural": ("neural", "standard", {"hidden": [4], "epochs": 5}),
 }
 
 
+def matchup_model(spark, name: str) -> Forecaster:
+    """A model of a share in which the two sides interact, on the grid that entrants come from."""
+    games = pd.DataFrame(np.random.default_rng(3).integers(-3, 4, (400, 4)) / 2, columns=SIDES)
+    games = games.assign(id=games.index, season=1, lgid="L", p=games.eval("x_1 * y_2 - x_2 + y_1"))
+    task = Task("games", "p", tuple(SIDES), ("season", "id"))
+    examples = Examples.of(task, spark.createDataFrame(pa.table(games)), stored=True)
+    model_name, scaler, setting = MATCHUP_MODELS[name]
+    return fit_one(examples, model_name, scaler, **setting)
+
+
 def points_frame(spark, points: np.ndarray, name: str, leagues=None):
     leagues = np.zeros(len(points), int) if leagues is None else leagues
     return spark.createDataFrame(
@@ -115,19 +121,51 @@ def test_similar_teams_are_nearly_always_the_true_ones(spark, messy):
 
 @pytest.mark.parametrize(
     ("model", "limit"),
-    [("trees", 1_000_000), ("trees", 700), ("linear", 700), ("unit", 1_000_000), ("unit", 800)],
+    [("forest", 1_000_000), ("unit", 1_000_000), *((name, 700) for name in MATCHUP_MODELS)],
 )
 def test_a_round_robin_equals_playing_every_pairing(spark, model, limit):
-    forecaster, random = MATCHUP_MODELS[model], np.random.default_rng(2)
+    forecaster, random = matchup_model(spark, model), np.random.default_rng(2)
     entrants = pd.DataFrame(random.integers(-3, 4, (50, 2)) / 2, columns=["x", "y"])
     entrants = entrants.assign(team=range(50), league=["hot"] * 44 + ["small"] * 5 + ["alone"])
     with heavy_above(spark, limit):
         wins = forecaster.round_robin(spark.createDataFrame(pa.table(entrants)), ["league"], "xy")
+    assert model not in ("unit", "kernel", "neural") or "Python" not in plan_of(wins)
     wins = as_pandas(wins, "team")
 
     pairs = entrants.merge(entrants, on="league", suffixes=("_1", "_2")).query("team_1 != team_2")
-    pairs["p"] = forecaster.model.predict(forecaster.scaling.transform(pairs[SIDES].to_numpy()))
+    pairs = as_pandas(forecaster.score(spark.createDataFrame(pa.table(pairs)), "p"))
     wanted = pairs.groupby("team_1").p.sum() + (1 - pairs.p).groupby(pairs.team_2).sum()
     assert list(wins.n_opponents) == [43] * 44 + [4] * 5
     np.testing.assert_allclose(wins.team_wins, wanted, atol=1e-9)
     assert wins.groupby([wins.league, entrants.x, entrants.y]).team_wins.nunique().max() == 1
+
+
+def test_a_round_robin_refuses_more_nodes_than_it_may_send(spark, monkeypatch):
+    forecaster = matchup_model(spark, "forest")
+    monkeypatch.setattr(tree_nodes, "MAX_NODES", 5)
+    with pytest.raises(ValueError, match="smaller trees"):
+        forecaster.model.factors(spark, forecaster.scaling)
+
+
+@pytest.mark.parametrize(("shape", "greatest_share"), [("ties", 1), ("clusters", 0.25)])
+def test_the_pruned_search_equals_brute_force_and_skips_far_cells(spark, shape, greatest_share):
+    random = np.random.default_rng(0)
+    points = random.integers(0, 3, (1_300, 4)) / 3
+    if shape == "clusters":
+        points = points + random.normal(size=points.shape) / 20
+    asked, known = np.split(points, [100])
+    # One large space, one with fewer rows than neighbours, and one on either side only.
+    asked_in, known_in = np.array([0] * 95 + [1] * 3 + [2] * 2), np.array([0] * 1196 + [1, 1, 3, 3])
+    queries = points_frame(spark, asked, "query", asked_in).withColumnRenamed("league", "space")
+    others = points_frame(spark, known, "other", known_in).withColumnRenamed("league", "space")
+    found, effort = exact_neighbors(queries, others, 6, list(METRICS), rows_per_cell=8)
+
+    wanted = []
+    for metric, norm in METRICS.items():
+        for query, point in enumerate(asked):
+            ordered = np.argsort(np.linalg.norm(known - point, norm, axis=1).round(9), stable=True)
+            near = ordered[known_in[ordered] == asked_in[query]][:6]
+            wanted += [(metric, query, rank, other) for rank, other in enumerate(near, 1)]
+    assert rows_of(found, "metric", "query", "neighbor_rank", "other") == sorted(wanted)
+    shares = as_pandas(effort).eval("n_compared / n_pairs")
+    assert len(shares) == 3 and 0 < shares.min() and shares.max() <= greatest_share
