@@ -18,6 +18,7 @@ from courtsight.plans import (
     classifiers,
     fixtures,
     forecasts,
+    grid_searches,
     ingest,
     leaderboards,
     new_season,
@@ -28,6 +29,7 @@ from courtsight.plans import (
     result_log,
     scaling,
     series,
+    stored_models,
     teams,
     validation,
 )
@@ -54,7 +56,9 @@ JOB_MODULES = (
     regressors,
     classifiers,
     validation,
+    grid_searches,
     leaderboards,
+    stored_models,
     result_log,
     stints,
     rosters,
@@ -103,7 +107,7 @@ def _keywords(job: Callable[..., DataFrame], options: dict) -> dict:
     accepted = inspect.signature(job).parameters
     keywords = {name: value for name, value in options.items() if name in accepted}
     if "pace" in accepted:
-        keywords["pace"] = Pace(*map(options.get, ("files_per_batch", "every", "kept_versions")))
+        keywords["pace"] = Pace(options["files_per_batch"], options["every"])
     tuned = {family: FULL_GRIDS[family] for family in options.get("tune", ())}
     if "grids" in accepted and tuned:
         keywords["grids"] = tuned
@@ -138,7 +142,6 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.name == "pace":
         add("--every", help="keep running, and look for files at an interval such as '1 minute'")
         add("--files-per-batch", type=int, default=Pace.files_per_batch)
-        add("--kept-versions", type=int, default=Pace.kept_versions)
     elif parameter.name == "choice":
         about = "the model to forecast a task with, such as playoff=boosting:unit"
         add("--model", nargs="+", default=[], type=_named_model, help=about)

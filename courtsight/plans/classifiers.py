@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtsight.ml.examples import Examples
 from courtsight.ml.kernels import LANDMARKS
-from courtsight.ml.margins import MAX_PASSES
+from courtsight.ml.newton import MAX_PASSES
 from courtsight.ml.scaling import fit_scaling
 from courtsight.ml.search import DEFAULT_SEED, fit_one
 from courtsight.ml.votes import PROBABILITIES, vote_share

@@ -105,15 +105,10 @@ class ForecastRun:
         self.store = ModelStore(self.outputs)
 
     def compare(
-        self,
-        task: Task,
-        pairs: Sequence[Pair],
-        grids: Grids | None,
-        refit_widths: Sequence[int] | None = None,
+        self, task: Task, pairs: Sequence[Pair], space: SearchSpace
     ) -> dict[Pair, StoredModel]:
         """Train those of the pairs that are not stored yet, and give all."""
         pick = pick_playoff_teams if task == tasks.PLAYOFF else None
-        space = SearchSpace(grids, seed=self.seed, refit_widths=refit_widths)
         examples = self.examples(task)
         return train_missing(examples, pairs, self.store, space, pick, self._foundation(task))
 
@@ -136,7 +131,8 @@ class ForecastRun:
         """Train a task's configured models, write their results and hand on the one to use."""
         if self.scoring and (stored := self._stored(task)):
             return stored
-        models = self.compare(task, self.choice.trained(task), self.choice.grids_of(task))
+        space = SearchSpace(self.choice.grids_of(task), seed=self.seed)
+        models = self.compare(task, self.choice.trained(task), space)
         self.outputs.write(f"results/{task.name}", results_table(self.spark, models))
         used = models[self.choice.used(task)]
         for_this_run_only = self.scoring and any(map(self.choice.covers, (task, tasks.EFFICIENCY)))

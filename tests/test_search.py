@@ -31,8 +31,16 @@ from courtsight.sources.outputs import Outputs
 from tests.helpers import as_pandas, assert_same_rows, ridge_by_numpy, rmse, rows_of, stored_models
 
 STRIPES = Task("stripes", "label", ("x", "y"), ("season", "id"))
-# One small setting for each family that would cost a fit per fold.
-UNTUNED = {name: COMPACT_GRIDS[name][:1] for name, family in FAMILIES.items() if family.fit}
+# The default grids with small MLlib models, and the one fold that trains on the most seasons.
+SMALL = {
+    "grids": {
+        "forest": grid(trees=[3], depth=[2, 4]),
+        "boosting": grid(trees=[1, 3], rate=[0.5], depth=[2]),
+        "neural": grid(hidden=[[4]], epochs=[3]),
+        "voting": grid(voting=["soft", "hard"], trees=[3]),
+    },
+    "fold_widths": [9],
+}
 
 
 @pytest.fixture(scope="module")
@@ -99,12 +107,12 @@ def test_a_search_resumes_in_the_middle_of_a_family(spark, tmp_path, monkeypatch
     space = SearchSpace({"forest": grid(trees=[1], depth=[1, 6])}, fold_widths=[3])
     score, scored, failing = Tuner._score, [], {(6, 4)}
 
-    def score_or_stop(tuner, model_name, scalers, setting, fold):
-        trial = (setting["depth"], fold.test_season)
+    def score_or_stop(tuner, model_name, scalers, settings, folds):
+        trial = (settings[0]["depth"], folds[0].test_season)
         if trial in failing:
             raise OSError("stopped")
         scored.append(trial)
-        return score(tuner, model_name, scalers, setting, fold)
+        return score(tuner, model_name, scalers, settings, folds)
 
     def search(folder):
         store, pair = ModelStore(Outputs(spark, tmp_path / folder)), Pair("forest", "None")
@@ -156,12 +164,12 @@ def test_logged_leaderboards_show_what_is_still_to_train(spark, one_league, tmp_
     ],
 )
 def test_a_regression_leaderboard_measures_every_pair(spark, one_league, search_dir, job, task):
-    board = as_pandas(job(spark, one_league, search_dir, grids=UNTUNED))
+    board = as_pandas(job(spark, one_league, search_dir, **SMALL))
     run = ForecastRun(spark, one_league, search_dir, stacked=True, scoring=True)
     examples = run.examples(task)
     rows = as_pandas(examples.rows)
     training, holdout = (side for _, side in rows.groupby(rows.season == rows.season.max()))
-    assert len(board) == len(board.groupby(["model_name", "scaler"])) == 42
+    assert len(board) == len(board.groupby(["model_name", "scaler"])) == board.best_score.count() == 42
     assert set(zip(board.n_train, board.n_test)) == {(len(training), len(holdout))}
     np.testing.assert_allclose(board.r2, 1 - board.mse / holdout[task.label].var(ddof=0))
 
@@ -179,17 +187,11 @@ def test_a_regression_leaderboard_measures_every_pair(spark, one_league, search_
     assert again.result["best_score"] == pytest.approx(ridge.best_score)
 
 
-def test_only_bayes_has_nothing_to_tune(spark, tmp_path):
-    store, space = ModelStore(Outputs(spark, tmp_path)), SearchSpace(COMPACT_GRIDS, fold_widths=[4])
-    trained = train_missing(stripes(spark), pairs_of(list(FAMILIES), ["standard"]), store, space)
-    untuned = [pair.model_name for pair, one in trained.items() if one.result["best_score"] is None]
-    assert len(trained) == 12 and untuned == ["bayes"]
-
-
 def test_the_playoff_leaderboard_measures_all_families_alike(spark, one_league, search_dir):
-    board = leaderboards.leaderboard_playoffs(spark, one_league, search_dir, grids=UNTUNED)
+    board = leaderboards.leaderboard_playoffs(spark, one_league, search_dir, **SMALL)
     board = as_pandas(board, *Pair._fields)
     assert len(board) == len(board.groupby(["model_name", "scaler"])) == 72
+    assert board.best_score.notna().all()
     assert (board.rmse.isna() == board.model_name.isin(CLASSIFIERS)).all()
     np.testing.assert_allclose(board.rmse**2, board.mse)
     assert not (board.mae > board.rmse).any()
@@ -198,7 +200,7 @@ def test_the_playoff_leaderboard_measures_all_families_alike(spark, one_league,
     assert (board.groupby("prec")[["accuracy", "recall", "f1"]].nunique() == 1).all(axis=None)
 
     before = stored_models(search_dir)
-    counts = leaderboards.leaderboard_confusion(spark, one_league, search_dir, grids=UNTUNED)
+    counts = leaderboards.leaderboard_confusion(spark, one_league, search_dir, **SMALL)
     counts = as_pandas(counts, *Pair._fields)
     assert stored_models(search_dir) == before and set(counts.n_picked) == {8}
     assert (counts.tp + counts.fp + counts.fn + counts.tn == board.n_test).all()
@@ -217,5 +219,5 @@ def test_a_grid_search_covers_all_four_tasks(spark, one_league, search_dir):
 @pytest.mark.parametrize("model_name", FAMILIES)
 def test_a_family_accepts_every_setting_of_its_complete_grid(model_name):
     family = FAMILIES[model_name]
-    for setting in FULL_GRIDS[model_name]:
+    for setting in [*FULL_GRIDS[model_name], *COMPACT_GRIDS[model_name]]:
         inspect.signature(family.fit or family.solve).bind_partial(**setting)
