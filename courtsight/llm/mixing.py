@@ -8,20 +8,17 @@ Documents are then drawn with those weights as probabilities.
 from __future__ import annotations
 
 import warnings
-import zlib
-from collections import Counter
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtsight.llm.batches import per_row
-from courtsight.llm.corpus import document_key, look_up, lot, text_bytes, unused_name
+from courtsight.llm.corpus import document_key, look_up, lot, unused_name
 from courtsight.llm.scratch import store, workspace
 from courtsight.llm.tokenizer import encoded_length
+from courtsight.llm.topics import TOPICS, add_topics, hashed_terms
 from courtsight.runtime import small_frame
 from courtsight.sources.folders import Folder
 
@@ -32,10 +29,11 @@ DIMENSIONS = ("source", "lang", "topic")
 # So many occupied combinations are raked in memory, and more as a table, to the same weights.
 MAX_COLLECTED_CELLS = 200_000
 
-_KEYWORD_BYTES = 6
 _MAX_WEIGHT = 1e9
 _TOLERANCE = 1e-4
-_MAX_SWEEPS = 2_000
+# Raking has stalled when so many sweeps have not lowered its miss by this share.
+_STALL_SWEEPS, _STALL_GAIN = 10, 0.01
+_RAKED = ("probability", "target_shares", "reached_shares")
 
 
 class TargetsNotMet(UserWarning):
@@ -50,22 +48,24 @@ def balance_corpus(
     topic: Column | None = None,
     vocabulary: str | None = None,
     seed: int = 0,
+    topics: int = TOPICS,
 ) -> DataFrame:
     """Count a corpus's tokens, and `mix_to_targets` for its sources, languages and topics.
 
-    A dimension that `targets` leave out gets `tempered_targets`. Without a `topic`, `keyword_topic`
-    stands in. Returns per row `doc_id`, `document`, the three dimensions, `n_tokens`, `probability`
-    and `sampled`. A null or empty text has no tokens. Further columns are ignored.
+    A dimension that `targets` leave out gets `tempered_targets`. Without a column of `topic`, so
+    many `topics` are learned from the texts. Returns per row `doc_id`, `document`, the three
+    dimensions, `n_tokens` and the columns of `mix_to_targets`. A null or empty text has no tokens,
+    and a very long one is counted and drawn whole. Further columns are ignored.
     """
     profile = docs.select(
         "doc_id",
         document_key().alias("document"),
         "source",
         "lang",
-        (keyword_topic() if topic is None else topic).alias("topic"),
+        (hashed_terms() if topic is None else topic).alias("topic"),
         encoded_length(docs.sparkSession, vocabulary).alias("n_tokens"),
     )
-    profile = store(profile, "token-profile")
+    profile = add_topics(profile, topics, seed) if topic is None else store(profile, "profile")
     targets = dict(targets or {})
     tempered = [dimension for dimension in DIMENSIONS if dimension not in targets]
     return mix_to_targets(profile, targets, token_share, seed, tempered, exponent)
@@ -86,6 +86,10 @@ def mix_to_targets(
     gives all it has, and the others make up for it in proportion. The further dimensions in
     `tempered` get `tempered_targets`, which stay in Spark however many values there are.
 
+    Targets can contradict each other, as where every source has one language. Raking then ends when
+    it stalls. The added `target_shares` and `reached_shares` say, for each dimension, what share of
+    the budget a row's value should have and is expected to get.
+
     A null is a value of its own, and a null `n_tokens` is 0. A combination without any tokens gets
     the weights of its values. The draw depends on the id and the seed alone, so it survives a
     retry, and repeated rows are drawn together. Other columns are kept.
@@ -113,9 +117,14 @@ def mix_to_targets(
     raked = _rake_in_memory if occupied.count() <= MAX_COLLECTED_CELLS else _rake_as_table
 
     name = unused_name(docs)
-    weights = raked(cells, range(len(dimensions)), token_share).toDF(name, "probability")
-    weighted = docs.drop("probability").join(weights, cell.eqNullSafe(F.col(name))).drop(name)
-    return weighted.withColumn("sampled", lot("mix", seed, "doc_id") < F.col("probability"))
+    weights = raked(cells, range(len(dimensions)), token_share).toDF(name, *_RAKED)
+    weighted = docs.drop(*_RAKED).join(weights, cell.eqNullSafe(F.col(name))).drop(name)
+    named = {
+        shares: F.struct(*(F.col(shares)[d].alias(one) for d, one in enumerate(dimensions)))
+        for shares in _RAKED[1:]
+    }
+    sampled = lot("mix", seed, "doc_id") < F.col("probability")
+    return weighted.withColumns({**named, "sampled": sampled})
 
 
 def tempered_targets(docs: DataFrame, dimensions: Sequence[str], exponent: float = 0.5) -> Targets:
@@ -137,13 +146,23 @@ def rake(
     shares: Sequence[np.ndarray],
     budget: float,
     tolerance: float = _TOLERANCE,
-    max_sweeps: int = _MAX_SWEEPS,
 ) -> np.ndarray:
     """The probability for each cell, which has a row of `codes` (one per dimension) and `tokens`.
 
     Warns with `TargetsNotMet` if the values of a dimension, all together, stay off by more than
     `tolerance` of the budget.
     """
+    return _raked(codes, tokens, shares, budget, tolerance)[0]
+
+
+def _raked(
+    codes: np.ndarray,
+    tokens: np.ndarray,
+    shares: Sequence[np.ndarray],
+    budget: float,
+    tolerance: float = _TOLERANCE,
+) -> tuple[np.ndarray, ...]:
+    """Per cell: its probability, and for each dimension its target and its reached share."""
 
     def marginal(dimension: int, weights: np.ndarray) -> np.ndarray:
         drawn = tokens * np.minimum(weights, 1)
@@ -153,32 +172,29 @@ def rake(
     weights = np.prod([shares[d][codes[:, d]] > 0 for d in dimensions], axis=0, dtype=float)
     budget = min(budget, tokens @ weights)
     if budget == 0:
-        return weights
+        return weights, np.zeros(codes.shape), np.zeros(codes.shape)
     goals = [_reachable(shares[d], marginal(d, weights), budget) for d in dimensions]
-    for _ in range(max_sweeps):
+    misses = []
+    while not _has_ended(misses, tolerance):
         for d in dimensions:
             reached = marginal(d, weights)
             factors = np.divide(goals[d], reached, out=np.ones_like(reached), where=reached > 0)
             weights = np.minimum(weights * factors[codes[:, d]], _MAX_WEIGHT)
-        miss = max(np.abs(marginal(d, weights) - goals[d]).sum() for d in dimensions) / budget
-        if miss <= tolerance:
-            break
-    else:
-        _report(miss)
-    return np.minimum(weights, 1)
+        reached = [marginal(d, weights) for d in dimensions]
+        misses.append(max(np.abs(reached[d] - goals[d]).sum() for d in dimensions) / budget)
+    by_cell = ([side[d][codes[:, d]] for d in dimensions] for side in (goals, reached))
+    return np.minimum(weights, 1), *(np.transpose(side) / budget for side in by_cell)
 
 
-def keyword_topic(topics: int = 8) -> Column:
-    """A rough topic for a corpus without labels: a hash class of the commonest long word.
-
-    Of equally common words the first counts. A text without a long word has no topic.
-    """
-    return per_row(partial(_keyword_topic, topics=topics), "string")(text_bytes())
-
-
-def _keyword_topic(text: bytes, topics: int) -> str | None:
-    counts = Counter([word for word in text.lower().split() if len(word) >= _KEYWORD_BYTES])
-    return f"topic{zlib.crc32(max(counts, key=counts.get)) % topics}" if counts else None
+def _has_ended(misses: Sequence[float], tolerance: float) -> bool:
+    """Whether the sweeps that left these `misses` have met the targets, or stalled and warned."""
+    if misses and misses[-1] <= tolerance:
+        return True
+    earlier, recent = misses[:-_STALL_SWEEPS], misses[-_STALL_SWEEPS:]
+    if has_stalled := bool(earlier) and min(recent) > (1 - _STALL_GAIN) * min(earlier):
+        message = f"a marginal is off by {misses[-1]:.2%} of the tokens"
+        warnings.warn(message, TargetsNotMet, stacklevel=4)
+    return has_stalled
 
 
 def _rest(dimension: str, named: Mapping[str | None, float]) -> float:
@@ -196,7 +212,7 @@ def _tempered_shares(rows: DataFrame, value: Column, exponent: float) -> DataFra
 
 
 def _rake_in_memory(cells: DataFrame, dimensions: range, token_share: float) -> DataFrame:
-    """Each `cell` and its probability, from `n_tokens` and a group and share per dimension."""
+    """Each `cell` with its `_RAKED` figures, from `n_tokens` and a group and share per dimension."""
     table = cells.toArrow().sort_by([(f"group{d}", "ascending") for d in dimensions])
     codes, shares = [], []
     for d in dimensions:
@@ -205,8 +221,9 @@ def _rake_in_memory(cells: DataFrame, dimensions: range, token_share: float) ->
         codes.append(code)
         shares.append(table[f"share{d}"].to_numpy()[firsts])
     tokens = table["n_tokens"].to_numpy()
-    weights = rake(np.column_stack(codes), tokens, shares, token_share * tokens.sum())
-    weights = pa.table({"cell": table["cell"], "probability": weights})
+    weights, *sides = _raked(np.column_stack(codes), tokens, shares, token_share * tokens.sum())
+    sides = (pa.array(list(side), pa.list_(pa.float64())) for side in sides)
+    weights = pa.table([table["cell"], weights, *sides], ["cell", *_RAKED])
     return F.broadcast(cells.sparkSession.createDataFrame(weights))
 
 
@@ -226,9 +243,11 @@ def _rake_as_table(cells: DataFrame, dimensions: range, token_share: float) -> D
         cells = cells.withColumns({"wanted": wanted, "weight": wanted})
         cells = store(cells, "cells", scratch / "0")
         total, available = cells.agg(F.sum("n_tokens"), drawn).first()
+        goals, misses = [F.lit(0.0) for _ in dimensions], []
         if budget := min(token_share * total, available):
             goals = [_reachable_goal(marginal(d, cells), budget, scratch) for d in dimensions]
-            for sweep in range(_MAX_SWEEPS):
+            while not _has_ended(misses, _TOLERANCE):
+                sweep = len(misses)
                 for d in dimensions:
                     factor = F.coalesce(F.try_divide(goals[d], "reached"), F.lit(1.0))
                     factors = marginal(d, cells).select(f"group{d}", factor.alias("factor"))
@@ -238,15 +257,15 @@ def _rake_as_table(cells: DataFrame, dimensions: range, token_share: float) -> D
                 (scratch / str(sweep)).remove()
                 gaps = [F.sum(F.abs(goal - F.col("reached"))) for goal in goals]
                 miss = max(marginal(d, cells).agg(gaps[d]).first()[0] for d in dimensions) / budget
-                if miss <= _TOLERANCE:
-                    break
-            else:
-                _report(miss)
-        return store(cells.selectExpr("cell", "least(weight, 1) AS probability"), "weights")
-
-
-def _report(miss: float) -> None:
-    warnings.warn(f"a marginal is off by {miss:.2%} of the tokens", TargetsNotMet, stacklevel=3)
+                misses.append(miss)
+        raked = cells
+        for d in dimensions:
+            figures = F.array(goals[d] / (budget or 1), F.col("reached") / (budget or 1))
+            shares = marginal(d, cells).select(f"group{d}", figures.alias(f"shares{d}"))
+            raked = look_up(raked, shares, [f"group{d}"])
+        sides = (F.array(*(F.col(f"shares{d}")[side] for d in dimensions)) for side in (0, 1))
+        raked = raked.select("cell", F.expr("least(weight, 1)"), *sides)
+        return store(raked.toDF("cell", *_RAKED), "weights")
 
 
 def _reachable_goal(values: DataFrame, budget: float, scratch: Folder) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -17,7 +20,7 @@ from courtsight.llm.mixing import (
 )
 from courtsight.llm.queries import source_mixture
 from tests.helpers import as_pandas, rows_of
-from tests.llm.helpers import ODD_DOCS, Doc, documents
+from tests.llm.helpers import ODD_DOCS, Doc, documents, numbered, prose
 
 TWO_BY_TWO = np.array([[0, 0], [0, 1], [1, 0], [1, 1]])
 HALVES = np.array([0.5, 0.5])
@@ -73,7 +76,8 @@ def test_raking_as_a_table_gives_the_same_probabilities(corpus, monkeypatch):
     def probabilities():
         targets = {"source": {"hot": 0.3, "s1": 0.4, "s2": 0.0}}
         mixed = mix_to_targets(corpus, targets, 0.2, tempered=["lang"], exponent=0.9)
-        return as_pandas(mixed, "doc_id").probability
+        figures = ("doc_id", "probability", "target_shares.*", "reached_shares.*")
+        return np.array(rows_of(mixed, *figures))[:, 1:]
 
     wanted = probabilities()
     monkeypatch.setattr(mixing, "MAX_COLLECTED_CELLS", 0)
@@ -128,3 +132,41 @@ def test_odd_rows_each_get_a_probability(spark):
     assert len(rows) == len(ODD_DOCS) and all(0 <= row[2] <= 1 for row in rows)
     assert [row[1] for row in rows if row[0] in (900, 901, 903)] == [0, 0, 1]
     assert len({row for row in rows if row[0] == 910}) == 1
+
+
+def test_probabilities_equal_raking_document_by_document(spark, corpus):
+    docs = corpus.where("doc_id < 900").fillna(0, "n_tokens")
+    mixed = mix_to_targets(docs, {}, token_share=0.2, tempered=DIMENSIONS).collect()
+    weights, budget = [1.0] * len(mixed), 0.2 * sum(row.n_tokens for row in mixed)
+    for dimension in DIMENSIONS * 50:
+        present, drawn = Counter(), Counter()
+        for row, weight in zip(mixed, weights):
+            present[row[dimension]] += row.n_tokens
+            drawn[row[dimension]] += row.n_tokens * weight
+        scale = budget / sum(tokens**0.5 for tokens in present.values())
+        factors = {value: scale * present[value] ** 0.5 / drawn[value] for value in present}
+        weights = [weight * factors[row[dimension]] for row, weight in zip(mixed, weights)]
+    np.testing.assert_allclose([row.probability for row in mixed], weights, rtol=1e-3)
+
+
+def test_one_language_per_source_ends_quickly_with_its_miss_in_the_result(spark, monkeypatch):
+    columns = ("id doc_id", "id source", "least(id, 3) lang", "10000000 div (id + 1) n_tokens")
+    docs, has_ended, sweeps = spark.range(2_000).selectExpr(*columns), mixing._has_ended, []
+    monkeypatch.setattr(mixing, "_has_ended", lambda *call: sweeps.append(1) or has_ended(*call))
+    with pytest.warns(TargetsNotMet):
+        mixed = mix_to_targets(docs, {}, tempered=["source", "lang"])
+    (miss,) = mixed.selectExpr("sum(abs(target_shares.source - reached_shares.source))").first()
+    assert len(sweeps) < 40 and miss > 0.05
+
+
+def test_planted_topics_are_recovered_and_evened_out(spark):
+    # Made up for the test: four subjects with their own words, among words that all of them use.
+    chance, (common, *own) = random.Random(0), (prose(seed, 80).split() for seed in range(5))
+    subjects = [0] * 120 + [1] * 40 + [2] * 20 + [3] * 20
+    texts = [" ".join(chance.choices(common * 2 + own[subject], k=200)) for subject in subjects]
+    docs = documents(spark, numbered([*texts, None, "1 2 3"]))
+    mixed = as_pandas(balance_corpus(docs, token_share=0.2, exponent=0, topics=4), "doc_id")
+    assert mixed.topic[-2:].isna().all() and mixed.topic.nunique() == 4
+    assert len(set(zip(subjects, mixed.topic))) == 4
+    drawn = (mixed.n_tokens * mixed.probability).groupby(mixed.topic).sum()
+    np.testing.assert_allclose(drawn, drawn.mean(), rtol=1e-3)
