@@ -2,6 +2,7 @@
 
 Each stage works on all that the one before it kept, and all but the last return the columns of
 `documents`, without any further ones. An empty table passes through every stage as an empty table.
+A very long text is judged, cut and drawn as one document, and split only when it is packed.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from courtsight.llm.quality_classifier import classify_quality
 from courtsight.llm.repeats import remove_repeats
 from courtsight.llm.scratch import store
 from courtsight.llm.simhash import drop_near_duplicates
+from courtsight.sources.outputs import Outputs
 
 # A repeated passage goes if it has this many words, or this many bytes.
 PASSAGE_WORDS = 51
@@ -85,9 +87,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written to the shared folder and reread.
+
+    With an `output_dir` the results stay there, and a run that is started again skips the stages
+    that have finished. Give other documents a folder of their own.
+    """
+    docs, outputs = read_documents(spark, sf_dir), output_dir and Outputs(spark, output_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        if not outputs:
+            docs = store(stage(spark, docs, sf_dir), name)
+        elif outputs.exists(name):
+            docs = outputs.read(name)
+        else:
+            docs = outputs.write(name, stage(spark, docs, sf_dir))
     return docs

@@ -67,7 +67,7 @@ def test_the_partitioning_does_not_decide_what_is_learned(spark, monkeypatch):
     examples, predictions = line(spark, "10 * x", size=3_000), []
     for rows_per_partition in (3_000, 1_000):
         monkeypatch.setattr(examples_module, "MAX_PARTITION_ROWS", rows_per_partition)
-        fitted = fit_one(examples, "neural", "standard", hidden=[5], epochs=15, block_rows=1)
+        fitted = fit_one(examples, "neural", "standard", hidden=[5], epochs=25, block_rows=1)
         predictions.append(as_pandas(fitted.score(examples.rows, "p"), "id").p)
     assert rmse(*predictions) < 1e-9 and rmse(predictions[0], np.arange(3_000) / 300) < 0.7
 
