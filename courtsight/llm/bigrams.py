@@ -1,27 +1,83 @@
 """Tables of counts for pairs of numbered units, packed so that they are cheap to read many times.
 
-A key holds a unit in its high half and a neighbour in its low half. A row holds a run of sorted
-`keys` and their `counts`, both as bytes.
+A key holds a unit and a side in its high half and a neighbour in its low half. A row holds a run of
+sorted keys as bytes: their distinct high halves as `heads`, their `neighbours` and their `counts`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtsight.llm.batches import Batches
 
 UNIT_BITS = 31
+# At most this many words have their neighbours spread over all buckets.
+MAX_HOT_WORDS = 8_192
 
-_COLUMNS = "bucket long, keys binary, counts binary"
+_COLUMNS = "bucket long, heads binary, neighbours binary, counts binary"
 _PAIRS_PER_BUCKET = 500_000
 _PAIRS_PER_ROW = 512
 _ROWS_AT_ONCE = 256
 
+# For a batch of packed rows, a function that gives the values of any units that they name.
+LookUp = Callable[[pa.RecordBatch], Callable[[np.ndarray], np.ndarray]]
+
+
+class UnitValues(NamedTuple):
+    """A number for every unit: an array for the `first`, a table (`unit`, `value`) for the `rest`.
+
+    The array has a bounded length, and the table is there only if the units exceed it.
+    """
+
+    first: np.ndarray
+    rest: DataFrame | None = None
+
+    @contextmanager
+    def beside(self, rows: DataFrame) -> Iterator[tuple[DataFrame, LookUp]]:
+        """Make the values known to the tasks that read some stored, packed `rows`.
+
+        The array is broadcast. From the table, each row is joined to just the units that it names.
+        """
+        shared, bound = rows.sparkSession.sparkContext.broadcast(self.first), len(self.first)
+
+        def named_units(batches: Batches) -> Batches:
+            for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
+                ((units, _, neighbours, _),) = entries(row)
+                named = np.union1d(units[units >= bound], neighbours[neighbours >= bound])
+                yield pa.record_batch({"row": pa.repeat(row["row"][0], len(named)), "unit": named})
+
+        def look_up(batch: pa.RecordBatch) -> Callable[[np.ndarray], np.ndarray]:
+            if "rest" not in batch.column_names or not len(batch["rest"].flatten()):
+                return shared.value.take
+            listed, values = (part.to_numpy() for part in batch["rest"].flatten().sort().flatten())
+            return lambda units: np.where(
+                units < bound,
+                shared.value.take(units, mode="clip"),
+                values.take(np.searchsorted(listed, units), mode="clip"),
+            )
+
+        if self.rest is not None:
+            named = rows.mapInArrow(named_units, "row long, unit int").join(self.rest, "unit")
+            named = named.groupBy("row").agg(F.expr("collect_list(struct(unit, value)) AS rest"))
+            rows = rows.join(named, "row", "left")
+        try:
+            yield rows, look_up
+        finally:
+            shared.destroy()
+
+
+def hot_words(tokens: int) -> int:
+    """How many of the commonest words could have more neighbours than one bucket holds."""
+    return min(tokens // _PAIRS_PER_BUCKET, MAX_HOT_WORDS)
+
 
 def count_pairs(
     rows: DataFrame,
@@ -39,15 +95,20 @@ def count_pairs(
     return _summed(rows.mapInArrow(dealt_by_pair, _COLUMNS))
 
 
-def neighbourhoods(pairs: DataFrame, tokens: int) -> DataFrame:
-    """Each pair under both of its units, with all the neighbours of a unit in one row."""
+def neighbourhoods(pairs: DataFrame, tokens: int, hot_units: int) -> DataFrame:
+    """Each pair under both of its units.
+
+    All the neighbours of a unit lie in one row, but those of the first `hot_units` in many.
+    """
     buckets = tokens // _PAIRS_PER_BUCKET + 1
 
     def dealt_by_unit(batches: Batches) -> Batches:
         for batch in batches:
             for first, _, second, counts in entries(batch):
                 keys = np.append(_keys(first, 0, second), _keys(second, 1, first))
-                yield _dealt(keys, np.tile(counts, 2), np.append(first, second) % buckets)
+                units = np.append(first, second)
+                lots = np.where(units < hot_units, keys % 1_000_000_007, units)
+                yield _dealt(keys, np.tile(counts, 2), lots % buckets)
 
     return _summed(pairs.mapInArrow(dealt_by_unit, _COLUMNS))
 
@@ -55,8 +116,9 @@ def neighbourhoods(pairs: DataFrame, tokens: int) -> DataFrame:
 def entries(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     """For some rows at a time: units, sides (1 if the neighbour precedes), neighbours, counts."""
     for start in range(0, len(batch), _ROWS_AT_ONCE):
-        keys, counts = _unpacked(batch.slice(start, _ROWS_AT_ONCE))
-        yield keys >> UNIT_BITS + 1, keys >> UNIT_BITS & 1, keys & (1 << UNIT_BITS) - 1, counts
+        (heads, sizes), neighbours, counts = _unpacked(batch.slice(start, _ROWS_AT_ONCE))
+        units, sides = (heads >> 1).astype(np.int32), (heads & 1).astype(np.int8)
+        yield units.repeat(sizes), sides.repeat(sizes), neighbours, counts
 
 
 def _keys(units: np.ndarray, side: int, neighbours: np.ndarray) -> np.ndarray:
@@ -65,17 +127,19 @@ def _keys(units: np.ndarray, side: int, neighbours: np.ndarray) -> np.ndarray:
 
 def _summed(dealt: DataFrame) -> DataFrame:
     def sum_bucket(rows: pa.Table) -> pa.Table:
-        keys, counts = _unpacked(rows)
+        (heads, sizes), neighbours, counts = _unpacked(rows)
+        keys = heads.astype(np.int64).repeat(sizes) << UNIT_BITS | neighbours
         order = keys.argsort()
         keys = keys[order]
         firsts = _run_starts(keys)
-        keys, counts = keys[firsts], np.add.reduceat(counts[order], firsts)
+        keys, counts = keys[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64)
         units = _run_starts(keys >> UNIT_BITS + 1)
         starts = units[_run_starts(units // _PAIRS_PER_ROW)]
         buckets = np.full(len(starts), rows["bucket"][0].as_py())
         return pa.Table.from_batches([_packed(buckets, keys, counts, starts)])
 
-    return dealt.groupBy("bucket").applyInArrow(sum_bucket, _COLUMNS).drop("bucket")
+    summed = dealt.groupBy("bucket").applyInArrow(sum_bucket, _COLUMNS)
+    return summed.drop("bucket").withColumn("row", F.monotonically_increasing_id())
 
 
 def _dealt(keys: np.ndarray, counts: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
@@ -87,21 +151,34 @@ def _dealt(keys: np.ndarray, counts: np.ndarray, buckets: np.ndarray) -> pa.Reco
 def _packed(
     buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray, starts: np.ndarray
 ) -> pa.RecordBatch:
-    runs = [slice(*ends) for ends in pairwise([*starts.tolist(), len(keys)])]
+    def runs(values: np.ndarray, firsts: np.ndarray) -> Iterator[np.ndarray]:
+        return (values[a:b] for a, b in pairwise([*firsts.tolist(), len(values)]))
+
+    is_head = np.diff(keys >> UNIT_BITS, prepend=-1) != 0
+    is_head[starts] = True
+    firsts = np.flatnonzero(is_head)
+    heads = np.column_stack([keys[firsts] >> UNIT_BITS, np.diff(firsts, append=len(keys))])
+    heads = runs(heads.astype(np.uint32), np.searchsorted(firsts, starts))
+    neighbours = runs((keys & (1 << UNIT_BITS) - 1).astype(np.int32), starts)
     return pa.record_batch(
         {
             "bucket": buckets,
-            "keys": [keys[run].tobytes() for run in runs],
-            "counts": [_narrowed(counts[run]).tobytes() for run in runs],
+            "heads": [run.tobytes() for run in heads],
+            "neighbours": [run.tobytes() for run in neighbours],
+            "counts": [_narrowed(run).tobytes() for run in runs(counts, starts)],
         }
     )
 
 
-def _unpacked(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    keys = [np.frombuffer(run, np.int64) for run in rows["keys"].to_pylist()]
-    runs = zip(rows["counts"].to_pylist(), map(len, keys))
-    counts = [np.frombuffer(run, f"u{len(run) // size}") for run, size in runs]
-    return np.concatenate(keys), np.concatenate(counts, dtype=np.int64)
+def _unpacked(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The heads above the numbers of their keys, the neighbours, and the counts."""
+    heads, neighbours, counts = (rows[n].to_pylist() for n in ("heads", "neighbours", "counts"))
+    widths = (4 * len(run) // len(beside) for run, beside in zip(counts, neighbours))
+    return (
+        np.frombuffer(b"".join(heads), np.uint32).reshape(-1, 2).T,
+        np.frombuffer(b"".join(neighbours), np.int32),
+        np.concatenate([np.frombuffer(run, f"u{width}") for run, width in zip(counts, widths)]),
+    )
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtsight.llm.batches import Batches, sum_arrays, text_slices
-from courtsight.llm.bigrams import UNIT_BITS, count_pairs, neighbourhoods
+from courtsight.llm.bigrams import UNIT_BITS, UnitValues, count_pairs, hot_words, neighbourhoods
 from courtsight.llm.corpus import text_or_empty
-from courtsight.llm.exchange import exchange_classes, exchange_in_tasks, grouped_bigrams
+from courtsight.llm.exchange import class_bigrams, exchange_classes
+from courtsight.llm.exchange_sweeps import MAX_CLASSES, Exchange, leading_bigrams
 from courtsight.llm.lexicon import (
     MAX_COMMON_WORDS,
     Words,
@@ -37,6 +38,9 @@ from courtsight.llm.parameters import read_parameters, write_parameters
 from courtsight.llm.scratch import COMPRESSION, store, workspace
 from courtsight.sources.folders import Folder
 
+# The classes of at most this many units, the commonest, are collected and sent to every task.
+MAX_LISTED_UNITS = 1 << 23
+
 _ENDING_CHARS = 3
 _BOUNDARY, _OTHER, _FIRST_ENDING = range(3)
 # The low bits of `monotonically_increasing_id`, which count the rows of one partition.
@@ -89,6 +93,12 @@ class Units:
         vocabulary = vocabulary.withColumn("unit", F.col("unit").cast("int"))
         return cls(store(vocabulary, "vocabulary"), listed, offsets[-1])
 
+    def merged_by_class(self, classes: DataFrame, first: int, n_classes: int) -> Units:
+        """With the units from `first` on replaced by one for each of their `classes`."""
+        merged = self.vocabulary.join(classes, "unit").withColumn("unit", first + F.col("value"))
+        vocabulary = self.vocabulary.where(F.col("unit") < first).unionByName(merged.drop("value"))
+        return Units(store(vocabulary, "vocabulary"), self.endings, first + n_classes)
+
     def of(self, words: pa.Array) -> np.ndarray:
         """The unit of each of a few words, which follows from its spelling if it was never seen."""
         asked = self.vocabulary.sparkSession.createDataFrame(pa.table({"word": words}))
@@ -145,7 +155,7 @@ class Units:
             F.sum(F.log10(F.col("count") + smoothing)).alias("rare_log_count"),
         )
         sums = (f"{name} + coalesce(rare_{name}, 0) AS {name}" for name in ("known", "log_count"))
-        joined = partial.join(rest.hint("shuffle_hash"), "row", "left")
+        joined = partial.join(rest, "row", "left")
         return joined.selectExpr("doc_id", *sums, "text", "rare")
 
 
@@ -192,13 +202,17 @@ class ClassModel:
         endings: int = 512,
         smoothing: float = 0.1,
         tolerance: float = 1e-3,
+        max_listed_units: int = MAX_LISTED_UNITS,
     ) -> ClassModel:
         """Learn from every whole text. An empty table gives a uniform model.
 
         The `frequent_words` are clustered first, only to give the exchange of all units a start.
         That goes on until the moves that are left promise, in sum, to lower the training perplexity
-        by no more than the share `tolerance`; with 0, until no single move helps.
+        by no more than the share `tolerance`; with 0, until no single move helps. Units beyond
+        `max_listed_units` keep their classes in a table, which changes no result.
         """
+        if classes > MAX_CLASSES:
+            raise ValueError(f"there can be at most {MAX_CLASSES} classes")
         spark = docs.sparkSession
         with workspace(spark, "bigrams") as scratch:
             with workspace(spark, "words") as early:
@@ -209,14 +223,24 @@ class ClassModel:
                 encoded = units.encode(texts, smoothing, MAX_COMMON_WORDS, early)
                 pairs = count_pairs(encoded.select("text", "rare"), _pairs, tokens)
                 pairs = store(pairs, "pairs", scratch)
-            neighbours = store(neighbourhoods(pairs, tokens), "neighbours", scratch)
-
-            groups = min(units.size, _FIRST_ENDING + len(units.endings) + frequent_words + 1)
-            group = np.full(units.size, groups - 1, np.min_scalar_type(groups))
-            group[:groups] = np.arange(groups)
-            start = exchange_classes(grouped_bigrams(pairs, group, groups), classes)
-            start = start.astype(np.min_scalar_type(classes))[group]
-            assigned, transitions = exchange_in_tasks(pairs, neighbours, start, classes, tolerance)
+            first_word = _FIRST_ENDING + len(units.endings)
+            hot_units = min(units.size, first_word + hot_words(tokens))
+            neighbours = store(neighbourhoods(pairs, tokens, hot_units), "neighbours", scratch)
+
+            bigrams = leading_bigrams(pairs, min(units.size, first_word + frequent_words + 1))
+            start = exchange_classes(bigrams, classes).astype(np.int32)
+            listed = min(units.size, max(max_listed_units, hot_units, len(start)))
+            rest = spark.range(listed, units.size).selectExpr("int(id) unit", f"{start[-1]} value")
+            first = start.take(np.arange(listed), mode="clip")
+            (assigned, rest), transitions = Exchange(pairs, neighbours, hot_units, scratch).run(
+                UnitValues(first, rest if listed < units.size else None),
+                class_bigrams(bigrams, start, classes),
+                tolerance,
+            )
+            if rest is not None:
+                units = units.merged_by_class(rest, listed, classes)
+                assigned = np.append(assigned, np.arange(classes))
+        assigned = assigned.astype(np.min_scalar_type(classes))
 
         def add_types(total: np.ndarray, batch: pa.RecordBatch) -> None:
             total += np.bincount(assigned[batch["unit"].to_numpy()], minlength=classes)
@@ -267,7 +291,8 @@ class ClassModel:
 
         Scores are log10 probabilities of the whole text; the last is that of a unigram model with
         the same smoothing, for comparison. A null or empty text is the end token alone. Repeated
-        rows and null ids each get their own row, and further columns are ignored.
+        rows and null ids each get their own row, a very long text is scored whole, and further
+        columns are ignored.
         """
         step_scores = np.log10(self.transition_probabilities() / self.emission_totals())
         classes = self.classes

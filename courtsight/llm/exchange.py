@@ -1,59 +1,13 @@
-"""Exchange clustering (Kneser and Ney, 1993) of the units of a table of bigram counts."""
+"""The arithmetic of exchange clustering (Kneser and Ney, 1993): what moving a unit would gain."""
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from courtsight.llm.batches import Batches, sum_arrays
-from courtsight.llm.bigrams import entries
-
-_UNITS_AT_ONCE = 512
 # Most counts of neighbours are this small, and their gains are summed by matrix products.
 _SMALL_COUNT = 3
 
 
-def exchange_in_tasks(
-    pairs: DataFrame, neighbours: DataFrame, assigned: np.ndarray, classes: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Improve the `assigned` class of every unit; returns the classes and their bigram counts.
-
-    The tables are those of `bigrams`, and stay in Spark. In each sweep, tasks get the counts by
-    class and each unit's class, and find every unit's best move. Moves that are made together can
-    spoil each other, so they are thinned out until the likelihood does rise. It ends when all
-    moves that are left promise no more than `tolerance` of log-likelihood per token in sum.
-    """
-    counts = grouped_bigrams(pairs, assigned, classes)
-    while True:
-        units, targets, gains = _proposed_moves(neighbours, assigned, counts)
-        if gains.sum() <= tolerance * counts.sum():
-            return assigned, counts
-        while True:
-            moved = assigned.copy()
-            moved[units] = targets
-            recounted = grouped_bigrams(pairs, moved, classes)
-            if len(units) == 1 or _likelihood(recounted) - _likelihood(counts) > gains.sum() / 10:
-                break
-            units, targets, gains = units[::2], targets[::2], gains[::2]
-        assigned, counts = moved, recounted
-
-
-def grouped_bigrams(pairs: DataFrame, assigned: np.ndarray, groups: int) -> np.ndarray:
-    """A table of pairs summed by the group that each unit is `assigned` to."""
-    shared = pairs.sparkSession.sparkContext.broadcast(assigned)
-
-    def add_pairs(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for first, _, second, counts in entries(batch):
-            cells = shared.value[first].astype(int) * groups + shared.value[second]
-            np.add.at(total.ravel(), cells, counts.astype(float))
-
-    try:
-        return sum_arrays(pairs, add_pairs, (groups, groups))
-    finally:
-        shared.destroy()
-
-
 def exchange_classes(bigrams: np.ndarray, classes: int) -> np.ndarray:
     """A class for each unit, such that no single move makes the class bigram model likelier.
 
@@ -94,41 +48,7 @@ def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np
     return membership.T @ bigrams @ membership
 
 
-def _proposed_moves(
-    neighbours: DataFrame, assigned: np.ndarray, counts: np.ndarray
-) -> list[np.ndarray]:
-    """The units that would gain by moving alone, their best classes and gains, largest first."""
-    shared, classes = neighbours.sparkSession.sparkContext.broadcast(assigned), len(counts)
-    # A gain below this may be numerical noise.
-    least_gain = 1e-12 * _n_log_n(counts.sum())
-
-    def best_moves(batches: Batches) -> Batches:
-        for owners, sides, others, weights in (part for rows in batches for part in entries(rows)):
-            is_first = np.diff(owners, prepend=-1) != 0
-            bounds = np.append(np.flatnonzero(is_first), len(owners))
-            number = (np.cumsum(is_first) - 1) % _UNITS_AT_ONCE
-            cells = (2 * number + sides) * classes + shared.value[others]
-            for first in range(0, len(bounds) - 1, _UNITS_AT_ONCE):
-                starts = bounds[first : first + _UNITS_AT_ONCE + 1]
-                units, run = owners[starts[:-1]], slice(starts[0], starts[-1])
-                around = np.bincount(cells[run], weights[run], len(units) * 2 * classes)
-                own = run.start + np.flatnonzero(owners[run] == others[run])
-                loops = np.bincount(number[own], weights[own], len(units)) / 2
-                around = around.reshape(len(units), -1)
-                gains = _move_gains(counts, around, loops, shared.value[units])[:, 1:]
-                best, gain = 1 + gains.argmax(axis=1), gains.max(axis=1)
-                moves = {"unit": units.astype("i4"), "target": best.astype("i4"), "gain": gain}
-                yield pa.record_batch(moves).filter((gain > least_gain) & (units > 0))
-
-    try:
-        moves = neighbours.mapInArrow(best_moves, "unit int, target int, gain double").toArrow()
-    finally:
-        shared.destroy()
-    moves = moves.sort_by([("gain", "descending"), ("unit", "ascending")])
-    return [column.to_numpy() for column in moves]
-
-
-def _move_gains(
+def move_gains(
     counts: np.ndarray, around: np.ndarray, loops: np.ndarray, old: np.ndarray
 ) -> np.ndarray:
     """At [u, c]: the log-likelihood gained if unit u alone moves from its `old` class to c.
@@ -177,7 +97,8 @@ def _move_gains(
     return gains
 
 
-def _likelihood(counts: np.ndarray) -> float:
+def likelihood(counts: np.ndarray) -> float:
+    """The log-likelihood of a class bigram model, up to a term that no move changes."""
     return _n_log_n(counts).sum() - 2 * _n_log_n(counts.sum(axis=0)).sum()
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from courtsight.llm import bigrams as bigram_tables
 from courtsight.llm.class_model import ClassModel
 from courtsight.llm.exchange import class_bigrams, exchange_classes
 from courtsight.llm.queries import language_model_scores
@@ -87,6 +88,17 @@ def test_no_move_of_any_repeated_word_improves_a_fitted_model(spark):
             assert likelihood(bigrams, moved, 4) <= likelihood(bigrams, model.classes, 4) + 1e-6
 
 
+def test_spread_out_words_and_classes_in_a_table_give_the_same_model(spark, monkeypatch):
+    chains = np.random.default_rng(1).zipf(1.2, (30, 30)) % 40
+    docs = documents(spark, numbered(" ".join(f"w{n}" for n in chain) for chain in chains))
+    wanted = ClassModel.fit(docs, 5, frequent_words=2, tolerance=0.01)
+    monkeypatch.setattr(bigram_tables, "_PAIRS_PER_BUCKET", 150)
+    found = ClassModel.fit(docs, 5, frequent_words=2, tolerance=0.01, max_listed_units=12)
+    assert len(found.classes) == 12 + 5 < len(wanted.classes)
+    np.testing.assert_array_equal(found.transitions, wanted.transitions)
+    assert rows_of(found.score(docs)) == rows_of(wanted.score(docs))
+
+
 def test_odd_rows_score_as_the_sum_over_their_tokens_by_either_route(spark):
     model = ClassModel.fit(documents(spark, ODD_DOCS[:-2]), 5, frequent_words=20, endings=10)
     counts = Counter(token for doc in ODD_DOCS[:-2] for token in tokens_of(doc.text))
