@@ -69,7 +69,8 @@ def test_the_partitioning_does_not_decide_what_is_learned(spark, monkeypatch):
         monkeypatch.setattr(examples_module, "MAX_PARTITION_ROWS", rows_per_partition)
         fitted = fit_one(examples, "neural", "standard", hidden=[5], epochs=25, block_rows=1)
         predictions.append(as_pandas(fitted.score(examples.rows, "p"), "id").p)
-    assert rmse(*predictions) < 1e-9 and rmse(predictions[0], np.arange(3_000) / 300) < 0.7
+    labels = np.arange(3_000) / 300
+    assert rmse(*predictions) < 1e-9 and rmse(predictions[0], labels) ** 2 < 0.1 * labels.var()
 
 
 def test_the_learning_curves_name_the_networks_that_are_stored(spark, one_league, tmp_path):

@@ -181,8 +181,8 @@ def test_a_regression_leaderboard_measures_every_pair(spark, one_league, search_
 
     other_labels = F.expr(f"if(season = {rows.season.max()}, -{task.label}, {task.label})")
     relabelled = Examples.of(task, examples.rows.withColumn(task.label, other_labels))
-    empty_store = ModelStore(Outputs(spark))
-    (again,) = train_missing(relabelled, [Pair("ridge", "None")], empty_store).values()
+    empty_store, space = ModelStore(Outputs(spark)), SearchSpace(**SMALL)
+    (again,) = train_missing(relabelled, [Pair("ridge", "None")], empty_store, space).values()
     assert again.result["best_params"] == ridge.best_params and again.result["rmse"] != ridge.rmse
     assert again.result["best_score"] == pytest.approx(ridge.best_score)
 
