@@ -8,7 +8,7 @@ import os
 import re
 import struct
 from collections.abc import Callable
-from functools import lru_cache
+from itertools import accumulate, islice
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +19,13 @@ from tokenizers import Tokenizer
 
 from courtsight.llm.batches import content_of, text_slices
 from courtsight.llm.corpus import text_bytes, tokenizer_file
+from courtsight.runtime import broadcast
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Ids are kept as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-# An encoder forgets its words once they take this much memory, at so much each besides their text.
+# An encoder forgets words once they take this much memory, at so much each besides their text.
 _MAX_REMEMBERED_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 140
 # A pattern that drops white space, and splits between letters, single digits and other characters.
@@ -56,9 +57,14 @@ class Encoder:
         self._by_word = _never_merges_words(self._tokenizer)
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._specials = [re.compile(re.escape(token.content.encode())) for token in added]
-        self._remembered: dict[str, bytes] = {}
+        self._arguments = (definition, specials_as_text)
+        self._recurring: dict[str, bytes] = {}
+        self._met_once: dict[str, bytes] = {}
         self._remembered_bytes = 0
 
+    def __reduce__(self) -> tuple:
+        return type(self), self._arguments
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of n non-null `texts` end to end, and the n + 1 positions that bound them."""
         data, bounds = content_of(texts)
@@ -66,37 +72,54 @@ class Encoder:
         words = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        distinct_ids = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct_ids = pa.array(self._ids_of(distinct), pa.large_binary())
         ids, word_bounds = content_of(distinct_ids.take(words.indices))
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
-        known = self._remembered
-        ids = [known.get(word) or known.setdefault(word, self._new_ids(word)) for word in words]
+        ids = list(map(self._recurring.get, words))
+        for number in [number for number, known in enumerate(ids) if known is None]:
+            word = words[number]
+            if word in self._met_once:
+                ids[number] = self._recurring[word] = self._met_once.pop(word)
+            else:
+                ids[number] = self._met_once[word] = self._new_ids(word)
+                self._remembered_bytes += _BYTES_PER_ENTRY + len(word) + len(ids[number])
         if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
+            self._forget()
         return ids
 
+    def _forget(self) -> None:
+        """Make room. The words that recurred soonest are the commonest, and stay."""
+        sizes = (_BYTES_PER_ENTRY + len(word) + len(ids) for word, ids in self._recurring.items())
+        totals = [total for total in accumulate(sizes) if total < 0.7 * _MAX_REMEMBERED_BYTES]
+        self._recurring = dict(islice(self._recurring.items(), len(totals)))
+        self._met_once, self._remembered_bytes = {}, max(totals, default=0)
+
     def _new_ids(self, word: str) -> bytes:
         if self._by_word and _PLAIN_WORD.fullmatch(word):
             # The pattern would leave it whole, and asking the model directly is far cheaper.
             if self._normalizer is not None:
-                word = (word if word.islower() else self._normalizer.normalize_str(word)).lstrip()
+                by_rule = word.isascii() or word.islower()
+                word = (word.lower() if by_rule else self._normalizer.normalize_str(word)).lstrip()
             spelled = codecs.charmap_decode(word.encode(), "strict", _BYTE_ALPHABET)[0]
             ids = [token.id for token in self._model.tokenize(spelled)]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        self._remembered_bytes += _BYTES_PER_ENTRY + len(word) + ID_TYPE.itemsize * len(ids)
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def encoder_factory(
     spark: SparkSession, vocabulary: str | None = None, specials_as_text: bool = False
 ) -> Callable[[], Encoder]:
-    """A function with which a task gets its `Encoder`. Executors need no copy of the file."""
+    """A function with which a task gets its `Encoder`. Executors need no copy of the file.
+
+    The tasks of one Python worker share the encoder and its words, until it turns to other work.
+    """
     path = Path(vocabulary or tokenizer_file(DEFAULT_VOCABULARY))
-    definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    return lambda: _worker_encoder(definition.value, specials_as_text)
+    shared = broadcast(spark, Encoder(path.read_text(encoding="utf-8"), specials_as_text))
+    return lambda: shared.value
 
 
 def encoded_length(spark: SparkSession, vocabulary: str | None = None) -> Column:
@@ -113,12 +136,6 @@ def encoded_length(spark: SparkSession, vocabulary: str | None = None) -> Column
     return count_ids(text_bytes())
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str, specials_as_text: bool) -> Encoder:
-    """One encoder for all the tasks of a Python worker, so that they share its remembered words."""
-    return Encoder(definition, specials_as_text)
-
-
 def _never_merges_words(tokenizer: Tokenizer) -> bool:
     """Whether texts are split in one of the two ways for which `_word_cuts` is safe.
 

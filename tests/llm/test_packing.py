@@ -146,7 +146,6 @@ def test_the_name_of_a_special_token_can_be_read_as_text(spark):
 def test_an_encoder_forgets_words_by_their_size(monkeypatch):
     monkeypatch.setattr(tokenizer, "_MAX_REMEMBERED_BYTES", 10_000)
     encoder = Encoder(Path(tokenizer_file(DEFAULT_VOCABULARY)).read_text(encoding="utf-8"))
-    encoder.encode(pa.array(["a few words"]))
-    assert len(encoder._remembered) == 3
-    encoder.encode(pa.array(["x" * 10_000]))
-    assert not encoder._remembered
+    for text in ("a few words", "a few more", "x" * 10_000):
+        encoder.encode(pa.array([text]))
+    assert (list(encoder._recurring), encoder._met_once) == (["a", " few"], {})
