@@ -1,8 +1,8 @@
 """A corpus as sequences of word ids, in which only the words that are frequent enough have one.
 
 Texts get A to Z in lower case, and are split into pieces at punctuation and line ends, and those
-into words at spaces and tabs. The vocabulary stays a table however large it is: each chunk of texts
-lists its distinct words once, and only those lists are joined to it, so no word is a hot key.
+into words at spaces and tabs. Each chunk of texts lists its distinct words once. Only those lists
+are counted, and looked up in a small vocabulary or joined to a large one, so no word is a hot key.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtsight.llm.batches import Batches, content_of, text_slices
+from courtsight.llm.lexicon import positions_in
 from courtsight.llm.scratch import store, workspace
 from courtsight.sources.folders import Folder
 
@@ -24,6 +25,8 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORD_ENDS = b" \t"
 # What stands between two pieces, and in place of a word without an id.
 GAP = 0
+# A vocabulary of at most this many bytes is broadcast.
+MAX_BROADCAST_BYTES = 32 << 20
 
 _INSIDE, _AFTER_WORD, _AFTER_PIECE = range(3)
 _BYTE_KINDS = bytes(
@@ -32,6 +35,8 @@ _BYTE_KINDS = bytes(
 )
 # Ids are handed out in groups of about this many words.
 _WORDS_PER_GROUP = 20_000
+_BYTES_PER_WORD = 16
+_SEQUENCE_COLUMNS = "ids binary, kind string"
 _CHUNK_COLUMNS = "group string, words array<binary>, counts array<long>, codes binary"
 
 
@@ -64,15 +69,11 @@ class WordIds:
             counted = counted.agg(F.sum("counts").alias("count"))
             frequent = store(counted.where(F.col("count") >= min_count), "frequent", early)
             vocabulary = store(_numbered(frequent), "vocabulary", scratch)
-
-            listed = chunks.select("chunk", "group", F.posexplode("words").alias("code", "word"))
-            known = listed.join(vocabulary, ["group", "word"]).groupBy("chunk")
-            known = known.agg(F.collect_list(F.struct("code", "id")).alias("known"))
-            coded = chunks.join(store(known, "known", early), "chunk").select("codes", "known")
-            sequences = coded.mapInArrow(_sequences, "ids binary, kind string")
-            sequences = store(sequences, "sequences", scratch)
-        greatest = vocabulary.agg(F.max("id")).first()[0] or 1
-        return cls(totals, vocabulary, sequences, greatest.bit_length())
+            size = f"sum(octet_length(word) + octet_length(group) + {_BYTES_PER_WORD})"
+            size, greatest = vocabulary.selectExpr(size, "max(id)").first()
+            with_ids = _looked_up if (size or 0) <= MAX_BROADCAST_BYTES else _joined
+            sequences = store(with_ids(chunks, vocabulary), "sequences", scratch)
+        return cls(totals, vocabulary, sequences, (greatest or 1).bit_length())
 
 
 def read_sequences(batches: Batches) -> Iterator[np.ndarray]:
@@ -122,11 +123,39 @@ def _numbered(words: DataFrame) -> DataFrame:
     return words.withColumn("id", (place - 1).cast("long") * groups + lot + 1)
 
 
-def _sequences(batches: Batches) -> Batches:
-    for batch in batches:
-        for packed, known in zip(batch["codes"], batch["known"]):
-            codes = np.frombuffer(packed.as_py(), np.int32)
-            places, ids = (column.to_numpy() for column in known.values.flatten())
-            id_of = np.full(codes.max() + 1, GAP, np.min_scalar_type(ids.max()))
-            id_of[places + 1] = ids
-            yield pa.record_batch({"ids": [id_of[codes].tobytes()], "kind": [id_of.dtype.str]})
+def _looked_up(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    listed = vocabulary.select("group", "word", "id").toArrow().group_by("group")
+    listed = listed.aggregate([("word", "list"), ("id", "list")])
+    shared = chunks.sparkSession.sparkContext.broadcast(listed)
+
+    def sequences(batches: Batches) -> Batches:
+        for batch in batches:
+            known = shared.value.take(pc.index_in(batch["group"], shared.value["group"]))
+            rows = zip(batch["codes"], batch["words"], known["word_list"], known["id_list"])
+            for codes, words, frequent, ids in rows:
+                if frequent.is_valid:
+                    places = positions_in(frequent.values, words.values)
+                    yield _sequence(codes, places[places >= 0], ids.values.to_numpy()[places >= 0])
+
+    return chunks.select("group", "words", "codes").mapInArrow(sequences, _SEQUENCE_COLUMNS)
+
+
+def _joined(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    def sequences(batches: Batches) -> Batches:
+        for batch in batches:
+            for codes, known in zip(batch["codes"], batch["known"]):
+                yield _sequence(codes, *(column.to_numpy() for column in known.values.flatten()))
+
+    listed = chunks.select("chunk", "group", F.posexplode("words").alias("place", "word"))
+    found = listed.join(vocabulary, ["group", "word"]).groupBy("chunk")
+    found = found.agg(F.collect_list(F.struct("place", "id")).alias("known"))
+    coded = chunks.join(found, "chunk").select("codes", "known")
+    return coded.mapInArrow(sequences, _SEQUENCE_COLUMNS)
+
+
+def _sequence(packed: pa.BinaryScalar, places: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """A chunk's codes as ids, given those of the words at some `places` of its list."""
+    codes = np.frombuffer(packed.as_py(), np.int32)
+    id_of = np.full(codes.max() + 1, GAP, np.min_scalar_type(ids.max(initial=GAP)))
+    id_of[places + 1] = ids
+    return pa.record_batch({"ids": [id_of[codes].tobytes()], "kind": [id_of.dtype.str]})

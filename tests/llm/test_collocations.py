@@ -85,10 +85,11 @@ def test_the_job_matches_its_sql(spark, ten_leagues, tmp_path):
     assert_same_rows(phrase_collocations(spark, corpus), wanted)
 
 
-def test_many_rounds_and_a_full_sieve_change_nothing(spark, monkeypatch):
+def test_many_rounds_a_full_sieve_and_a_joined_vocabulary_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(quotient_filter, "SPLIT_BITS", 2)
     monkeypatch.setattr(collocations, "MAX_SIEVE_BITS", 6)
     monkeypatch.setattr(word_ids, "_WORDS_PER_GROUP", 20)
+    monkeypatch.setattr(word_ids, "MAX_BROADCAST_BYTES", 0)
     counted = count_phrases(documents(spark, tangled_docs()), min_count=4, filter_keys=500)
     for percent, top in ((100, 10_000), (60, 25)):
         found = rows_of(best_phrases(score_phrases(counted, percent), top))
