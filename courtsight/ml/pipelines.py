@@ -6,6 +6,8 @@ needs to know, and `Scaler` can precede any estimator in a `Pipeline`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml import Model as FittedStage
 from pyspark.ml.feature import SQLTransformer
@@ -97,7 +99,8 @@ def as_pipeline(forecaster: Forecaster, output: str = "prediction") -> PipelineM
 def _stages(model: Model, scaling: Scaling, output: str) -> list[Transformer]:
     if isinstance(model, FormulaModel):
         scaled = scaling.working_columns
-        return [ScalerModel.of(scaling, outputCols=scaled), _sql(scaled, model.formula(scaled), output)]
+        result = _sql(scaled, model.formula(scaled), output)
+        return [ScalerModel.of(scaling, outputCols=scaled), result]
     if isinstance(model, MllibModel):
         columns = {"inputCols": list(scaling.columns), "workingCols": model.working_columns}
         result = ModelOutput(outputCol=output, classValues=list(model.class_values), **columns)
@@ -110,6 +113,6 @@ def _stages(model: Model, scaling: Scaling, output: str) -> list[Transformer]:
     raise TypeError(f"a {type(model).__name__} model is a table, and cannot be a pipeline stage")
 
 
-def _sql(used: list[str], formula: str, output: str) -> SQLTransformer:
+def _sql(used: Sequence[str], formula: str, output: str) -> SQLTransformer:
     statement = f"SELECT * EXCEPT ({', '.join(used)}), {formula} AS {output} FROM __THIS__"
     return SQLTransformer(statement=statement)

@@ -35,6 +35,8 @@ MAX_WALKED_DEPTH = 12
 MAX_SHALLOW_DEPTH = 8
 GROVES = 8
 BOOSTED_TREES = 50
+# Boosting makes hundreds of short passes, in which fewer rows than this are not worth a task.
+_MIN_BOOSTED_ROWS = 20_000
 
 
 class Stage(NamedTuple):
@@ -119,7 +121,8 @@ def fit_boosting(
     ensure_checkpoint_folder(examples.rows.sparkSession)
     # MLlib fits each tree to the slope of the squared error, which is twice the residual.
     boosting = GBTRegressor(maxIter=trees, stepSize=rate / 2, maxDepth=depth, seed=seed)
-    return _grow([boosting], examples, scalings, seed)
+    partitions = min(examples.partitions, math.ceil(examples.size / _MIN_BOOSTED_ROWS))
+    return _grow([boosting], examples, scalings, seed, partitions)
 
 
 def boosting_stages(
