@@ -7,7 +7,7 @@ match with each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtsight.llm.batches import Batches, per_row, text_slices, whole_groups
-from courtsight.llm.corpus import add_facts, document_key, look_up, lot, text_bytes
+from courtsight.llm.corpus import add_facts, document_key, look_up, lot, text_bytes, unused_name
 from courtsight.llm.scratch import store, workspace
-from courtsight.llm.short_passages import repeated_short_passages
+from courtsight.llm.short_passages import WORD_BYTES, dense_stretches, word_edges
 from courtsight.llm.suffix_index import MIN_LENGTH, SuffixIndex
 from courtsight.llm.suffixes import sample_suffixes
 from courtsight.sources.folders import Folder
@@ -29,6 +29,8 @@ MAX_COMPARED = 512
 # Each split leaves a window this many times fewer suffixes to choose from.
 _NARROWING = 20
 _CONTEXTS_AT_ONCE = 512
+# Short words differ little, so suffixes of hashed words match by sixteen of them.
+_SHORT_DEPTH = 16 * WORD_BYTES
 
 
 def remove_repeats(
@@ -46,7 +48,8 @@ def remove_repeats(
     With `min_words`, a repeated passage of so many words goes too, however few bytes it has.
 
     Null, empty and short texts lose nothing. Repeated rows are copies, and so lose everything if
-    they are long enough. Null ids and other columns are kept.
+    they are long enough. A very long text is searched whole, with a span for each sampled suffix
+    and not for each window. Null ids and other columns are kept.
     """
     spark = docs.sparkSession
     batch_of_row = F.floor(lot("batch", 0, "doc_id") * batches)
@@ -56,7 +59,8 @@ def remove_repeats(
             index.add(docs.where(batch_of_row == batch))
         spans = repeated_spans(index, docs, max_compared=max_compared)
     if min_words is not None:
-        spans = spans.unionByName(repeated_short_passages(docs, min_words, min_length))
+        short = repeated_short_passages(docs, min_words, min_length)
+        spans = spans.unionByName(short, allowMissingColumns=True)
     return cut_spans(docs, spans)
 
 
@@ -74,6 +78,23 @@ def repeated_spans(
         return check.spans(texts, index.matches(since_batch), index.manifest.depth)
 
 
+def repeated_short_passages(docs: DataFrame, words: int, under_bytes: int) -> DataFrame:
+    """Ranges `in_words` that cover each repeated passage of so many `words` and `under_bytes`.
+
+    The white space between its words may differ.
+    """
+    min_length = words * WORD_BYTES
+    with workspace(docs.sparkSession, "short-passages") as scratch:
+        stretches = store(dense_stretches(docs, words, under_bytes), "dense", scratch)
+        check = _ExactCheck(min_length, MAX_COMPARED, scratch)
+        return check.search(stretches, min(_SHORT_DEPTH, min_length)).selectExpr(
+            "document",
+            f"(start + {WORD_BYTES - 1}) div {WORD_BYTES} AS start",
+            f"end div {WORD_BYTES} AS end",
+            "true AS in_words",
+        )
+
+
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add `spans` (the maximal removed runs, as `start` and `end`), `kept_bytes` and `kept_text`.
 
@@ -82,18 +103,22 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     runs_type = "array<struct<start: long, end: long>>"
     cut = per_row(_cut, f"runs {runs_type}, kept_bytes binary, kept_text string")
-    listed = spans.groupBy("document").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    in_words = F.expr("int(in_words <=> true)") if "in_words" in spans.columns else F.lit(0)
+    span = F.array("start", "end", in_words)
+    listed = spans.groupBy("document").agg(F.collect_set(span).alias("spans"))
 
-    def columns(facts: Column) -> dict[str, Column]:
-        touched = facts["spans"].isNotNull()
-        result = cut(F.when(touched, text_bytes()), facts["spans"])
-        return {
-            "spans": result["runs"],
-            "kept_bytes": F.coalesce(result["kept_bytes"], text_bytes()),
-            "kept_text": F.coalesce(result["kept_text"], F.col("text")),
-        }
+    def result_of(facts: Column) -> dict[str, Column]:
+        touched = F.when(facts["spans"].isNotNull(), text_bytes())
+        # Marked like this, the cut is not made a second time for a filter on its result.
+        return {name: cut.asNondeterministic()(touched, facts["spans"])}
 
-    return add_facts(docs, listed, columns)
+    name = unused_name(docs) + "cut"
+    columns = {
+        "spans": F.col(name)["runs"],
+        "kept_bytes": F.coalesce(F.col(name)["kept_bytes"], text_bytes()),
+        "kept_text": F.coalesce(F.col(name)["kept_text"], F.col("text")),
+    }
+    return add_facts(docs, listed, result_of).withColumns(columns).drop(name)
 
 
 class _ExactCheck:
@@ -137,7 +162,11 @@ class _ExactCheck:
         it ends when a prefix is a whole window.
         """
         depth = self._min_length - (self._min_length - depth) // _NARROWING
-        texts = crowded.select(F.struct("document", "start").alias("document"), "text")
+        return self.search(crowded, depth)
+
+    def search(self, pieces: DataFrame, depth: int) -> DataFrame:
+        """The ranges that repeat among pieces of `text`, each from a `start` of its `document`."""
+        texts = pieces.select(F.struct("document", "start").alias("document"), "text")
         suffixes = sample_suffixes(texts, self._min_length, depth)
         matches = suffixes.withColumn("match", F.xxhash64("prefix")).drop("prefix")
         return self.spans(texts, store(matches, "deeper", self._scratch), depth).selectExpr(
@@ -230,11 +259,13 @@ def _prefix_classes(strings: Sequence[bytes], lengths: np.ndarray) -> np.ndarray
     return classes.take(np.argsort(order), axis=1)
 
 
-def _cut(text: bytes | None, spans: Iterable[list[int]] | None) -> tuple:
+def _cut(text: bytes | None, spans: Sequence[list[int]] | None) -> tuple:
     if spans is None:
         return [], None, None
+    starts, ends = word_edges(text) if any(in_words for *_, in_words in spans) else ((), ())
+    ranges = ((starts[a], ends[b - 1]) if in_words else (a, b) for a, b, in_words in spans if a < b)
     runs, kept, position = [], [], 0
-    for start, end in sorted(spans):
+    for start, end in sorted(ranges):
         if runs and start <= position:
             start = runs.pop()[0]
         else:

@@ -1,13 +1,13 @@
-"""Repeated passages that have many words, but too few bytes for a suffix index to find them.
+"""Passages that have many words, but too few bytes for a search by bytes to find them.
 
-A word is a run of characters other than ASCII white space. Few passages of prose are that short, so
-each of them can be listed and counted.
+A word is a run of characters other than ASCII white space. Little of any prose is that dense. Where
+it is, every word is replaced by a hash of fixed width. A passage of so many words then has a fixed
+number of bytes, and can be searched like any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,47 +15,49 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from courtsight.llm.batches import Batches
-from courtsight.llm.corpus import document_key, look_up, text_bytes
-from courtsight.llm.scratch import store, workspace
+from courtsight.llm.batches import Batches, text_slices
+from courtsight.llm.corpus import document_key, text_bytes
+
+WORD_BYTES = 8
 
-_ROWS_AT_ONCE = 20_000
 _IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 
 
-def repeated_short_passages(docs: DataFrame, words: int, under_bytes: int) -> DataFrame:
-    """Byte ranges (`document`, `start`, `end`) of so many whole `words` that occur twice or more.
+def dense_stretches(docs: DataFrame, words: int, under_bytes: int) -> DataFrame:
+    """The stretches that are covered by passages of so many `words` in fewer than `under_bytes`.
 
-    Only passages shorter than `under_bytes` are looked at. Equal ones have the same 128-bit digest.
+    Each has its `document`, its hashed words as `text`, and its `start` in the hashed document.
     """
-    added = StructType.fromDDL("start long, end long, digest binary")
 
-    def listed_passages(batches: Batches) -> Batches:
-        for batch in batches:
-            rows = (
-                (number, *passage)
+    def hashed_stretches(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            rows = [
+                (number, *stretch)
                 for number, text in enumerate(batch["text"])
-                for passage in _short_passages(text.as_py(), words, under_bytes)
-            )
-            while some := list(islice(rows, _ROWS_AT_ONCE)):
-                numbers, *columns = map(pa.array, zip(*some))
-                arrays = [batch["document"].take(numbers), *columns]
-                yield pa.record_batch(arrays, ["document", *added.names])
+                for stretch in _stretches(text.as_py(), words, under_bytes)
+            ]
+            if rows:
+                numbers, starts, texts = map(pa.array, zip(*rows))
+                owners = batch["document"].take(numbers)
+                yield pa.record_batch({"document": owners, "start": starts, "text": texts})
 
     texts = docs.select(document_key().alias("document"), text_bytes().alias("text"))
-    passages = texts.mapInArrow(listed_passages, StructType([texts.schema["document"], *added]))
-    with workspace(docs.sparkSession, "short-passages") as scratch:
-        passages = store(passages, "listed", scratch)
-        repeated = passages.groupBy("digest").count().where("count > 1").select("digest")
-        spans = look_up(passages, repeated, ["digest"], "left_semi").drop("digest")
-        return store(spans, "short-spans")
+    added = StructType.fromDDL("start long, text binary")
+    return texts.mapInArrow(hashed_stretches, StructType([texts.schema["document"], *added]))
 
 
-def _short_passages(text: bytes, words: int, under_bytes: int) -> Iterator[tuple[int, int, bytes]]:
+def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start, and where they end."""
     is_space = np.frombuffer((b" " + text + b" ").translate(_IS_SPACE), bool)
     edges = np.flatnonzero(is_space[1:] != is_space[:-1])
-    ends = edges[2 * words - 1 :: 2]
-    starts = edges[: 2 * len(ends) : 2]
-    short = ends - starts < under_bytes
-    for start, end in zip(starts[short].tolist(), ends[short].tolist()):
-        yield start, end, xxhash.xxh3_128_digest(text[start:end])
+    return edges[::2], edges[1::2]
+
+
+def _stretches(text: bytes, words: int, under_bytes: int) -> Iterator[tuple[int, bytes]]:
+    starts, ends = word_edges(text)
+    ends = ends[words - 1 :]
+    if (short := np.flatnonzero(ends - starts[: len(ends)] < under_bytes)).size:
+        for overlapping in np.split(short, np.flatnonzero(np.diff(short) > words) + 1):
+            first, last = overlapping[[0, -1]].tolist()
+            stretch = text[starts[first] : ends[last]]
+            yield first * WORD_BYTES, b"".join(map(xxhash.xxh3_64_digest, stretch.split()))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from string import ascii_letters
 
 import pandas as pd
 import pytest
 
 import corpus_pipeline
-from courtsight.llm import queries
+from courtsight.llm import queries, repeats
 from courtsight.llm.__main__ import main
 from courtsight.llm.corpus import DOCUMENT_TYPES, look_up
+from courtsight.llm.short_passages import dense_stretches
+from courtsight.llm.suffixes import sample_suffixes
 from tests.helpers import plan_of, rows_of, settings
 from tests.llm.helpers import ODD_DOCS, Doc, documents, given_documents, numbered, write_corpus
 
@@ -72,6 +76,26 @@ def test_a_passage_of_over_fifty_words_goes_however_short_they_are(spark):
     assert left == [(0, "école "), (1, "\nend"), *enumerate(kept, 3)]
 
 
+def test_a_hot_short_passage_and_a_megabyte_of_short_words_are_cut_exactly_and_once(spark):
+    chance = random.Random(0)
+    digits = [str(chance.randrange(10)) for _ in range(520_000)]
+    hot, long = digits[:55], digits[20_000:]
+    texts = [[f"a{n}", *digits[100 + 9 * n :][: n % 9], *hot[n % 7 :], f"z{n}"] for n in range(900)]
+    texts += [[*long, "and", *long[5_000:5_051], "and", *long[9_000:9_050]], ["0"] * 300]
+    windows = [[" ".join(words[n : n + 51]) for n in range(len(words) - 50)] for words in texts]
+    counts, wanted = Counter(window for own in windows for window in own), []
+    for words, own in zip(texts, windows):
+        gone = {n + k for n, window in enumerate(own) if counts[window] > 1 for k in range(51)}
+        wanted.append([word for n, word in enumerate(words) if n not in gone])
+
+    docs = documents(spark, numbered(map(" ".join, texts)))
+    spans = repeats.repeated_short_passages(docs, 51, 250)
+    cut = repeats.cut_spans(docs, spans).where("kept_text IS NOT NULL")
+    assert [text.split() for _, text in rows_of(cut, "doc_id", "kept_text")] == wanted
+    assert plan_of(cut).count("ArrowEvalPython") == 1
+    assert sample_suffixes(dense_stretches(docs, 51, 250), 408, 128).count() < len(long) / 8
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -92,6 +116,21 @@ def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, one_league, tmp_path, monkeypatch):
+    begun = []
+
+    def halve(spark, docs, data_dir):
+        begun.append(docs.count())
+        assert len(begun) != 2, "stopped"
+        return docs.where(f"doc_id < {begun[-1] // 2}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    with pytest.raises(AssertionError, match="stopped"):
+        corpus_pipeline.run(spark, one_league, str(tmp_path))
+    assert corpus_pipeline.run(spark, one_league, str(tmp_path)).count() == 50
+    assert begun == [200, 100, 100]
+
+
 def test_a_look_up_splits_a_hot_key_even_between_aggregates(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("nullif(if(id % 2 = 0, 0, id), -1) key", "id")
     as_on_large_tables = {
