@@ -194,17 +194,26 @@ class ClassModel:
     smoothing: float
 
     @classmethod
-    def fit(
+    def fit(cls, docs: DataFrame, *settings, **named_settings) -> ClassModel:
+        """Learn from every whole text, with the settings of `fit_and_score`."""
+        texts = docs.select(F.lit(0).alias("doc_id"), "text")
+        return cls.fit_and_score(texts, F.lit(True), *settings, **named_settings)[0]
+
+    @classmethod
+    def fit_and_score(
         cls,
         docs: DataFrame,
+        is_training: Column,
         classes: int = 64,
         frequent_words: int = 1024,
         endings: int = 512,
         smoothing: float = 0.1,
         tolerance: float = 1e-3,
         max_listed_units: int = MAX_LISTED_UNITS,
-    ) -> ClassModel:
-        """Learn from every whole text. An empty table gives a uniform model.
+    ) -> tuple[ClassModel, DataFrame]:
+        """A model of the texts whose `doc_id` `is_training`, and the `score` of all under it.
+
+        Both come from one encoding of the texts. Without any training text, the model is uniform.
 
         The `frequent_words` are clustered first, only to give the exchange of all units a start.
         That goes on until the moves that are left promise, in sum, to lower the training perplexity
@@ -216,13 +225,12 @@ class ClassModel:
         spark = docs.sparkSession
         with workspace(spark, "bigrams") as scratch:
             with workspace(spark, "words") as early:
-                counted = store(count_words(docs, fold_case=True), "counts", early)
+                counted = store(count_words(docs.where(is_training), True), "counts", early)
                 tokens = counted.agg(F.sum("count")).first()[0] or 0
                 units = Units.number(counted, endings, early)
-                texts = docs.select(F.lit(0).alias("doc_id"), "text")
-                encoded = units.encode(texts, smoothing, MAX_COMMON_WORDS, early)
-                pairs = count_pairs(encoded.select("text", "rare"), _pairs, tokens)
-                pairs = store(pairs, "pairs", scratch)
+                encoded = store(units.encode(docs, smoothing, MAX_COMMON_WORDS, early), "encoded")
+            training = encoded.where(is_training).select("text", "rare")
+            pairs = store(count_pairs(training, _pairs, tokens), "pairs", scratch)
             first_word = _FIRST_ENDING + len(units.endings)
             hot_units = min(units.size, first_word + hot_words(tokens))
             neighbours = store(neighbourhoods(pairs, tokens, hot_units), "neighbours", scratch)
@@ -247,7 +255,8 @@ class ClassModel:
 
         types = sum_arrays(units.vocabulary.select("unit"), add_types, (classes,))
         types[_BOUNDARY] = transitions.any()
-        return cls(units, assigned, transitions, types, smoothing)
+        model = cls(units, assigned, transitions, types, smoothing)
+        return model, model._scores(encoded)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ClassModel:
@@ -294,6 +303,9 @@ class ClassModel:
         rows and null ids each get their own row, a very long text is scored whole, and further
         columns are ignored.
         """
+        return self._scores(self.units.encode(docs, self.smoothing, max_common_words))
+
+    def _scores(self, encoded: DataFrame) -> DataFrame:
         step_scores = np.log10(self.transition_probabilities() / self.emission_totals())
         classes = self.classes
 
@@ -305,7 +317,6 @@ class ClassModel:
                 sums = sums.append_column("n_words", pa.array(np.bincount(owners) - 1))
                 yield sums.append_column("by_class", pa.array(by_class))
 
-        encoded = self.units.encode(docs, self.smoothing, max_common_words)
         added = StructType.fromDDL("n_words long, by_class double")
         schema = StructType([*encoded.drop("text", "rare").schema, *added])
         sums = encoded.mapInArrow(class_scores, schema)

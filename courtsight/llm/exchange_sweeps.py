@@ -208,7 +208,7 @@ def _class_at(states: np.ndarray, level: np.ndarray | int) -> np.ndarray:
 
 
 def _moved(proposed: UnitValues, level: int) -> UnitValues:
-    """The states after the choice of a level. All units that proposed a move are left on level 1."""
+    """The states after the choice of a level. Units that proposed a move are left on level 1."""
     first, rest = proposed
     if rest is not None:
         chosen = f"if(value >= {level * _LEVEL}, value div {MAX_CLASSES}, value) % {MAX_CLASSES}"

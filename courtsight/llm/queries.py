@@ -88,8 +88,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a class model that never saw a held-out tenth."""
     docs, held_out = read_documents(spark, data_dir), in_fold(0, 10)
-    model = ClassModel.fit(docs.where(~held_out))
-    return model.score(docs).select(
+    model, scores = ClassModel.fit_and_score(docs, ~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
