@@ -4,6 +4,7 @@ They take a DataFrame of documents with the columns `doc_id` and `text`, and sha
 
 - Every row is a document. A null text is an empty one, and a null id is carried like any other.
 - A repeated row is a copy: it counts again in every statistic, and gets the same result again.
+- A very long text is read whole by one task, and gets one result like any other.
 - An empty table gives an empty result with the usual columns.
 - Further columns never disturb an operator. One that has the name of a result is replaced by it.
 

@@ -212,7 +212,7 @@ def _tempered_shares(rows: DataFrame, value: Column, exponent: float) -> DataFra
 
 
 def _rake_in_memory(cells: DataFrame, dimensions: range, token_share: float) -> DataFrame:
-    """Each `cell` with its `_RAKED` figures, from `n_tokens` and a group and share per dimension."""
+    """Each `cell` and its `_RAKED` figures, from `n_tokens` and a group and share per dimension."""
     table = cells.toArrow().sort_by([(f"group{d}", "ascending") for d in dimensions])
     codes, shares = [], []
     for d in dimensions:
