@@ -46,7 +46,8 @@ def stack_tables(
         parts.append(rows.select(*place, as_vector(columns).alias("vector")))
         first += len(columns)
     # A union ends a stretch of generated code, so it comes before the rows are multiplied.
-    cells = append_by_name(parts).selectExpr("first", "period", "posexplode(vector)")
+    # The outer form keeps Spark from computing each vector once more, to see whether it is empty.
+    cells = append_by_name(parts).selectExpr("first", "period", "posexplode_outer(vector)")
     filled = cells.where("col IS NOT NULL AND NOT isnan(col)")
     return filled.selectExpr("first + pos AS series", "period", "col AS value")
 

@@ -16,7 +16,7 @@ from courtsight.plans import new_season
 from courtsight.plans.inputs import read_player_features
 from courtsight.runtime import materialize
 from courtsight.sources.schemas import STINT_KEY
-from courtsight.sources.tables import read_table
+from courtsight.sources.tables import read_table, stream_table
 from courtsight.streaming.stints import latest_form
 from tests.helpers import heavy_above, plan_of, settings
 
@@ -51,9 +51,13 @@ def test_relational_jobs_force_no_broadcast_and_stay_in_the_jvm(spark, one_leagu
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|InArrow", plan)
 
 
-def test_a_career_is_cut_to_its_latest_stints_before_the_shuffle(spark, one_league):
-    stints = rated_stints(read_table(spark, one_league, "players_teams")).select(*STINT_KEY, "eff")
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(latest_form(stints)))
+def test_a_career_is_cut_to_its_latest_stints_before_the_shuffle(spark, one_league, tmp_path):
+    stints = rated_stints(stream_table(spark, one_league, "players_teams"))
+    writer = latest_form(stints.select(*STINT_KEY, "eff")).writeStream.trigger(availableNow=True)
+    query = writer.start(format="noop", outputMode="update", checkpointLocation=str(tmp_path))
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert re.search("WithState.*Exchange.*MapInPandas _latest_in_batches", plan, re.DOTALL)
 
 
 def test_top_lists_do_not_sort_the_table(spark, one_league):
