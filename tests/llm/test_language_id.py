@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import numpy as np
@@ -24,6 +25,52 @@ from tests.llm.helpers import (
 ALPHABETS = [("en", "etaoinshrdlu"), ("sr", "абвгдежз"), ("sr", "čćžšjkv")]
 
 
+def counted_one_by_one(text: str) -> np.ndarray:
+    data = b" " + b" ".join(re.findall(b"[a-z\x80-\xff]+", text.lower().encode()))
+    counts = np.zeros(2**13)
+    for start in range(len(data)):
+        for length in (2, 3, 4):
+            ngram = int.from_bytes(data[start : start + length].ljust(length))
+            counts[ngram * 0x9E3779B1 % 2**32 // 2**19] += 1
+    return counts
+
+
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_centroids_and_verdicts_equal_those_from_plain_vectors(spark):
+    scripts = enumerate(ALPHABETS * 8)
+    training = [Doc(n, prose(n, 20 + 5 * n, letters), lang) for n, (lang, letters) in scripts]
+    asked = [prose(n, n, letters) for n in (2, 400) for letters in ("ETAoinshrdlu1", "čćžšjkv")]
+    model = LanguageCentroids.fit(documents(spark, training), centroids=2, accepted_share=0.75)
+    counts = np.array([counted_one_by_one(text) for text in [*(d.text for d in training), *asked]])
+    idf = 1 + np.log((1 + len(training)) / (1 + (counts[: len(training)] > 0).sum(axis=0)))
+    known, unknown = np.split(unit_rows(np.sqrt(counts) * idf), [len(training)])
+
+    cosines, radii = [], []
+    for owner, lang in enumerate(["en", "sr"]):
+        own = known[[doc.lang == lang for doc in training]]
+        nearest = (own @ model.centroids[model.owners == owner].T).argmax(axis=1)
+        centroids = unit_rows(np.array([own[nearest == n].sum(axis=0) for n in range(2)]))
+        np.testing.assert_allclose(model.centroids[model.owners == owner], centroids, atol=1e-5)
+        radii.append(np.quantile(1 - (own @ centroids.T).max(axis=1), 0.75, method="inverted_cdf"))
+        cosines.append((unknown @ centroids.T).max(axis=1))
+    np.testing.assert_allclose(model.radius, radii, atol=1e-3)
+
+    found = as_pandas(model.identify(documents(spark, numbered(asked))), "doc_id")
+    owners, cosines = np.argmax(cosines, axis=0), np.max(cosines, axis=0)
+    np.testing.assert_allclose(found.cosine, cosines, atol=1e-5)
+    assert list(found.nearest_language) == [["en", "sr"][owner] for owner in owners]
+    assert list(found.language == "und") == list(1 - cosines > np.take(radii, owners))
+    assert set(found.language) == {"en", "sr", "und"}
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    docs = documents(spark, [Doc(n, prose(0, 50), lang) for n, lang in enumerate(["nn", "nb"])])
+    assert rows_of(LanguageCentroids.fit(docs).identify(docs), "language") == [("nb",)] * 2
+
+
 def test_held_out_languages_are_predicted_and_never_learned(spark, ten_leagues, tmp_path):
     docs = given_documents(ten_leagues)
     found = as_pandas(predicted_languages(spark, ten_leagues), "doc_id")

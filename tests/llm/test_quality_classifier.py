@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -21,11 +24,74 @@ from courtsight.llm.queries import quality_scores
 from courtsight.llm.text_statistics import STATISTICS
 from courtsight.runtime import small_frame
 from tests.helpers import as_pandas, rows_of
-from tests.llm.helpers import ODD_DOCS, documents, given_documents, write_corpus
+from tests.llm.helpers import (
+    ODD_DOCS,
+    documents,
+    given_documents,
+    in_order,
+    numbered,
+    prose,
+    words_of,
+    write_corpus,
+)
 
 LABELS = "doc_id long, quality int"
 
 
+def statistics_of(text: str | None) -> list[float]:
+    data, words = (text or "").encode(), words_of(text)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    size, n_words, n_lines = (max(len(parts), 1) for parts in (data, words, lines))
+    kinds = (b"A-Z", b"0-9", rb"\s", rb".,;:?'\"()\-", rb"!#$%&*+/<=>@\[\\\]^_`{|}~", b"\x80-\xff")
+    return [
+        *(len(re.findall(b"[%b]" % kind, data)) / size for kind in kinds),
+        sum(n / size * math.log2(size / n) for n in Counter(data).values()),
+        *(math.log(1 + n) for n in (len(words), len(data) / n_words, len(words) / n_lines)),
+        len(set(words)) / n_words,
+        sum(n - 1 for _, n in Counter(words).most_common(1)) / n_words,
+        sum(n - 1 for n in Counter(zip(words, words[1:])).values()) / n_words,
+        sum(n - 1 for n in Counter(lines).values()) / n_lines,
+    ]
+
+
+def min_max_means(sums: np.ndarray, counts: np.ndarray) -> list[float]:
+    size = len(sums)
+    return [
+        max(
+            min(sums[first:end].sum() / counts[first:end].sum() for end in range(n + 1, size + 1))
+            for first in range(n + 1)
+        )
+        for n in range(size)
+    ]
+
+
+def test_scores_equal_those_from_refitting_without_each_example(spark):
+    # Made up for the test: prose with ever more noise, and labels that follow it only roughly.
+    texts = [prose(n, 40 + 3 * n) + "\nBUY #1 now!" * (n % 10) for n in range(60)]
+    docs = [*numbered(texts), *ODD_DOCS]
+    labels = (np.arange(45) % 10 + np.random.default_rng(0).normal(0, 2, 45) < 5) * 1
+    statistics = np.array([statistics_of(doc.text) for doc in docs])
+    center, spread = statistics[:45].mean(axis=0), statistics[:45].std(axis=0)
+    frequencies = np.random.default_rng(0).normal(size=(len(STATISTICS), 192)) / 4
+    angles = (statistics - center) / np.where(spread > 0, spread, 1) @ frequencies
+    waves = np.c_[np.cos(angles) / 192**0.5, np.sin(angles) / 192**0.5, np.ones(len(docs))]
+
+    def ridge_scores(rows: np.ndarray) -> np.ndarray:
+        kernel = waves @ waves[rows].T
+        return kernel @ np.linalg.solve(kernel[rows] + 0.03 * np.eye(len(rows)), labels[rows])
+
+    left_out = np.array([ridge_scores(np.delete(np.arange(45), n))[n] for n in range(45)])
+    bins = pd.DataFrame({"score": left_out, "label": labels}).groupby(np.ceil(left_out * 512))
+    curve = min_max_means(bins.label.sum().to_numpy(), bins.size().to_numpy())
+    wanted = np.interp(ridge_scores(np.arange(45)), bins.score.mean(), curve)
+    assert len(set(curve)) > 2
+
+    known = small_frame(spark, enumerate(labels.tolist()), LABELS)
+    found = rows_of(classify_quality(documents(spark, docs), known), "doc_id", "score")
+    wanted = [score for _, score in in_order(zip((doc.doc_id for doc in docs), wanted))]
+    np.testing.assert_allclose([score for _, score in found], wanted, atol=1e-6)
+
+
 def test_held_out_labels_are_predicted_and_never_learned(spark, ten_leagues, tmp_path):
     scores = as_pandas(quality_scores(spark, ten_leagues), "doc_id")
     assert list(scores.held_out) == [zlib.crc32(b"%d" % n) % 5 == 0 for n in scores.doc_id]
@@ -66,15 +132,7 @@ def test_fourier_features_approach_the_gaussian_kernel():
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(1, 5)), min_size=1, max_size=9))
 def test_pooling_violators_gives_the_min_max_solution(bins):
     sums, counts = np.array(bins, dtype=float).T
-    size = len(bins)
-    wanted = [
-        max(
-            min(sums[first:end].sum() / counts[first:end].sum() for end in range(n + 1, size + 1))
-            for first in range(n + 1)
-        )
-        for n in range(size)
-    ]
-    np.testing.assert_allclose(isotonic(sums, counts), wanted)
+    np.testing.assert_allclose(isotonic(sums, counts), min_max_means(sums, counts))
 
 
 def test_odd_rows_and_labels_give_every_row_a_score(spark):
@@ -86,3 +144,7 @@ def test_odd_rows_and_labels_give_every_row_a_score(spark):
 
     unlearned = classify_quality(docs, small_frame(spark, [], LABELS))
     assert set(rows_of(unlearned, "score", "predicted")) == {(0.5, 1)}
+
+
+def test_an_empty_table_gives_no_scores(spark):
+    assert not rows_of(classify_quality(documents(spark, []), small_frame(spark, [(1, 1)], LABELS)))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import unicodedata
 from collections import Counter
 
 import duckdb
@@ -23,6 +25,48 @@ def figures_of(text: str | None) -> tuple[int, ...]:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
+def plain_form(line: str) -> str | None:
+    """What equal lines have in common, or None for a line without words."""
+    marks = "".join(words_of(line.lower()))
+    plain = "".join(mark for mark in marks if not unicodedata.category(mark).startswith("P"))
+    return re.sub("[0-9]+", "0", plain) if marks else None
+
+
+def verdict_of(doc: Doc, docs: list[Doc], limits: Limits) -> tuple:
+    of_host = {(peer.doc_id, peer.text) for peer in docs if peer.source == doc.source}
+    forms = [set(map(plain_form, text.split("\n"))) for _, text in of_host if words_of(text)]
+    limit, kept, removed = max(limits.line_documents, limits.line_share * len(forms)), [], []
+    for line in (doc.text or "").split("\n"):
+        is_common = words_of(line) and sum(plain_form(line) in held for held in forms) > limit
+        (removed if is_common else kept).append(line)
+    (words, *_, repeated), lost = figures_of(doc.text), len(words_of(" ".join(removed)))
+    passes = (
+        words - lost >= limits.min_words
+        and 100 * repeated <= limits.max_repeat_percent * words
+        and 100 * lost <= limits.max_removed_percent * words
+    )
+    return doc.doc_id, doc.text and "\n".join(kept), len(removed), lost, passes
+
+
+def test_verdicts_equal_those_from_comparing_all_documents_of_a_host(spark):
+    # Made up for the test: menu lines in several spellings, some far commoner than others.
+    menu = ["Home | News", "HOME|news.", "Page 7 of 12", "page 31, of 5", "«Été»", "été", "..", " "]
+    menu += [prose(seed, 9).replace("\n", " ") for seed in range(100, 112)]
+    chance, docs = random.Random(0), list(ODD_DOCS)
+    for number in range(90):
+        lines = chance.choices(menu, range(len(menu), 0, -1), k=chance.randrange(9))
+        lines.insert(chance.randrange(9), prose(number, chance.randrange(40)))
+        host = chance.choice(["web", "web", "web", "blog", "", None])
+        docs += [Doc(number, "\n".join(lines), source=host)] * chance.choice([1, 1, 4])
+    limits = Limits(min_words=10, line_documents=3, line_share=0.15, max_removed_percent=40)
+    wanted = in_order(verdict_of(doc, docs, limits) for doc in docs)
+    assert len({(lost > 0, kept) for *_, lost, kept in wanted}) == 4
+
+    result = apply_quality_rules(documents(spark, docs), limits=limits)
+    columns = ("doc_id", "kept_text", "n_removed_lines", "n_removed_words", "kept")
+    assert rows_of(result, *columns) == wanted
+
+
 def test_the_job_matches_its_sql_without_python_or_shuffled_text(spark, ten_leagues, capsys):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW documents AS FROM '{ten_leagues}/documents.parquet'")
