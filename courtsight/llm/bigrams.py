@@ -26,11 +26,29 @@ _COLUMNS = "bucket long, heads binary, neighbours binary, counts binary"
 _PAIRS_PER_BUCKET = 500_000
 _PAIRS_PER_ROW = 512
 _ROWS_AT_ONCE = 256
+_TOKENS_PER_TASK = 1 << 25
 
 # For a batch of packed rows, a function that gives the values of any units that they name.
 LookUp = Callable[[pa.RecordBatch], Callable[[np.ndarray], np.ndarray]]
 
 
+class Entries(NamedTuple):
+    """Runs of `neighbours` with their `counts`, and the `units`, `sides` and `sizes` of the runs.
+
+    The side is 1 where the neighbours precede their unit.
+    """
+
+    units: np.ndarray
+    sides: np.ndarray
+    sizes: np.ndarray
+    neighbours: np.ndarray
+    counts: np.ndarray
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every neighbour: its unit, itself and its count."""
+        return self.units.repeat(self.sizes), self.neighbours, self.counts
+
+
 class UnitValues(NamedTuple):
     """A number for every unit: an array for the `first`, a table (`unit`, `value`) for the `rest`.
 
@@ -50,7 +68,7 @@ class UnitValues(NamedTuple):
 
         def named_units(batches: Batches) -> Batches:
             for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
-                ((units, _, neighbours, _),) = entries(row)
+                ((units, _, _, neighbours, _),) = entries(row)
                 named = np.union1d(units[units >= bound], neighbours[neighbours >= bound])
                 yield pa.record_batch({"row": pa.repeat(row["row"][0], len(named)), "unit": named})
 
@@ -65,7 +83,7 @@ class UnitValues(NamedTuple):
             )
 
         if self.rest is not None:
-            named = rows.mapInArrow(named_units, "row long, unit int").join(self.rest, "unit")
+            named = rows.mapInArrow(named_units, "row long, unit long").join(self.rest, "unit")
             named = named.groupBy("row").agg(F.expr("collect_list(struct(unit, value)) AS rest"))
             rows = rows.join(named, "row", "left")
         try:
@@ -104,7 +122,7 @@ def neighbourhoods(pairs: DataFrame, tokens: int, hot_units: int) -> DataFrame:
 
     def dealt_by_unit(batches: Batches) -> Batches:
         for batch in batches:
-            for first, _, second, counts in entries(batch):
+            for first, second, counts in map(Entries.pairs, entries(batch)):
                 keys = np.append(_keys(first, 0, second), _keys(second, 1, first))
                 units = np.append(first, second)
                 lots = np.where(units < hot_units, keys % 1_000_000_007, units)
@@ -113,12 +131,17 @@ def neighbourhoods(pairs: DataFrame, tokens: int, hot_units: int) -> DataFrame:
     return _summed(pairs.mapInArrow(dealt_by_unit, _COLUMNS))
 
 
-def entries(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """For some rows at a time: units, sides (1 if the neighbour precedes), neighbours, counts."""
+def in_large_tasks(packed: DataFrame, tokens: int) -> DataFrame:
+    """A stored table in few waves of tasks, because each task reports totals of a fixed size."""
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    return packed.coalesce(cores * (tokens // (cores * _TOKENS_PER_TASK) + 1))
+
+
+def entries(batch: pa.RecordBatch) -> Iterator[Entries]:
+    """The keys and counts of some packed rows at a time."""
     for start in range(0, len(batch), _ROWS_AT_ONCE):
         (heads, sizes), neighbours, counts = _unpacked(batch.slice(start, _ROWS_AT_ONCE))
-        units, sides = (heads >> 1).astype(np.int32), (heads & 1).astype(np.int8)
-        yield units.repeat(sizes), sides.repeat(sizes), neighbours, counts
+        yield Entries(*np.divmod(heads.astype(int), 2), sizes.astype(int), neighbours, counts)
 
 
 def _keys(units: np.ndarray, side: int, neighbours: np.ndarray) -> np.ndarray:

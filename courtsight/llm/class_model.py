@@ -17,12 +17,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtsight.llm.batches import Batches, sum_arrays, text_slices
-from courtsight.llm.bigrams import UNIT_BITS, UnitValues, count_pairs, hot_words, neighbourhoods
+from courtsight.llm.bigrams import (
+    UNIT_BITS,
+    UnitValues,
+    count_pairs,
+    hot_words,
+    in_large_tasks,
+    neighbourhoods,
+)
 from courtsight.llm.corpus import text_or_empty
 from courtsight.llm.exchange import class_bigrams, exchange_classes
 from courtsight.llm.exchange_sweeps import MAX_CLASSES, Exchange, leading_bigrams
@@ -215,7 +222,7 @@ class ClassModel:
 
         Both come from one encoding of the texts. Without any training text, the model is uniform.
 
-        The `frequent_words` are clustered first, only to give the exchange of all units a start.
+        The `frequent_words` are clustered first, and then lead the exchange of all units.
         That goes on until the moves that are left promise, in sum, to lower the training perplexity
         by no more than the share `tolerance`; with 0, until no single move helps. Units beyond
         `max_listed_units` keep their classes in a table, which changes no result.
@@ -234,13 +241,15 @@ class ClassModel:
             first_word = _FIRST_ENDING + len(units.endings)
             hot_units = min(units.size, first_word + hot_words(tokens))
             neighbours = store(neighbourhoods(pairs, tokens, hot_units), "neighbours", scratch)
+            pairs, neighbours = in_large_tasks(pairs, tokens), in_large_tasks(neighbours, tokens)
 
             bigrams = leading_bigrams(pairs, min(units.size, first_word + frequent_words + 1))
             start = exchange_classes(bigrams, classes).astype(np.int32)
             listed = min(units.size, max(max_listed_units, hot_units, len(start)))
             rest = spark.range(listed, units.size).selectExpr("int(id) unit", f"{start[-1]} value")
             first = start.take(np.arange(listed), mode="clip")
-            (assigned, rest), transitions = Exchange(pairs, neighbours, hot_units, scratch).run(
+            exchange = Exchange(pairs, neighbours, hot_units, bigrams[:-1, :-1], scratch)
+            (assigned, rest), transitions = exchange.run(
                 UnitValues(first, rest if listed < units.size else None),
                 class_bigrams(bigrams, start, classes),
                 tolerance,

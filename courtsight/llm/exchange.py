@@ -1,11 +1,16 @@
-"""The arithmetic of exchange clustering (Kneser and Ney, 1993): what moving a unit would gain."""
+"""The arithmetic of exchange clustering (Kneser and Ney, 1993): what moving a unit would gain.
+
+A unit's surroundings are one row: its followers by class, its predecessors by class, and its loops,
+the times it follows itself, which the first two parts leave out.
+"""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
-# Most counts of neighbours are this small, and their gains are summed by matrix products.
-_SMALL_COUNT = 3
+_MOVES_AT_ONCE = 512
 
 
 def exchange_classes(bigrams: np.ndarray, classes: int) -> np.ndarray:
@@ -20,26 +25,9 @@ def exchange_classes(bigrams: np.ndarray, classes: int) -> np.ndarray:
     commonest_first = 1 + np.argsort(-sizes[1:], kind="stable")
     assigned = np.zeros(len(bigrams), dtype=int)
     assigned[commonest_first] = 1 + np.arange(len(commonest_first)) % (classes - 1)
-    counts = class_bigrams(bigrams, assigned, classes)
-    # A gain below this may be numerical noise, and following it could go on for ever.
-    least_gain = 1e-7 * sizes.sum()
-
-    moved = True
-    while moved:
-        moved = False
-        for unit in commonest_first:
-            old, loops = assigned[unit], bigrams[unit, unit]
-            after = np.bincount(assigned, bigrams[unit], classes)
-            before = np.bincount(assigned, bigrams[:, unit], classes)
-            after[old] -= loops
-            before[old] -= loops
-            _add_unit(counts, old, -after, -before, -loops)
-            gains = _gains(counts, after, before, loops)
-            best = 1 + gains[1:].argmax()
-            if gains[best] > gains[old] + least_gain:
-                assigned[unit], moved = best, True
-            _add_unit(counts, assigned[unit], after, before, loops)
-    return assigned
+    members, others = np.eye(classes)[assigned], bigrams - np.diag(bigrams.diagonal())
+    around = np.column_stack([others @ members, others.T @ members, bigrams.diagonal()])
+    return settle(class_bigrams(bigrams, assigned, classes), around, assigned, bigrams)
 
 
 def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
@@ -48,53 +36,117 @@ def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np
     return membership.T @ bigrams @ membership
 
 
-def move_gains(
-    counts: np.ndarray, around: np.ndarray, loops: np.ndarray, old: np.ndarray
+class Moves:
+    """What single units gain in log-likelihood by changing class, under class bigram `counts`."""
+
+    def __init__(self, counts: np.ndarray):
+        self.counts, self.class_sizes = counts, counts.sum(axis=0)
+        # At [j, c]: the count to which a unit of class c adds entry j of its surroundings.
+        self._met = np.vstack([counts.T, counts, counts.diagonal()])
+        # A smaller gain may be numerical noise.
+        self.least_gain = 1e-12 * _n_log_n(counts.sum())
+
+    def best(self, around: np.ndarray, old: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows of `around` that gain by leaving their `old` class, where to, and how much.
+
+        Only moves whose bound could make them the best are worked out exactly. Of equally good
+        classes a unit takes the first.
+        """
+        bounds = self.bounds(around, old)
+        likeliest = bounds.argmax(axis=1)
+        rows = np.flatnonzero(bounds[np.arange(len(old)), likeliest] > self.least_gain)
+        around, old, bounds, likeliest = (part[rows] for part in (around, old, bounds, likeliest))
+
+        gains, tried = np.zeros(bounds.shape), (np.arange(len(rows)), likeliest)
+        gains[tried], bounds[tried] = self.gains(around, old, likeliest), 0
+        rivals = np.flatnonzero(bounds > np.maximum(gains[tried], 0)[:, None])
+        for start in range(0, len(rivals), _MOVES_AT_ONCE):
+            row, rival = np.divmod(rivals[start : start + _MOVES_AT_ONCE], len(self.counts))
+            gains[row, rival] = self.gains(around[row], old[row], rival)
+        targets, gains = gains.argmax(axis=1), gains.max(axis=1)
+        return tuple(part[gains > self.least_gain] for part in (rows, targets, gains))
+
+    def bounds(self, around: np.ndarray, old: np.ndarray) -> np.ndarray:
+        """At [u, c]: no less than unit u gains by moving to c, from two matrix products.
+
+        Adding d to a count n raises n log n by between d (1 + log n) and that plus d² / n.
+        The bound is 0 for staying, and for entering or leaving class 0, that of the boundary.
+        """
+        slopes, curvatures = self._derivatives
+        bounds, curved = around @ slopes, np.square(around) @ curvatures
+        own = np.arange(len(old)), old
+        bounds += (curved[own] - bounds[own])[:, None]
+        bounds += curved
+        bounds[own] = bounds[:, 0] = bounds[old == 0] = 0
+        return bounds
+
+    def gains(self, around: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """For each unit, the exact gain if it alone moves from its `old` to another, `new` class."""
+        classes, rows = len(self.counts), np.arange(len(old))
+        # Where the rows and columns of the two classes cross, several changes meet in one cell.
+        crossing = rows, np.array([old, old + classes, new, new + classes, np.full_like(old, -1)])
+        after_old, before_old, after_new, before_new, loops = around[crossing]
+        changes = [
+            -after_old - before_old - loops,
+            after_new + before_new + loops,
+            after_old - before_new,
+            before_old - after_new,
+        ]
+        cells = self.counts[np.array([old, new, new, old]), np.array([old, new, old, new])]
+        gains = _growth(cells, np.array(changes)).sum(axis=0)
+
+        is_apart = around != 0
+        is_apart[crossing] = False
+        places = np.flatnonzero(is_apart)
+        (row, column), added = np.divmod(places, len(self._met)), around.take(places)
+        sizes = around[:, :classes].sum(axis=1) + loops
+        for sign, side in ((1, new), (-1, old)):
+            met = self._met.take(column * classes + side.take(row))
+            gains += np.bincount(row, _growth(met, sign * added), len(old))
+            gains -= 2 * _growth(self.class_sizes[side], sign * sizes)
+        return gains
+
+    @cached_property
+    def _derivatives(self) -> tuple[np.ndarray, np.ndarray]:
+        classes, met = len(self.counts), np.maximum(self._met, 1)
+        by_size = (self.class_sizes > 0) + np.log(np.maximum(self.class_sizes, 1))
+        slopes = 1 + np.log(met) - by_size
+        slopes[-1] -= by_size
+        # Three changes meet on the diagonal, and (a + b + c)² is at most 3 (a² + b² + c²).
+        on_diagonal = np.vstack([np.eye(classes), np.eye(classes), np.ones(classes)])
+        return slopes, (1 + 2 * on_diagonal) / met
+
+
+def settle(
+    counts: np.ndarray,
+    around: np.ndarray,
+    assigned: np.ndarray,
+    bigrams: np.ndarray,
+    negligible: float = 0.0,
 ) -> np.ndarray:
-    """At [u, c]: the log-likelihood gained if unit u alone moves from its `old` class to c.
+    """The classes of a few units that move one by one until a round's gain is `negligible`.
 
-    A row of `around` counts a unit's followers by class, then its predecessors, with its `loops`.
+    `around` are their surroundings among all units, and `bigrams` their counts among themselves.
     """
-    classes, rows = len(counts), np.arange(len(old))
-    sizes = around[:, :classes].sum(axis=1)
-    around = around.copy()
-    after, before = around[:, :classes], around[:, classes:]
-    after[rows, old] -= loops
-    before[rows, old] -= loops
-    own_after, own_before = after[rows, old, None], before[rows, old, None]
-    after[rows, old] = before[rows, old] = 0
-
-    def growth(present: np.ndarray, added: np.ndarray | int) -> np.ndarray:
-        return _n_log_n(present + added) - _n_log_n(present)
-
-    met = np.vstack([counts.T, counts])
-    gains = sum((around == n).astype(float) @ growth(met, n) for n in range(1, _SMALL_COUNT + 1))
-    unit, column = np.nonzero(around > _SMALL_COUNT)
-    coded = around[unit, column].astype(int) * len(met) + column
-    cases, case = np.unique(coded, return_inverse=True)
-    by_case = growth(met[cases % len(met)], cases[:, None] // len(met))
-    firsts = np.flatnonzero(np.diff(unit, prepend=-1))
-    gains[unit[firsts]] += np.add.reduceat(by_case.T.take(case, axis=1), firsts, axis=1).T
-
-    # Where the rows and columns of the old and the new class cross, both changes meet in one cell.
-    linked = own_after + own_before + loops[:, None]
-    unit, new = np.nonzero(after + before + linked)
-    a, b, within = after[unit, new], before[unit, new], counts.diagonal()
-    forth, back = counts[old[unit], new], counts[new, old[unit]]
-    gains[unit, new] += (
-        growth(within[new], a + b + loops[unit])
-        - growth(within[new], a)
-        - growth(within[new], b)
-        + growth(forth - a, own_before[unit, 0])
-        + growth(back - b, own_after[unit, 0])
-    )
-    class_sizes = counts.sum(axis=0)
-    leaving = growth(within[old], -linked[:, 0]) - 2 * growth(class_sizes[old], -sizes)
-    leaving += np.bincount(unit, growth(forth, -a) + growth(back, -b), len(old))
-    distinct, size = np.unique(sizes, return_inverse=True)
-    gains += leaving[:, None] - 2 * growth(class_sizes, distinct[:, None])[size]
-    gains[rows, old] = 0
-    return gains
+    counts, around, assigned, classes = counts.copy(), around.copy(), assigned.copy(), len(counts)
+    commonest_first, gained = np.argsort(-around.sum(axis=1), kind="stable"), np.inf
+    while gained > negligible:
+        moves, gained = Moves(counts), 0.0
+        is_open = moves.bounds(around, assigned).max(axis=1) > moves.least_gain
+        for unit in commonest_first[is_open[commonest_first]]:
+            old, own = assigned[unit], around[unit].copy()
+            after, before, loops = own[:classes], own[classes:-1], own[-1]
+            _add_unit(counts, old, -after, -before, -loops)
+            gains = _gains(counts, after, before, loops)
+            best = 1 + gains[1:].argmax()
+            if gains[best] > gains[old] + moves.least_gain:
+                for sign, target in ((-1, old), (1, best)):
+                    around[:, target] += sign * bigrams[:, unit]
+                    around[:, classes + target] += sign * bigrams[unit]
+                around[unit], assigned[unit] = own, best
+                gained += gains[best] - gains[old]
+            _add_unit(counts, assigned[unit], after, before, loops)
+    return assigned
 
 
 def likelihood(counts: np.ndarray) -> float:
@@ -121,5 +173,9 @@ def _gains(counts: np.ndarray, after: np.ndarray, before: np.ndarray, loops: flo
     return by_neighbour.sum(axis=1) - 2 * grown
 
 
+def _growth(present: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(present + added) - _n_log_n(present)
+
+
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

@@ -1,8 +1,9 @@
 """Exchange clustering of any number of units, in sweeps over tables of their bigrams.
 
-In a sweep, tasks find the best move of every unit whose surroundings may have changed. Moves that
-are made together can spoil each other, so one further pass measures several ever thinner choices of
-them, and the likeliest is made. The end is always confirmed by a sweep over all units.
+In a sweep, tasks find the best move of every unit. Moves that are made together can spoil each
+other. The few leading units, which meet everywhere, therefore move one by one. Any other unit is
+tied to its commonest follower and predecessor among those others, and of two tied moves the lesser
+gives way. A further pass measures ever thinner choices of the moves, and the likeliest is made.
 
 A unit's state is one number: its class, above that the class it proposed to move to, and above that
 the level of its proposal, or 0. The choice of level k makes the moves of that level and higher.
@@ -12,7 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from functools import cached_property
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,27 +23,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtsight.llm.batches import Batches, sum_arrays
-from courtsight.llm.bigrams import UnitValues, entries
-from courtsight.llm.exchange import likelihood, move_gains
+from courtsight.llm.bigrams import UNIT_BITS, Entries, UnitValues, entries
+from courtsight.llm.exchange import Moves, likelihood, settle
 from courtsight.llm.scratch import store
 from courtsight.sources.folders import Folder
 
 MAX_CLASSES = 1 << 12
 
 _LEVEL = MAX_CLASSES**2
-# The best move of a sweep is alone on this level, so one choice is sure to gain.
+# This level has the leading units' moves, or else the best one alone, so it is sure to gain.
 _TOP_LEVEL = 15
-# Units with less than this share of the tokens rarely clash, and are thinned so many levels later.
-_LIGHT_SHARE, _LIGHT_LEVELS = 1e-5, 3
+# A move that gives way is thinned out so many levels earlier.
+_YIELDED_LEVELS = 4
 _UNITS_AT_ONCE = 512
 _LOTS = 4_093
+_FOUND = "unit long, code long, gain double, follower long, predecessor long"
 
 
 def leading_bigrams(pairs: DataFrame, groups: int) -> np.ndarray:
     """The bigram counts of the first units, with all the others as the last of so many `groups`."""
 
     def add_pairs(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for first, _, second, counts in entries(batch):
+        for first, second, counts in map(Entries.pairs, entries(batch)):
             cells = np.minimum(first, groups - 1) * groups + np.minimum(second, groups - 1)
             np.add.at(total.ravel(), cells, counts.astype(float))
 
@@ -49,11 +53,15 @@ def leading_bigrams(pairs: DataFrame, groups: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Exchange:
-    """The stored `pairs`, and their `neighbours` in which the first `hot_units` are spread out."""
+    """The stored `pairs`, and their `neighbours` in which the first `hot_units` are spread out.
+
+    `leading` has the bigram counts of the first few units among themselves.
+    """
 
     pairs: DataFrame
     neighbours: DataFrame
     hot_units: int
+    leading: np.ndarray
     scratch: Folder
 
     def run(
@@ -64,161 +72,204 @@ class Exchange:
         It ends when all moves that are left promise no more than `tolerance` of log-likelihood per
         token in sum. Of equally good classes a unit takes the first.
         """
-        states, is_full = classes, True
+        leaders, negligible = len(self.leading), tolerance * counts.sum()
         for number in count():
-            sweep = _Sweep(counts, self.hot_units, number, is_full)
-            proposed, promised = self._proposals(states, sweep)
-            is_calm = promised <= tolerance * counts.sum()
-            if is_calm and is_full:
-                return _classes_of(states), counts
-            if promised:
-                choices = counts + self._changes(proposed, len(counts))
-                level = max(range(1, _TOP_LEVEL + 1), key=lambda n: likelihood(choices[n]))
-                states, counts = _moved(proposed, level), choices[level]
-            is_full = is_calm
-
-    def _proposals(self, states: UnitValues, sweep: _Sweep) -> tuple[UnitValues, float]:
-        """The states with every unit's best move, and the gain that these promise in sum."""
-        with states.beside(self.neighbours) as (rows, look_up):
-            found = rows.mapInArrow(
-                lambda batches: sweep.in_task(batches, look_up), "unit long, code long, gain double"
-            )
-            found = found.groupBy("unit", "code").agg(F.sum("gain").alias("gain"))
-            if states.rest is not None:
+            sweep = _Sweep(Moves(counts), leaders, max(leaders, self.hot_units), number)
+            proposed, promised = self._proposals(classes, sweep, negligible)
+            if promised <= negligible:
+                return classes, counts
+            choices = counts + self._changes(proposed, len(counts))
+            level = max(range(1, _TOP_LEVEL + 1), key=lambda n: likelihood(choices[n]))
+            classes, counts = _moved(proposed, level), choices[level]
+
+    def _proposals(
+        self, classes: UnitValues, sweep: _Sweep, negligible: float
+    ) -> tuple[UnitValues, float]:
+        """The states with every unit's move, and the gain that the best single ones promise."""
+        first, rest = classes.first.copy(), classes.rest
+        is_listed, setback = F.col("unit") < len(first), _YIELDED_LEVELS * _LEVEL
+        with classes.beside(self.neighbours) as (rows, look_up):
+            found = rows.mapInArrow(lambda batches: sweep.in_task(batches, look_up), _FOUND)
+            strongest = (F.max(tie).alias(tie) for tie in ("follower", "predecessor"))
+            found = found.groupBy("unit", "code").agg(F.sum("gain").alias("gain"), *strongest)
+            if rest is not None:
                 found = store(found, "moves", self.scratch)
-            listed = found.where(F.col("unit") < len(states.first)).toArrow().sort_by("unit")
-        first, rest = _classes_of(states)
-        units, codes, gains = sweep.finish(first, *(column.to_numpy() for column in listed))
-        first[units] += codes.astype(first.dtype)
-        promised, best = gains.sum(), units[gains.argmax()] if len(units) else 0
-
-        if rest is not None:
-            later = found.where(F.col("unit") >= len(first))
+            listed = found.where(is_listed).toArrow().sort_by("unit")
+        hot, moves = sweep.finish(first, _Found(*(column.to_numpy() for column in listed)))
+        first[moves.unit] += moves.code.astype(first.dtype)
+        promised, best = moves.gain.sum(), moves.unit[moves.gain.argmax()] if len(moves.unit) else 0
+
+        if rest is None:
+            first[moves.giving_way(len(first))] -= setback
+        else:
+            later = found.where(~is_listed)
             total, top = later.selectExpr("sum(gain)", "max(struct(gain, -unit))").first()
             promised += total or 0
-            best = -top[1] if top and top[0] > gains.max(initial=0) else best
-            value = f"int(value + coalesce(code, 0)) | if(unit = {best}, {_TOP_LEVEL * _LEVEL}, 0)"
-            rest = rest.join(later, "unit", "left").selectExpr("unit", f"{value} AS value")
-            rest = store(rest, "states", self.scratch)
-        if promised and best < len(first):
-            first[best] |= _TOP_LEVEL * _LEVEL
+            best = -top[1] if top and top[0] > moves.gain.max(initial=0) else best
+            earlier = later.sparkSession.createDataFrame(pa.table(moves.as_rows()))
+            lesser = store(_giving_way(earlier.union(later)), "lesser", self.scratch)
+            first[lesser.where(is_listed).toArrow()["unit"].to_numpy()] -= setback
+            codes = later.select("unit", "code").union(lesser.select("unit", F.lit(-setback)))
+            rest = rest.union(codes.where(~is_listed)).groupBy("unit")
+
+        old = classes.first[: sweep.leaders]
+        new = settle(sweep.moves.counts, hot[: len(old)], old, self.leading, negligible)
+        lift = _TOP_LEVEL * _LEVEL if promised else 0
+        if (new != old).any():
+            first[: len(old)], lift = old + (new != old) * (new * MAX_CLASSES + lift), 0
+        first[best : best + 1] |= lift
+        if rest is not None:
+            value = F.expr(f"int(sum(value)) | if(unit = {best}, {lift}, 0) AS value")
+            rest = store(rest.agg(value), "states", self.scratch)
         return UnitValues(first, rest), promised
 
     def _changes(self, proposed: UnitValues, classes: int) -> np.ndarray:
-        """For the choice of each level, what it adds to the counts by class.
-
-        Going down the levels, a pair changes its cell when one of its units joins the moves.
-        """
-        shape = (_TOP_LEVEL + 1, classes, classes)
+        """For the choice of each level, what it adds to the counts by class."""
         with proposed.beside(self.pairs) as (rows, look_up):
 
             def add_changes(total: np.ndarray, batch: pa.RecordBatch) -> None:
-                state_of = look_up(batch)
-                for first, _, second, counts in entries(batch):
-                    ends = np.array([state_of(first), state_of(second)])
-                    touched = np.flatnonzero(ends.max(axis=0) >= _LEVEL)
-                    ends, counts = ends[:, touched], counts[touched]
-                    low, high = ends.min(axis=0) // _LEVEL, ends.max(axis=0) // _LEVEL
-                    steps = [_class_at(ends, level) for level in (_TOP_LEVEL + 1, high, low)]
-                    for level, before, after in zip((high, low), steps, steps[1:]):
-                        for sign, (a, b) in ((-1, before), (1, after)):
-                            cells = (level * classes + a) * classes + b
-                            total += sign * np.bincount(cells, counts, total.size).reshape(shape)
+                _add_changes(total, batch, look_up(batch))
 
-            return sum_arrays(rows, add_changes, shape)[::-1].cumsum(axis=0)[::-1]
+            by_level = sum_arrays(rows, add_changes, (_TOP_LEVEL + 1, classes, classes))
+        return by_level[::-1].cumsum(axis=0)[::-1]
 
 
-@dataclass(frozen=True)
-class _Sweep:
-    """The search for moves under some `counts`, over all units if it `is_full`.
+class _Found(NamedTuple):
+    """Moves with the `code` to add to their states, or the cells around hot units with counts.
 
-    A unit's surroundings are its followers by class, its predecessors by class, and its loops.
+    A `follower` or `predecessor` is a tie: that unit in the low bits, below the count of the pair.
     """
 
-    counts: np.ndarray
+    unit: np.ndarray
+    code: np.ndarray
+    gain: np.ndarray
+    follower: np.ndarray
+    predecessor: np.ndarray
+
+    def as_rows(self) -> pa.RecordBatch:
+        return pa.record_batch(self._asdict())
+
+    def giving_way(self, units: int) -> np.ndarray:
+        """For each of so many `units`, whether its move is the lesser of two tied ones."""
+        gain_of, is_lesser = np.zeros(units), np.zeros(units, bool)
+        gain_of[self.unit] = self.gain
+        for tie in (self.follower, self.predecessor):
+            other = tie % (1 << UNIT_BITS)
+            lead = self.gain - gain_of[other]
+            wins = (lead > 0) | (lead == 0) & (self.unit < other)
+            is_lesser[np.where(wins, other, self.unit)] = True
+        return is_lesser & (gain_of > 0)
+
+
+def _giving_way(moves: DataFrame) -> DataFrame:
+    """The `unit` of each move in a table that is the lesser of two tied ones."""
+    ties = moves.selectExpr("unit own", "gain own_gain", "stack(2, follower, predecessor) tie")
+    tied = ties.join(moves, F.col("tie") % (1 << UNIT_BITS) == F.col("unit"))
+    wins = "own_gain > gain OR own_gain = gain AND own < unit"
+    return tied.selectExpr(f"if({wins}, unit, own) AS unit").distinct()
+
+
+@dataclass(frozen=True)
+class _Sweep:
+    """The search for `moves`. The surroundings of the first `hot_units` are summed over tasks."""
+
+    moves: Moves
+    leaders: int
     hot_units: int
     number: int
-    is_full: bool
 
     def in_task(self, batches: Batches, look_up: Callable) -> Batches:
-        """Rows of `unit`, `code` and `gain`: the moves, and the cells around hot units."""
-        hot = np.zeros((self.hot_units, 2 * len(self.counts) + 1))
-        for batch in batches:
-            for units, old, around in self._surroundings(batch, look_up(batch)):
-                is_hot = units < self.hot_units
-                np.add.at(hot, units[is_hot], around[is_hot])
-                yield _as_rows(*self._moves(units[~is_hot], old[~is_hot], around[~is_hot]))
-        yield _as_rows(*np.nonzero(hot), hot[hot != 0])
-
-    def finish(
-        self, classes: np.ndarray, units: np.ndarray, codes: np.ndarray, gains: np.ndarray
-    ) -> list[np.ndarray]:
-        """The summed rows of all tasks, with the hot units' surroundings turned into moves."""
-        hot, is_hot = np.zeros((self.hot_units, 2 * len(self.counts) + 1)), units < self.hot_units
-        hot[units[is_hot], codes[is_hot]] = gains[is_hot]
-        of_hot = self._moves(np.arange(self.hot_units), classes[: self.hot_units], hot)
-        return [np.append(a, b[~is_hot]) for a, b in zip(of_hot, (units, codes, gains))]
-
-    def _surroundings(self, batch: pa.RecordBatch, state_of: Callable) -> Iterator[tuple]:
-        """Some units at a time that are hot, or have proposed a move, or neighbour one that has."""
-        classes, width = len(self.counts), 2 * len(self.counts) + 1
-        for owners, sides, others, weights in entries(batch):
-            states, starts = state_of(others), np.flatnonzero(np.diff(owners, prepend=-1))
-            units, sizes = owners[starts], np.diff(starts, append=len(owners))
-            stirred = np.maximum(state_of(units), np.maximum.reduceat(states, starts)) >= _LEVEL
-            wanted = stirred | (units < self.hot_units) | self.is_full
-            kept, units, sizes = wanted.repeat(sizes), units[wanted], sizes[wanted]
-            columns = (states[kept] & MAX_CLASSES - 1) + sides[kept] * np.int32(classes)
-            weights, is_loop = weights[kept], (owners == others)[kept]
-            bounds = np.append(0, sizes.cumsum())
-            for first in range(0, len(units), _UNITS_AT_ONCE):
-                last = min(first + _UNITS_AT_ONCE, len(units))
-                run, rows = slice(bounds[first], bounds[last]), np.arange(last - first)
-                row = rows.repeat(sizes[first:last])
-                around = np.bincount(row * width + columns[run], weights[run], len(rows) * width)
-                around = around.reshape(-1, width)
-                np.add.at(around[:, -1], row[is_loop[run]], weights[run][is_loop[run]] / 2)
-                yield units[first:last], state_of(units[first:last]) % MAX_CLASSES, around
-
-    def _moves(self, units: np.ndarray, old: np.ndarray, around: np.ndarray) -> list[np.ndarray]:
-        """The units that would gain by moving alone, what to add to their states, and the gains."""
-        if not len(units):
-            return [units, units, np.zeros(0)]
-        gains = move_gains(self.counts, around[:, :-1], around[:, -1], old)[:, 1:]
-        targets, gains = 1 + gains.argmax(axis=1), gains.max(axis=1)
-
-        # Each level has half the moves of the one below, and other ones in every sweep.
-        lots = np.random.default_rng(self.number).geometric(0.5, _LOTS)[units % _LOTS]
-        tokens = self.counts.sum()
-        is_light = around[:, : len(self.counts)].sum(axis=1) < _LIGHT_SHARE * tokens
-        levels = np.minimum(lots + _LIGHT_LEVELS * is_light, _TOP_LEVEL - 1)
-        # A smaller gain may be numerical noise, and the boundary stays alone in its class.
-        is_move = (gains > 1e-12 * tokens * np.log(max(tokens, 1))) & (units > 0)
-        return [part[is_move] for part in (units, targets * MAX_CLASSES + levels * _LEVEL, gains)]
-
-
-def _as_rows(units: np.ndarray, codes: np.ndarray, gains: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"unit": units.astype(int), "code": codes.astype(int), "gain": gains})
+        """The `_Found` moves, and the cells around hot units."""
+        hot, hot_ties = self._blank()
+        for batch in filter(len, batches):
+            found, class_of = [], look_up(batch)
+            for units, around, ties in self._surroundings(batch, class_of):
+                if (is_hot := units < self.hot_units).any():
+                    np.add.at(hot, units[is_hot], around[is_hot])
+                    np.maximum.at(hot_ties, units[is_hot], ties[is_hot])
+                    units, around, ties = units[~is_hot], around[~is_hot], ties[~is_hot]
+                found.append(self._proposed(units, class_of(units), around, ties))
+            yield _Found(*map(np.concatenate, zip(*found))).as_rows()
+        units, cells = np.nonzero(hot)
+        yield _Found(units, cells, hot[units, cells], *hot_ties[units].T).as_rows()
+
+    def finish(self, classes: np.ndarray, found: _Found) -> tuple[np.ndarray, _Found]:
+        """From the summed rows of all tasks: the hot units' surroundings, and everyone's moves."""
+        (hot, ties), is_hot = self._blank(), found.unit < self.hot_units
+        units, cells, counts, *strongest = (column[is_hot] for column in found)
+        hot[units, cells] = counts
+        np.maximum.at(ties, units, np.transpose(strongest))
+        of_hot = self._proposed(np.arange(self.hot_units), classes[: self.hot_units], hot, ties)
+        return hot, _Found(*(np.append(a, b[~is_hot]) for a, b in zip(of_hot, found)))
+
+    def _blank(self) -> tuple[np.ndarray, np.ndarray]:
+        """Empty surroundings and ties for the hot units."""
+        width = 2 * len(self.moves.counts) + 1
+        return np.zeros((self.hot_units, width)), np.zeros((self.hot_units, 2), int)
+
+    def _surroundings(self, batch: pa.RecordBatch, class_of: Callable) -> Iterator[tuple]:
+        """Units with their surroundings and ties, few enough at a time for the processor cache."""
+        classes, width = len(self.moves.counts), 2 * len(self.moves.counts) + 1
+        for owners, sides, sizes, neighbours, counts in entries(batch):
+            is_new = np.diff(owners, prepend=-1) != 0
+            rows, bounds = (is_new.cumsum() - 1) % _UNITS_AT_ONCE, np.append(0, sizes.cumsum())
+            for first, end in pairwise([*np.flatnonzero(is_new)[::_UNITS_AT_ONCE], len(owners)]):
+                runs, span = slice(first, end), slice(bounds[first], bounds[end])
+                units, others, weights = owners[runs][is_new[runs]], neighbours[span], counts[span]
+                cells = (rows[runs] * width + sides[runs] * classes).repeat(sizes[runs])
+                cells += class_of(others)
+                loops = np.flatnonzero(owners[runs].repeat(sizes[runs]) == others)
+                cells[loops] += width - 1 - cells[loops] % width
+                around = np.bincount(cells, weights, len(units) * width).reshape(-1, width)
+                # A loop is listed on both sides.
+                around[:, -1] /= 2
+
+                strengths = (weights.astype(int) << UNIT_BITS | others) * (others >= self.leaders)
+                strengths[loops] = 0
+                strongest = np.maximum.reduceat(strengths, bounds[runs] - bounds[first])
+                ties = np.zeros(2 * len(units), int)
+                np.maximum.at(ties, 2 * rows[runs] + sides[runs], strongest)
+                yield units, around, ties.reshape(-1, 2)
+
+    def _proposed(
+        self, units: np.ndarray, old: np.ndarray, around: np.ndarray, ties: np.ndarray
+    ) -> _Found:
+        """The best moves of the units that would gain by moving alone."""
+        rows, targets, gains = self.moves.best(around, old)
+        codes = targets * MAX_CLASSES + self._levels[units[rows] % _LOTS] * _LEVEL
+        return _Found(units[rows], codes, gains, *ties[rows].T)
+
+    @cached_property
+    def _levels(self) -> np.ndarray:
+        """Each level has half the moves of the one below, and other ones in every sweep."""
+        lots = np.random.default_rng(self.number).geometric(0.5, _LOTS)
+        return np.minimum(_YIELDED_LEVELS + lots, _TOP_LEVEL - 1)
+
+
+def _add_changes(total: np.ndarray, batch: pa.RecordBatch, state_of: Callable) -> None:
+    """Going down the levels, a pair changes its cell when one of its units joins the moves."""
+    classes = total.shape[-1]
+    for units, _, sizes, neighbours, counts in entries(batch):
+        first, second = state_of(units).repeat(sizes), state_of(neighbours)
+        touched = np.flatnonzero(first | second >= _LEVEL)
+        ends, counts = np.array([first.take(touched), second.take(touched)]), counts.take(touched)
+        low, high = ends.min(axis=0) // _LEVEL, ends.max(axis=0) // _LEVEL
+        twice = np.flatnonzero((low > 0) & (low < high))
+        for level, chosen in ((high, slice(None)), (low[twice], twice)):
+            for sign, reached in ((-1.0, level + 1), (1.0, level)):
+                a, b = _class_at(ends[:, chosen], reached)
+                np.add.at(total.ravel(), (level * classes + a) * classes + b, sign * counts[chosen])
 
 
 def _class_at(states: np.ndarray, level: np.ndarray | int) -> np.ndarray:
     """The classes after the choice of a level."""
-    has_moved = states >= np.maximum(level, 1) * _LEVEL
-    return np.where(has_moved, states // MAX_CLASSES, states) & MAX_CLASSES - 1
+    return np.where(states >= level * _LEVEL, states // MAX_CLASSES, states) & MAX_CLASSES - 1
 
 
 def _moved(proposed: UnitValues, level: int) -> UnitValues:
-    """The states after the choice of a level. Units that proposed a move are left on level 1."""
+    """The classes of all units after the choice of a level."""
     first, rest = proposed
     if rest is not None:
         chosen = f"if(value >= {level * _LEVEL}, value div {MAX_CLASSES}, value) % {MAX_CLASSES}"
-        marked = f"int({chosen} + if(value >= {_LEVEL}, {_LEVEL}, 0)) AS value"
-        rest = rest.selectExpr("unit", marked)
-    return UnitValues(_class_at(first, level) + np.int32(_LEVEL) * (first >= _LEVEL), rest)
-
-
-def _classes_of(states: UnitValues) -> UnitValues:
-    first, rest = states
-    if rest is not None:
-        rest = rest.withColumn("value", F.col("value") % MAX_CLASSES)
-    return UnitValues(first % MAX_CLASSES, rest)
+        rest = rest.selectExpr("unit", f"int({chosen}) AS value")
+    return UnitValues(_class_at(first, level), rest)

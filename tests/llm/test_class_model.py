@@ -6,15 +6,17 @@ import math
 import random
 import zlib
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from courtsight.llm import bigrams as bigram_tables
 from courtsight.llm.class_model import ClassModel
-from courtsight.llm.exchange import class_bigrams, exchange_classes
+from courtsight.llm.exchange import Moves, class_bigrams, exchange_classes, settle
 from courtsight.llm.queries import language_model_scores
 from tests.helpers import as_pandas, rows_of
 from tests.llm.helpers import ODD_DOCS, documents, given_documents, in_order, numbered, words_of
@@ -34,6 +36,26 @@ def likelihood(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> float
     return sum(n * math.log(n) for n in counts.ravel() if n) - 2 * sizes @ np.log(sizes.clip(1))
 
 
+def random_clustering(seed: int, tokens: int, classes: int) -> tuple[np.ndarray, ...]:
+    """The bigrams of twelve units, classes of which some may be empty, and the surroundings."""
+    chance = np.random.default_rng(seed)
+    chain, bigrams = chance.zipf(1.4, tokens) % 12, np.zeros((12, 12))
+    np.add.at(bigrams, (chain, np.roll(chain, -1)), 1)
+    assigned = np.append(0, chance.integers(1, classes, 11))
+    others, members = bigrams - np.diag(bigrams.diagonal()), np.eye(classes)[assigned]
+    around = np.column_stack([others @ members, others.T @ members, bigrams.diagonal()])
+    return bigrams, assigned, around
+
+
+def recounted_gains(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
+    """At [u, c]: the gain of that move by counting everything anew; 0 for the boundary."""
+    gains, present = np.zeros((len(bigrams), classes)), likelihood(bigrams, assigned, classes)
+    for unit, other in product(range(1, len(bigrams)), range(1, classes)):
+        moved = np.where(np.arange(len(bigrams)) == unit, other, assigned)
+        gains[unit, other] = likelihood(bigrams, moved, classes) - present
+    return gains
+
+
 def test_the_job_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, ten_leagues):
     docs = given_documents(ten_leagues)
     held_out = [zlib.crc32(b"%d" % doc.doc_id) % 10 == 0 for doc in docs]
@@ -139,6 +161,30 @@ def test_no_single_move_improves_the_classes():
             assert likelihood(bigrams, moved, 4) <= likelihood(bigrams, assigned, 4) + 1e-3
 
 
+@settings(deadline=None)
+@given(st.integers(0, 10**6), st.sampled_from([1, 5, 40, 3_000]), st.integers(2, 9))
+def test_bounds_never_hide_the_best_move(seed, tokens, classes):
+    bigrams, assigned, around = random_clustering(seed, tokens, classes)
+    wanted = recounted_gains(bigrams, assigned, classes)
+    moves = Moves(class_bigrams(bigrams, assigned, classes))
+    assert (moves.bounds(around, assigned) >= wanted - 1e-6)[1:, 1:].all()
+
+    units, targets, gains = moves.best(around, assigned)
+    np.testing.assert_allclose(gains, wanted[units, targets], atol=1e-6)
+    np.testing.assert_allclose(np.bincount(units, gains, 12), wanted.max(axis=1), atol=1e-6)
+
+
+@settings(deadline=None, max_examples=40)
+@given(st.integers(0, 10**6), st.sampled_from([5, 40, 3_000]), st.integers(2, 6))
+def test_leading_units_settle_while_the_others_stand_still(seed, tokens, classes):
+    bigrams, assigned, around = random_clustering(seed, tokens, classes)
+    counts = class_bigrams(bigrams, assigned, classes)
+    settled = np.append(settle(counts, around[:7], assigned[:7], bigrams[:7, :7]), assigned[7:])
+    assert list(settled).count(0) == 1
+    assert likelihood(bigrams, settled, classes) >= likelihood(bigrams, assigned, classes) - 1e-6
+    assert recounted_gains(bigrams, settled, classes)[:7].max() < 1e-6
+
+
 def test_a_model_of_nothing_still_gives_finite_scores(spark):
     scored = ClassModel.fit(documents(spark, [])).score(documents(spark, numbered(["a b", None])))
     assert rows_of(scored, "n_tokens", "n_known") == [(1, 0), (3, 0)]
