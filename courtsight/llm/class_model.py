@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtsight.llm.batches import Batches, sum_arrays, text_slices
+from courtsight.llm.batches import Batches, content_of, sum_arrays, text_slices
 from courtsight.llm.bigrams import (
     UNIT_BITS,
     UnitValues,
@@ -33,16 +34,10 @@ from courtsight.llm.bigrams import (
 from courtsight.llm.corpus import text_or_empty
 from courtsight.llm.exchange import class_bigrams, exchange_classes
 from courtsight.llm.exchange_sweeps import MAX_CLASSES, Exchange, leading_bigrams
-from courtsight.llm.lexicon import (
-    MAX_COMMON_WORDS,
-    Words,
-    count_words,
-    is_common_word,
-    lists_of,
-    positions_in,
-)
+from courtsight.llm.lexicon import positions_in
 from courtsight.llm.parameters import read_parameters, write_parameters
 from courtsight.llm.scratch import COMPRESSION, store, workspace
+from courtsight.llm.split_texts import WORDS_PER_BUCKET, SplitTexts
 from courtsight.sources.folders import Folder
 
 # The classes of at most this many units, the commonest, are collected and sent to every task.
@@ -114,56 +109,10 @@ class Units:
         own = np.append(known["unit"].to_numpy(), 0)[found]
         return np.where(found >= 0, own, _ending_units(words, self.endings))
 
-    def encode(
-        self, docs: DataFrame, smoothing: float, max_common_words: int, within: Folder | None = None
-    ) -> DataFrame:
-        """Per row: `doc_id`, the sums `known` and `log_count`, and what `_steps` reads.
-
-        `text` has a 32-bit unit for each word. Common words are looked up inside the tasks. Rare
-        ones stand there as the negated unit of their ending, and are joined: `rare` says which of
-        them the vocabulary holds, and their units.
-        """
-        is_common, endings = is_common_word(self.vocabulary, max_common_words), self.endings
-        common = self.vocabulary.where(is_common).toArrow().combine_chunks()
-        common = docs.sparkSession.sparkContext.broadcast(common)
-
-        def common_units(batches: Batches) -> Batches:
-            listed = common.value["word"].combine_chunks()
-            # The appended 0 is what position -1, that of an unlisted word, reads.
-            own = np.append(common.value["unit"].to_numpy(), 0).astype(np.int32)
-            log_counts = np.append(np.log10(common.value["count"].to_numpy() + smoothing), 0)
-            for batch in text_slices(batches):
-                words = Words.of(batch["text"], fold_case=True)
-                found = words.places(listed)
-                units, rare = own[found], lists_of(words, found < 0)
-                units[found < 0] = -_ending_units(rare.flatten(), endings)
-                cuts = np.searchsorted(words.owners, np.arange(1, words.texts))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"],
-                        "text": [text.tobytes() for text in np.split(units, cuts)],
-                        "rare_words": rare,
-                        "known": np.bincount(words.owners[found >= 0], minlength=words.texts),
-                        "log_count": words.per_text(log_counts[found]),
-                    }
-                )
-
-        texts = docs.select("doc_id", text_or_empty().alias("text"))
-        added = "text binary, rare_words array<string>, known long, log_count double"
-        schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(added)])
-        partial = texts.mapInArrow(common_units, schema)
-        partial = store(partial.withColumn("row", F.monotonically_increasing_id()), "units", within)
-
-        rare = partial.select("row", F.posexplode("rare_words").alias("place", "word"))
-        rare = rare.join(self.vocabulary.where(~is_common), "word")
-        rest = rare.groupBy("row").agg(
-            F.collect_list(F.struct("place", "unit")).alias("rare"),
-            F.count("*").alias("rare_known"),
-            F.sum(F.log10(F.col("count") + smoothing)).alias("rare_log_count"),
-        )
-        sums = (f"{name} + coalesce(rare_{name}, 0) AS {name}" for name in ("known", "log_count"))
-        joined = partial.join(rest, "row", "left")
-        return joined.selectExpr("doc_id", *sums, "text", "rare")
+    def encode(self, texts: SplitTexts, smoothing: float) -> DataFrame:
+        """The texts as units, stored. A word that was never seen goes by its ending."""
+        by_ending = partial(_ending_units, endings=self.endings)
+        return store(texts.encode(self.vocabulary, by_ending, smoothing), "encoded")
 
 
 def _ending_units(words: pa.Array, endings: pa.Array) -> np.ndarray:
@@ -171,20 +120,16 @@ def _ending_units(words: pa.Array, endings: pa.Array) -> np.ndarray:
     return np.where(ending >= 0, _FIRST_ENDING + ending, _OTHER)
 
 
-def _steps(encoded: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every token, ends included: its text, the unit before it, and its own unit."""
-    boundary, texts = np.int32(_BOUNDARY).tobytes(), encoded["text"].to_pylist()
-    chain = np.frombuffer(boundary.join([b"", *texts, b""]), np.int32)
-    owners = np.repeat(np.arange(len(texts)), [len(text) // chain.itemsize + 1 for text in texts])
-    unlisted, chain = np.flatnonzero(chain < 0), np.abs(chain)
-    joined = encoded["rare"].flatten()
-    firsts = np.searchsorted(owners[unlisted - 1], encoded["rare"].value_parent_indices())
-    chain[unlisted[firsts + joined.field("place").to_numpy()]] = joined.field("unit").to_numpy()
-    return owners, chain[:-1], chain[1:]
+def _chain(encoded: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The units of some texts with a boundary around each, and the places of those boundaries."""
+    content, bounds = content_of(encoded["text"])
+    units = content.view(np.int32)
+    bounds = bounds // units.itemsize
+    return np.insert(units, bounds, _BOUNDARY), bounds + np.arange(len(bounds))
 
 
 def _pairs(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (_steps(batch)[1:] for batch in text_slices(batches))
+    return ((chain[:-1], chain[1:]) for chain, _ in map(_chain, text_slices(batches)))
 
 
 @dataclass(frozen=True)
@@ -232,11 +177,12 @@ class ClassModel:
         spark = docs.sparkSession
         with workspace(spark, "bigrams") as scratch:
             with workspace(spark, "words") as early:
-                counted = store(count_words(docs.where(is_training), True), "counts", early)
+                texts = SplitTexts.of(docs, is_training, early)
+                counted = store(texts.word_counts(), "counts", early)
                 tokens = counted.agg(F.sum("count")).first()[0] or 0
                 units = Units.number(counted, endings, early)
-                encoded = store(units.encode(docs, smoothing, MAX_COMMON_WORDS, early), "encoded")
-            training = encoded.where(is_training).select("text", "rare")
+                encoded = units.encode(texts, smoothing)
+            training = encoded.where(is_training).select("text")
             pairs = store(count_pairs(training, _pairs, tokens), "pairs", scratch)
             first_word = _FIRST_ENDING + len(units.endings)
             hot_units = min(units.size, first_word + hot_words(tokens))
@@ -304,7 +250,7 @@ class ClassModel:
         outcomes[_BOUNDARY] = 1
         return self.transitions.sum(axis=0) + self.smoothing * outcomes
 
-    def score(self, docs: DataFrame, max_common_words: int = MAX_COMMON_WORDS) -> DataFrame:
+    def score(self, docs: DataFrame, words_per_bucket: int = WORDS_PER_BUCKET) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, `score`, `perplexity` and `unigram_score`.
 
         Scores are log10 probabilities of the whole text; the last is that of a unigram model with
@@ -312,7 +258,9 @@ class ClassModel:
         rows and null ids each get their own row, a very long text is scored whole, and further
         columns are ignored.
         """
-        return self._scores(self.units.encode(docs, self.smoothing, max_common_words))
+        with workspace(docs.sparkSession, "words") as scratch:
+            texts = SplitTexts.of(docs, F.lit(False), scratch, words_per_bucket)
+            return self._scores(self.units.encode(texts, self.smoothing))
 
     def _scores(self, encoded: DataFrame) -> DataFrame:
         step_scores = np.log10(self.transition_probabilities() / self.emission_totals())
@@ -320,20 +268,20 @@ class ClassModel:
 
         def class_scores(batches: Batches) -> Batches:
             for batch in text_slices(batches):
-                owners, previous, current = _steps(batch)
-                by_class = np.bincount(owners, step_scores[classes[previous], classes[current]])
-                sums = batch.drop_columns(["text", "rare"])
-                sums = sums.append_column("n_words", pa.array(np.bincount(owners) - 1))
+                chain, boundaries = _chain(batch)
+                chain = classes.take(chain)
+                by_class = np.add.reduceat(step_scores[chain[:-1], chain[1:]], boundaries[:-1])
+                sums = batch.drop_columns("text")
+                sums = sums.append_column("n_words", pa.array(np.diff(boundaries) - 1))
                 yield sums.append_column("by_class", pa.array(by_class))
 
         added = StructType.fromDDL("n_words long, by_class double")
-        schema = StructType([*encoded.drop("text", "rare").schema, *added])
+        schema = StructType([*encoded.drop("text").schema, *added])
         sums = encoded.mapInArrow(class_scores, schema)
 
         ends = self.transitions[:, _BOUNDARY].sum()
         n_tokens = F.col("n_words") + 1
-        of_unknown = (F.col("n_words") - F.col("known")) * math.log10(self.smoothing)
-        log_counts = F.col("log_count") + of_unknown + math.log10(ends + self.smoothing)
+        log_counts = F.col("log_count") + math.log10(ends + self.smoothing)
         log_total = math.log10(self.tokens + self.smoothing * (self.types.sum() + 1))
         score = log_counts + F.col("by_class")
         return sums.select(

@@ -121,7 +121,7 @@ def test_spread_out_words_and_classes_in_a_table_give_the_same_model(spark, monk
     assert rows_of(found.score(docs)) == rows_of(wanted.score(docs))
 
 
-def test_odd_rows_score_as_the_sum_over_their_tokens_by_either_route(spark):
+def test_odd_rows_score_as_the_sum_over_their_tokens_in_any_number_of_buckets(spark):
     model = ClassModel.fit(documents(spark, ODD_DOCS[:-2]), 5, frequent_words=20, endings=10)
     counts = Counter(token for doc in ODD_DOCS[:-2] for token in tokens_of(doc.text))
     every_word = list({word for doc in ODD_DOCS for word in words_of(doc.text, fold_case=True)})
@@ -144,8 +144,8 @@ def test_odd_rows_score_as_the_sum_over_their_tokens_by_either_route(spark):
         )
 
     wanted = [value for _, value in in_order((doc.doc_id, score(doc.text)) for doc in ODD_DOCS)]
-    for max_common_words in (1, 5_000):
-        scored = model.score(documents(spark, ODD_DOCS), max_common_words)
+    for words_per_bucket in (1, 5_000):
+        scored = model.score(documents(spark, ODD_DOCS), words_per_bucket)
         assert [value for _, value in rows_of(scored, "doc_id", "score")] == pytest.approx(wanted)
 
 
