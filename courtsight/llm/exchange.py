@@ -69,13 +69,14 @@ class Moves:
     def bounds(self, around: np.ndarray, old: np.ndarray) -> np.ndarray:
         """At [u, c]: no less than unit u gains by moving to c, from two matrix products.
 
-        Adding d to a count n raises n log n by between d (1 + log n) and that plus d² / n.
+        Adding d to a count n raises n log n by between d (1 + log n) and that plus d² / 2n, or plus
+        d² / n for a negative d. From an empty count it rises by at most d² / 2.
         The bound is 0 for staying, and for entering or leaving class 0, that of the boundary.
         """
         slopes, curvatures = self._derivatives
         bounds, curved = around @ slopes, np.square(around) @ curvatures
         own = np.arange(len(old)), old
-        bounds += (curved[own] - bounds[own])[:, None]
+        bounds += (2 * curved[own] - bounds[own])[:, None]
         bounds += curved
         bounds[own] = bounds[:, 0] = bounds[old == 0] = 0
         return bounds
@@ -110,11 +111,11 @@ class Moves:
     def _derivatives(self) -> tuple[np.ndarray, np.ndarray]:
         classes, met = len(self.counts), np.maximum(self._met, 1)
         by_size = (self.class_sizes > 0) + np.log(np.maximum(self.class_sizes, 1))
-        slopes = 1 + np.log(met) - by_size
+        slopes = (self._met > 0) + np.log(met) - by_size
         slopes[-1] -= by_size
         # Three changes meet on the diagonal, and (a + b + c)² is at most 3 (a² + b² + c²).
         on_diagonal = np.vstack([np.eye(classes), np.eye(classes), np.ones(classes)])
-        return slopes, (1 + 2 * on_diagonal) / met
+        return slopes, (1 + 2 * on_diagonal) / (2 * met)
 
 
 def settle(
