@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -26,7 +27,8 @@ class Family:
     the same under any column-wise scaling, and so need not wait for one to be learned.
 
     A family that can `validate` scores many models for the price of one: all scalers, the settings
-    that differ only in its `shared_fields`, and, if it `shares_folds`, all folds as well.
+    that differ only in its `shared_fields` or have one `lineage`, and, if it `shares_folds`, all
+    folds as well.
     """
 
     fit: Callable[..., Sequence[Model]] | None = None
@@ -36,6 +38,7 @@ class Family:
     threshold: float | None = None
     solve: Callable[..., linear.LinearModel] | None = None
     scale_free: bool = False
+    lineage: Callable[[Setting], Hashable] | None = None
 
     @classmethod
     def of(cls, machine: margins.Machine) -> Family:
@@ -47,10 +50,22 @@ class Family:
         """What settings are compared by."""
         return "r2" if self.threshold is None else "accuracy"
 
+    def trial_of(self, setting: Setting) -> Hashable:
+        """Equal for the settings that are scored together."""
+        if self.lineage:
+            return self.lineage(setting)
+        own = {name: setting[name] for name in setting if name not in self.shared_fields}
+        return json.dumps(own, sort_keys=True)
+
 
 REGRESSORS = {
     "linear": Family(solve=linear.least_squares),
-    "forest": Family(trees.fit_forest, scale_free=True),
+    "forest": Family(
+        trees.fit_forest,
+        trees.validate_forests,
+        scale_free=True,
+        lineage=lambda setting: trees.Forest(**setting).lineage,
+    ),
     "boosting": Family(trees.fit_boosting, trees.validate_boosting, ["trees"], scale_free=True),
     "kernel": Family.of(margins.KERNEL_REGRESSOR),
     "ridge": Family(solve=linear.ridge),
@@ -111,7 +126,12 @@ _LAYERS = ([100], [50, 100], [50, 50, 100], [100, 100])
 FULL_GRIDS = {
     **DEFAULT_GRIDS,
     "forest": grid(
-        trees=[50, 100, 200], depth=[10, 20, 30], leaf=[1, 2, 4], features_per_split=["all"]
+        trees=[50, 100, 200],
+        depth=[10, 20, 30],
+        split=[2, 5, 10],
+        leaf=[1, 2, 4],
+        features_per_split=["all"],
+        grove=[50],
     ),
     "boosting": grid(trees=[50, 100, 200], rate=[0.01, 0.1, 0.2], depth=[3, 4, 5]),
     "kernel": KERNEL_GRID,

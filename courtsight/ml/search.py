@@ -186,8 +186,7 @@ class Tuner:
         """The folds and the numbers of the settings that are scored together."""
         family, folds, alike = FAMILIES[model_name], self._folds[model_name], defaultdict(list)
         for number, setting in enumerate(self._space.settings(model_name)):
-            own = {name: setting[name] for name in setting if name not in family.shared_fields}
-            alike[json.dumps(own, sort_keys=True)].append(number)
+            alike[family.trial_of(setting)].append(number)
         at_once = folds and (family.shares_folds or family.solve)
         return list(product([folds] if at_once else ([fold] for fold in folds), alike.values()))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from courtsight.ml.estimators import MllibModel, training_vectors, with_vector
 from courtsight.ml.examples import MAX_PARTITION_ROWS, Examples, Scores, Split
+from courtsight.ml.pruning import Cut, cut_back, score_cuts
 from courtsight.ml.scaling import Scaling
 from courtsight.ml.tree_nodes import Ensemble, read_nodes
+from courtsight.operators.metrics import error_measures
 from courtsight.operators.round_robin import Factors
 from courtsight.runtime import cached, ensure_checkpoint_folder, run_concurrently
 
@@ -71,42 +73,107 @@ class Trees(MllibModel):
         return [tree.depth for grove in self.ensembles for tree in grove.trees]
 
 
-def fit_forest(
-    examples: Examples,
-    scalings: Sequence[Scaling],
-    seed: int,
-    trees: int = 200,
-    depth: int | None = 5,
-    leaf: int = 4,
-    features_per_split: str = "onethird",
-    batch_mb: int = 256,
-    checkpoint_every: int = 10,
-) -> list[Trees]:
+@dataclass(frozen=True)
+class Forest:
     """The mean of `trees` trees, each on a bootstrap sample of all examples.
 
+    A node is split if it lies above `depth`, has at least `split` drawn rows, and leaves at least
+    `leaf` on either side. With a `grove` of so many trees, the forest is made of such groves
+    whatever its size and depth, so that a smaller one is the start of a larger one.
+
     A pass splits as many nodes as a task can keep statistics for in `batch_mb` megabytes. A deep
     forest takes many passes, so the rows' nodes are written to the shared folder once in
     `checkpoint_every` of them; a lost executor then costs no more than those.
     """
-    ensure_checkpoint_folder(examples.rows.sparkSession)
-    depth = min(depth or MAX_DEPTH, MAX_DEPTH)
-    forest = partial(
-        RandomForestRegressor,
-        maxDepth=depth,
-        minInstancesPerNode=leaf,
-        featureSubsetStrategy=features_per_split,
-        maxMemoryInMB=batch_mb,
-        cacheNodeIds=depth > MAX_WALKED_DEPTH,
-        checkpointInterval=checkpoint_every,
+
+    trees: int = 200
+    depth: int | None = 5
+    leaf: int = 4
+    features_per_split: str = "onethird"
+    split: int = 2
+    grove: int | None = None
+    batch_mb: int = 256
+    checkpoint_every: int = 10
+
+    @property
+    def cut(self) -> Cut:
+        """What this forest is of a larger one. A `split` that the leaves imply is left out."""
+        split = self.split if self.split > 2 * self.leaf else 0
+        return Cut(self.trees, min(self.depth or MAX_DEPTH, MAX_DEPTH), split)
+
+    @property
+    def groves(self) -> list[int]:
+        """The numbers of trees that are grown side by side."""
+        if self.grove:
+            return [min(self.grove, left) for left in range(self.trees, 0, -self.grove)]
+        if self.cut.depth <= MAX_SHALLOW_DEPTH:
+            return [self.trees]
+        return [len(range(n, self.trees, GROVES)) for n in range(min(self.trees, GROVES))]
+
+    @property
+    def lineage(self) -> tuple:
+        """Equal for forests that make the same random draws, as far as both of them go."""
+        whole_groves = self.grove and self.trees % self.grove == 0
+        # The features of a node are drawn in an order that depends on how deep the others grow.
+        depth = None if self.features_per_split == "all" else self.cut.depth
+        return replace(self, trees=0, depth=depth, split=0), whole_groves or tuple(self.groves)
+
+    def fit(self, examples: Examples, scalings: Sequence[Scaling], seed: int) -> list[Trees]:
+        """The forest under each scaling."""
+        spark, (_, depth, split) = examples.rows.sparkSession, self.cut
+        ensure_checkpoint_folder(spark)
+        # MLlib adds a partition's number to the seed, so the groves' seeds have to lie far apart.
+        groves = [
+            RandomForestRegressor(
+                numTrees=trees,
+                seed=seed + (number << 32),
+                predictionCol=f"_p{number}" if trees < self.trees else "prediction",
+                maxDepth=depth,
+                minInstancesPerNode=self.leaf,
+                featureSubsetStrategy=self.features_per_split,
+                maxMemoryInMB=self.batch_mb,
+                cacheNodeIds=depth > MAX_WALKED_DEPTH,
+                checkpointInterval=self.checkpoint_every,
+            )
+            for number, trees in enumerate(self.groves)
+        ]
+        in_groves = self.grove or len(groves) > 1
+        partitions = math.ceil(examples.size / MAX_PARTITION_ROWS) if in_groves else None
+        return _grow(groves, examples, scalings, seed, partitions, split)
+
+
+def fit_forest(
+    examples: Examples, scalings: Sequence[Scaling], seed: int, **setting
+) -> list[Trees]:
+    """The `Forest` of a setting."""
+    return Forest(**setting).fit(examples, scalings, seed)
+
+
+def validate_forests(
+    examples: Examples, splits: Sequence[Split], settings: Sequence[Mapping], seed: int
+) -> Scores:
+    """The R-squared on every split of forests of one `lineage`, cut from one that holds all."""
+    forests = [Forest(**setting) for setting in settings]
+    distinct = {(split.fold, split.scaling.by_row): split for split in splits}
+    jobs = [partial(_score_related, examples, split, forests, seed) for split in distinct.values()]
+    scores = dict(zip(distinct, run_concurrently(examples.rows.sparkSession, jobs)))
+    return [scores[fold, scaling.by_row] for fold, scaling in splits]
+
+
+def _score_related(
+    examples: Examples, split: Split, forests: Sequence[Forest], seed: int
+) -> list[float | None]:
+    (fold, scaling), task, cuts = split, examples.task, [forest.cut for forest in forests]
+    trees, depths, least_rows = zip(*cuts)
+    largest = replace(forests[0], trees=max(trees), depth=max(depths), split=min(least_rows))
+    (grown,) = largest.fit(examples.within(fold.training_span), [scaling], seed)
+    tested = with_vector(examples.within(fold.test_span).rows, _view(scaling)).selectExpr(
+        f"struct({', '.join(task.key)}) AS key", "features", f"{task.label} AS label"
     )
-    if depth <= MAX_SHALLOW_DEPTH or trees == 1:
-        return _grow([forest(numTrees=trees, seed=seed)], examples, scalings, seed)
-    # MLlib adds a partition's number to the seed, so the groves' seeds have to lie far apart.
-    groves = [
-        forest(numTrees=len(range(n, trees, GROVES)), seed=seed + (n << 32), predictionCol=f"_p{n}")
-        for n in range(min(trees, GROVES))
-    ]
-    return _grow(groves, examples, scalings, seed, math.ceil(examples.size / MAX_PARTITION_ROWS))
+    if len(set(cuts)) > 1:
+        return score_cuts(grown.ensembles, tested, cuts)
+    measured = grown.score_vectors(tested, "output").agg(*error_measures("label", "output"))
+    return [measured.collect()[0]["r2"]] * len(cuts)
 
 
 def fit_boosting(
@@ -178,13 +245,20 @@ def _grow(
     scalings: Sequence[Scaling],
     seed: int,
     partitions: int | None = None,
+    split: int = 0,
 ) -> list[Trees]:
-    """Fit one estimator, or the groves of a forest, under each scaling."""
+    """Fit one estimator, or the groves of a forest, under each scaling.
+
+    MLlib knows no least size for a `split`, so groves are cut back to one afterwards.
+    """
     spark = examples.rows.sparkSession
 
     def grown(view: Scaling) -> Trees:
         with cached(training_vectors(examples, view, seed, partitions)) as rows:
             stages = run_concurrently(spark, [partial(one.fit, rows) for one in estimators])
+        if split:
+            cuts = [partial(cut_back, spark, grove, split) for grove in stages]
+            stages = run_concurrently(spark, cuts)
         return Trees(PipelineModel([*stages, _mean_of(stages)] if len(stages) > 1 else stages))
 
     views = {scaling.by_row: _view(scaling) for scaling in scalings}

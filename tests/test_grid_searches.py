@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from courtsight.ml import margins
 from courtsight.ml.examples import Examples, Fold, Task, sliding_folds
@@ -25,6 +25,7 @@ from courtsight.sources.outputs import Outputs
 from tests.helpers import as_pandas, rmse
 
 WAVES = Task("waves", "label", ("x", "y", "z"), ("season", "id"))
+NESTED = {"depth": 7, "leaf": 1, "grove": 2, "features_per_split": "all"}
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +55,9 @@ def separate_score(examples: Examples, pair: Pair, setting: dict, fold: Fold) ->
         ("kernel_svc", grid(C=[1000.0, 1.0], kernel=["sigmoid", "rbf"], landmarks=[12])[::3]),
         ("linear_svc", grid(C=[0.01], penalty=["l1", "l2"])),
         ("boosting", grid(trees=[3, 1], depth=[2], rate=[0.5])),
+        ("forest", grid(trees=[3], depth=[2, 5], leaf=[1], features_per_split=["all"])),
+        ("forest", grid(trees=[3], depth=[4], split=[2, 60])),
+        ("forest", [NESTED | {"trees": 2, "depth": None}, NESTED | {"trees": 4, "split": 25}]),
         ("voting", grid(voting=["soft", "hard"], trees=[3], depth=[2])),
         ("neighbors", [{"k": 1}, {"k": 5, "weights": "distance", "metric": "chebyshev"}]),
         ("neighbors", grid(k=[3], metric=["manhattan"], everywhere=[True])),
@@ -152,6 +156,30 @@ def test_the_boosting_search_fits_only_its_largest_size_and_resumes(
     assert best.holdout_rmse == pytest.approx(rmse(held_out.p, held_out.eff))
 
 
+def test_the_forest_search_grows_only_its_largest_forests_and_resumes(
+    spark, one_league, tmp_path, monkeypatch
+):
+    fit, fitted = RandomForestRegressor.fit, []
+    monkeypatch.setattr(
+        RandomForestRegressor, "fit", lambda *call: fitted.append(call[0]) or fit(*call)
+    )
+    small = {"sizes": [2, 4], "depths": [1, 2, 6], "leaves": [1, 4], "fold_widths": [9]}
+    search = partial(grid_searches.grid_search_forest, spark, one_league, tmp_path, **small)
+    found = as_pandas(search(), "n_trees", "max_depth", "min_split", "min_leaf")
+    assert len(found) == 2 * 3 * 3 * 2 and [one.getMaxDepth() for one in fitted[:4]] == [6] * 4
+    (best,) = found[found.is_best].itertuples()
+    assert best.Index == found.mean_r2.idxmax() and found.holdout_rmse.count() == 1
+    assert search().count() == len(found) and len(fitted) == 4 + best.n_trees
+
+    examples = Examples.of(PLAYOFF_BY_FORM, read_team_features(spark, one_league))
+    stored = ModelStore(Outputs(spark, tmp_path)).find(ModelKey.of(examples.task, "forest", "None"))
+    held_out = as_pandas(stored.forecaster.score(examples.holdout.rows, "p"))
+    assert best.holdout_rmse == pytest.approx(rmse(held_out.p, held_out.playoff))
+    setting = json.loads(stored.result["best_params"])
+    alone = separate_score(examples, Pair("forest", "None"), setting, Fold(9, 0, 9))
+    assert best.r2 == pytest.approx(alone)
+
+
 def test_the_neighbour_search_stores_its_winner_votes_and_effort(spark, one_league, tmp_path):
     best = grid_searches.grid_search_neighbors(spark, one_league, tmp_path).where("is_best").first()
     outputs = Outputs(spark, tmp_path)

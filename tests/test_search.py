@@ -24,6 +24,7 @@ from courtsight.ml.families import (
 )
 from courtsight.ml.search import Pair, SearchSpace, Tuner, pairs_of, train_missing
 from courtsight.ml.store import ModelKey, ModelStore
+from courtsight.ml.trees import Forest
 from courtsight.plans import leaderboards, regressors, result_log
 from courtsight.plans.forecast_run import ForecastRun, ModelChoice
 from courtsight.plans.tasks import DEFENSE, EFFICIENCY, MATCHUP
@@ -220,5 +221,6 @@ def test_a_grid_search_covers_all_four_tasks(spark, one_league, search_dir):
 @pytest.mark.parametrize("model_name", FAMILIES)
 def test_a_family_accepts_every_setting_of_its_complete_grid(model_name):
     family = FAMILIES[model_name]
+    accepting = Forest if model_name == "forest" else family.fit or family.solve
     for setting in [*FULL_GRIDS[model_name], *COMPACT_GRIDS[model_name]]:
-        inspect.signature(family.fit or family.solve).bind_partial(**setting)
+        inspect.signature(accepting).bind_partial(**setting)
