@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courtsight.operators.panel import drop_copies
 from courtsight.operators.skew import HeavyGroups, heavy_group_rows, number_in_order
+from courtsight.runtime import partitioner
 
 # Stretches are kept well below the heavy limit, so that they spread evenly over the tasks.
 _STRETCHES_PER_HEAVY_GROUP = 16
@@ -60,17 +61,21 @@ def add_lags(
     """Drop copies and add all lag columns, with one shuffle and one sort.
 
     Given `entities`, a table of one row each, only their rows are kept and gain its columns. That
-    join shares the shuffle. An entity with too many rows for one task is cut into stretches
-    instead; such entities are looked for in `sized_by`, if that is cheaper to sample than `rows`.
+    join shares the shuffle, which has as many tasks as the input needs. An entity with too many
+    rows for one task is cut into stretches instead. Both are judged by `sized_by`, if that is
+    cheaper to sample than `rows`.
     """
     identity = [lags.entity, *lags.order]
+    sized_by = rows if sized_by is None else sized_by
+    by_entity = partitioner(sized_by, lags.entity)
 
     def lag_whole(light: DataFrame) -> DataFrame:
+        light = by_entity(light)
         if entities is not None:
-            light = light.join(entities, lags.entity)
-        return _lag_within(drop_copies(light.repartition(lags.entity), identity), lags)
+            light = light.join(by_entity(entities), lags.entity)
+        return _lag_within(drop_copies(light, identity), lags)
 
-    heavy = HeavyGroups.find(rows if sized_by is None else sized_by, [lags.entity])
+    heavy = HeavyGroups.find(sized_by, [lags.entity])
     if heavy is None:
         return lag_whole(rows)
     hot = heavy.only(rows)
