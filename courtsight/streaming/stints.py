@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from courtsight.features.players import PLAYER_LAGS, rated_stints
@@ -23,9 +25,17 @@ COUNTED_STINTS = LiveTable("live/counted_stints", STINT_KEY)
 TEAM_SCORES = LiveTable("live/team_scores", TEAM_KEY)
 PLAYER_FORM = LiveTable("live/player_form", ["playerid"])
 
+# Players share so many entries of the stream's state. A checkpoint holds for one such number.
+FORM_SHARDS = 4096
+
 _DEPTH, _CAREER_ORDER = PLAYER_LAGS.depth, list(PLAYER_LAGS.order)
-# A player's latest stints, newest first.
-_RECENT = "season array<int>, stint array<int>, tmid array<string>, eff array<double>"
+_EFF_LAGS = [lag_name("eff", back) for back in range(1, _DEPTH + 1)]
+_STINT = pa.schema(
+    zip([*STINT_KEY, "eff"], [pa.string(), pa.int32(), pa.int32(), pa.string(), pa.float64()])
+)
+_FORM = "playerid string, last_season int, last_stint int, last_tmid string, " + ", ".join(
+    f"{name} double" for name in _EFF_LAGS
+)
 
 
 def stream_team_scores(
@@ -55,16 +65,13 @@ def latest_form(stints: DataFrame) -> DataFrame:
     """From a stream of stints, a player's row whenever their latest ones change.
 
     The state of a player is those few stints. They are the same in whatever order and however often
-    stints come. Every task passes on only its own latest, so a hot player stays small.
+    stints come. Every task passes on only its own latest, so a hot player stays small. A call into
+    Python costs far more than a career does, so players are updated a shard at a time.
     """
     latest = stints.fillna(0.0, "eff").mapInPandas(_latest_in_batches, stints.schema)
-    changed = latest.groupBy("playerid").applyInPandasWithState(
-        _remember, f"playerid string, {_RECENT}", _RECENT, "update", GroupStateTimeout.NoTimeout
-    )
-    return changed.selectExpr(
-        "playerid",
-        *[f"{name}[0] AS last_{name}" for name in _CAREER_ORDER],
-        *[f"coalesce(get(eff, {n}), 0D) AS {lag_name('eff', n + 1)}" for n in range(_DEPTH)],
+    shards = latest.withColumn("shard", F.pmod(F.xxhash64("playerid"), F.lit(FORM_SHARDS)))
+    return shards.groupBy("shard").applyInPandasWithState(
+        _remember, _FORM, "stints binary", "update", GroupStateTimeout.NoTimeout
     )
 
 
@@ -79,14 +86,50 @@ def _latest_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
 
 def _remember(
-    player: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
+    _shard: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    columns = [*_CAREER_ORDER, "eff"]
-    recent = before = list(zip(*state.get)) if state.exists else []
+    def marked(stints: pa.Table, is_new: bool) -> pa.Table:
+        return stints.append_column("is_new", pa.repeat(is_new, len(stints)))
+
+    known = [marked(pa.ipc.open_stream(state.get[0]).read_all(), False)] if state.exists else []
     for stints in batches:
-        arrived = zip(*(stints[name].tolist() for name in columns))
-        recent = heapq.nlargest(_DEPTH, {*recent, *arrived})
-    if recent != before:
-        arrays = tuple(map(list, zip(*recent)))
-        state.update(arrays)
-        yield pd.DataFrame([player + arrays], columns=["playerid", *columns])
+        columns = [pa.array(stints[f.name].to_numpy(), f.type, from_pandas=True) for f in _STINT]
+        arrived = marked(pa.table(columns, schema=_STINT), True)
+        known = [_newest_first(pa.concat_tables([*known, arrived]))]
+    (recent,) = known
+    if len(form := _changed_form(recent)):
+        state.update((_packed(recent.select(_STINT.names)),))
+        yield form
+
+
+def _newest_first(stints: pa.Table) -> pa.Table:
+    """Player by player, the latest stints. One that is known already does not become `is_new`."""
+    once = stints.group_by(_STINT.names, use_threads=False).aggregate([("is_new", "all")])
+    ordered = once.sort_by([(name, "descending") for name in _STINT.names])
+    _, place = _places(ordered)
+    return ordered.filter(place < _DEPTH).rename_columns({"is_new_all": "is_new"})
+
+
+def _places(ordered: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each stint, the number of its player and its place among theirs."""
+    player = ordered["playerid"].combine_chunks().dictionary_encode().indices.to_numpy()
+    return player, np.arange(len(player)) - np.searchsorted(player, player)
+
+
+def _changed_form(recent: pa.Table) -> pd.DataFrame:
+    """A row for each player with a new stint among their latest."""
+    player, place = _places(recent)
+    firsts, changed = np.flatnonzero(place == 0), np.unique(player[recent["is_new"].to_numpy()])
+    lags = np.zeros((_DEPTH, len(firsts)))
+    lags[place, player] = recent["eff"].to_numpy()
+    last = (column.to_numpy() for column in recent.select(STINT_KEY).take(firsts[changed]))
+    names = ["playerid", *(f"last_{name}" for name in _CAREER_ORDER), *_EFF_LAGS]
+    return pd.DataFrame(dict(zip(names, [*last, *lags[:, changed]])))
+
+
+def _packed(stints: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, stints.schema, options=options) as writer:
+        writer.write_table(stints)
+    return sink.getvalue().to_pybytes()
