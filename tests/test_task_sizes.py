@@ -16,6 +16,7 @@ from tests.helpers import assert_same_rows, plan_of, settings, stint, write_inpu
 
 CAREER_JOBS = [
     "next_player_rows",
+    "rolling_folds",
 ]
 
 
