@@ -18,6 +18,7 @@ CAREER_JOBS = [
     "next_player_rows",
     "rolling_folds",
     "player_feature_table",
+    "team_scores",
 ]
 
 
