@@ -11,7 +11,7 @@ from courtsight.functions.basketball import rates_defined
 from courtsight.operators.encoding import build_dictionary, encode
 from courtsight.operators.panel import append_labelled, is_complete, split_latest_period
 from courtsight.plans.inputs import read_biographies, read_player_features
-from courtsight.runtime import materialize, run_concurrently
+from courtsight.runtime import materialize, partitioner, run_concurrently
 from courtsight.sources.outputs import Outputs
 from courtsight.sources.schemas import STINT_KEY
 from courtsight.sources.tables import read_table
@@ -68,29 +68,41 @@ def merge_delivery(outputs: Outputs, bios: DataFrame, delivery: DataFrame) -> Da
     Only the careers of players in the delivery are lagged again, and only the rows that differ are
     replaced. The merged table is a new version, so a stop leaves the old one. Returns the whole
     table, with what happened to each row as `merge_action`.
+
+    Careers are gathered without their lags, so the wide stored rows are shuffled only once.
     """
     key = list(STINT_KEY)
     stored = outputs.read(PLAYER_FEATURES)
     delivered = materialize(players.rated_stints(delivery).distinct(), "delivery")
-    touched = stored.join(delivered.select("playerid").distinct(), "playerid", "left_semi")
-    touched = materialize(touched, "careers")
+    touched = delivered.groupBy("playerid").agg(F.min("season").alias("_since"))
+    earlier = stored.select(*delivered.columns).join(touched, "playerid", "left_semi")
+    earlier = materialize(earlier, "careers")
 
-    earlier = touched.select(*delivered.columns)
     careers = earlier.join(delivered, key, "left_anti").unionByName(delivered)
-    after = players.lag_careers(bios, careers, sized_by=earlier.union(delivered))
-    figures = f"array({', '.join([*PLAYER_METRICS, *PLAYER_LAGS.columns])})"
-    action = f"""CASE WHEN _before IS NULL THEN 'inserted'
-                      WHEN _before <> {figures} THEN 'updated' END"""
-    changes = (
-        after.join(touched.selectExpr(*key, f"{figures} AS _before"), key, "left")
-        .selectExpr(*stored.columns, f"{action} AS merge_action")
-        .where("merge_action IS NOT NULL")
+    after = players.lag_careers(bios.join(touched, "playerid"), careers, earlier.union(delivered))
+    # Lags look back, so nothing changes before a player's first delivered season.
+    after = after.where("(season < _since) IS NOT TRUE")
+    others = [name for name in stored.columns if name not in key]
+    by_key = partitioner(stored, *key)
+    old, new = (
+        by_key(rows).select(*key, F.struct(*others).alias(side))
+        for side, rows in (("_old", stored), ("_new", after))
+    )
+
+    def figures(side: str) -> str:
+        names = (*PLAYER_METRICS, *PLAYER_LAGS.columns)
+        return f"array({', '.join(f'{side}.{name}' for name in names)})"
+
+    action = f"""CASE WHEN _old IS NULL THEN 'inserted'
+                      WHEN _new IS NULL OR {figures("_old")} = {figures("_new")} THEN 'unchanged'
+                      ELSE 'updated' END"""
+    merged = (
+        old.join(new, key, "full")
+        .withColumn("merge_action", F.expr(action))
+        .withColumn("_row", F.expr("if(merge_action = 'unchanged', _old, _new)"))
+        .select(*key, "_row.*", "merge_action")
     )
-    changes = materialize(changes, "changes")
-    kept = stored.join(changes.select(*key), key, "left_anti").select(*stored.columns)
-    merged = outputs.write(PLAYER_FEATURES, kept.unionByName(changes.drop("merge_action")))
-    labelled = merged.join(changes.select(*key, "merge_action"), key, "left")
-    return labelled.fillna({"merge_action": "unchanged"})
+    return outputs.write(PLAYER_FEATURES, merged, remarks=["merge_action"])
 
 
 def next_player_rows(

@@ -31,14 +31,23 @@ class Outputs:
         """Whether the table has been written."""
         return (self.folder / name).latest_version() is not None
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table with `rows`, and return them as read back from storage."""
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        remarks: Sequence[str] = (),
+    ) -> DataFrame:
+        """Replace the table with `rows`, and return them as read back from storage.
+
+        The columns in `remarks` describe this write. They are stored, but `read` leaves them out.
+        """
         version = (self.folder / name).next_version()
         # Creating the schema file claims the version, and keeps an empty table readable.
-        (version / _SCHEMA_FILE).write_text(rows.schema.json())
+        (version / _SCHEMA_FILE).write_text(rows.drop(*remarks).schema.json())
         rows.write.partitionBy(*partition_by).mode("append").parquet(version.path)
         version.mark_complete()
-        return self._read_version(version)
+        return self._read_version(version, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame], prefix: str = "") -> dict[str, DataFrame]:
         """Replace several independent tables at the same time."""
@@ -63,9 +72,9 @@ class Outputs:
         current = (self.folder / name).latest_version()
         if current is None:
             raise FileNotFoundError(f"no table '{name}' has been written to {self.folder.path}")
-        return self._read_version(current)
+        schema = StructType.fromJson(json.loads((current / _SCHEMA_FILE).read_text()))
+        return self._read_version(current, schema)
 
-    def _read_version(self, version: Folder) -> DataFrame:
-        schema = StructType.fromJson(json.loads((version / _SCHEMA_FILE).read_text()))
+    def _read_version(self, version: Folder, schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(version.path)
         return rows if rows.columns == schema.names else rows.select(*schema.names)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from courtsight.features.players import biographies, player_features
 from courtsight.plans.players import PLAYER_FEATURES, merge_delivery
+from courtsight.runtime import materialize
 from courtsight.sources.outputs import Outputs
-from tests.helpers import assert_same_rows, rows_of, stint, table
+from tests.helpers import assert_same_rows, plan_of, rows_of, settings, stint, table
 
 
 def test_late_new_and_corrected_stints_give_the_table_of_a_full_rebuild(spark, tmp_path):
@@ -33,3 +36,26 @@ def test_late_new_and_corrected_stints_give_the_table_of_a_full_rebuild(spark, t
     assert rows_of(again.select("merge_action").distinct()) == [("unchanged",)]
     rebuilt = player_features(bios, table(spark, "players_teams", kept + delivered))
     assert_same_rows(again.drop("merge_action"), rebuilt)
+
+
+def test_a_merge_reads_the_stored_lags_once_and_keeps_the_columns(spark, tmp_path, monkeypatch):
+    register = table(spark, "players", [{"bioid": name, "pos": "G"} for name in "ab"])
+    bios, outputs, plans = biographies(register), Outputs(spark, tmp_path), []
+    first, late = [stint("a", 1), stint("a", 3), stint("b", 1)], [stint("a", 2, points=50)]
+    outputs.write(PLAYER_FEATURES, player_features(bios, table(spark, "players_teams", first)))
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    def write(name, rows, **options):
+        return Outputs.write(outputs, name, noted(rows), **options)
+
+    monkeypatch.setattr(outputs, "write", write)
+    monkeypatch.setattr("courtsight.plans.players.materialize", lambda r, _: materialize(noted(r)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        merged = merge_delivery(outputs, bios, table(spark, "players_teams", late))
+    assert len(re.findall(r"FileScan parquet .*_lag_1.*v00000001", "".join(plans))) == 1
+    assert "Join" not in plan_of(merged)
+    rebuilt = player_features(bios, table(spark, "players_teams", first + late))
+    assert_same_rows(outputs.read(PLAYER_FEATURES), rebuilt)
