@@ -20,6 +20,7 @@ CAREER_JOBS = [
     "player_feature_table",
     "team_scores",
     "team_feature_table",
+    "approx_nearest_teams",
 ]
 
 
