@@ -21,6 +21,7 @@ CAREER_JOBS = [
     "team_scores",
     "team_feature_table",
     "approx_nearest_teams",
+    "fit_kernel_classifier",
 ]
 
 
