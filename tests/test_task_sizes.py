@@ -22,6 +22,7 @@ CAREER_JOBS = [
     "team_feature_table",
     "approx_nearest_teams",
     "fit_kernel_classifier",
+    "fit_linear_svc",
 ]
 
 
