@@ -23,6 +23,7 @@ CAREER_JOBS = [
     "approx_nearest_teams",
     "fit_kernel_classifier",
     "fit_linear_svc",
+    "fit_naive_bayes",
 ]
 
 
