@@ -25,6 +25,7 @@ CAREER_JOBS = [
     "fit_linear_svc",
     "fit_naive_bayes",
     "walk_forward_playoffs",
+    "fit_voting",
 ]
 
 
