@@ -26,6 +26,7 @@ CAREER_JOBS = [
     "fit_naive_bayes",
     "walk_forward_playoffs",
     "fit_voting",
+    "knn_classify",
 ]
 
 
