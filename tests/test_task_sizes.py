@@ -56,8 +56,10 @@ def test_careers_are_shuffled_once_into_as_many_tasks_as_needed(spark, careers,
     monkeypatch.setattr(players, "add_lags", planned)
     with worth_tasks(spark, careers, 300), pytest.raises(Planned) as plan:
         jobs()[name](spark, careers)
-    stints, register = re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", str(plan.value))
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", str(plan.value))
+    stints, register, *for_awards = shuffles
     assert int(stints) == int(register) >= 300
+    assert len(for_awards) == (2 if name == "player_feature_table" else 0)
 
 
 def test_lags_are_the_same_in_any_number_of_tasks(spark, careers):
