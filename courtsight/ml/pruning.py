@@ -25,7 +25,7 @@ from courtsight.runtime import fresh_folder, run_concurrently
 from courtsight.sources.folders import Folder
 
 # The columns in which MLlib saves the nodes of a forest.
-_SAVED_NODES = (
+SAVED_NODES = (
     "treeID int, nodeData struct<id int, prediction double, impurity double, "
     "impurityStats array<double>, rawCount long, gain double, leftChild int, rightChild int, "
     "split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"
@@ -115,7 +115,7 @@ def _nodes(folders: Sequence[Folder], groves: Sequence[RandomForestRegressionMod
     A node's `debt` counts the right children that the nodes before it still owe. Its depth is the
     number of those nodes whose subtrees are open, and a leaf closes a chain of right children.
     """
-    reader = folders[0].spark.read.schema(_SAVED_NODES)
+    reader = folders[0].spark.read.schema(SAVED_NODES)
     firsts = accumulate((grove.getNumTrees for grove in groves), initial=0)
     nodes = append_by_name(
         reader.parquet((folder / "data").path).selectExpr(f"treeID + {first} tree", "nodeData.*")

@@ -20,7 +20,8 @@ from courtsight.ml.kernels import KernelModel, Landmarks
 from courtsight.ml.linear import LinearModel
 from courtsight.ml.neighbor_votes import Neighbors
 from courtsight.ml.scaling import Scaling
-from courtsight.ml.trees import Trees
+from courtsight.ml.tree_nodes import TreeNodes
+from courtsight.ml.trees import Trees, WideTrees
 from courtsight.ml.votes import Committee
 from courtsight.sources.folders import Folder
 from courtsight.sources.outputs import Outputs
@@ -69,6 +70,8 @@ STORABLE = {
         Task,
         LinearModel,
         Trees,
+        WideTrees,
+        TreeNodes,
         KernelModel,
         Landmarks,
         NaiveBayes,

@@ -1,14 +1,15 @@
-"""The nodes of a matchup model, with which a round robin needs no row for each pairing.
+"""The nodes of a tree model, for what MLlib's scoring of one whole row at a time cannot do.
 
-MLlib can only score whole rows. A round robin asks instead which leaves each team could reach from
-either side, and that takes the splits themselves.
+A round robin asks which leaves each team could reach from either side, and so needs no row for each
+pairing. A large table is scored faster by putting each test to a whole column at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,28 @@ class TreeNodes:
         """For each node, whether it predicts rather than splits."""
         return self.right == np.arange(len(self.right))
 
+    def mean_prediction(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """For rows given as `columns`, the mean of trees that have at most 256 leaves each."""
+        feature, value, right = (part.tolist() for part in (self.feature, self.value, self.right))
+
+        @cache
+        def passes(number: int, threshold: float) -> np.ndarray:
+            return (columns[number] <= threshold).view(np.uint8)
+
+        total = np.zeros(len(columns[0]))
+        for root, end in pairwise([*self.roots.tolist(), len(right)]):
+            # Per finished subtree, the leaf that each row reaches in it, as a place in `values`.
+            reached, values = [], []
+            for node in reversed(range(root, end)):
+                if right[node] == node:
+                    reached.append(np.array([len(values)], np.uint8))
+                    values.append(value[node])
+                else:
+                    below, above = reached.pop(), reached.pop()
+                    reached.append(above + (below - above) * passes(feature[node], value[node]))
+            total += np.take(values, reached.pop())
+        return total / len(self.roots)
+
     def factors(self, half: int) -> Factors:
         """The leaves that each side can reach, where a side has `half` of the raw features."""
         is_leaf = self.is_leaf

@@ -1,17 +1,19 @@
 """Random forests, boosted trees and single trees, which MLlib grows, stores and applies.
 
 Every fit gets all training examples. A tree only compares values within a column, so a column-wise
-scaler changes none of its decisions: all those scalers share one model of the raw features.
+scaler changes none of its decisions: all those scalers share one model of the raw features. A
+shallow forest over many rows is grown by `wide_forests`, and is then an MLlib model like any other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
@@ -22,8 +24,10 @@ from courtsight.ml.estimators import MllibModel, training_vectors, with_vector
 from courtsight.ml.examples import MAX_PARTITION_ROWS, Examples, Scores, Split
 from courtsight.ml.pruning import Cut, cut_back, score_cuts
 from courtsight.ml.scaling import Scaling
-from courtsight.ml.tree_nodes import Ensemble, read_nodes
+from courtsight.ml.tree_nodes import Ensemble, TreeNodes, read_nodes
+from courtsight.ml.wide_forests import FEATURES_PER_SPLIT, grow_wide_forest
 from courtsight.operators.metrics import error_measures
+from courtsight.operators.panel import is_complete
 from courtsight.operators.round_robin import Factors
 from courtsight.runtime import cached, ensure_checkpoint_folder, run_concurrently
 
@@ -36,6 +40,8 @@ MAX_WALKED_DEPTH = 12
 # side by side, and on as few partitions as hold the rows, since each one reports on every node.
 MAX_SHALLOW_DEPTH = 8
 GROVES = 8
+# From so many examples times trees, cheaper passes repay binning the rows and loading the model.
+MIN_WIDE_DRAWS = 10_000_000
 BOOSTED_TREES = 50
 # Boosting makes hundreds of short passes, in which fewer rows than this are not worth a task.
 _MIN_BOOSTED_ROWS = 20_000
@@ -73,6 +79,29 @@ class Trees(MllibModel):
         return [tree.depth for grove in self.ensembles for tree in grove.trees]
 
 
+@dataclass(frozen=True)
+class WideTrees(Trees):
+    """A shallow forest for large tables. Its `nodes` give MLlib's outputs, a batch at a time."""
+
+    nodes: TreeNodes = field(kw_only=True)
+
+    def score(self, rows: DataFrame, scaling: Scaling, output: str) -> DataFrame:
+        if scaling.by_row:
+            return super().score(rows, scaling, output)
+        nodes = self.nodes
+
+        @F.arrow_udf("double")
+        def predicted(features: pa.Array) -> pa.Array:
+            columns = [column.to_numpy(zero_copy_only=False) for column in features.flatten()]
+            return pa.array(nodes.mean_prediction(columns))
+
+        features = F.struct(*(F.expr(f"double(`{name}`) AS `{name}`") for name in scaling.columns))
+        return rows.withColumn(output, F.when(is_complete(scaling.columns), predicted(features)))
+
+    def factors(self, spark: SparkSession, scaling: Scaling) -> Factors:
+        return self.nodes.factors(len(scaling.columns) // 2)
+
+
 @dataclass(frozen=True)
 class Forest:
     """The mean of `trees` trees, each on a bootstrap sample of all examples.
@@ -118,6 +147,12 @@ class Forest:
         depth = None if self.features_per_split == "all" else self.cut.depth
         return replace(self, trees=0, depth=depth, split=0), whole_groves or tuple(self.groves)
 
+    def is_wide(self, size: int) -> bool:
+        """Whether, on so many examples, the rows cost far more than the nodes do."""
+        is_shallow = not self.grove and self.trees > 1 and self.cut.depth <= MAX_SHALLOW_DEPTH
+        is_large = size * self.trees >= MIN_WIDE_DRAWS
+        return is_shallow and is_large and self.features_per_split in FEATURES_PER_SPLIT
+
     def fit(self, examples: Examples, scalings: Sequence[Scaling], seed: int) -> list[Trees]:
         """The forest under each scaling."""
         spark, (_, depth, split) = examples.rows.sparkSession, self.cut
@@ -137,6 +172,8 @@ class Forest:
             )
             for number, trees in enumerate(self.groves)
         ]
+        if self.is_wide(examples.size):
+            return _per_view(spark, scalings, partial(_grow_wide, groves[0], examples, split))
         in_groves = self.grove or len(groves) > 1
         partitions = math.ceil(examples.size / MAX_PARTITION_ROWS) if in_groves else None
         return _grow(groves, examples, scalings, seed, partitions, split)
@@ -261,6 +298,23 @@ def _grow(
             stages = run_concurrently(spark, cuts)
         return Trees(PipelineModel([*stages, _mean_of(stages)] if len(stages) > 1 else stages))
 
+    return _per_view(spark, scalings, grown)
+
+
+def _grow_wide(
+    forest: RandomForestRegressor, examples: Examples, split: int, view: Scaling
+) -> WideTrees:
+    spark = examples.rows.sparkSession
+    rows = view.apply(examples.rows) if view.by_row else examples.rows
+    grown = grow_wide_forest(forest, replace(examples, rows=rows))
+    stages = [cut_back(spark, grown, split) if split else grown]
+    return WideTrees(PipelineModel(stages), nodes=read_nodes(spark, stages))
+
+
+def _per_view(
+    spark: SparkSession, scalings: Sequence[Scaling], grown: Callable[[Scaling], Trees]
+) -> list[Trees]:
+    """The model of each scaling. Those that look the same to a tree share one."""
     views = {scaling.by_row: _view(scaling) for scaling in scalings}
     jobs = [partial(grown, view) for view in views.values()]
     models = dict(zip(views, run_concurrently(spark, jobs)))
