@@ -28,6 +28,7 @@ from courtsight.functions.arithmetic import sql_number, stable_mean
 from courtsight.ml.convergence import report_unconverged
 from courtsight.ml.estimators import MllibModel, training_vectors
 from courtsight.ml.examples import MAX_PARTITION_ROWS, Examples
+from courtsight.ml.lbfgs import descend
 from courtsight.ml.network_passes import Pass, network_passes
 from courtsight.ml.scaling import Scaling
 from courtsight.operators.metrics import error_measures
@@ -130,11 +131,17 @@ def fit_neural(
         if schedule:
             trainer = EarlyStopping(examples, scaling, seed, hidden, bins, Stopping(**stopping))
             return trainer.train([schedule])[schedule].network
-        rows = _binned(examples, scaling, seed, label_bins)
         layers = [len(scaling.columns), *hidden]
-        return _fit(rows, layers, label_bins, maxIter=epochs, blockSize=block_rows, seed=seed)
-
-    return run_concurrently(examples.rows.sparkSession, [partial(trained, s) for s in scalings])
+        if examples.size < MIN_PACKED_ROWS:
+            rows = _binned(examples, scaling, seed, label_bins)
+            return _fit(rows, layers, label_bins, maxIter=epochs, blockSize=block_rows, seed=seed)
+        rows = _singles(examples, scaling, seed).withColumn("label", label_bins.number("label"))
+        as_model = partial(_as_model, spark, layers, label_bins, seed)
+        with network_passes(rows, layers, label_bins.means, block_rows) as passes:
+            return as_model(descend(passes.objective, _weights_of(as_model()), epochs))
+
+    spark = examples.rows.sparkSession
+    return run_concurrently(spark, [partial(trained, scaling) for scaling in scalings])
 
 
 class EarlyStopping:

@@ -46,3 +46,14 @@ def test_early_stopping_takes_one_pass_an_epoch_and_the_same_course(examples, pa
     assert len(passes) == 1 + 4 and found.kept.number == wanted.kept.number
     np.testing.assert_allclose(found.epochs, wanted.epochs, atol=1e-6)
     np.testing.assert_allclose(weights(found.network), weights(wanted.network), atol=1e-6)
+
+
+@pytest.mark.parametrize(("hidden", "block_rows"), [([20], 128), ([6, 4], 1)])
+def test_packed_rows_give_the_network_of_mllib(examples, passes, monkeypatch, hidden, block_rows):
+    def fitted(packed_from: int) -> np.ndarray:
+        monkeypatch.setattr(neural, "MIN_PACKED_ROWS", packed_from)
+        (network,) = neural.fit_neural(examples, [SCALING], 7, hidden, 10, block_rows=block_rows)
+        return weights(network)
+
+    np.testing.assert_allclose(fitted(3_000), fitted(3_001), atol=1e-3)
+    assert 10 < len(passes) <= 20
