@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import islice
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,19 +19,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtsight.ml.bin_sums import (
+    BINS,
+    EDGE_ROWS,
+    LABEL_BITS,
+    MAX_TALLIES,
+    add_tallies,
+    as_tallies,
+    paired,
+    rows_and_steps,
+)
 from courtsight.ml.examples import Examples
 from courtsight.operators.summaries import as_vector, draw_vectors
 from courtsight.runtime import cached
 
-# As in MLlib, a feature has up to 32 bins, whose edges are the quantiles of 10,000 examples.
-BINS = 32
-EDGE_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
 
 _PACKED_ROWS = 5_000
 _PACKS_AT_ONCE = 64
 _NODES_PER_GROUP = 32
-_LABEL_BITS = 33
+# The draws from so many rows nearly always fit into one sum of tallies.
+_SHARED_ROWS = 30_000
 # How often a row is drawn, for each 16-bit random number: Poisson's distribution with mean 1.
 _AT_MOST = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 _DRAWS = np.searchsorted(_AT_MOST, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
@@ -76,8 +84,8 @@ class BinnedExamples:
             packs = (pack.as_py() for batch in batches for pack in batch["pack"])
             while held := b"".join(islice(packs, _PACKS_AT_ONCE)):
                 block = _Block(np.frombuffer(held, _record(width)))
-                for total, place, rows in zip(totals, places, block.rows_of(places)):
-                    total += block.histogram(rows, place.sampler)[:width]
+                for total, sums in zip(totals, block.histograms(places)):
+                    total += sums[:width]
             for first in range(0, len(places), _NODES_PER_GROUP):
                 sums = totals[first : first + _NODES_PER_GROUP].tobytes()
                 yield pa.record_batch({"first": [first], "sums": [sums]})
@@ -103,8 +111,8 @@ def binned_examples(examples: Examples, seed: int) -> Iterator[BinnedExamples]:
     low, high = rows.agg(F.min(label), F.max(label)).first()
     if not math.isfinite(high - low):
         raise ValueError(f"the labels of task '{task.name}' must be finite")
-    # The steps of a block must add up exactly in a double, and those of all rows in a long.
-    step = (high - low) / 2 ** min(_LABEL_BITS, 62 - size.bit_length()) or 1.0
+    # The steps of all rows must add up in a long.
+    step = (high - low) / 2 ** min(LABEL_BITS, 62 - size.bit_length()) or 1.0
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -140,56 +148,81 @@ def bootstrap(lots: np.ndarray, sampler: int) -> tuple[np.ndarray, np.ndarray]:
     """Which rows a tree draws and how often, by multiply-shift hashing of their random `lots`."""
     chances = lots * np.uint64(sampler)
     drawn = np.flatnonzero(chances >= _NEVER_DRAWN)
-    return drawn, _DRAWS.take((chances.take(drawn) >> np.uint64(48)).view(np.int64))
+    return drawn, _times(chances.take(drawn))
+
+
+def _times(chances: np.ndarray) -> np.ndarray:
+    return _DRAWS.take((chances >> np.uint64(48)).view(np.int64))
 
 
 class _Block:
     """Rows that a task counts together.
 
-    Two features share a cell number, so that one addition counts both. The rows are sorted so that
-    each pair has only its commonest cell from some row on, and those rows are added as one.
+    The rows are sorted so that each pair of features has only its commonest cell from some row on,
+    and those rows are added as one.
     """
 
     def __init__(self, records: np.ndarray):
         bins = np.ascontiguousarray(records["bins"].T)
         order = np.argsort([np.bincount(column).max() for column in bins], kind="stable")
-        cells = bins[order[::2]].astype(np.uint16) * BINS + bins[order[1::2]]
-        self._usual = np.array([np.bincount(column).argmax() for column in cells])
+        cells = paired(bins[order])
+        commonest = np.array([np.bincount(column).argmax() for column in cells])
         reach = np.zeros(len(records), np.int16)
-        for number, (column, usual) in enumerate(zip(cells, self._usual), 1):
+        for number, (column, usual) in enumerate(zip(cells, commonest), 1):
             reach[column != usual] = number
         rows = np.argsort(-reach, kind="stable")
         self._ends = np.array([np.count_nonzero(reach > pair) for pair in range(len(cells))])
         self._bins, self._cells = bins.take(rows, axis=1), cells.take(rows, axis=1)
-        self._lots, self._steps = records["lot"][rows], records["steps"][rows]
+        self._lots, self._tallies = records["lot"][rows], as_tallies(records["steps"][rows])
+        self._usual_bins = (np.arange(len(bins)), np.column_stack(divmod(commonest, BINS)).ravel())
         self._by_feature = np.argsort(order)
 
-    def rows_of(self, places: Sequence[Place]) -> Iterator[np.ndarray]:
-        """The rows at each place. The turns that a path shares with the last are not taken anew."""
+    def histograms(self, places: Sequence[Place]) -> Iterator[np.ndarray]:
+        """Per place, feature and bin, how many rows its tree draws, and their steps.
+
+        The turns that a path shares with the last are not taken anew.
+        """
         taken, reached = (), [np.arange(len(self._lots))]
-        for path, _ in places:
+        for path, alike in groupby(places, lambda place: place.path):
             while taken[: len(reached) - 1] != path[: len(reached) - 1]:
                 reached.pop()
             for feature, edge, above in path[len(reached) - 1 :]:
                 bins = self._bins[feature].take(reached[-1])
                 reached.append(reached[-1].compress(bins > edge if above else bins <= edge))
-            taken = path
-            yield reached[-1]
+            taken, samplers = path, [place.sampler for place in alike]
+            if len(samplers) > 1:
+                yield from self._of_trees(reached[-1], samplers)[:, self._by_feature]
+            else:
+                yield self._of_tree(reached[-1], *samplers)[self._by_feature]
 
-    def histogram(self, rows: np.ndarray, sampler: int) -> np.ndarray:
-        """Per feature and bin, how many of the `rows` a tree draws, and their steps."""
+    def _of_tree(self, rows: np.ndarray, sampler: int) -> np.ndarray:
         drawn, times = bootstrap(self._lots.take(rows), sampler)
-        rows = rows.take(drawn)
-        # A complex number carries both figures through one addition.
-        figures = np.empty(len(rows), complex)
-        figures.real, figures.imag = times, times * self._steps.take(rows)
-        sums = np.zeros((len(self._cells), BINS * BINS), complex)
-        for total, cells, end in zip(sums, self._cells, np.searchsorted(rows, self._ends)):
-            np.add.at(total, cells.take(rows[:end]).astype(np.intp), figures[:end])
-        sums[np.arange(len(sums)), self._usual] += figures.sum() - sums.sum(axis=1)
-        squares = sums.reshape(-1, BINS, BINS)
-        apart = np.stack([squares.sum(axis=2), squares.sum(axis=1)], axis=1)
-        return apart.view(float).reshape(-1, BINS, 2)[self._by_feature].astype(np.int64)
+        return self._counted(rows.take(drawn), times)
+
+    def _of_trees(self, rows: np.ndarray, samplers: Sequence[int]) -> np.ndarray:
+        """Trees that have a node in common fetch its rows once, even those that they never draw."""
+        totals = np.zeros((len(samplers), len(self._bins), BINS, 2), np.int64)
+        for some in np.array_split(rows, len(rows) // _SHARED_ROWS + 1):
+            cells, lots, tallies = self._cells_of(some), self._lots[some], self._tallies[some]
+            for total, sampler in zip(totals, samplers):
+                times = _times(lots * np.uint64(sampler))
+                fits = times.sum() <= MAX_TALLIES
+                total += self._added(cells, tallies * times) if fits else self._counted(some, times)
+        return totals
+
+    def _counted(self, rows: np.ndarray, times: np.ndarray) -> np.ndarray:
+        if (parts := math.ceil(int(times.sum()) / MAX_TALLIES)) > 1:
+            return sum(map(self._counted, *(np.array_split(one, parts) for one in (rows, times))))
+        return self._added(self._cells_of(rows), self._tallies.take(rows) * times)
+
+    def _cells_of(self, rows: np.ndarray) -> list[np.ndarray]:
+        ends = np.searchsorted(rows, self._ends).tolist()
+        return [cells.take(rows[:end]) for cells, end in zip(self._cells, ends)]
+
+    def _added(self, cells: Sequence[np.ndarray], tallies: np.ndarray) -> np.ndarray:
+        sums = add_tallies(cells, tallies)
+        sums[self._usual_bins] += tallies.sum() - sums.sum(axis=1)
+        return rows_and_steps(sums)
 
 
 def _record(width: int) -> np.dtype:
