@@ -10,8 +10,8 @@ No pairing is ever stored or shuffled. Each function here replaces the entrants'
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import product
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtsight.functions.arithmetic import stable_sum
-from courtsight.operators.summaries import as_matrix, as_vector, row_slices
+from courtsight.operators.summaries import MATRIX_CELLS, as_matrix, as_vector, row_slices
 from courtsight.operators.tiles import blocks, tiles
 
 _VECTORS = pa.list_(pa.float64())
@@ -53,6 +53,31 @@ class Factors(NamedTuple):
             leads.append((first * all_second - second * all_first).sum(axis=0))
         return np.concatenate(leads)
 
+    def leads_of_blocks(
+        self, blocks: Iterable[tuple[np.ndarray, np.ndarray | None]]
+    ) -> Iterator[np.ndarray]:
+        """The `leads` of each block's points and totals. Small groups share a call of `sides`."""
+        groups, held, room = [], 0, MATRIX_CELLS // len(self.weights)
+        for points, totals in blocks:
+            is_small = totals is None and len(points) <= room
+            if groups and (not is_small or held + len(points) > room):
+                yield from self._leads_of_groups(groups)
+                groups, held = [], 0
+            if is_small:
+                groups.append(points)
+                held += len(points)
+            else:
+                yield self.leads(points, totals)
+        if groups:
+            yield from self._leads_of_groups(groups)
+
+    def _leads_of_groups(self, groups: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        sides = self.sides(np.concatenate(groups))
+        for start, end in pairwise(accumulate(map(len, groups), initial=0)):
+            first, second = (np.ascontiguousarray(side[:, start:end].T) for side in sides)
+            all_first, all_second = (side.sum(axis=0) * self.weights for side in (first, second))
+            yield (first * all_second - second * all_first).sum(axis=1)
+
 
 def wins_by_factors(
     entrants: DataFrame, group: Sequence[str], features: Sequence[str], factors: Factors
@@ -70,7 +95,7 @@ def wins_by_factors(
     def leads_of(packed: pa.Array, totals: pa.Array) -> pa.Array:
         known = (given.values.to_numpy() if given.is_valid else None for given in totals)
         points = (as_matrix(block.values) for block in packed)
-        return pa.array(map(factors.leads, points, known), _VECTORS)
+        return pa.array(factors.leads_of_blocks(zip(points, known)), _VECTORS)
 
     packed = blocks(_with_point(entrants, features), group)
     shared = (
