@@ -6,10 +6,10 @@ pairing. A large table is scored faster by putting each test to a whole column a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,9 @@ from courtsight.sources.folders import Folder
 # The nodes are sent to every task, at 20 bytes each.
 MAX_NODES = 4_000_000
 
+# The bits of so many trees for a batch of rows stay in the processor's cache.
+_TREES_AT_ONCE = 16
+
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 
 
@@ -46,27 +49,38 @@ class TreeNodes:
         return self.right == np.arange(len(self.right))
 
     def mean_prediction(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        """For rows given as `columns`, the mean of trees that have at most 256 leaves each."""
-        feature, value, right = (part.tolist() for part in (self.feature, self.value, self.right))
-
-        @cache
-        def passes(number: int, threshold: float) -> np.ndarray:
-            return (columns[number] <= threshold).view(np.uint8)
-
-        total = np.zeros(len(columns[0]))
-        for root, end in pairwise([*self.roots.tolist(), len(right)]):
-            # Per finished subtree, the leaf that each row reaches in it, as a place in `values`.
-            reached, values = [], []
-            for node in reversed(range(root, end)):
-                if right[node] == node:
-                    reached.append(np.array([len(values)], np.uint8))
-                    values.append(value[node])
-                else:
-                    below, above = reached.pop(), reached.pop()
-                    reached.append(above + (below - above) * passes(feature[node], value[node]))
-            total += np.take(values, reached.pop())
+        """For rows given as `columns`, the mean of trees that have at most eight levels each.
+
+        Each distinct test is made once, and its outcomes are kept at a bit per row.
+        """
+        size, (*levels, leaves) = len(columns[0]), self._levels()
+        splits = np.flatnonzero(~self.is_leaf)
+        tests = list(zip(self.feature[splits].tolist(), self.value[splits].tolist()))
+        numbers = {test: number for number, test in enumerate(set(tests), 1)}
+        test_of = np.zeros(len(self.right), np.intp)
+        test_of[splits] = [numbers[test] for test in tests]
+        above = np.zeros((len(numbers) + 1, math.ceil(size / 8)), np.uint8)
+        for (feature, threshold), number in numbers.items():
+            above[number] = ~np.packbits(columns[feature] <= threshold)
+
+        total = np.zeros(size)
+        for first in range(0, len(leaves), _TREES_AT_ONCE):
+            trees = slice(first, first + _TREES_AT_ONCE)
+            reached = np.zeros((len(leaves[trees]), size), np.uint8)
+            for turn in _turns(above[test_of[nodes[trees].T]] for nodes in levels):
+                reached += reached + np.unpackbits(turn, axis=1, count=size)
+            for values, places in zip(self.value[leaves[trees]], reached):
+                total += values.take(places)
         return total / len(self.roots)
 
+    def _levels(self) -> list[np.ndarray]:
+        """Per level and tree, the nodes from left to right. A leaf stands for both its children."""
+        levels, is_leaf = [self.roots[:, None]], self.is_leaf
+        while not is_leaf[nodes := levels[-1]].all():
+            children = np.stack([nodes + ~is_leaf[nodes], self.right[nodes]], axis=-1)
+            levels.append(children.reshape(len(nodes), -1))
+        return levels
+
     def factors(self, half: int) -> Factors:
         """The leaves that each side can reach, where a side has `half` of the raw features."""
         is_leaf = self.is_leaf
@@ -91,6 +105,17 @@ class TreeNodes:
         return Factors(self.weights[tree] * self.value[leaves], sides)
 
 
+def _turns(outcomes: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """Per level, the bits of the rows that go right in each tree, from those of all its nodes."""
+    turns = []
+    for bits in outcomes:
+        for turn in turns:
+            left, right = bits[: len(bits) // 2], bits[len(bits) // 2 :]
+            bits = left ^ ((left ^ right) & turn)
+        turns.append(bits[0])
+    return turns
+
+
 def read_nodes(spark: SparkSession, ensembles: Sequence[Ensemble]) -> TreeNodes:
     """The nodes of some boosted trees, or of the groves of one forest."""
     if (size := sum(model.totalNumNodes for model in ensembles)) > MAX_NODES:

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -27,7 +28,6 @@ from courtsight.ml.scaling import Scaling
 from courtsight.ml.tree_nodes import Ensemble, TreeNodes, read_nodes
 from courtsight.ml.wide_forests import FEATURES_PER_SPLIT, grow_wide_forests
 from courtsight.operators.metrics import error_measures
-from courtsight.operators.panel import is_complete
 from courtsight.operators.round_robin import Factors
 from courtsight.runtime import cached, ensure_checkpoint_folder, run_concurrently
 
@@ -91,12 +91,13 @@ class WideTrees(Trees):
         nodes = self.nodes
 
         @F.arrow_udf("double")
-        def predicted(features: pa.Array) -> pa.Array:
-            columns = [column.to_numpy(zero_copy_only=False) for column in features.flatten()]
-            return pa.array(nodes.mean_prediction(columns))
+        def predicted(*features: pa.Array) -> pa.Array:
+            columns = [column.to_numpy(zero_copy_only=False) for column in features]
+            gaps = [column.is_null().to_numpy(False) for column in features if column.null_count]
+            return pa.array(nodes.mean_prediction(columns), mask=np.any(gaps, 0) if gaps else None)
 
-        features = F.struct(*(F.expr(f"double(`{name}`) AS `{name}`") for name in scaling.columns))
-        return rows.withColumn(output, F.when(is_complete(scaling.columns), predicted(features)))
+        features = [F.expr(f"double(`{name}`)") for name in scaling.columns]
+        return rows.withColumn(output, predicted(*features))
 
     def factors(self, spark: SparkSession, scaling: Scaling) -> Factors:
         return self.nodes.factors(len(scaling.columns) // 2)
