@@ -66,7 +66,8 @@ def find_quantiles(
     the share `tolerance` of the values; the shares 0 and 1 always give the exact extremes.
     """
     fineness = _ESTIMATE_FINENESS if tolerance else _EXACT_FINENESS
-    coarse = f"floor({_SQUEEZED} * {fineness}) AS bucket"
+    # Spark joins on two ints as on one long, which is several times faster than a composite key.
+    coarse = f"int(floor({_SQUEEZED} * {fineness})) AS bucket"
     histograms = _histograms(values.selectExpr("*", coarse), "series")
     periods = len({period for cells in histograms.values() for period in np.unique(cells.period)})
     sizes = {
@@ -122,7 +123,8 @@ def _subdivided(
 
 def _histograms(bucketed: DataFrame, by: str) -> dict[int, np.recarray]:
     """Per value of `by`, the count and extremes of each bucket and period, ordered by bucket."""
-    cells = bucketed.groupBy(by, "bucket", "period").agg(
+    # With the widest key first, few cells collide in the hash table of the aggregate.
+    cells = bucketed.groupBy("bucket", by, "period").agg(
         F.expr("count(*) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
     )
     collected = cells.toArrow().sort_by("bucket").to_pandas()
