@@ -20,6 +20,11 @@ _COUNT_BITS = 15
 MAX_TALLIES = (1 << _COUNT_BITS) - 1
 
 
+def bins_of(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """How many of the `edges` lie below each value. With so few, comparing all beats a search."""
+    return (values > edges[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+
 def paired(bins: np.ndarray) -> np.ndarray:
     """The cell numbers of an even number of binned features, which have a column for each row."""
     return bins[::2].astype(np.uint16) * BINS + bins[1::2]
@@ -36,7 +41,7 @@ def add_tallies(cells: Sequence[np.ndarray], tallies: np.ndarray) -> np.ndarray:
     for total, numbers in zip(sums, cells):
         np.add.at(total, numbers.astype(np.intp), tallies[: len(numbers)])
     squares = sums.reshape(-1, BINS, BINS)
-    return np.stack([squares.sum(axis=2), squares.sum(axis=1)], axis=1).reshape(-1, BINS)
+    return np.hstack([np.einsum("pab->pa", squares), np.einsum("pab->pb", squares)]).reshape(-1, BINS)
 
 
 def rows_and_steps(sums: np.ndarray) -> np.ndarray:

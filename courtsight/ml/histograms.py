@@ -8,6 +8,7 @@ however the rows are ordered or partitioned.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from courtsight.ml.bin_sums import (
     MAX_TALLIES,
     add_tallies,
     as_tallies,
+    bins_of,
     paired,
     rows_and_steps,
 )
@@ -38,6 +40,7 @@ MAX_TASK_ROWS = 2_000_000
 _PACKED_ROWS = 5_000
 _PACKS_AT_ONCE = 64
 _NODES_PER_GROUP = 32
+_LEADING_FEATURES = 3
 # The draws from so many rows nearly always fit into one sum of tallies.
 _SHARED_ROWS = 30_000
 # How often a row is drawn, for each 16-bit random number: Poisson's distribution with mean 1.
@@ -78,12 +81,14 @@ class BinnedExamples:
     def histograms(self, places: Sequence[Place]) -> dict[Place, np.ndarray]:
         """One pass: per place, feature and bin, the drawn rows and the sum of their steps."""
         places, width = sorted(places), len(self.edges)
+        tested = Counter(turn.feature for place in places for turn in place.path)
+        leading = [feature for feature, _ in tested.most_common(_LEADING_FEATURES)]
 
         def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros((len(places), width, BINS, 2), np.int64)
             packs = (pack.as_py() for batch in batches for pack in batch["pack"])
             while held := b"".join(islice(packs, _PACKS_AT_ONCE)):
-                block = _Block(np.frombuffer(held, _record(width)))
+                block = _Block(np.frombuffer(held, _record(width)), leading)
                 for total, sums in zip(totals, block.histograms(places)):
                     total += sums[:width]
             for first in range(0, len(places), _NODES_PER_GROUP):
@@ -122,7 +127,7 @@ def binned_examples(examples: Examples, seed: int) -> Iterator[BinnedExamples]:
             for number, values in enumerate(features):
                 if not np.isfinite(values).all():
                     raise ValueError("the features of a forest must be finite")
-                records["bins"][:, number] = np.searchsorted(edges[number], values)
+                records["bins"][:, number] = bins_of(values, edges[number])
             parts = np.array_split(records, math.ceil(len(records) / _PACKED_ROWS))
             yield pa.record_batch({"pack": [part.tobytes() for part in parts]})
 
@@ -159,10 +164,11 @@ class _Block:
     """Rows that a task counts together.
 
     The rows are sorted so that each pair of features has only its commonest cell from some row on,
-    and those rows are added as one.
+    and those rows are added as one. Next they go by the `leading` features, which the trees test
+    most often, so that the rows of a node lie close together in memory.
     """
 
-    def __init__(self, records: np.ndarray):
+    def __init__(self, records: np.ndarray, leading: Sequence[int] = ()):
         bins = np.ascontiguousarray(records["bins"].T)
         order = np.argsort([np.bincount(column).max() for column in bins], kind="stable")
         cells = paired(bins[order])
@@ -170,7 +176,7 @@ class _Block:
         reach = np.zeros(len(records), np.int16)
         for number, (column, usual) in enumerate(zip(cells, commonest), 1):
             reach[column != usual] = number
-        rows = np.argsort(-reach, kind="stable")
+        rows = np.lexsort([*(bins[feature] for feature in reversed(leading)), -reach])
         self._ends = np.array([np.count_nonzero(reach > pair) for pair in range(len(cells))])
         self._bins, self._cells = bins.take(rows, axis=1), cells.take(rows, axis=1)
         self._lots, self._tallies = records["lot"][rows], as_tallies(records["steps"][rows])

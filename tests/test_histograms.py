@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from courtsight.ml.bin_sums import bins_of
 from courtsight.ml.histograms import BINS, Place, Turn, _Block, _record, bootstrap
 from courtsight.ml.wide_forests import samplers
 
@@ -32,3 +33,23 @@ def test_shared_and_single_nodes_hold_the_sums_of_their_draws(monkeypatch, is_ex
         for bins, (rows, steps) in zip(drawn["bins"].T, sums.transpose(0, 2, 1), strict=True):
             np.testing.assert_array_equal(rows, np.bincount(bins, minlength=BINS))
             np.testing.assert_array_equal(steps, np.bincount(bins, drawn["steps"], BINS))
+
+
+def test_leading_features_bring_a_nodes_rows_together_and_change_no_sum(monkeypatch):
+    random, records = np.random.default_rng(0), np.zeros(5_000, _record(4))
+    records["bins"] = random.integers(BINS, size=(len(records), 4))
+    records["lot"] = np.random.PCG64(0).random_raw(len(records))
+    records["steps"] = random.integers(2**33, size=len(records))
+    places = [Place((Turn(2, 20, True),), sampler) for sampler in samplers(7, 2)]
+    scattered = list(_Block(records).histograms(places))
+
+    cells_of, fetched = _Block._cells_of, []
+    monkeypatch.setattr(_Block, "_cells_of", lambda *on: fetched.append(on[1]) or cells_of(*on))
+    np.testing.assert_array_equal(list(_Block(records, [2, 0]).histograms(places)), scattered)
+    assert np.count_nonzero(np.diff(np.concatenate(fetched)) > 1) <= 2
+
+
+@pytest.mark.parametrize("edges", [0, 1, BINS - 1])
+def test_a_value_on_an_edge_falls_into_the_bin_below(edges):
+    edges, values = np.arange(edges, dtype=float), np.arange(-1, BINS + 1, 0.5)
+    np.testing.assert_array_equal(bins_of(values, edges), np.searchsorted(edges, values))
