@@ -186,7 +186,7 @@ class ForecastRun:
         """The rows of the efficiency forecast with `predicted_dpr`."""
         scored = self.model(tasks.DEFENSE).score(self.efficiency_forecast, "predicted_dpr")
         columns = (*players.STINT_IDS, "is_future", "dpr", "predicted_eff", "predicted_dpr")
-        return self.outputs.write("forecasts/defense", scored.select(*columns))
+        return self.outputs.write("forecasts/defense", scored.select(*columns), plain=True)
 
     @stage
     def team_seasons(self) -> DataFrame:
@@ -261,7 +261,7 @@ class ForecastRun:
         return "" if task == tasks.EFFICIENCY else self.trained(tasks.EFFICIENCY).fingerprint
 
     def _keep(self, name: str, rows: DataFrame) -> DataFrame:
-        return materialize(rows) if self.scoring else self.outputs.write(name, rows)
+        return materialize(rows) if self.scoring else self.outputs.write(name, rows, plain=True)
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

@@ -14,6 +14,11 @@ from courtsight.runtime import fresh_folder, materialize, run_concurrently
 from courtsight.sources.folders import Folder
 
 _SCHEMA_FILE = "_schema.json"
+_PLAIN_PARQUET = {
+    "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 class Outputs:
@@ -37,15 +42,19 @@ class Outputs:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         remarks: Sequence[str] = (),
+        *,
+        plain: bool = False,
     ) -> DataFrame:
         """Replace the table with `rows`, and return them as read back from storage.
 
         The columns in `remarks` describe this write. They are stored, but `read` leaves them out.
+        A `plain` table has no dictionaries, which makes measures larger but much faster to scan.
         """
         version = (self.folder / name).next_version()
         # Creating the schema file claims the version, and keeps an empty table readable.
         (version / _SCHEMA_FILE).write_text(rows.drop(*remarks).schema.json())
-        rows.write.partitionBy(*partition_by).mode("append").parquet(version.path)
+        writer = rows.write.options(**_PLAIN_PARQUET) if plain else rows.write
+        writer.partitionBy(*partition_by).mode("append").parquet(version.path)
         version.mark_complete()
         return self._read_version(version, rows.schema)
 

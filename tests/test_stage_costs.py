@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from courtsight.operators import quantiles
 from courtsight.operators.statistics import ALL_PERIODS, stack_values
+from courtsight.plans.forecast_run import ForecastRun
+from courtsight.plans.inputs import read_player_features
+from tests.helpers import rows_of, stint, write_inputs
+
+
+def test_the_feature_table_is_scanned_without_dictionary_lookups(spark, tmp_path):
+    stints = [stint("p", season, points=100 + season % 2) for season in range(50)]
+    data = write_inputs(tmp_path / "in", players=[{"bioid": "p", "pos": "G"}], players_teams=stints)
+    stored = ForecastRun(spark, data, str(tmp_path / "out")).player_table
+    assert stored.count() == 50 and rows_of(stored) == rows_of(read_player_features(spark, data))
+    for name in stored.inputFiles():
+        for group in pq.read_metadata(urlparse(name).path).to_dict()["row_groups"]:
+            assert not any("DICTIONARY" in str(one["encodings"]) for one in group["columns"])
 
 
 def test_a_value_finds_its_quantile_range_by_a_single_number(spark, monkeypatch):
