@@ -9,6 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from courtsight.ml import histograms
+from courtsight.ml.examples import Examples, Task
+from courtsight.ml.histograms import Place, Turn, binned_examples
 from courtsight.operators import quantiles
 from courtsight.operators.statistics import ALL_PERIODS, stack_values
 from courtsight.plans.forecast_run import ForecastRun
@@ -28,14 +31,30 @@ def test_the_feature_table_is_scanned_without_dictionary_lookups(spark, tmp_path
 
 def test_a_value_finds_its_quantile_range_by_a_single_number(spark, monkeypatch):
     values, plans = np.random.default_rng(0).normal(10, size=5_000), []
-    histograms = quantiles._histograms
+    counted = quantiles._histograms
 
     def noted(bucketed, by):
         plans.append(bucketed._jdf.queryExecution().executedPlan().toString())
-        return histograms(bucketed, by)
+        return counted(bucketed, by)
 
     monkeypatch.setattr(quantiles, "_histograms", noted)
     stacked = stack_values(spark.createDataFrame(pa.table({"x": values})), ["x"])
     found = quantiles.find_quantiles(stacked)[0, ALL_PERIODS]
     assert found.values == pytest.approx(np.quantile(values, quantiles.QUARTILES), rel=1e-15)
     assert plans[1:] and all("BroadcastMode(List((shiftleft(" in plan for plan in plans[1:])
+
+
+def test_few_examples_are_counted_by_few_tasks_with_the_same_sums(spark, monkeypatch):
+    rows = spark.range(3_000, numPartitions=3).selectExpr("id", "1 season", "'L' lgid", "sin(id) x")
+    examples = Examples.of(Task("wave", "id", ("x",), ("season", "id")), rows, stored=True)
+    places = [Place((), 1), Place((Turn(0, 9, True),), 3)]
+
+    def counted() -> tuple[int, dict]:
+        with binned_examples(examples, 0) as binned:
+            return binned.packs.rdd.getNumPartitions(), binned.histograms(places)
+
+    tasks, sums = counted()
+    assert tasks == 1
+    monkeypatch.setattr(histograms, "MIN_TASK_ROWS", 1_000)
+    monkeypatch.setattr(histograms, "MAX_TASK_ROWS", 1_000)
+    np.testing.assert_equal(counted(), (3, sums))
